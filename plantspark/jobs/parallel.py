@@ -1,0 +1,26 @@
+"""Running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def run_together(spark: SparkSession, steps: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Each step's result by name. Small tables are thus built while a large one keeps running.
+
+    If a step fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
+    return {name: future.result() for name, future in running.items()}

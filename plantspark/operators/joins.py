@@ -1,0 +1,34 @@
+"""Joins in which null is a key value like any other, and stacking of tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
+    """The join condition for two aliased tables."""
+    return F.expr(" AND ".join(f"{left}.`{key}` <=> {right}.`{key}`" for key in keys))
+
+
+def _filter_by(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    listed = other.select(*keys).alias("listed")
+    return df.alias("given").join(listed, same_keys("given", "listed", keys), how)
+
+
+def with_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `df` whose keys occur in `other`."""
+    return _filter_by(df, other, keys, "left_semi")
+
+
+def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `df` whose keys do not occur in `other`."""
+    return _filter_by(df, other, keys, "left_anti")
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables. Columns are matched by name, and null where a table lacks them."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
