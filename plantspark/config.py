@@ -27,6 +27,7 @@ SENSOR_RANGES = {
     "power_kw": (0.0, 400.0),
     "throughput_units_hr": (0.0, 200.0),
 }
+TEMPERATURE = "temperature_c"
 VIBRATION = "vibration_mm_s"
 THROUGHPUT = "throughput_units_hr"
 

@@ -26,12 +26,14 @@ def asof_join(
     take: Mapping[str, str],
     tiebreak: str | None = None,
     distinct: bool = False,
+    ahead: bool = False,
 ) -> DataFrame:
     """Give each point the values of its key's latest event at or before it, however old.
 
     `take` maps new column names to columns of `events`. Among events at one time, that with the
     highest `tiebreak` wins. Null keys and times match nothing, and points without a match get
-    nulls. `distinct` drops repeated points without a further shuffle.
+    nulls. `distinct` drops repeated points without a further shuffle. `ahead` looks for the first
+    event strictly after the point instead.
 
     Points and events are sorted together, so the work is their sum and not their product.
     """
@@ -47,9 +49,12 @@ def asof_join(
         keys,
         [time, "_is_point"],
         collapse=(lambda rows: rows.distinct()) if distinct else None,
-    ).scan({"_match": Latest("_event")}, sources=F.isnotnull("_event"))
+    )
+    scanned = (timeline.reversed() if ahead else timeline).scan(
+        {"_match": Latest("_event")}, sources=F.isnotnull("_event")
+    )
 
-    matched = timeline.rows.where("_is_point").select("*", "_match.*").drop("_event", "_match")
+    matched = scanned.rows.where("_is_point").select("*", "_match.*").drop("_event", "_match")
     parts = [points.where(~placed), matched]
     if distinct:
         parts = [part.distinct() for part in parts]

@@ -15,6 +15,7 @@ from plantspark.queries import (
     gold,
     incremental,
     kpis,
+    models,
     reports,
     sensor_statistics,
     silver,
@@ -35,6 +36,7 @@ _TOPICS = (
     features,
     incremental,
     streams,
+    models,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
