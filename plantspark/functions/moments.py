@@ -16,9 +16,7 @@ def summarise(value: Column | str, frame: WindowSpec | None = None) -> Column:
     parts = [F.count(value), F.sum(value), F.max(value), F.var_pop(value)]
     count, total, any_value, variance = [part.over(frame) for part in parts] if frame else parts
     centre = F.when(variance == 0, any_value).otherwise(total / count)
-    return F.when(
-        count > 0, F.struct(count.alias("n"), centre.alias("mean"), (variance * count).alias("m2"))
-    )
+    return _summary(count, centre, variance * count)
 
 
 def merge(first: str, second: str) -> Column:
@@ -46,7 +44,11 @@ def merge_over(summary: str, frame: WindowSpec) -> Column:
         over("sum({s}.m2)"),
         lambda so_far, part: so_far + F.pow(part["mean"] - centre, 2) * part["n"],
     )
-    return F.when(count > 0, F.struct(count.alias("n"), centre.alias("mean"), m2.alias("m2")))
+    return _summary(count, centre, m2)
+
+
+def size(summary: str) -> Column:
+    return F.expr(f"bigint(`{summary}`.n)")
 
 
 def mean(summary: str) -> Column:
@@ -56,3 +58,8 @@ def mean(summary: str) -> Column:
 def sample_std(summary: str) -> Column:
     """The sample standard deviation; null with fewer than two values."""
     return F.expr(f"sqrt(try_divide(`{summary}`.m2, `{summary}`.n - 1))")
+
+
+def _summary(count: Column, centre: Column, m2: Column) -> Column:
+    fields = count.cast("double").alias("n"), centre.alias("mean"), m2.alias("m2")
+    return F.when(count > 0, F.struct(*fields))

@@ -34,35 +34,36 @@ def fit_norms(readings: DataFrame, model: Layer, config: PlantConfig = DEFAULT_C
     Quartiles are not pulled along by the very spikes that are to be found. No label is read.
     """
     group = ["line_id", "machine_state"]
-    quartiles = exact_quantiles(
-        sensor_values(readings, config, *group), [*group, "sensor"], {"q1": 0.25, "q2": 0.5, "q3": 0.75}
-    )
+    values = sensor_values(readings, config, *group)
+    quartiles = exact_quantiles(values, [*group, "sensor"], {"q1": 0.25, "q2": 0.5, "q3": 0.75})
     own, pooled = [], []
-    for m in config.measurements:
+    for m, (low, high) in config.sensor_ranges.items():
+        spread = f"greatest((q3 - q1) / {_IQR_IN_SIGMAS}, {_MIN_SPREAD * (high - low)})"
         own += [
             f"max(if(sensor = '{m}', q2, NULL)) AS center_{m}",
-            f"max(if(sensor = '{m}', (q3 - q1) / {_IQR_IN_SIGMAS}, NULL)) AS spread_{m}",
+            f"max(if(sensor = '{m}', {spread}, NULL)) AS spread_{m}",
         ]
         pooled += [
             f"sum(center_{m} * value_count) / sum(value_count) AS state_center_{m}",
             f"sqrt(avg(pow(spread_{m}, 2)) + var_pop(center_{m})) AS state_spread_{m}",
         ]
-    line_norms = model.write("line_norms", quartiles.groupBy(*group, "value_count").agg(*map(F.expr, own)))
-    model.write("state_norms", line_norms.groupBy("machine_state").agg(*map(F.expr, pooled)))
+    line_norms = quartiles.groupBy(*group, "value_count").agg(*map(F.expr, own))
+    saved = model.write("line_norms", line_norms)
+    model.write("state_norms", saved.groupBy("machine_state").agg(*map(F.expr, pooled)))
 
 
-def with_deviations(readings: DataFrame, model: Layer, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Add `z_<measurement>`: the signed number of spreads between a value and its saved norm."""
-    deviations = []
-    for m, (low, high) in config.sensor_ranges.items():
-        center = f"coalesce(center_{m}, state_center_{m}, {m})"
-        spread = f"greatest(coalesce(spread_{m}, state_spread_{m}), {_MIN_SPREAD * (high - low)})"
-        deviations.append(f"({m} - {center}) / {spread} AS z_{m}")
-    established = model.read("line_norms").where(F.col("value_count") >= _MIN_READINGS)
+def with_deviations(readings: DataFrame, model: Layer, config: PlantConfig) -> DataFrame:
+    """Add `z_<measurement>`: the signed number of spreads between a value and its saved norm.
+
+    It is 0 in a state that the model has never seen.
+    """
+    established = model.require("line_norms").where(F.col("value_count") >= _MIN_READINGS)
+    center, spread = "coalesce(center_{0}, state_center_{0})", "coalesce(spread_{0}, state_spread_{0})"
+    deviation = f"coalesce(try_divide({{0}} - {center}, {spread}), 0) AS z_{{0}}"
     return (
         readings.join(established, ["line_id", "machine_state"], "left")
-        .join(model.read("state_norms"), "machine_state", "left")
-        .selectExpr(*readings.columns, *deviations)
+        .join(model.require("state_norms"), "machine_state", "left")
+        .selectExpr(*readings.columns, *map(deviation.format, config.measurements))
     )
 
 

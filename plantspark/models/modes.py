@@ -35,14 +35,14 @@ def fit_modes(
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         centres = _with_every_mode_used(points, measurements, centres, count)
 
-    schema = ", ".join(["mode_id int", *(f"{m} double" for m in measurements)])
-    rows = [(mode_id, *centre) for mode_id, centre in enumerate(sorted(centres))]
-    model.write("centres", readings.sparkSession.createDataFrame(rows, schema).coalesce(1))
+    numbered = readings.sparkSession.tvf.posexplode(F.lit(sorted(centres)).cast("array<array<double>>"))
+    coordinates = (f"col[{axis}] AS {m}" for axis, m in enumerate(measurements))
+    model.write("centres", numbered.selectExpr("pos AS mode_id", *coordinates))
 
 
 def assign_modes(readings: DataFrame, model: Layer) -> DataFrame:
     """Add `mode_id`, the number of the saved centre that is nearest to the standardised reading."""
-    saved = model.read("centres").orderBy("mode_id").drop("mode_id")
+    saved = model.require("centres").orderBy("mode_id").drop("mode_id")
     points = _standardised(readings, model, saved.columns)
     nearest = _with_nearest(points, saved.columns, [list(centre) for centre in saved.collect()])
     return nearest.select(*readings.columns, "mode_id")
@@ -53,7 +53,7 @@ def _scaled(measurement: str) -> str:
 
 
 def _standardised(readings: DataFrame, model: Layer, measurements: Sequence[str]) -> DataFrame:
-    scaling = {sensor: (mean, deviation) for sensor, mean, deviation in model.read("scaling").collect()}
+    scaling = {sensor: (mean, deviation) for sensor, mean, deviation in model.require("scaling").collect()}
     return readings.withColumns(
         {
             _scaled(m): F.zeroifnull(F.try_divide(F.col(m) - scaling[m][0], F.lit(scaling[m][1])))

@@ -77,7 +77,7 @@ def build_index(work_orders: DataFrame, index: Layer) -> None:
 def search(index: Layer, text: str, top: int = 5) -> DataFrame:
     """The work orders of any line that best match a description of a problem."""
     terms = index.spark.range(1).select(_words(F.lit(text))).first()[0]
-    matches = index.read("postings").where(F.col("term").isin(terms))
+    matches = index.require("postings").where(F.col("term").isin(terms))
     best = _best(index, matches.withColumn("question", F.lit(text)), ["question"], top)
     return best.select("rank", "score", "line_id", *_SHOWN).orderBy("rank")
 
@@ -89,7 +89,7 @@ def precedents(index: Layer, top: int = 5) -> DataFrame:
     """
     newest = Window.partitionBy("line_id").orderBy(F.desc("start_timestamp"), "doc_id")
     questions = (
-        index.read("documents")
+        index.require("documents")
         .dropna(subset=["line_id", "failure_category", "start_timestamp"])
         .withColumn("recency", F.row_number().over(newest))
         .where("recency = 1")
@@ -101,7 +101,7 @@ def precedents(index: Layer, top: int = 5) -> DataFrame:
             F.explode(F.array_distinct(_words(_description()))).alias("term"),
         )
     )
-    matches = index.read("postings").join(questions, ["line_id", "term"])
+    matches = index.require("postings").join(questions, ["line_id", "term"])
     asked = ["question", "problem_order_id", "problem_at"]
     best = _best(index, matches.where("start_timestamp < problem_at"), asked, top)
     return best.select("line_id", "problem_order_id", "problem_at", "rank", "score", *_SHOWN)
@@ -115,5 +115,5 @@ def _best(index: Layer, matches: DataFrame, question: list[str], top: int) -> Da
         .agg(F.round(F.sum("weight"), 6).alias("score"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= top)
-        .join(index.read("documents"), "doc_id")
+        .join(index.require("documents"), "doc_id")
     )

@@ -32,7 +32,7 @@ def holdout_start(points: DataFrame, time: Column | str, share: float = HOLDOUT_
 
 @dataclass(frozen=True)
 class Predictor:
-    """Predicts `target` from numeric `features`, as the column `output` within `bounds`.
+    """Predicts `target` from finite `features`, as the column `output` within `bounds`.
 
     A boolean target gets a logistic regression and any other a ridge regression. Features should
     be 0 when all is normal, because that is what a missing one is taken to be.
@@ -50,9 +50,9 @@ class Predictor:
         If their targets are all the same, the model predicts that value, and without any examples
         the middle of the bounds.
         """
-        labelled = self._with_features(examples).select(
+        labelled = self._with_features(examples.where(F.isnotnull(self.target))).select(
             *self._inputs, F.col(self.target).cast("double").alias("_target")
-        ).dropna()
+        )
         lowest, highest = labelled.select(F.min("_target"), F.max("_target")).first()
         if lowest == highest:
             constant = sum(self.bounds) / 2 if lowest is None else lowest
@@ -83,5 +83,5 @@ class Predictor:
         return [f"_input_{name}" for name in self.features]
 
     def _with_features(self, points: DataFrame) -> DataFrame:
-        finite = "if(abs(double(`{0}`)) < double('inf'), double(`{0}`), 0) AS `_input_{0}`"
-        return points.selectExpr("*", *map(finite.format, self.features))
+        inputs = (f"coalesce(double(`{name}`), 0) AS `_input_{name}`" for name in self.features)
+        return points.selectExpr("*", *inputs)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantspark.functions.clock import HOUR, period_index
 from plantspark.operators.timeline import Timeline
 
 
@@ -20,14 +22,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataF
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def first_per_instant(df: DataFrame, keys: Sequence[str], time: str, arrival: str) -> Timeline:
+def first_per_instant(
+    df: DataFrame, keys: Sequence[str], time: str, arrival: str, small_keys: bool = False
+) -> Timeline:
     """`keep_first` per key and time, neither null, as a timeline for further ordered steps.
 
-    Those steps then share its one shuffle and sort.
+    Those steps then share its one shuffle and sort. Keys are cut into clock hours unless the
+    caller knows them all to be small.
     """
-    timeline = Timeline.by_time(
-        df, keys, [time, arrival], collapse=lambda rows: keep_first(rows, [time, *keys], arrival)
-    )
+    if small_keys:
+        timeline = Timeline(df, keys, [time, arrival], split=False)
+    else:
+        without_copies = partial(keep_first, keys=[time, *keys], order=arrival)
+        hour = period_index(time, HOUR)
+        timeline = Timeline.in_blocks(df, keys, [time, arrival], hour, without_copies)
     is_first = ~F.lag(time).over(timeline.window).eqNullSafe(F.col(time))
     return timeline.transform(
         lambda rows: rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
@@ -36,4 +44,5 @@ def first_per_instant(df: DataFrame, keys: Sequence[str], time: str, arrival: st
 
 def rows_dropped(before: DataFrame, after: DataFrame) -> Column:
     """A constant column: how many more rows `before` has than `after`."""
-    return before.selectExpr("count(*)").scalar() - after.selectExpr("count(*)").scalar()
+    signs = before.selectExpr("1 AS sign").unionByName(after.selectExpr("-1 AS sign"))
+    return signs.select(F.sum("sign")).scalar()

@@ -3,36 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantspark.functions.flags import present
+from plantspark.operators.dedup import first_per_instant
+from plantspark.operators.joins import stack
 from plantspark.operators.quantiles import exact_quantiles, melt
-from plantspark.operators.timeline import BLOCK, Timeline
+from plantspark.operators.timeline import BLOCK, Timeline, groups_over
+from plantspark.session import MAX_KEY_ROWS
 from plantspark.sources.scratch import materialize
 
+# Up to this many large keys are singled out. If there are more, all keys are treated as large.
+_MAX_SINGLED_OUT = 1000
+
 
 def filled(column: str) -> str:
     """The name under which `fill_gaps` returns a column's filled values."""
     return f"_filled_{column}"
 
 
-def fill_gaps(timeline: Timeline, columns: Sequence[str], median: bool = True) -> DataFrame:
-    """Add a filled copy of each column.
+def fill_gaps(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    arrival: str,
+    columns: Sequence[str],
+    median: bool = True,
+) -> DataFrame:
+    """The first row to arrive per key and time, neither null, with a filled copy of each column.
 
     A null takes the key's latest earlier value, however old. Before the key's first value it takes
     the `median` of the key's values, if that is wanted and there are any.
+
+    A small key is finished by the one task that sorts it. Large keys are spread over the cluster,
+    and need further passes to carry values from block to block and to find their medians.
     """
-    so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
-    forward = timeline.transform(
-        lambda rows: rows.withColumns(
-            {filled(c): F.last(c, ignorenulls=True).over(so_far) for c in columns}
-        )
-    )
-    if timeline.split:
-        return _finish_blocks(forward, columns, median)
-    return _finish_whole_keys(forward, columns) if median else forward.result()
+    parts = []
+    for small_keys, rows in _by_key_size(df, keys).items():
+        timeline = first_per_instant(rows, keys, time, arrival, small_keys)
+        so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
+        latest = {filled(c): F.last(c, ignorenulls=True).over(so_far) for c in columns}
+        forward = replace(timeline, rows=timeline.rows.withColumns(latest))
+        parts.append((_finish_keys if small_keys else _finish_blocks)(forward, columns, median))
+    return stack(parts)
 
 
 def wanted_medians(
@@ -54,8 +70,20 @@ def wanted_medians(
     )
 
 
-def _finish_whole_keys(timeline: Timeline, columns: Sequence[str]) -> DataFrame:
-    """Each key is small and in one task, so its median is taken there if it opens with a gap."""
+def _by_key_size(df: DataFrame, keys: Sequence[str]) -> dict[bool, DataFrame]:
+    """The rows, by whether their key is small."""
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    large = groups_over(df, keys, MAX_KEY_ROWS).selectExpr(key).take(_MAX_SINGLED_OUT + 1)
+    if not large or len(large) > _MAX_SINGLED_OUT:
+        return {not large: df}
+    is_large = F.expr(f"{key} IN ({', '.join(str(row[0]) for row in large)})")
+    return {True: df.where(~is_large), False: df.where(is_large)}
+
+
+def _finish_keys(timeline: Timeline, columns: Sequence[str], median: bool) -> DataFrame:
+    """Fill the gaps with which keys open. A median is taken only where there is such a gap."""
+    if not median:
+        return timeline.rows
     whole = timeline.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     needed = {f"_needed_{c}": F.when(F.isnull(F.first(c).over(whole)), F.col(c)) for c in columns}
     medians = {c: F.percentile(f"_needed_{c}", 0.5).over(whole) for c in columns}

@@ -172,7 +172,7 @@ def totals_in_periods(
     slot, totals = ["_slot", *keys], ["point_count", *columns]
     sums = [F.sum(name).alias(name) for name in totals]
     pieces = (
-        Timeline.of(marks, slot, [time, "point_count"])
+        Timeline.in_blocks(marks, slot, [time, "point_count"])
         .scan({"_cut": Highest(F.expr(f"if(point_count = 0, `{time}`, NULL)"))})
         .result()
         .groupBy(*slot, "_cut")

@@ -1,12 +1,13 @@
-"""Joins in which null is a key value like any other, and stacking of tables."""
+"""Joins in which null is a key value like any other, and other small table helpers."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
@@ -32,3 +33,8 @@ def without_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables. Columns are matched by name, and null where a table lacks them."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that the optimizer knows to have no rows, and so drops from joins and unions."""
+    return spark.createDataFrame([], schema).where("false")

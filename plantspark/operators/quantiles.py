@@ -66,15 +66,27 @@ def exact_quantiles(
 
 
 def approximate_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], accuracy: int = 4000
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    label: str,
+    fractions: Mapping[str, float],
+    accuracy: int = 4000,
 ) -> DataFrame:
-    """Like `exact_quantiles` in one pass, with ranks that are off by about `1 / accuracy`."""
-    sketched = values.groupBy(*keys).agg(
-        F.count("*").alias("value_count"),
-        F.percentile_approx("value", list(fractions.values()), accuracy).alias("found"),
+    """Like `exact_quantiles` of the melted columns, in one pass. Ranks err by about `1 / accuracy`."""
+    sketches = (
+        F.struct(
+            F.count(c).alias("count"),
+            F.percentile_approx(c, list(fractions.values()), accuracy).alias("found"),
+        ).alias(c)
+        for c in columns
+    )
+    found = [f"value.found[{index}] AS `{name}`" for index, name in enumerate(fractions)]
+    return (
+        melt(df.groupBy(*keys).agg(*sketches), keys, columns, label)
+        .where("value.count > 0")
+        .selectExpr(*keys, label, "value.count AS value_count", *found)
     )
-    found = [f"found[{index}] AS `{name}`" for index, name in enumerate(fractions)]
-    return sketched.selectExpr(*keys, "value_count", *found)
 
 
 def _holds_rank(rank: str) -> str:

@@ -15,8 +15,8 @@ from plantspark.operators.timeline import Scan, Timeline
 class Moments(Scan):
     """The running count, mean and spread of a value."""
 
-    def within_block(self, frame: WindowSpec) -> Column:
-        return moments.summarise(self.value, frame)
+    def within_block(self, value: str, frame: WindowSpec) -> Column:
+        return moments.summarise(value, frame)
 
     def summarise_block(self, timeline: Timeline) -> Column:
         return moments.summarise(self.value)
@@ -48,41 +48,38 @@ def rolling_moments(
     hour = period_index(time, HOUR).alias("_hour")
     block = ["_hour", *keys]
 
+    longer = {name: hours for name, hours in spans.items() if hours > 1}
+    hourly = df.groupBy(hour, *keys).agg(moments.summarise(value).alias("_summary"))
+    whole_hours = hourly.select(
+        *block,
+        *(
+            moments.merge_over("_summary", trailing_hours(keys, "_hour", hours - 1, 1)).alias(
+                f"_whole_{name}"
+            )
+            for name, hours in longer.items()
+        ),
+    )
+
+    def with_whole_hours(marks: DataFrame) -> DataFrame:
+        rows = marks.where("_age = 0").join(whole_hours, block, "left")
+        return rows.withColumns({name: moments.merge(name, f"_whole_{name}") for name in longer})
+
     ages = F.explode(F.lit(sorted({0, *spans.values()}))).alias("_age")
     marks = (
-        df.select(*keys, time, value, ages)
+        df.select(*keys, time, value, hour, ages)
         .withColumn(time, F.expr(f"`{time}` + INTERVAL '1' HOUR * _age"))
-        .select("*", hour, F.expr("_age = 0 AS _is_row"))
+        .withColumns({"_hour": F.expr("_hour + _age"), "_is_row": F.expr("_age = 0")})
     )
     tails = {
-        f"_tail_{name}": Moments(F.expr(f"if(_age = {hours}, `{value}`, NULL)"))
-        for name, hours in spans.items()
+        name: Moments(F.expr(f"if(_age = {hours}, `{value}`, NULL)")) for name, hours in spans.items()
     }
-    edges = (
-        Timeline.of(marks, block, [time, "_is_row"])
+    return (
+        Timeline.in_blocks(marks, block, [time, "_is_row"])
         .reversed()
         .scan(tails)
-        .transform(lambda rows: rows.where("_is_row"))
+        .transform(with_whole_hours)
         .reversed()
         .scan({"_head": Moments(value)})
         .result()
-    )
-
-    longer = {name: hours for name, hours in spans.items() if hours > 1}
-    whole_hours = (
-        df.groupBy(hour, *keys)
-        .agg(moments.summarise(value).alias("_summary"))
-        .withColumns(
-            {
-                f"_whole_{name}": moments.merge_over(
-                    "_summary", trailing_hours(keys, "_hour", hours - 1, 1)
-                )
-                for name, hours in longer.items()
-            }
-        )
-    )
-    return (
-        edges.join(whole_hours, block, "left")
-        .withColumns({f"_tail_{n}": moments.merge(f"_tail_{n}", f"_whole_{n}") for n in longer})
-        .select(*keys, time, *(moments.merge(f"_tail_{n}", "_head").alias(n) for n in spans))
+        .select(*keys, time, *(moments.merge(name, "_head").alias(name) for name in spans))
     )

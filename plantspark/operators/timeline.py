@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantspark.functions.clock import HOUR, period_index
-from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, parallelism
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, Limit, parallelism
 from plantspark.sources.scratch import materialize
 
 BLOCK = "_block"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -37,6 +39,10 @@ class Scan:
     value: Column | str
     exclusive: bool = False
 
+    @property
+    def column(self) -> Column:
+        return F.col(self.value) if isinstance(self.value, str) else self.value
+
     def aggregate(self, value: Column | str) -> Column:
         raise NotImplementedError
 
@@ -44,8 +50,8 @@ class Scan:
         """The result, from those over all earlier blocks and within the row's own."""
         raise NotImplementedError
 
-    def within_block(self, frame: WindowSpec) -> Column:
-        return self.aggregate(self.value).over(frame)
+    def within_block(self, value: str, frame: WindowSpec) -> Column:
+        return self.aggregate(value).over(frame)
 
     def summarise_block(self, timeline: Timeline) -> Column:
         return self.aggregate(self.value)
@@ -108,34 +114,40 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        block: Column | None = None,
-        collapse: Callable[[DataFrame], DataFrame] | None = None,
+        block: Column,
+        collapse: Step | None = None,
     ) -> Timeline:
-        """Lay out rows whose keys and first order column are not null. Runs one counting job.
+        """Lay out rows whose keys and first order column are not null.
 
-        `block` numbers the natural blocks and must not fall as `order` rises; without it, the keys
-        are taken to be blocks already. `collapse` removes copies that the caller would drop
-        anyway, and is used only if a block is crowded.
+        `block` numbers the natural blocks, and must not fall as `order` rises. `collapse` removes
+        copies that the caller would drop anyway, and is used only if a block is crowded.
         """
-        spark = rows.sparkSession
-        block_limit = MAX_BLOCK_ROWS.of(spark)
-        key_limit = block_limit if block is None else MAX_KEY_ROWS.of(spark)
-        blocked = rows.withColumn(BLOCK, F.lit(0) if block is None else block)
-
-        fullest = _fullest_block(blocked, keys, key_limit)
-        if fullest is None:
+        if groups_over(rows, keys, MAX_KEY_ROWS).isEmpty():
             return cls(rows, keys, order, split=False)
-        if fullest > block_limit:
-            blocked = _equal_ranges(collapse(rows) if collapse else rows, keys, order, block_limit)
-        return cls(blocked, keys, order, split=True)
+        return cls.in_blocks(rows, keys, order, block, collapse)
 
     @classmethod
-    def by_time(
+    def in_blocks(
         cls,
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
-        collapse: Callable[[DataFrame], DataFrame] | None = None,
+        block: Column | None = None,
+        collapse: Step | None = None,
+    ) -> Timeline:
+        """Like `of`, but never sorting whole keys. Without `block`, the keys are blocks already."""
+        if block is None:
+            natural = cls(rows, keys, order, split=False)
+        else:
+            natural = cls(rows.withColumn(BLOCK, block), keys, order, split=True)
+        if groups_over(natural.rows, natural.partition, MAX_BLOCK_ROWS).isEmpty():
+            return natural
+        ranges = _equal_ranges(collapse(rows) if collapse else rows, [*keys, *order])
+        return cls(ranges, keys, order, split=True)
+
+    @classmethod
+    def by_time(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], collapse: Step | None = None
     ) -> Timeline:
         """A timeline whose first order column is a time. Its natural blocks are clock hours."""
         return cls.of(rows, keys, order, period_index(order[0], HOUR), collapse)
@@ -167,7 +179,7 @@ class Timeline:
     def reversed(self) -> Timeline:
         return replace(self, descending=not self.descending)
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
+    def transform(self, step: Step) -> Timeline:
         """Filter rows or add columns, keeping the layout."""
         return replace(self, rows=step(self.rows))
 
@@ -177,10 +189,11 @@ class Timeline:
         If few rows hold a value, `sources` may pick them out so that only they are summarised.
         """
         window = self.window
-        local = self.rows.withColumns(
+        values = {name: scan.column for name, scan in scans.items()}
+        local = self.rows.withColumns(values).withColumns(
             {
                 name: scan.within_block(
-                    window.rowsBetween(Window.unboundedPreceding, -1 if scan.exclusive else 0)
+                    name, window.rowsBetween(Window.unboundedPreceding, -1 if scan.exclusive else 0)
                 )
                 for name, scan in scans.items()
             }
@@ -214,17 +227,14 @@ class Timeline:
         return F.desc(name) if self.descending else F.asc(name)
 
 
-def _fullest_block(blocked: DataFrame, keys: Sequence[str], key_limit: int) -> int | None:
-    """The size of the largest block among keys of over `key_limit` rows, if there are any."""
-    sizes = blocked.groupBy(*keys, BLOCK).count()
-    per_key = sizes.groupBy(*keys).agg(F.sum("count").alias("size"), F.max("count").alias("fullest"))
-    return per_key.where(f"size > {key_limit}").agg(F.max("fullest")).first()[0]
+def groups_over(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame:
+    """The keys that have more rows than the limit allows."""
+    return rows.groupBy(*keys).count().where(f"count > {limit.of(rows.sparkSession)}")
 
 
-def _equal_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_limit: int
-) -> DataFrame:
+def _equal_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number equal ranges of the sort order. Saving them fixes the bounds for every later read."""
-    ranges = max(parallelism(rows.sparkSession), math.ceil(2 * rows.count() / block_limit))
-    ranged = rows.repartitionByRange(ranges, *keys, *order, F.xxhash64(F.struct("*")))
-    return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+    spark = rows.sparkSession
+    count = max(parallelism(spark), math.ceil(2 * rows.count() / MAX_BLOCK_ROWS.of(spark)))
+    ranges = rows.repartitionByRange(count, *order, F.xxhash64(*(f"`{c}`" for c in rows.columns)))
+    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))

@@ -16,7 +16,7 @@ from plantspark.functions.clock import shift_label
 from plantspark.functions.flags import adds_up, holds, in_range, one_of, positive, present
 from plantspark.operators.dedup import first_per_instant, keep_first, rows_dropped
 from plantspark.operators.fill import fill_gaps, filled
-from plantspark.operators.joins import stack
+from plantspark.operators.joins import empty_table, stack
 from plantspark.operators.timeline import Highest, Latest, Timeline
 from plantspark.sources import feeds
 from plantspark.sources.feeds import ARRIVAL, conform
@@ -69,11 +69,14 @@ def clean_sensor(
     """
     readings = conform(readings, feeds.SENSOR)
     placed = present("line_id", "timestamp")
-    timeline = first_per_instant(readings.where(placed), ["line_id"], "timestamp", ARRIVAL)
-    unplaced = keep_first(readings.where(~placed), feeds.SENSOR.key, ARRIVAL)
-
+    series = (readings.where(placed), ["line_id"], "timestamp", ARRIVAL)
     fillable = config.measurements if fill else []
-    kept = stack([unplaced, fill_gaps(timeline, fillable) if fillable else timeline.result()])
+    kept = stack(
+        [
+            keep_first(readings.where(~placed), feeds.SENSOR.key, ARRIVAL),
+            fill_gaps(*series, fillable) if fillable else first_per_instant(*series).result(),
+        ]
+    )
     return (
         kept.withColumn("_duplicate_dropped", rows_dropped(readings, kept))
         .transform(flag_readings, config)
@@ -147,4 +150,4 @@ CLEANERS: dict[str, Callable[[DataFrame, PlantConfig], DataFrame]] = {
 def empty_silver(spark: SparkSession, domain: str) -> DataFrame:
     """A domain's silver table without rows."""
     feed = next(feed for feed in feeds.FEEDS if feed.domain == domain)
-    return CLEANERS[domain](spark.createDataFrame([], feed.schema).where("false"), DEFAULT_CONFIG)
+    return CLEANERS[domain](empty_table(spark, feed.schema), DEFAULT_CONFIG)

@@ -168,21 +168,24 @@ def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.schema).parquet(f"{folder}/{feed.name}.parquet")
 
 
-def conform(df: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
-    """Parse those of the feed's times that are still text, and turn NaN into null.
+def parse_times(df: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
+    """Give those of the feed's times that are still text their type.
 
     Missing times stay missing. Malformed time text fails the job, or becomes null unless `strict`.
     """
-    changes = {}
+    parsed = {}
     for name, actual in df.dtypes:
         declared = feed.columns.get(name)
-        if actual == "double":
-            changes[name] = nan_to_null(name)
-        elif declared in TIME_TYPES and actual != declared:
+        if declared in TIME_TYPES and actual != declared:
             value = F.col(name)
-            changes[name] = value.try_cast(declared)
+            parsed[name] = value.try_cast(declared)
             if strict and actual == "string":
                 error = F.raise_error(F.concat(F.lit(f"malformed {feed.name}.{name}: "), value))
-                malformed = F.when(~value.isin(*MISSING_TOKENS), error)
-                changes[name] = F.coalesce(changes[name], malformed)
-    return df.withColumns(changes)
+                parsed[name] = F.coalesce(parsed[name], F.when(~value.isin(*MISSING_TOKENS), error))
+    return df.withColumns(parsed) if parsed else df
+
+
+def conform(df: DataFrame, feed: Feed) -> DataFrame:
+    """A raw or bronze table with its times parsed, and with null for NaN."""
+    doubles = {name: nan_to_null(name) for name, kind in df.dtypes if kind == "double"}
+    return parse_times(df, feed).withColumns(doubles)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plantspark.operators.joins import empty_table
 from plantspark.sources import files
 from plantspark.sources.store import TableStore
 
@@ -42,7 +43,7 @@ class Layer:
         saved = self.spark.read.schema(df.schema).parquet(path)
         if not saved.inputFiles():
             # A partitioned write of no rows leaves no file to tell readers the columns.
-            self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
+            empty_table(self.spark, df.schema).write.mode("overwrite").parquet(path)
         return saved.select(*(f"`{name}`" for name in df.columns)) if partition else saved
 
     def read(self, name: str) -> DataFrame | None:
@@ -54,6 +55,12 @@ class Layer:
             return self.spark.read.parquet(self.path(name))
         return None
 
+    def require(self, name: str) -> DataFrame:
+        """A saved table that has to be there."""
+        if (table := self.read(name)) is None:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return table
+
 
 @dataclass(frozen=True)
 class Lake:

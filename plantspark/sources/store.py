@@ -14,13 +14,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from plantspark.operators.joins import same_keys
+from plantspark.operators.joins import empty_table, same_keys, stack
 from plantspark.sources import files
 from plantspark.sources.scratch import scratch_scope
 
@@ -84,7 +83,7 @@ class TableStore:
             return self._current_rows(name, self._tables[name]["parts"], where)
         if like is None:
             raise KeyError(f"{self.folder} has no table {name}")
-        return self.spark.createDataFrame([], like.schema).where("false")
+        return empty_table(self.spark, like.schema)
 
     @contextmanager
     def commit(self, source: str | None = None, position: int = 0) -> Iterator[None]:
@@ -105,6 +104,14 @@ class TableStore:
         """Put rows in place of all saved rows with their keys."""
         return self._write(table, rows, "upsert")
 
+    def upsert_groups(self, table: Table, rows: DataFrame) -> DataFrame:
+        """`upsert` for many rows per key. The keys are also saved apart, where they are few."""
+        is_first = table.name not in self
+        written = self._write(table, rows, "append" if is_first else "replace")
+        if not is_first:
+            self._save(table, "keys", written.select(*table.keys).distinct())
+        return written
+
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove all saved rows that have one of `keys`, and add `rows`."""
         if table.name not in self:
@@ -172,7 +179,7 @@ class TableStore:
             raise RuntimeError("tables can only be written inside TableStore.commit()")
         if files.exists(self.spark, self._manifest_path(self._next_commit)):
             raise RuntimeError(f"another writer has changed {self.folder}; open it again")
-        layout = [table.partition] if table.partition else []
+        layout = [table.partition] if table.partition and content == "rows" else []
         path = self._part_path(table.name, content, self._next_commit)
         writer = (df.hint("rebalance", *layout) if layout else df).write.partitionBy(*layout)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
@@ -197,14 +204,16 @@ class TableStore:
         return reader.option("basePath", f"{self.folder}/{name}/{content}").parquet(*paths)
 
     def _replaced_keys(self, name: str, parts: list[dict]) -> DataFrame | None:
-        """The keys whose earlier rows these parts replace, each with the commit that did so."""
+        """The keys whose earlier rows these parts replace, each with the last commit to do so."""
         entry = self._tables[name]
         schema = StructType.fromJson(entry["schema"])
         found = []
         for kind, content in (("upsert", "rows"), ("replace", "keys")):
             if commits := [part["commit"] for part in parts if part["kind"] == kind]:
                 found.append(self._scan(name, content, commits, [schema[k] for k in entry["keys"]]))
-        return reduce(DataFrame.unionByName, found) if found else None
+        if not found:
+            return None
+        return stack(found).groupBy(*entry["keys"]).agg(F.max(_COMMIT).alias(_COMMIT))
 
     def _current_rows(self, name: str, parts: list[dict], where: Column | None) -> DataFrame:
         entry = self._tables[name]
@@ -235,6 +244,6 @@ class TableStore:
             if replaced is None:
                 self.append(table, rows)
             else:
-                self.replace(table, replaced.drop(_COMMIT).distinct(), rows)
+                self.replace(table, replaced, rows)
             folded = self._tables[name]["parts"][-1] | {"folds": newest[0]["folds"] + 1}
             self._tables[name]["parts"] = [*older, folded]

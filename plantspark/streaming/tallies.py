@@ -140,7 +140,7 @@ class VibrationWindows(Tally):
             "line_id",
             "window_start",
             "window_end",
-            F.col("summary.n").alias("reading_count"),
+            moments.size("summary").alias("reading_count"),
             moments.mean("summary").alias("vib_mean"),
             moments.sample_std("summary").alias("vib_std"),
             "vib_max",
