@@ -93,13 +93,13 @@ def train_classifier(readings: DataFrame, model: Layer, config: PlantConfig = DE
     """Save norms of these readings, and a model of which deviations get labelled as anomalies."""
     fit_norms(readings, model, config)
     examples = _with_classifier_features(readings, model, config)
-    _classifier(config).train(examples, f"{model.folder}/classifier")
+    _classifier(config).train(examples, model)
 
 
 def classify(readings: DataFrame, model: Layer, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Add the `probability` that a reading would be labelled as an anomaly."""
     points = _with_classifier_features(readings, model, config)
-    predicted = _classifier(config).predict(points, f"{model.folder}/classifier")
+    predicted = _classifier(config).predict(points, model)
     return predicted.select(*readings.columns, "probability")
 
 

@@ -9,6 +9,7 @@ from plantspark.config import DEFAULT_CONFIG, VIBRATION, PlantConfig
 from plantspark.functions.clock import HOUR, period_index
 from plantspark.models.supervised import Predictor, holdout_start
 from plantspark.plans.cross_feed import measured_periods
+from plantspark.sources.layers import Layer
 from plantspark.sources.scratch import materialize
 
 
@@ -34,11 +35,11 @@ def defect_predictor(config: PlantConfig = DEFAULT_CONFIG) -> Predictor:
     return Predictor(features, "defect_rate", "predicted_rate", regularisation=1e-4)
 
 
-def backtest(conditions: DataFrame, path: str, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+def backtest(conditions: DataFrame, model: Layer, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """Predict the latest inspection periods with a model of the earlier ones."""
     periods = materialize(with_line_history(materialize(measured_periods(conditions))))
     is_test = F.col("timestamp") >= holdout_start(periods, "timestamp")
     predictor = defect_predictor(config)
-    predictor.train(periods.where(~is_test), path)
-    predicted = predictor.predict(periods.where(is_test), path)
+    predictor.train(periods.where(~is_test), model)
+    predicted = predictor.predict(periods.where(is_test), model)
     return predicted.select("line_id", "timestamp", predictor.target, predictor.output)

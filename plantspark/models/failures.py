@@ -18,6 +18,7 @@ from plantspark.operators.asof import asof_join
 from plantspark.plans.gold import in_state
 from plantspark.plans.silver import range_flag, valid_rows
 from plantspark.plans.state_log import failures
+from plantspark.sources.layers import Layer
 from plantspark.sources.scratch import materialize
 
 WEAR_SIGNALS = (VIBRATION, TEMPERATURE)
@@ -98,13 +99,13 @@ class FailureForecast:
             .select(*points.columns, F.expr(self.outcome).alias(self.predictor.target))
         )
 
-    def backtest(self, points: DataFrame, states: DataFrame, path: str) -> DataFrame:
+    def backtest(self, points: DataFrame, states: DataFrame, model: Layer) -> DataFrame:
         """Predict the latest period with a model of the points whose horizon had ended by then."""
         examples = materialize(self.examples(materialize(points), states))
         start = holdout_start(examples, "as_of")
         known = F.col("as_of") + seconds(self.horizon * HOUR) <= start
-        self.predictor.train(examples.where(known), path)
-        predicted = self.predictor.predict(examples.where(F.col("as_of") >= start), path)
+        self.predictor.train(examples.where(known), model)
+        predicted = self.predictor.predict(examples.where(F.col("as_of") >= start), model)
         return predicted.select("line_id", "as_of", self.predictor.target, self.predictor.output)
 
 

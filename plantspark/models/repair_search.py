@@ -41,37 +41,43 @@ def _description() -> Column:
 
 def build_index(work_orders: DataFrame, index: Layer) -> None:
     """Index the whole type, category and note of every different silver work order."""
+    with scratch_scope(index.spark):
+        documents = index.write("documents", _documents(work_orders))
+        # Sorted files let a search skip the pages that hold none of its words.
+        index.write("postings", _postings(documents).sortWithinPartitions("term"))
+
+
+def _documents(work_orders: DataFrame) -> DataFrame:
     kind = ["line_id", "maintenance_type", "failure_category"]
     orders = work_orders.select(*MAINTENANCE.columns, "_is_valid").distinct()
     history = orders.groupBy(*kind).agg(
         F.count("*").alias("orders_of_kind"),
         F.expr("avg(if(_is_valid, duration_hr, NULL)) AS typical_duration_hr"),
     )
-    documents = index.write(
-        "documents",
+    return (
         orders.withColumn("doc_id", row_hash(orders, list(MAINTENANCE.columns)))
         .alias("orders")
-        .join(history.alias("history"), same_keys("orders", "history", kind))
+        .join(materialize(history).alias("history"), same_keys("orders", "history", kind))
         .select("orders.*", "orders_of_kind", "typical_duration_hr")
-        .withColumn("length", F.size(_words(_description()))),
+        .withColumn("length", F.size(_words(_description())))
     )
-    size, mean_length = documents.select(F.count("*"), F.zeroifnull(F.avg("length"))).first()
 
+
+def _postings(documents: DataFrame) -> DataFrame:
+    """One row per document and word in it, with what that word adds to the document's score."""
+    size, mean_length = documents.select(F.count("*"), F.zeroifnull(F.avg("length"))).first()
     rarity = f"ln(1 + ({size} - holders + 0.5D) / (holders + 0.5D))"
     damping = f"{_SATURATION} * (1 - {_LENGTH_WEIGHT} + {_LENGTH_WEIGHT} * length / {mean_length}D)"
     context = ["doc_id", "line_id", "start_timestamp"]
-    with scratch_scope(index.spark):
-        counts = materialize(
-            documents.select(*context, "length", F.explode(_words(_description())).alias("term"))
-            .groupBy("term", *context, "length")
-            .count()
-        )
-        postings = counts.join(counts.groupBy("term").agg(F.count("*").alias("holders")), "term")
-        weighted = postings.selectExpr(
-            "term", *context, f"{rarity} * count * {1 + _SATURATION} / (count + {damping}) AS weight"
-        )
-        # Sorted files let a search skip the pages that hold none of its words.
-        index.write("postings", weighted.sortWithinPartitions("term"))
+    counts = materialize(
+        documents.select(*context, "length", F.explode(_words(_description())).alias("term"))
+        .groupBy("term", *context, "length")
+        .count()
+    )
+    holders = materialize(counts.groupBy("term").agg(F.count("*").alias("holders")))
+    return counts.join(holders, "term").selectExpr(
+        "term", *context, f"{rarity} * count * {1 + _SATURATION} / (count + {damping}) AS weight"
+    )
 
 
 def search(index: Layer, text: str, top: int = 5) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plantspark.functions.clock import time_literal
 from plantspark.operators.timeline import Timeline, Total
+from plantspark.sources.layers import Layer
 from plantspark.sources.scratch import materialize
 
 HOLDOUT_SHARE = 0.25
@@ -44,7 +45,7 @@ class Predictor:
     bounds: tuple[float, float] = (0.0, 1.0)
     regularisation: float = 0.01
 
-    def train(self, examples: DataFrame, path: str) -> None:
+    def train(self, examples: DataFrame, model: Layer) -> None:
         """Fit the examples that have a target, and save the model.
 
         If their targets are all the same, the model predicts that value, and without any examples
@@ -69,15 +70,18 @@ class Predictor:
                 regParam=self.regularisation,
             )
             stages = [VectorAssembler(inputCols=self._inputs, outputCol="_features"), learner]
-        Pipeline(stages=stages).fit(labelled).write().overwrite().save(path)
+        Pipeline(stages=stages).fit(labelled).write().overwrite().save(self._path(model))
 
-    def predict(self, points: DataFrame, path: str) -> DataFrame:
+    def predict(self, points: DataFrame, model: Layer) -> DataFrame:
         """The points with the saved model's prediction, which is never null."""
-        scored = PipelineModel.load(path).transform(self._with_features(points))
+        scored = PipelineModel.load(self._path(model)).transform(self._with_features(points))
         value = vector_to_array(F.col("_chances"))[1] if "_chances" in scored.columns else "_value"
         low, high = map(F.lit, self.bounds)
         return scored.select(*points.columns, F.greatest(low, F.least(high, value)).alias(self.output))
 
+    def _path(self, model: Layer) -> str:
+        return f"{model.folder}/{self.output}.model"
+
     @property
     def _inputs(self) -> list[str]:
         return [f"_input_{name}" for name in self.features]

@@ -22,23 +22,22 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataF
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def first_per_instant(
-    df: DataFrame, keys: Sequence[str], time: str, arrival: str, small_keys: bool = False
-) -> Timeline:
-    """`keep_first` per key and time, neither null, as a timeline for further ordered steps.
+def first_per_instant(df: DataFrame, keys: Sequence[str], time: str, arrival: str) -> Timeline:
+    """`keep_first` per key and time, neither null, as a timeline in blocks of clock hours.
 
-    Those steps then share its one shuffle and sort. Keys are cut into clock hours unless the
-    caller knows them all to be small.
+    Further ordered steps then share its one shuffle and sort.
     """
-    if small_keys:
-        timeline = Timeline(df, keys, [time, arrival], split=False)
-    else:
-        without_copies = partial(keep_first, keys=[time, *keys], order=arrival)
-        hour = period_index(time, HOUR)
-        timeline = Timeline.in_blocks(df, keys, [time, arrival], hour, without_copies)
+    without_copies = partial(keep_first, keys=[time, *keys], order=arrival)
+    hour = period_index(time, HOUR)
+    return without_ties(Timeline.in_blocks(df, keys, [time, arrival], hour, without_copies))
+
+
+def without_ties(timeline: Timeline) -> Timeline:
+    """Of each block's rows that are equal in the first order column, only the first."""
+    time = timeline.order[0]
     is_first = ~F.lag(time).over(timeline.window).eqNullSafe(F.col(time))
-    return timeline.transform(
-        lambda rows: rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+    return timeline.with_columns({"_is_first": is_first}).transform(
+        lambda rows: rows.where("_is_first").drop("_is_first")
     )
 
 

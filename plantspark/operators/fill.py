@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantspark.functions.flags import present
-from plantspark.operators.dedup import first_per_instant
-from plantspark.operators.joins import stack
+from plantspark.operators.dedup import first_per_instant, without_ties
+from plantspark.operators.joins import empty_table
 from plantspark.operators.quantiles import exact_quantiles, melt
 from plantspark.operators.timeline import BLOCK, Timeline, groups_over
 from plantspark.session import MAX_KEY_ROWS
@@ -41,14 +40,21 @@ def fill_gaps(
     A small key is finished by the one task that sorts it. Large keys are spread over the cluster,
     and need further passes to carry values from block to block and to find their medians.
     """
-    parts = []
-    for small_keys, rows in _by_key_size(df, keys).items():
-        timeline = first_per_instant(rows, keys, time, arrival, small_keys)
-        so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
-        latest = {filled(c): F.last(c, ignorenulls=True).over(so_far) for c in columns}
-        forward = replace(timeline, rows=timeline.rows.withColumns(latest))
-        parts.append((_finish_keys if small_keys else _finish_blocks)(forward, columns, median))
-    return stack(parts)
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return _fill_whole_keys(Timeline(rows, keys, [time, arrival], split=False), columns, median)
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return _fill_blocks(first_per_instant(rows, keys, time, arrival), columns, median)
+
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    large = groups_over(df, keys, MAX_KEY_ROWS).selectExpr(key).take(_MAX_SINGLED_OUT + 1)
+    if not large:
+        return whole(df)
+    if len(large) > _MAX_SINGLED_OUT:
+        return in_blocks(df)
+    is_large = F.expr(f"{key} IN ({', '.join(str(row[0]) for row in large)})")
+    return whole(df.where(~is_large)).unionByName(in_blocks(df.where(is_large)))
 
 
 def wanted_medians(
@@ -63,6 +69,8 @@ def wanted_medians(
     masked = rows.join(flags, list(keys)).selectExpr(
         *keys, *(f"if(`_wanted_{c}`, `{c}`, NULL) AS `{c}`" for c in columns)
     )
+    if flags.isEmpty():
+        return empty_table(rows.sparkSession, masked.schema)
     values = melt(masked, keys, columns, "_column")
     medians = exact_quantiles(values, [*keys, "_column"], {"median": 0.5})
     return medians.groupBy(*keys).agg(
@@ -70,44 +78,39 @@ def wanted_medians(
     )
 
 
-def _by_key_size(df: DataFrame, keys: Sequence[str]) -> dict[bool, DataFrame]:
-    """The rows, by whether their key is small."""
-    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
-    large = groups_over(df, keys, MAX_KEY_ROWS).selectExpr(key).take(_MAX_SINGLED_OUT + 1)
-    if not large or len(large) > _MAX_SINGLED_OUT:
-        return {not large: df}
-    is_large = F.expr(f"{key} IN ({', '.join(str(row[0]) for row in large)})")
-    return {True: df.where(~is_large), False: df.where(is_large)}
+def _latest_values(timeline: Timeline, columns: Sequence[str]) -> dict[str, Column]:
+    so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
+    return {c: F.last(c, ignorenulls=True).over(so_far) for c in columns}
 
 
-def _finish_keys(timeline: Timeline, columns: Sequence[str], median: bool) -> DataFrame:
-    """Fill the gaps with which keys open. A median is taken only where there is such a gap."""
-    if not median:
-        return timeline.rows
+def _fill_whole_keys(timeline: Timeline, columns: Sequence[str], median: bool) -> DataFrame:
+    """Fill keys that are sorted whole. A median is taken only where the key opens with a gap."""
     whole = timeline.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    needed = {f"_needed_{c}": F.when(F.isnull(F.first(c).over(whole)), F.col(c)) for c in columns}
-    medians = {c: F.percentile(f"_needed_{c}", 0.5).over(whole) for c in columns}
-    return (
-        timeline.rows.withColumns(needed)
-        .withColumns({filled(c): F.coalesce(filled(c), medians[c]) for c in columns})
-        .drop(*needed)
-    )
+    openings = {f"_opening_{c}": F.first(c).over(whole) for c in columns}
+    fills = {}
+    for c, latest in _latest_values(timeline, columns).items():
+        fallback = F.expr(f"percentile(if(`_opening_{c}` IS NULL, `{c}`, NULL), 0.5)").over(whole)
+        fills[filled(c)] = F.coalesce(latest, fallback) if median else latest
+    return without_ties(timeline.with_columns(openings)).rows.withColumns(fills).drop(*openings)
 
 
-def _finish_blocks(timeline: Timeline, columns: Sequence[str], median: bool) -> DataFrame:
-    """Fill the gaps with which blocks open. Only the rows in those gaps are shuffled again."""
-    keys, window, time = list(timeline.keys), timeline.window, timeline.order[0]
+def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool) -> DataFrame:
+    """Fill within each block, and then the gaps with which blocks open, from their seeds."""
+    window, time = timeline.window, timeline.order[0]
     edges = {
         "_opens": F.isnull(F.lag(time).over(window)),
         "_closes": F.isnull(F.lead(time).over(window)),
     }
     # Saving a filled value only where it differs from the original halves the working table.
-    patches = {filled(c): F.expr(f"if(`{c}` IS NULL, `{filled(c)}`, NULL)") for c in columns}
-    rows = materialize(timeline.rows.withColumns(edges).withColumns(patches)).withColumns(
+    patches = {
+        filled(c): F.when(F.isnull(c), latest)
+        for c, latest in _latest_values(timeline, columns).items()
+    }
+    rows = materialize(timeline.rows.withColumns(edges | patches)).withColumns(
         {filled(c): F.coalesce(c, filled(c)) for c in columns}
     )
 
-    frame = timeline.earlier_blocks
+    keys, frame = list(timeline.keys), timeline.earlier_blocks
     seeds = {f"_seed_{c}": F.last(filled(c), ignorenulls=True).over(frame) for c in columns}
     block_seeds = rows.where("_closes").withColumns(seeds).select(*timeline.partition, *seeds)
     if median:
@@ -125,8 +128,8 @@ def _finish_blocks(timeline: Timeline, columns: Sequence[str], median: bool) ->
     complete = present(*map(filled, columns))
     seeded = (
         rows.where(~complete)
-        .join(block_seeds, timeline.partition, "left")
+        .join(materialize(block_seeds), timeline.partition, "left")
         .withColumns({filled(c): F.coalesce(filled(c), f"_seed_{c}") for c in columns})
         .drop(*seeds)
     )
-    return rows.where(complete).unionByName(materialize(seeded)).drop(BLOCK, *edges)
+    return rows.where(complete).unionByName(seeded).drop(BLOCK, *edges)

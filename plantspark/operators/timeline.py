@@ -180,9 +180,12 @@ class Timeline:
         return replace(self, descending=not self.descending)
 
     def transform(self, step: Step) -> Timeline:
-        """Filter rows or add columns, keeping the layout."""
+        """Filter the rows or join to them, keeping the layout."""
         return replace(self, rows=step(self.rows))
 
+    def with_columns(self, columns: dict[str, Column]) -> Timeline:
+        return replace(self, rows=self.rows.withColumns(columns))
+
     def scan(self, scans: Mapping[str, Scan], sources: Column | None = None) -> Timeline:
         """Add one column per scan.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.functions.numeric import magnitude_cell
+from plantspark.sources.scratch import materialize
 
 # Lifetimes in one cell are replaced by their mean, which moves the fit by less than 1e-8 of itself.
 _RESOLUTION = 4096
@@ -33,7 +34,7 @@ def fit_weibull(lifetimes: DataFrame, keys: Sequence[str], min_observed: int = 3
     that equation is solved by bisection.
     """
     observed = "if(observed, duration, NULL)"
-    groups = (
+    groups = materialize(
         lifetimes.groupBy(*keys)
         .agg(
             F.max("duration").alias("longest"),

@@ -21,15 +21,21 @@ from plantspark.functions.numeric import percent, round_half_even, short_decimal
 from plantspark.operators.joins import stack
 from plantspark.operators.timeline import Latest, Timeline
 from plantspark.sources import feeds
-from plantspark.sources.feeds import ARRIVAL, Feed, conform
+from plantspark.sources.feeds import ARRIVAL, conform
 
 DIMENSIONS = tuple(SCORE_WEIGHTS)
 
 # A check per dimension: an aggregate that gives a percentage.
 Checks = dict[str, Column]
 
-# The base-2 logarithm of the size of a distinct-count sketch: a standard error of about 0.2%.
-_SKETCH_BITS = 18
+# The columns that count towards each domain's completeness. Readings also need their measurements.
+_REQUIRED = {
+    "sensor": ("timestamp", "line_id", "machine_state"),
+    "machine_state": ("event_id", "line_id", "machine_state", "event_timestamp", "duration_min"),
+    "quality": ("inspection_id", "line_id", "timestamp", "total_inspected", "passed", "failed"),
+    "maintenance": ("work_order_id", "line_id", "maintenance_type", "start_timestamp", "duration_hr"),
+    "erp": ("order_id", "line_id", "order_date", "planned_units", "actual_units"),
+}
 
 
 def score_column(dimension: str) -> str:
@@ -53,18 +59,17 @@ def uniqueness(key: Sequence[str]) -> Column:
     return percent(F.count_distinct(F.struct(*key)), F.count("*"))
 
 
-def required_of_readings(config: PlantConfig) -> list[str]:
-    return ["timestamp", "line_id", "machine_state", *config.measurements]
+def required_columns(domain: str, config: PlantConfig) -> list[str]:
+    return [*_REQUIRED[domain], *(config.measurements if domain == feeds.SENSOR.domain else [])]
 
 
-def sensor_checks(df: DataFrame, config: PlantConfig) -> Checks:
+def _sensor_checks(config: PlantConfig) -> Checks:
     """Checks of silver readings.
 
     Cleaning leaves one reading per line and time, and a line's readings are judged in time order,
     so all rows are unique and in order. `score_raw_readings` measures both before cleaning.
     """
     return {
-        "completeness": completeness(df, required_of_readings(config)),
         "validity": pass_rate(all_in_range(config.sensor_ranges)),
         "consistency": pass_rate(one_of("machine_state", config.machine_states)),
         "uniqueness": pass_rate(F.lit(True)),
@@ -72,10 +77,8 @@ def sensor_checks(df: DataFrame, config: PlantConfig) -> Checks:
     }
 
 
-def machine_state_checks(df: DataFrame, config: PlantConfig) -> Checks:
-    required = ["event_id", "line_id", "machine_state", "event_timestamp", "duration_min"]
+def _machine_state_checks(config: PlantConfig) -> Checks:
     return {
-        "completeness": completeness(df, required),
         "validity": pass_rate(one_of("machine_state", config.machine_states)),
         "consistency": pass_rate(positive("duration_min")),
         "uniqueness": uniqueness(feeds.MACHINE_STATE.key),
@@ -83,10 +86,8 @@ def machine_state_checks(df: DataFrame, config: PlantConfig) -> Checks:
     }
 
 
-def quality_checks(df: DataFrame, config: PlantConfig) -> Checks:
-    required = ["inspection_id", "line_id", "timestamp", "total_inspected", "passed", "failed"]
+def _quality_checks(config: PlantConfig) -> Checks:
     return {
-        "completeness": completeness(df, required),
         "validity": pass_rate(adds_up("passed", "failed", "total_inspected")),
         "consistency": pass_rate(in_range("first_pass_yield", config.yield_range)),
         "uniqueness": uniqueness(feeds.QUALITY.key),
@@ -94,10 +95,8 @@ def quality_checks(df: DataFrame, config: PlantConfig) -> Checks:
     }
 
 
-def maintenance_checks(df: DataFrame, config: PlantConfig) -> Checks:
-    required = ["work_order_id", "line_id", "maintenance_type", "start_timestamp", "duration_hr"]
+def _maintenance_checks(config: PlantConfig) -> Checks:
     return {
-        "completeness": completeness(df, required),
         "validity": pass_rate(one_of("maintenance_type", config.maintenance_types)),
         "consistency": pass_rate(positive("duration_hr")),
         "uniqueness": uniqueness(feeds.MAINTENANCE.key),
@@ -105,10 +104,8 @@ def maintenance_checks(df: DataFrame, config: PlantConfig) -> Checks:
     }
 
 
-def erp_checks(df: DataFrame, config: PlantConfig) -> Checks:
-    required = ["order_id", "line_id", "order_date", "planned_units", "actual_units"]
+def _erp_checks(config: PlantConfig) -> Checks:
     return {
-        "completeness": completeness(df, required),
         "validity": pass_rate(positive("planned_units")),
         "consistency": pass_rate(in_range("attainment_pct", config.attainment_range)),
         "uniqueness": uniqueness(feeds.ERP.key),
@@ -116,15 +113,20 @@ def erp_checks(df: DataFrame, config: PlantConfig) -> Checks:
     }
 
 
-DOMAIN_CHECKS = {
-    feeds.SENSOR.domain: sensor_checks,
-    feeds.MACHINE_STATE.domain: machine_state_checks,
-    feeds.QUALITY.domain: quality_checks,
-    feeds.MAINTENANCE.domain: maintenance_checks,
-    feeds.ERP.domain: erp_checks,
+_CHECKS = {
+    "sensor": _sensor_checks,
+    "machine_state": _machine_state_checks,
+    "quality": _quality_checks,
+    "maintenance": _maintenance_checks,
+    "erp": _erp_checks,
 }
 
 
+def domain_checks(domain: str, df: DataFrame, config: PlantConfig = DEFAULT_CONFIG) -> Checks:
+    """A domain's five checks. Add to them or replace some, and pass them to `score`."""
+    return {"completeness": completeness(df, required_columns(domain, config)), **_CHECKS[domain](config)}
+
+
 def composite(dimensions: Sequence[str], weights: Mapping[str, float] | None = None) -> Column:
     """The weighted mean of the dimensions' score columns.
 
@@ -154,7 +156,7 @@ def score(
 def score_domains(silver: Mapping[str, DataFrame], config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row of scores for each silver table, given by domain."""
     return stack(
-        score(df, DOMAIN_CHECKS[domain](df, config), config.score_weights).select(
+        score(df, domain_checks(domain, df, config), config.score_weights).select(
             F.lit(domain).alias("domain"), "*"
         )
         for domain, df in silver.items()
@@ -178,7 +180,7 @@ def score_raw_readings(
 ) -> DataFrame:
     """Score the readings that have a line as they arrived, with their repeats, gaps and disorder."""
     flagged = flag_out_of_order(conform(readings, feeds.SENSOR))
-    checks = sensor_checks(flagged, config) | {
+    checks = domain_checks(feeds.SENSOR.domain, flagged, config) | {
         "uniqueness": uniqueness(feeds.SENSOR.key),
         "freshness": pass_rate(~F.col("_out_of_order")),
     }
@@ -213,15 +215,3 @@ def issues(
         .withColumn("gap", F.when(is_issue, round_half_even(F.expr("threshold - score"), 2)))
         .withColumn("message", F.when(is_issue, message))
     )
-
-
-def estimate_key_uniqueness(raw: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's rows and a sketch's estimate of its different keys, without shuffling the keys."""
-    # Hashes skip nulls, so each part of the key also contributes whether it is one.
-    key = F.xxhash64(*feed.key, *map(F.isnull, feed.key))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS))
-    return raw.agg(
-        F.lit(feed.domain).alias("domain"),
-        F.count("*").alias("row_count"),
-        F.least(estimate, F.count("*")).alias("distinct_keys"),
-    ).withColumn("uniqueness_pct", percent("distinct_keys", "row_count"))

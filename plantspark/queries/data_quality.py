@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plantspark.operators.joins import stack
-from plantspark.plans import data_quality
+from plantspark.plans import data_quality, diagnostics
 from plantspark.queries.plant import Plant
 from plantspark.sources import feeds
 
@@ -43,7 +43,28 @@ def dq_raw_sensor_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_quality.score_raw_readings(Plant(spark, data_dir).raw(feeds.SENSOR))
 
 
+def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing values of each required silver column, which explain a low completeness score."""
+    return diagnostics.completeness_by_column(Plant(spark, data_dir).silver_tables())
+
+
+def dq_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that fail each validation rule of silver, which explain what gold leaves out."""
+    return diagnostics.pass_rate_by_rule(Plant(spark, data_dir).silver_tables())
+
+
+def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw feed's repeated keys, and how many of them come with conflicting data."""
+    plant = Plant(spark, data_dir)
+    return stack(diagnostics.repeated_keys(plant.raw(feed), feed) for feed in feeds.FEEDS)
+
+
+def imputed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor value in silver that was filled in rather than measured."""
+    return diagnostics.imputed_values(Plant(spark, data_dir).raw(feeds.SENSOR))
+
+
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw feed's estimated number of different keys: a cheap screen for double loads."""
     plant = Plant(spark, data_dir)
-    return stack(data_quality.estimate_key_uniqueness(plant.raw(feed), feed) for feed in feeds.FEEDS)
+    return stack(diagnostics.estimate_key_uniqueness(plant.raw(feed), feed) for feed in feeds.FEEDS)

@@ -31,7 +31,7 @@ def _backtest(plant: Plant, forecast: failures.FailureForecast) -> DataFrame:
     states = materialize(plant.states())
     table = hourly_features(readings, states, plant.work_orders(), plant.quality_kpis())
     points = failures.with_wear_features(table, readings)
-    return forecast.backtest(points, states, _new_model(plant.spark).folder)
+    return forecast.backtest(points, states, _new_model(plant.spark))
 
 
 def failure_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def time_to_failure_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def defect_rate_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inspection period's defect rate as predicted from its process conditions."""
-    return defects.backtest(inspection_conditions(spark, data_dir), _new_model(spark).folder)
+    return defects.backtest(inspection_conditions(spark, data_dir), _new_model(spark))
 
 
 def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,9 @@ class Plant:
     def silver(self, feed: Feed) -> DataFrame:
         return silver.CLEANERS[feed.domain](self.raw(feed), DEFAULT_CONFIG)
 
+    def silver_tables(self) -> dict[str, DataFrame]:
+        return {feed.domain: self.silver(feed) for feed in feeds.FEEDS}
+
     def readings(self, *measurements: str, fill: bool = True) -> DataFrame:
         """Silver readings, with all measurements or just those named."""
         config = DEFAULT_CONFIG.only(*measurements) if measurements else DEFAULT_CONFIG

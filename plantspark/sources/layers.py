@@ -16,7 +16,7 @@ class Layer:
     """One folder of tables.
 
     Batch jobs save a table as plain Parquet in `<name>.parquet`. Incremental and streaming jobs
-    keep theirs in the store `<name>`, which `read` prefers if there is one.
+    keep theirs in the store `<name>`. `read` serves either, and a name cannot be used for both.
     """
 
     spark: SparkSession
@@ -26,6 +26,8 @@ class Layer:
         return f"{self.folder}/{name}.parquet"
 
     def store(self, name: str) -> TableStore:
+        if files.exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{name} in {self.folder} is rebuilt by a batch job")
         return TableStore(self.spark, f"{self.folder}/{name}")
 
     def write(self, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
@@ -34,6 +36,8 @@ class Layer:
         Rows are rebalanced by the `partition` column first, so that each of its values gets few,
         full files while a large one is still written by many tasks.
         """
+        if files.exists(self.spark, f"{self.folder}/{name}"):
+            raise FileExistsError(f"{name} in {self.folder} is kept up to date by merges")
         path = self.path(name)
         if partition is None:
             df.write.mode("overwrite").parquet(path)
@@ -44,16 +48,14 @@ class Layer:
         if not saved.inputFiles():
             # A partitioned write of no rows leaves no file to tell readers the columns.
             empty_table(self.spark, df.schema).write.mode("overwrite").parquet(path)
-        return saved.select(*(f"`{name}`" for name in df.columns)) if partition else saved
+        return saved.select(*(f"`{column}`" for column in df.columns)) if partition else saved
 
     def read(self, name: str) -> DataFrame | None:
         """A saved table, or None if it is absent or its write never finished."""
-        store = self.store(name)
-        if name in store:
-            return store.read(name)
         if files.is_complete(self.spark, self.path(name)):
             return self.spark.read.parquet(self.path(name))
-        return None
+        store = TableStore(self.spark, f"{self.folder}/{name}")
+        return store.read(name) if name in store else None
 
     def require(self, name: str) -> DataFrame:
         """A saved table that has to be there."""

@@ -28,8 +28,8 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-def _new_folder(spark: SparkSession) -> OwnFolder:
-    return OwnFolder(spark, f"{shared_root(spark)}/plantspark-{uuid4().hex}")
+def _new_folder(spark: SparkSession, root: str) -> OwnFolder:
+    return OwnFolder(spark, f"{root}/plantspark-{uuid4().hex}")
 
 
 _session_folder = cache(_new_folder)
@@ -37,14 +37,14 @@ _session_folder = cache(_new_folder)
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused shared path. It lasts until the enclosing `scratch_scope`, or the process, ends."""
-    folder = _scope.get() or _session_folder(spark)
+    folder = _scope.get() or _session_folder(spark, shared_root(spark))
     return f"{folder.path}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the working tables made inside the block when it ends."""
-    folder = _new_folder(spark)
+    folder = _new_folder(spark, shared_root(spark))
     token = _scope.set(folder)
     try:
         yield
@@ -57,7 +57,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a shared Parquet table, and read that instead.
 
     The result survives the loss of executors and is read column by column. Spark also learns its
-    true size, so a join broadcasts it only if it is under the session's broadcast threshold.
+    true size. A join with it is then a broadcast if that is under the session's threshold, and
+    otherwise a plain shuffle, in which adaptive execution can split a hot key of the other side.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "table")

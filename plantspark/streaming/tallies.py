@@ -13,7 +13,7 @@ from plantspark.functions.clock import HOUR, floor_time
 from plantspark.functions.flags import all_in_range, in_range, one_of, present
 from plantspark.operators.joins import stack
 from plantspark.plans import gold
-from plantspark.plans.data_quality import required_of_readings, score_column
+from plantspark.plans.data_quality import required_columns, score_column
 from plantspark.plans.silver import clean_quality
 from plantspark.sources.feeds import QUALITY, SENSOR, conform
 from plantspark.sources.scratch import materialize
@@ -79,7 +79,7 @@ class QualityMonitor(Tally):
 
     def aggregate(self, batch: DataFrame) -> DataFrame:
         config = self.config
-        cells = " + ".join(f"count({name})" for name in required_of_readings(config))
+        cells = " + ".join(f"count({name})" for name in required_columns(SENSOR.domain, config))
         counts = batch.groupBy(*self.table.keys).agg(
             F.count("*").alias("row_count"),
             F.expr(cells).alias("filled_cells"),
@@ -95,7 +95,7 @@ class QualityMonitor(Tally):
         return super().result().drop("date", *self._passes.values())
 
     def _scored(self, counts: DataFrame) -> DataFrame:
-        per_row = {"completeness": len(required_of_readings(self.config))}
+        per_row = {"completeness": len(required_columns(SENSOR.domain, self.config))}
         scores = {
             score_column(name): F.expr(f"100 * {passes} / (row_count * {per_row.get(name, 1)})")
             for name, passes in self._passes.items()

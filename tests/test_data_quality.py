@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantspark.config import SENSOR_RANGES
-from plantspark.plans import data_quality, reports, sensor_statistics
+from plantspark.plans import data_quality, diagnostics, reports, sensor_statistics
 from plantspark.plans.data_quality import DIMENSIONS, score_column
 from plantspark.queries.data_quality import approx_key_uniqueness
 from plantspark.queries.sensor_statistics import (
@@ -141,5 +141,5 @@ def test_key_estimates_are_close_for_small_feeds_with_null_keys(plant):
 
 def test_a_large_feed_that_was_loaded_twice_is_half_unique(spark):
     doubled = spark.range(2_000_000).selectExpr("concat('O', id DIV 2) AS order_id")
-    estimate = data_quality.estimate_key_uniqueness(doubled, ERP).first()
+    estimate = diagnostics.estimate_key_uniqueness(doubled, ERP).first()
     assert estimate.uniqueness_pct == pytest.approx(50, rel=0.02)

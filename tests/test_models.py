@@ -144,10 +144,10 @@ def test_every_mode_is_used_if_there_are_enough_different_readings(spark, layer,
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([None], 0.5), ([False, False], 0)])
-def test_a_predictor_without_anything_to_learn_still_predicts(spark, tmp_path, labels, expected):
-    predictor, path = Predictor(["x"], "label", "chance"), str(tmp_path / "model")
-    predictor.train(table(spark, "x double, label boolean", [(1, label) for label in labels]), path)
-    assert rows(predictor.predict(table(spark, "x double", [(None,)]), path)) == [(None, expected)]
+def test_a_predictor_without_anything_to_learn_still_predicts(spark, layer, labels, expected):
+    predictor = Predictor(["x"], "label", "chance")
+    predictor.train(table(spark, "x double, label boolean", [(1, label) for label in labels]), layer)
+    assert rows(predictor.predict(table(spark, "x double", [(None,)]), layer)) == [(None, expected)]
 
 
 def test_anomaly_scores_are_finite_for_steady_sensors_and_new_lines(spark, layer):

@@ -86,18 +86,26 @@ def test_a_layer_replaces_tables_whole_and_keeps_the_columns_of_empty_ones(layer
     assert layer.read("notes").columns == ["key", "n"]
 
 
-def test_a_layer_serves_merged_tables_but_not_unfinished_ones(layer, notes):
+def test_a_layer_does_not_serve_an_unfinished_table(layer, notes):
     assert layer.read("notes") is None
     layer.write("notes", notes(("a", 1)))
     (Path(layer.path("notes")) / "_temporary").mkdir()
     with pytest.raises(FileNotFoundError):
         layer.require("notes")
 
+
+def test_a_table_is_either_rebuilt_or_merged_into_but_never_both(layer, notes):
     store = layer.store("notes")
     with store.commit():
         store.upsert(NOTES, notes(("b", 2)))
+    with pytest.raises(FileExistsError):
+        layer.write("notes", notes(("a", 1)))
     assert rows(layer.read("notes")) == [("b", 2)]
 
+    layer.write("log", notes(("a", 1)))
+    with pytest.raises(FileExistsError):
+        layer.store("log")
+
 
 def test_working_tables_live_in_the_shared_folder_until_their_scope_ends(spark, notes):
     with scratch_scope(spark):
