@@ -36,7 +36,7 @@ def attainment_as_of(store: TableStore, load_no: int, config: PlantConfig = DEFA
     """Weekly attainment as it stood after a load, rebuilt from the bronze history alone."""
     if not store.has_applied(f"load {load_no}"):
         raise LookupError(f"load {load_no} has not landed in {store.folder}")
-    extract = store.read(HISTORY.name, where=F.col("load_no") == load_no)
+    extract = store.read(HISTORY.name, partitions=[str(load_no)])
     return production_attainment(clean_erp(extract, config))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantspark.functions.flags import present
 from plantspark.operators.dedup import keep_first
-from plantspark.operators.joins import with_keys
+from plantspark.operators.tables import with_keys
 from plantspark.plans.silver import clean_maintenance
 from plantspark.sources.feeds import ARRIVAL, MAINTENANCE
 from plantspark.sources.scratch import materialize

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.operators.dedup import keep_first
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.sources.layers import Layer
 from plantspark.sources.logger_lines import parse_logger_lines
 from plantspark.sources.messages import parse_messages

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantspark.functions.hashing import row_hash
-from plantspark.operators.joins import same_keys
+from plantspark.operators.tables import same_keys
 from plantspark.sources.feeds import MAINTENANCE
 from plantspark.sources.layers import Layer
 from plantspark.sources.scratch import materialize, scratch_scope

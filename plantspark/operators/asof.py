@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantspark.functions.clock import next_period_index, period_index, period_start
 from plantspark.functions.flags import present
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.operators.timeline import Latest, Timeline
 from plantspark.session import parallelism
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from plantspark.functions.flags import present
 from plantspark.operators.dedup import first_per_instant, without_ties
-from plantspark.operators.joins import empty_table
 from plantspark.operators.quantiles import exact_quantiles, melt
+from plantspark.operators.tables import empty_table
 from plantspark.operators.timeline import BLOCK, Timeline, groups_over
-from plantspark.session import MAX_KEY_ROWS
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS
 from plantspark.sources.scratch import materialize
 
 # Up to this many large keys are singled out. If there are more, all keys are treated as large.
@@ -60,17 +60,23 @@ def fill_gaps(
 def wanted_medians(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Exact medians per key, of just those columns that are true in the key's row of `wanted`."""
+    """Exact medians per key, of just those columns that are true in the key's row of `wanted`.
+
+    `wanted` also has each key's `row_count`, which decides whether one task can take its median.
+    """
     flags = materialize(
         wanted.where(" OR ".join(f"`{c}`" for c in columns)).selectExpr(
-            *keys, *(f"`{c}` AS `_wanted_{c}`" for c in columns)
+            *keys, "row_count AS _row_count", *(f"`{c}` AS `_wanted_{c}`" for c in columns)
         )
     )
     masked = rows.join(flags, list(keys)).selectExpr(
         *keys, *(f"if(`_wanted_{c}`, `{c}`, NULL) AS `{c}`" for c in columns)
     )
-    if flags.isEmpty():
+    largest = flags.select("_row_count").orderBy(F.desc("_row_count")).first()
+    if largest is None:
         return empty_table(rows.sparkSession, masked.schema)
+    if largest[0] <= MAX_BLOCK_ROWS.of(rows.sparkSession):
+        return masked.groupBy(*keys).agg(*(F.median(c).alias(c) for c in columns))
     values = melt(masked, keys, columns, "_column")
     medians = exact_quantiles(values, [*keys, "_column"], {"median": 0.5})
     return medians.groupBy(*keys).agg(
@@ -96,17 +102,14 @@ def _fill_whole_keys(timeline: Timeline, columns: Sequence[str], median: bool) -
 
 def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool) -> DataFrame:
     """Fill within each block, and then the gaps with which blocks open, from their seeds."""
-    window, time = timeline.window, timeline.order[0]
-    edges = {
-        "_opens": F.isnull(F.lag(time).over(window)),
-        "_closes": F.isnull(F.lead(time).over(window)),
-    }
+    time = timeline.order[0]
+    closes = {"_closes": F.isnull(F.lead(time).over(timeline.window))}
     # Saving a filled value only where it differs from the original halves the working table.
     patches = {
         filled(c): F.when(F.isnull(c), latest)
         for c, latest in _latest_values(timeline, columns).items()
     }
-    rows = materialize(timeline.rows.withColumns(edges | patches)).withColumns(
+    rows = materialize(timeline.rows.withColumns(closes | patches)).withColumns(
         {filled(c): F.coalesce(c, filled(c)) for c in columns}
     )
 
@@ -114,10 +117,8 @@ def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool) -> Da
     seeds = {f"_seed_{c}": F.last(filled(c), ignorenulls=True).over(frame) for c in columns}
     block_seeds = rows.where("_closes").withColumns(seeds).select(*timeline.partition, *seeds)
     if median:
-        opens_with_gap = (
-            rows.where("_opens")
-            .groupBy(*keys)
-            .agg(*(F.min_by(F.isnull(c), BLOCK).alias(c) for c in columns))
+        opens_with_gap = rows.groupBy(*keys).agg(
+            F.count("*").alias("row_count"), *(F.min_by(F.isnull(c), time).alias(c) for c in columns)
         )
         block_seeds = (
             block_seeds.join(wanted_medians(rows, opens_with_gap, keys, columns), keys, "left")
@@ -132,4 +133,4 @@ def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool) -> Da
         .withColumns({filled(c): F.coalesce(filled(c), f"_seed_{c}") for c in columns})
         .drop(*seeds)
     )
-    return rows.where(complete).unionByName(seeded).drop(BLOCK, *edges)
+    return rows.where(complete).unionByName(seeded).drop(BLOCK, *closes)

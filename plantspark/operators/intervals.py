@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantspark.functions.clock import DAY, exact_seconds, period_index, seconds
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.operators.timeline import Highest, Lowest, Timeline, Total
 
 

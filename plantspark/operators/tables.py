@@ -1,4 +1,4 @@
-"""Joins in which null is a key value like any other, and other small table helpers."""
+"""Stacking tables, and filtering one by the keys of another, with null as a key like any other."""
 
 from __future__ import annotations
 

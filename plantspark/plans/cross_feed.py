@@ -9,8 +9,8 @@ from plantspark.config import DEFAULT_CONFIG, RUNNING, UNPLANNED_DOWNTIME, VIBRA
 from plantspark.functions.clock import MINUTE
 from plantspark.functions.numeric import total
 from plantspark.operators.intervals import totals_in_periods
-from plantspark.operators.joins import stack
 from plantspark.operators.quantiles import melt
+from plantspark.operators.tables import stack
 from plantspark.plans.gold import LINE_DAY, in_state
 from plantspark.plans.silver import valid_rows
 

@@ -18,7 +18,7 @@ from plantspark.functions.flags import (
     present,
 )
 from plantspark.functions.numeric import percent, round_half_even, short_decimal
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.operators.timeline import Latest, Timeline
 from plantspark.sources import feeds
 from plantspark.sources.feeds import ARRIVAL, conform

@@ -12,7 +12,7 @@ from plantspark.functions.flags import present
 from plantspark.functions.hashing import row_hash
 from plantspark.functions.numeric import percent, total
 from plantspark.operators.fill import fill_gaps, filled
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.plans.data_quality import required_columns
 from plantspark.plans.sensor_statistics import sensor_values
 from plantspark.sources.feeds import ARRIVAL, SENSOR, Feed, conform

@@ -17,8 +17,8 @@ from plantspark.functions.clock import (
 )
 from plantspark.functions.flags import present
 from plantspark.operators.asof import asof_join
-from plantspark.operators.joins import stack
 from plantspark.operators.rolling import rolling_moments, trailing_hours
+from plantspark.operators.tables import stack
 from plantspark.operators.timeline import Highest, Timeline, Total
 from plantspark.plans.gold import LINE_DAY, in_state
 from plantspark.plans.silver import range_flag, valid_rows

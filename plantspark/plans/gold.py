@@ -23,7 +23,7 @@ from plantspark.functions.clock import elapsed
 from plantspark.functions.flags import holds, present
 from plantspark.functions.numeric import percent, round_half_even, total, uptime_share
 from plantspark.operators.intervals import slice_by_clock
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.plans.silver import empty_silver, valid_rows
 
 LINE_DAY = ("line_id", "date")

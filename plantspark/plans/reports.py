@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
 from plantspark.functions.flags import holds
 from plantspark.functions.numeric import round_half_even, short_decimal, total
-from plantspark.operators.joins import stack
 from plantspark.operators.ranking import share_of_total, value_ranks
+from plantspark.operators.tables import stack
 from plantspark.plans.data_quality import DIMENSIONS, score_column
 
 

@@ -16,7 +16,7 @@ from plantspark.functions.clock import shift_label
 from plantspark.functions.flags import adds_up, holds, in_range, one_of, positive, present
 from plantspark.operators.dedup import first_per_instant, keep_first, rows_dropped
 from plantspark.operators.fill import fill_gaps, filled
-from plantspark.operators.joins import empty_table, stack
+from plantspark.operators.tables import empty_table, stack
 from plantspark.operators.timeline import Highest, Latest, Timeline
 from plantspark.sources import feeds
 from plantspark.sources.feeds import ARRIVAL, conform

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.plans import data_quality, diagnostics
 from plantspark.queries.plant import Plant
 from plantspark.sources import feeds

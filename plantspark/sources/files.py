@@ -25,6 +25,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     )
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in which `{a,b}` stands for either name."""
+    storage, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in storage.globStatus(location) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _resolve(spark, path)
     stream = storage.open(location)

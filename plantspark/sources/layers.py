@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantspark.operators.joins import empty_table
+from plantspark.operators.tables import empty_table
 from plantspark.sources import files
 from plantspark.sources.store import TableStore
 

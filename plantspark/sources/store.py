@@ -10,21 +10,27 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from plantspark.operators.joins import empty_table, same_keys, stack
+from plantspark.operators.tables import empty_table, same_keys, stack
 from plantspark.sources import files
 from plantspark.sources.scratch import scratch_scope
 
+# Values of a table's partition column, as text.
+Partitions = Sequence[str | None]
+
 _COMMIT = "commit_no"
 
+# The name that Spark gives to the partition of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,12 +44,10 @@ class Table:
     partition: str | None = None
 
 
-def dates_of(df: DataFrame, column: str = "date") -> Column:
-    """A condition that holds on the dates that occur in `df`, for reading only their partitions."""
-    day = f"unix_date(`{column}`)"
-    days, has_null = df.selectExpr(f"collect_set({day})", f"bool_or({day} IS NULL)").first()
-    options = [f"{day} IN ({', '.join(map(str, days))})"] if days else []
-    return F.expr(" OR ".join([*options, f"{day} IS NULL" if has_null else "false"]))
+def dates_of(df: DataFrame) -> Partitions:
+    """The partitions of a table laid out by `date` that the rows of `df` fall into."""
+    dates = df.select("date").distinct().selectExpr("string(date)")
+    return [row[0] for row in dates.collect()]
 
 
 class TableStore:
@@ -72,15 +76,15 @@ class TableStore:
         return self._manifest["applied"].get(source, -1) >= position
 
     def read(
-        self, name: str, like: DataFrame | None = None, where: Column | None = None
+        self, name: str, like: DataFrame | None = None, partitions: Partitions | None = None
     ) -> DataFrame:
         """A table's rows. Inside a commit, this includes what the commit has written so far.
 
-        A table that was never written is empty with the columns of `like`. `where` is a condition
-        on the keys or the partition column, and spares reading other partitions.
+        A table that was never written is empty with the columns of `like`. If only some
+        `partitions` are wanted, the files of the others are not even listed.
         """
         if name in self:
-            return self._current_rows(name, self._tables[name]["parts"], where)
+            return self._current_rows(name, self._tables[name]["parts"], partitions)
         if like is None:
             raise KeyError(f"{self.folder} has no table {name}")
         return empty_table(self.spark, like.schema)
@@ -193,41 +197,52 @@ class TableStore:
             "partition": table.partition,
             "parts": [*earlier, {"commit": self._next_commit, "kind": kind, "folds": 0}],
         }
-        written = self._scan(table.name, "rows", [self._next_commit], rows.schema.fields)
-        return written.select(*rows.columns)
+        return self._scan(table.name, "rows", [self._next_commit], rows.columns).drop(_COMMIT)
 
     def _scan(
-        self, name: str, content: str, commits: list[int], fields: list[StructField]
+        self,
+        name: str,
+        content: str,
+        commits: list[int],
+        columns: list[str],
+        partitions: Partitions | None = None,
     ) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*fields, StructField(_COMMIT, LongType())]))
+        """Columns of the rows or keys that these commits wrote, and the number of the commit."""
+        entry = self._tables[name]
+        saved = StructType.fromJson(entry["schema"])
+        schema = StructType([*(saved[c] for c in columns), StructField(_COMMIT, LongType())])
         paths = [self._part_path(name, content, commit) for commit in commits]
-        return reader.option("basePath", f"{self.folder}/{name}/{content}").parquet(*paths)
-
-    def _replaced_keys(self, name: str, parts: list[dict]) -> DataFrame | None:
+        if partitions is not None and content == "rows":
+            wanted = ",".join(value or _NULL_PARTITION for value in partitions)
+            patterns = (f"{path}/{entry['partition']}={{{wanted}}}" for path in paths)
+            paths = [found for pattern in patterns for found in files.matching(self.spark, pattern)]
+        if not paths:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}/{content}")
+        return reader.parquet(*paths).select(*schema.names)
+
+    def _replaced_keys(
+        self, name: str, parts: list[dict], partitions: Partitions | None = None
+    ) -> DataFrame | None:
         """The keys whose earlier rows these parts replace, each with the last commit to do so."""
-        entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        found = []
+        keys, found = self._tables[name]["keys"], []
         for kind, content in (("upsert", "rows"), ("replace", "keys")):
             if commits := [part["commit"] for part in parts if part["kind"] == kind]:
-                found.append(self._scan(name, content, commits, [schema[k] for k in entry["keys"]]))
-        if not found:
-            return None
-        return stack(found).groupBy(*entry["keys"]).agg(F.max(_COMMIT).alias(_COMMIT))
+                found.append(self._scan(name, content, commits, keys, partitions))
+        return stack(found).groupBy(*keys).agg(F.max(_COMMIT).alias(_COMMIT)) if found else None
 
-    def _current_rows(self, name: str, parts: list[dict], where: Column | None) -> DataFrame:
+    def _current_rows(
+        self, name: str, parts: list[dict], partitions: Partitions | None = None
+    ) -> DataFrame:
         entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        wanted = F.lit(True) if where is None else where
-        rows = self._scan(name, "rows", [part["commit"] for part in parts], schema.fields)
-        rows = rows.where(wanted).alias("saved")
-        replaced = self._replaced_keys(name, parts[1:])
+        columns = StructType.fromJson(entry["schema"]).names
+        rows = self._scan(name, "rows", [part["commit"] for part in parts], columns, partitions)
+        replaced = self._replaced_keys(name, parts[1:], partitions)
         if replaced is not None:
-            superseded = same_keys("saved", "later", entry["keys"]) & F.expr(
-                f"saved.{_COMMIT} < later.{_COMMIT}"
-            )
-            rows = rows.join(replaced.where(wanted).alias("later"), superseded, "left_anti")
-        return rows.select(*schema.names)
+            is_older = F.expr(f"saved.{_COMMIT} < later.{_COMMIT}")
+            superseded = same_keys("saved", "later", entry["keys"]) & is_older
+            rows = rows.alias("saved").join(replaced.alias("later"), superseded, "left_anti")
+        return rows.select(*columns)
 
     def _is_due_for_folding(self, name: str) -> bool:
         newest = self._tables[name]["parts"][-self._fold_after :]
@@ -238,7 +253,7 @@ class TableStore:
         entry = self._tables[name]
         table = Table(name, tuple(entry["keys"]), entry["partition"])
         older, newest = entry["parts"][:-count], entry["parts"][-count:]
-        rows = self._current_rows(name, newest, None)
+        rows = self._current_rows(name, newest)
         replaced = self._replaced_keys(name, newest) if older else None
         with self._publishing():
             if replaced is None:

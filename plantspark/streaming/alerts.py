@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantspark.functions.clock import MINUTE, elapsed, period_index, seconds
 from plantspark.functions.flags import in_range, present
 from plantspark.operators.intervals import number_episodes
-from plantspark.operators.joins import stack, with_keys
+from plantspark.operators.tables import stack, with_keys
 from plantspark.plans.sensor_statistics import sensor_values
 from plantspark.sources.feeds import ARRIVAL, SENSOR, conform
 from plantspark.sources.scratch import materialize
@@ -47,7 +47,7 @@ class RangeAlerts(StreamJob):
             )
         )
         earliest = fragments.select(F.to_date(F.min("first_at") - seconds(self.max_gap))).first()[0]
-        recent = self.store.read(self.table.name, like=fragments, where=F.col("end_date") >= earliest)
+        recent = self.store.read(self.table.name, like=fragments).where(F.col("end_date") >= earliest)
 
         pieces = stack([fragments, with_keys(recent, fragments, series)])
         is_saved = "period IS NULL"

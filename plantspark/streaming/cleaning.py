@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantspark.functions.flags import present
 from plantspark.jobs.ingest import read_messages_once
 from plantspark.operators.dedup import keep_first
-from plantspark.operators.joins import stack, with_keys, without_keys
+from plantspark.operators.tables import stack, with_keys, without_keys
 from plantspark.operators.timeline import Highest, Timeline
 from plantspark.plans.silver import flag_readings
 from plantspark.sources.feeds import ARRIVAL, MESSAGES, SENSOR, conform
@@ -30,7 +30,7 @@ class MessageIngest(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         same_dates = dates_of(batch)
         seen = stack(
-            self.store.read(table.name, like=batch, where=same_dates).select(*MESSAGES.key)
+            self.store.read(table.name, like=batch, partitions=same_dates).select(*MESSAGES.key)
             for table in (self.table, self.quarantine)
         )
         readable, quarantined = read_messages_once(without_keys(batch, seen, MESSAGES.key))
@@ -52,7 +52,7 @@ class SensorDedup(StreamJob):
         return flagged.select(*readings.columns, "_is_valid", F.to_date("timestamp").alias("date"))
 
     def merge(self, batch: DataFrame) -> None:
-        seen = self.store.read(self.table.name, like=batch, where=dates_of(batch))
+        seen = self.store.read(self.table.name, like=batch, partitions=dates_of(batch))
         # Saved keys have no arrival number, so they sort first and displace their repeats.
         firsts = keep_first(stack([batch, seen.select(*SENSOR.key)]), SENSOR.key, ARRIVAL)
         self.store.append(self.table, firsts.where(present(ARRIVAL)))

@@ -10,7 +10,7 @@ from plantspark.functions.flags import present
 from plantspark.incremental.readings import merge_readings
 from plantspark.incremental.states import STATE_DAYS, merge_states
 from plantspark.jobs.parallel import run_together
-from plantspark.operators.joins import stack, with_keys
+from plantspark.operators.tables import stack, with_keys
 from plantspark.plans import gold
 from plantspark.plans.gold import LINE_DAY
 from plantspark.sources.feeds import ARRIVAL, MACHINE_STATE, SENSOR

@@ -11,7 +11,7 @@ from plantspark.config import VIBRATION
 from plantspark.functions import moments
 from plantspark.functions.clock import HOUR, floor_time
 from plantspark.functions.flags import all_in_range, in_range, one_of, present
-from plantspark.operators.joins import stack
+from plantspark.operators.tables import stack
 from plantspark.plans import gold
 from plantspark.plans.data_quality import required_columns, score_column
 from plantspark.plans.silver import clean_quality
@@ -36,7 +36,7 @@ class Tally(StreamJob):
         rows = self.aggregate(batch)
         if self.table.name in self.store:
             new = materialize(rows)
-            saved = self.store.read(self.table.name, where=dates_of(new))
+            saved = self.store.read(self.table.name, partitions=dates_of(new))
             rows = self.combine(new, saved.join(new, list(self.table.keys), "left_semi"))
         self.store.upsert(self.table, rows)
 

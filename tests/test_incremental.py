@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG
 from plantspark.incremental import orders, readings, work_orders
@@ -71,10 +70,8 @@ def test_landing_an_extract_again_leaves_no_second_copy(plant, layer):
 def test_a_refresh_leaves_the_attainment_of_its_extract_alone(plant, layer):
     store = layer.store("production_attainment")
     orders.refresh_attainment(store, plant.raw(feeds.ERP_RELOAD))
-    changes = [
-        orders.refresh_attainment(store, plant.raw(feeds.ERP)).select(F.collect_set("change_type")).first()[0]
-        for _ in range(2)
-    ]
-    assert [set(kinds) for kinds in changes] == [{"inserted", "updated", "deleted", "unchanged"}, {"unchanged"}]
+    for kinds in ({"inserted", "updated", "deleted", "unchanged"}, {"unchanged"}):
+        report = orders.refresh_attainment(store, plant.raw(feeds.ERP))
+        assert {row.change_type for row in report.collect()} == kinds
     expected = defined_result(plant.data_dir, "production_attainment")
     assert_same_rows(layer.read("production_attainment"), expected)

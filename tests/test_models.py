@@ -158,7 +158,8 @@ def test_anomaly_scores_are_finite_for_steady_sensors_and_new_lines(spark, layer
         reading(52, line_id="new", temperature_c=150),
         reading(53, machine_state="Idle"),
     ]
-    usual, hot, hot_elsewhere, unseen = column(anomalies.score(feed_table(spark, SENSOR, later), layer), "score")
+    scored = anomalies.score(feed_table(spark, SENSOR, later), layer)
+    usual, hot, hot_elsewhere, unseen = column(scored, "score")
     assert usual == unseen == 0 < hot == pytest.approx(hot_elsewhere)
 
 

@@ -1,6 +1,5 @@
 """Operators against brute-force versions, in each layout that large tables can take."""
 
-import math
 from itertools import accumulate
 from random import Random
 

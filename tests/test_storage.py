@@ -67,16 +67,17 @@ def test_a_writer_that_missed_a_commit_is_turned_away(spark, tmp_path, notes):
     assert rows(current.read("log")) == [("a", 1)]
 
 
-def test_reading_some_dates_opens_no_file_of_the_others(spark, tmp_path):
+def test_reading_some_dates_lists_no_file_of_the_others(spark, tmp_path):
     monday, tuesday = at(0).date(), at(1440).date()
     days = table(spark, "n bigint, date date", [(1, monday), (2, tuesday), (3, None)])
     store = TableStore(spark, str(tmp_path))
     with store.commit():
         store.append(Table("days", partition="date"), days)
-    # The file's content is made up, so that opening it would fail.
-    for file in tmp_path.rglob(f"date={tuesday}/*.parquet"):
-        file.write_text("not Parquet")
-    assert rows(store.read("days", where=dates_of(days.where("n != 2")))) == [(1, monday), (3, None)]
+    wanted = store.read("days", partitions=dates_of(days.where("n != 2")))
+    assert rows(wanted) == [(1, monday), (3, None)]
+    assert len(wanted.inputFiles()) == 2
+    assert store.read("days", partitions=["1999-01-01"]).isEmpty()
+    assert store.read("days", partitions=[]).isEmpty()
 
 
 def test_a_layer_replaces_tables_whole_and_keeps_the_columns_of_empty_ones(layer, notes):
