@@ -77,7 +77,7 @@ def score(readings: DataFrame, model: Layer, config: PlantConfig = DEFAULT_CONFI
 
 def _classifier(config: PlantConfig) -> Predictor:
     features = [f"{side}_{m}" for m in config.measurements for side in ("above", "below")]
-    return Predictor(features, LABEL, "probability", regularisation=1e-4)
+    return Predictor(features, LABEL, "probability", regularisation=1e-4, grid=0.5)
 
 
 def _with_classifier_features(readings: DataFrame, model: Layer, config: PlantConfig) -> DataFrame:

@@ -9,10 +9,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantspark.models.pooling import WEIGHT, pool_on_grid
 from plantspark.sources.layers import Layer
 
 Centres = list[list[float]]
 
+# Readings are pooled in cells of this many standard deviations, which is small beside a mode.
+_GRID = 0.25
+
 
 def fit_modes(
     readings: DataFrame, measurements: Sequence[str], model: Layer, count: int = 5, seed: int = 1
@@ -27,11 +31,11 @@ def fit_modes(
     ]
     model.write("scaling", readings.agg(F.array(*scalings).alias("rows")).select(F.inline("rows")))
 
-    points = _standardised(readings, model, measurements)
+    points, axes = _standardised(readings, model, measurements), list(map(_scaled, measurements))
+    pooled = pool_on_grid(points, axes, _GRID).withColumn("features", array_to_vector(F.array(*axes)))
     centres = []
-    if not points.isEmpty():
-        vectors = points.select(array_to_vector(F.array(*map(_scaled, measurements))).alias("features"))
-        fitted = KMeans(k=count, seed=seed, maxIter=100, tol=0.01).fit(vectors)
+    if not pooled.isEmpty():
+        fitted = KMeans(k=count, weightCol=WEIGHT, seed=seed, maxIter=100, tol=0.005).fit(pooled)
         centres = [centre.tolist() for centre in fitted.clusterCenters()]
         centres = _with_every_mode_used(points, measurements, centres, count)
 

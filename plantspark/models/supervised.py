@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.functions.clock import time_literal
+from plantspark.models.pooling import WEIGHT, pool_on_grid
 from plantspark.operators.timeline import Timeline, Total
 from plantspark.sources.layers import Layer
 from plantspark.sources.scratch import materialize
@@ -36,7 +37,8 @@ class Predictor:
     """Predicts `target` from finite `features`, as the column `output` within `bounds`.
 
     A boolean target gets a logistic regression and any other a ridge regression. Features should
-    be 0 when all is normal, because that is what a missing one is taken to be.
+    be 0 when all is normal, because that is what a missing one is taken to be. With a `grid` step,
+    examples are pooled before they are fitted.
     """
 
     features: Sequence[str]
@@ -44,6 +46,7 @@ class Predictor:
     output: str
     bounds: tuple[float, float] = (0.0, 1.0)
     regularisation: float = 0.01
+    grid: float | None = None
 
     def train(self, examples: DataFrame, model: Layer) -> None:
         """Fit the examples that have a target, and save the model.
@@ -54,21 +57,14 @@ class Predictor:
         labelled = self._with_features(examples.where(F.isnotnull(self.target))).select(
             *self._inputs, F.col(self.target).cast("double").alias("_target")
         )
+        if self.grid:
+            labelled = pool_on_grid(labelled, self._inputs, self.grid, "_target")
         lowest, highest = labelled.select(F.min("_target"), F.max("_target")).first()
         if lowest == highest:
             constant = sum(self.bounds) / 2 if lowest is None else lowest
             stages = [SQLTransformer(statement=f"SELECT *, {constant}D AS _value FROM __THIS__")]
         else:
-            if dict(examples.dtypes)[self.target] == "boolean":
-                learner = LogisticRegression(probabilityCol="_chances", maxIter=25, tol=1e-4)
-            else:
-                learner = LinearRegression()
-            learner.setParams(
-                featuresCol="_features",
-                labelCol="_target",
-                predictionCol="_value",
-                regParam=self.regularisation,
-            )
+            learner = self._learner(dict(examples.dtypes)[self.target] == "boolean")
             stages = [VectorAssembler(inputCols=self._inputs, outputCol="_features"), learner]
         Pipeline(stages=stages).fit(labelled).write().overwrite().save(self._path(model))
 
@@ -79,6 +75,16 @@ class Predictor:
         low, high = map(F.lit, self.bounds)
         return scored.select(*points.columns, F.greatest(low, F.least(high, value)).alias(self.output))
 
+    def _learner(self, is_boolean: bool) -> Estimator:
+        if is_boolean:
+            learner = LogisticRegression(probabilityCol="_chances", maxIter=25, tol=1e-4)
+        else:
+            learner = LinearRegression()
+        learner.setParams(
+            featuresCol="_features", labelCol="_target", predictionCol="_value", regParam=self.regularisation
+        )
+        return learner.setWeightCol(WEIGHT) if self.grid else learner
+
     def _path(self, model: Layer) -> str:
         return f"{model.folder}/{self.output}.model"
 

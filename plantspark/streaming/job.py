@@ -17,6 +17,9 @@ from plantspark.sources.store import Table
 
 _SOURCE = "stream"
 
+# Small row groups let many tasks read a delivery that only a few have written.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 class StreamJob(ABC):
     """Keeps one saved table up to date from streams of `feeds`.
@@ -75,7 +78,8 @@ class StreamJob(ABC):
         for step in zip_longest(*deliveries):
             for feed, delivery in zip(self.feeds, step, strict=True):
                 if delivery is not None:
-                    delivery.write.mode("append").parquet(f"{inbox}/{feed.name}")
+                    writer = delivery.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+                    writer.mode("append").parquet(f"{inbox}/{feed.name}")
             self.follow(inbox).awaitTermination()
         return self.result()
 

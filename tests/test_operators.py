@@ -151,7 +151,8 @@ def test_trimming_matches_a_plain_loop(spark):
         "flat but one": [0.1] * 30 + [9],
         "never settles": [*random.normal(0, 1, 50), *(10.0**power for power in range(2, 16))],
     }
-    bands = {row.key: row for row in trim_to_band(grouped(spark, groups), ["key"]).collect()}
+    values = grouped(spark, groups).selectExpr("key", "value AS x", "double(NULL) AS absent")
+    bands = {row.key: row for row in trim_to_band(values, ["key"], ["x", "absent"], "name").collect()}
 
     assert set(bands) == set(groups) - {"single"}
     for key, band in bands.items():
