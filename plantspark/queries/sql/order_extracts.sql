@@ -1,5 +1,5 @@
 -- Both full extracts of the production orders, with NaN as null.
-SELECT * REPLACE (if(isnan(attainment_pct), NULL, attainment_pct) AS attainment_pct)
+SELECT * REPLACE (if(attainment_pct::TEXT LIKE '%nan', NULL, attainment_pct) AS attainment_pct)
 FROM (
     SELECT 1 AS load_no, * FROM erp_production_orders
     UNION ALL

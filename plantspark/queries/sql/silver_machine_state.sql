@@ -1,4 +1,4 @@
-SELECT * REPLACE (if(isnan(duration_min), NULL, duration_min) AS duration_min),
+SELECT * REPLACE (if(duration_min::TEXT LIKE '%nan', NULL, duration_min) AS duration_min),
     coalesce(machine_state IN ('Running', 'Idle', 'Planned Downtime', 'Unplanned Downtime',
         'Maintenance Mode'), false) AS _state_valid,
     line_id IS NOT NULL

@@ -10,6 +10,6 @@ merged AS (
     UNION ALL
     SELECT *, 'inserted' FROM winners ANTI JOIN maintenance_records USING (work_order_id)
 )
-SELECT * EXCLUDE (origin) REPLACE (if(isnan(duration_hr), NULL, duration_hr) AS duration_hr),
-    coalesce(duration_hr > 0 AND NOT isnan(duration_hr), false) AS _is_valid, origin
+SELECT * EXCLUDE (origin) REPLACE (if(duration_hr::TEXT LIKE '%nan', NULL, duration_hr) AS duration_hr),
+    coalesce(duration_hr > 0 AND duration_hr::TEXT NOT LIKE '%nan', false) AS _is_valid, origin
 FROM merged

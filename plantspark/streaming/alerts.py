@@ -46,7 +46,7 @@ class RangeAlerts(StreamJob):
                 F.lit(None).cast("date").alias("end_date"),
             )
         )
-        earliest = fragments.select(F.to_date(F.min("first_at") - seconds(self.max_gap))).first()[0]
+        earliest = fragments.select(F.to_date(F.min("first_at") - seconds(self.max_gap))).scalar()
         recent = self.store.read(self.table.name, like=fragments).where(F.col("end_date") >= earliest)
 
         pieces = stack([fragments, with_keys(recent, fragments, series)])
