@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.models.pooling import WEIGHT, pool_on_grid
@@ -17,80 +17,85 @@ Centres = list[list[float]]
 # Readings are pooled in cells of this many standard deviations, which is small beside a mode.
 _GRID = 0.25
 
+# Modes are settled once no larger share of the readings lies nearer to another mode's mean.
+_UNSETTLED_SHARE = 0.01
+
 
 def fit_modes(
     readings: DataFrame, measurements: Sequence[str], model: Layer, count: int = 5, seed: int = 1
 ) -> None:
     """Save the scaling of the measurements, none of which is null, and the k-means centres."""
-    scalings = [
-        F.expr(
-            f"struct('{m}' AS sensor, coalesce(avg({m}), 0) AS mean,"
-            f" coalesce(stddev_pop({m}), 0) AS deviation)"
-        )
-        for m in measurements
-    ]
-    model.write("scaling", readings.agg(F.array(*scalings).alias("rows")).select(F.inline("rows")))
+    scaling = "struct('{0}' AS sensor, avg({0}) AS mean, stddev_pop({0}) AS deviation)"
+    scalings = F.array(*(F.expr(scaling.format(m)) for m in measurements))
+    model.write("scaling", readings.agg(scalings.alias("rows")).select(F.inline("rows")))
 
-    points, axes = _standardised(readings, model, measurements), list(map(_scaled, measurements))
+    points, axes = _standardised(readings, model, measurements)
     pooled = pool_on_grid(points, axes, _GRID).withColumn("features", array_to_vector(F.array(*axes)))
     centres = []
     if not pooled.isEmpty():
-        fitted = KMeans(k=count, weightCol=WEIGHT, seed=seed, maxIter=100, tol=0.005).fit(pooled)
-        centres = [centre.tolist() for centre in fitted.clusterCenters()]
-        centres = _with_every_mode_used(points, measurements, centres, count)
+        # The other solver fails if there are fewer cells than modes.
+        fitted = KMeans(k=count, weightCol=WEIGHT, solver="row", seed=seed, tol=0.005).fit(pooled)
+        centres = _settled(points, axes, [centre.tolist() for centre in fitted.clusterCenters()], count)
 
-    numbered = readings.sparkSession.tvf.posexplode(F.lit(sorted(centres)).cast("array<array<double>>"))
+    numbered = readings.sparkSession.tvf.posexplode(F.lit(centres).cast("array<array<double>>"))
     coordinates = (f"col[{axis}] AS {m}" for axis, m in enumerate(measurements))
     model.write("centres", numbered.selectExpr("pos AS mode_id", *coordinates))
 
 
 def assign_modes(readings: DataFrame, model: Layer) -> DataFrame:
     """Add `mode_id`, the number of the saved centre that is nearest to the standardised reading."""
-    saved = model.require("centres").orderBy("mode_id").drop("mode_id")
-    points = _standardised(readings, model, saved.columns)
-    nearest = _with_nearest(points, saved.columns, [list(centre) for centre in saved.collect()])
-    return nearest.select(*readings.columns, "mode_id")
+    saved = model.require("centres")
+    centres = [centre for _, *centre in sorted(saved.collect())]
+    points, axes = _standardised(readings, model, saved.columns[1:])
+    return points.select(*readings.columns, _nearest(axes, centres)["mode_id"].alias("mode_id"))
 
 
-def _scaled(measurement: str) -> str:
-    return f"_scaled_{measurement}"
+def _standardised(
+    readings: DataFrame, model: Layer, measurements: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The readings with a standardised copy of each measurement, and the names of those copies."""
+    scaled = {
+        row.sensor: F.zeroifnull(F.try_divide(F.col(row.sensor) - row.mean, F.lit(row.deviation)))
+        for row in model.require("scaling").collect()
+    }
+    axes = {f"_scaled_{m}": scaled[m] for m in measurements}
+    return readings.withColumns(axes), list(axes)
 
 
-def _standardised(readings: DataFrame, model: Layer, measurements: Sequence[str]) -> DataFrame:
-    scaling = {sensor: (mean, deviation) for sensor, mean, deviation in model.require("scaling").collect()}
-    return readings.withColumns(
-        {
-            _scaled(m): F.zeroifnull(F.try_divide(F.col(m) - scaling[m][0], F.lit(scaling[m][1])))
-            for m in measurements
-        }
-    )
+def _nearest(axes: Sequence[str], centres: Centres) -> Column:
+    """The squared `distance` to a point's nearest centre, and that centre's number as `mode_id`."""
 
+    def option(mode_id: int, centre: list[float]) -> str:
+        offsets = (f"({axis} - {at!r}D)" for axis, at in zip(axes, centre, strict=True))
+        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        return f"struct({distance} AS distance, {mode_id} AS mode_id)"
 
-def _with_nearest(points: DataFrame, measurements: Sequence[str], centres: Centres) -> DataFrame:
-    def squared_distance(centre: list[float]) -> str:
-        offsets = (f"({_scaled(m)} - {at!r}D)" for m, at in zip(measurements, centre, strict=True))
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+    options = ", ".join(option(*numbered) for numbered in enumerate(centres))
+    return F.array_min(F.expr(f"array({options})").cast("array<struct<distance: double, mode_id: int>>"))
 
-    distances = F.expr(f"CAST(array({', '.join(map(squared_distance, centres))}) AS ARRAY<DOUBLE>)")
-    return points.withColumn("_distances", distances).selectExpr(
-        "*",
-        "array_min(_distances) AS _distance",
-        "int(array_position(_distances, array_min(_distances))) - 1 AS mode_id",
-    )
 
+def _settled(points: DataFrame, axes: Sequence[str], centres: Centres, count: int) -> Centres:
+    """Carry on with k-means on the readings themselves, for which one step is usually enough.
 
-def _with_every_mode_used(
-    points: DataFrame, measurements: Sequence[str], centres: Centres, count: int
-) -> Centres:
-    """K-means can leave modes empty. Move those, one by one, to the point that is served worst."""
+    A mode that is empty restarts at the reading that is served worst.
+    """
     while True:
-        used, worst = (
-            _with_nearest(points, measurements, centres)
-            .agg(F.collect_set("mode_id"), F.max(F.array("_distance", *map(_scaled, measurements))))
-            .first()
+        modes = (
+            points.withColumn("_nearest", _nearest(axes, centres))
+            .groupBy("_nearest.mode_id")
+            .agg(
+                F.array(*map(F.avg, axes)).alias("mean"),
+                F.max(F.array("_nearest.distance", *axes)).alias("worst"),
+            )
+            .collect()
         )
-        centres = [centres[mode_id] for mode_id in used]
-        distance, *point = worst
-        if len(centres) == count or distance == 0:
+        modes.sort(key=lambda mode: mode.mode_id)
+        centres, means = [centres[mode.mode_id] for mode in modes], [mode.mean for mode in modes]
+        distance, *worst_served = max(mode.worst for mode in modes)
+        if len(centres) < count and distance > 0:
+            centres.append(worst_served)
+            continue
+        moves = _nearest(axes, centres)["mode_id"] != _nearest(axes, means)["mode_id"]
+        if points.select(F.avg(moves.cast("int"))).first()[0] <= _UNSETTLED_SHARE:
             return centres
-        centres.append(point)
+        centres = means

@@ -85,7 +85,7 @@ def wanted_medians(
 
 
 def _latest_values(timeline: Timeline, columns: Sequence[str]) -> dict[str, Column]:
-    so_far = timeline.window.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = timeline.so_far()
     return {c: F.last(c, ignorenulls=True).over(so_far) for c in columns}
 
 

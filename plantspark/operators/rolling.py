@@ -15,12 +15,12 @@ from plantspark.operators.timeline import Scan, Timeline
 class Moments(Scan):
     """The running count, mean and spread of a value."""
 
+    def aggregate(self, value: Column | str) -> Column:
+        return moments.summarise(value)
+
     def within_block(self, value: str, frame: WindowSpec) -> Column:
         return moments.summarise(value, frame)
 
-    def summarise_block(self, timeline: Timeline) -> Column:
-        return moments.summarise(self.value)
-
     def across_blocks(self, summary: str, frame: WindowSpec) -> Column:
         return moments.merge_over(summary, frame)
 

@@ -14,8 +14,10 @@ split it. A `Timeline` counts first and takes the cheapest layout that is safe:
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -26,11 +28,14 @@ from plantspark.sources.scratch import materialize
 
 BLOCK = "_block"
 
+# Numbers are rarely spread evenly, so there are more spans of them than tasks.
+_SPANS_PER_TASK = 16
+
 Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
-class Scan:
+class Scan(ABC):
     """A running aggregate of the non-null values so far; null before the first of them.
 
     An `exclusive` scan leaves out the current row.
@@ -43,12 +48,13 @@ class Scan:
     def column(self) -> Column:
         return F.col(self.value) if isinstance(self.value, str) else self.value
 
+    @abstractmethod
     def aggregate(self, value: Column | str) -> Column:
-        raise NotImplementedError
+        """The aggregate function."""
 
+    @abstractmethod
     def merge(self, carried: str, local: str) -> Column:
         """The result, from those over all earlier blocks and within the row's own."""
-        raise NotImplementedError
 
     def within_block(self, value: str, frame: WindowSpec) -> Column:
         return self.aggregate(value).over(frame)
@@ -157,7 +163,7 @@ class Timeline:
         """A timeline in the order of a number. Its natural blocks are equal spans of that."""
         value = F.col(number).cast("double")
         span = rows.select(F.max(value) - F.min(value) + 1).scalar()
-        block = F.floor(value / span * 16 * parallelism(rows.sparkSession))
+        block = F.floor(value / span * _SPANS_PER_TASK * parallelism(rows.sparkSession))
         return cls.of(rows, keys, [number], block)
 
     @property
@@ -165,11 +171,15 @@ class Timeline:
         # The block comes first because Spark sorts fastest by a leading number.
         return [BLOCK, *self.keys] if self.split else list(self.keys)
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The rows of one block, in order."""
         return Window.partitionBy(*self.partition).orderBy(*map(self._direction, self.order))
 
+    def so_far(self, exclusive: bool = False) -> WindowSpec:
+        """The block's rows up to the current one, which is left out if `exclusive`."""
+        return self.window.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+
     @property
     def earlier_blocks(self) -> WindowSpec:
         """In a table with one row per block: the key's blocks before this one."""
@@ -191,40 +201,34 @@ class Timeline:
 
         If few rows hold a value, `sources` may pick them out so that only they are summarised.
         """
-        window = self.window
-        values = {name: scan.column for name, scan in scans.items()}
-        local = self.rows.withColumns(values).withColumns(
-            {
-                name: scan.within_block(
-                    name, window.rowsBetween(Window.unboundedPreceding, -1 if scan.exclusive else 0)
-                )
-                for name, scan in scans.items()
-            }
-        )
+        inputs = {name: scan.column for name, scan in scans.items()}
+        results = {name: scan.within_block(name, self.so_far(scan.exclusive)) for name, scan in scans.items()}
+        local = self.with_columns(inputs).with_columns(results)
         if not self.split:
-            return replace(self, rows=local)
+            return local
+
+        carried = {f"_carried_{name}": scan for name, scan in scans.items()}
+        merged = local.rows.join(self._carry(carried, sources), self.partition, "left").withColumns(
+            {name: scan.merge(f"_carried_{name}", name) for name, scan in scans.items()}
+        )
+        return replace(self, rows=merged.drop(*carried))
+
+    def result(self) -> DataFrame:
+        """The rows, with their columns in no particular order."""
+        return self.rows.drop(BLOCK)
 
-        carried = {name: f"_carried_{name}" for name in scans}
+    def _carry(self, scans: Mapping[str, Scan], sources: Column | None) -> DataFrame:
+        """Per block, each scan's result over all earlier blocks of its key."""
         summaries = (
             (self.rows if sources is None else self.rows.where(sources))
             .groupBy(*self.partition)
-            .agg(*(scan.summarise_block(self).alias(carried[name]) for name, scan in scans.items()))
+            .agg(*(scan.summarise_block(self).alias(name) for name, scan in scans.items()))
         )
         if sources is not None:
             blocks = self.rows.select(*self.partition).distinct()
             summaries = blocks.join(summaries, self.partition, "left")
         frame = self.earlier_blocks
-        carry = summaries.withColumns(
-            {carried[name]: scan.across_blocks(carried[name], frame) for name, scan in scans.items()}
-        )
-        merged = local.join(carry, self.partition, "left").withColumns(
-            {name: scan.merge(carried[name], name) for name, scan in scans.items()}
-        )
-        return replace(self, rows=merged.drop(*carried.values()))
-
-    def result(self) -> DataFrame:
-        """The rows, with their columns in no particular order."""
-        return self.rows.drop(BLOCK)
+        return summaries.withColumns({name: scan.across_blocks(name, frame) for name, scan in scans.items()})
 
     def _direction(self, name: str) -> Column:
         return F.desc(name) if self.descending else F.asc(name)

@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from typing import Literal, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,26 @@ class Table:
     partition: str | None = None
 
 
+class _Part(TypedDict):
+    """What one commit wrote to a table, and how often its rows have been folded.
+
+    An upsert replaces the keys of its own rows, and a replace those in a folder of keys.
+    """
+
+    commit: int
+    kind: Literal["append", "upsert", "replace"]
+    folds: int
+
+
+class _Entry(TypedDict):
+    """A table in the manifest. Its parts are listed oldest first."""
+
+    schema: dict
+    keys: list[str]
+    partition: str | None
+    parts: list[_Part]
+
+
 def dates_of(df: DataFrame) -> Partitions:
     """The partitions of a table laid out by `date` that the rows of `df` fall into."""
     dates = df.select("date").distinct().selectExpr("string(date)")
@@ -110,24 +131,25 @@ class TableStore:
 
     def upsert_groups(self, table: Table, rows: DataFrame) -> DataFrame:
         """`upsert` for many rows per key. The keys are also saved apart, where they are few."""
-        is_first = table.name not in self
-        written = self._write(table, rows, "append" if is_first else "replace")
-        if not is_first:
-            self._save(table, "keys", written.select(*table.keys).distinct())
+        if table.name not in self:
+            return self.append(table, rows)
+        written = self._write(table, rows, "replace")
+        self._save(table, "keys", written.select(*table.keys).distinct())
         return written
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove all saved rows that have one of `keys`, and add `rows`."""
         if table.name not in self:
             return self.append(table, rows)
+        written = self._write(table, rows, "replace")
         self._save(table, "keys", keys.select(*table.keys))
-        return self._write(table, rows, "replace")
+        return written
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put rows in place of the whole table."""
-        written = self.append(table, rows)
-        del self._tables[table.name]["parts"][:-1]
-        return written
+        self._check_writable(table)
+        self._tables.pop(table.name, None)
+        return self.append(table, rows)
 
     def compact(self) -> None:
         """Rewrite each table as one plain folder, which is read without a join."""
@@ -145,9 +167,12 @@ class TableStore:
         ]
 
     @property
-    def _tables(self) -> dict[str, dict]:
+    def _tables(self) -> dict[str, _Entry]:
         return (self._draft or self._manifest)["tables"]
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def _manifest_path(self, commit: int) -> str:
         return f"{self.folder}/_commits/{commit:012d}.json"
 
@@ -178,17 +203,29 @@ class TableStore:
         finally:
             self._draft = None
 
-    def _save(self, table: Table, content: str, df: DataFrame) -> None:
+    def _check_writable(self, table: Table) -> None:
         if self._draft is None:
             raise RuntimeError("tables can only be written inside TableStore.commit()")
         if files.exists(self.spark, self._manifest_path(self._next_commit)):
             raise RuntimeError(f"another writer has changed {self.folder}; open it again")
+        if table.name in self and self._tables[table.name]["parts"][-1]["commit"] == self._next_commit:
+            raise RuntimeError(f"{table.name} has already been written in this commit")
+
+    def _check_columns(self, table: Table, rows: DataFrame) -> None:
+        if table.name in self:
+            saved = {field.name: field.dataType.simpleString() for field in self._schema(table.name)}
+            if differing := saved.items() ^ dict(rows.dtypes).items():
+                raise ValueError(f"the new rows and the table {table.name} differ in {sorted(differing)}")
+
+    def _save(self, table: Table, content: str, df: DataFrame) -> None:
         layout = [table.partition] if table.partition and content == "rows" else []
         path = self._part_path(table.name, content, self._next_commit)
         writer = (df.hint("rebalance", *layout) if layout else df).write.partitionBy(*layout)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
     def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
+        self._check_writable(table)
+        self._check_columns(table, rows)
         self._save(table, "rows", rows)
         earlier = self._tables.get(table.name, {}).get("parts", [])
         self._tables[table.name] = {
@@ -209,7 +246,7 @@ class TableStore:
     ) -> DataFrame:
         """Columns of the rows or keys that these commits wrote, and the number of the commit."""
         entry = self._tables[name]
-        saved = StructType.fromJson(entry["schema"])
+        saved = self._schema(name)
         schema = StructType([*(saved[c] for c in columns), StructField(_COMMIT, LongType())])
         paths = [self._part_path(name, content, commit) for commit in commits]
         if partitions is not None and content == "rows":
@@ -222,7 +259,7 @@ class TableStore:
         return reader.parquet(*paths).select(*schema.names)
 
     def _replaced_keys(
-        self, name: str, parts: list[dict], partitions: Partitions | None = None
+        self, name: str, parts: list[_Part], partitions: Partitions | None = None
     ) -> DataFrame | None:
         """The keys whose earlier rows these parts replace, each with the last commit to do so."""
         keys, found = self._tables[name]["keys"], []
@@ -232,10 +269,10 @@ class TableStore:
         return stack(found).groupBy(*keys).agg(F.max(_COMMIT).alias(_COMMIT)) if found else None
 
     def _current_rows(
-        self, name: str, parts: list[dict], partitions: Partitions | None = None
+        self, name: str, parts: list[_Part], partitions: Partitions | None = None
     ) -> DataFrame:
         entry = self._tables[name]
-        columns = StructType.fromJson(entry["schema"]).names
+        columns = self._schema(name).names
         rows = self._scan(name, "rows", [part["commit"] for part in parts], columns, partitions)
         replaced = self._replaced_keys(name, parts[1:], partitions)
         if replaced is not None:

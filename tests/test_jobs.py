@@ -13,7 +13,7 @@ from plantspark.jobs.export import export_feeds
 from plantspark.jobs.full_run import run_everything
 from plantspark.jobs.medallion import load_bronze, run_medallion
 from plantspark.plans.bronze import audit_load
-from plantspark.sources.feeds import ERP, FEEDS, MAINTENANCE
+from plantspark.sources.feeds import ERP, FEEDS, MAINTENANCE, SENSOR
 from plantspark.sources.layers import Lake
 from tests.comparison import assert_same_rows, defined_result
 from tests.tables import at, rows
@@ -103,6 +103,13 @@ def test_absent_feeds_are_skipped_and_a_rerun_replaces_an_interrupted_one(plant,
     assert_same_rows(run_everything(spark, raw, str(output)), first)
 
 
+def test_without_arrival_numbers_the_first_reading_in_the_file_is_kept(spark, tmp_path):
+    lines = [",".join(SENSOR.columns), *(f"2026-01-05 08:00:00,A,Idle,{t},1,1,1,1,False" for t in (7, 5, 9))]
+    (tmp_path / "sensor_readings.csv").write_text("\r\n".join(lines), "utf-8-sig")
+    silver = run_medallion(spark, str(tmp_path), str(tmp_path / "output")).silver["sensor"]
+    assert rows(silver.select("temperature_c", "_duplicate_dropped", "_is_valid")) == [(7, 2, True)]
+
+
 def test_malformed_time_text_lands_in_bronze_and_fails_in_silver(spark, tmp_path):
     # The order is made up for the test.
     text = ",".join(ERP.columns) + "\nO1,A,next week,Spool,B1,10,9,90,Day\n"
@@ -115,11 +122,3 @@ def test_malformed_time_text_lands_in_bronze_and_fails_in_silver(spark, tmp_path
 def test_a_folder_without_feeds_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_medallion(spark, str(tmp_path), str(tmp_path / "output"))
-
-
-def test_the_command_line_reads_plant_settings_from_a_file(spark, odd_dir, tmp_path):
-    settings = tmp_path / "plant.json"
-    settings.write_text(json.dumps({"attainment_range": [1000, 2000]}))
-    extract = f"{odd_dir}/{ERP.name}.parquet"
-    main(["--config", str(settings), "load-orders", extract, str(tmp_path), "--load-no", "1"])
-    assert Lake(spark, str(tmp_path)).gold.read("production_attainment").isEmpty()

@@ -67,6 +67,19 @@ def test_a_writer_that_missed_a_commit_is_turned_away(spark, tmp_path, notes):
     assert rows(current.read("log")) == [("a", 1)]
 
 
+def test_writes_that_would_lose_rows_or_columns_are_refused(spark, tmp_path, notes):
+    store, row = TableStore(spark, str(tmp_path)), notes(("a", 1))
+    with pytest.raises(RuntimeError, match="inside TableStore.commit"):
+        store.append(LOG, row)
+    with store.commit():
+        store.append(LOG, row)
+        with pytest.raises(RuntimeError, match="already been written"):
+            store.append(LOG, row)
+    with pytest.raises(ValueError, match="differ in"), store.commit():
+        store.append(LOG, row.drop("n"))
+    assert rows(store.read("log")) == [("a", 1)]
+
+
 def test_reading_some_dates_lists_no_file_of_the_others(spark, tmp_path):
     monday, tuesday = at(0).date(), at(1440).date()
     days = table(spark, "n bigint, date date", [(1, monday), (2, tuesday), (3, None)])
