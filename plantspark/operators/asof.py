@@ -12,6 +12,7 @@ from plantspark.functions.flags import present
 from plantspark.operators.tables import stack
 from plantspark.operators.timeline import Latest, Timeline
 from plantspark.session import parallelism
+from plantspark.sources.scratch import materialize
 
 # The most grid points that one row of `regular_series` expands to.
 _TICKS_PER_CHUNK = 1440
@@ -38,7 +39,7 @@ def asof_join(
     Points and events are sorted together, so the work is their sum and not their product.
     """
     payload = F.struct(*(F.col(source).alias(name) for name, source in take.items()))
-    marks = (
+    marks = materialize(
         events.where(present(*keys, event_time))
         .groupBy(*keys, F.col(event_time).alias(time))
         .agg((F.max_by(payload, tiebreak) if tiebreak else F.max(payload)).alias("_event"))

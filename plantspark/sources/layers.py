@@ -38,17 +38,16 @@ class Layer:
         """
         if files.exists(self.spark, f"{self.folder}/{name}"):
             raise FileExistsError(f"{name} in {self.folder} is kept up to date by merges")
-        path = self.path(name)
+        path, reader = self.path(name), self.spark.read.schema(df.schema)
         if partition is None:
             df.write.mode("overwrite").parquet(path)
-        else:
-            writer = df.hint("rebalance", partition).write.partitionBy(partition)
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        saved = self.spark.read.schema(df.schema).parquet(path)
-        if not saved.inputFiles():
-            # A partitioned write of no rows leaves no file to tell readers the columns.
-            empty_table(self.spark, df.schema).write.mode("overwrite").parquet(path)
-        return saved.select(*(f"`{column}`" for column in df.columns)) if partition else saved
+            return reader.parquet(path)
+
+        writer = df.hint("rebalance", partition).write.partitionBy(partition)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        saved = reader.parquet(path).select(*(f"`{column}`" for column in df.columns))
+        # A partitioned write of no rows leaves no file to tell readers the columns.
+        return self.write(name, empty_table(self.spark, df.schema)) if saved.isEmpty() else saved
 
     def read(self, name: str) -> DataFrame | None:
         """A saved table, or None if it is absent or its write never finished."""
