@@ -28,8 +28,8 @@ from plantspark.sources.scratch import materialize
 
 BLOCK = "_block"
 
-# Numbers are rarely spread evenly, so there are more spans of them than tasks.
-_SPANS_PER_TASK = 16
+# Blocks reach tasks by hash, so there must be several per task for the work to even out.
+_BLOCKS_PER_TASK = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -163,7 +163,7 @@ class Timeline:
         """A timeline in the order of a number. Its natural blocks are equal spans of that."""
         value = F.col(number).cast("double")
         span = rows.select(F.max(value) - F.min(value) + 1).scalar()
-        block = F.floor(value / span * _SPANS_PER_TASK * parallelism(rows.sparkSession))
+        block = F.floor(value / span * _BLOCKS_PER_TASK * parallelism(rows.sparkSession))
         return cls.of(rows, keys, [number], block)
 
     @property
@@ -203,7 +203,9 @@ class Timeline:
         """
         inputs = {name: scan.column for name, scan in scans.items()}
         results = {name: scan.within_block(name, self.so_far(scan.exclusive)) for name, scan in scans.items()}
-        local = self.with_columns(inputs).with_columns(results)
+        # Shuffling first keeps the derived inputs out of the shuffle.
+        gathered = self.transform(lambda rows: rows.repartition(*self.partition)) if self.partition else self
+        local = gathered.with_columns(inputs).with_columns(results)
         if not self.split:
             return local
 
@@ -242,6 +244,7 @@ def groups_over(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame
 def _equal_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number equal ranges of the sort order. Saving them fixes the bounds for every later read."""
     spark = rows.sparkSession
-    count = max(parallelism(spark), math.ceil(2 * rows.count() / MAX_BLOCK_ROWS.of(spark)))
+    half_full = math.ceil(2 * rows.count() / MAX_BLOCK_ROWS.of(spark))
+    count = max(half_full, _BLOCKS_PER_TASK * parallelism(spark))
     ranges = rows.repartitionByRange(count, *order, F.xxhash64(*(f"`{c}`" for c in rows.columns)))
     return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
 from plantspark.functions.flags import present
-from plantspark.functions.hashing import row_hash
+from plantspark.functions.hashing import short_hash
 from plantspark.functions.numeric import percent, total
 from plantspark.operators.fill import fill_gaps, filled
 from plantspark.operators.tables import stack
@@ -59,10 +59,9 @@ def repeated_keys(raw: DataFrame, feed: Feed) -> DataFrame:
 
     Mere copies point to a double load. Conflicting ones point to corrections or to reused ids.
     """
-    # A number is cheaper to aggregate than text, and 60 bits are ample to tell a key's rows apart.
-    content = F.conv(F.substring(row_hash(raw, list(feed.columns)), 1, 15), 16, 10).cast("bigint")
     keys = (
-        raw.withColumn("_content", content)
+        conform(raw, feed)
+        .withColumn("_content", short_hash(list(feed.columns)))
         .groupBy(*feed.key)
         .agg(F.count("*").alias("copies"), F.expr("min(_content) < max(_content) AS conflicting"))
     )
@@ -77,9 +76,7 @@ def repeated_keys(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def estimate_key_uniqueness(raw: DataFrame, feed: Feed) -> DataFrame:
     """A feed's rows and a sketch's estimate of its different keys, without shuffling the keys."""
-    # Hashes skip nulls, so each part of the key also contributes whether it is one.
-    key = F.xxhash64(*feed.key, *map(F.isnull, feed.key))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(short_hash(feed.key), _SKETCH_BITS))
     return raw.agg(
         F.lit(feed.domain).alias("domain"),
         F.count("*").alias("row_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.functions.flags import present
@@ -77,33 +77,34 @@ class ForwardFill(StreamJob):
         return conform(readings, SENSOR).select(*columns)
 
     def merge(self, batch: DataFrame) -> None:
-        measurements, placed = self.config.measurements, present("line_id", "timestamp")
-        offers = {
-            m: F.expr(f"if({m} IS NULL, NULL, struct(timestamp, ~{ARRIVAL} AS priority, {m} AS value))")
-            for m in measurements
-        }
+        placed = present("line_id", "timestamp")
         readings = batch.where(placed)
-        offered = readings.select("line_id", *(offers[m].alias(f"saved_{m}") for m in measurements))
-        saved = self.store.read(self.donors.name, like=offered)
-
-        with_donors = (
+        best = {f"saved_{m}": F.max(self._offer(m)) for m in self.config.measurements}
+        newest = readings.groupBy("line_id").agg(*(offer.alias(name) for name, offer in best.items()))
+        saved = self.store.read(self.donors.name, like=newest)
+
+        unplaced = batch.where(~placed).withColumn("filled_count", F.lit(0))
+        self.store.append(self.table, stack([unplaced, self._filled(readings, saved)]))
+        both = stack([newest, with_keys(saved, newest, ["line_id"])]).groupBy("line_id")
+        self.store.upsert(self.donors, both.agg(*(F.max(name).alias(name) for name in best)))
+
+    @staticmethod
+    def _offer(measurement: str) -> Column:
+        """A reading as a donor, such that the greatest is the best; null if it has no value."""
+        donor = f"struct(timestamp, ~{ARRIVAL} AS priority, {measurement} AS value)"
+        return F.expr(f"if({measurement} IS NULL, NULL, {donor})")
+
+    def _filled(self, readings: DataFrame, saved: DataFrame) -> DataFrame:
+        measurements = self.config.measurements
+        donor = "greatest(donor_{0}, saved_{0})"
+        gift = f"if({{0}} IS NULL AND {donor}.timestamp <= timestamp, {donor}.value, NULL)"
+        filled_count = " + ".join(f"int(gift_{m} IS NOT NULL)" for m in measurements)
+        return (
             Timeline.by_number(readings, ["line_id"], ARRIVAL)
-            .scan({f"donor_{m}": Highest(offer) for m, offer in offers.items()})
+            .scan({f"donor_{m}": Highest(self._offer(m)) for m in measurements})
             .result()
             .join(saved, "line_id", "left")
-            .withColumns({f"donor_{m}": F.greatest(f"donor_{m}", f"saved_{m}") for m in measurements})
-        )
-        takes = {m: f"({m} IS NULL AND donor_{m}.timestamp <= timestamp) IS TRUE" for m in measurements}
-        filled = stack([with_donors, batch.where(~placed)]).selectExpr(
-            ARRIVAL,
-            "timestamp",
-            "line_id",
-            *(f"if({takes[m]}, donor_{m}.value, {m}) AS {m}" for m in measurements),
-            " + ".join(f"int({taken})" for taken in takes.values()) + " AS filled_count",
+            .withColumns({f"gift_{m}": F.expr(gift.format(m)) for m in measurements})
+            .withColumns({m: F.coalesce(m, f"gift_{m}") for m in measurements})
+            .selectExpr(*readings.columns, f"{filled_count} AS filled_count")
         )
-        self.store.append(self.table, filled)
-
-        best = [F.max(name).alias(name) for name in offered.columns[1:]]
-        newest = offered.groupBy("line_id").agg(*best)
-        candidates = stack([newest, with_keys(saved, newest, ["line_id"])])
-        self.store.upsert(self.donors, candidates.groupBy("line_id").agg(*best))

@@ -20,7 +20,7 @@ GAUGE = Feed(
     sequenced=True,
 )
 
-texts = st.none() | st.text(' a,"\\\n\r\t\0#﻿é😀') | st.sampled_from(["NA", "null", "NaN"])
+texts = st.none() | st.text(' a,"\\\n\r\t\0#\ufeffé😀') | st.sampled_from(["NA", "null", "NaN"])
 
 work_orders = st.fixed_dictionaries(
     {

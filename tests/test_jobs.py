@@ -1,5 +1,6 @@
 import json
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -7,13 +8,14 @@ from pyspark.errors import PySparkException
 
 from plantspark.cli import main
 from plantspark.config import DEFAULT_CONFIG
+from plantspark.functions.clock import utc_now
 from plantspark.jobs.assessment import assess_quality
 from plantspark.jobs.bundle import FAMILIES, KpiBundle
 from plantspark.jobs.export import export_feeds
 from plantspark.jobs.full_run import run_everything
 from plantspark.jobs.medallion import load_bronze, run_medallion
-from plantspark.plans.bronze import audit_load
-from plantspark.sources.feeds import ERP, FEEDS, MAINTENANCE, SENSOR
+from plantspark.queries.batch_jobs import bronze_load, quality_scores
+from plantspark.sources.feeds import ERP, FEEDS, MAINTENANCE, SENSOR, TIME_TYPES
 from plantspark.sources.layers import Lake
 from tests.comparison import assert_same_rows, defined_result
 from tests.tables import at, rows
@@ -36,18 +38,25 @@ def test_the_manifest_names_every_feed_with_its_rows(lake, plant):
     }
 
 
+def test_bronze_keeps_every_record(plant):
+    audits = {row.domain: row for row in bronze_load(plant.spark, plant.data_dir).collect()}
+    for feed in FEEDS:
+        records = [
+            tuple(None if value != value else value for value in row)
+            for row in plant.raw(feed).select(*feed.columns).collect()
+        ]
+        missing = sum(value is None for record in records for value in record)
+        _, *counts, loaded_at = audits[feed.domain]
+        assert counts == [f"{feed.name}.csv", len(records), missing, len(set(records))]
+        assert timedelta(0) < utc_now() - loaded_at < timedelta(minutes=20)
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.domain)
-def test_bronze_keeps_every_record_with_its_times_as_text(lake, plant, feed):
-    bronze = lake.bronze.read(feed.domain)
-    records = [
-        tuple(None if value != value else value for value in row)
-        for row in plant.raw(feed).select(*feed.columns).collect()
-    ]
-    missing = sum(value is None for record in records for value in record)
-    *counts, loaded_at = audit_load(bronze, feed).first()
-    assert counts == [feed.domain, f"{feed.name}.csv", len(records), missing, len(set(records))]
-    assert rows(bronze.select("_loaded_at").distinct()) == [(loaded_at,)]
-    assert {dict(bronze.dtypes)[name] for name in feed.columns_of("timestamp_ntz", "date")} == {"string"}
+def test_times_stay_text_until_silver_which_keeps_the_load_metadata(lake, feed):
+    bronze, silver = lake.bronze.require(feed.domain), lake.silver.require(feed.domain)
+    assert {dict(bronze.dtypes)[name] for name in feed.columns_of(*TIME_TYPES)} == {"string"}
+    assert dict(silver.dtypes).items() >= feed.columns.items()
+    assert silver.select("_loaded_at", "_source_file").distinct().count() == 1
 
 
 def test_row_hashes_do_not_change_between_loads(lake, layer):
@@ -56,10 +65,16 @@ def test_row_hashes_do_not_change_between_loads(lake, layer):
     assert again.first()["_loaded_at"] == at(0)
 
 
-def test_a_run_publishes_scores_issues_and_outliers(lake, odd_dir):
-    scores = lake.gold.read("quality_scores")
+def test_the_published_scores_are_those_of_each_domain(spark, odd_dir):
+    scores = quality_scores(spark, odd_dir)
     assert_same_rows(scores.drop("assessed_at"), defined_result(odd_dir, "domain_scores"))
-    assert scores.select("assessed_at").dropna().distinct().count() == 1
+    ((assessed_at,),) = rows(scores.select("assessed_at").distinct())
+    assert timedelta(0) < utc_now() - assessed_at < timedelta(minutes=20)
+
+
+def test_a_run_publishes_scores_issues_and_outliers(lake, odd_dir):
+    scores = lake.gold.read("quality_scores").drop("assessed_at")
+    assert_same_rows(scores, defined_result(odd_dir, "domain_scores"))
     issues = defined_result(odd_dir, "dq_issues")
     assert_same_rows(lake.gold.read("quality_issues"), issues.filter(issues["is_issue"]))
     assert_same_rows(lake.gold.read("sensor_outliers"), defined_result(odd_dir, "dq_iqr_outliers"))

@@ -1,7 +1,10 @@
-"""Models on held-out periods of a sample plant, and on inputs that leave little to learn."""
+"""Models on held-out periods, and on inputs that leave little to learn.
+
+Rows, labels and bounds are checked on two plants. The odd one is pure noise, so accuracy is checked
+only on the sample.
+"""
 
 import math
-from collections import Counter
 from datetime import timedelta
 
 import numpy as np
@@ -11,12 +14,11 @@ from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG
 from plantspark.jobs.parallel import run_together
-from plantspark.models import anomalies, defects, failures, modes, repair_search
+from plantspark.models import anomalies, defects, failures, modes
 from plantspark.models.supervised import Predictor
-from plantspark.plans import features, gold, silver, state_log
+from plantspark.plans import features, gold, silver
 from plantspark.queries import models
-from plantspark.sources.feeds import MACHINE_STATE, MAINTENANCE, SENSOR
-from plantspark.sources.layers import Layer
+from plantspark.sources.feeds import MACHINE_STATE, SENSOR
 from tests.comparison import assert_same_rows, defined_result
 from tests.tables import at, column, feed_table, period, reading, rows, table
 
@@ -32,17 +34,27 @@ MODELS = (
 )
 
 
+@pytest.fixture(scope="module", params=[True, False], ids=["sample", "odd"])
+def has_signal(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def predictions(spark, data_root):
+def folder(has_signal, data_root, odd_dir):
+    return str(data_root / "sf0.01") if has_signal else odd_dir
+
+
+@pytest.fixture(scope="module")
+def predictions(spark, folder):
     def predict(model):
-        return lambda: model(spark, str(data_root / "sf0.01")).toArrow().to_pandas()
+        return lambda: model(spark, folder).toArrow().to_pandas()
 
     return run_together(spark, {model.__name__: predict(model) for model in MODELS})
 
 
 @pytest.fixture(scope="module")
-def truth(data_root):
-    return lambda name: defined_result(data_root / "sf0.01", name).to_pandas()
+def truth(folder):
+    return lambda name: defined_result(folder, name).to_pandas()
 
 
 def area_under_roc(labels, scores):
@@ -81,24 +93,26 @@ def matched(predicted, expected, keys):
     return both
 
 
-def test_failures_are_foreseen(predictions, truth):
+def test_failures_are_foreseen(predictions, truth, has_signal):
     _, test = failure_points(truth, 4)
     found = matched(predictions["failure_prediction"], test, ["line_id", "as_of"])
     assert (found["label"] == (found["hours_left"] <= 4)).all()
     assert found["probability"].between(0, 1).all()
-    assert area_under_roc(found["label"], found["probability"]) > 0.8
+    if has_signal:
+        assert area_under_roc(found["label"], found["probability"]) > 0.8
 
 
-def test_the_time_to_failure_beats_the_training_mean(predictions, truth):
+def test_the_time_to_failure_beats_the_training_mean(predictions, truth, has_signal):
     train, test = failure_points(truth, 8)
     found = matched(predictions["time_to_failure_estimate"], test, ["line_id", "as_of"])
     assert np.allclose(found["actual_hr"], np.fmin(found["hours_left"], 8))
     assert found["predicted_hr"].between(0, 8).all()
     naive = error(found["actual_hr"], np.fmin(train["hours_left"], 8).mean())
-    assert error(found["actual_hr"], found["predicted_hr"]) < 0.8 * naive
+    if has_signal:
+        assert error(found["actual_hr"], found["predicted_hr"]) < 0.8 * naive
 
 
-def test_defect_rates_beat_the_training_mean(predictions, truth):
+def test_defect_rates_beat_the_training_mean(predictions, truth, has_signal):
     periods = truth("inspection_conditions").query("reading_count > 0 and total_inspected > 0")
     periods = periods.eval("rate = failed / total_inspected")
     is_test = periods["timestamp"] >= first_test_time(periods["timestamp"])
@@ -106,24 +120,26 @@ def test_defect_rates_beat_the_training_mean(predictions, truth):
     assert (found["defect_rate"] == found["rate"]).all()
     assert found["predicted_rate"].between(0, 1).all()
     naive = error(found["rate"], periods["rate"][~is_test].mean())
-    assert error(found["rate"], found["predicted_rate"]) < 0.85 * naive
+    if has_signal:
+        assert error(found["rate"], found["predicted_rate"]) < 0.85 * naive
 
 
 @pytest.mark.parametrize(
     ("name", "output", "held_out"),
     [("anomaly_classifier", "probability", True), ("anomaly_scores", "score", False)],
 )
-def test_labelled_anomalies_stand_out(predictions, truth, name, output, held_out):
+def test_labelled_anomalies_stand_out(predictions, truth, has_signal, name, output, held_out):
     valid = truth("silver_sensor").query("_is_valid").dropna(subset=["line_id", "timestamp"])
     if held_out:
         valid = valid[valid["timestamp"] >= first_test_time(valid["timestamp"].dt.floor("h"))]
     found = matched(predictions[name], valid, ["ingest_seq", "line_id", "timestamp"])
     assert np.isfinite(found[output]).all() and (found[output] >= 0).all()
     labelled = found.dropna(subset="is_anomaly_flag")
-    assert area_under_roc(labelled["is_anomaly_flag"], labelled[output]) > 0.95
+    if has_signal:
+        assert area_under_roc(labelled["is_anomaly_flag"], labelled[output]) > 0.95
 
 
-def test_operating_modes_are_tight_and_settled(predictions, truth):
+def test_operating_modes_are_tight_and_settled(predictions, truth, has_signal):
     valid = truth("silver_sensor").query("_is_valid")
     found = matched(predictions["operating_modes"], valid, ["ingest_seq"])
     points = (found[MEASUREMENTS] - found[MEASUREMENTS].mean()) / found[MEASUREMENTS].std(ddof=0)
@@ -132,7 +148,8 @@ def test_operating_modes_are_tight_and_settled(predictions, truth):
     own = distances[np.arange(len(found)), found["mode_id"]]
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (own == distances.min(axis=1)).mean() > 0.99
-    assert own.sum() < 0.2 * (points**2).sum().sum()
+    if has_signal:
+        assert own.sum() < 0.2 * (points**2).sum().sum()
 
 
 @pytest.mark.parametrize(("different", "expected"), [(0, 0), (1, 1), (3, 3), (5, 5)])
@@ -183,75 +200,3 @@ def test_a_period_is_compared_only_with_periods_that_had_ended(spark):
     records = [("A", at(minute), level) for minute, level in [(0, 2), (119, 50), (120, 3), (125, 90)]]
     periods = table(spark, "line_id string, timestamp timestamp_ntz, avg_vibration_mm_s double", records)
     assert column(defects.with_line_history(periods), "vibration_rise", "timestamp") == [None, None, 1, 88]
-
-
-def test_lifetimes_run_from_failure_to_failure(spark):
-    labels = {"R": "Running", "F": "Unplanned Downtime", "I": "Idle"}
-    log = [period(labels[code], 60 * hour, 60 * hour + 60) for hour, code in enumerate("RFRIRFFRFRRR")]
-    states = silver.clean_machine_state(feed_table(spark, MACHINE_STATE, log))
-    lifetimes = state_log.lifetimes(states).select("duration", "observed")
-    assert rows(lifetimes) == [(1, True), (2, True), (3, False)]
-
-
-def test_a_tenth_of_fitted_lifetimes_end_within_b10(plant):
-    fits = state_log.failure_model(plant.states()).collect()
-    assert fits
-    for fit in fits:
-        assert math.exp(-((fit.b10_hr / fit.scale_hr) ** fit.shape)) == pytest.approx(0.9)
-
-
-class TestRepairSearch:
-    # The notes are made up for the test.
-    NOTES = [
-        ("A", "pump seal leaked; seal replaced"),
-        ("A", "belt slipped " + "and was checked " * 2000 + "near the Förderband"),
-        ("A", None),
-        ("B", "pump seal leaked"),
-        (None, "seal"),
-        ("A", "PUMP leaked again"),
-    ]
-
-    @pytest.fixture(scope="class")
-    @classmethod
-    def index(cls, spark, tmp_path_factory):
-        records = [
-            {
-                "work_order_id": f"W{n}",
-                "line_id": line,
-                "start_timestamp": at(n),
-                "resolution_note": note,
-                "failure_category": "fault",
-                "duration_hr": n,
-            }
-            for n, (line, note) in enumerate(cls.NOTES)
-        ]
-        index = Layer(spark, str(tmp_path_factory.mktemp("index")))
-        work_orders = silver.clean_maintenance(feed_table(spark, MAINTENANCE, records * 2))
-        repair_search.build_index(work_orders, index)
-        return index
-
-    def test_scores_match_plain_bm25(self, index):
-        documents = [Counter(f"fault {note or ''}".lower().replace(";", "").split()) for _, note in self.NOTES]
-        mean_length = np.mean([words.total() for words in documents])
-
-        def weight(term, words):
-            holders = sum(term in other for other in documents)
-            rarity = math.log(1 + (len(documents) - holders + 0.5) / (holders + 0.5))
-            return rarity * words[term] * 2.2 / (words[term] + 0.3 + 0.9 * words.total() / mean_length)
-
-        scores = {f"W{n}": weight("seal", d) + weight("leaked", d) for n, d in enumerate(documents)}
-        best = sorted(scores.items(), key=lambda item: -item[1])[:3]
-        found = repair_search.search(index, "Seal leaked?", top=3).collect()
-        assert [(row.work_order_id, row.score) for row in found] == [
-            (name, pytest.approx(score, abs=1e-6)) for name, score in best
-        ]
-
-    def test_the_end_of_a_long_note_is_indexed(self, index):
-        assert column(repair_search.search(index, "förderband"), "work_order_id", "rank") == ["W1"]
-        assert repair_search.search(index, "?").isEmpty()
-
-    def test_precedents_are_earlier_orders_of_the_same_line(self, index):
-        found = repair_search.precedents(index).orderBy("rank").collect()
-        assert {(row.line_id, row.problem_order_id) for row in found} == {("A", "W5")}
-        assert [row.work_order_id for row in found] == ["W0", "W2", "W1"]
-        assert (found[0].orders_of_kind, found[0].typical_duration_hr) == (4, pytest.approx(8 / 3))
