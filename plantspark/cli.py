@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,24 @@ from plantspark.streaming import STREAM_JOBS
 
 Arguments = argparse.Namespace
 
+_PATHS = {
+    "raw": "the folder of the CSV feeds",
+    "feeds": "the folder of the Parquet feeds",
+    "output": "the folder of the bronze, silver and gold layers",
+    "silver": "the folder of the silver tables",
+    "gold": "the folder of the gold tables",
+    "target": "the folder to export to",
+    "lines": "a table of ingest_seq, file_name and raw_text",
+    "messages": "a table of message_seq, received_at, topic and payload",
+    "load": "a table of raw sensor readings",
+    "updates": "a table of work orders, each with the ingest_seq of its version",
+    "extract": "a table of all production orders",
+    "inbox": "the folder in which files land, with one subfolder per feed",
+    "folder": "the layer to keep the table in",
+    "store": "the table's folder within its layer",
+    "index": "the folder of the search index",
+}
+
 
 def _show(df: DataFrame, args: Arguments) -> None:
     df.show(args.rows, truncate=False)
@@ -111,7 +129,7 @@ def load_orders(spark: SparkSession, args: Arguments) -> None:
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table up to date from the Parquet files that land in an inbox."""
-    job = STREAM_JOBS[args.table](Layer(spark, args.folder), args.config)
+    job = STREAM_JOBS[args.name](Layer(spark, args.folder), args.config)
     job.follow(args.inbox, args.every).awaitTermination()
 
 
@@ -153,21 +171,23 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, *positional: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *positional: str, menu: Mapping | None = None) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
-        choices = {"name": QUERIES, "table": STREAM_JOBS}
+        if menu:
+            sub.add_argument("name", choices=menu, metavar="name")
+            sub.formatter_class = argparse.RawDescriptionHelpFormatter
+            sub.epilog = "\n".join(f"{key}: {item.__doc__.splitlines()[0]}" for key, item in menu.items())
         for argument in positional:
-            known = choices.get(argument)
-            sub.add_argument(argument, choices=known, metavar=argument, help=", ".join(known or ()))
+            sub.add_argument(argument, help=_PATHS[argument])
         return sub
 
     for sub in (command(run, "raw", "output"), command(refine, "raw", "output")):
         sub.add_argument("--single-line", action="store_true", help="no text has line breaks")
         sub.add_argument("--missing-text", nargs="+", default=(), help="texts that mean missing")
     command(assess, "silver", "gold")
-    exporter, runner = command(kpis, "gold", "silver", "target"), command(query, "name", "feeds")
+    exporter, runner = command(kpis, "gold", "silver", "target"), command(query, "feeds", menu=QUERIES)
     runner.add_argument("--target", help="a folder to save the result in, instead of printing it")
     for sub in (exporter, runner):
         sub.add_argument("--format", choices=("parquet", "csv"), default="parquet")
@@ -179,13 +199,13 @@ def _parser() -> argparse.ArgumentParser:
         "--start-from", help="a full Parquet extract to start the table afresh from"
     )
     command(load_orders, "extract", "output").add_argument("--load-no", type=int, required=True)
-    command(stream, "table", "inbox", "folder").add_argument(
+    command(stream, "inbox", "folder", menu=STREAM_JOBS).add_argument(
         "--every", help='an interval such as "30 seconds"; without it, stop when caught up'
     )
     command(compact, "store")
-    command(search, "index", "text").add_argument(
-        "--build-from", help="a silver folder whose work orders to index first"
-    )
+    finder = command(search, "index")
+    finder.add_argument("text", help="a description of the problem")
+    finder.add_argument("--build-from", help="a silver folder whose work orders to index first")
     return parser
 
 

@@ -17,8 +17,10 @@ from plantspark.plans.data_quality import required_columns
 from plantspark.plans.sensor_statistics import sensor_values
 from plantspark.sources.feeds import ARRIVAL, SENSOR, Feed, conform
 
-# The base-2 logarithm of the size of a distinct-count sketch: a standard error of about 0.2%.
-_SKETCH_BITS = 18
+# Keys are shared out by hash among 2**6 sketches of 2**12 registers, so that no one task merges
+# them all. Together they have a standard error of about 0.2%.
+_SHARD_BITS = 6
+_SKETCH_BITS = 12
 
 
 def _failures(domain: str, df: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
@@ -76,11 +78,14 @@ def repeated_keys(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def estimate_key_uniqueness(raw: DataFrame, feed: Feed) -> DataFrame:
     """A feed's rows and a sketch's estimate of its different keys, without shuffling the keys."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(short_hash(feed.key), _SKETCH_BITS))
-    return raw.agg(
+    key = short_hash(feed.key)
+    shards = raw.groupBy(F.shiftright(key, 64 - _SHARD_BITS)).agg(
+        F.count("*").alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_BITS)).alias("keys")
+    )
+    return shards.agg(
         F.lit(feed.domain).alias("domain"),
-        F.count("*").alias("row_count"),
-        F.least(estimate, F.count("*")).alias("distinct_keys"),
+        total("rows").alias("row_count"),
+        F.least(total("keys"), total("rows")).alias("distinct_keys"),
     ).withColumn("uniqueness_pct", percent("distinct_keys", "row_count"))
 
 
