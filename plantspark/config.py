@@ -76,6 +76,15 @@ class PlantConfig:
     attainment_target: float = 95.0
     score_target: float = 90.0
 
+    def __post_init__(self) -> None:
+        if any(opens > closes for _, opens, closes in self.shifts):
+            raise ValueError("the day, evening and night shifts must start in that order, from 0 to 24")
+        ranges = [*self.sensor_ranges.values(), self.yield_range, self.attainment_range]
+        if any(low > high for low, high in ranges):
+            raise ValueError("a range must be given as its lowest and then its highest value")
+        if self.ideal_throughput <= 0:
+            raise ValueError("ideal_throughput must be positive")
+
     @property
     def measurements(self) -> list[str]:
         return list(self.sensor_ranges)

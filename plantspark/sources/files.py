@@ -18,11 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """The path holds data, and is not what an interrupted Spark write left behind."""
     storage, location = _resolve(spark, path)
-    return (
-        storage.exists(location)
-        and storage.listStatusIterator(location).hasNext()
-        and not storage.exists(location.suffix("/_temporary"))
-    )
+    if not storage.isDirectory(location):
+        return storage.exists(location)
+    has_files = storage.listStatusIterator(location).hasNext()
+    return has_files and not storage.exists(location.suffix("/_temporary"))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

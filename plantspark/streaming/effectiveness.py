@@ -68,7 +68,7 @@ class OeeDaily(StreamJob):
             store.spark,
             {
                 "readings": lambda: self._merge_performance(readings),
-                "states": lambda: merge_states(store, states, config),
+                "states": lambda: merge_states(store, materialize(states), config),
             },
         )
         days = materialize(stack(revised.values()).where(present(*LINE_DAY)).select(*LINE_DAY).distinct())

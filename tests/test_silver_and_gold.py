@@ -60,6 +60,25 @@ def test_oee_is_the_product_of_its_factors(spark):
     assert rows(gold.oee_daily(running, log, slow_plant))[0] == ("A", MONDAY, 0.75, 1, 1, 0.75)
 
 
+def test_shifts_follow_the_plants_own_hours(spark):
+    config = replace(DEFAULT_CONFIG, day_shift_start=1, evening_shift_start=2, night_shift_start=24)
+    running = silver.clean_sensor(feed_table(spark, SENSOR, [reading(70)]), config)
+    shifts = kpis.oee_by_shift(running, states(spark, period("Running", 30, 130)), config)
+    assert rows(shifts.select("shift", "running_min", "performance")) == [
+        ("Day", 60, 0.8),
+        ("Evening", 10, 0),
+        ("Night", 30, 0),
+    ]
+
+
+@pytest.mark.parametrize(
+    "settings", [{"day_shift_start": 15}, {"yield_range": (1, 0)}, {"ideal_throughput": 0}]
+)
+def test_impossible_settings_are_refused(settings):
+    with pytest.raises(ValueError, match="must"):
+        replace(DEFAULT_CONFIG, **settings)
+
+
 def test_a_period_can_be_shared_between_the_dates_that_it_covers(spark):
     log = states(
         spark,
