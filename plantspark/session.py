@@ -31,6 +31,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A merge has more stages than the default cache holds, and repeats them with every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.

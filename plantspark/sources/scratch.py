@@ -35,10 +35,15 @@ def _new_folder(spark: SparkSession, root: str) -> OwnFolder:
 _session_folder = cache(_new_folder)
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused shared path that lasts until the process ends."""
+    return f"{_session_folder(spark, shared_root(spark)).path}/{purpose}-{uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused shared path. It lasts until the enclosing `scratch_scope`, or the process, ends."""
-    folder = _scope.get() or _session_folder(spark, shared_root(spark))
-    return f"{folder.path}/{purpose}-{uuid4().hex}"
+    folder = _scope.get()
+    return f"{folder.path}/{purpose}-{uuid4().hex}" if folder else lasting_path(spark, purpose)
 
 
 @contextmanager
@@ -64,3 +69,15 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a reliable checkpoint, and read that instead.
+
+    It does not end with a `scratch_scope`. Spark removes it once no DataFrame refers to it, if
+    `spark.cleaner.referenceTracking.cleanCheckpoints` is on.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(lasting_path(spark, "checkpoints"))
+    return df.checkpoint()
