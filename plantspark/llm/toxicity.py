@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import combine, offsets_of, runs, segment_sums, sigmoid
+from plantspark.llm.arrays import combine, runs, segment_sums, sigmoid
 from plantspark.llm.frames import annotate, labelled_texts, map_partitions, text_slices
 from plantspark.llm.optimize import minimize
 from plantspark.llm.words import Words, byte_class, strings, utf8
@@ -33,6 +33,15 @@ _START_BIAS = -7.0
 _SCREEN_SLOTS = 1 << 20
 
 
+def _features(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, those of the `chosen` words that have one, and its hashes."""
+    yield chosen, words.hashes[chosen].view(np.int64)
+    heads = words.packed(words.starts, words.lengths)
+    for size in _STEM_BYTES:
+        chosen = chosen[words.lengths[chosen] > size]
+        yield chosen, combine(heads[chosen] & np.uint64((1 << 8 * size) - 1), size).view(np.int64)
+
+
 class _Sentences:
     """The sentences of a batch of texts. One ends at a line break, or at a space after `.`, `!` or `?`."""
 
@@ -48,24 +57,14 @@ class _Sentences:
         self.words = Words.folded(self.texts)
         self.worded = self.words.counts > 0
 
-    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of feature, the sentence and the hash of every occurrence."""
-        words = self.words
-        yield words.owners, words.hashes.view(np.int64)
-        heads, long_enough = words.packed(words.starts, words.lengths), np.arange(len(words))
-        for size in _STEM_BYTES:
-            long_enough = long_enough[words.lengths[long_enough] >= size]
-            stems = heads[long_enough] & np.uint64((1 << 8 * size) - 1)
-            yield words.owners[long_enough], combine(stems, size).view(np.int64)
-
     def matches(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct pair of a sentence and the index of a feature of it in the sorted `known`."""
         screen, pairs = np.zeros(_SCREEN_SLOTS, bool), []
         screen[known & _SCREEN_SLOTS - 1] = True
-        for sentences, hashes in self.features():
+        for holders, hashes in _features(self.words, np.arange(len(self.words))):
             likely = np.flatnonzero(screen[hashes & _SCREEN_SLOTS - 1])
             places = np.searchsorted(known, hashes[likely]).clip(max=len(known) - 1)
-            pairs.append((sentences[likely] << 32 | places)[known[places] == hashes[likely]])
+            pairs.append((self.words.owners[holders[likely]] << 32 | places)[known[places] == hashes[likely]])
         distinct = np.unique(np.concatenate(pairs))
         return distinct >> 32, distinct & 0xFFFFFFFF
 
@@ -80,33 +79,35 @@ class ToxicityModel:
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    for rows in text_slices(batches, 1 << 21):
-        sentences, labels = _Sentences(rows["text"]), rows["label"].to_numpy(zero_copy_only=False)
-        for places, hashes in sentences.features():
-            order = np.argsort(hashes, kind="stable")
-            hashes, owners = hashes[order], sentences.owners[places[order]]
-            once, _ = runs(hashes, owners)
-            first, holders = runs(hashes[once])
-            yield hashes[once[first]], holders, segment_sums(labels[owners[once]], offsets_of(holders))
-
-
-def _telling_features(examples: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
-    """The features whose documents are most clearly more toxic than others, by likelihood ratio."""
+    """How often each feature is used, and how often in toxic texts. A text uses each word once."""
+    for rows in text_slices(batches, 1 << 22):
+        words = Words.folded(rows["text"])
+        _, firsts = np.unique(combine(words.hashes, words.owners), return_index=True)
+        toxic = rows["label"].to_numpy(zero_copy_only=False)[words.owners]
+        for holders, hashes in _features(words, firsts):
+            features, codes, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+            yield features, uses, np.bincount(codes[toxic[holders]], minlength=len(features))
+
+
+def _telling_features(examples: DataFrame, max_features: int) -> pa.Table:
+    """Each `feature` that is most clearly used more in toxic texts, and that log-likelihood ratio."""
+    counts = checkpoint(
+        map_partitions(examples, _feature_counts, "feature long, uses long, toxic long")
+        .groupBy("feature")
+        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+        .where("uses > 1")
+    )
+    share = counts.agg(F.sum("toxic") / (F.sum("uses") + 1)).first()[0] or 0.0
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0)
 
-    toxic, holders = F.col("toxic"), F.col("holders")
-    ratio = surprise(toxic, holders * toxic_share) + surprise(holders - toxic, holders * (1 - toxic_share))
-    best = (
-        map_partitions(examples, _feature_counts, "feature long, holders long, toxic long")
-        .groupBy("feature")
-        .agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
-        .where((toxic >= 2) & (toxic >= holders * (1 + toxic_share) / 2))
-        .orderBy(ratio.desc(), "feature")
-        .limit(max_features)
-    )
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    toxic, uses = F.col("toxic"), F.col("uses")
+    evidence = surprise(toxic, uses * share) + surprise(uses - toxic, uses * (1 - share))
+    # A quarter of the way from the usual share to certainty. Below that, a feature alone accuses nobody.
+    telling = counts.where((toxic > 1) & (toxic >= uses * (1 + 3 * share) / 4))
+    best = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
+    return best.limit(max_features).toArrow().sort_by("feature")
 
 
 def _bags(texts: pa.Array, features: np.ndarray) -> Sequence:
@@ -117,7 +118,7 @@ def _bags(texts: pa.Array, features: np.ndarray) -> Sequence:
     return segment_sums(sentences.worded, sentences.offsets), *lists
 
 
-def _train(bags: pa.Table, feature_count: int, penalty: float, steps: int) -> np.ndarray:
+def _train(bags: pa.Table, penalties: np.ndarray, steps: int) -> np.ndarray:
     """The bias, followed by the weights, that make the labels likeliest under noisy-or."""
     labels, features = bags["label"].to_numpy(), pc.list_flatten(bags["features"]).to_numpy()
     documents = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
@@ -134,9 +135,9 @@ def _train(bags: pa.Table, feature_count: int, penalty: float, steps: int) -> np
         by_hazard = np.where(labels, -1 / np.expm1(hazard.clip(1e-12, 500)), 1)
         by_logit = by_hazard[owners] * sigmoid(logits)
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias) + 0.1 * (bias - _START_BIAS)
-        return np.append(by_bias, np.bincount(features, by_logit[sentences], feature_count) + penalty)
+        return np.append(by_bias, np.bincount(features, by_logit[sentences], len(penalties)) + penalties)
 
-    start = np.append(_START_BIAS, np.zeros(feature_count))
+    start = np.append(_START_BIAS, np.zeros(len(penalties)))
     return minimize(gradient, start, steps, rate=0.3, lowest=np.append(-np.inf, start[1:]))
 
 
@@ -146,23 +147,23 @@ def fit(
     label: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 8192,
-    penalty: float = 0.3,
-    steps: int = 600,
+    fluke_evidence: float = 6.0,
+    steps: int = 300,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that have a `label` in `labels`, chosen by hash.
 
     Spark counts the features of their whole texts and keeps the `max_features` most telling ones.
-    Weights are never negative, as nothing in a sentence makes up for an insult, and `penalty`
-    keeps most of them at zero. Without toxic examples the model finds nothing toxic.
+    Weights are never negative, as nothing in a sentence makes up for an insult. Among very many
+    features some look telling by chance, so those whose log-likelihood ratio is not above
+    `fluke_evidence` pay for their weight. Without toxic examples the model finds nothing toxic.
     """
     examples = checkpoint(labelled_texts(docs, labels, label, max_examples))
-    count, toxic = examples.agg(F.count("*"), F.count_if("label")).first()
-    if not toxic:
+    if not examples.where("label").count():
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    features = _telling_features(examples, toxic / count, max_features)
+    features, evidence = (column.to_numpy() for column in _telling_features(examples, max_features).columns)
     schema = "n_sentences long, sentences array<int>, features array<int>"
     bags = annotate(examples, partial(_bags, features=features), schema).drop("text")
-    point = _train(bags.toArrow().sort_by("doc_id"), len(features), penalty, steps)
+    point = _train(bags.toArrow().sort_by("doc_id"), sigmoid(fluke_evidence - evidence), steps)
     used = point[1:] > 0
     return ToxicityModel(features[used], point[1:][used], float(point[0]))
 
