@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,15 +13,21 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import offsets_of, segment_sums
-from plantspark.llm.frames import annotate
+from plantspark.llm.arrays import combine, offsets_of, segment_sums
+from plantspark.llm.frames import annotate, map_partitions, text_slices
 from plantspark.llm.words import Words
 
 UNDETERMINED = "und"
 
+# Longer runs of letters, as in scripts without spaces, enter a dictionary in parts of this length.
+_WORD_PART = r"([^\s\p{P}]{16})"
+
 # Texts are compressed in chunks, lest a long one serve as its own dictionary.
 _CHUNK_BYTES = 2048
 
+# Zstandard stores a very short input as it is. With this ending, it is always worth compressing.
+_PADDING = bytes(64)
+
 # Greedy matching of four bytes or more, with tables that index a whole dictionary.
 _PARAMETERS = {
     "strategy": zstandard.STRATEGY_GREEDY,
@@ -60,42 +66,52 @@ class LanguageDictionaries:
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=parameters)
             compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-            sizes[:, column] = [len(compress(chunk)) for chunk in chunks]
+            sizes[:, column] = [len(compress(chunk + _PADDING)) for chunk in chunks]
         return segment_sums(sizes, offsets_of([-(-len(text) // _CHUNK_BYTES) for text in plain]))
 
 
+def _words_used(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    """Each language's words, and how many of these texts use them."""
+    for rows in text_slices(batches):
+        words = Words.folded(pc.replace_substring_regex(rows["text"], _WORD_PART, r"\1 "))
+        _, firsts = np.unique(combine(words.hashes, words.owners), return_index=True)
+        used = pa.table({"lang": rows["lang"].take(words.owners[firsts]), "word": words.strings().take(firsts)})
+        counted = used.group_by(used.column_names, use_threads=False).aggregate([([], "count_all")])
+        yield [column.combine_chunks() for column in counted.columns]
+
+
 def fit(
-    docs: DataFrame, samples_per_language: int = 1000, dictionary_bytes: int = 1 << 17, max_languages: int = 256
+    docs: DataFrame, samples_per_language: int = 2000, dictionary_words: int = 15_000, max_languages: int = 256
 ) -> LanguageDictionaries:
-    """Build each language's dictionary from excerpts of the rows that have a `lang` and a letter.
+    """Build each language's dictionary from the rows that have a `lang` and a letter.
 
-    At most `samples_per_language` distinct texts per language are chosen by hash. They contribute
-    words in equal parts until `dictionary_bytes` are full. More than `max_languages` is an error,
-    which bounds both the sample and the model.
+    About `samples_per_language` whole texts per language are chosen by hash. A dictionary lists the
+    `dictionary_words` that most of them use, the commonest last, where they cost least to refer to.
+    More than `max_languages` is an error, which bounds both the sample and the model.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = known.groupBy("lang").count().limit(max_languages + 1).collect()
-    if len(sizes) > max_languages:
+    rank = F.xxhash64("doc_id", "text")
+    languages = known.groupBy("lang").agg(F.count("*"), F.min(rank)).limit(max_languages + 1).collect()
+    if len(languages) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
-    if not sizes:
+    if not languages:
         return LanguageDictionaries({})
-    # Twice the even share, since some texts are shorter than theirs.
-    shares = {lang: 2 * dictionary_bytes // min(count, samples_per_language) + 1 for lang, count in sizes}
-    share = F.create_map(*(F.lit(value) for pair in shares.items() for value in pair))[F.col("lang")]
-    by_hash = Window.partitionBy("lang").orderBy("rank")
-    excerpts = (
-        known.select("lang", F.substring("text", 1, share).alias("text"), F.xxhash64("text").alias("rank"))
-        .distinct()
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= samples_per_language)
-        .toArrow()
-        .sort_by("place")
+    # Counting from a language's lowest rank ensures that its sample is never empty.
+    limits = [(lang, min(low + 2**64 * samples_per_language // count, 2**63 - 1)) for lang, count, low in languages]
+    limit = F.create_map(*(F.lit(value) for pair in limits for value in pair))[F.col("lang")]
+    sample = known.where(rank <= limit).select("lang", "text")
+    by_use = Window.partitionBy("lang").orderBy(F.desc("texts"), "word")
+    entries = F.sort_array(F.collect_list(F.struct("place", "word")), asc=False)["word"]
+    dictionaries = (
+        map_partitions(sample, _words_used, "lang string, word string, texts long")
+        .groupBy("lang", "word")
+        .agg(F.sum("texts").alias("texts"))
+        .withColumn("place", F.row_number().over(by_use))
+        .where(F.col("place") <= dictionary_words)
+        .groupBy("lang")
+        .agg(F.array_join(entries, " "))
     )
-    contents = {}
-    for lang in sorted(shares):
-        texts = excerpts.filter(pc.field("lang") == lang)["text"].combine_chunks()
-        contents[lang] = b"".join(text[:-1] for text in _plain(texts))[:dictionary_bytes].ljust(8)
-    return LanguageDictionaries(contents)
+    return LanguageDictionaries({lang: f" {words} ".rjust(8).encode() for lang, words in sorted(dictionaries.collect())})
 
 
 def _classify(texts: pa.Array, model: LanguageDictionaries, min_margin: float) -> Sequence:
