@@ -25,7 +25,7 @@ def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, itself: flo
     rows, columns = _n_log_n(pairs + after) - present, _n_log_n(pairs + before[:, None]) - present
     gains = rows.sum(axis=1) - rows.diagonal() + columns.sum(axis=0) - columns.diagonal()
     gains += _n_log_n(diagonal + after + before + itself) - present.diagonal()
-    for totals, own in ((pairs.sum(axis=1), after), (pairs.sum(axis=0), before)):
+    for totals, own in ((pairs.sum(axis=1) + before, after), (pairs.sum(axis=0) + after, before)):
         gains -= _n_log_n(totals + own.sum() + itself) - _n_log_n(totals)
     return gains
 
