@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from plantspark.llm import tree_model
 from plantspark.llm.dom import TEXT, Node, parse
 from plantspark.llm.frames import annotate, bounded_sample
-from plantspark.llm.page_features import ARTICLE, Page
+from plantspark.llm.page_features import ARTICLE, GENERAL_KINDS, Page
 from plantspark.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Forest, TreeModel
 
 # The elements whose tag alone gives their role away.
 _TELLING_TAGS = frozenset("article aside footer form header main nav section".split())
 
+# Details are penalised more, so that a layout with unfamiliar ones is still judged soundly.
+_GENERAL_RIDGE, _DETAIL_RIDGE = 0.03, 3.0
+
 
 @dataclass(frozen=True)
 class Extractor:
@@ -99,7 +102,8 @@ def fit(labelled: DataFrame, max_pages: int = 500) -> Extractor:
     states = [state for nodes, row in zip(trees, rows) for state in _true_states(nodes, row.main_text)]
     numbers: dict[tuple, int] = {}
     forest = _forest([*trees, *map(_unmarked, trees)], lambda feature: numbers.setdefault(feature, len(numbers) + 1))
-    return Extractor(numbers, tree_model.fit(forest, np.array(states * 2), len(numbers) + 1))
+    ridges = [_GENERAL_RIDGE if kind in GENERAL_KINDS else _DETAIL_RIDGE for kind, *_ in [(None,), *numbers]]
+    return Extractor(numbers, tree_model.fit(forest, np.array(states * 2), np.array(ridges)))
 
 
 def _main_texts(htmls: pa.Array, extractor: Extractor, threshold: float) -> Sequence:

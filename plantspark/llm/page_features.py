@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect
+from collections import Counter
 from functools import lru_cache
 
 from plantspark.llm.dom import TEXT, Node
@@ -23,9 +24,17 @@ _HEADER_WORDS = frozenset(("head", "header"))
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-# Where a node lies: in a marked side part, in the marked article, in another part marked as content,
-# outside such parts, and on pages without marks, in or outside the element with the most prose.
-SIDE, ARTICLE, NEAR, OUTSIDE, CORE, UNMARKED = "side", "article", "near", "outside", "core", "unmarked"
+# The zones that a node can lie in.
+SIDE = "side"  # in a part marked as a menu, sidebar or the like
+ARTICLE = "article"  # in the marked part that holds the most prose
+NEAR = "near"  # in another part marked as content
+OUTSIDE = "outside"  # in none of the page's marked parts
+CORE = "core"  # in the element with the most prose, on a page that marks no content
+UNMARKED = "unmarked"  # elsewhere on such a page
+ABOVE = "above"  # on the way from the root to the article or core
+
+# The kinds of feature that carry over from site to site. The others describe details of a layout.
+GENERAL_KINDS = ("zone", "title", "links")
 
 
 @lru_cache(maxsize=4096)
@@ -60,48 +69,50 @@ class Page:
             marks.append(SIDE if is_side else NEAR if article else around)
         return marks
 
-    def _core(self, marks: list[str]) -> int:
+    def _core(self, marks: list[str]) -> int | None:
         """The element that holds the most prose directly, with a bonus for the title and for marks."""
-        held = [0] * len(self.nodes)
+        held: Counter[int] = Counter()
         for index, node in enumerate(self.nodes):
-            if node.tag == TEXT and marks[index] != SIDE:
-                alone = self.prose[node.parent] == self.prose[index]
+            if node.tag == TEXT and marks[index] != SIDE and self.prose[index]:
+                alone = self.prose[node.parent] == self.prose[index] and not self._names_content(node.parent)
                 held[max(self.nodes[node.parent].parent, 0) if alone else node.parent] += self.prose[index]
-        return max(
-            range(len(held)),
-            key=lambda index: (held[index] > 0 and marks[index] == NEAR, held[index] * (1 + 3 * self.titled[index])),
-        )
+        return max(held, key=lambda at: (marks[at] == NEAR, held[at] * (1 + 3 * self.titled[at])), default=None)
+
+    def _names_content(self, index: int) -> bool:
+        return _cues(self.nodes[index].tag, self.nodes[index].names)[1]
 
     def _zones(self) -> list[str]:
         zones = self._marks()
-        index = core = self._core(zones)
-        marked = []
-        while index > 0:
-            if _cues(self.nodes[index].tag, self.nodes[index].names)[1]:
-                marked.append(index)
-            index = self.nodes[index].parent
-        root = max(marked, key=lambda index: self.nodes[index].tag == "article" or self.titled[index], default=core)
         if NEAR not in zones:
             zones = [UNMARKED if zone == OUTSIDE else zone for zone in zones]
-        elif not marked:
+        if (core := self._core(zones)) is None or zones[core] == OUTSIDE:
             return zones
-        inner = zones[root] = ARTICLE if marked else CORE
+        path = [core]
+        while path[-1]:
+            path.append(self.nodes[path[-1]].parent)
+        # One section of an unmarked article stands for the element that holds them all with their title.
+        if not self.titled[core] and len(path) > 2 and any(n.tag == "h1" and n.parent == path[1] for n in self.nodes):
+            core = path[1]
+        marked = filter(self._names_content, path)
+        root = max(marked, key=lambda at: self.nodes[at].tag == "article" or self.titled[at], default=core)
+        for index in path[path.index(root) + 1 :]:
+            zones[index] = ABOVE
+        inner = zones[root] = ARTICLE if zones[root] == NEAR else CORE
         for index in range(root + 1, len(zones)):
             if zones[index] != SIDE and zones[self.nodes[index].parent] == inner:
                 zones[index] = inner
         return zones
 
     def features(self, index: int) -> tuple[tuple, ...]:
-        """The same number of discrete features for every node."""
+        """The same number of discrete features for every node. Each begins with its kind."""
         node, zone, prose = self.nodes[index], self.zones[index], self.prose[index]
         is_text = node.tag == TEXT
         tag = self.nodes[node.parent].tag if is_text else node.tag
-        links = bisect((0.01, 0.5, 0.8), self.linked[index] / max(prose + self.linked[index], 1))
         return (
             ("zone", zone, is_text),
+            ("title", zone == SIDE) if self.titled[index] or tag == "h1" else ("untitled",),
+            ("links", self.linked[index] > 2 * prose),
             ("tag", zone, tag),
-            ("title", zone, self.titled[index] or tag == "h1"),
-            ("links", links),
-            ("length", zone, bisect((1, 30, 100, 300), prose)),
-            ("share", zone, is_text, bisect((0.1, 0.5, 0.9), prose / max(self.prose[0], 1))),
+            ("length", zone, bisect((1, 30, 100), prose)),
+            ("share", zone, bisect((0.1, 0.5), prose / max(self.prose[0], 1))),
         )

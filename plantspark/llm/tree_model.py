@@ -20,6 +20,9 @@ _STATES = 3
 # only boilerplate within boilerplate, and no frame within the article.
 _POSSIBLE = np.array([[0, -np.inf, -np.inf], [0, 0, 0], [0, -np.inf, 0]])
 
+# A boilerplate child says nothing about its parent, so no number of adverts can outvote an article.
+_LEARNED = np.arange(_STATES) != BOILERPLATE
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -63,8 +66,9 @@ class TreeModel:
         return sum_product(forest, self.weights[forest.features].sum(axis=1), self.pairwise)
 
 
-def fit(forest: Forest, states: np.ndarray, feature_count: int, ridge: float = 0.3, steps: int = 200) -> TreeModel:
-    """Maximise the likelihood of the nodes' true `states`, less a `ridge` penalty on all weights."""
+def fit(forest: Forest, states: np.ndarray, ridges: np.ndarray, steps: int = 200) -> TreeModel:
+    """Maximise the likelihood of the nodes' true `states`, less each feature's ridge penalty."""
+    feature_count, ridge = len(ridges), np.append(np.ones(_STATES), ridges)[:, None]
     truth, children = np.eye(_STATES)[states], np.flatnonzero(forest.depths)
     true_edges = truth[forest.parents[children]].T @ truth[children]
 
@@ -75,6 +79,6 @@ def fit(forest: Forest, states: np.ndarray, feature_count: int, ridge: float = 0
         marginals, edges = model(point).infer(forest)
         excess = np.repeat(marginals - truth, forest.features.shape[1], axis=0)
         by_weight = [np.bincount(forest.features.ravel(), column, feature_count) for column in excess.T]
-        return np.vstack([edges - true_edges, np.column_stack(by_weight)]) + ridge * point
+        return np.vstack([(edges - true_edges) * _LEARNED, np.column_stack(by_weight)]) + ridge * point
 
     return model(minimize(gradient, np.zeros((_STATES + feature_count, _STATES)), steps, rate=0.1))
