@@ -13,7 +13,6 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,12 +87,12 @@ def annotate(
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
-    def in_slices(*arrays):
+    def in_slices(*arrays: pa.Array) -> pa.Array:
         parts = (compute(*(array[rows] for array in arrays)) for rows in slices(arrays[0], max_bytes))
         return pa.concat_arrays([_typed(part, arrow_schema).to_struct_array() for part in parts])
 
     # Unless told not to move the call, the optimiser repeats it in every filter on its result.
-    once = F.arrow_udf(in_slices, fields, ArrowUDFType.SCALAR).asNondeterministic()
+    once = F.arrow_udf(in_slices, fields).asNondeterministic()
     result = unused_name()
     computed = df.withColumn(result, once(*inputs))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)

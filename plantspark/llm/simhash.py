@@ -165,7 +165,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     key, wins, copies = document_key(), unused_name(), unused_name()
     rows = near_duplicate_groups(docs, shingle, max_distance).groupBy("group", *key).count()
     best = F.min(F.struct(F.col("doc_id").isNull(), *key, F.col("count").alias(copies)))
-    winners = materialize(rows.groupBy("group").agg(best.alias(wins)).select(f"{wins}.*"))
+    winners = materialize(rows.groupBy("group").agg(best.alias(wins)).select(f"{wins}.*").select(*key, copies))
 
     def rows_of(chosen: Column) -> DataFrame:
         return look_up(docs, winners.where(chosen), key).where(F.col(copies).isNotNull()).drop(copies)

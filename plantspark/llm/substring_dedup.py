@@ -106,19 +106,15 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         text_bytes,
         earlier_only=False,
     )
-    # With the same columns on both sides of the two joins, Spark shuffles the documents only once.
-    others = [docs[i].alias(f"other_{i}") for i, name in enumerate(docs.columns) if name != "text"]
+    # With all columns in use after both joins, Spark shuffles the documents only once.
+    suspected = docs_with(suspects).where(F.col(starts).isNotNull())
+    wanted = [*identified, F.col(starts).alias("starts"), F.col(stops).alias("stops")]
+    names = [*suspected.select(wanted).columns, *(unused_name() for _ in suspected.columns)]
     repeats = matching_stretches(
-        docs_with(suspects)
-        .where(F.col(starts).isNotNull())
-        .select(*identified, F.col(starts).alias("starts"), F.col(stops).alias("stops"), *others),
+        suspected.select(*wanted, "*").toDF(*names),
         partial(_suspect_windows, window=window),
         text_bytes,
         earlier_only=True,
     )
-    return annotate(
-        docs_with(repeats),
-        partial(_cut_windows, window=window),
-        "text string, n_words long, n_removed long",
-        ["text", starts, stops],
-    )
+    cut, schema = partial(_cut_windows, window=window), "text string, n_words long, n_removed long"
+    return annotate(docs_with(repeats), cut, schema, ["text", starts, stops]).drop(starts, stops)
