@@ -18,8 +18,8 @@ from plantspark.sources.layers import Layer
 
 LABEL = "is_anomaly_flag"
 
-# A line has a norm of its own for a state once it has this many readings in it.
-_MIN_READINGS = 30
+# In a line's norm for a state, the norm of all lines weighs as much as this many of its own readings.
+_PRIOR_READINGS = 3
 
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_IN_SIGMAS = 1.349
@@ -55,13 +55,17 @@ def fit_norms(readings: DataFrame, model: Layer, config: PlantConfig = DEFAULT_C
 def with_deviations(readings: DataFrame, model: Layer, config: PlantConfig) -> DataFrame:
     """Add `z_<measurement>`: the signed number of spreads between a value and its saved norm.
 
-    It is 0 in a state that the model has never seen.
+    The norm moves smoothly from that of all lines to the line's own as its readings add up. The
+    deviation is 0 in a state that the model has never seen.
     """
-    established = model.require("line_norms").where(F.col("value_count") >= _MIN_READINGS)
-    center, spread = "coalesce(center_{0}, state_center_{0})", "coalesce(spread_{0}, state_spread_{0})"
+    own_share = f"value_count / (value_count + {_PRIOR_READINGS})"
+    center, spread = (
+        f"(state_{figure} + coalesce({own_share} * ({figure} - state_{figure}), 0))"
+        for figure in ("center_{0}", "spread_{0}")
+    )
     deviation = f"coalesce(try_divide({{0}} - {center}, {spread}), 0) AS z_{{0}}"
     return (
-        readings.join(established, ["line_id", "machine_state"], "left")
+        readings.join(model.require("line_norms"), ["line_id", "machine_state"], "left")
         .join(model.require("state_norms"), "machine_state", "left")
         .selectExpr(*readings.columns, *map(deviation.format, config.measurements))
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantspark.config import RUNNING, TEMPERATURE, VIBRATION
@@ -26,8 +26,8 @@ WEAR_SIGNALS = (VIBRATION, TEMPERATURE)
 # A line's norm is its mean over this many of its latest hours with readings.
 _NORM_HOURS = 7 * 24
 
-# Hours with fewer running readings than this are too noisy to describe a line's condition.
-_MIN_READINGS = 10
+# An hour's rise is shrunk as if this many more readings had shown none, which damps noisy hours.
+_PRIOR_READINGS = 3
 
 _FEATURES = (
     *(f"{signal}_rise" for signal in WEAR_SIGNALS),
@@ -48,14 +48,22 @@ def with_wear_features(hourly_features: DataFrame, readings: DataFrame) -> DataF
             F.count("*").alias("running_readings"),
             F.min("timestamp").alias("running_from"),
             *(F.expr(f"avg({good[s]}) AS {s}") for s in WEAR_SIGNALS),
+            *(F.expr(f"nullif(count({good[s]}), 0) AS {s}_count") for s in WEAR_SIGNALS),
         )
-        .where(F.col("running_readings") >= _MIN_READINGS)
     )
 
     by_time = Window.partitionBy("line_id").orderBy("as_of")
     so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
     recent = by_time.rowsBetween(1 - _NORM_HOURS, 0)
-    latest = {s: F.last(s, ignorenulls=True).over(so_far) for s in WEAR_SIGNALS}
+
+    def latest(value: Column | str) -> Column:
+        return F.last(value, ignorenulls=True).over(so_far)
+
+    def rise(signal: str) -> Column:
+        trust = F.expr(f"{signal}_count / ({signal}_count + {_PRIOR_READINGS})")
+        norm = F.sum(trust * F.col(signal)).over(recent) / F.sum(trust).over(recent)
+        return latest(trust) * (latest(signal) - norm)
+
     # Readings from before the latest failure describe wear that has been repaired since.
     still_applies = (~F.col("just_repaired")).cast("int")
     return (
@@ -65,11 +73,8 @@ def with_wear_features(hourly_features: DataFrame, readings: DataFrame) -> DataF
         .withColumn("just_repaired", F.expr("(hours_since_failure < hours_since_running) IS TRUE"))
         .select(
             *hourly_features.columns,
-            *(
-                (still_applies * (latest[s] - F.avg(s).over(recent))).alias(f"{s}_rise")
-                for s in WEAR_SIGNALS
-            ),
-            (still_applies * latest[VIBRATION]).alias("vibration_level"),
+            *((still_applies * rise(s)).alias(f"{s}_rise") for s in WEAR_SIGNALS),
+            (still_applies * latest(VIBRATION)).alias("vibration_level"),
             "just_repaired",
             F.isnotnull("running_readings").alias("is_running"),
             F.expr("ln(1 + least(hours_since_failure, 24)) AS log_hours_since_failure"),

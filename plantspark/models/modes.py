@@ -20,6 +20,8 @@ _GRID = 0.25
 # Modes are settled once no larger share of the readings lies nearer to another mode's mean.
 _UNSETTLED_SHARE = 0.01
 
+_MAX_STEPS = 100
+
 
 def fit_modes(
     readings: DataFrame, measurements: Sequence[str], model: Layer, count: int = 5, seed: int = 1
@@ -77,25 +79,29 @@ def _nearest(axes: Sequence[str], centres: Centres) -> Column:
 def _settled(points: DataFrame, axes: Sequence[str], centres: Centres, count: int) -> Centres:
     """Carry on with k-means on the readings themselves, for which one step is usually enough.
 
-    A mode that is empty restarts at the reading that is served worst.
+    A mode that is empty restarts at the reading that is served worst. Each scan finds the next
+    means, and also counts the readings that the step before has moved.
     """
-    while True:
-        modes = (
+    before = None
+    for _ in range(_MAX_STEPS):
+        moves = F.col("_nearest.mode_id") != _nearest(axes, before)["mode_id"] if before else F.lit(True)
+        modes = sorted(
             points.withColumn("_nearest", _nearest(axes, centres))
             .groupBy("_nearest.mode_id")
             .agg(
                 F.array(*map(F.avg, axes)).alias("mean"),
                 F.max(F.array("_nearest.distance", *axes)).alias("worst"),
+                F.count("*").alias("readings"),
+                F.count_if(moves).alias("moved"),
             )
             .collect()
         )
-        modes.sort(key=lambda mode: mode.mode_id)
-        centres, means = [centres[mode.mode_id] for mode in modes], [mode.mean for mode in modes]
+        if sum(mode.moved for mode in modes) <= _UNSETTLED_SHARE * sum(mode.readings for mode in modes):
+            return before
+        used = [centres[mode.mode_id] for mode in modes]
         distance, *worst_served = max(mode.worst for mode in modes)
-        if len(centres) < count and distance > 0:
-            centres.append(worst_served)
-            continue
-        moves = _nearest(axes, centres)["mode_id"] != _nearest(axes, means)["mode_id"]
-        if points.select(F.avg(moves.cast("int"))).first()[0] <= _UNSETTLED_SHARE:
-            return centres
-        centres = means
+        if len(used) < count and distance > 0:
+            before, centres = None, [*used, worst_served]
+        else:
+            before, centres = used, [mode.mean for mode in modes]
+    return centres

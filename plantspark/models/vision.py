@@ -31,14 +31,17 @@ _SIGMA_PER_MAD = 1.4826
 
 
 def read_photographs(spark: SparkSession, folder: str) -> DataFrame:
-    """The readable pictures in a folder, each named after its inspection, such as `IN-17.png`."""
-    pictures = spark.read.format("image").option("dropInvalid", True).load(folder)
+    """The pictures in a folder, readable or not, each named after its inspection, such as `IN-17.png`."""
+    pictures = spark.read.format("image").load(folder)
     name = F.regexp_extract("image.origin", r"([^/]+)\.[^./]+$", 1)
     return pictures.select(name.alias("inspection_id"), "image")
 
 
 def describe_mark(image: str) -> Column:
-    """A picture's mark as an array: its area, contrast, length, width and distance from the centre."""
+    """A picture's mark as an array: its area, contrast, length, width and distance from the centre.
+
+    It is null for an unreadable picture.
+    """
 
     def measure(grey: np.ndarray) -> np.ndarray:
         count, height, width = grey.shape
@@ -59,12 +62,13 @@ def describe_mark(image: str) -> Column:
 
     @F.pandas_udf("array<double>")
     def describe(pictures: pd.DataFrame) -> pd.Series:
-        measures = np.empty((len(pictures), 5))
+        measures = {}
         for shape, positions in pictures.groupby(["height", "width", "nChannels"]).indices.items():
-            data = np.frombuffer(b"".join(pictures["data"].iloc[positions]), np.uint8)
-            colours = data.reshape(-1, *shape)[..., :3]
-            measures[positions] = measure(colours.mean(axis=3, dtype=np.float32))
-        return pd.Series(list(measures))
+            if min(shape) > 0:
+                data = np.frombuffer(b"".join(pictures["data"].iloc[positions]), np.uint8)
+                colours = data.reshape(-1, *shape)[..., :3]
+                measures |= zip(positions, measure(colours.mean(axis=3, dtype=np.float32)))
+        return pd.Series(map(measures.get, range(len(pictures))), dtype=object)
 
     return describe(image)
 
@@ -89,7 +93,7 @@ def describe_photographs(photographs: DataFrame, inspections: DataFrame) -> Data
 
 def train(described: DataFrame, model: Layer) -> None:
     """Save a model of what the marks of each recorded category look like."""
-    stages = []
+    described, stages = described.where("mark IS NOT NULL"), []
     if described.select(F.min("recorded_category") < F.max("recorded_category")).first()[0]:
         stages = [
             StringIndexer(inputCol="recorded_category", outputCol="label"),
@@ -99,15 +103,20 @@ def train(described: DataFrame, model: Layer) -> None:
 
 
 def classify(described: DataFrame, model: Layer) -> DataFrame:
-    """Add `seen_category` and its `confidence`. Both are null if there was nothing to tell apart."""
-    category, confidence = F.lit(None).cast("string"), F.lit(None).cast("double")
-    scored = described
-    if stages := PipelineModel.load(_path(model)).stages:
-        indexer, classifier = stages
-        scored = classifier.transform(_with_features(described))
-        category = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(*described.columns, category.alias("seen_category"), confidence.alias("confidence"))
+    """Add `seen_category` and its `confidence`.
+
+    Both are null for an unreadable photograph, and for all if there was nothing to tell apart.
+    """
+    undecided = described.selectExpr("*", "string(NULL) AS seen_category", "double(NULL) AS confidence")
+    if not (stages := PipelineModel.load(_path(model)).stages):
+        return undecided
+    indexer, classifier = stages
+    scored = classifier.transform(_with_features(described.where("mark IS NOT NULL"))).select(
+        *described.columns,
+        F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int")).alias("seen_category"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    )
+    return scored.unionByName(undecided.where("mark IS NULL"))
 
 
 def backtest(photographs: DataFrame, inspections: DataFrame, model: Layer) -> DataFrame:

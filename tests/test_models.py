@@ -180,6 +180,23 @@ def test_anomaly_scores_are_finite_for_steady_sensors_and_new_lines(spark, layer
     assert usual == unseen == 0 < hot == pytest.approx(hot_elsewhere)
 
 
+def test_anomaly_scores_change_smoothly_with_the_number_of_readings(spark, layer):
+    lines = {f"L{count}": count for count in (28, 29, 30, 31)}
+    history = [reading(n, line_id=line) for line, count in lines.items() for n in range(count)]
+    anomalies.fit_norms(feed_table(spark, SENSOR, [*history, reading(0, power_kw=300)]), layer)
+    spikes = feed_table(spark, SENSOR, [reading(99, line_id=line, power_kw=150) for line in lines])
+    scores = np.array(column(anomalies.score(spikes, layer), "score"))
+    assert scores[1:] / scores[:-1] == pytest.approx(1.03, abs=0.02)
+
+
+def test_a_line_that_reports_every_ten_minutes_gets_wear_features(spark):
+    climbing = [reading(minute, vibration_mm_s=2 + minute / 60) for minute in range(0, 600, 10)]
+    hours = table(spark, "line_id string, as_of timestamp_ntz, hours_since_failure double", [("A", at(60 * n), None) for n in range(1, 11)])
+    points = failures.with_wear_features(hours, silver.clean_sensor(feed_table(spark, SENSOR, climbing)))
+    assert all(column(points, "is_running", "as_of"))
+    assert (np.diff(column(points, "vibration_mm_s_rise", "as_of")) > 0).all()
+
+
 def test_failure_features_do_not_change_when_the_future_does(spark):
     def features_until(minute):
         sensed = [reading(m, vibration_mm_s=1 + m / 100) for m in range(0, minute, 3)]
