@@ -8,8 +8,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from plantspark.sources.files import OwnFolder
@@ -58,17 +60,49 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into a shared Parquet table, and read that instead.
+class _LooseTables:
+    """The working tables made outside any scope. Each is removed once no plan refers to it."""
+
+    def __init__(self) -> None:
+        self._references: dict[OwnFolder, JavaObject] = {}
+        self._lock = Lock()
+
+    def track(self, folder: OwnFolder, table: DataFrame) -> None:
+        # Every plan that reads the table holds on to its file index, so the JVM can tell when none is left.
+        index = table._jdf.queryExecution().analyzed().relation().location()
+        with self._lock:
+            self._references[folder] = table.sparkSession._jvm.java.lang.ref.WeakReference(index)
+
+    def sweep(self) -> None:
+        with self._lock:
+            for folder, reference in list(self._references.items()):
+                if reference.refersTo(None):
+                    del self._references[folder]
+                    folder.remove()
+
+
+_loose_tables = _LooseTables()
+
+
+def materialize(df: DataFrame, partition: str | None = None) -> DataFrame:
+    """Compute `df` once into a shared Parquet table, laid out by `partition`, and read that instead.
 
     The result survives the loss of executors and is read column by column. Spark also learns its
     true size. A join with it is then a broadcast if that is under the session's threshold, and
     otherwise a plain shuffle, in which adaptive execution can split a hot key of the other side.
+
+    The table ends with the enclosing `scratch_scope`. Without one, a later call removes it after
+    all DataFrames that read it have been garbage-collected, so keep one while using its RDD.
     """
     spark = df.sparkSession
+    _loose_tables.sweep()
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    loose = None if _scope.get() else OwnFolder(spark, path)
+    df.write.parquet(f"{path}/rows", partitionBy=partition)
+    table = spark.read.schema(df.schema).parquet(f"{path}/rows")
+    if loose:
+        _loose_tables.track(loose, table)
+    return table
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -1,3 +1,5 @@
+import gc
+import time
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -129,6 +131,26 @@ def test_working_tables_live_in_the_shared_folder_until_their_scope_ends(spark,
     assert not file.exists()
 
 
+def test_a_working_table_without_a_scope_ends_with_the_last_plan_that_reads_it(spark, notes):
+    def collect_garbage():
+        gc.collect()
+        time.sleep(0.5)
+        spark._jvm.System.gc()
+        materialize(notes(("b", 2)))
+
+    derived = materialize(notes(("a", 1))).distinct()
+    file = Path(derived.inputFiles()[0].removeprefix("file://"))
+    for _ in range(4):
+        collect_garbage()
+    assert rows(derived) == [("a", 1)]
+
+    del derived
+    for _ in range(20):
+        if file.exists():
+            collect_garbage()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
