@@ -38,3 +38,13 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to have no rows, and so drops from joins and unions."""
     return spark.createDataFrame([], schema).where("false")
+
+
+def aggregate_joined(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy(*keys).agg(...)` for rows that were just joined on some of these keys.
+
+    Spark would reuse the join's partitioning for the grouping, and then could not split a hot key
+    in the join. Grouping by the keys as one struct gives the partial results a shuffle of their own.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", "*").drop("_keys")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.functions.numeric import magnitude_cell
+from plantspark.operators.tables import aggregate_joined
 from plantspark.sources.scratch import materialize
 
 # Lifetimes in one cell are replaced by their mean, which moves the fit by less than 1e-8 of itself.
@@ -44,20 +45,21 @@ def fit_weibull(lifetimes: DataFrame, keys: Sequence[str], min_observed: int = 3
         .where(f"lifetime_count >= {min_observed} AND spread > {_ROUNDING_NOISE}")
     )
     group = [*keys, "longest", "lifetime_count"]
-    histograms = (
+    depths = (
         lifetimes.join(groups, list(keys))
         .withColumn("depth", F.expr("ln(longest / duration)"))
-        .groupBy(*group, magnitude_cell("depth", _RESOLUTION))
-        .agg(
-            F.expr("struct(avg(depth) AS depth, count(*) AS n) AS cell"),
-            F.expr("sum(if(observed, depth, 0)) AS observed_depth"),
-        )
-        .groupBy(*group)
-        .agg(
-            F.expr("sort_array(collect_list(cell)) AS cells"),
-            F.expr("sum(cell.n) AS size"),
-            F.expr("sum(observed_depth) / lifetime_count AS mean_depth"),
-        )
+        .withColumn("_cell", magnitude_cell("depth", _RESOLUTION))
+    )
+    cells = aggregate_joined(
+        depths,
+        [*group, "_cell"],
+        F.expr("struct(avg(depth) AS depth, count(*) AS n) AS cell"),
+        F.expr("sum(if(observed, depth, 0)) AS observed_depth"),
+    )
+    histograms = cells.groupBy(*group).agg(
+        F.expr("sort_array(collect_list(cell)) AS cells"),
+        F.expr("sum(cell.n) AS size"),
+        F.expr("sum(observed_depth) / lifetime_count AS mean_depth"),
     )
 
     # The weighted mean depth lies between 0 and ln(size) / shape, which brackets the solution.

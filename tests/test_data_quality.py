@@ -94,6 +94,25 @@ def test_idle_readings_are_outliers_only_against_pooled_fences(spark):
     assert sensor_statistics.outlier_alerts(readings, by=["machine_state"]).isEmpty()
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_absent_sensor_columns_are_skipped(spark, exact):
+    readings = table(spark, "line_id string, power_kw double", [("A", kw) for kw in (1, 2, 3, 4, 99, None)])
+    found = sensor_statistics.pooled_outliers(readings, exact=exact)
+    assert rows(found.select("sensor", "value_count", "outlier_count")) == [("power_kw", 5, 1)]
+    assert sensor_statistics.pooled_outliers(readings.drop("power_kw"), exact=exact).isEmpty()
+
+
+def test_a_partial_feed_is_scored_on_the_columns_that_it_has(spark):
+    records = [("", float("nan"), None), (None, 1, None)]
+    profile = sensor_statistics.column_profile(table(spark, "line_id string, power_kw double, pressure_bar double", records))
+    assert rows(profile.where("is_present").drop("is_present")) == [
+        ("line_id", 1, None, 33.33),
+        ("power_kw", 1, 0, 33.33),
+        ("pressure_bar", 0, 0, 33.33),
+    ]
+    assert rows(profile.where("NOT is_present").drop("column_name")) == [(False, None, None, 33.33)] * 5
+
+
 def test_outliers_are_counted_exactly_against_estimated_fences(spark, odd_dir):
     values = defined_result(odd_dir, "sensor_values").to_pandas().groupby("sensor")["value"]
     found = approx_iqr_outliers(spark, odd_dir).collect()

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from plantspark.operators import outliers
 from plantspark.queries.catalog import QUERIES
+from plantspark.sources.scratch import materialize
 
 
 @pytest.fixture
@@ -46,3 +48,24 @@ def test_deduplication_and_filling_share_one_shuffle_of_just_the_measurement_in_
     plan = plan_of("throughput_trend")
     assert len(re.findall(r"hashpartitioning\(line_id#\d+, \d+\)", plan)) == 1
     assert "temperature_c" not in plan
+
+
+def test_a_hot_line_is_split_in_the_joins_that_are_grouped_by_line_again(spark, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for limit in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{limit}", "8k")
+    values = session.range(0, 40_000, 1, 8).selectExpr("string(if(id % 4 = 0, id % 400, -1)) AS line", "tan(id) AS value")
+
+    def is_split(df):
+        df.collect()
+        df.explain()
+        return "skew=true" in capsys.readouterr().out
+
+    fences = materialize(values.selectExpr("line", "-1D AS lower_fence", "1D AS upper_fence").distinct())
+    assert is_split(outliers.count_outliers(values, fences, ["line"]))
+
+    passes = []
+    monkeypatch.setattr(outliers, "materialize", lambda df: passes.append(df) or materialize(df))
+    outliers.trim_to_band(values.withColumnRenamed("value", "power"), ["line"], ["power"], "sensor", max_rounds=1)
+    assert is_split(passes[-1])
