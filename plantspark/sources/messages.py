@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +18,33 @@ _ZONED_TIME = rf"^({DATE_TIME})(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))?\z"
 # The epoch milliseconds of the years 1 to 9999.
 _EPOCH_MILLIS = "BETWEEN -62135596800000 AND 253402300799999"
 
+# The parser reports errors in a field of this name, which no gateway uses for a member.
+_ERROR = f"_{uuid4().hex}"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
+
+# The parser refuses numbers of over 1,000 digits even where it skips them. This passes over strings
+# and finds the runs of digits that are longer than any double can tell apart.
+_EXCESS_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(\d{1,330}+)\d*+'
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the members of `payload` as columns, with the time in UTC, and `malformed`.
 
-    Absent and null members are null, and unknown ones are ignored. A message is malformed if it is
-    not one JSON object, a member has another type or its time is unreadable; its members are then
-    all null. Ranges and labels are not checked.
+    Absent and null members are null, a repeated one has its last value, and unknown ones are ignored
+    whatever they hold. A message is malformed if it is not one JSON object, a member has another type
+    or its time is unreadable; its members are then all null. Ranges and labels are not checked.
     """
+    shortened = F.regexp_replace("payload", _EXCESS_DIGITS, "$1$2")
+    text = F.when(F.octet_length("payload") > 1000, shortened).otherwise(F.col("payload"))
+    members = feeds.schema_text({**dict.fromkeys(MEMBERS, "variant"), _ERROR: "string"})
+    parsed = messages.withColumn("_text", text).withColumn("_json", F.from_json("_text", members, _STRICT_JSON))
     # The parser stops after the first value. Reaching a marker placed behind the payload proves
     # that nothing else follows that value.
     marker = "string(xxhash64(payload))"
-    parsed = messages.withColumn("_json", F.expr(f"try_parse_json('[' || payload || ',' || {marker} || ']')"))
-    one_object = rf"payload RLIKE r'^\s*\{{' AND try_variant_get(_json, '$[1]', 'string') = {marker}"
+    one_object = rf"""payload RLIKE r'^\s*\{{' AND _json.{_ERROR} IS NULL
+                      AND get_json_object('[' || _text || ',' || {marker} || ']', '$[1]') = {marker}"""
 
-    kinds = {f"_kind_{c}": F.expr(f"schema_of_variant({_member(c, 'variant')})") for c in MEMBERS}
+    kinds = {f"_kind_{c}": F.schema_of_variant(f"_json.{c}") for c in MEMBERS}
     readable = " AND ".join(f"({c} IS NOT NULL OR coalesce(_kind_{c}, 'VOID') = 'VOID')" for c in MEMBERS)
     return (
         parsed.withColumns(kinds)
@@ -43,7 +57,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def _member(name: str, kind: str) -> str:
-    return f"try_variant_get(_json, '$[0].{name}', '{kind}')"
+    return f"try_variant_get(_json.{name}, '$', '{kind}')"
 
 
 def _typed(name: str) -> str:

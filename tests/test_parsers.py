@@ -7,6 +7,7 @@ from plantspark.jobs.ingest import ingest_logger_lines, ingest_messages
 from plantspark.sources.feeds import LOGGER_LINES, MESSAGES, SENSOR
 from plantspark.sources.logger_lines import parse_logger_lines
 from plantspark.sources.messages import MEMBERS, parse_messages
+from plantspark.streaming import MessageIngest
 from tests.tables import at, feed_table, rows
 
 MALFORMED = "malformed"
@@ -126,6 +127,22 @@ def test_a_payload_must_be_exactly_one_object(spark):
     assert outcomes(parsed, "message_seq", ["line_id"] * len(cases), MEMBERS) == list(cases.values())
 
 
+def test_other_members_are_ignored_whatever_they_hold(spark, layer, tmp_path):
+    digits = "7" * 1200
+    cases = {
+        '{"line_id": "A", "power_kw": 1, "x": 1, "x": 2}': "A",
+        '{"line_id": "A", "meta": {"k": 1, "k": 2}, "_corrupt_record": "x"}': "A",
+        f'{{"x": {digits}, "y": -0.{digits}, "line_id": "\\"{digits}"}}': f'"{digits}',
+        '{"line_id": "A", "line_id": "B"}': "B",
+        '{"line_id": {"k": 1, "k": 2}}': MALFORMED,
+        '{"line_id": "A", "x": [1, }': MALFORMED,
+    }
+    messages = messages_table(spark, cases)
+    assert outcomes(parse_messages(messages), "message_seq", ["line_id"] * len(cases), MEMBERS) == list(cases.values())
+    streamed = MessageIngest(layer).replay(str(tmp_path / "inbox"), [messages])
+    assert rows(streamed.select("message_seq", "line_id")) == list(enumerate(cases.values()))[:4]
+
+
 def test_redelivered_messages_count_once_in_either_table(spark, layer):
     messages = messages_table(spark, ["{}", "{"])
     ingest_messages(messages.union(messages), layer)
