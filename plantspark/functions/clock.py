@@ -19,6 +19,25 @@ DAY = 24 * HOUR
 # A midnight before every real time, so that dividing by a period always rounds down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
+# An ISO 8601 date, optionally with a time of day and then a zone. The groups are the local time,
+# and the hours and minutes of the offset. Spark's cast alone would accept far more.
+_LOCAL_TIME = r"(?:(?!0000)\d{4}|[+-]\d{4,6})-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?"
+_ZONED_TIME = rf"^ *({_LOCAL_TIME})(?<!-\d\d)(?:Z|([+-](?:[01]\d|2[0-3]))(?::?([0-5]\d))?) *\z"
+
+
+def parse_time(name: str) -> Column:
+    """ISO text as a UTC time, which is what it means without a zone. Any other text gives null."""
+    local, hours, minutes = (f"nullif(regexp_extract(`{name}`, r'{_ZONED_TIME}', {n}), '')" for n in (1, 2, 3))
+    offset = f"CAST(coalesce({hours}, '0') || ':' || coalesce({minutes}, '0') AS INTERVAL HOUR TO MINUTE)"
+    return F.expr(rf"""
+        CASE WHEN `{name}` RLIKE r'^ *{_LOCAL_TIME} *\z' THEN try_cast(`{name}` AS TIMESTAMP_NTZ)
+             ELSE try_cast({local} AS TIMESTAMP_NTZ) - {offset} END""")
+
+
+def to_utc(name: str) -> Column:
+    """An instant, which Spark shows in the session's zone, as a zone-less UTC time."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * unix_micros(`{name}`)")
+
 
 def seconds(count: int) -> Column:
     """An interval that can be added to a time."""

@@ -11,8 +11,9 @@ from plantspark.config import DEFAULT_CONFIG, THROUGHPUT
 from plantspark.plans import gold, silver
 from plantspark.plans.data_quality import score_domains
 from plantspark.sources import feeds
-from plantspark.sources.feeds import Feed, read_feed
+from plantspark.sources.feeds import Feed, parse_times
 from plantspark.sources.layers import Lake
+from plantspark.sources.parquet_feeds import read_parquet
 from plantspark.sources.scratch import scratch_path
 
 
@@ -29,7 +30,8 @@ class Plant:
         return Lake(self.spark, scratch_path(self.spark, "lake"))
 
     def raw(self, feed: Feed) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, feed)
+        records = read_parquet(self.spark, f"{self.data_dir}/{feed.name}.parquet", feed)
+        return parse_times(records.select(*feed.all_columns), feed)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {feed.domain: self.raw(feed) for feed in feeds.FEEDS}

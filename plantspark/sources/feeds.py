@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.config import SENSOR_RANGES
+from plantspark.functions.clock import parse_time, to_utc
 from plantspark.functions.numeric import nan_to_null
 
 # A row's place in the arrival order of its feed: unique, never null, with gaps.
@@ -45,6 +46,11 @@ class Feed:
     def columns_of(self, *types: str) -> list[str]:
         return [name for name, kind in self.columns.items() if kind in types]
 
+    def check_columns(self, found: Collection[str], source: object) -> None:
+        """Fail if a source lacks any documented column, which Spark would read as all null."""
+        if missing := [name for name in self.columns if name not in found]:
+            raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+
 
 def schema_text(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -163,13 +169,8 @@ MESSAGES = Feed(
 )
 
 
-def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """The feed's Parquet table in `folder`."""
-    return spark.read.schema(feed.schema).parquet(f"{folder}/{feed.name}.parquet")
-
-
 def parse_times(df: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
-    """Give those of the feed's times that are still text their type.
+    """Give the feed's times their types, in UTC, where they are still text or have a zone.
 
     Missing times stay missing. Malformed time text fails the job, or becomes null unless `strict`.
     """
@@ -177,14 +178,27 @@ def parse_times(df: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
     for name, actual in df.dtypes:
         declared = feed.columns.get(name)
         if declared in TIME_TYPES and actual != declared:
-            value = F.col(name)
-            parsed[name] = value.try_cast(declared)
+            value, convert = F.col(name), {"string": parse_time, "timestamp": to_utc}.get(actual, F.col)
+            parsed[name] = convert(name).cast(declared)
             if strict and actual == "string":
                 error = F.raise_error(F.concat(F.lit(f"malformed {feed.name}.{name}: "), value))
                 parsed[name] = F.coalesce(parsed[name], F.when(~value.isin(*MISSING_TOKENS), error))
     return df.withColumns(parsed) if parsed else df
 
 
+def require_arrival(df: DataFrame, feed: Feed) -> DataFrame:
+    """Fail the job on a row without `ingest_seq`, if the feed needs one.
+
+    Merges and streams compare it across deliveries, so they cannot derive it from any one of them.
+    """
+    if not feed.sequenced:
+        return df
+    complaint = f"every row of {feed.name} needs {ARRIVAL}, a unique number in order of arrival"
+    if ARRIVAL not in df.columns:
+        raise ValueError(complaint)
+    return df.withColumn(ARRIVAL, F.coalesce(ARRIVAL, F.raise_error(complaint)))
+
+
 def conform(df: DataFrame, feed: Feed) -> DataFrame:
     """A raw or bronze table with its times parsed, and with null for NaN."""
     doubles = {name: nan_to_null(name) for name, kind in df.dtypes if kind == "double"}

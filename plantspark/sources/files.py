@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
+def escape_pattern(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     storage, location = _resolve(spark, path)
     stream = storage.open(location)

@@ -10,13 +10,17 @@ from plantspark.operators.tables import empty_table
 from plantspark.sources import files
 from plantspark.sources.store import TableStore
 
+# Marks a table as out of service. Writing the table again removes it with the old files.
+_RETIRED = "_RETIRED"
+
 
 @dataclass(frozen=True)
 class Layer:
     """One folder of tables.
 
     Batch jobs save a table as plain Parquet in `<name>.parquet`. Incremental and streaming jobs
-    keep theirs in the store `<name>`. `read` serves either, and a name cannot be used for both.
+    keep theirs in the store `<name>`, and the scheduled job keeps all in one store, the folder
+    itself. `read` serves any of these, and a name cannot be used in two ways.
     """
 
     spark: SparkSession
@@ -28,8 +32,16 @@ class Layer:
     def store(self, name: str) -> TableStore:
         if files.exists(self.spark, self.path(name)):
             raise FileExistsError(f"{name} in {self.folder} is rebuilt by a batch job")
+        if name in TableStore(self.spark, self.folder):
+            raise FileExistsError(f"{name} in {self.folder} is kept by the scheduled job")
         return TableStore(self.spark, f"{self.folder}/{name}")
 
+    def shared_store(self) -> TableStore:
+        """One store for all the layer's tables, which then change together."""
+        if taken := files.matching(self.spark, f"{self.folder}/{{*.parquet,*/_commits}}"):
+            raise FileExistsError(f"{taken[0]} belongs to another kind of job")
+        return TableStore(self.spark, self.folder)
+
     def write(self, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
         """Replace a table, and return it as saved.
 
@@ -49,12 +61,20 @@ class Layer:
         # A partitioned write of no rows leaves no file to tell readers the columns.
         return self.write(name, empty_table(self.spark, df.schema)) if saved.isEmpty() else saved
 
+    def retire(self, name: str) -> None:
+        """Stop serving a batch table that the latest run did not rebuild. Its files stay."""
+        if files.exists(self.spark, self.path(name)):
+            files.write_text(self.spark, f"{self.path(name)}/{_RETIRED}", "The latest run had no input for this table.")
+
     def read(self, name: str) -> DataFrame | None:
-        """A saved table, or None if it is absent or its write never finished."""
-        if files.is_complete(self.spark, self.path(name)):
-            return self.spark.read.parquet(self.path(name))
-        store = TableStore(self.spark, f"{self.folder}/{name}")
-        return store.read(name) if name in store else None
+        """A saved table, or None if it is absent or retired, or its write never finished."""
+        path = self.path(name)
+        if files.is_complete(self.spark, path):
+            return None if files.exists(self.spark, f"{path}/{_RETIRED}") else self.spark.read.parquet(path)
+        for folder in (f"{self.folder}/{name}", self.folder):
+            if name in (store := TableStore(self.spark, folder)):
+                return store.read(name)
+        return None
 
     def require(self, name: str) -> DataFrame:
         """A saved table that has to be there."""

@@ -92,9 +92,13 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def position(self, source: str) -> int:
+        """The latest position that a commit has recorded for a source, or -1."""
+        return self._manifest["applied"].get(source, -1)
+
     def has_applied(self, source: str, position: int = 0) -> bool:
         """Whether a commit has recorded this load, or this position in a stream."""
-        return self._manifest["applied"].get(source, -1) >= position
+        return self.position(source) >= position
 
     def read(
         self, name: str, like: DataFrame | None = None, partitions: Partitions | None = None

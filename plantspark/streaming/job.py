@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
-from plantspark.sources.feeds import Feed
+from plantspark.sources.feeds import Feed, require_arrival
 from plantspark.sources.layers import Layer
 from plantspark.sources.store import Table
 
@@ -55,7 +55,7 @@ class StreamJob(ABC):
         """Process one stream per feed at an interval such as "30 seconds", or until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.transform(*streams)
+            self.transform(*map(require_arrival, streams, self.feeds))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._commit_once)
             .option("checkpointLocation", f"{self.store.folder}/_checkpoint")

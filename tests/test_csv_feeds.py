@@ -1,16 +1,17 @@
 """Reading and writing raw CSV. The corrupted records here are made up for the tests."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
+from plantspark.plans.bronze import with_load_metadata
 from plantspark.sources.csv_feeds import UNPARSED, CsvOptions, read_csv, write_csv
-from plantspark.sources.feeds import MACHINE_STATE, MAINTENANCE, Feed, parse_times
-from tests.tables import column, feed_table, rows
+from plantspark.sources.feeds import ERP, MACHINE_STATE, MAINTENANCE, Feed, parse_times
+from tests.tables import at, column, feed_table, rows, table
 
 GAUGE = Feed(
     "gauge",
@@ -86,7 +87,7 @@ def test_malformed_times_fail_unless_parsing_is_lenient(load):
         parse_times(loaded, GAUGE).collect()
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("multiline", [True, False, None])
 def test_arrival_order_follows_files_and_lines_across_splits(spark, tmp_path, multiline):
     folder = tmp_path / "state log.csv"
     folder.mkdir()
@@ -101,3 +102,47 @@ def test_arrival_order_follows_files_and_lines_across_splits(spark, tmp_path, mu
     loaded = read_csv(session, str(folder), MACHINE_STATE, CsvOptions(multiline))
     assert column(loaded, "event_id") == names
     assert loaded.select("ingest_seq").dropna().distinct().count() == len(names)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "2026-01-05 garbage",
+        "2026",
+        "2026-01",
+        "2026-01-05 1",
+        "2026-01-05 08:00:00 PST",
+        "2026-02-30",
+        "2026-01-05-05",
+        "2026-01-05 08:00:00+25:00",
+    ],
+)
+def test_cut_off_and_padded_times_fail(spark, text):
+    for feed, name in ((GAUGE, "at"), (ERP, "order_date")):
+        with pytest.raises(SparkRuntimeException, match=f"malformed {feed.name}.{name}"):
+            parse_times(table(spark, f"{name} string", [(text,)]), feed).collect()
+
+
+def test_times_with_a_zone_become_utc(sessions):
+    spark = sessions["blocks"]
+    texts = ["2026-01-05T13:30:00+05:30", "2026-01-05T08:00:00.0Z", "2026-01-04 23:00-09", "2026-01-05 07:30:00-0030"]
+    assert rows(parse_times(table(spark, "at string", zip(texts)), GAUGE).distinct()) == [(at(480),)]
+    assert rows(parse_times(table(spark, "order_date string", zip(texts)), ERP).distinct()) == [(date(2026, 1, 5),)]
+    assert rows(parse_times(spark.sql("SELECT TIMESTAMP '2026-01-05 08:00:00Z' AS at"), GAUGE)) == [(at(480),)]
+
+
+@pytest.mark.parametrize(("name", "splits"), [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_a_large_file_gets_many_tasks_unless_a_record_spans_lines(spark, tmp_path, name, splits):
+    (tmp_path / "g.csv").write_text("at,name,count,level\n" + "".join(f",{name},{n},\n" for n in range(900)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    loaded = read_csv(session, str(tmp_path / "g.csv"), GAUGE)
+    assert (loaded.selectExpr("spark_partition_id()").distinct().count() > 3) == splits
+    assert column(loaded, "count") == list(range(900))
+    assert set(column(loaded, "name")) == {name[1:-1].replace('""', '"')}
+
+
+def test_different_unreadable_values_have_different_hashes(load):
+    loaded = load("at,name,count,level\n,a,1,high\n,a,1,low\n,a,1,\n,a,1,NA\n,a,1,high\n")
+    hashes = column(with_load_metadata(loaded, GAUGE, "gauges.csv", at(0)), "_row_hash")
+    assert list(map(hashes.index, hashes)) == [0, 1, 2, 2, 0]

@@ -3,6 +3,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -18,7 +19,7 @@ from plantspark.queries.batch_jobs import bronze_load, quality_scores
 from plantspark.sources.feeds import ERP, FEEDS, MAINTENANCE, SENSOR, TIME_TYPES
 from plantspark.sources.layers import Lake
 from tests.comparison import assert_same_rows, defined_result
-from tests.tables import at, rows
+from tests.tables import arrow_table, at, column, reading, rows
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,26 @@ def test_malformed_time_text_lands_in_bronze_and_fails_in_silver(spark, tmp_path
 def test_a_folder_without_feeds_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_medallion(spark, str(tmp_path), str(tmp_path / "output"))
+
+
+def test_a_rerun_without_a_feed_takes_its_tables_out_of_service(plant, tmp_path):
+    spark, lake = plant.spark, Lake(plant.spark, str(tmp_path / "output"))
+    for feed, is_served in ((ERP, True), (MAINTENANCE, False), (ERP, True)):
+        export_feeds(spark, {feed.domain: plant.raw(feed)}, str(tmp_path / feed.name))
+        run_medallion(spark, str(tmp_path / feed.name), lake.folder)
+        assert KpiBundle(spark, lake.gold.folder, lake.silver.folder).production.isEmpty() != is_served
+        assert (lake.silver.read(ERP.domain) is not None) == is_served
+
+
+def test_parquet_feeds_are_numbered_by_file_name_and_row(spark, tmp_path):
+    folder = tmp_path / "sensor_readings.parquet"
+    folder.mkdir()
+    for name, minutes in (("b b.parquet", [1, 1, 0] * 50), ("a.parquet", [2, 0, 0])):
+        records = [reading(minute, power_kw=len(name) + place) for place, minute in enumerate(minutes)]
+        pq.write_table(arrow_table(SENSOR.columns, records), folder / name, row_group_size=2)
+    silver = run_medallion(spark, str(tmp_path), str(tmp_path / "output")).silver["sensor"]
+    assert column(silver, "power_kw", "timestamp") == [10, 11, 9]
+
+    pq.write_table(arrow_table({"order_id": "string"}, []), tmp_path / "erp_production_orders.parquet")
+    with pytest.raises(ValueError, match="lacks the columns line_id"):
+        run_medallion(spark, str(tmp_path), str(tmp_path / "output"))
