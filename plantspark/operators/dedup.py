@@ -22,14 +22,17 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataF
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def first_per_instant(df: DataFrame, keys: Sequence[str], time: str, arrival: str) -> Timeline:
+def first_per_instant(
+    df: DataFrame, keys: Sequence[str], time: str, arrival: str, crowded: bool | None = None
+) -> Timeline:
     """`keep_first` per key and time, neither null, as a timeline in blocks of clock hours.
 
-    Further ordered steps then share its one shuffle and sort.
+    Further ordered steps then share its one shuffle and sort. A caller who knows whether some hour
+    is `crowded` saves the count.
     """
     without_copies = partial(keep_first, keys=[time, *keys], order=arrival)
     hour = period_index(time, HOUR)
-    return without_ties(Timeline.in_blocks(df, keys, [time, arrival], hour, without_copies))
+    return without_ties(Timeline.in_blocks(df, keys, [time, arrival], hour, without_copies, crowded))
 
 
 def without_ties(timeline: Timeline) -> Timeline:
@@ -41,7 +44,6 @@ def without_ties(timeline: Timeline) -> Timeline:
     )
 
 
-def rows_dropped(before: DataFrame, after: DataFrame) -> Column:
-    """A constant column: how many more rows `before` has than `after`."""
-    signs = before.selectExpr("1 AS sign").unionByName(after.selectExpr("-1 AS sign"))
-    return signs.select(F.sum("sign")).scalar()
+def repeat_count(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A constant column: how many rows `keep_first` drops. It reads only the keys, and sorts nothing."""
+    return df.groupBy(*keys).count().select(F.sum(F.col("count") - 1)).scalar()

@@ -7,17 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantspark.functions.clock import HOUR, period_index
 from plantspark.functions.flags import present
 from plantspark.operators.dedup import first_per_instant, without_ties
 from plantspark.operators.quantiles import exact_quantiles, melt
-from plantspark.operators.tables import empty_table
-from plantspark.operators.timeline import BLOCK, Timeline, groups_over
+from plantspark.operators.tables import aggregate_joined, empty_table
+from plantspark.operators.timeline import BLOCK, Timeline, single_out
 from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS
 from plantspark.sources.scratch import materialize
 
-# Up to this many large keys are singled out. If there are more, all keys are treated as large.
-_MAX_SINGLED_OUT = 1000
-
 
 def filled(column: str) -> str:
     """The name under which `fill_gaps` returns a column's filled values."""
@@ -44,43 +42,39 @@ def fill_gaps(
     def whole(rows: DataFrame) -> DataFrame:
         return _fill_whole_keys(Timeline(rows, keys, [time, arrival], split=False), columns, median)
 
+    sizes = materialize(
+        df.groupBy(*keys, period_index(time, HOUR))
+        .count()
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("_rows"), F.max("count").alias("_peak"))
+    )
+    limit = MAX_KEY_ROWS.of(df.sparkSession)
+    is_large = single_out(sizes.where(F.col("_rows") > limit), keys)
+    if is_large is False:
+        return whole(df)
+    smallest, largest, peak = sizes.select(F.min("_rows"), F.max("_rows"), F.max("_peak")).first()
+
     def in_blocks(rows: DataFrame) -> DataFrame:
-        return _fill_blocks(first_per_instant(rows, keys, time, arrival), columns, median)
+        timeline = first_per_instant(rows, keys, time, arrival, crowded=peak > MAX_BLOCK_ROWS.of(df.sparkSession))
+        return _fill_blocks(timeline, columns, median, largest)
 
-    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
-    large = groups_over(df, keys, MAX_KEY_ROWS).selectExpr(key).take(_MAX_SINGLED_OUT + 1)
-    if not large:
-        return whole(df)
-    if len(large) > _MAX_SINGLED_OUT:
+    if is_large is True or smallest > limit:
         return in_blocks(df)
-    is_large = F.expr(f"{key} IN ({', '.join(str(row[0]) for row in large)})")
     return whole(df.where(~is_large)).unionByName(in_blocks(df.where(is_large)))
 
 
-def wanted_medians(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Exact medians per key, of just those columns that are true in the key's row of `wanted`.
+def medians(values: DataFrame, keys: Sequence[str], columns: Sequence[str], most_values: int) -> DataFrame:
+    """Exact medians per key and column, from rows with a `column_name`, a `value` and its `count`.
 
-    `wanted` also has each key's `row_count`, which decides whether one task can take its median.
+    No key has more than `most_values` of them, which decides whether one task can take its median.
     """
-    flags = materialize(
-        wanted.where(" OR ".join(f"`{c}`" for c in columns)).selectExpr(
-            *keys, "row_count AS _row_count", *(f"`{c}` AS `_wanted_{c}`" for c in columns)
-        )
-    )
-    masked = rows.join(flags, list(keys)).selectExpr(
-        *keys, *(f"if(`_wanted_{c}`, `{c}`, NULL) AS `{c}`" for c in columns)
-    )
-    largest = flags.select("_row_count").orderBy(F.desc("_row_count")).first()
-    if largest is None:
-        return empty_table(rows.sparkSession, masked.schema)
-    if largest[0] <= MAX_BLOCK_ROWS.of(rows.sparkSession):
-        return masked.groupBy(*keys).agg(*(F.median(c).alias(c) for c in columns))
-    values = melt(masked, keys, columns, "_column")
-    medians = exact_quantiles(values, [*keys, "_column"], {"median": 0.5})
-    return medians.groupBy(*keys).agg(
-        *(F.expr(f"max(if(_column = '{c}', median, NULL)) AS `{c}`") for c in columns)
+    groups = [*keys, "column_name"]
+    if most_values <= MAX_BLOCK_ROWS.of(values.sparkSession):
+        found = aggregate_joined(values, groups, F.expr("percentile(value, 0.5, count) AS median"))
+    else:
+        found = exact_quantiles(values, groups, {"median": 0.5}, "count")
+    return found.groupBy(*keys).agg(
+        *(F.expr(f"max(if(column_name = '{c}', median, NULL)) AS `{c}`") for c in columns)
     )
 
 
@@ -100,37 +94,47 @@ def _fill_whole_keys(timeline: Timeline, columns: Sequence[str], median: bool) -
     return without_ties(timeline.with_columns(openings)).rows.withColumns(fills).drop(*openings)
 
 
-def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool) -> DataFrame:
+def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool, most_rows: int) -> DataFrame:
     """Fill within each block, and then the gaps with which blocks open, from their seeds."""
-    time = timeline.order[0]
-    closes = {"_closes": F.isnull(F.lead(time).over(timeline.window))}
-    # Saving a filled value only where it differs from the original halves the working table.
-    patches = {
-        filled(c): F.when(F.isnull(c), latest)
-        for c, latest in _latest_values(timeline, columns).items()
-    }
-    rows = materialize(timeline.rows.withColumns(closes | patches)).withColumns(
-        {filled(c): F.coalesce(c, filled(c)) for c in columns}
+    keys, time = list(timeline.keys), timeline.order[0]
+    local = timeline.rows.withColumns({filled(c): last for c, last in _latest_values(timeline, columns).items()})
+    # Saving a filled value only where it differs from the original halves the working table. The few
+    # rows that wait for a seed get files of their own, so that the others are not shuffled again.
+    patches = {filled(c): F.when(F.isnull(c), F.col(filled(c))) for c in columns}
+    rows = materialize(local.withColumns({"_waits": ~present(*map(filled, columns)), **patches}), "_waits")
+
+    blocks = materialize(
+        rows.groupBy(*timeline.partition).agg(
+            *(F.expr(f"max_by(`{c}`, if(`{c}` IS NULL, NULL, `{time}`)) AS `_closing_{c}`") for c in columns),
+            *(F.min_by(F.isnull(c), time).alias(f"_gap_{c}") for c in columns),
+        )
     )
-
-    keys, frame = list(timeline.keys), timeline.earlier_blocks
-    seeds = {f"_seed_{c}": F.last(filled(c), ignorenulls=True).over(frame) for c in columns}
-    block_seeds = rows.where("_closes").withColumns(seeds).select(*timeline.partition, *seeds)
+    frame = timeline.earlier_blocks
+    seeds = {f"_seed_{c}": F.last(f"_closing_{c}", ignorenulls=True).over(frame) for c in columns}
+    block_seeds = blocks.withColumns(seeds).where(" OR ".join(f"`_gap_{c}`" for c in columns))
     if median:
-        opens_with_gap = rows.groupBy(*keys).agg(
-            F.count("*").alias("row_count"), *(F.min_by(F.isnull(c), time).alias(c) for c in columns)
-        )
-        block_seeds = (
-            block_seeds.join(wanted_medians(rows, opens_with_gap, keys, columns), keys, "left")
-            .withColumns({f"_seed_{c}": F.coalesce(f"_seed_{c}", c) for c in columns})
-            .drop(*columns)
+        openings = blocks.groupBy(*keys).agg(*(F.min_by(f"_gap_{c}", BLOCK).alias(f"_gap_{c}") for c in columns))
+        fallbacks = _opening_medians(rows, openings, keys, columns, most_rows)
+        block_seeds = block_seeds.join(fallbacks, keys, "left").withColumns(
+            {f"_seed_{c}": F.coalesce(f"_seed_{c}", c) for c in columns}
         )
 
-    complete = present(*map(filled, columns))
+    rows = rows.withColumns({filled(c): F.coalesce(c, filled(c)) for c in columns})
     seeded = (
-        rows.where(~complete)
-        .join(materialize(block_seeds), timeline.partition, "left")
+        rows.where("_waits")
+        .join(materialize(block_seeds.select(*timeline.partition, *seeds)), timeline.partition, "left")
         .withColumns({filled(c): F.coalesce(filled(c), f"_seed_{c}") for c in columns})
         .drop(*seeds)
     )
-    return rows.where(complete).unionByName(seeded).drop(BLOCK, *closes)
+    return rows.where("NOT _waits").unionByName(seeded).drop(BLOCK, "_waits")
+
+
+def _opening_medians(
+    rows: DataFrame, openings: DataFrame, keys: list[str], columns: Sequence[str], most_rows: int
+) -> DataFrame:
+    """The medians of just those keys and columns that open with a gap."""
+    wanted = materialize(openings.where(" OR ".join(f"`_gap_{c}`" for c in columns)))
+    masked = rows.join(wanted, keys).selectExpr(*keys, *(f"if(`_gap_{c}`, `{c}`, NULL) AS `{c}`" for c in columns))
+    if wanted.isEmpty():
+        return empty_table(rows.sparkSession, masked.schema)
+    return medians(melt(masked, keys, columns, "column_name").withColumn("count", F.lit(1)), keys, columns, most_rows)

@@ -26,17 +26,18 @@ def melt(df: DataFrame, ids: Sequence[str], columns: Sequence[str], label: str)
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
+    values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], count: str | None = None
 ) -> DataFrame:
     """Per group: `value_count` and one linearly interpolated quantile per entry of `fractions`.
 
-    `values` has non-null keys and a non-null `value`. It is read at least twice.
+    `values` has non-null keys and a non-null `value`. It is read at least twice. `count` may name a
+    column that tells how often each row's value occurs.
     """
     limit = MAX_BLOCK_ROWS.of(values.sparkSession)
     positions = {name: f"((value_count - 1) * {float(p)}D)" for name, p in fractions.items()}
     ranks = [f"{edge}({at})" for at in positions.values() for edge in ("floor", "ceil")]
 
-    candidates, parent = values.select(*keys, "value"), []
+    candidates, parent = values.selectExpr(*keys, "value", f"{count or 1} AS _count"), []
     for resolution in _RESOLUTIONS:
         celled = candidates.withColumn("cell", magnitude_cell("value", resolution))
         cells = materialize(
@@ -99,7 +100,7 @@ def _ranked(rows: DataFrame, keys: Sequence[str], parent: Sequence[str], by: str
     With `parent` columns, `rows` are only those of some coarser cells, whose place is known.
     """
     counted = rows.groupBy(*keys, *parent, by).agg(
-        F.count("*").alias("size"), F.expr("min(value) < max(value) AS varied")
+        F.sum("_count").alias("size"), F.expr("min(value) < max(value) AS varied")
     )
     counted = counted.repartition(*keys)
     group = Window.partitionBy(*keys, *parent)

@@ -8,8 +8,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantspark.functions import moments
-from plantspark.functions.clock import HOUR, period_index
-from plantspark.operators.timeline import Scan, Timeline
+from plantspark.functions.clock import HOUR, period_index, period_start
+from plantspark.operators.tables import stack
+from plantspark.operators.timeline import Latest, Scan, Timeline, single_out
+from plantspark.session import MAX_BLOCK_ROWS
+from plantspark.sources.scratch import materialize
+
+# A task takes a stretch of a key's time that is this many times the longest span.
+_SPANS_PER_STRETCH = 8
 
 
 class Moments(Scan):
@@ -38,48 +44,66 @@ def rolling_moments(
 ) -> DataFrame:
     """Per row, one summary of `value` over (time - hours, time] for each named span of hours.
 
-    Each key has a time at most once. `df` is read three times.
+    Each key has a time at most once. `df` is read twice.
 
     A sliding frame would aggregate every row once for each window that holds it. Instead, a window
     is put together from the tail of the clock hour in which it opens, the whole hours after that,
     and the head of the current hour. Heads and tails are running aggregates within one hour. To
-    bring tails to the rows that need them, each row is also sent to the time at which it expires.
-    """
-    hour = period_index(time, HOUR).alias("_hour")
-    block = ["_hour", *keys]
-
-    longer = {name: hours for name, hours in spans.items() if hours > 1}
-    hourly = df.groupBy(hour, *keys).agg(moments.summarise(value).alias("_summary"))
-    whole_hours = hourly.select(
-        *block,
-        *(
-            moments.merge_over("_summary", trailing_hours(keys, "_hour", hours - 1, 1)).alias(
-                f"_whole_{name}"
-            )
-            for name, hours in longer.items()
-        ),
-    )
+    bring tails to the rows that need them, each row also leaves a mark where it expires.
 
-    def with_whole_hours(marks: DataFrame) -> DataFrame:
-        rows = marks.where("_age = 0").join(whole_hours, block, "left")
-        return rows.withColumns({name: moments.merge(name, f"_whole_{name}") for name in longer})
-
-    ages = F.explode(F.lit(sorted({0, *spans.values()}))).alias("_age")
-    marks = (
-        df.select(*keys, time, value, hour, ages)
-        .withColumn(time, F.expr(f"`{time}` + INTERVAL '1' HOUR * _age"))
-        .withColumns({"_hour": F.expr("_hour + _age"), "_is_row": F.expr("_age = 0")})
+    Rows are shuffled in stretches of several days, and the marks are made after that, so only rows
+    near the end of a stretch travel twice. A key too busy for that has stretches of one hour.
+    """
+    hour, block = period_index(time, HOUR).alias("_hour"), ["_hour", *keys]
+    ages, limit = sorted({0, *spans.values()}), MAX_BLOCK_ROWS.of(df.sparkSession)
+    hourly = materialize(
+        df.groupBy(hour, *keys).agg(
+            moments.summarise(value).alias("_summary"), (F.count("*") * len(ages)).alias("_marks")
+        )
     )
-    tails = {
-        name: Moments(F.expr(f"if(_age = {hours}, `{value}`, NULL)")) for name, hours in spans.items()
+    whole = {
+        f"_whole_{name}": moments.merge_over("_summary", trailing_hours(keys, "_hour", hours - 1, 1))
+        for name, hours in spans.items()
+        if hours > 1
     }
+    # The summaries of the whole hours before an hour lead its rows, as one more mark.
+    leads = hourly.withColumns(whole).select(*block, *whole, period_start(F.col("_hour"), HOUR).alias(time))
+    rows = stack([df.select(*keys, time, value, hour), leads.withColumn("_leads", F.lit(True))])
+    own_ages = F.when(F.col("_leads"), F.lit([0])).otherwise(F.lit(ages))
+
+    def marks(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_age", F.explode(own_ages)).withColumns(
+            {
+                time: F.expr(f"`{time}` + INTERVAL '1' HOUR * _age"),
+                "_hour": F.expr("_hour + _age"),
+                "_is_row": F.expr("_age = 0 AND _leads IS NULL"),
+            }
+        )
+
+    if hourly.where(F.col("_marks") > limit).isEmpty():
+        length = _SPANS_PER_STRETCH * ages[-1]
+        stretches = hourly.groupBy(*keys, F.expr(f"_hour DIV {length}")).agg(F.sum("_marks").alias("_marks"))
+        is_busy = single_out(stretches.where(F.col("_marks") > limit).select(*keys).distinct(), keys)
+
+        def stretch_of(hour: Column) -> Column:
+            return F.when(F.lit(is_busy), hour).otherwise(F.floor(hour / length))
+
+        targets = F.array_distinct(F.transform(own_ages, lambda age: stretch_of(F.col("_hour") + age)))
+        dealt = rows.withColumn("_stretch", F.explode(targets)).repartition("_stretch", *keys)
+        local = marks(dealt).where(stretch_of(F.col("_hour")) == F.col("_stretch"))
+        timeline = Timeline(local, [*block, "_stretch"], [time, "_is_row"], split=False, gathered=True)
+    else:
+        timeline = Timeline.in_blocks(marks(rows), block, [time, "_is_row"], crowded=True)
+
+    tails = {name: Moments(F.expr(f"if(_age = {hours}, `{value}`, NULL)")) for name, hours in spans.items()}
     return (
-        Timeline.in_blocks(marks, block, [time, "_is_row"])
-        .reversed()
+        timeline.reversed()
         .scan(tails)
-        .transform(with_whole_hours)
+        .transform(lambda scanned: scanned.where("_age = 0"))
         .reversed()
-        .scan({"_head": Moments(value)})
+        .scan({"_head": Moments(value), **{name: Latest(name) for name in whole}})
         .result()
+        .where("_is_row")
+        .withColumns({name: moments.merge(name, f"_whole_{name}") for name in spans if f"_whole_{name}" in whole})
         .select(*keys, time, *(moments.merge(name, "_head").alias(name) for name in spans))
     )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantspark.functions.clock import HOUR, period_index
-from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, Limit, parallelism
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, MAX_LISTED_KEYS, Limit, parallelism
 from plantspark.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -106,13 +106,17 @@ class Latest(Scan):
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows in `order` within each key. If `split`, they carry the number of their block."""
+    """Rows in `order` within each key. If `split`, they carry the number of their block.
+
+    If `gathered`, each block's rows are in one task already.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     split: bool
     descending: bool = False
+    gathered: bool = False
 
     @classmethod
     def of(
@@ -140,13 +144,19 @@ class Timeline:
         order: Sequence[str],
         block: Column | None = None,
         collapse: Step | None = None,
+        crowded: bool | None = None,
     ) -> Timeline:
-        """Like `of`, but never sorting whole keys. Without `block`, the keys are blocks already."""
+        """Like `of`, but never sorting whole keys. Without `block`, the keys are blocks already.
+
+        The blocks are counted unless the caller tells whether any is `crowded`.
+        """
         if block is None:
             natural = cls(rows, keys, order, split=False)
         else:
             natural = cls(rows.withColumn(BLOCK, block), keys, order, split=True)
-        if groups_over(natural.rows, natural.partition, MAX_BLOCK_ROWS).isEmpty():
+        if crowded is None:
+            crowded = not groups_over(natural.rows, natural.partition, MAX_BLOCK_ROWS).isEmpty()
+        if not crowded:
             return natural
         ranges = _equal_ranges(collapse(rows) if collapse else rows, [*keys, *order])
         return cls(ranges, keys, order, split=True)
@@ -204,7 +214,8 @@ class Timeline:
         inputs = {name: scan.column for name, scan in scans.items()}
         results = {name: scan.within_block(name, self.so_far(scan.exclusive)) for name, scan in scans.items()}
         # Shuffling first keeps the derived inputs out of the shuffle.
-        gathered = self.transform(lambda rows: rows.repartition(*self.partition)) if self.partition else self
+        in_place = self.gathered or not self.partition
+        gathered = self if in_place else self.transform(lambda rows: rows.repartition(*self.partition))
         local = gathered.with_columns(inputs).with_columns(results)
         if not self.split:
             return local
@@ -241,6 +252,18 @@ def groups_over(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame
     return rows.groupBy(*keys).count().where(f"count > {limit.of(rows.sparkSession)}")
 
 
+def single_out(chosen: DataFrame, keys: Sequence[str]) -> Column | bool:
+    """A test for the rows whose keys are in `chosen`, which may let a few others pass too.
+
+    It is plain False if there are no such keys, and True if there are too many to list.
+    """
+    key, most = f"xxhash64({', '.join(f'`{name}`' for name in keys)})", MAX_LISTED_KEYS.of(chosen.sparkSession)
+    listed = chosen.selectExpr(key).take(most + 1)
+    if not 0 < len(listed) <= most:
+        return bool(listed)
+    return F.expr(f"{key} IN ({', '.join(str(row[0]) for row in listed)})")
+
+
 def _equal_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number equal ranges of the sort order. Saving them fixes the bounds for every later read."""
     spark = rows.sparkSession

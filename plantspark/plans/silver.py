@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
 from plantspark.functions.clock import shift_label
 from plantspark.functions.flags import adds_up, holds, in_range, one_of, positive, present
-from plantspark.operators.dedup import first_per_instant, keep_first, rows_dropped
+from plantspark.operators.dedup import first_per_instant, keep_first, repeat_count
 from plantspark.operators.fill import fill_gaps, filled
 from plantspark.operators.tables import empty_table, stack
 from plantspark.operators.timeline import Highest, Latest, Timeline
@@ -78,7 +78,7 @@ def clean_sensor(
         ]
     )
     return (
-        kept.withColumn("_duplicate_dropped", rows_dropped(readings, kept))
+        kept.withColumn("_duplicate_dropped", repeat_count(readings, feeds.SENSOR.key))
         .transform(flag_readings, config)
         .withColumns({m: F.coalesce(m, filled(m)) for m in fillable})
         .drop(*map(filled, fillable))

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
-    """A row limit that can be changed with `--conf` or `spark.conf.set`.
+    """A size limit that can be changed with `--conf` or `spark.conf.set`.
 
     Limits choose between plans. They never change a result.
     """
@@ -27,6 +27,9 @@ MAX_KEY_ROWS = Limit("spark.plantspark.maxKeyRows", 100_000)
 # The most rows of one block that a task sorts. Larger blocks are cut again.
 MAX_BLOCK_ROWS = Limit("spark.plantspark.maxBlockRows", 1_000_000)
 
+# The most large keys that get a plan of their own. If there are more, all keys count as large.
+MAX_LISTED_KEYS = Limit("spark.plantspark.maxListedKeys", 1000)
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

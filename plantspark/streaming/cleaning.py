@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantspark.functions.clock import HOUR, period_index
 from plantspark.functions.flags import present
 from plantspark.jobs.ingest import read_messages_once
 from plantspark.operators.dedup import keep_first
@@ -12,6 +13,7 @@ from plantspark.operators.tables import stack, with_keys, without_keys
 from plantspark.operators.timeline import Highest, Timeline
 from plantspark.plans.silver import flag_readings
 from plantspark.sources.feeds import ARRIVAL, MESSAGES, SENSOR, conform
+from plantspark.sources.scratch import materialize
 from plantspark.sources.store import Table, dates_of
 from plantspark.streaming.job import StreamJob
 
@@ -52,7 +54,10 @@ class SensorDedup(StreamJob):
         return flagged.select(*readings.columns, "_is_valid", F.to_date("timestamp").alias("date"))
 
     def merge(self, batch: DataFrame) -> None:
-        seen = self.store.read(self.table.name, like=batch, partitions=dates_of(batch))
+        hour = period_index("timestamp", HOUR).alias("hour")
+        touched = materialize(batch.select("line_id", "date", hour).distinct())
+        same_dates = self.store.read(self.table.name, like=batch, partitions=dates_of(touched))
+        seen = with_keys(same_dates.select(*SENSOR.key, hour), touched, ["line_id", "hour"])
         # Saved keys have no arrival number, so they sort first and displace their repeats.
         firsts = keep_first(stack([batch, seen.select(*SENSOR.key)]), SENSOR.key, ARRIVAL)
         self.store.append(self.table, firsts.where(present(ARRIVAL)))

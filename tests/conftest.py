@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from plantspark import build_session
 from plantspark.queries.plant import Plant
-from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, MAX_LISTED_KEYS
 from plantspark.sources.layers import Layer
 from tests.odd_plant import write_odd_plant
 
@@ -41,6 +41,7 @@ def sessions(spark: SparkSession) -> dict[str, SparkSession]:
         "whole": {},
         "blocks": {MAX_KEY_ROWS.key: 40, "spark.sql.session.timeZone": "America/New_York"},
         "ranges": {MAX_KEY_ROWS.key: 1, MAX_BLOCK_ROWS.key: 60, "spark.sql.ansi.enabled": False},
+        "unlisted": {MAX_KEY_ROWS.key: 40, MAX_LISTED_KEYS.key: 0},
     }
     made = {layout: spark.newSession() for layout in settings}
     for layout, session in made.items():
@@ -52,6 +53,8 @@ def sessions(spark: SparkSession) -> dict[str, SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample plants sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

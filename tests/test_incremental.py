@@ -46,6 +46,26 @@ def test_a_late_reading_revises_only_the_days_that_it_affects(spark, layer):
     assert sorted(int(folder.name[-2:]) - 5 for folder in rewritten) == [0, 2, 3, 4]
 
 
+def test_a_median_is_kept_exact_without_reading_other_days_or_lines(spark, layer):
+    store, config = layer.store("sensor"), DEFAULT_CONFIG.only("power_kw")
+    own = [reading(day * DAY, power_kw=kw) for day, kw in enumerate([None, 10, 20, 90])]
+    others = [reading(9 * DAY + n, line_id=f"L{n}") for n in range(20)]
+    readings.apply_load(store, feed_table(spark, feeds.SENSOR, own + others), "history", config)
+
+    # While these files are overwritten with made-up bytes, reading any of them fails.
+    unread = [file for day in (6, 7, 14) for file in Path(store.folder).glob(f"sensor/**/*-{day:02}/*.parquet")]
+    contents = {file: file.read_bytes() for file in unread}
+    for file in unread:
+        file.write_bytes(b"unreadable")
+    displacing = reading(3 * DAY, power_kw=14, ingest_seq=-1)
+    readings.apply_load(store, feed_table(spark, feeds.SENSOR, [displacing]), "late", config)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+    assert len(unread) >= 3
+    assert column(readings.saved_readings(store, config).where("line_id = 'A'"), "power_kw", "timestamp") == [14, 10, 20, 14]
+
+
 def test_work_order_updates_may_come_in_any_order_and_twice(plant, layer):
     store, updates = layer.store("maintenance"), plant.raw(feeds.MAINTENANCE_UPDATES)
     work_orders.save_work_orders(store, plant.raw(feeds.MAINTENANCE))
