@@ -18,6 +18,7 @@ from plantspark.jobs.bundle import KpiBundle, export_tables
 from plantspark.jobs.export import export_feeds
 from plantspark.jobs.full_run import run_everything
 from plantspark.jobs.medallion import run_medallion
+from plantspark.jobs.scheduled import LOADED_FILES, ScheduledJob
 from plantspark.models import repair_search
 from plantspark.queries.catalog import QUERIES
 from plantspark.queries.plant import Plant
@@ -25,13 +26,16 @@ from plantspark.session import build_session
 from plantspark.sources import feeds
 from plantspark.sources.csv_feeds import CsvOptions
 from plantspark.sources.layers import Lake, Layer
+from plantspark.sources.parquet_feeds import read_parquet
+from plantspark.sources.scratch import scratch_scope
 from plantspark.sources.store import TableStore
 from plantspark.streaming import STREAM_JOBS
 
 Arguments = argparse.Namespace
 
 _PATHS = {
-    "raw": "the folder of the CSV feeds",
+    "raw": "the folder of the raw feeds",
+    "landing": "the folder in which CSV files land, with a subfolder <feed name>.csv per feed",
     "feeds": "the folder of the Parquet feeds",
     "output": "the folder of the bronze, silver and gold layers",
     "silver": "the folder of the silver tables",
@@ -54,25 +58,36 @@ def _show(df: DataFrame, args: Arguments) -> None:
 
 
 def _read(spark: SparkSession, path: str, feed: feeds.Feed) -> DataFrame:
-    return spark.read.schema(feed.schema).parquet(path)
+    """One delivery of a feed. Its files alone cannot tell where it falls in the order of arrival."""
+    return feeds.parse_times(read_parquet(spark, path, feed, derive_arrival=False).select(*feed.all_columns), feed)
 
 
 def _csv_options(args: Arguments) -> CsvOptions:
-    return CsvOptions(multiline=not args.single_line, missing_text=args.missing_text)
+    return CsvOptions(multiline=False if args.single_line else None, missing_text=args.missing_text)
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
-    """Refine and score the raw CSV feeds, and summarise each line."""
+    """Refine and score the raw CSV or Parquet feeds, and summarise each line."""
     summary = run_everything(spark, args.raw, args.output, args.config, _csv_options(args))
     _show(summary.orderBy("line_id"), args)
 
 
 def refine(spark: SparkSession, args: Arguments) -> None:
-    """Build the bronze, silver and gold tables from the raw CSV feeds."""
+    """Build the bronze, silver and gold tables from the raw CSV or Parquet feeds."""
     built = run_medallion(spark, args.raw, args.output, args.config, _csv_options(args))
     _show(built.inventory(), args)
 
 
+def update(spark: SparkSession, args: Arguments) -> None:
+    """Load the newly delivered CSV files, and bring all layers and the quality scores up to date."""
+    job = ScheduledJob(spark, args.landing, args.output, args.config, _csv_options(args))
+    if completed := job.run():
+        loaded = job.bronze.read(LOADED_FILES.name)
+        _show(loaded.where(loaded.run_no.isin(completed)).orderBy("run_no", "file"), args)
+    else:
+        print("Nothing new.")
+
+
 def assess(spark: SparkSession, args: Arguments) -> None:
     """Score the saved silver tables, and publish scores, issues and outliers to gold."""
     report = assess_quality(spark, args.silver, args.gold, args.config)
@@ -150,12 +165,13 @@ def search(spark: SparkSession, args: Arguments) -> None:
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made query on a folder of Parquet feeds."""
-    result = QUERIES[args.name](spark, args.feeds)
-    if args.target:
-        export_tables(spark, {args.name: result}, args.target, args.format)
-    else:
-        _show(result, args)
+    """Run a ready-made query on a folder of Parquet feeds, with the default plant settings."""
+    with scratch_scope(spark):
+        result = QUERIES[args.name](spark, args.feeds)
+        if args.target:
+            export_tables(spark, {args.name: result}, args.target, args.format)
+        else:
+            _show(result, args)
 
 
 def _config_file(path: str) -> PlantConfig:
@@ -183,8 +199,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(argument, help=_PATHS[argument])
         return sub
 
-    for sub in (command(run, "raw", "output"), command(refine, "raw", "output")):
-        sub.add_argument("--single-line", action="store_true", help="no text has line breaks")
+    for sub in (command(run, "raw", "output"), command(refine, "raw", "output"), command(update, "landing", "output")):
+        sub.add_argument("--single-line", action="store_true", help="skip the check for line breaks in texts")
         sub.add_argument("--missing-text", nargs="+", default=(), help="texts that mean missing")
     command(assess, "silver", "gold")
     exporter, runner = command(kpis, "gold", "silver", "target"), command(query, "feeds", menu=QUERIES)
@@ -210,6 +226,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.action is query and args.config is not DEFAULT_CONFIG:
+        parser.error("query uses the default settings; for figures under --config, use run and then kpis")
     logging.basicConfig(format="%(levelname)s %(message)s")
     args.action(build_session(args.master), args)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
 from plantspark.functions.clock import utc_now
+from plantspark.incremental.gold import ATTAINMENT
 from plantspark.operators.changes import label_changes
 from plantspark.plans.bronze import with_load_metadata
 from plantspark.plans.gold import production_attainment
@@ -17,7 +18,6 @@ from plantspark.sources.feeds import ERP
 from plantspark.sources.store import Table, TableStore
 
 HISTORY = Table("erp_history", partition="load_no")
-ATTAINMENT = Table("production_attainment", ("line_id", "year", "week"))
 LAST_REFRESH = Table("last_refresh")
 
 

@@ -171,27 +171,47 @@ def with_yield_rates(totals: DataFrame) -> DataFrame:
     )
 
 
-def maintenance_summary(work_orders: DataFrame) -> DataFrame:
-    """Valid work orders per line and type. One without an id adds its hours but is not counted."""
+def work_order_totals(work_orders: DataFrame) -> DataFrame:
+    """Sums over the valid work orders per line and type."""
     return (
         valid_rows(work_orders, "line_id", "maintenance_type")
         .groupBy("line_id", "maintenance_type")
         .agg(
+            F.count("*").alias("row_count"),
             F.count("work_order_id").alias("work_order_count"),
-            round_half_even(F.avg("duration_hr"), 2).alias("avg_duration_hr"),
-            round_half_even(F.sum("duration_hr"), 2).alias("total_duration_hr"),
+            F.sum("duration_hr").alias("duration_hr"),
             F.count_if("parts_replaced").alias("parts_replaced_count"),
         )
     )
 
 
+def maintenance_from_totals(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        "line_id",
+        "maintenance_type",
+        "work_order_count",
+        round_half_even(F.expr("duration_hr / row_count"), 2).alias("avg_duration_hr"),
+        round_half_even(F.col("duration_hr"), 2).alias("total_duration_hr"),
+        "parts_replaced_count",
+    )
+
+
+def maintenance_summary(work_orders: DataFrame) -> DataFrame:
+    """Valid work orders per line and type. One without an id adds its hours but is not counted."""
+    return maintenance_from_totals(work_order_totals(work_orders))
+
+
+def with_attainment(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("attainment_pct", round_half_even(percent("actual_units", "planned_units"), 2))
+
+
 def attainment(orders: DataFrame, *period: Column | str) -> DataFrame:
     """Planned and actual units of valid orders, and plan attainment, per line and period."""
     return (
         valid_rows(orders, "line_id", "order_date")
         .groupBy("line_id", *period)
         .agg(*(total(units).alias(units) for units in ("planned_units", "actual_units")))
-        .withColumn("attainment_pct", round_half_even(percent("actual_units", "planned_units"), 2))
+        .transform(with_attainment)
     )
 
 

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.config import THROUGHPUT
-from plantspark.functions.flags import present
+from plantspark.incremental import gold
 from plantspark.incremental.readings import merge_readings
 from plantspark.incremental.states import STATE_DAYS, merge_states
 from plantspark.jobs.parallel import run_together
-from plantspark.operators.tables import stack, with_keys
-from plantspark.plans import gold
-from plantspark.plans.gold import LINE_DAY
+from plantspark.operators.tables import stack
 from plantspark.sources.feeds import ARRIVAL, MACHINE_STATE, SENSOR
 from plantspark.sources.scratch import materialize
-from plantspark.sources.store import Table
 from plantspark.streaming.job import StreamJob
 
 
@@ -25,19 +22,12 @@ class Reliability(StreamJob):
     A late period can make the one after it valid or invalid, and the totals follow.
     """
 
-    table = Table("reliability_kpis", ("line_id",))
+    table = gold.RELIABILITY
     feeds = (MACHINE_STATE,)
 
     def merge(self, batch: DataFrame) -> None:
         revised = merge_states(self.store, batch, self.config)
-        lines = revised.where(present("line_id")).select("line_id").distinct()
-        totals = (
-            with_keys(self.store.read(STATE_DAYS.name), lines, ["line_id"])
-            .where("period_count > 0")
-            .groupBy("line_id")
-            .agg(*(F.sum(c).alias(c) for c in ("n_failure_events", "running_min", "repair_min")))
-        )
-        self.store.replace(self.table, lines, gold.reliability_from_totals(totals))
+        gold.refresh_reliability(self.store, revised, self.store.read(STATE_DAYS.name))
 
 
 class OeeDaily(StreamJob):
@@ -46,8 +36,7 @@ class OeeDaily(StreamJob):
     Both feeds go through one query, so the table has a single writer. Either may run ahead.
     """
 
-    table = Table("oee_daily", LINE_DAY)
-    performance = Table("performance_daily", LINE_DAY)
+    table = gold.OEE
     feeds = (SENSOR, MACHINE_STATE)
 
     _reading_columns = (ARRIVAL, "timestamp", "line_id", "machine_state", THROUGHPUT)
@@ -71,16 +60,8 @@ class OeeDaily(StreamJob):
                 "states": lambda: merge_states(store, materialize(states), config),
             },
         )
-        days = materialize(stack(revised.values()).where(present(*LINE_DAY)).select(*LINE_DAY).distinct())
-
-        totals = with_keys(store.read(STATE_DAYS.name), days, LINE_DAY).where("period_count > 0")
-        performance = with_keys(store.read(self.performance.name), days, LINE_DAY)
-        oee = gold.oee_from_factors(gold.availability_from_totals(totals), performance, config)
-        store.replace(self.table, days, oee)
+        gold.refresh_oee(store, revised.values(), store.read(STATE_DAYS.name), config)
 
     def _merge_performance(self, readings: DataFrame) -> DataFrame:
-        """Save a performance for every revised line-day: null if it has no Running reading left."""
         revised = merge_readings(self.store, readings, self.config.only(THROUGHPUT))
-        days = revised.select(*LINE_DAY).distinct()
-        performance = days.join(gold.performance_daily(revised, self.config), list(LINE_DAY), "left")
-        return self.store.upsert(self.performance, performance)
+        return gold.merge_performance(self.store, revised, self.config)

@@ -11,6 +11,7 @@ from plantspark.config import VIBRATION
 from plantspark.functions import moments
 from plantspark.functions.clock import HOUR, floor_time
 from plantspark.functions.flags import all_in_range, in_range, one_of, present
+from plantspark.incremental.gold import YIELD
 from plantspark.operators.tables import stack
 from plantspark.plans import gold
 from plantspark.plans.data_quality import required_columns, score_column
@@ -48,7 +49,7 @@ class Tally(StreamJob):
 class QualityKpis(Tally):
     """Keeps the gold table of daily yield and scrap up to date."""
 
-    table = Table("quality_kpis", gold.LINE_DAY, partition="date")
+    table = YIELD
     feeds = (QUALITY,)
 
     def transform(self, inspections: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import json
 import shutil
 
 import pytest
+from pyspark.errors import PySparkException
 
 from plantspark.cli import main
 from plantspark.sources import feeds
@@ -74,3 +75,19 @@ def test_a_stream_catches_up_with_its_inbox(lake, path_of, odd_dir, tmp_path):
     shutil.copy(path_of(feeds.QUALITY), tmp_path / feeds.QUALITY.name)
     main(["stream", "quality_kpis", str(tmp_path), lake.gold.folder])
     assert_same_rows(lake.gold.require("quality_kpis"), defined_result(odd_dir, "quality_kpis"))
+
+
+def test_queries_refuse_settings_that_they_would_ignore(odd_dir, tmp_path, capsys):
+    (tmp_path / "plant.json").write_text(json.dumps({"baseline_quality": 0.5}))
+    with pytest.raises(SystemExit):
+        main(["--config", str(tmp_path / "plant.json"), "query", "oee_daily", odd_dir])
+    assert "query uses the default settings" in capsys.readouterr().err
+
+
+def test_merges_and_streams_refuse_readings_without_arrival_numbers(lake, plant, tmp_path):
+    delivery = str(tmp_path / feeds.SENSOR.name)
+    plant.raw(feeds.SENSOR).drop(feeds.ARRIVAL).write.parquet(delivery)
+    with pytest.raises(ValueError, match="lacks ingest_seq"):
+        main(["merge-readings", delivery, lake.folder])
+    with pytest.raises(PySparkException, match="needs ingest_seq"):
+        main(["stream", "first_readings", str(tmp_path), lake.silver.folder])
