@@ -5,14 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.config import DEFAULT_CONFIG, RUNNING, UNPLANNED_DOWNTIME, VIBRATION, PlantConfig
-from plantspark.functions.clock import MINUTE
+from plantspark.config import (
+    CORRECTIVE,
+    DEFAULT_CONFIG,
+    EMERGENCY,
+    RUNNING,
+    THROUGHPUT,
+    UNPLANNED_DOWNTIME,
+    VIBRATION,
+    PlantConfig,
+)
+from plantspark.functions.clock import HOUR, MINUTE, elapsed, seconds
+from plantspark.functions.flags import present
 from plantspark.functions.numeric import total
-from plantspark.operators.intervals import totals_in_periods
+from plantspark.operators.asof import asof_join
+from plantspark.operators.intervals import slice_by_clock, totals_in_periods
 from plantspark.operators.quantiles import melt
 from plantspark.operators.tables import stack
-from plantspark.plans.gold import LINE_DAY, in_state
-from plantspark.plans.silver import valid_rows
+from plantspark.operators.timeline import Lowest, Timeline
+from plantspark.plans.gold import LINE_DAY, attainment, in_state, quality_kpis
+from plantspark.plans.silver import range_flag, valid_rows
+from plantspark.sources.scratch import materialize
 
 INSPECTION_PERIOD = 30 * MINUTE
 
@@ -117,3 +130,83 @@ def defect_correlation(conditions: DataFrame, config: PlantConfig = DEFAULT_CONF
             F.expr(f"if({defined}, greatest(-1, least(1, {pearson})), NULL) AS correlation"),
         )
     )
+
+
+def metered_output(readings: DataFrame) -> DataFrame:
+    """Per line and date, the minutes that valid throughput readings cover and the units made in them.
+
+    A reading holds until the line's next such one, for a minute at most, also across midnight.
+    """
+    metered = readings.where(present("line_id", "timestamp") & F.col(range_flag(THROUGHPUT)))
+    held = (
+        Timeline.by_time(materialize(metered.select("line_id", "timestamp", THROUGHPUT)), ["line_id"], ["timestamp"])
+        .reversed()
+        .scan({"next": Lowest("timestamp", exclusive=True)})
+        .result()
+        .withColumn("until", F.least("next", F.col("timestamp") + seconds(MINUTE)))
+    )
+    return (
+        slice_by_clock(held, "timestamp", "until", [("day", 0, 24)])
+        .groupBy(*LINE_DAY)
+        .agg(
+            F.expr(f"double(sum(seconds)) / {MINUTE} AS covered_min"),
+            F.expr(f"sum({THROUGHPUT} * seconds) / {HOUR} AS metered_units"),
+        )
+    )
+
+
+def output_reconciliation(readings: DataFrame, inspections: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per line and date, the units that sensors metered, orders reported and stations inspected."""
+    reported = attainment(orders, F.col("order_date").alias("date"))
+    return (
+        metered_output(readings)
+        .join(reported.selectExpr(*LINE_DAY, "actual_units AS reported_units"), list(LINE_DAY), "full")
+        .join(quality_kpis(inspections).selectExpr(*LINE_DAY, "total_inspected AS inspected_units"), list(LINE_DAY), "full")
+        .fillna(0, ["covered_min"])
+        .withColumn("reported_to_metered", F.try_divide("reported_units", "metered_units"))
+    )
+
+
+def maintenance_effectiveness(
+    work_orders: DataFrame, readings: DataFrame, inspections: DataFrame, hours: int = 4
+) -> DataFrame:
+    """Running vibration and yield in the `hours` around each work order, and the time to the next repair.
+
+    The windows end where the order starts and begin where it ends. A repair is corrective or
+    emergency work.
+    """
+    identity = ["work_order_id", "line_id", "maintenance_type", "start_timestamp", "end_timestamp"]
+    started = valid_rows(work_orders, "line_id", "start_timestamp")
+    orders = materialize(started.where("end_timestamp > start_timestamp").select(identity).distinct())
+    opens = {"before": F.col("start_timestamp") - seconds(hours * HOUR), "after": F.col("end_timestamp")}
+
+    place = ["line_id", "timestamp"]
+    running = readings.where(present(*place) & in_state(RUNNING) & F.col(range_flag(VIBRATION)))
+    points = stack(
+        [
+            running.select(*place, VIBRATION, F.lit(1).alias("readings")),
+            valid_rows(inspections, *place).select(*place, "passed", "total_inspected"),
+        ]
+    )
+    windows = orders.select("line_id", F.explode(F.array(*opens.values())).alias("timestamp")).distinct()
+    totals = materialize(
+        totals_in_periods(windows, materialize(points), ["line_id"], "timestamp", hours * HOUR, points.columns[2:])
+    )
+
+    # The search looks strictly ahead, so it starts just before the end.
+    result = asof_join(
+        orders.withColumn("_from", F.expr("end_timestamp - INTERVAL '0.000001' SECOND")),
+        started.where(F.col("maintenance_type").isin(CORRECTIVE, EMERGENCY)),
+        ["line_id"],
+        "_from",
+        "start_timestamp",
+        {"next_repair": "start_timestamp"},
+        ahead=True,
+    )
+    for side, start in opens.items():
+        figures = totals.selectExpr(
+            *place, f"{VIBRATION} / readings AS vib_{side}", f"try_divide(passed, total_inspected) AS fpy_{side}"
+        )
+        result = result.withColumn("timestamp", start).join(figures, place)
+    wait = elapsed("end_timestamp", "next_repair", HOUR).alias("hours_to_next_repair")
+    return result.select(*identity, "vib_before", "vib_after", "fpy_before", "fpy_after", wait)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantspark.config import DEFAULT_CONFIG
+from plantspark.config import DEFAULT_CONFIG, THROUGHPUT, VIBRATION
 from plantspark.plans import cross_feed
 from plantspark.plans.silver import valid_rows
 from plantspark.queries.plant import Plant
@@ -32,3 +32,16 @@ def inspection_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def defect_sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sensors move with each line's defect rate, to decide what to investigate first."""
     return cross_feed.defect_correlation(inspection_conditions(spark, data_dir))
+
+
+def output_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The output that orders report, against what sensors metered and stations inspected, per line and day."""
+    plant = Plant(spark, data_dir)
+    return cross_feed.output_reconciliation(plant.readings(THROUGHPUT, fill=False), plant.inspections(), plant.orders())
+
+
+def maintenance_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vibration and yield before and after each work order, and how long its line then went unrepaired."""
+    plant = Plant(spark, data_dir)
+    readings = plant.readings(VIBRATION, fill=False)
+    return cross_feed.maintenance_effectiveness(plant.work_orders(), readings, plant.inspections())
