@@ -104,11 +104,13 @@ def look_up(df: DataFrame, table: DataFrame, on: Mapping[str, Column]) -> DataFr
     Null keys match, and rows without a match get nulls. The join is a plain one, so Spark
     broadcasts `table` only if it has measured it as small, and can split a hot key of `df`.
     """
-    names = {name: unused_name() for name in table.columns}
-    matches = [key.eqNullSafe(F.col(names[name])) for name, key in on.items()]
-    joined = df.join(table.toDF(*names.values()), matches, "left")
-    found = {name: F.col(hidden) for name, hidden in names.items() if name not in on}
-    return joined.withColumns(found).drop(*names.values())
+    ours, theirs = ({name: unused_name() for name in names} for names in (on, table.columns))
+    # Keys are computed ahead of the join, so that a text is not shuffled just for its hash.
+    keyed = df.withColumns({ours[name]: key for name, key in on.items()})
+    matches = [F.col(ours[name]).eqNullSafe(F.col(theirs[name])) for name in on]
+    found = {name: F.col(hidden) for name, hidden in theirs.items() if name not in on}
+    joined = keyed.join(table.toDF(*theirs.values()), matches, "left")
+    return joined.withColumns(found).drop(*ours.values(), *theirs.values())
 
 
 def document_key() -> dict[str, Column]:
