@@ -27,8 +27,11 @@ _TERMINATORS = byte_class(b".!?")
 # Besides whole words, beginnings of these many bytes are features, which covers inflected forms.
 _STEM_BYTES = range(4, 9)
 
-# The log-odds of a sentence without any known feature, before training.
-_START_BIAS = -7.0
+# The total weight at which a sentence is as likely toxic as not.
+_EVEN_ODDS = 7.0
+
+# Before any evidence, one document in a hundred is taken to be toxic for no reason that the model knows.
+_PRIOR_LEAK = 0.01
 
 _SCREEN_SLOTS = 1 << 20
 
@@ -55,7 +58,6 @@ class _Sentences:
         self.offsets = np.searchsorted(cuts, text_offsets)
         self.owners = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
         self.words = Words.folded(self.texts)
-        self.worded = self.words.counts > 0
 
     def matches(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each distinct pair of a sentence and the index of a feature of it in the sorted `known`."""
@@ -71,11 +73,19 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are `bias` plus the `weights` of the sorted `features` that it has."""
+    """The `weights` of the sorted `features`, and the `leak`: the hazard that no known feature explains."""
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    leak: float
+
+
+def _hazards(totals: np.ndarray) -> np.ndarray:
+    """Minus the log of the chance that a sentence with this total weight is clean.
+
+    Under noisy-or, hazards add up. No weight means no hazard, so length alone makes no text toxic.
+    """
+    return np.logaddexp(0, totals - _EVEN_ODDS) - np.logaddexp(0, -_EVEN_ODDS)
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -114,31 +124,27 @@ def _bags(texts: pa.Array, features: np.ndarray) -> Sequence:
     sentences = _Sentences(texts)
     places, matched = sentences.matches(features)
     offsets = np.searchsorted(places, sentences.offsets)
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in (places, matched)]
-    return segment_sums(sentences.worded, sentences.offsets), *lists
+    return [pa.ListArray.from_arrays(offsets, values) for values in (places, matched)]
 
 
-def _train(bags: pa.Table, penalties: np.ndarray, steps: int) -> np.ndarray:
-    """The bias, followed by the weights, that make the labels likeliest under noisy-or."""
+def _train(bags: pa.Table, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    """The weights and the leak that make the labels likeliest under noisy-or."""
     labels, features = bags["label"].to_numpy(), pc.list_flatten(bags["features"]).to_numpy()
     documents = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
     first, sizes = runs(documents, pc.list_flatten(bags["sentences"]).to_numpy())
     sentences, owners = np.repeat(np.arange(len(first)), sizes), documents[first]
-    # Sentences without a feature all have the same score, so only their number matters.
-    plain = bags["n_sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        bias, weights = point[0], point[1:]
-        logits = bias + np.bincount(sentences, weights[features], len(first))
-        # A document is clean with probability exp(-hazard).
-        hazard = plain * np.logaddexp(0, bias) + np.bincount(owners, np.logaddexp(0, logits), len(bags))
-        by_hazard = np.where(labels, -1 / np.expm1(hazard.clip(1e-12, 500)), 1)
-        by_logit = by_hazard[owners] * sigmoid(logits)
-        by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias) + 0.1 * (bias - _START_BIAS)
-        return np.append(by_bias, np.bincount(features, by_logit[sentences], len(penalties)) + penalties)
+        leak, totals = np.exp(point[0]), np.bincount(sentences, point[1:][features], len(first))
+        hazard = leak + np.bincount(owners, _hazards(totals), len(bags))
+        by_hazard = np.where(labels, -1 / np.expm1(hazard.clip(max=500)), 1)
+        by_total = by_hazard[owners] * sigmoid(totals - _EVEN_ODDS)
+        by_leak = leak * (by_hazard.sum() + 1 / _PRIOR_LEAK) - 1
+        return np.append(by_leak, np.bincount(features, by_total[sentences], len(penalties)) + penalties)
 
-    start = np.append(_START_BIAS, np.zeros(len(penalties)))
-    return minimize(gradient, start, steps, rate=0.3, lowest=np.append(-np.inf, start[1:]))
+    start = np.append(np.log(_PRIOR_LEAK), np.full(len(penalties), _EVEN_ODDS / 2))
+    point = minimize(gradient, start, steps, rate=0.3, lowest=np.append(-np.inf, np.zeros(len(penalties))))
+    return point[1:], float(np.exp(point[0]))
 
 
 def fit(
@@ -147,38 +153,36 @@ def fit(
     label: str = "toxic",
     max_examples: int = 20_000,
     max_features: int = 8192,
-    fluke_evidence: float = 6.0,
+    penalty: float = 2.0,
     steps: int = 300,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` documents that have a `label` in `labels`, chosen by hash.
 
     Spark counts the features of their whole texts and keeps the `max_features` most telling ones.
     Weights are never negative, as nothing in a sentence makes up for an insult. Among very many
-    features some look telling by chance, so those whose log-likelihood ratio is not above
-    `fluke_evidence` pay for their weight. Without toxic examples the model finds nothing toxic.
+    features some look telling by chance, so each pays a `penalty` on its weight that fades as its
+    evidence grows. Without toxic examples the model finds nothing toxic.
     """
     examples = checkpoint(labelled_texts(docs, labels, label, max_examples))
     if not examples.where("label").count():
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), leak=0.0)
     features, evidence = (column.to_numpy() for column in _telling_features(examples, max_features).columns)
-    schema = "n_sentences long, sentences array<int>, features array<int>"
+    schema = "sentences array<int>, features array<int>"
     bags = annotate(examples, partial(_bags, features=features), schema).drop("text")
-    point = _train(bags.toArrow().sort_by("doc_id"), sigmoid(fluke_evidence - evidence), steps)
-    used = point[1:] > 0
-    return ToxicityModel(features[used], point[1:][used], float(point[0]))
+    weights, leak = _train(bags.toArrow().sort_by("doc_id"), penalty * np.exp(-evidence / 3), steps)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 def _score(texts: pa.Array, model: ToxicityModel, threshold: float) -> Sequence:
     sentences = _Sentences(texts)
     places, matched = sentences.matches(model.features)
-    logits = model.bias + np.bincount(places, model.weights[matched], len(sentences.texts))
-    hazards = np.logaddexp(0, logits) * sentences.worded
-    scores, chances = -np.expm1(-segment_sums(hazards, sentences.offsets, float)), -np.expm1(-hazards)
+    hazards = _hazards(np.bincount(places, model.weights[matched], len(sentences.texts)))
+    scores, chances = -np.expm1(-model.leak - segment_sums(hazards, sentences.offsets, float)), -np.expm1(-hazards)
     toxic = scores >= threshold
 
     worst = np.maximum.reduceat(chances, sentences.offsets[:-1])
     bar = np.where(toxic, np.minimum(worst, threshold), np.inf)[sentences.owners]
-    blamed = np.flatnonzero((chances >= bar) & (logits > model.bias))
+    blamed = np.flatnonzero((chances >= bar) & (chances > 0))
     quotes = pc.ascii_trim_whitespace(sentences.texts.take(blamed))
     offending = pa.StructArray.from_arrays([quotes, chances[blamed]], ["sentence", "score"])
     return scores, toxic, pa.ListArray.from_arrays(np.searchsorted(blamed, sentences.offsets), offending)
@@ -189,7 +193,8 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> Data
 
     A document is toxic if its score reaches `threshold`. Its offending sentences, in order and
     with their own scores, are those that reach it too or, if none does, its worst ones. Null and
-    empty texts score 0. Each row is judged by its text alone, so ids may be null or repeated.
+    empty texts get the lowest score, that of the leak alone. Each row is judged by its text, so ids
+    may be null or repeated.
     """
     return annotate(
         docs,

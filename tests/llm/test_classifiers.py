@@ -1,5 +1,7 @@
 """Language, toxicity and quality models. The languages and insults here are made up for the tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -50,23 +52,26 @@ def test_held_out_language_accuracy(spark, data_root):
     assert (found["lang_pred"] == found["lang"]).mean() > 0.98
 
 
-def test_document_labels_are_enough_to_locate_offending_sentences(spark):
+@pytest.fixture(scope="module")
+def insult_model(spark):
     insults = ["Ka blorgish mi!", "Blorgs lo.", "Ne ru snurk?"]
     texts = [f"{prose(n, 40)} {insults[n % 3] if n % 4 == 0 else ''} {prose(-n, 40)}" for n in range(200)]
     labels = table(spark, "doc_id bigint, toxic bigint", ((n, int(n % 4 == 0)) for n in range(200)))
-    model = toxicity.fit(numbered(spark, texts), labels)
+    return toxicity.fit(numbered(spark, texts), labels)
+
 
-    new = [f"{prose('a', 4000)} Sa “SNURK” ti.\nVo blorgest\n{prose('b', 16)}", prose("c", 400), "", None]
-    scores, verdicts, offending = zip(*by_id(toxicity.score(numbered(spark, new), model), "score", "toxic", "offending"))
-    assert verdicts == (True, False, False, False)
-    assert scores[2:] == (0, 0)
-    assert [[one.sentence for one in found] for found in offending] == [["Sa “SNURK” ti.", "Vo blorgest"], [], [], []]
+def test_document_labels_are_enough_to_locate_offending_sentences(spark, insult_model):
+    new = [f"{prose('a', 4000)} Sa “SNURK” ti.\nVo blorgest\n{prose('b', 16)}", prose("c", 40_000), "", None]
+    scored = by_id(toxicity.score(numbered(spark, new), insult_model), "toxic", "offending.sentence")
+    assert scored == [(True, ["Sa “SNURK” ti.", "Vo blorgest"]), *[(False, [])] * 3]
 
 
-def test_sentence_scores_combine_by_noisy_or(spark):
-    even_odds = toxicity.ToxicityModel(np.empty(0, np.int64), np.empty(0), bias=0.0)
-    scored = toxicity.score(numbered(spark, ["a", "a. b\n\nc"]), even_odds, threshold=0.5)
-    assert by_id(scored, "score", "toxic") == [(pytest.approx(0.5), True), (pytest.approx(0.875), True)]
+def test_mild_sentences_add_up_by_noisy_or(spark, insult_model):
+    mild = replace(insult_model, weights=np.full(len(insult_model.weights), 2.5), leak=0.0)
+    scored = toxicity.score(numbered(spark, ["Snurk snurk. Ka.", "Snurk. Ka! Snurk\n\nsnurk"]), mild)
+    (one, _), (three, blamed) = by_id(scored, "score", "offending.sentence")
+    assert one < 0.3 < three == pytest.approx(1 - (1 - one) ** 3)
+    assert blamed == ["Snurk.", "Snurk", "snurk"]
 
 
 def test_held_out_toxicity_accuracy(spark, data_root):
