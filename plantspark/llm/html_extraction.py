@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plantspark.llm import tree_model
 from plantspark.llm.dom import TEXT, Node, parse
 from plantspark.llm.frames import annotate, bounded_sample
-from plantspark.llm.page_features import ARTICLE, GENERAL_KINDS, Page
+from plantspark.llm.page_features import ARTICLE, GENERAL_KINDS, SIDE, Page
 from plantspark.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Forest, TreeModel
 
 # The elements whose tag alone gives their role away.
@@ -77,29 +77,44 @@ def example_pages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(texts))
 
 
-def self_labelled_pages(pages: DataFrame, max_pages: int = 200) -> DataFrame:
-    """`html` and `main_text` of those of `max_pages` sampled pages whose markup names their article."""
+def _marked_text(html: str | None) -> str:
+    """The title, and what the markup calls the article but for lists of links. Empty if it names none."""
+    page = Page(parse(html))
+    if ARTICLE not in page.zones:
+        return ""
+    return "\n".join(
+        node.text
+        for node, zone in zip(page.nodes, page.zones)
+        if zone == ARTICLE or (zone != SIDE and page.nodes[node.parent].tag == "h1")
+        if 2 * node.linked < len(node.text)
+    )
+
+
+def _sample(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
+    return bounded_sample(pages.dropna().where(F.octet_length("html") <= max_page_bytes), max_pages, *pages.columns)
 
-    def marked_text(html: str | None) -> str:
-        page = Page(parse(html))
-        return "\n".join(node.text for node, zone in zip(page.nodes, page.zones) if node.text and zone == ARTICLE)
 
-    sample = bounded_sample(pages.select("html"), max_pages, "html")
-    labelled = annotate(sample, lambda htmls: [list(map(marked_text, htmls.to_pylist()))], "main_text string", ["html"])
+def self_labelled_pages(pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000) -> DataFrame:
+    """`html` and `main_text` of those of up to `max_pages` sampled pages whose markup names their article."""
+    sample = _sample(pages.select("html"), max_pages, max_page_bytes)
+    labelled = annotate(sample, lambda html: [list(map(_marked_text, html.to_pylist()))], "main_text string", ["html"])
     return labelled.where(F.col("main_text") != "")
 
 
-def fit(labelled: DataFrame, max_pages: int = 500) -> Extractor:
+def fit(labelled: DataFrame, max_pages: int = 500, max_page_bytes: int = 200_000, max_depth: int = 100) -> Extractor:
     """Train on at most `max_pages` rows of `html` and `main_text`, which has one line per block.
 
     Each page is also shown without its class names and sectioning tags, so that the model learns
-    to do without them. Rows with a null are ignored, and having no other is an error.
+    to do without them. Rows with a null, and pages that are larger or deeper than the limits, are
+    not learned from. Having no other page is an error.
     """
-    rows = bounded_sample(labelled.select("html", "main_text").dropna(), max_pages, "html", "main_text").collect()
-    if not rows:
+    sample = _sample(labelled.select("html", "main_text"), max_pages, max_page_bytes).collect()
+    examples = [(parse(html), main_text) for html, main_text in sample]
+    examples = [example for example in examples if max(node.depth for node in example[0]) <= max_depth]
+    if not examples:
         raise ValueError("there are no labelled pages; example_pages offers some")
-    trees = [parse(html) for html, _ in rows]
-    states = [state for nodes, row in zip(trees, rows) for state in _true_states(nodes, row.main_text)]
+    trees = [nodes for nodes, _ in examples]
+    states = [state for example in examples for state in _true_states(*example)]
     numbers: dict[tuple, int] = {}
     forest = _forest([*trees, *map(_unmarked, trees)], lambda feature: numbers.setdefault(feature, len(numbers) + 1))
     ridges = [_GENERAL_RIDGE if kind in GENERAL_KINDS else _DETAIL_RIDGE for kind, *_ in [(None,), *numbers]]
