@@ -125,17 +125,21 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     key = document_key()
     keyed = ["text", *(column.alias(name) for name, column in key.items())]
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id")).select(keyed)
-    wanted = materialize(map_partitions(items, partial(_seeds, overlap=overlap), _SEEDS))
-    found = map_partitions(docs.select(keyed), partial(_seeds, overlap=overlap, screen=_screen(wanted)), _SEEDS)
-
     size = F.least("n_words", F.lit(overlap.window))
-    wanted = wanted.where(size >= overlap.min_item_words).select(
-        "seed",
-        F.col("doc_id").alias("item_id"),
-        F.col("version").alias("item"),
-        F.col("around").alias("expected"),
-        (size - F.floor(size * overlap.substitutions / overlap.window)).alias("needed"),
+    wanted = materialize(
+        map_partitions(items, partial(_seeds, overlap=overlap), _SEEDS)
+        .where(size >= overlap.min_item_words)
+        .select(
+            "seed",
+            F.col("doc_id").alias("item_id"),
+            F.col("version").alias("item"),
+            F.col("around").alias("expected"),
+            (size - F.floor(size * overlap.substitutions / overlap.window)).alias("needed"),
+        )
+        .distinct()
     )
+    found = map_partitions(docs.select(keyed), partial(_seeds, overlap=overlap, screen=_screen(wanted)), _SEEDS)
+
     equal = F.zip_with("around", "expected", lambda word, other: ((word == other) & (word != 0)).cast("long"))
     agreement = F.aggregate(equal, F.lit(0).cast("long"), lambda bits, bit: bits * 2 + bit)
     leaks = (
