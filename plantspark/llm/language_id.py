@@ -110,8 +110,10 @@ def fit(
         .where(F.col("place") <= dictionary_words)
         .groupBy("lang")
         .agg(F.array_join(entries, " "))
+        .collect()
     )
-    return LanguageDictionaries({lang: f" {words} ".rjust(8).encode() for lang, words in sorted(dictionaries.collect())})
+    # Zstandard ignores a dictionary of under eight bytes.
+    return LanguageDictionaries({lang: f" {words} ".rjust(8).encode() for lang, words in sorted(dictionaries)})
 
 
 def _classify(texts: pa.Array, model: LanguageDictionaries, min_margin: float) -> Sequence:

@@ -31,8 +31,9 @@ def test_the_evidence_names_the_best_item_once(spark):
     words = [f"w{n}" for n in range(40)]
     first, second = " ".join(words[:20]), " ".join(words[20:])
     items = benchmark(spark, [(7, first), (3, first), (5, second), (1, None), (None, "")])
-    texts = [f"{second} {first}", " ".join(words[7:]), " ".join(words[:12]), f"{ODD_TEXTS[-1]} {' '.join(words[:13])}", None]
-    assert by_id(flag_contamination(numbered(spark, texts), items), "n_items", "item_id", "matched_words", "first_hit") == [
+    at_the_end = " ".join([ODD_TEXTS[-1], *words[:13]])
+    docs = numbered(spark, [f"{second} {first}", " ".join(words[7:]), " ".join(words[:12]), at_the_end, None])
+    assert by_id(flag_contamination(docs, items), "n_items", "item_id", "matched_words", "first_hit") == [
         (2, 3, 16, 0),
         (2, 5, 16, 0),
         (0, None, None, None),

@@ -53,7 +53,8 @@ def test_each_item_goes_where_the_sum_of_squares_becomes_smallest(open_early):
 
 
 def test_pieces_rebuild_every_document_and_fill_sequences_without_gaps(spark):
-    texts = [*ODD_TEXTS[:-1], prose("long", 30_000), "a" + " a" * 62, "a" + " a" * 63, *(prose(n, n) for n in range(90))]
+    just_fits, one_over = " a" * 63, " a" * 64
+    texts = [*ODD_TEXTS[:-1], prose("long", 30_000), just_fits, one_over, *(prose(n, n) for n in range(90))]
     packed = packing.pack(numbered(spark, texts), str(tokenizer_file()), capacity=64, pool_bytes=20_000).cache()
     pieces, tokenizer = packed.collect(), Tokenizer.from_file(str(tokenizer_file()))
 

@@ -48,4 +48,4 @@ def test_exactly_one_row_of_each_group_stays(spark):
     ]
     kept = simhash.drop_near_duplicates(table(spark, "doc_id bigint, text string, group string", given))
     assert kept.columns == ["doc_id", "text", "group"]
-    assert rows(kept.drop("group")) == sorted([(2, one.upper()), (2, two), (None, three), (7, four), (8, None)], key=repr)
+    assert rows(kept.drop("group")) == [(2, one.upper()), (2, two), (7, four), (8, None), (None, three)]
