@@ -7,9 +7,12 @@ columns that they were given; nulls, repeats and ties are treated as each operat
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantspark import build_session
 from plantspark.llm import decontamination, packing, simhash, substring_dedup, toxicity
 from plantspark.llm.queries import default_tokenizer, read_table, training_labels
 from plantspark.sources.scratch import materialize
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    args = parser.parse_args()
+    packing.sequences(run(build_session(args.master), args.tables)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
