@@ -165,6 +165,18 @@ def test_trimming_matches_a_plain_loop(spark):
     assert bands["never settles"].rounds == 10
 
 
+def test_trimming_stays_exact_when_it_cuts_into_the_middle_values(spark):
+    random = np.random.default_rng(6)
+    groups = {"even": random.uniform(1e6, 1e6 + 1, 900), "lopsided": random.exponential(1, 900)}
+    values = grouped(spark, groups).withColumnRenamed("value", "x")
+    for band in trim_to_band(values, ["key"], ["x"], "name", sigmas=1.2, max_rounds=4).collect():
+        kept = groups.pop(band.key)
+        for _ in range(4):
+            kept = kept[abs(kept - kept.mean()) <= 1.2 * kept.std(ddof=1)]
+        assert (band.kept_count, band.center, band.sigma) == pytest.approx((len(kept), kept.mean(), kept.std(ddof=1)))
+    assert not groups
+
+
 def test_weibull_fits_maximise_the_likelihood(spark):
     random = np.random.default_rng(5)
     fitted = {

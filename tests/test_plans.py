@@ -55,7 +55,8 @@ def test_a_hot_line_is_split_in_the_joins_that_are_grouped_by_line_again(spark,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     for limit in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
         session.conf.set(f"spark.sql.adaptive.{limit}", "8k")
-    values = session.range(0, 40_000, 1, 8).selectExpr("string(if(id % 4 = 0, id % 400, -1)) AS line", "tan(id) AS value")
+    line = "string(if(id % 4 = 0, id % 400, -1)) AS line"
+    values = session.range(0, 80_000, 1, 8).selectExpr(line, "tan(id) AS value")
 
     def is_split(df):
         df.collect()
@@ -68,4 +69,4 @@ def test_a_hot_line_is_split_in_the_joins_that_are_grouped_by_line_again(spark,
     passes = []
     monkeypatch.setattr(outliers, "materialize", lambda df: passes.append(df) or materialize(df))
     outliers.trim_to_band(values.withColumnRenamed("value", "power"), ["line"], ["power"], "sensor", max_rounds=1)
-    assert is_split(passes[-1])
+    assert is_split(next(df for df in passes if "m2" in df.columns))
