@@ -157,11 +157,11 @@ def metered_output(readings: DataFrame) -> DataFrame:
 
 def output_reconciliation(readings: DataFrame, inspections: DataFrame, orders: DataFrame) -> DataFrame:
     """Per line and date, the units that sensors metered, orders reported and stations inspected."""
-    reported = attainment(orders, F.col("order_date").alias("date"))
+    reported, inspected = attainment(orders, F.col("order_date").alias("date")), quality_kpis(inspections)
     return (
         metered_output(readings)
         .join(reported.selectExpr(*LINE_DAY, "actual_units AS reported_units"), list(LINE_DAY), "full")
-        .join(quality_kpis(inspections).selectExpr(*LINE_DAY, "total_inspected AS inspected_units"), list(LINE_DAY), "full")
+        .join(inspected.selectExpr(*LINE_DAY, "total_inspected AS inspected_units"), list(LINE_DAY), "full")
         .fillna(0, ["covered_min"])
         .withColumn("reported_to_metered", F.try_divide("reported_units", "metered_units"))
     )

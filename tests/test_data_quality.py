@@ -104,7 +104,8 @@ def test_absent_sensor_columns_are_skipped(spark, exact):
 
 def test_a_partial_feed_is_scored_on_the_columns_that_it_has(spark):
     records = [("", float("nan"), None), (None, 1, None)]
-    profile = sensor_statistics.column_profile(table(spark, "line_id string, power_kw double, pressure_bar double", records))
+    feed = table(spark, "line_id string, power_kw double, pressure_bar double", records)
+    profile = sensor_statistics.column_profile(feed)
     assert rows(profile.where("is_present").drop("is_present")) == [
         ("line_id", 1, None, 33.33),
         ("power_kw", 1, 0, 33.33),

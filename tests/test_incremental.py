@@ -63,7 +63,8 @@ def test_a_median_is_kept_exact_without_reading_other_days_or_lines(spark, layer
         file.write_bytes(content)
 
     assert len(unread) >= 3
-    assert column(readings.saved_readings(store, config).where("line_id = 'A'"), "power_kw", "timestamp") == [14, 10, 20, 14]
+    saved = readings.saved_readings(store, config).where("line_id = 'A'")
+    assert column(saved, "power_kw", "timestamp") == [14, 10, 20, 14]
 
 
 def test_work_order_updates_may_come_in_any_order_and_twice(plant, layer):

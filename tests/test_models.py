@@ -191,7 +191,8 @@ def test_anomaly_scores_change_smoothly_with_the_number_of_readings(spark, layer
 
 def test_a_line_that_reports_every_ten_minutes_gets_wear_features(spark):
     climbing = [reading(minute, vibration_mm_s=2 + minute / 60) for minute in range(0, 600, 10)]
-    hours = table(spark, "line_id string, as_of timestamp_ntz, hours_since_failure double", [("A", at(60 * n), None) for n in range(1, 11)])
+    ends = [("A", at(60 * hour), None) for hour in range(1, 11)]
+    hours = table(spark, "line_id string, as_of timestamp_ntz, hours_since_failure double", ends)
     points = failures.with_wear_features(hours, silver.clean_sensor(feed_table(spark, SENSOR, climbing)))
     assert all(column(points, "is_running", "as_of"))
     assert (np.diff(column(points, "vibration_mm_s_rise", "as_of")) > 0).all()
