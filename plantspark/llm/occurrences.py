@@ -116,9 +116,10 @@ def matching_stretches(
 ) -> DataFrame:
     """Per `doc_id` and `version`, the `starts` and `stops` of what lies under a shared key.
 
-    `list_occurrences` turns batches of `source` into arrays of `OCCURRENCE` with well-mixed keys.
-    A key is shared if it occurs under another id or, with `earlier_only`, under a smaller one.
-    The number of buckets follows the corpus size `text_bytes`, which bounds a task's memory.
+    `source` has those two columns, and `list_occurrences` turns its batches into arrays of
+    `OCCURRENCE` with well-mixed keys. A key is shared if it occurs under another id or, with
+    `earlier_only`, under a smaller one. The number of buckets follows the corpus size `text_bytes`,
+    which bounds a task's memory.
 
     A batch sends only its first document with a key to that key's bucket. Its other documents have
     their match already and are spread by id, so a key in a third of the corpus crowds no task.
@@ -144,5 +145,7 @@ def matching_stretches(
         found["key"] = found["key_rest"] = 0
         return _parcels(found, by_document(found))
 
-    matched = _per_bucket(map_partitions(source, send, _PARCELS), match, _PARCELS)
+    # Routes depend on the batches, so a task that runs again must see its rows in the same order.
+    sent = map_partitions(source.sortWithinPartitions("doc_id", "version"), send, _PARCELS)
+    matched = _per_bucket(sent, match, _PARCELS)
     return _per_bucket(matched, _stretches, _STRETCHES)

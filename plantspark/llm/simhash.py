@@ -128,7 +128,8 @@ def close_links(
         if buckets.where(crowded).count():
             finer = members.where(crowded).select(fingerprint, F.explode("masks").alias("mask"))
             pending = checkpoint(finer.groupBy(fingerprint).agg(F.collect_set("mask").alias("masks")))
-    ordered = reduce(DataFrame.union, searchable).repartition(*bucket).sortWithinPartitions(bucket)
+    # With a total order, a task that runs again gives the same forest.
+    ordered = reduce(DataFrame.union, searchable).repartition(*bucket).sortWithinPartitions(*bucket, fingerprint)
     return map_partitions(ordered, partial(_bucket_links, max_distance=max_distance), "left long, right long")
 
 
