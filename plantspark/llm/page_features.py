@@ -22,6 +22,9 @@ _SIDE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _HEADER_WORDS = frozenset(("head", "header"))
 
+# Text in these elements counts as held by the element around them.
+_PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol p pre ul".split())
+
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # The zones that a node can lie in.
@@ -65,17 +68,20 @@ class Page:
             around = marks[node.parent]
             # A wrapper of the title and most of the text may well be named after its sidebar.
             wraps = self.titled[index] and (node.tag in ("article", "main") or 2 * self.prose[index] > self.prose[0])
-            is_side = around == SIDE or (side and not wraps) or (header and not article and around == OUTSIDE)
+            heads_page = header and not article and around == OUTSIDE
+            is_side = around == SIDE or ((side or heads_page) and (node.tag == "header" or not wraps))
             marks.append(SIDE if is_side else NEAR if article else around)
         return marks
 
     def _core(self, marks: list[str]) -> int | None:
         """The element that holds the most prose directly, with a bonus for the title and for marks."""
         held: Counter[int] = Counter()
+        holders: list[int] = []
         for index, node in enumerate(self.nodes):
+            holders.append(holders[node.parent] if node.tag in _PARTS_OF_PROSE else index)
             if node.tag == TEXT and marks[index] != SIDE and self.prose[index]:
                 alone = self.prose[node.parent] == self.prose[index] and not self._names_content(node.parent)
-                held[max(self.nodes[node.parent].parent, 0) if alone else node.parent] += self.prose[index]
+                held[holders[max(self.nodes[node.parent].parent, 0) if alone else node.parent]] += self.prose[index]
         return max(held, key=lambda at: (marks[at] == NEAR, held[at] * (1 + 3 * self.titled[at])), default=None)
 
     def _names_content(self, index: int) -> bool:
@@ -98,8 +104,10 @@ class Page:
         for index in path[path.index(root) + 1 :]:
             zones[index] = ABOVE
         inner = zones[root] = ARTICLE if zones[root] == NEAR else CORE
-        for index in range(root + 1, len(zones)):
-            if zones[index] != SIDE and zones[self.nodes[index].parent] == inner:
+        for index, node in enumerate(self.nodes):
+            # An article that is interrupted goes on in a sibling of the same name.
+            continues = inner == ARTICLE and node.tag != "article" and node == self.nodes[root]
+            if index and zones[index] != SIDE and (continues or zones[node.parent] == inner):
                 zones[index] = inner
         return zones
 

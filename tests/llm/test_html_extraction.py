@@ -36,6 +36,9 @@ LAYOUTS = [
     f"<div>{LINKS}</div><div>{TITLE}<div>{BODY}</div></div><div>&copy; Ze bu</div>",
     f"<article>{TITLE}{BODY.replace('<p>', '<div><div><div>').replace('</p>', '</div></div></div>')}</article>",
     f"<article>{TITLE}<ul>{BODY.replace('p>', 'li>')}</ul></article>",
+    f"<div class='fixed-header'><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></div>",
+    f"<div>{LINKS}</div><div><h2>{BLOCKS[0]}</h2><ol>{BODY.replace('p>', 'li>')}</ol></div>",
+    TITLE + f"<aside>{OTHER}</aside>".join(f"<div class='story-part'><p>{block}</p></div>" for block in BLOCKS[1:]),
 ]
 
 
