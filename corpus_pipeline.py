@@ -28,8 +28,8 @@ def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels finds toxic."""
-    model = toxicity.fit(docs, training_labels(spark, sf_dir))
+    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    model = toxicity.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return _restored(toxicity.score(_with_rest(docs), model).where(~F.col("toxic")), docs)
 
 
