@@ -52,13 +52,16 @@ def fill_gaps(
     is_large = single_out(sizes.where(F.col("_rows") > limit), keys)
     if is_large is False:
         return whole(df)
-    smallest, largest, peak = sizes.select(F.min("_rows"), F.max("_rows"), F.max("_peak")).first()
+    mostly_large, largest, peak = sizes.selectExpr(
+        f"sum(if(_rows > {limit}, _rows, -_rows)) > 0", "max(_rows)", "max(_peak)"
+    ).first()
 
     def in_blocks(rows: DataFrame) -> DataFrame:
         timeline = first_per_instant(rows, keys, time, arrival, crowded=peak > MAX_BLOCK_ROWS.of(df.sparkSession))
         return _fill_blocks(timeline, columns, median, largest)
 
-    if is_large is True or smallest > limit:
+    # A plan of their own costs the small keys one more scan, which pays only if they hold most rows.
+    if is_large is True or mostly_large:
         return in_blocks(df)
     return whole(df.where(~is_large)).unionByName(in_blocks(df.where(is_large)))
 
@@ -98,16 +101,18 @@ def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool, most_
     """Fill within each block, and then the gaps with which blocks open, from their seeds."""
     keys, time = list(timeline.keys), timeline.order[0]
     local = timeline.rows.withColumns({filled(c): last for c, last in _latest_values(timeline, columns).items()})
-    # Saving a filled value only where it differs from the original halves the working table. The few
-    # rows that wait for a seed get files of their own, so that the others are not shuffled again.
+    # The few rows that wait for a seed or close a block get files of their own, so that the others
+    # are neither read for the seeds nor shuffled again.
+    at_edge = ~present(*map(filled, columns)) | F.isnull(F.lead(time).over(timeline.window))
+    # Saving a filled value only where it differs from the original halves the working table.
     patches = {filled(c): F.when(F.isnull(c), F.col(filled(c))) for c in columns}
-    rows = materialize(local.withColumns({"_waits": ~present(*map(filled, columns)), **patches}), "_waits")
+    saved = materialize(local.withColumns({"_at_edge": at_edge, **patches}), "_at_edge")
+    rows = saved.withColumns({filled(c): F.coalesce(c, filled(c)) for c in columns})
 
-    blocks = materialize(
-        rows.groupBy(*timeline.partition).agg(
-            *(F.expr(f"max_by(`{c}`, if(`{c}` IS NULL, NULL, `{time}`)) AS `_closing_{c}`") for c in columns),
-            *(F.min_by(F.isnull(c), time).alias(f"_gap_{c}") for c in columns),
-        )
+    edges = rows.where("_at_edge")
+    blocks = edges.groupBy(*timeline.partition).agg(
+        *(F.max_by(filled(c), time).alias(f"_closing_{c}") for c in columns),
+        *(F.bool_or(F.isnull(filled(c))).alias(f"_gap_{c}") for c in columns),
     )
     frame = timeline.earlier_blocks
     seeds = {f"_seed_{c}": F.last(f"_closing_{c}", ignorenulls=True).over(frame) for c in columns}
@@ -119,14 +124,12 @@ def _fill_blocks(timeline: Timeline, columns: Sequence[str], median: bool, most_
             {f"_seed_{c}": F.coalesce(f"_seed_{c}", c) for c in columns}
         )
 
-    rows = rows.withColumns({filled(c): F.coalesce(c, filled(c)) for c in columns})
     seeded = (
-        rows.where("_waits")
-        .join(materialize(block_seeds.select(*timeline.partition, *seeds)), timeline.partition, "left")
+        edges.join(materialize(block_seeds.select(*timeline.partition, *seeds)), timeline.partition, "left")
         .withColumns({filled(c): F.coalesce(filled(c), f"_seed_{c}") for c in columns})
         .drop(*seeds)
     )
-    return rows.where("NOT _waits").unionByName(seeded).drop(BLOCK, "_waits")
+    return rows.where("NOT _at_edge").unionByName(seeded).drop(BLOCK, "_at_edge")
 
 
 def _opening_medians(

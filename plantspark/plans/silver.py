@@ -19,7 +19,7 @@ from plantspark.operators.fill import fill_gaps, filled
 from plantspark.operators.tables import empty_table, stack
 from plantspark.operators.timeline import Highest, Latest, Timeline
 from plantspark.sources import feeds
-from plantspark.sources.feeds import ARRIVAL, conform
+from plantspark.sources.feeds import ARRIVAL, conform, require_arrival
 
 
 def range_flag(measurement: str) -> str:
@@ -67,7 +67,7 @@ def clean_sensor(
     without a line or time are neither filled nor used for filling. Work that reads only valid
     values can save the filling with `fill=False`.
     """
-    readings = conform(readings, feeds.SENSOR)
+    readings = conform(require_arrival(readings, feeds.SENSOR), feeds.SENSOR)
     placed = present("line_id", "timestamp")
     series = (readings.where(placed), ["line_id"], "timestamp", ARRIVAL)
     fillable = config.measurements if fill else []
@@ -94,7 +94,7 @@ def clean_machine_state(
     Only the period just before counts, whether valid or not. With `nested`, all earlier periods
     count, which also catches the second of two short periods inside a long one.
     """
-    states = conform(states, feeds.MACHINE_STATE)
+    states = conform(require_arrival(states, feeds.MACHINE_STATE), feeds.MACHINE_STATE)
     placed = present("line_id", "event_timestamp")
     # An open period is given no length, so that nothing after it overlaps it.
     end = F.coalesce("end_timestamp", "event_timestamp")

@@ -41,7 +41,8 @@ def sessions(spark: SparkSession) -> dict[str, SparkSession]:
         "whole": {},
         "blocks": {MAX_KEY_ROWS.key: 40, "spark.sql.session.timeZone": "America/New_York"},
         "ranges": {MAX_KEY_ROWS.key: 1, MAX_BLOCK_ROWS.key: 60, "spark.sql.ansi.enabled": False},
-        "unlisted": {MAX_KEY_ROWS.key: 40, MAX_LISTED_KEYS.key: 0},
+        "one large": {MAX_KEY_ROWS.key: 300, MAX_BLOCK_ROWS.key: 500},
+        "too many to list": {MAX_KEY_ROWS.key: 300, MAX_BLOCK_ROWS.key: 500, MAX_LISTED_KEYS.key: 0},
     }
     made = {layout: spark.newSession() for layout in settings}
     for layout, session in made.items():
