@@ -20,6 +20,7 @@ from plantspark.llm.arrays import offsets_of, ranges, runs, segment_sums
 from plantspark.llm.components import component_roots
 from plantspark.llm.frames import annotate, document_key, look_up, map_partitions, unused_name
 from plantspark.llm.words import Words
+from plantspark.session import parallelism
 from plantspark.sources.scratch import checkpoint, materialize
 
 _BITS = 64
@@ -149,7 +150,8 @@ def near_duplicate_groups(
     keyed = docs.select("text", *(column.alias(name) for name, column in document_key().items()))
     rows = annotate(keyed, partial(_fingerprints, shingle=shingle), "fingerprint long")
     rows = materialize(rows.drop("text"))
-    distinct = checkpoint(rows.select("fingerprint").distinct())
+    # The search multiplies these rows, so they are spread over the cluster however small they are.
+    distinct = checkpoint(rows.select("fingerprint").distinct().repartition(parallelism(docs.sparkSession)))
     roots = component_roots(close_links(distinct, max_distance, pieces, max_bucket))
     grouped = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     grouped = checkpoint(grouped.select(*rows.columns, F.coalesce("root", "fingerprint").alias("group")))
