@@ -66,7 +66,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to 13-word windows of earlier documents, and a digest of the rest."""
     kept = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     spaced = F.trim(F.regexp_replace("text", r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(F.coalesce(spaced, F.lit("")), 256)
+    return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,9 +65,10 @@ def test_what_is_kept_keeps_its_white_space(spark):
     assert kept == ["a b c", "x\n y  z ", "w", "", "A b c", "d e f d e f", None]
 
 
-def test_the_query_matches_its_sql(spark, data_root):
-    folder = data_root / "sf0.001"
+def test_the_query_matches_its_sql_on_sample_and_odd_texts(spark, data_root, tmp_path):
+    sample = queries.read_table(spark, str(data_root / "sf0.001"), "documents").select("doc_id", "text")
+    sample.union(documents(spark, enumerate(ODD_TEXTS[:-1], -50))).write.parquet(f"{tmp_path}/documents.parquet")
     with duckdb.connect() as database:
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
         expected = database.sql(queries.REPEATED_PASSAGES_SQL).to_arrow_table()
-    assert_same_rows(queries.repeated_passages(spark, str(folder)), expected)
+    assert_same_rows(queries.repeated_passages(spark, str(tmp_path)), expected)
