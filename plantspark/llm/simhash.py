@@ -134,9 +134,18 @@ def close_links(
     return map_partitions(ordered, partial(_bucket_links, max_distance=max_distance), "left long, right long")
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 3, max_distance: int = 3, pieces: int | None = None, max_bucket: int = 1024
-) -> DataFrame:
+def _grouped_rows(docs: DataFrame, shingle: int, max_distance: int, **search: int) -> DataFrame:
+    keyed = docs.select("text", *(column.alias(name) for name, column in document_key().items()))
+    rows = annotate(keyed, partial(_fingerprints, shingle=shingle), "fingerprint long")
+    rows = materialize(rows.drop("text"))
+    # The search multiplies these rows, so they are spread over the cluster however small they are.
+    distinct = checkpoint(rows.select("fingerprint").distinct().repartition(parallelism(docs.sparkSession)))
+    roots = component_roots(close_links(distinct, max_distance, **search))
+    grouped = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return checkpoint(grouped.select(*rows.columns, F.coalesce("root", "fingerprint").alias("group")))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 3, **search: int) -> DataFrame:
     """One row per input row: `doc_id`, `version` (a hash of its text), `fingerprint`, `group`, `component_id`.
 
     A fingerprint bit is set if over half of the XXH64 hashes of the text's `shingle`-word sequences
@@ -146,27 +155,21 @@ def near_duplicate_groups(
     fingerprint and `component_id` the smallest id, which is null only if all those ids are.
 
     Only distinct fingerprints are searched, so a flood of copies or repeated rows counts as one.
+    `search` may hold the other settings of `close_links`.
     """
-    keyed = docs.select("text", *(column.alias(name) for name, column in document_key().items()))
-    rows = annotate(keyed, partial(_fingerprints, shingle=shingle), "fingerprint long")
-    rows = materialize(rows.drop("text"))
-    # The search multiplies these rows, so they are spread over the cluster however small they are.
-    distinct = checkpoint(rows.select("fingerprint").distinct().repartition(parallelism(docs.sparkSession)))
-    roots = component_roots(close_links(distinct, max_distance, pieces, max_bucket))
-    grouped = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    grouped = checkpoint(grouped.select(*rows.columns, F.coalesce("root", "fingerprint").alias("group")))
+    grouped = _grouped_rows(docs, shingle, max_distance, **search)
     smallest = checkpoint(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return grouped.join(smallest, "group").select(*grouped.columns, "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 3, **search: int) -> DataFrame:
     """The input with exactly one row of each group of `near_duplicate_groups`.
 
     The smallest id stays, and a null id only if the group has no other. Among rows with that id,
     hashes of their contents decide.
     """
     key, wins, copies = document_key(), unused_name(), unused_name()
-    rows = near_duplicate_groups(docs, shingle, max_distance).groupBy("group", *key).count()
+    rows = _grouped_rows(docs, shingle, max_distance, **search).groupBy("group", *key).count()
     best = F.min(F.struct(F.col("doc_id").isNull(), *key, F.col("count").alias(copies)))
     winners = materialize(rows.groupBy("group").agg(best.alias(wins)).select(f"{wins}.*").select(*key, copies))
 
