@@ -11,7 +11,7 @@ from plantspark.functions import moments
 from plantspark.functions.clock import HOUR, period_index, period_start
 from plantspark.operators.tables import stack
 from plantspark.operators.timeline import Latest, Scan, Timeline, single_out
-from plantspark.session import MAX_BLOCK_ROWS
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, parallelism
 from plantspark.sources.scratch import materialize
 
 # A task takes a stretch of a key's time that is this many times the longest span.
@@ -83,13 +83,15 @@ def rolling_moments(
     if hourly.where(F.col("_marks") > limit).isEmpty():
         length = _SPANS_PER_STRETCH * ages[-1]
         stretches = hourly.groupBy(*keys, F.expr(f"_hour DIV {length}")).agg(F.sum("_marks").alias("_marks"))
-        is_busy = single_out(stretches.where(F.col("_marks") > limit).select(*keys).distinct(), keys)
+        too_full = stretches.where(F.col("_marks") > MAX_KEY_ROWS.of(df.sparkSession))
+        is_busy = single_out(too_full.select(*keys).distinct(), keys)
 
         def stretch_of(hour: Column) -> Column:
             return F.when(F.lit(is_busy), hour).otherwise(F.floor(hour / length))
 
-        targets = F.array_distinct(F.transform(own_ages, lambda age: stretch_of(F.col("_hour") + age)))
-        dealt = rows.withColumn("_stretch", F.explode(targets)).repartition("_stretch", *keys)
+        targets = F.array_distinct(F.array(*(stretch_of(F.col("_hour") + age) for age in ages)))
+        tasks = parallelism(df.sparkSession)
+        dealt = rows.withColumn("_stretch", F.explode(targets)).repartition(tasks, "_stretch", *keys)
         local = marks(dealt).where(stretch_of(F.col("_hour")) == F.col("_stretch"))
         timeline = Timeline(local, [*block, "_stretch"], [time, "_is_row"], split=False, gathered=True)
     else:

@@ -38,11 +38,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     text = F.when(F.octet_length("payload") > 1000, shortened).otherwise(F.col("payload"))
     members = feeds.schema_text({**dict.fromkeys(MEMBERS, "variant"), _ERROR: "string"})
     parsed = messages.withColumn("_text", text).withColumn("_json", F.from_json("_text", members, _STRICT_JSON))
-    # The parser stops after the first value. Reaching a marker placed behind the payload proves
-    # that nothing else follows that value.
+    # The parser stops after the first value. Nothing else follows that value if the payload ends at its
+    # first closing brace, or if a second reading reaches a marker placed behind it.
     marker = "string(xxhash64(payload))"
     one_object = rf"""payload RLIKE r'^\s*\{{' AND _json.{_ERROR} IS NULL
-                      AND get_json_object('[' || _text || ',' || {marker} || ']', '$[1]') = {marker}"""
+                      AND (payload RLIKE r'^[^}}]*+\}}\z'
+                           OR get_json_object('[' || _text || ',' || {marker} || ']', '$[1]') = {marker})"""
 
     kinds = {f"_kind_{c}": F.schema_of_variant(f"_json.{c}") for c in MEMBERS}
     readable = " AND ".join(f"({c} IS NOT NULL OR coalesce(_kind_{c}, 'VOID') = 'VOID')" for c in MEMBERS)
