@@ -1,14 +1,16 @@
 """Finds the stretches of documents whose key also occurs in another document.
 
 A corpus has about as many keyed stretches as words, which is too many to shuffle as rows. They
-travel as compressed parcels instead, one per source batch and bucket.
+travel as compressed parcels instead, one per source batch and bucket. A large corpus has more buckets
+than a batch can fill parcels for, so its occurrences reach them in several hops, like sorted mail.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -44,6 +46,12 @@ _BATCH_OCCURRENCES = 400_000
 # A bucket holds the occurrences of about this much text.
 _BUCKET_TEXT_BYTES = 10 << 20
 
+# The most parcels that one batch is cut into. That leaves each about a hundred occurrences.
+_MAX_FAN_OUT = 4096
+
+# Turns a task's batches into arrays of `OCCURRENCE`.
+Lister = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+
 
 def _parcels(found: np.ndarray, buckets: np.ndarray) -> Sequence:
     order = np.argsort(buckets, kind="stable")
@@ -61,17 +69,6 @@ def _unpacked(parcels: Iterable[bytes]) -> np.ndarray:
     return np.frombuffer(records, OCCURRENCE)
 
 
-def _per_bucket(parcels: DataFrame, compute: Callable[[np.ndarray], Sequence], schema: str) -> DataFrame:
-    def bucket_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        rows = (row for batch in batches for row in zip(batch["bucket"].to_numpy(), batch["parcel"]))
-        for _, bucket in groupby(rows, itemgetter(0)):
-            yield compute(_unpacked(parcel.as_py() for _, parcel in bucket))
-
-    tasks = parallelism(parcels.sparkSession)
-    dealt = parcels.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
-    return map_partitions(dealt, bucket_by_bucket, schema)
-
-
 def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     records = bytearray()
     for part in parts:
@@ -83,6 +80,52 @@ def _gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.frombuffer(records, OCCURRENCE)
 
 
+def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes]]]:
+    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"]))
+    for bucket, group in groupby(rows, itemgetter(0)):
+        yield bucket, (parcel.as_py() for _, parcel in group)
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (_unpacked(parcels) for _, parcels in _by_bucket(batches))
+
+
+def _hops(buckets: int) -> tuple[int, int]:
+    """The fewest hops that reach at least this many buckets, and the fan-out of each."""
+    hops = next(hops for hops in count(1) if _MAX_FAN_OUT**hops >= buckets)
+    return hops, next(fan_out for fan_out in count(1) if fan_out**hops >= buckets)
+
+
+def _exchange(source: DataFrame, listed: Lister, route: Callable[[np.ndarray], np.ndarray], buckets: int) -> DataFrame:
+    """The occurrences in `source` as parcels, with each bucket's parcels side by side in one task.
+
+    `route` gives each occurrence of a batch a hash, and each hop appends one digit of that hash to
+    the bucket's number. It is called at every hop, and may pre-aggregate the batch in place.
+    """
+    tasks, (hops, fan_out) = parallelism(source.sparkSession), _hops(buckets)
+
+    def posted(found: np.ndarray, hop: int, bucket: int) -> Sequence:
+        digits = route(found) // fan_out**hop % fan_out
+        if hop == hops - 1:
+            # The upper half of the key has chosen the bucket and need not travel further.
+            found["key"] &= 0xFFFFFFFF
+        return _parcels(found, bucket * fan_out + digits)
+
+    def relay(batches: Iterator[pa.RecordBatch], hop: int) -> Iterator[Sequence]:
+        for bucket, parcels in _by_bucket(batches):
+            for found in _gathered(_unpacked([parcel]) for parcel in parcels):
+                yield posted(found, hop, bucket)
+
+    sent = map_partitions(source, lambda batches: (posted(found, 0, 0) for found in listed(batches)), _PARCELS)
+    for hop in range(1, hops):
+        # A relay streams, so several tasks can share a bucket. The total order makes it repeatable.
+        lanes = math.ceil(tasks / fan_out**hop)
+        laned = sent.withColumn("task", (F.col("bucket") * lanes + F.spark_partition_id() % lanes) % tasks)
+        dealt = laned.repartitionById(tasks, "task").sortWithinPartitions("bucket", "parcel")
+        sent = map_partitions(dealt, partial(relay, hop=hop), _PARCELS)
+    return sent.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
+
+
 def _mark_matches(found: np.ndarray, earlier_only: bool) -> np.ndarray:
     """Set `matched` as far as these occurrences show it. Returns which lie in their key's first document."""
     order = np.lexsort((found["key_rest"], found["key"]))
@@ -108,12 +151,7 @@ def _stretches(found: np.ndarray) -> Sequence:
     return found["doc_id"][first], found["version"][first], *lists
 
 
-def matching_stretches(
-    source: DataFrame,
-    list_occurrences: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-    text_bytes: int,
-    earlier_only: bool,
-) -> DataFrame:
+def matching_stretches(source: DataFrame, list_occurrences: Lister, text_bytes: int, earlier_only: bool) -> DataFrame:
     """Per `doc_id` and `version`, the `starts` and `stops` of what lies under a shared key.
 
     `source` has those two columns, and `list_occurrences` turns its batches into arrays of
@@ -121,31 +159,31 @@ def matching_stretches(
     `earlier_only`, under a smaller one. The number of buckets follows the corpus size `text_bytes`,
     which bounds a task's memory.
 
-    A batch sends only its first document with a key to that key's bucket. Its other documents have
-    their match already and are spread by id, so a key in a third of the corpus crowds no task.
+    A batch sends only its first document with a key towards that key's bucket. Its other documents
+    have their match already and are spread by id. Every hop does so again, so a key in a third of
+    the corpus crowds no task, however many batches there are.
     """
     tasks = parallelism(source.sparkSession)
     buckets = tasks * max(math.ceil(text_bytes / _BUCKET_TEXT_BYTES / tasks), 1)
 
     def by_document(found: np.ndarray) -> np.ndarray:
-        return combine(mix(found["doc_id"].astype(np.uint64)), found["version"]) % buckets
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for found in _gathered(list_occurrences(batches)):
-            leads = _mark_matches(found, earlier_only)
-            routes = np.where(leads, (found["key"] >> 32) % buckets, by_document(found))
-            # The upper half of the key has chosen the bucket and need not travel.
-            found["key"] = (found["key"] & 0xFFFFFFFF) * leads
-            found["key_rest"] *= leads
-            yield _parcels(found, routes)
-
-    def match(found: np.ndarray) -> Sequence:
-        _mark_matches(found, earlier_only)
-        found = found.compress(found["matched"])
-        found["key"] = found["key_rest"] = 0
-        return _parcels(found, by_document(found))
+        return combine(mix(found["doc_id"].astype(np.uint64)), found["version"])
+
+    def by_key(found: np.ndarray) -> np.ndarray:
+        leads = _mark_matches(found, earlier_only)
+        found["key"] *= leads
+        found["key_rest"] *= leads
+        return np.where(found["key"], found["key"] >> 32, by_document(found))
+
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for found in _whole_buckets(batches):
+            _mark_matches(found, earlier_only)
+            found = found.compress(found["matched"])
+            found["key"] = found["key_rest"] = 0
+            yield found
 
     # Routes depend on the batches, so a task that runs again must see its rows in the same order.
-    sent = map_partitions(source.sortWithinPartitions("doc_id", "version"), send, _PARCELS)
-    matched = _per_bucket(sent, match, _PARCELS)
-    return _per_bucket(matched, _stretches, _STRETCHES)
+    ordered = source.sortWithinPartitions("doc_id", "version")
+    keyed = _exchange(ordered, lambda batches: _gathered(list_occurrences(batches)), by_key, buckets)
+    matched = _exchange(keyed, matches, by_document, buckets)
+    return map_partitions(matched, lambda batches: map(_stretches, _whole_buckets(batches)), _STRETCHES)

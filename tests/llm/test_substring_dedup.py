@@ -41,9 +41,10 @@ def assert_as_brute_force(spark, rows, window):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("window", [3, 13, 50])
-def test_spliced_runs_and_periodic_texts_with_null_and_repeated_ids(spark, window, monkeypatch):
+@pytest.mark.parametrize(("window", "fan_out"), [(3, 4096), (13, 4096), (50, 4096), (13, 6), (3, 2)])
+def test_spliced_runs_and_periodic_texts_with_null_and_repeated_ids(spark, window, fan_out, monkeypatch):
     monkeypatch.setattr(occurrences, "_BUCKET_TEXT_BYTES", 2000)
+    monkeypatch.setattr(occurrences, "_MAX_FAN_OUT", fan_out)
     pick = random.Random(window)
     pools = [prose(1, 400).split(), ["a"] * 400, ["a", "b"] * 200, pick.choices("ab", k=400), prose(2, 400).split()]
     rows = []
@@ -59,6 +60,17 @@ def test_odd_and_very_long_texts_and_a_flood_of_copies(spark):
     assert_as_brute_force(spark, list(enumerate(texts)), 13)
 
 
+@pytest.mark.parametrize(("buckets", "plan"), [(1, (1, 1)), (4096, (1, 4096)), (4097, (2, 65)), (10**7, (2, 3163))])
+def test_hops_reach_all_buckets_with_a_bounded_fan_out(buckets, plan):
+    assert occurrences._hops(buckets) == plan
+
+
+def test_a_passage_in_every_partition_is_settled_across_hops(spark, monkeypatch):
+    monkeypatch.setattr(occurrences, "_MAX_FAN_OUT", 3)
+    docs = numbered(spark, (f"only{n} {prose('shared', 20)} last{n}" for n in range(60))).repartition(24)
+    assert by_id(remove_repeats(docs), "n_removed") == [0, *[20] * 59]
+
+
 def test_what_is_kept_keeps_its_white_space(spark):
     texts = ["a b c", "x\n a b\tc\ny  z ", "w\n\na b c \n", " a b c", "A b c", "d e f d e f", None]
     kept = by_id(remove_repeats(numbered(spark, texts), window=3), "text")
