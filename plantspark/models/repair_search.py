@@ -6,11 +6,16 @@ that kind of work, which gives an engineer or an assistant the figures to plan w
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantspark.functions.hashing import row_hash
-from plantspark.operators.tables import same_keys
+from plantspark.operators.tables import same_keys, stack
+from plantspark.session import parallelism
 from plantspark.sources.feeds import MAINTENANCE
 from plantspark.sources.layers import Layer
 from plantspark.sources.scratch import materialize, scratch_scope
@@ -19,6 +24,14 @@ from plantspark.sources.scratch import materialize, scratch_scope
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
+# The combining accents, and the plain form of each lower-case letter that has them built in.
+_ACCENTS = "[\u0300-\u036f]+"
+_PLAIN_LETTERS = {
+    letter: parts[0]
+    for letter in filter(str.islower, map(chr, range(0xC0, 0x2000)))
+    if re.fullmatch(f".{_ACCENTS}", parts := unicodedata.normalize("NFD", letter))
+}
+
 _SHOWN = (
     "work_order_id",
     "start_timestamp",
@@ -32,7 +45,9 @@ _SHOWN = (
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """Words without case and accents, so that it does not matter how an accent was typed or encoded."""
+    plain = F.translate(F.lower(text), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_extract_all(F.regexp_replace(plain, _ACCENTS, ""), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
 def _description() -> Column:
@@ -113,11 +128,62 @@ def precedents(index: Layer, top: int = 5) -> DataFrame:
     return best.select("line_id", "problem_order_id", "problem_at", "rank", "score", *_SHOWN)
 
 
-def _best(index: Layer, matches: DataFrame, question: list[str], top: int) -> DataFrame:
-    """Each question's highest-scoring documents. Among equal scores, recent ones come first."""
+def answer(index: Layer, questions: DataFrame, top: int = 5, block_rows: int = 1000) -> DataFrame:
+    """For each of many `questions`, the best-matching work orders that started before it was asked.
+
+    `questions` has a unique `question_id`, `asked_at`, `line_id` and the text `question`. One without
+    a line searches the whole fleet, and one without a time the whole history. A question that shares
+    no word with any such order, like a null or empty one, gets one row with a null `rank`.
+
+    The questions and the orders of a line, or of the fleet, are cut into blocks of about `block_rows`.
+    A task scores one block against another and passes on only the best, so a busy line is spread over
+    the cluster and no matches are shuffled. The size of the blocks does not change the result.
+    """
+    asked = questions.select("question_id", "asked_at", F.col("line_id").alias("scope"), "question")
+    scopes = F.explode(F.array_distinct(F.array("line_id", F.lit(None)))).alias("scope")
+    sizes = materialize(
+        stack([index.require("documents").select("doc_id", scopes), asked.select("question_id", "scope")])
+        .groupBy("scope")
+        .agg(*(F.ceil(F.count(key) / block_rows).alias(f"{key}_blocks") for key in ("doc_id", "question_id")))
+        .where("doc_id_blocks > 0 AND question_id_blocks > 0")
+    )
+
+    def blocks(key: str) -> Column:
+        """An entry's own block among those of its side, or all blocks of the other side."""
+        count = F.col(f"{key}_blocks")
+        own = F.array(F.pmod(F.xxhash64(key), count))
+        return F.explode(F.when(F.col(key).isNotNull(), own).otherwise(F.sequence(F.lit(0), count - 1)))
+
+    terms = F.explode(F.array_distinct(_words(F.col("question")))).alias("term")
+    postings = index.require("postings").select("term", "doc_id", "start_timestamp", "weight", scopes)
+    tile = ["scope", "order_block", "question_block"]
+    matches = (
+        stack([postings, asked.select("question_id", "asked_at", "scope", terms)])
+        .alias("entries")
+        .join(sizes.alias("sizes"), same_keys("entries", "sizes", ["scope"]))
+        .select("entries.*", blocks("doc_id").alias("order_block"), blocks("question_id").alias("question_block"))
+        .repartition(parallelism(index.spark), *tile)
+        .groupBy(*tile, "term")
+        .agg(
+            F.expr("collect_list(struct(doc_id, start_timestamp, weight)) FILTER (WHERE doc_id IS NOT NULL) AS orders"),
+            F.expr("collect_list(struct(question_id, asked_at)) FILTER (WHERE question_id IS NOT NULL) AS askers"),
+        )
+        .select(*tile, F.inline("orders"), F.inline("askers"))
+        .where("asked_at IS NULL OR start_timestamp < asked_at")
+    )
+    best = _best(index, matches, ["question_id"], top, tile)
+    found = best.select("question_id", "rank", "score", F.col("line_id").alias("order_line_id"), *_SHOWN)
+    return questions.select("question_id", "asked_at", "line_id").join(found, "question_id", "left")
+
+
+def _best(index: Layer, matches: DataFrame, question: list[str], top: int, tile: Sequence[str] = ()) -> DataFrame:
+    """Each question's highest-scoring documents. Among equal scores, recent ones come first.
+
+    If `matches` is partitioned by the columns `tile`, the scores are summed where they lie.
+    """
     ranking = Window.partitionBy(*question).orderBy(F.desc("score"), F.desc("started"), "doc_id")
     return (
-        matches.groupBy(*question, "doc_id", F.col("start_timestamp").alias("started"))
+        matches.groupBy(*tile, *question, "doc_id", F.col("start_timestamp").alias("started"))
         .agg(F.round(F.sum("weight"), 6).alias("score"))
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= top)

@@ -8,7 +8,7 @@ from plantspark.plans.features import hourly_features
 from plantspark.plans.silver import range_flag, valid_rows
 from plantspark.queries.cross_feed import inspection_conditions
 from plantspark.queries.plant import Plant
-from plantspark.sources.feeds import ARRIVAL
+from plantspark.sources.feeds import ARRIVAL, QUESTIONS
 from plantspark.sources.layers import Layer
 from plantspark.sources.scratch import materialize, scratch_path
 
@@ -75,3 +75,10 @@ def maintenance_knowledge_search(spark: SparkSession, data_dir: str) -> DataFram
     index = _new_model(spark)
     repair_search.build_index(Plant(spark, data_dir).work_orders(), index)
     return repair_search.precedents(index)
+
+
+def maintenance_question_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question that an engineer asked, the five earlier repairs that match it best."""
+    plant, index = Plant(spark, data_dir), _new_model(spark)
+    repair_search.build_index(plant.work_orders(), index)
+    return repair_search.answer(index, plant.raw(QUESTIONS))

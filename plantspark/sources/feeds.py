@@ -168,6 +168,13 @@ MESSAGES = Feed(
     key=("message_seq",),
 )
 
+QUESTIONS = Feed(
+    domain="question",
+    name="maintenance_questions",
+    columns={"question_id": "bigint", "asked_at": "timestamp_ntz", "line_id": "string", "question": "string"},
+    key=("question_id",),
+)
+
 
 def parse_times(df: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
     """Give the feed's times their types, in UTC, where they are still text or have a zone.

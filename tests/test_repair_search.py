@@ -1,16 +1,19 @@
-"""The index of work orders, on notes that are made up for the tests."""
+"""The index of work orders, on notes and questions that are made up for the tests."""
 
 import math
-from collections import Counter
+import re
+import unicodedata
+from collections import Counter, defaultdict
 
 import pytest
 
 from plantspark.models import repair_search
 from plantspark.plans.silver import clean_maintenance
-from plantspark.queries.models import maintenance_knowledge_search
-from plantspark.sources.feeds import MAINTENANCE
+from plantspark.queries.models import maintenance_knowledge_search, maintenance_question_answers
+from plantspark.queries.plant import Plant
+from plantspark.sources.feeds import MAINTENANCE, QUESTIONS
 from plantspark.sources.layers import Layer
-from tests.tables import at, column, feed_table
+from tests.tables import at, column, feed_table, rows, table
 
 NOTES = [
     ("A", "pump seal leaked; seal replaced"),
@@ -62,6 +65,58 @@ def test_the_end_of_a_long_note_is_indexed(index):
     assert repair_search.search(index, "?").isEmpty()
 
 
+@pytest.mark.parametrize("spelling", ["FO\u0308RDERBAND", "forderband"])
+def test_accents_match_however_they_are_typed(index, spelling):
+    assert column(repair_search.search(index, spelling), "work_order_id", "rank") == ["W1"]
+
+
+@pytest.mark.parametrize("block_rows", [1, 1000])
+def test_questions_see_the_earlier_orders_of_their_line_or_of_the_fleet(spark, index, block_rows):
+    asked = [
+        (0, at(9), "A", "Seal seal\tleaked?"),
+        (1, at(5), "A", "pump"),
+        (2, None, "A", "again"),
+        (3, at(9), None, "seal"),
+        (4, at(0), "A", "seal"),
+        (5, at(9), "a", "seal"),
+        (6, at(9), "A", None),
+    ]
+    questions = table(spark, "question_id bigint, asked_at timestamp_ntz, line_id string, question string", asked)
+    found = repair_search.answer(index, questions, top=2, block_rows=block_rows)
+    assert rows(found.select("question_id", "rank", "work_order_id")) == [
+        *[(0, 1, "W0"), (0, 2, "W5"), (1, 1, "W0"), (2, 1, "W5"), (3, 1, "W0"), (3, 2, "W4")],
+        *((unanswered, None, None) for unanswered in (4, 5, 6)),
+    ]
+
+
+def test_the_sample_questions_get_the_scores_of_trying_every_order(spark, data_root):
+    def words(*texts):
+        decomposed = unicodedata.normalize("NFD", " ".join(filter(None, texts)).lower())
+        return Counter(re.findall(r"[^\W_]+", "".join(c for c in decomposed if not unicodedata.combining(c))))
+
+    plant = Plant(spark, str(data_root / "sf0.01"))
+    orders = plant.work_orders().select(*MAINTENANCE.columns).distinct().collect()
+    bags = [words(order.maintenance_type, order.failure_category, order.resolution_note) for order in orders]
+    holders, mean_length = Counter(term for bag in bags for term in bag), sum(map(Counter.total, bags)) / len(bags)
+
+    def weight(term, bag):
+        rarity = math.log((len(bags) + 1) / (holders[term] + 0.5))
+        return rarity * bag[term] * 2.2 / (bag[term] + 0.3 + 0.9 * bag.total() / mean_length)
+
+    found = defaultdict(list)
+    for row in maintenance_question_answers(spark, plant.data_dir).orderBy("rank").collect():
+        found[row.question_id].append(row.score)
+    for question_id, asked_at, line, text in plant.raw(QUESTIONS).collect():
+        terms = words(text)
+        scores = [
+            sum(weight(term, bag) for term in shared)
+            for order, bag in zip(orders, bags)
+            if line in (None, order.line_id) and (shared := terms.keys() & bag.keys())
+            if asked_at is None or (order.start_timestamp or asked_at) < asked_at
+        ]
+        assert found[question_id] == pytest.approx(sorted(scores, reverse=True)[:5] or [None], abs=1e-5)
+
+
 def test_precedents_are_earlier_orders_of_the_same_line(index):
     found = repair_search.precedents(index).orderBy("rank").collect()
     assert {(row.line_id, row.problem_order_id) for row in found} == {("A", "W5")}
