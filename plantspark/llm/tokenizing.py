@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -16,11 +17,13 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 # What the two encoders might not treat alike: characters outside long-settled Unicode blocks
 # (Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul), and very long stretches of space.
-_UNUSUAL = (
-    r"[^\t-\r -~\x{A0}-\x{4FF}\x{1E00}-\x{1EFF}\x{2010}-\x{2027}\x{20AC}\x{3001}-\x{30FF}"
-    r"\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}]|[\t-\r \x{A0}]{200}"
+_UNUSUAL = re.compile(
+    "[^\t-\r -~\xa0-\u04ff\u1e00-\u1eff\u2010-\u2027\u20ac\u3001-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]|[\t-\r \xa0]{200}"
 )
 
+# A few words. No token runs on from a word into white space, so such parts can be encoded apart.
+_PART = re.compile(r".{128,}?\S(?=[ \n])|.+", re.DOTALL)
+
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
@@ -47,7 +50,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never padded or cut.
 
     If the file is a plain byte-level BPE whose ids are its merge ranks, ordinary texts go through
-    `tiktoken`, which finds the same ids about five times as fast.
+    `tiktoken`, which finds the same ids about five times as fast. In a text with unusual characters,
+    only the words around these take the slower way, which also keeps its memory small.
     """
 
     def __init__(self, definition: str) -> None:
@@ -67,14 +71,22 @@ class Encoder:
     def vocabulary_size(self) -> int:
         return max(self._tokenizer.get_vocab().values()) + 1
 
+    def _ids(self, text: str, by_ranks: bool) -> np.ndarray:
+        if by_ranks:
+            return self._ranked.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+
     def _encode(self, text: str, unusual: bool) -> np.ndarray:
-        if self._ranked is None or unusual or any(token in text for token in self._added):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return self._ranked.encode_to_numpy(text, disallowed_special=())
+        if self._ranked is None or any(token in text for token in self._added):
+            return self._ids(text, by_ranks=False)
+        if not unusual:
+            return self._ids(text, by_ranks=True)
+        return np.concatenate([self._ids(part, by_ranks=not _UNUSUAL.search(part)) for part in _PART.findall(text)])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         texts = texts.fill_null("")
-        return list(map(self._encode, texts.to_pylist(), pc.match_substring_regex(texts, _UNUSUAL).to_pylist()))
+        unusual = pc.match_substring_regex(texts, _UNUSUAL.pattern)
+        return list(map(self._encode, texts.to_pylist(), unusual.to_pylist()))
 
 
 # Building an encoder takes a moment, so each worker process keeps its latest one.

@@ -27,6 +27,8 @@ def test_ids_are_those_of_the_tokenizer_file(name):
         *(f"a{c}'s 1{c}{c} \n{c}" for c in characters),
         *tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())]),
         *("".join(pick.choices(" \n\t\r\xa0'sdé1.", k=30)) for _ in range(2000)),
+        *("".join(pick.choices(" \n\t\xa0'sdé1.😀\x1c\x85", [150] * 10 + [1] * 3, k=1500)) for _ in range(200)),
+        f"😀 {prose(1, 60)} <|endoftext|> {prose(2, 60)}",
         "a <|endoftext|> b",
         " " * 5000 + "x",
     ]
