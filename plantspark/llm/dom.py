@@ -33,6 +33,7 @@ _ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+_OWN_ANCHOR = re.compile(r"#.")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -94,10 +95,14 @@ class _TreeBuilder(HTMLParser):
         values, (_, block, hidden) = dict(attrs), self._stack[-1]
         hidden |= tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
         if tag in _BLOCKS:
-            names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
+            # A heading's id is an anchor made of its own words, which say nothing about its role.
+            naming = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+            names = " ".join(filter(None, map(values.get, naming)))
             self.nodes.append(Node(block, self.nodes[block].depth + 1, tag, names))
             block = len(self.nodes) - 1
-        self._in_link |= tag == "a" and "href" in values
+        if tag == "a" and "href" in values:
+            links_to_itself = self.nodes[block].tag in _HEADINGS and _OWN_ANCHOR.match(values["href"] or "")
+            self._in_link |= not links_to_itself
         self._stack.append(_Open(tag, block, hidden))
         self._open_tags[tag] += 1
 

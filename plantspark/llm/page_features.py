@@ -22,6 +22,11 @@ _SIDE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _HEADER_WORDS = frozenset(("head", "header"))
 
+# What follows such a word in a name says what the element holds, not what it is, as in `has-sidebar`.
+_HOLDINGS = re.compile(r"(?<![a-z])(?:has|no|with|without)(?=[-_A-Z])\S*")
+# Names that give an article's topic or terms, as in `post tag-social`.
+_ARTICLE_TRAITS = re.compile(r"(?<!\S)(?:(?:category|tag|topic)-\S+|paywall(?!\S))")
+
 # Text in these elements counts as held by the element around them.
 _PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol p pre ul".split())
 
@@ -42,7 +47,12 @@ GENERAL_KINDS = ("zone", "title", "links")
 
 @lru_cache(maxsize=4096)
 def _cues(tag: str, names: str) -> tuple[bool, bool, bool]:
-    words = {tag, *map(str.lower, _NAME_PART.findall(names))}
+    def words_in(names: str) -> set[str]:
+        return {tag, *map(str.lower, _NAME_PART.findall(_HOLDINGS.sub("", names)))}
+
+    words = words_in(_ARTICLE_TRAITS.sub("", names))
+    if words.isdisjoint(_ARTICLE_WORDS):
+        words = words_in(names)
     return tuple(not words.isdisjoint(group) for group in (_SIDE_WORDS, _ARTICLE_WORDS, _HEADER_WORDS))
 
 

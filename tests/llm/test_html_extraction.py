@@ -39,6 +39,12 @@ LAYOUTS = [
     f"<div class='fixed-header'><nav>{LINKS}</nav><div>{TITLE}{BODY}</div></div>",
     f"<div>{LINKS}</div><div><h2>{BLOCKS[0]}</h2><ol>{BODY.replace('p>', 'li>')}</ol></div>",
     TITLE + f"<aside>{OTHER}</aside>".join(f"<div class='story-part'><p>{block}</p></div>" for block in BLOCKS[1:]),
+    f"<nav>{LINKS}</nav><article class='post tag-social category-legal'><h2>{BLOCKS[0]}</h2>{BODY}</article>",
+    f"<article>{TITLE}<div class='entry-content has-ads'>{BODY}</div><div class='tag-menu'>{OTHER}</div></article>",
+    f"{TITLE}<div class='layout withSidebar'><div class='content'>{BODY}</div><aside>{OTHER}</aside></div>",
+    f"<article>{TITLE}<div class='article-body paywall'>{BODY}</div><div class='paywall'>{OTHER}</div></article>",
+    f"<article>{TITLE}{BODY.replace('<p>Ne.</p>', '<h2 id=binary-search>Ne.</h2>')}</article>",
+    f"<article>{TITLE}{BODY}</article>".replace("<p>Ne.</p>", "<h2><a href='#ne'>Ne.</a></h2>"),
 ]
 
 
