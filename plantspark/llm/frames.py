@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from plantspark.llm.words import SLICE_BYTES, slices
 from plantspark.sources.files import write_bytes
-from plantspark.sources.scratch import lasting_path
+from plantspark.sources.scratch import checkpoint, lasting_path
 
 _LIBRARY = __name__.partition(".")[0]
 
@@ -128,16 +128,31 @@ def bounded_sample(df: DataFrame, max_rows: int, *keys: str) -> DataFrame:
     return thinned.orderBy(rank, *keys).limit(max_rows)
 
 
+def _labels_by_id(labels: DataFrame, label: str) -> DataFrame:
+    known = labels.select("doc_id", F.col(label).cast("boolean").alias("label")).dropna()
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """`doc_id`, `text` and a boolean `label` for at most `max_examples` of the labelled documents.
 
     Null ids and labels are ignored. An id with several labels is positive if any of them is, and
     an id with several texts is represented by the smallest.
     """
-    known = labels.select("doc_id", F.col(label).cast("boolean").alias("label")).dropna()
-    present = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(
-        docs.select("doc_id").distinct(), "doc_id"
-    )
+    present = _labels_by_id(labels, label).join(docs.select("doc_id").distinct(), "doc_id")
     chosen = F.broadcast(bounded_sample(present, max_examples, "doc_id"))
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def distinct_labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
+    """`text`, its hash `version` and a boolean `label` for at most `max_examples` different labelled texts.
+
+    Copies count as one before the sample is drawn. Null ids and labels are ignored, and a text is
+    positive if any label of any of its ids is.
+    """
+    versions = docs.select("doc_id", "text", document_key()["version"].alias("version"))
+    copies = versions.drop("text").join(_labels_by_id(labels, label), "doc_id").groupBy("version")
+    distinct = checkpoint(copies.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")))
+    examples = versions.join(F.broadcast(bounded_sample(distinct, max_examples, "version")), ["doc_id", "version"])
+    return examples.groupBy("version", "label").agg(F.min("text").alias("text"))

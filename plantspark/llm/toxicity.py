@@ -6,7 +6,7 @@ noisy-or, and training through that combination teaches the model which sentence
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.llm.arrays import combine, runs, segment_sums, sigmoid
-from plantspark.llm.frames import annotate, labelled_texts, map_partitions, text_slices
+from plantspark.llm.frames import annotate, distinct_labelled_texts, map_partitions, text_slices
 from plantspark.llm.optimize import minimize
 from plantspark.llm.words import Words, byte_class, strings, utf8
 from plantspark.sources.scratch import checkpoint
@@ -35,6 +35,9 @@ _PRIOR_LEAK = 0.01
 
 _SCREEN_SLOTS = 1 << 20
 
+# With more pairs of a sentence and a feature than this, the examples stay on the executors during training.
+_MAX_COLLECTED_MATCHES = 5_000_000
+
 
 def _features(words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, those of the `chosen` words that have one, and its hashes."""
@@ -99,8 +102,8 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
             yield features, uses, np.bincount(codes[toxic[holders]], minlength=len(features))
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> pa.Table:
-    """Each `feature` that is most clearly used more in toxic texts, and that log-likelihood ratio."""
+def _telling_features(examples: DataFrame) -> pa.Table:
+    """Each `feature` that is clearly used more in toxic texts, and that log-likelihood ratio."""
     counts = checkpoint(
         map_partitions(examples, _feature_counts, "feature long, uses long, toxic long")
         .groupBy("feature")
@@ -116,8 +119,7 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Table:
     evidence = surprise(toxic, uses * share) + surprise(uses - toxic, uses * (1 - share))
     # A quarter of the way from the usual share to certainty. Below that, a feature alone accuses nobody.
     telling = counts.where((toxic > 1) & (toxic >= uses * (1 + 3 * share) / 4))
-    best = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
-    return best.limit(max_features).toArrow().sort_by("feature")
+    return telling.select("feature", evidence.alias("evidence")).toArrow().sort_by("feature")
 
 
 def _bags(texts: pa.Array, features: np.ndarray) -> Sequence:
@@ -127,8 +129,8 @@ def _bags(texts: pa.Array, features: np.ndarray) -> Sequence:
     return [pa.ListArray.from_arrays(offsets, values) for values in (places, matched)]
 
 
-def _train(bags: pa.Table, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
-    """The weights and the leak that make the labels likeliest under noisy-or."""
+def _local_gradient(bags: pa.Table) -> Callable[[np.ndarray], np.ndarray]:
+    """The gradient of the labels' loss under noisy-or, at a point made of the log of the leak and the weights."""
     labels, features = bags["label"].to_numpy(), pc.list_flatten(bags["features"]).to_numpy()
     documents = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
     first, sizes = runs(documents, pc.list_flatten(bags["sentences"]).to_numpy())
@@ -139,8 +141,32 @@ def _train(bags: pa.Table, penalties: np.ndarray, steps: int) -> tuple[np.ndarra
         hazard = leak + np.bincount(owners, _hazards(totals), len(bags))
         by_hazard = np.where(labels, -1 / np.expm1(hazard.clip(max=500)), 1)
         by_total = by_hazard[owners] * sigmoid(totals - _EVEN_ODDS)
-        by_leak = leak * (by_hazard.sum() + 1 / _PRIOR_LEAK) - 1
-        return np.append(by_leak, np.bincount(features, by_total[sentences], len(penalties)) + penalties)
+        return np.append(leak * by_hazard.sum(), np.bincount(features, by_total[sentences], len(point) - 1))
+
+    return gradient
+
+
+def _distributed_gradient(bags: DataFrame, point: np.ndarray) -> np.ndarray:
+    """The same gradient, summed by Spark."""
+
+    def slopes(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        slope = sum((_local_gradient(pa.table(batch))(point) for batch in batches), np.zeros(len(point)))
+        yield np.flatnonzero(slope), slope[slope != 0]
+
+    parts = map_partitions(bags, slopes, "place long, slope double")
+    summed = parts.groupBy("place").agg(F.sum("slope").alias("slope")).toArrow()
+    return np.bincount(summed["place"].to_numpy(), summed["slope"].to_numpy(), len(point))
+
+
+def _train(bags: DataFrame, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    """The weights and the leak that make the labels likeliest under noisy-or."""
+    if bags.agg(F.sum(F.size("features"))).first()[0] <= _MAX_COLLECTED_MATCHES:
+        of_labels = _local_gradient(bags.toArrow().sort_by("version"))
+    else:
+        of_labels = partial(_distributed_gradient, bags)
+
+    def gradient(point: np.ndarray) -> np.ndarray:
+        return of_labels(point) + np.append(np.exp(point[0]) / _PRIOR_LEAK - 1, penalties)
 
     start = np.append(np.log(_PRIOR_LEAK), np.full(len(penalties), _EVEN_ODDS / 2))
     point = minimize(gradient, start, steps, rate=0.3, lowest=np.append(-np.inf, np.zeros(len(penalties))))
@@ -152,24 +178,23 @@ def fit(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 20_000,
-    max_features: int = 8192,
     penalty: float = 2.0,
     steps: int = 300,
 ) -> ToxicityModel:
-    """Learn from at most `max_examples` documents that have a `label` in `labels`, chosen by hash.
+    """Learn from at most `max_examples` different texts that have a `label` in `labels`, chosen by hash.
 
-    Spark counts the features of their whole texts and keeps the `max_features` most telling ones.
+    Spark counts the features of the whole texts, copies once, and every telling feature is trained.
     Weights are never negative, as nothing in a sentence makes up for an insult. Among very many
     features some look telling by chance, so each pays a `penalty` on its weight that fades as its
     evidence grows. Without toxic examples the model finds nothing toxic.
     """
-    examples = checkpoint(labelled_texts(docs, labels, label, max_examples))
+    examples = checkpoint(distinct_labelled_texts(docs, labels, label, max_examples))
     if not examples.where("label").count():
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), leak=0.0)
-    features, evidence = (column.to_numpy() for column in _telling_features(examples, max_features).columns)
+    features, evidence = (column.to_numpy() for column in _telling_features(examples).columns)
     schema = "sentences array<int>, features array<int>"
-    bags = annotate(examples, partial(_bags, features=features), schema).drop("text")
-    weights, leak = _train(bags.toArrow().sort_by("doc_id"), penalty * np.exp(-evidence / 3), steps)
+    bags = checkpoint(annotate(examples, partial(_bags, features=features), schema).drop("text"))
+    weights, leak = _train(bags, penalty * np.exp(-evidence / 3), steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 

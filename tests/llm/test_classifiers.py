@@ -74,6 +74,35 @@ def test_mild_sentences_add_up_by_noisy_or(spark, insult_model):
     assert blamed == ["Snurk.", "Snurk", "snurk"]
 
 
+def fit_with_extra_toxic_texts(spark, extra, **settings):
+    texts = [f"{prose(n, 40)} {'Ne ru snurk?' if n % 4 == 0 else ''} {prose(-n, 40)}" for n in range(200)]
+    marks = [int(n % 4 == 0) for n in range(200)] + [1] * len(extra)
+    labels = table(spark, "doc_id bigint, toxic bigint", enumerate(marks))
+    return toxicity.fit(numbered(spark, texts + extra), labels, **settings)
+
+
+def test_floods_of_long_toxic_copies_do_not_crowd_out_other_insults(spark):
+    syllables = [first + second for first in "pqwxyz" for second in "aeiouy"]
+    exact, near = (f"{prose(seed, 6000, syllables)} Blorgs." for seed in "ab")
+    model = fit_with_extra_toxic_texts(spark, [exact] * 100 + [f"{near} {n}" for n in range(100)])
+    scored = toxicity.score(numbered(spark, ["Ne ru snurk?", near, prose("clean", 400)]), model)
+    assert by_id(scored, "toxic") == [True, True, False]
+
+
+def test_exact_copies_change_neither_the_sample_nor_the_model(spark):
+    text = f"{prose('long', 400)} Blorgs lo."
+    once, often = (fit_with_extra_toxic_texts(spark, [text] * copies, max_examples=150) for copies in (1, 300))
+    assert often.features.tolist() == once.features.tolist()
+    assert often.weights == pytest.approx(once.weights)
+
+
+def test_training_on_the_executors_gives_the_same_model(spark, monkeypatch):
+    collected = fit_with_extra_toxic_texts(spark, [], steps=4)
+    monkeypatch.setattr(toxicity, "_MAX_COLLECTED_MATCHES", 0)
+    spread = fit_with_extra_toxic_texts(spark, [], steps=4)
+    assert [spread.leak, *spread.weights] == pytest.approx([collected.leak, *collected.weights])
+
+
 def test_held_out_toxicity_accuracy(spark, data_root):
     found = held_out_with_truth(spark, data_root / "sf0.1", queries.toxicity_scores, "labels")
     assert 2 * (found["predicted"] & found["toxic"]).sum() / (found["predicted"] + found["toxic"]).sum() > 0.85
