@@ -2,7 +2,7 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, followed by one end token.
 Every count is exact and covers all training text. The vocabulary grows with the corpus, so it
-stays a distributed table; only its most frequent words are ever collected.
+stays a distributed table; only its most frequent words, and the number of each word's class, are collected.
 """
 
 from __future__ import annotations
@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import mix, segment_sums
-from plantspark.llm.exchange_clustering import class_bigrams, exchange
+from plantspark.llm.arrays import mix, offsets_of, runs, segment_sums
+from plantspark.llm.distributed_exchange import exchange_all, neighbour_table
+from plantspark.llm.exchange_clustering import exchange
 from plantspark.llm.frames import annotate, document_key, look_up, map_partitions, text_slices
 from plantspark.llm.words import Words
 from plantspark.sources.scratch import materialize
@@ -39,9 +40,9 @@ _HELD_COUNTS = 1 << 19
 
 @dataclass(frozen=True)
 class Units:
-    """What the clustering moves: 0 is the text boundary, then come single words, then groups.
+    """What the clustering starts from: 0 is the text boundary, then come single words, then groups.
 
-    A word too rare to show its own habits, or never seen, moves with the words that end like it.
+    The words of a group end alike. They start in its class, which is also that of unseen words.
     """
 
     words: pa.Array
@@ -60,7 +61,7 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has each `word` and its `count`; `frequent` is its top, most frequent first.
+    """`vocabulary` has each `word`, its `count` and its `class`; `frequent` is its top, most frequent first.
 
     `classes` gives each unit's class and `transitions` the probability of each class (a column)
     after each class (a row). A word's probability in its class is its smoothed count over that
@@ -130,6 +131,65 @@ def _most_frequent(vocabulary: DataFrame, size: int) -> pa.RecordBatch:
     return pa.record_batch({name: top[name].combine_chunks() for name in top.column_names})
 
 
+def _numbered(counts: DataFrame, frequent: pa.Array) -> DataFrame:
+    """Add ids from 1 without gaps: first for the `frequent` words in their order, then for the others."""
+    shipped = counts.sparkSession.sparkContext.broadcast(frequent)
+    ranked = annotate(counts, lambda words: [_ranks(words, shipped.value)], "rank int", ["word"])
+    rest = materialize(ranked.where(F.col("rank") == len(frequent)).withColumn("row", F.monotonically_increasing_id()))
+    # Such a row number has its partition above bit 33, and below that its place in the partition.
+    part, place = F.shiftright("row", 33).cast("int"), F.col("row").bitwiseAND((1 << 33) - 1)
+    sizes = _dense(rest.select(part.alias("cell"), F.lit(1).alias("count")), 1).astype(np.int64)
+    rest = rest.withColumn("rank", len(frequent) + F.lit(offsets_of(sizes).tolist())[part] + place).drop("row")
+    ranked = ranked.where(F.col("rank") < len(frequent)).unionByName(rest)
+    return ranked.select("word", "count", (F.col("rank") + 1).cast("int").alias("id"))
+
+
+def _frequent_ids(texts: pa.Array, frequent: Broadcast) -> Sequence:
+    """The ids of each text's words, with 0 for the rare ones, which are listed."""
+    words = Words(pc.ascii_lower(texts))
+    spelled = words.strings()
+    ids = (_ranks(spelled, frequent.value) + 1) % (len(frequent.value) + 1)
+    rare = np.flatnonzero(ids == 0)
+    listed = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), spelled.take(rare))
+    return pa.ListArray.from_arrays(words.offsets, ids), listed
+
+
+def _with_rare(parts: DataFrame, vocabulary: DataFrame, value: str, *sums: Column) -> DataFrame:
+    """Replace each `row`'s list of `rare` words by the `value` that is `found` for each, and by `sums` over them."""
+    found = F.sort_array(F.collect_list(F.struct("place", value)))[value].alias("found")
+    words = parts.select("row", F.posexplode("rare").alias("place", "word")).join(vocabulary, "word", "left")
+    return parts.drop("rare").join(words.groupBy("row").agg(found, *sums).hint("merge"), "row", "left")
+
+
+def _all_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    for batch in batches:
+        ids = batch["ids"].flatten().to_numpy().copy()
+        ids[ids == 0] = batch["found"].flatten().to_numpy()
+        yield [pa.ListArray.from_arrays(offsets_of(pc.list_value_length(batch["ids"]).to_numpy()), ids)]
+
+
+def _as_ids(texts: DataFrame, vocabulary: DataFrame, frequent: pa.Array) -> DataFrame:
+    """The `ids` of each text's words. Frequent words are looked up in place, so no hot word is joined."""
+    shipped = texts.sparkSession.sparkContext.broadcast(frequent)
+    schema = "ids array<int>, rare array<string>"
+    parts = annotate(texts, partial(_frequent_ids, frequent=shipped), schema, max_bytes=_SLICE_BYTES)
+    parts = materialize(parts.select("ids", "rare", F.monotonically_increasing_id().alias("row")))
+    return map_partitions(_with_rare(parts, vocabulary, "id"), _all_ids, "ids array<int>")
+
+
+def _starting_classes(vocabulary: DataFrame, of_units: np.ndarray) -> np.ndarray:
+    """The class of each id's unit."""
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            yield [batch["id"].to_numpy().tobytes()], [of_units[batch["unit"].to_numpy()].tobytes()]
+
+    start = np.zeros(1 + vocabulary.count(), of_units.dtype)
+    for ids, homes in map_partitions(vocabulary.select("id", "unit"), packed, "ids binary, homes binary").collect():
+        start[np.frombuffer(ids, np.int32)] = np.frombuffer(homes, of_units.dtype)
+    return start
+
+
 def _transitions(pairs: np.ndarray) -> np.ndarray:
     """Absolute discounting, interpolated with the add-one frequencies of the classes."""
     background = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
@@ -147,52 +207,76 @@ def fit(
 ) -> ClassModel:
     """Count all the texts of `docs`, and cluster all their words into `classes`.
 
-    Up to `single_words` of the most frequent words are exchanged one by one, and the others in
-    `ending_groups` groups, so the bigram table that is collected has a fixed size. Words with equal
-    counts fall on the same side. `broadcast_words` bounds the counts that scoring has at hand; it
-    joins for the rest, with the same result. A null text counts as empty, and a repeated row twice.
+    For a start, up to `single_words` of the most frequent words and `ending_groups` groups of the
+    others are clustered in a table of fixed size. Spark then exchanges every word by its own
+    neighbours, in up to `sweeps` sweeps. `broadcast_words` bounds the words that are looked up in
+    place; the rest are joined. A null text counts as empty, and a repeated row twice.
     """
     if classes < 2 or ending_groups < 1:
         raise ValueError("a model needs at least two classes and one ending group")
     texts = docs.select("text")
     counted = map_partitions(texts, _word_counts, "word string, count long")
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    frequent = _most_frequent(vocabulary, max(broadcast_words, single_words))
+    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    if counts.count() >= np.iinfo(np.int32).max:
+        raise ValueError("the vocabulary is too large for 32-bit word ids")
+    top = _most_frequent(counts, max(broadcast_words, single_words))
 
-    units = Units(_most_frequent(vocabulary, single_words)["word"], ending_groups)
+    units = Units(_most_frequent(counts, single_words)["word"], ending_groups)
     seen = map_partitions(texts, partial(_unit_bigrams, units=units), "cell int, count long")
     bigrams = _dense(seen, len(units) ** 2).reshape(len(units), -1)
-    members = annotate(vocabulary, lambda words: [units.of(Words(words))], "cell int", ["word"])
-    unit_sizes = _dense(members.withColumn("count", F.lit(1)), len(units))
-
-    assigned = exchange(bigrams, classes, sweeps)
-    pairs = class_bigrams(bigrams, assigned, classes)
+    assigned = exchange(bigrams, classes, sweeps).astype(np.min_scalar_type(classes - 1))
+    ends, tokens = int(bigrams[:, 0].sum()), int(bigrams.sum())
+
+    numbered = annotate(_numbered(counts, top["word"]), lambda words: [units.of(Words(words))], "unit int", ["word"])
+    numbered = materialize(numbered)
+    top_counts = np.append(ends, top["count"].to_numpy())
+    neighbours = neighbour_table(_as_ids(texts, numbered, top["word"]), tokens, top_counts)
+    homes, pairs = exchange_all(neighbours, _starting_classes(numbered, assigned), classes, sweeps)
+
+    shipped = docs.sparkSession.sparkContext.broadcast(homes)
+    placed = annotate(numbered, lambda _, ids: [shipped.value[ids.to_numpy()]], "class int", ["word", "id"])
+    vocabulary = materialize(placed.select("word", "count", "class"))
+    frequent = top.append_column("class", pa.array(homes[1 : 1 + len(top)]))
     # Each class has room for one unknown word. In the boundary's class that is the end token.
-    masses = pairs.sum(axis=0) + SMOOTHING * (np.bincount(assigned, unit_sizes, classes) + 1)
-    ends, tokens = int(pairs[:, 0].sum()), int(pairs.sum())
-    distinct = int(unit_sizes.sum()) + (ends > 0)
+    masses = pairs.sum(axis=0) + SMOOTHING * (np.bincount(homes[1:], minlength=classes) + 1)
+    distinct = len(homes) - 1 + (ends > 0)
     return ClassModel(vocabulary, frequent, units, assigned, _transitions(pairs), masses, ends, tokens, distinct)
 
 
 def _known_part(texts: pa.Array, shipped: Broadcast) -> Sequence:
-    """Everything about a text's score but the counts of its rare words, which it lists instead."""
-    frequent, units, classes, log_steps, ends = shipped.value
+    """A text's counts and classes as if its rare words were unseen, and a list of those words."""
+    frequent, units, classes, ends = shipped.value
     words = Words(pc.ascii_lower(texts))
     spelled = words.strings()
     ranks = _ranks(spelled, frequent["word"])
     rare = np.flatnonzero(ranks == len(frequent))
     rare_offsets = np.searchsorted(rare, words.offsets)
     log_counts = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)
-    steps = log_steps[_steps(words, classes[units.of(words, ranks)])]
+    # A minus sign marks the classes that hold only if the vocabulary lacks the word.
+    homes = np.append(frequent["class"].to_numpy(), 0).astype(np.int32)[ranks]
+    homes[rare] -= classes[units.of(words, ranks)[rare]]
     return (
         words.counts + 1,
         words.counts - np.diff(rare_offsets) + (ends > 0),
         segment_sums(log_counts[ranks], words.offsets, float) + np.log10(ends + SMOOTHING),
-        segment_sums(steps, words.offsets + np.arange(len(words.offsets)), float),
+        pa.ListArray.from_arrays(words.offsets, homes),
         pa.ListArray.from_arrays(rare_offsets, spelled.take(rare)),
     )
 
 
+def _summed_steps(batches: Iterator[pa.RecordBatch], log_steps: np.ndarray) -> Iterator[Sequence]:
+    """Replace each text's `homes`, and those `found` for its rare words, by the sum of its class steps."""
+    for batch in batches:
+        sizes = pc.list_value_length(batch["homes"]).to_numpy()
+        for start, count in zip(*runs(offsets_of(sizes)[:-1] // _HELD_COUNTS)):
+            rows, offsets = batch.slice(start, count), offsets_of(sizes[start : start + count])
+            homes, found = rows["homes"].flatten().to_numpy().copy(), rows["found"].flatten().fill_null(0).to_numpy()
+            homes[homes < 0] = np.where(found, found, -homes[homes < 0])
+            current = np.insert(homes, offsets[1:], 0)
+            steps = segment_sums(log_steps[np.roll(current, 1), current], offsets + np.arange(len(offsets)), float)
+            yield *rows.drop_columns(["homes", "found"]).columns, steps
+
+
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Add `n_tokens`, `n_known` (seen in training), `score`, `perplexity` and `base_score`.
 
@@ -201,39 +285,35 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
     repeated. Frequent words are looked up in place, so no hot word reaches the vocabulary join.
     """
     key, log_steps = document_key(), np.log10(model.transitions / model.masses)
-    shipped = docs.sparkSession.sparkContext.broadcast(
-        (model.frequent, model.units, model.classes, log_steps, model.texts)
-    )
+    shipped = docs.sparkSession.sparkContext.broadcast((model.frequent, model.units, model.classes, model.texts))
     parts = annotate(
         docs.select("text", *(column.alias(name) for name, column in key.items())),
         partial(_known_part, shipped=shipped),
-        "n_tokens long, n_known long, log_counts double, log_steps double, rare array<string>",
+        "n_tokens long, n_known long, log_counts double, homes array<int>, rare array<string>",
         max_bytes=_SLICE_BYTES,
     )
-    parts = materialize(parts.drop("text"))
-    rare_parts = (
-        parts.select(*key, F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word", "left")
-        .select(
-            *key,
-            F.col("count").isNotNull().cast("long").alias("n_known"),
-            F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING).alias("log_counts"),
-        )
+    joined = _with_rare(
+        materialize(parts.drop("text").withColumn("row", F.monotonically_increasing_id())),
+        model.vocabulary,
+        "class",
+        F.count("count").alias("rare_n_known"),
+        F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
+    )
+    totals = ((F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in ("n_known", "log_counts"))
+    whole = map_partitions(
+        joined.select(*key, "n_tokens", *totals, "homes", "found"),
+        partial(_summed_steps, log_steps=log_steps),
+        "doc_id long, version long, n_tokens long, n_known long, log_counts double, log_steps double",
     )
-    # Repeated rows share a key, and each has added its parts.
-    mean = {name: F.sum(name) / F.count("n_tokens") for name in ("n_tokens", "n_known", "log_counts", "log_steps")}
+    # Repeated rows share a key, and have the same parts.
+    mean = {name: F.avg(name) for name in ("n_tokens", "n_known", "log_counts", "log_steps")}
     log_probability = mean["log_counts"] + mean["log_steps"]
     log_total = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
-    scores = (
-        parts.drop("rare")
-        .unionByName(rare_parts, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            mean["n_tokens"].cast("long").alias("n_tokens"),
-            mean["n_known"].cast("long").alias("n_known"),
-            log_probability.alias("score"),
-            F.pow(10, -log_probability / mean["n_tokens"]).alias("perplexity"),
-            (mean["log_counts"] - mean["n_tokens"] * log_total).alias("base_score"),
-        )
+    scores = whole.groupBy(*key).agg(
+        mean["n_tokens"].cast("long").alias("n_tokens"),
+        mean["n_known"].cast("long").alias("n_known"),
+        log_probability.alias("score"),
+        F.pow(10, -log_probability / mean["n_tokens"]).alias("perplexity"),
+        (mean["log_counts"] - mean["n_tokens"] * log_total).alias("base_score"),
     )
     return look_up(docs, scores, key)

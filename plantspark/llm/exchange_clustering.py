@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from plantspark.llm.arrays import offsets_of, segment_sums
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -30,6 +32,54 @@ def _gains(pairs: np.ndarray, after: np.ndarray, before: np.ndarray, itself: flo
     return gains
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of a corpus's log-likelihood that depends on the classes with these bigram counts."""
+    return _n_log_n(pairs).sum() - _n_log_n(pairs.sum(axis=0)).sum() - _n_log_n(pairs.sum(axis=1)).sum()
+
+
+def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + more) - _n_log_n(counts)
+
+
+def _row_gains(pairs: np.ndarray, homes: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """What moving each word to each class gains in the rows of both classes, outside their columns."""
+    words, others = np.nonzero(after)
+    words, others = (index[others != homes[words]] for index in (words, others))
+    seen = after[words, others]
+    # Most words have the same small counts, so each distinct one is worked out once.
+    kinds, codes = np.unique(seen * len(pairs) + others, return_inverse=True)
+    gains = _growth(pairs.T[kinds % len(pairs)], kinds[:, None] // len(pairs))[codes]
+    gains += _growth(pairs[homes[words], others], -seen)[:, None]
+    gains[np.arange(len(words)), others] = 0
+    return segment_sums(gains, offsets_of(np.bincount(words, minlength=len(homes))), float)
+
+
+def move_gains(
+    pairs: np.ndarray, homes: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
+) -> np.ndarray:
+    """How the log-likelihood grows if one word (a row) alone leaves its home for a class (a column).
+
+    `after` and `before` count the other words next to it by class, and `itself` how often it follows itself.
+    """
+    places, totals = np.arange(len(homes)), pairs.sum(axis=0)
+    gains = _row_gains(pairs, homes, after) + _row_gains(pairs.T, homes, before)
+    sizes, codes = np.unique(after.sum(axis=1) + itself, return_inverse=True)
+    gains -= 2 * (_growth(totals, sizes[:, None])[codes] + _growth(totals[homes], -sizes[codes])[:, None])
+
+    # The four cells in which the rows and columns of the two classes meet.
+    to_home, from_home, both = after[places, homes], before[places, homes], after + before
+    at_home = to_home + from_home + itself
+    gains += _growth(pairs[homes, homes], -at_home)[:, None]
+    words, new = np.nonzero(both + at_home[:, None])
+    gains[words, new] += (
+        _growth(pairs[new, new], both[words, new] + itself[words])
+        + _growth(pairs[homes[words], new], from_home[words] - after[words, new])
+        + _growth(pairs[new, homes[words]], to_home[words] - before[words, new])
+    )
+    gains[places, homes] = 0
+    return gains
+
+
 def exchange(bigrams: np.ndarray, count: int, sweeps: int) -> np.ndarray:
     """A class below `count` for each word, given how often each word (a row) precedes each other.
 

@@ -6,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantspark.llm import class_language_model, queries
-from plantspark.llm.exchange_clustering import class_bigrams, exchange
+from plantspark.llm import class_language_model, distributed_exchange, queries
+from plantspark.llm.exchange_clustering import class_bigrams, exchange, log_likelihood, move_gains
 from plantspark.llm.words import Words
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
@@ -37,6 +37,34 @@ def test_no_single_move_improves_the_exchanged_classes():
     assert (classes == 0).tolist() == [True] + [False] * 24
 
 
+def test_the_gains_of_many_words_equal_recounting_after_each_move():
+    tokens = np.random.default_rng(2).zipf(1.4, 3000) % 25
+    bigrams, classes = np.zeros((25, 25), int), np.arange(25) % 4
+    np.add.at(bigrams, (np.roll(tokens, 1), tokens), 1)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(4, dtype=int)[classes]
+    pairs = class_bigrams(bigrams, classes, 4)
+    gains = move_gains(pairs, classes, others @ members, others.T @ members, bigrams.diagonal())
+    moved = (np.where(np.arange(25) == word, home, classes) for word in range(25) for home in range(4))
+    expected = [log_likelihood(class_bigrams(bigrams, homes, 4)) - log_likelihood(pairs) for homes in moved]
+    assert gains.ravel() == pytest.approx(expected)
+
+
+def test_words_that_end_alike_are_classed_by_their_own_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(distributed_exchange, "_ROW_TOKENS", 50)
+    texts = [f"the n{n}ing is" for n in range(6)] * 20 + [f"we v{n}ing it" for n in range(3)] * 10
+    # The neighbours need habits of their own, or they would share classes and tell nothing.
+    texts += ["the is", "it we"] * 30
+    fitted = class_language_model.fit(numbered(spark, texts), 8, single_words=4, ending_groups=1, broadcast_words=4)
+    own = dict(fitted.vocabulary.select("word", "class").collect())
+    assert {own[f"n{n}ing"] for n in range(6)}.isdisjoint(own[f"v{n}ing"] for n in range(3))
+
+    pairs = np.zeros((8, 8))
+    for text in texts:
+        for step in pairwise([0, *map(own.get, text.split()), 0]):
+            pairs[step] += 1
+    assert fitted.transitions == pytest.approx(class_language_model._transitions(pairs))
+
+
 def test_base_scores_are_exact_although_most_words_are_joined(spark, model):
     scored = class_language_model.score(numbered(spark, TEXTS), model)
     expected = brute_force.unigram_scores(TRAINING, TEXTS)
@@ -45,8 +73,11 @@ def test_base_scores_are_exact_although_most_words_are_joined(spark, model):
 
 
 def test_scores_multiply_proper_transitions_and_emissions(spark, model):
+    own = dict(model.vocabulary.select("word", "class").collect())
+
     def classes_of(words):
-        return model.classes[model.units.of(Words(pa.array([" ".join(words)])))].tolist()
+        by_ending = model.classes[model.units.of(Words(pa.array([" ".join(words)])))].tolist()
+        return [own.get(word, home) for word, home in zip(words, by_ending, strict=True)]
 
     counts = Counter(word for text in TRAINING for word in brute_force.words_of(text, lower=True))
     masses = 0.1 + np.bincount(classes_of(counts), np.array(list(counts.values())) + 0.1, 5)
