@@ -13,11 +13,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import mix
+from plantspark.llm.arrays import combine, mix, offsets_of, segment_sums
 from plantspark.llm.frames import document_key, look_up, map_partitions, text_slices
 from plantspark.llm.words import Words
 from plantspark.sources.scratch import materialize
@@ -30,6 +31,10 @@ _MAX_SCREEN_BITS = 1 << 27
 
 # An odd multiplier that weighs a seed's words by their places.
 _PLACE_VALUE = np.uint64(0x100000001B3)
+_PLACE_INVERSE = np.uint64(pow(int(_PLACE_VALUE), -1, 1 << 64))
+
+# A character of a script that puts no spaces between words.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 @dataclass(frozen=True)
@@ -37,8 +42,9 @@ class Overlap:
     """What counts as a leak: `window` consecutive words of an item, at most `substitutions` changed.
 
     By default that is 13 words of 16, which includes every exact 13-word overlap. A shorter item
-    leaks as a whole, with proportionally fewer changes. Items under `min_item_words` occur by
-    chance in any large corpus and never count.
+    leaks as a whole, with proportionally fewer changes. An item under `min_item_words` must be
+    copied without changes. Such a copy is a leak if its words have `min_item_bytes` in UTF-8, about
+    as many as eight English words. Shorter ones occur by chance and are reported apart.
 
     A mask hashes the words at its `1`s and ignores those at its `0`s. Masks that could miss a leak
     are refused, so the search is exact.
@@ -48,6 +54,7 @@ class Overlap:
     substitutions: int = 3
     min_item_words: int = 8
     masks: tuple[str, ...] = ("110111", "11001011")
+    min_item_bytes: int = 40
 
     def __post_init__(self) -> None:
         if not (0 <= self.substitutions < self.window <= 32 and 0 < self.min_item_words <= self.window):
@@ -61,6 +68,11 @@ class Overlap:
                     raise ValueError(f"the masks miss {size} words changed at {sum(changed):0{size}b}")
 
 
+def _passing(seeds: np.ndarray, screen: Broadcast) -> np.ndarray:
+    slots = seeds & (8 * len(screen.value) - 1)
+    return np.flatnonzero(screen.value[slots >> 3] >> (slots & 7) & 1)
+
+
 def _seeds(
     batches: Iterator[pa.RecordBatch], overlap: Overlap, screen: Broadcast | None = None
 ) -> Iterator[Sequence]:
@@ -75,8 +87,7 @@ def _seeds(
             starts = words.window_starts(len(mask))
             seeds = (mix(seeds[starts]) >> 1).view(np.int64)
             if screen is not None:
-                slots = seeds & (8 * len(screen.value) - 1)
-                passed = np.flatnonzero(screen.value[slots >> 3] >> (slots & 7) & 1)
+                passed = _passing(seeds, screen)
                 starts, seeds = starts[passed], seeds[passed]
             owners, places = words.owners[starts], starts[:, None] + reach
             inside = (places >= words.offsets[owners, None]) & (places < words.offsets[owners + 1, None])
@@ -110,6 +121,62 @@ def _best_window(agreement: Column, window: int) -> Column:
     return F.array_max(F.array(*map(F.bit_count, windows)))
 
 
+class _Phrases:
+    """Hashes runs of tokens: folded words or, in unspaced scripts, single characters."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words = Words.folded(texts)
+        self.tokens = Words.folded(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
+        weighted = self.tokens.hashes * np.full(len(self.tokens), _PLACE_VALUE).cumprod()
+        self._sums = np.append(np.uint64(0), weighted.cumsum())
+        self._scales = np.full(len(self.tokens), _PLACE_INVERSE).cumprod()
+
+    def seeds(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        sums = (self._sums[starts + sizes] - self._sums[starts]) * self._scales[starts]
+        return (combine(sums, sizes) >> 1).view(np.int64)
+
+
+def _short_items(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[Sequence]:
+    """The hash of the whole text of each item that is too short for the masks."""
+    for rows in text_slices(batches):
+        phrases = _Phrases(rows["text"])
+        words, tokens = phrases.words, phrases.tokens
+        short = np.flatnonzero((words.counts > 0) & (words.counts < overlap.min_item_words))
+        yield (
+            rows["doc_id"].take(short),
+            rows["version"].take(short),
+            phrases.seeds(tokens.offsets[short], tokens.counts[short]),
+            tokens.counts[short],
+            words.counts[short],
+            segment_sums(words.lengths, words.offsets)[short] >= overlap.min_item_bytes,
+        )
+
+
+def _phrase_seeds(batches: Iterator[pa.RecordBatch], sizes: list[int], screen: Broadcast) -> Iterator[Sequence]:
+    """The hash of each run of so many tokens that passes the screen, and the word in which it begins."""
+    for rows in text_slices(batches, 1 << 18):
+        phrases = _Phrases(rows["text"])
+        words, tokens = phrases.words, phrases.tokens
+        holders = np.searchsorted(offsets_of(words.lengths), offsets_of(tokens.lengths), "right") - 1
+        for size in sizes:
+            starts = tokens.window_starts(size)
+            seeds = phrases.seeds(starts, size)
+            passed = _passing(seeds, screen)
+            owners = tokens.owners[starts[passed]]
+            positions = holders[starts[passed]] - words.offsets[owners]
+            yield rows["doc_id"].take(owners), rows["version"].take(owners), seeds[passed], positions
+
+
+def _whole_copies(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame | None:
+    """Each place where `texts` hold a whole short item, and whether that is a `leak`. None without such items."""
+    schema = "item_id long, item long, seed long, size int, matched_words int, leak boolean"
+    wanted = materialize(map_partitions(items, partial(_short_items, overlap=overlap), schema))
+    if not (sizes := wanted.agg(F.collect_set("size")).first()[0]):
+        return None
+    search = partial(_phrase_seeds, sizes=sizes, screen=_screen(wanted))
+    return map_partitions(texts, search, "doc_id long, version long, seed long, position int").join(wanted, "seed")
+
+
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Mark the documents that hold a passage of `benchmark`, a table of `item_id` and `text`.
 
@@ -119,8 +186,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     Adds `contaminated`, `n_items` (how many items leak), `item_id` (the best-matching one, the
     smallest on a tie), `matched_words` (in its best window) and `first_hit` (a word position).
-    The last three are null for clean documents. Null and empty texts match nothing, on either
-    side. Ids may be null or repeated, and items with equal texts count as one, the smallest id.
+    The last three are null for clean documents. `n_short_items` counts the copied items that are too
+    short to be leaks, and `short_item_id` is the smallest of them. Texts without words match nothing,
+    on either side. Ids may be null or repeated, and items with equal texts count as one, the smallest id.
     """
     key = document_key()
     keyed = ["text", *(column.alias(name) for name, column in key.items())]
@@ -142,22 +210,29 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     equal = F.zip_with("around", "expected", lambda word, other: ((word == other) & (word != 0)).cast("long"))
     agreement = F.aggregate(equal, F.lit(0).cast("long"), lambda bits, bit: bits * 2 + bit)
-    leaks = (
+    hits = (
         found.join(wanted, "seed")
         # A generator keeps the optimiser from repeating the comparison for every window.
         .select("*", F.explode(F.array(agreement)).alias("agreement"))
         .withColumn("matched_words", _best_window(F.col("agreement"), overlap.window))
         .where(F.col("matched_words") >= F.col("needed"))
-        .groupBy(*key, "item", "item_id")
+        .withColumn("leak", F.lit(True))
+    )
+    if (copies := _whole_copies(docs.select(keyed), items, overlap)) is not None:
+        hits = hits.unionByName(copies, allowMissingColumns=True)
+    leak = F.col("leak")
+    leaks = (
+        hits.groupBy(*key, "item", "item_id", "leak")
         .agg(F.max("matched_words").alias("matched_words"), F.min("position").alias("first_hit"))
         .groupBy(*key)
         .agg(
-            F.count("*").alias("n_items"),
-            F.min_by("item_id", F.struct(-F.col("matched_words"), "item_id")).alias("item_id"),
-            F.max("matched_words").alias("matched_words"),
-            F.min("first_hit").alias("first_hit"),
+            F.count_if(leak).alias("n_items"),
+            F.min_by("item_id", F.when(leak, F.struct(-F.col("matched_words"), "item_id"))).alias("item_id"),
+            F.max(F.when(leak, F.col("matched_words"))).alias("matched_words"),
+            F.min(F.when(leak, F.col("first_hit"))).alias("first_hit"),
+            F.count_if(~leak).alias("n_short_items"),
+            F.min(F.when(~leak, F.col("item_id"))).alias("short_item_id"),
         )
     )
-    return look_up(docs, materialize(leaks), key).withColumns(
-        {"contaminated": F.col("n_items").isNotNull(), "n_items": F.coalesce("n_items", F.lit(0))}
-    )
+    counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "n_short_items")}
+    return look_up(docs, materialize(leaks), key).withColumns({"contaminated": counts["n_items"] > 0, **counts})

@@ -120,7 +120,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it holds a benchmark passage, and the evidence."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     flagged = decontamination.flag_contamination(docs, benchmark)
-    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "matched_words", "first_hit")
+    evidence = ("n_items", "item_id", "matched_words", "first_hit", "n_short_items", "short_item_id")
+    return flagged.select("doc_id", "contaminated", *evidence)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,19 @@ def test_the_evidence_names_the_best_item_once(spark):
     ]
 
 
+def test_whole_copies_of_items_with_few_words_are_found(spark):
+    # These benchmark questions are made up for the test.
+    unspaced = "山上有三棵松树和五棵柏树，一共有几棵树"
+    items = benchmark(spark, [(1, unspaced), (2, "Who rules Kalomi?"), (3, "?!")])
+    texts = [f"Ka lo 请问{unspaced}呢", "So, WHO rules kalomi now", "who rules kalomine", unspaced[:-1]]
+    flagged = flag_contamination(numbered(spark, [*texts, "who", "rules kalomi", None]), items)
+    assert by_id(flagged, "contaminated", "item_id", "first_hit", "n_short_items", "short_item_id") == [
+        (True, 1, 2, 0, None),
+        (False, None, None, 1, 2),
+        *[(False, None, None, 0, None)] * 5,
+    ]
+
+
 def test_masks_that_could_miss_a_leak_are_refused():
     with pytest.raises(ValueError, match="the masks miss"):
         Overlap(masks=("11111",))
