@@ -81,7 +81,7 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` derives row by row from Arrow arrays of `inputs`.
 
-    The first input is a text, and `compute` gets about `max_bytes` of it at a time.
+    The first input is a text or a vector, and `compute` gets about `max_bytes` of it at a time.
     """
     _ship_library(df.sparkSession)
     fields = StructType.fromDDL(schema)

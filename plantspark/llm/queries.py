@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantspark.llm import (
+    archive_reader,
+    archive_writer,
     class_language_model,
     decontamination,
+    filter_audit,
     html_extraction,
     language_id,
     packing,
@@ -19,8 +22,9 @@ from plantspark.llm import (
     simhash,
     substring_dedup,
     toxicity,
+    whitening,
 )
-from plantspark.sources.scratch import checkpoint
+from plantspark.sources.scratch import checkpoint, scratch_path
 
 # What `repeated_passages` returns, in DuckDB's SQL and with no regard for scale.
 REPEATED_PASSAGES_SQL = r"""
@@ -43,6 +47,59 @@ FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
 
+# What `filter_interactions` returns, by following every document through every order.
+FILTER_INTERACTIONS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+marks AS (SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic FROM labels GROUP BY doc_id),
+judged AS (
+    SELECT part, good, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * length(regexp_replace(body, '[^A-Z]', '', 'g')) > 3 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(min(doc_id) OVER (PARTITION BY body) < doc_id, 'E', '')) AS fails
+    FROM split LEFT JOIN marks USING (doc_id)
+),
+spellings AS (
+    SELECT [chr(65 + (number // place % 5)::INT) FOR place IN [625, 125, 25, 5, 1]] AS letters
+    FROM range(3125) AS numbers (number)
+),
+steps AS (
+    SELECT array_to_string(letters, '') AS filter_order, unnest(range(1, 6))::INT AS step, unnest(letters) AS filter
+    FROM spellings WHERE len(list_distinct(letters)) = 5
+),
+followed AS (
+    SELECT *, contains(fails, filter) AS fails_here, translate(fails, left(filter_order, step - 1), '') != fails AS gone
+    FROM judged, steps
+),
+counted AS (
+    SELECT part, filter_order, step, filter,
+        count(*) FILTER (NOT gone AND NOT fails_here) AS kept,
+        count(*) FILTER (NOT gone AND fails_here) AS removed,
+        count(*) FILTER (gone AND fails_here) AS redundant,
+        count(*) FILTER (fails = filter) AS unique_fails,
+        count(*) FILTER (NOT gone AND fails_here AND good) AS good_lost,
+        count(*) FILTER (NOT gone AND fails_here AND toxic) AS toxic_lost
+    FROM followed GROUP BY ALL
+)
+SELECT * EXCLUDE (filter), (sum(removed) OVER (PARTITION BY part, filter))::BIGINT AS shapley FROM counted
+"""
+
+# What `archived_pages` returns if the archives lose nothing.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
+),
+judged AS (SELECT *, if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY payload_digest), NULL) AS first FROM payloads)
+SELECT page_id, payload_bytes, payload_digest, if(first < page_id, 'revisit', 'response') AS record_type,
+    if(first < page_id, first, NULL) AS refers_to
+FROM judged
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -136,3 +193,49 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = quality_classifier.score(docs, quality_classifier.fit(docs, training_labels(spark, data_dir)))
     return scored.select("doc_id", held_out(), "score", F.col("good").cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of five filters and step: what is kept and removed, and which labelled documents go."""
+    marks = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    judged = filter_audit.flag_failures(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    report = filter_audit.audit(
+        judged.join(labels.agg(*(F.bool_or(mark).alias(name) for name, mark in marks.items())), "doc_id", "left"),
+        dict(zip("ABCDE", filter_audit.FAILURES)),
+        part=F.coalesce("lang", F.lit("")),
+        tracked={f"{name}_lost": name for name in marks},
+        separator="",
+    )
+    counts = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    return report.select("part", "filter_order", "step", *counts)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable vector in fixed point and each of 32 components: its whitened value, and checks of the fit."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    vectors = whitening.to_fixed_point(embeddings, scale=64, offset=1_000_000)
+    model = whitening.fit(vectors, components=32)
+    place = F.col("place")
+    return (
+        whitening.whiten(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (place + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.lit(model.explained)[place].alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, read them back, and report each one's payload and whether it revisits another's."""
+    folder = scratch_path(spark, "archives")
+    archive_writer.write_packages(read_table(spark, data_dir, "pages"), folder)
+    records = archive_reader.read_records(archive_reader.read_index(spark, folder))
+    size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
+    return records.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")

@@ -1,0 +1,25 @@
+"""Direct access to shared storage from Python tasks, for ranges and formats that Spark's readers lack."""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+
+from pyarrow import fs
+
+# Arrow's names for the schemes that Hadoop calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+_HADOOP_PATH = re.compile(r"([\w+.-]+):(?://([^/]*))?(/.*)", re.DOTALL)
+
+_connect = cache(fs.FileSystem.from_uri)
+
+
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path with a scheme, as Hadoop prints it, and the path within that system.
+
+    Arrow must know the scheme: mounted folders, HDFS and the common object stores.
+    """
+    scheme, authority, location = _HADOOP_PATH.fullmatch(path).groups("")
+    storage, root = _connect(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    return storage, root.rstrip("/") + location

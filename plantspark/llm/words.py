@@ -33,8 +33,10 @@ _ALPHANUMERIC = byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789" + NON_ASCII)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
-    """Consecutive row ranges that exceed `max_bytes` by one text at most."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    """Consecutive row ranges that exceed `max_bytes` by one text, or one list of numbers, at most."""
+    is_list = pa.types.is_list(texts.type) or pa.types.is_large_list(texts.type)
+    sizes = pc.multiply(pc.list_value_length(texts), 8) if is_list else pc.binary_length(texts)
+    sizes = sizes.fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // max_bytes)) + 1
     edges = [0, *cuts.tolist(), len(texts)]
     return list(map(slice, edges, edges[1:]))

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.tables import table
@@ -43,3 +46,11 @@ def by_id(df: DataFrame, *columns: str) -> list:
     """The values of one column, or tuples of several, in the order of `doc_id`."""
     found = sorted(df.select("doc_id", *columns).collect())
     return [row[1] if len(columns) == 1 else row[1:] for row in found]
+
+
+def sql_result(folder: Path, sql: str) -> pa.Table:
+    """What DuckDB makes of `sql` on the Parquet tables in `folder`, each a file or a folder of files."""
+    with duckdb.connect() as database:
+        for path in folder.glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return database.sql(sql).to_arrow_table()

@@ -9,6 +9,7 @@ import corpus_pipeline
 from plantspark.llm import (
     class_language_model,
     decontamination,
+    filter_audit,
     html_extraction,
     language_id,
     packing,
@@ -33,7 +34,7 @@ ROWS = [
 ]
 
 # Names that the operators use while they work, and names of their results.
-WORKING = "version host line lines word count starts stops seed rank pool lot group label features a.b".split()
+WORKING = "version host line lines word count starts stops seed rank pool lot group label features digest a.b".split()
 RESULTS = "score toxic n_words n_removed kept fingerprint contaminated item_id length ids n_tokens".split()
 
 
@@ -55,6 +56,7 @@ ROW_BY_ROW = {
     "score_toxicity": lambda docs: toxicity.score(docs, toxicity.fit(docs, labels_of(docs), "mark")),
     "score_quality": lambda docs: quality_classifier.score(docs, quality_classifier.fit(docs, labels_of(docs), "mark")),
     "extract": extract,
+    "flag_failures": filter_audit.flag_failures,
     "flag_contamination": lambda docs: decontamination.flag_contamination(
         docs, docs.where("source IS NOT NULL OR text IS NULL").selectExpr("doc_id AS item_id", "text")
     ),
