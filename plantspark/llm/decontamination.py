@@ -2,13 +2,16 @@
 
 See Ma, Tromp and Li, "PatternHunter", 2002, and Kucherov, Noé and Roytberg, "Multiseed lossless
 filtration", 2005.
+
+Words are compared without case and punctuation. In scripts that put no spaces between words, each
+character counts as one. This holds alike for documents and for items of every length.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -18,8 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import combine, mix, offsets_of, segment_sums
-from plantspark.llm.frames import document_key, look_up, map_partitions, text_slices
+from plantspark.llm.arrays import mix
+from plantspark.llm.frames import annotate, document_key, look_up, map_partitions, text_slices
 from plantspark.llm.words import Words
 from plantspark.sources.scratch import materialize
 
@@ -29,9 +32,11 @@ _SEEDS = "doc_id long, version long, seed long, position int, n_words int, aroun
 _SCREEN_BITS_PER_SEED = 1 << 13
 _MAX_SCREEN_BITS = 1 << 27
 
+# A seed that the benchmark has in more contexts than this is split before it is joined.
+_MAX_CONTEXTS = 16
+
 # An odd multiplier that weighs a seed's words by their places.
 _PLACE_VALUE = np.uint64(0x100000001B3)
-_PLACE_INVERSE = np.uint64(pow(int(_PLACE_VALUE), -1, 1 << 64))
 
 # A character of a script that puts no spaces between words.
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -42,53 +47,75 @@ class Overlap:
     """What counts as a leak: `window` consecutive words of an item, at most `substitutions` changed.
 
     By default that is 13 words of 16, which includes every exact 13-word overlap. A shorter item
-    leaks as a whole, with proportionally fewer changes. An item under `min_item_words` must be
-    copied without changes. Such a copy is a leak if its words have `min_item_bytes` in UTF-8, about
-    as many as eight English words. Shorter ones occur by chance and are reported apart.
+    leaks as a whole, with proportionally fewer changes, rounded down: none in up to five words.
 
     A mask hashes the words at its `1`s and ignores those at its `0`s. Masks that could miss a leak
-    are refused, so the search is exact.
+    of a full window are refused, so the search is exact.
     """
 
     window: int = 16
     substitutions: int = 3
-    min_item_words: int = 8
     masks: tuple[str, ...] = ("110111", "11001011")
-    min_item_bytes: int = 40
 
     def __post_init__(self) -> None:
-        if not (0 <= self.substitutions < self.window <= 32 and 0 < self.min_item_words <= self.window):
-            raise ValueError("a window has at most 32 words, more than its substitutions, and fits an item")
+        if not 0 <= self.substitutions < self.window <= 32:
+            raise ValueError("a window has at most 32 words, and more than its substitutions")
         if any(set(mask) - {"0", "1"} or not mask.startswith("1") or not mask.endswith("1") for mask in self.masks):
             raise ValueError("a mask consists of 0 and 1, and begins and ends with 1")
-        for size in range(self.min_item_words, self.window + 1):
-            placed = [int(mask, 2) << shift for mask in self.masks for shift in range(size - len(mask) + 1)]
-            for changed in combinations([1 << bit for bit in range(size)], size * self.substitutions // self.window):
-                if all(mask & sum(changed) for mask in placed):
-                    raise ValueError(f"the masks miss {size} words changed at {sum(changed):0{size}b}")
+        if (changed := self._missed(self.window)) is not None:
+            raise ValueError(f"the masks miss {self.window} words changed at {changed:0{self.window}b}")
+
+    def changes(self, size: int) -> int:
+        """How many of `size` words, a window's at most, may be substituted."""
+        return size * self.substitutions // self.window
+
+    def masks_for(self, size: int) -> tuple[str, ...]:
+        """Masks that find every leak of `size` words.
+
+        Where the given ones are too long for that, it is a comb with one more placement than there
+        are changes. No two placements share a word, so one of them escapes.
+        """
+        stride = self.changes(size) + 1
+        return self.masks if self._missed(size) is None else (("0" * (stride - 1)).join("1" * (size // stride)),)
 
+    def _missed(self, size: int) -> int | None:
+        """As bits, places of allowed changes that spoil every placement of every mask."""
+        placed = [int(mask, 2) << shift for mask in self.masks for shift in range(size - len(mask) + 1)]
+        patterns = map(sum, combinations([1 << bit for bit in range(size)], self.changes(size)))
+        return next((changed for changed in patterns if all(mask & changed for mask in placed)), None)
 
-def _passing(seeds: np.ndarray, screen: Broadcast) -> np.ndarray:
-    slots = seeds & (8 * len(screen.value) - 1)
-    return np.flatnonzero(screen.value[slots >> 3] >> (slots & 7) & 1)
+
+def _masks_by_size(overlap: Overlap, sizes: Sequence[int]) -> dict[str, list[int]]:
+    """The masks that items of these sizes need, each with the sizes that need it."""
+    users: dict[str, list[int]] = {}
+    for size in sizes:
+        for mask in overlap.masks_for(size):
+            users.setdefault(mask, []).append(size)
+    return users
 
 
 def _seeds(
-    batches: Iterator[pa.RecordBatch], overlap: Overlap, screen: Broadcast | None = None
+    batches: Iterator[pa.RecordBatch], masks: Mapping[str, Sequence[int]], window: int, screen: Broadcast | None = None
 ) -> Iterator[Sequence]:
-    """Each mask's hash at each position, with the hashed words around it; 0 stands for no word."""
-    reach = np.arange(1 - overlap.window, overlap.window)
+    """Each mask's hash at each position, with the hashed words around it; 0 stands for no word.
+
+    Documents give the seeds that pass the `screen`, and items those of the masks for their size.
+    """
+    reach = np.arange(1 - window, window)
     for rows in text_slices(batches, 1 << 18):
-        words = Words.folded(rows["text"])
-        for number, mask in enumerate(overlap.masks):
-            seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
+        words = Words.folded(pc.replace_substring_regex(rows["text"], _UNSPACED, r" \1 "))
+        for mask, sizes in masks.items():
+            seeds = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2), np.uint64)
             for step in (step for step, digit in enumerate(mask) if digit == "1"):
                 seeds = seeds * _PLACE_VALUE + words.hashes[step : step + len(seeds)]
             starts = words.window_starts(len(mask))
             seeds = (mix(seeds[starts]) >> 1).view(np.int64)
-            if screen is not None:
-                passed = _passing(seeds, screen)
-                starts, seeds = starts[passed], seeds[passed]
+            if screen is None:
+                wanted = np.isin(np.minimum(words.counts[words.owners[starts]], window), sizes)
+            else:
+                slots = seeds & (8 * len(screen.value) - 1)
+                wanted = np.flatnonzero(screen.value[slots >> 3] >> (slots & 7) & 1)
+            starts, seeds = starts[wanted], seeds[wanted]
             owners, places = words.owners[starts], starts[:, None] + reach
             inside = (places >= words.offsets[owners, None]) & (places < words.offsets[owners + 1, None])
             around = (words.hashes.take(places, mode="clip").astype(np.int32) | 1) * inside
@@ -102,9 +129,9 @@ def _seeds(
             )
 
 
-def _screen(seeds: DataFrame) -> Broadcast:
-    """A bit set of bounded size that holds every benchmark seed, and few others."""
-    bits = min(_SCREEN_BITS_PER_SEED << seeds.count().bit_length(), _MAX_SCREEN_BITS)
+def _screen(seeds: DataFrame, count: int) -> Broadcast:
+    """A bit set of bounded size that holds all `count` benchmark seeds, and few others."""
+    bits = min(_SCREEN_BITS_PER_SEED << count.bit_length(), _MAX_SCREEN_BITS)
     cells = (
         seeds.groupBy(F.shiftright(F.col("seed").bitwiseAND(bits - 1), 6).alias("cell"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(seed & 63))")).alias("bits"))
@@ -115,124 +142,126 @@ def _screen(seeds: DataFrame) -> Broadcast:
     return seeds.sparkSession.sparkContext.broadcast(screen.view(np.uint8))
 
 
+@lru_cache(maxsize=4096)
+def _dealt_probes(ranked: tuple[int, ...], size: int, overlap: Overlap) -> list[int]:
+    """Sets of a context's places, as bits, of which a leak leaves at least one unchanged.
+
+    The places of each window are dealt to one more set than it may have changes. They are `ranked`
+    by how well they tell the seed's contexts apart, so every set gets some of the best.
+    """
+    middle, hands, probes = overlap.window - 1, overlap.changes(size) + 1, set()
+    for start in range(max(min(ranked), middle - size + 1), min(middle, max(ranked) - size + 1) + 1):
+        bits = [1 << place for place in ranked if start <= place < start + size]
+        probes.update(sum(bits[hand::hands]) for hand in range(hands))
+    return list(probes)
+
+
+def _probes(contexts: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each `context` of a crowded `seed`, such as a question's stock opening, once per `probe` that splits it."""
+    crowded = contexts.join(contexts.groupBy("seed").count().where(F.col("count") > _MAX_CONTEXTS), "seed", "left_semi")
+    uses = crowded.select("seed", F.posexplode("expected").alias("place", "word")).where("word != 0")
+    rankings = (
+        uses.groupBy("seed", "place", "word")
+        .count()
+        .groupBy("seed", "place")
+        .agg(F.expr("sum(pow(count, 2)) / pow(sum(count), 2) AS likeness"))
+        .groupBy("seed")
+        .agg(F.sort_array(F.collect_list(F.struct("likeness", "place")))["place"].alias("ranked"))
+    )
+
+    def deal(ranked: pa.Array, sizes: pa.Array) -> Sequence:
+        return [[_dealt_probes(tuple(own), size, overlap) for own, size in zip(ranked.to_pylist(), sizes.to_pylist())]]
+
+    own_places = F.filter("ranked", lambda place: F.col("expected")[place] != 0)
+    dealt = annotate(crowded.join(rankings, "seed"), deal, "probes array<long>", [own_places, "size"])
+    return materialize(dealt.select("seed", "context", F.explode("probes").alias("probe")))
+
+
+def _candidates(found: DataFrame, contexts: DataFrame, overlap: Overlap) -> DataFrame:
+    """The pairs of a corpus seed and a benchmark context that agree in the seed and, if it has any, in a probe."""
+
+    def keyed(seeds: DataFrame, words: str) -> DataFrame:
+        probed = F.filter(words, lambda _, place: F.bit_get("probe", place) == 1)
+        key = F.xxhash64("seed", "probe", F.when(F.isnotnull("probe"), probed))
+        return seeds.withColumn("key", key).drop("seed", "probe", "probes")
+
+    probes = _probes(contexts, overlap)
+    if probes.isEmpty():
+        return found.join(contexts, "seed")
+    by_seed = materialize(probes.groupBy("seed").agg(F.collect_set("probe").alias("probes")))
+    asked = found.join(by_seed, "seed", "left").withColumn("probe", F.explode_outer("probes"))
+    offered = materialize(keyed(contexts.join(probes, ["seed", "context"], "left"), "expected"))
+    return keyed(asked, "around").join(offered, "key")
+
+
 def _best_window(agreement: Column, window: int) -> Column:
     """The most set bits among the `window` windows that hold the middle bit of `agreement`."""
     windows = (F.shiftright(agreement, shift).bitwiseAND((1 << window) - 1) for shift in range(window))
     return F.array_max(F.array(*map(F.bit_count, windows)))
 
 
-class _Phrases:
-    """Hashes runs of tokens: folded words or, in unspaced scripts, single characters."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        self.words = Words.folded(texts)
-        self.tokens = Words.folded(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
-        weighted = self.tokens.hashes * np.full(len(self.tokens), _PLACE_VALUE).cumprod()
-        self._sums = np.append(np.uint64(0), weighted.cumsum())
-        self._scales = np.full(len(self.tokens), _PLACE_INVERSE).cumprod()
-
-    def seeds(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
-        sums = (self._sums[starts + sizes] - self._sums[starts]) * self._scales[starts]
-        return (combine(sums, sizes) >> 1).view(np.int64)
-
-
-def _short_items(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[Sequence]:
-    """The hash of the whole text of each item that is too short for the masks."""
-    for rows in text_slices(batches):
-        phrases = _Phrases(rows["text"])
-        words, tokens = phrases.words, phrases.tokens
-        short = np.flatnonzero((words.counts > 0) & (words.counts < overlap.min_item_words))
-        yield (
-            rows["doc_id"].take(short),
-            rows["version"].take(short),
-            phrases.seeds(tokens.offsets[short], tokens.counts[short]),
-            tokens.counts[short],
-            words.counts[short],
-            segment_sums(words.lengths, words.offsets)[short] >= overlap.min_item_bytes,
-        )
-
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """One row per document and leaked item of `benchmark`, a table of `item_id` and `text`.
 
-def _phrase_seeds(batches: Iterator[pa.RecordBatch], sizes: list[int], screen: Broadcast) -> Iterator[Sequence]:
-    """The hash of each run of so many tokens that passes the screen, and the word in which it begins."""
-    for rows in text_slices(batches, 1 << 18):
-        phrases = _Phrases(rows["text"])
-        words, tokens = phrases.words, phrases.tokens
-        holders = np.searchsorted(offsets_of(words.lengths), offsets_of(tokens.lengths), "right") - 1
-        for size in sizes:
-            starts = tokens.window_starts(size)
-            seeds = phrases.seeds(starts, size)
-            passed = _passing(seeds, screen)
-            owners = tokens.owners[starts[passed]]
-            positions = holders[starts[passed]] - words.offsets[owners]
-            yield rows["doc_id"].take(owners), rows["version"].take(owners), seeds[passed], positions
-
-
-def _whole_copies(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame | None:
-    """Each place where `texts` hold a whole short item, and whether that is a `leak`. None without such items."""
-    schema = "item_id long, item long, seed long, size int, matched_words int, leak boolean"
-    wanted = materialize(map_partitions(items, partial(_short_items, overlap=overlap), schema))
-    if not (sizes := wanted.agg(F.collect_set("size")).first()[0]):
-        return None
-    search = partial(_phrase_seeds, sizes=sizes, screen=_screen(wanted))
-    return map_partitions(texts, search, "doc_id long, version long, seed long, position int").join(wanted, "seed")
-
-
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """Mark the documents that hold a passage of `benchmark`, a table of `item_id` and `text`.
-
-    Words are compared without case and punctuation. The seeds of both tables are joined, and the
-    words around each hit are then compared in place. Corpus seeds that a broadcast bit set proves
-    absent from the benchmark are not shuffled; the benchmark itself may have any size.
+    Each has the `doc_id` and the text's hash as `version`, the `item_id` and its `item_words`, the
+    `matched_words` of its best window, and `first_hit`, a word position in the document.
 
-    Adds `contaminated`, `n_items` (how many items leak), `item_id` (the best-matching one, the
-    smallest on a tie), `matched_words` (in its best window) and `first_hit` (a word position).
-    The last three are null for clean documents. `n_short_items` counts the copied items that are too
-    short to be leaks, and `short_item_id` is the smallest of them. Texts without words match nothing,
-    on either side. Ids may be null or repeated, and items with equal texts count as one, the smallest id.
+    The seeds of both tables are joined, and the words around each hit are then compared in place, once
+    for all items that have the same words there. Corpus seeds that a broadcast bit set proves absent
+    from the benchmark are not shuffled; the benchmark itself may have any size. Texts without words
+    match nothing, on either side. Ids may be null, repeated rows count once, and items with equal
+    texts count as one, the smallest id.
     """
-    key = document_key()
+    key, window = document_key(), overlap.window
     keyed = ["text", *(column.alias(name) for name, column in key.items())]
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("doc_id")).select(keyed)
-    size = F.least("n_words", F.lit(overlap.window))
+    size = F.least("n_words", F.lit(window))
+    of_items = partial(_seeds, masks=_masks_by_size(overlap, range(1, window + 1)), window=window)
     wanted = materialize(
-        map_partitions(items, partial(_seeds, overlap=overlap), _SEEDS)
-        .where(size >= overlap.min_item_words)
-        .select(
-            "seed",
-            F.col("doc_id").alias("item_id"),
-            F.col("version").alias("item"),
-            F.col("around").alias("expected"),
-            (size - F.floor(size * overlap.substitutions / overlap.window)).alias("needed"),
-        )
-        .distinct()
+        map_partitions(items, of_items, _SEEDS)
+        .withColumns({"size": size, "context": F.xxhash64("seed", "around", size)})
+        .withColumnsRenamed({"doc_id": "item_id", "version": "item", "n_words": "item_words", "around": "expected"})
     )
-    found = map_partitions(docs.select(keyed), partial(_seeds, overlap=overlap, screen=_screen(wanted)), _SEEDS)
+    contexts = materialize(wanted.select("seed", "context", "expected", "size").distinct())
+    count, sizes = contexts.agg(F.count("*"), F.collect_set("size")).first()
+    of_docs = partial(_seeds, masks=_masks_by_size(overlap, sizes), window=window, screen=_screen(contexts, count))
 
     equal = F.zip_with("around", "expected", lambda word, other: ((word == other) & (word != 0)).cast("long"))
     agreement = F.aggregate(equal, F.lit(0).cast("long"), lambda bits, bit: bits * 2 + bit)
-    hits = (
-        found.join(wanted, "seed")
+    return (
+        _candidates(map_partitions(docs.select(keyed), of_docs, _SEEDS), contexts, overlap)
         # A generator keeps the optimiser from repeating the comparison for every window.
         .select("*", F.explode(F.array(agreement)).alias("agreement"))
-        .withColumn("matched_words", _best_window(F.col("agreement"), overlap.window))
-        .where(F.col("matched_words") >= F.col("needed"))
-        .withColumn("leak", F.lit(True))
+        .withColumn("matched_words", _best_window(F.col("agreement"), window))
+        .where(f"matched_words >= size - size * {overlap.substitutions} DIV {window}")
+        .join(wanted.select("context", "item", "item_id", "item_words"), "context")
+        .groupBy(*key, "item", "item_id", "item_words")
+        .agg(F.max("matched_words").alias("matched_words"), F.min("position").alias("first_hit"))
+        .drop("item")
     )
-    if (copies := _whole_copies(docs.select(keyed), items, overlap)) is not None:
-        hits = hits.unionByName(copies, allowMissingColumns=True)
-    leak = F.col("leak")
+
+
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), min_words: int = 1
+) -> DataFrame:
+    """Mark the documents in which `find_overlaps` matches at least `min_words` of some item.
+
+    By default every leak counts, also the whole copy of an item so short that it may occur by chance.
+    Adds `contaminated`, `n_items` (how many items leak), `item_id` (the best-matching one, the
+    smallest on a tie), its `matched_words`, and the `first_hit` of any. The last three are null for
+    clean documents, among which are null and empty ones. Ids may be null or repeated.
+    """
+    key = document_key()
     leaks = (
-        hits.groupBy(*key, "item", "item_id", "leak")
-        .agg(F.max("matched_words").alias("matched_words"), F.min("position").alias("first_hit"))
+        find_overlaps(docs, benchmark, overlap)
+        .where(F.col("matched_words") >= min_words)
         .groupBy(*key)
         .agg(
-            F.count_if(leak).alias("n_items"),
-            F.min_by("item_id", F.when(leak, F.struct(-F.col("matched_words"), "item_id"))).alias("item_id"),
-            F.max(F.when(leak, F.col("matched_words"))).alias("matched_words"),
-            F.min(F.when(leak, F.col("first_hit"))).alias("first_hit"),
-            F.count_if(~leak).alias("n_short_items"),
-            F.min(F.when(~leak, F.col("item_id"))).alias("short_item_id"),
+            F.count("*").alias("n_items"),
+            F.min_by("item_id", F.struct(-F.col("matched_words"), "item_id")).alias("item_id"),
+            F.max("matched_words").alias("matched_words"),
+            F.min("first_hit").alias("first_hit"),
         )
     )
-    counts = {name: F.coalesce(name, F.lit(0)) for name in ("n_items", "n_short_items")}
-    return look_up(docs, materialize(leaks), key).withColumns({"contaminated": counts["n_items"] > 0, **counts})
+    n_items = F.zeroifnull("n_items")
+    return look_up(docs, materialize(leaks), key).withColumns({"contaminated": n_items > 0, "n_items": n_items})

@@ -79,12 +79,12 @@ def hamming_components(values, distance: int = 3) -> dict[int, int]:
     return components(values, close)
 
 
-def leaks(text: str | None, item: str | None, window: int = 16, substitutions: int = 3, shortest: int = 8) -> bool:
-    """Whether, at some shift, enough words of the two texts agree within one window."""
-    words, wanted = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
+def leaks(text: str | None, item: str | None, window: int = 16, substitutions: int = 3) -> bool:
+    """Whether, at some shift, enough words of the two texts agree within one window. A Han character is a word."""
+    words, wanted = (re.findall(r"[一-鿿]|[^\W_一-鿿]+", (side or "").lower()) for side in (text, item))
     size = min(len(wanted), window)
     needed = size - size * substitutions // window
-    for shift in range(-len(wanted), len(words)) if size >= shortest else ():
+    for shift in range(-len(wanted), len(words)):
         agree = [0 <= shift + at < len(words) and words[shift + at] == word for at, word in enumerate(wanted)]
         if any(sum(agree[at : at + window]) >= needed for at in range(len(wanted))):
             return True

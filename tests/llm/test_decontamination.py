@@ -3,7 +3,7 @@ import random
 import pytest
 
 from plantspark.llm import decontamination
-from plantspark.llm.decontamination import Overlap, flag_contamination
+from plantspark.llm.decontamination import Overlap, find_overlaps, flag_contamination
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
 from tests.tables import table
@@ -13,18 +13,28 @@ def benchmark(spark, items):
     return table(spark, "item_id bigint, text string", items)
 
 
-@pytest.mark.parametrize("screen_bits", [64, 1 << 20])
-def test_mutated_excerpts_are_judged_as_by_trying_every_shift(spark, monkeypatch, screen_bits):
-    monkeypatch.setattr(decontamination, "_MAX_SCREEN_BITS", screen_bits)
-    pick, items, texts = random.Random(5), [prose(size, size) for size in (5, 8, 11, 15, 16, 30)], []
-    for number in range(300):
-        words = [word if pick.random() > 0.17 else "other" for word in pick.choice(items).split()]
-        excerpt = " ".join(words[pick.choice([0, 0, 1, 3]) :])
-        texts.append(f"{prose(number, pick.choice([0, 9]))} {excerpt.upper()} {prose(-number, pick.choice([0, 9]))}")
-    expected = [any(brute_force.leaks(text, item) for item in items) for text in texts]
-    flagged = flag_contamination(numbered(spark, texts), benchmark(spark, enumerate(items)))
-    assert by_id(flagged, "contaminated") == expected
-    assert 50 < sum(expected) < 250
+def unspaced(seed, count):
+    return [chr(0x4E00 + code) for code in random.Random(seed).choices(range(300), k=count)]
+
+
+@pytest.mark.parametrize("limit", [("_MAX_SCREEN_BITS", 64), ("_MAX_CONTEXTS", 0), ("_MAX_CONTEXTS", 2)], ids=str)
+def test_mutated_excerpts_are_judged_as_by_trying_every_shift(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, *limit)
+    sizes, pick, texts = (3, 5, 6, 7, 8, 11, 15, 16, 30), random.Random(5), []
+    items = [
+        *((" ", prose(size, size).split()) for size in sizes),
+        *(("", unspaced(size, size)) for size in sizes),
+        *((" ", f"{prose(-size, size // 4)} {prose('stock', 8)} {prose(-size, size)}".split()) for size in sizes),
+    ]
+    for number in range(400):
+        space, words = pick.choice(items)
+        excerpt = space.join([word if pick.random() > 0.15 else "龍" for word in words][pick.choice([0, 0, 0, 1, 3]) :])
+        texts.append(space.join([prose(number, pick.choice([0, 9])), excerpt.upper(), prose(-number, pick.choice([0, 9]))]))
+    items = [space.join(words) for space, words in items]
+    expected = [(n, k) for n, text in enumerate(texts) for k, item in enumerate(items) if brute_force.leaks(text, item)]
+    found = find_overlaps(numbered(spark, texts), benchmark(spark, enumerate(items)))
+    assert sorted(found.select("doc_id", "item_id").collect()) == expected
+    assert 100 < len(expected) < 350 and len({item for _, item in expected}) == len(items)
 
 
 def test_the_evidence_names_the_best_item_once(spark):
@@ -44,15 +54,39 @@ def test_the_evidence_names_the_best_item_once(spark):
 
 def test_whole_copies_of_items_with_few_words_are_found(spark):
     # These benchmark questions are made up for the test.
-    unspaced = "山上有三棵松树和五棵柏树，一共有几棵树"
-    items = benchmark(spark, [(1, unspaced), (2, "Who rules Kalomi?"), (3, "?!")])
-    texts = [f"Ka lo 请问{unspaced}呢", "So, WHO rules kalomi now", "who rules kalomine", unspaced[:-1]]
-    flagged = flag_contamination(numbered(spark, [*texts, "who", "rules kalomi", None]), items)
-    assert by_id(flagged, "contaminated", "item_id", "first_hit", "n_short_items", "short_item_id") == [
-        (True, 1, 2, 0, None),
-        (False, None, None, 1, 2),
-        *[(False, None, None, 0, None)] * 5,
+    question = "山上有三棵松树和五棵柏树，一共有几棵树"
+    items = benchmark(spark, [(1, question), (2, "Who rules Kalomi?"), (3, "?!")])
+    texts = [f"Ka lo 请问{question}呢", "So, WHO rules kalomi now", "who rules kalomine", question[:12]]
+    docs = numbered(spark, [*texts, "who", "rules kalomi", None])
+    assert by_id(flag_contamination(docs, items), "contaminated", "item_id", "matched_words", "first_hit") == [
+        (True, 1, 16, 4),
+        (True, 2, 3, 1),
+        *[(False, None, None, None)] * 5,
     ]
+    assert by_id(flag_contamination(docs, items, min_words=4), "contaminated") == [True] + [False] * 6
+
+
+def test_unspaced_items_are_found_whatever_their_clauses_and_with_a_changed_character(spark):
+    seven, eight = ("，".join("".join(unspaced(count * 10 + n, 6)) for n in range(count)) for count in (7, 8))
+    long = "".join(unspaced(0, 45))
+    docs = numbered(spark, [f"请问{seven}呢", f"请问{eight}呢", f"{long[:22]}龍{long[23:]}"])
+    assert by_id(flag_contamination(docs, benchmark(spark, enumerate([seven, eight, long]))), "item_id") == [0, 1, 2]
+
+
+def test_a_stock_opening_does_not_pair_all_items_with_all_documents(spark, monkeypatch):
+    def counted(*arguments, candidates=decontamination._candidates):
+        compared.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    opening, compared = "Which of the following statements is most likely", []
+    items = [f"{opening} {prose(f'item {n}', 12)}" for n in range(2000)]
+    altered = " ".join("other" if place in (8, 10, 13, 16, 17, 18) else word for place, word in enumerate(items[7].split()))
+    docs = numbered(spark, [altered, *(f"{prose(n, 5)} {opening} {prose(-n, 12)}" for n in range(1, 2000))])
+    found = find_overlaps(docs, benchmark(spark, enumerate(items)))
+    assert found.select("doc_id", "item_id", "item_words", "matched_words").collect() == [(0, 7, 20, 13)]
+    # The opening has five seeds, each of which would otherwise pair everything.
+    assert compared[0] < 5 * 2000**2 / 1000
 
 
 def test_masks_that_could_miss_a_leak_are_refused():
