@@ -2,7 +2,8 @@
 
 The folder holds the Parquet tables `documents`, `labels` and `benchmark`. Each stage takes the
 session, the documents that the stage before it kept, and that folder. All but the last return the
-columns that they were given; nulls, repeats and ties are treated as each operator describes.
+columns that they were given, whatever their names. Texts of any length are processed whole, and
+an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -28,18 +29,30 @@ def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    A score exactly at the threshold is toxic. A null text is scored as an empty one, and each row
+    on its own, whatever its id.
+    """
     model = toxicity.fit(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return _restored(toxicity.score(_with_rest(docs), model).where(~F.col("toxic")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts are one group. Of repeated rows one stays, and a null id only if its
+    group has no other.
+    """
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that earlier documents hold, update `n_chars`, and drop what is cut to nothing."""
+    """Cut the passages that earlier documents hold, update `n_chars`, and drop what is cut to nothing.
+
+    Null and empty texts stay as they are. Rows with one id cut nothing from each other, and a row
+    without an id neither loses nor causes a cut.
+    """
     cut = substring_dedup.remove_repeats(_with_rest(docs), window=13)
     kept = _restored(cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))), docs)
     if "n_chars" not in docs.columns:
@@ -48,13 +61,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
-    flagged = decontamination.flag_contamination(_with_rest(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop every document that holds a passage of the folder's benchmark.
+
+    The one rule is that any leak counts, however short its item. Null and empty texts stay, and each
+    row is judged by its own text, whatever its id.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    flagged = decontamination.flag_contamination(_with_rest(docs), benchmark, min_words=1)
     return _restored(flagged.where(~F.col("contaminated")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a 1024-token sequence."""
+    """One row per piece of a document, with its token ids and its place in a 1024-token sequence.
+
+    A null or empty text is the end token alone. Every row is packed, also with a null or repeated id.
+    """
     return packing.pack(docs, default_tokenizer(), capacity=1024).withColumn("ids_crc32", F.crc32("ids"))
 
 
