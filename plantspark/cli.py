@@ -17,7 +17,7 @@ from plantspark.jobs.assessment import assess_quality
 from plantspark.jobs.bundle import KpiBundle, export_tables
 from plantspark.jobs.export import export_feeds
 from plantspark.jobs.full_run import run_everything
-from plantspark.jobs.medallion import run_medallion
+from plantspark.jobs.medallion import run_medallion, served_inventory
 from plantspark.jobs.scheduled import LOADED_FILES, ScheduledJob
 from plantspark.models import repair_search
 from plantspark.queries.catalog import QUERIES
@@ -48,7 +48,7 @@ _PATHS = {
     "extract": "a table of all production orders",
     "inbox": "the folder in which files land, with one subfolder per feed",
     "folder": "the layer to keep the table in",
-    "store": "the table's folder within its layer",
+    "store": "a layer or, for a merged or streamed table, its folder within the layer",
     "index": "the folder of the search index",
 }
 
@@ -78,6 +78,11 @@ def refine(spark: SparkSession, args: Arguments) -> None:
     _show(built.inventory(), args)
 
 
+def status(spark: SparkSession, args: Arguments) -> None:
+    """Count the rows of the silver and gold tables that are being served."""
+    _show(served_inventory(Lake(spark, args.output)), args)
+
+
 def update(spark: SparkSession, args: Arguments) -> None:
     """Load the newly delivered CSV files, and bring all layers and the quality scores up to date."""
     job = ScheduledJob(spark, args.landing, args.output, args.config, _csv_options(args))
@@ -155,6 +160,11 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     print(*store.folders_in_use(), sep="\n")
 
 
+def expired(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that later runs have superseded, so that a retention policy can remove them."""
+    print(*TableStore(spark, args.store).expired_folders(), sep="\n")
+
+
 def search(spark: SparkSession, args: Arguments) -> None:
     """Find the past repairs that match a description."""
     index = Layer(spark, args.index)
@@ -202,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (command(run, "raw", "output"), command(refine, "raw", "output"), command(update, "landing", "output")):
         sub.add_argument("--single-line", action="store_true", help="skip the check for line breaks in texts")
         sub.add_argument("--missing-text", nargs="+", default=(), help="texts that mean missing")
+    command(status, "output")
     command(assess, "silver", "gold")
     exporter, runner = command(kpis, "gold", "silver", "target"), command(query, "feeds", menu=QUERIES)
     runner.add_argument("--target", help="a folder to save the result in, instead of printing it")
@@ -219,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
         "--every", help='an interval such as "30 seconds"; without it, stop when caught up'
     )
     command(compact, "store")
+    command(expired, "store")
     finder = command(search, "index")
     finder.add_argument("text", help="a description of the problem")
     finder.add_argument("--build-from", help="a silver folder whose work orders to index first")

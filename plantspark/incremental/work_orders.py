@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from plantspark.functions.flags import present
 from plantspark.operators.dedup import keep_first
-from plantspark.operators.tables import with_keys
 from plantspark.plans.silver import clean_maintenance
 from plantspark.sources.feeds import ARRIVAL, MAINTENANCE
 from plantspark.sources.scratch import materialize
 from plantspark.sources.store import Table, TableStore
 
-WORK_ORDERS = Table(MAINTENANCE.domain, MAINTENANCE.key)
-QUARANTINE = Table("quarantine", (ARRIVAL,))
+WORK_ORDERS = Table(MAINTENANCE.domain, MAINTENANCE.key, bucket_by=MAINTENANCE.key)
+QUARANTINE = Table("quarantine", (ARRIVAL,), bucket_by=(ARRIVAL,))
 
 
 def save_work_orders(store: TableStore, records: DataFrame) -> None:
@@ -32,10 +31,10 @@ def merge_updates(store: TableStore, updates: DataFrame) -> None:
     """
     key = list(WORK_ORDERS.keys)
     with store.commit():
-        target = store.read(WORK_ORDERS.name)
+        target = store.read(WORK_ORDERS.name, partitions=[])
         latest = materialize(keep_first(updates.where(present(*key)), key, F.desc(ARRIVAL)))
         saved = (
-            with_keys(target, latest, key)
+            store.look_up(WORK_ORDERS, latest)
             .groupBy(*key)
             .agg(F.max(ARRIVAL).alias("saved_seq"), F.expr("bool_or(origin != 'inserted') AS known"))
         )

@@ -126,7 +126,7 @@ def export_tables(
 ) -> None:
     """Write each table to `<folder>/<name>.parquet` or `.csv`, replacing an earlier export."""
     writers = {
-        "parquet": Layer(spark, folder).write,
+        "parquet": lambda name, df: df.write.parquet(Layer(spark, folder).path(name), "overwrite"),
         "csv": lambda name, df: write_csv(df, f"{folder}/{name}.csv"),
     }
     write = writers[file_format]

@@ -31,10 +31,9 @@ class Ingested(NamedTuple):
         )
 
     def save(self, layer: Layer, name: str) -> Ingested:
-        """Replace the tables `<name>` and `<name>_quarantine`."""
-        return Ingested(
-            layer.write(name, self.readable), layer.write(f"{name}_quarantine", self.quarantined)
-        )
+        """Replace the tables `<name>` and `<name>_quarantine` together."""
+        with layer.publishing() as both:
+            return Ingested(both.write(name, self.readable), both.write(f"{name}_quarantine", self.quarantined))
 
     def all_records(self) -> DataFrame:
         """Both kinds together, in the columns of the readable ones and told apart by `malformed`."""

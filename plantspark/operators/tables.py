@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def quoted(name: str) -> str:
+    """A column's name, such that dots, spaces and backticks in it mean nothing to Spark."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def same_keys(left: str, right: str, keys: Sequence[str]) -> Column:
     """The join condition for two aliased tables."""
     return F.expr(" AND ".join(f"{left}.`{key}` <=> {right}.`{key}`" for key in keys))

@@ -19,7 +19,8 @@ from plantspark.operators.fill import fill_gaps, filled
 from plantspark.operators.tables import empty_table, stack
 from plantspark.operators.timeline import Highest, Latest, Timeline
 from plantspark.sources import feeds
-from plantspark.sources.feeds import ARRIVAL, conform, require_arrival
+from plantspark.sources.added_columns import hide_added, make_room, show_added
+from plantspark.sources.feeds import ARRIVAL, Feed, conform, parse_times, require_arrival
 
 
 def range_flag(measurement: str) -> str:
@@ -147,7 +148,25 @@ CLEANERS: dict[str, Callable[[DataFrame, PlantConfig], DataFrame]] = {
 }
 
 
+def derived_columns(feed: Feed, config: PlantConfig) -> list[str]:
+    """The columns that cleaning adds to a feed."""
+    ranges = map(range_flag, config.measurements)
+    own = {
+        feeds.SENSOR.domain: ["_duplicate_dropped", "_state_valid", *ranges, "date", "hour", "shift", "week"],
+        feeds.MACHINE_STATE.domain: ["_state_valid", "_overlap"],
+        feeds.QUALITY.domain: ["_totals_consistent", "_fpy_valid", "date", "week"],
+        feeds.MAINTENANCE.domain: ["_duration_valid"],
+        feeds.ERP.domain: ["_attainment_valid"],
+    }
+    return [*own[feed.domain], "_is_valid"]
+
+
+def clean_feed(records: DataFrame, feed: Feed, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Clean any feed, whatever columns its source has added. One named like a derived column gets `source_` before it."""
+    records = make_room(parse_times(records, feed), derived_columns(feed, config))
+    return show_added(CLEANERS[feed.domain](hide_added(records, [*feed.all_columns, *config.measurements]), config))
+
+
 def empty_silver(spark: SparkSession, domain: str) -> DataFrame:
     """A domain's silver table without rows."""
-    feed = next(feed for feed in feeds.FEEDS if feed.domain == domain)
-    return CLEANERS[domain](empty_table(spark, feed.schema), DEFAULT_CONFIG)
+    return CLEANERS[domain](empty_table(spark, feeds.BY_DOMAIN[domain].schema), DEFAULT_CONFIG)

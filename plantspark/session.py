@@ -30,6 +30,9 @@ MAX_BLOCK_ROWS = Limit("spark.plantspark.maxBlockRows", 1_000_000)
 # The most large keys that get a plan of their own. If there are more, all keys count as large.
 MAX_LISTED_KEYS = Limit("spark.plantspark.maxListedKeys", 1000)
 
+# A merged table has about as many hash buckets as the square root of its size in this unit.
+BUCKET_BYTES = Limit("spark.plantspark.bucketBytes", 1 << 18)
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

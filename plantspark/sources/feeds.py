@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plantspark.config import SENSOR_RANGES
 from plantspark.functions.clock import parse_time, to_utc
 from plantspark.functions.numeric import nan_to_null
+from plantspark.operators.tables import quoted
 
 # A row's place in the arrival order of its feed: unique, never null, with gaps.
 ARRIVAL = "ingest_seq"
@@ -51,9 +52,17 @@ class Feed:
         if missing := [name for name in self.columns if name not in found]:
             raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
 
+    def check_files(self, columns_by_file: Mapping[str, Collection[str]]) -> None:
+        """Check each file's columns. If order matters, either all files have `ingest_seq` or none."""
+        numbered = self.sequenced and any(ARRIVAL in columns for columns in columns_by_file.values())
+        for path, columns in columns_by_file.items():
+            self.check_columns(columns, path)
+            if numbered and ARRIVAL not in columns:
+                raise ValueError(f"{path} lacks {ARRIVAL}, which other files of its feed have")
+
 
 def schema_text(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
 
 SENSOR = Feed(
@@ -143,6 +152,7 @@ ERP = Feed(
 
 # The five feeds that are refined through bronze, silver and gold.
 FEEDS = (SENSOR, MACHINE_STATE, QUALITY, MAINTENANCE, ERP)
+BY_DOMAIN = {feed.domain: feed for feed in FEEDS}
 
 MAINTENANCE_UPDATES = replace(MAINTENANCE, name="maintenance_updates", sequenced=True)
 
@@ -188,7 +198,8 @@ def parse_times(df: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
             value, convert = F.col(name), {"string": parse_time, "timestamp": to_utc}.get(actual, F.col)
             parsed[name] = convert(name).cast(declared)
             if strict and actual == "string":
-                error = F.raise_error(F.concat(F.lit(f"malformed {feed.name}.{name}: "), value))
+                source = [F.lit(" in "), "_source_file"] if "_source_file" in df.columns else []
+                error = F.raise_error(F.concat(F.lit(f"malformed {feed.name}.{name}: "), value, *source))
                 parsed[name] = F.coalesce(parsed[name], F.when(~value.isin(*MISSING_TOKENS), error))
     return df.withColumns(parsed) if parsed else df
 

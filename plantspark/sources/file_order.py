@@ -1,36 +1,29 @@
-"""Arrival numbers for feeds that have none: the order of file names, then the order within a file."""
+"""Arrival numbers for feeds that have none: the order of file paths, then the order within a file."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantspark.operators.prefix import prefix_sums
+from plantspark.operators.tables import quoted
+from plantspark.sources.deliveries import decoded
 from plantspark.sources.feeds import ARRIVAL
 from plantspark.sources.scratch import materialize
 
-# Arrival numbers leave room for this many places in a file.
-_FILE_SPAN = 2**40
-
 
-def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The `path` and `uri` of each file that a reader of these paths would open. None is read."""
-    return spark.read.format("binaryFile").load(paths).select("path", F.col("_metadata.file_path").alias("uri"))
+class FileOrder:
+    """Gives each file a stretch of numbers as long as it needs, from `start` on and up to before `end`.
 
+    `sizes` has each file's `uri` and `size`, a bound on the places of its rows. The numbers thus
+    grow with the data, and no number of files exhausts them.
+    """
 
-def number_in_file_order(
-    rows: DataFrame, paths: str | Sequence[str], place: Column, earlier_files: int = 0
-) -> DataFrame:
-    """Add `ingest_seq` to rows just read from `paths`, given each one's rising `place` in its file.
+    def __init__(self, sizes: DataFrame, start: int = 0) -> None:
+        stretches, self.end = prefix_sums(sizes.withColumn("path", decoded(F.col("uri"))), "path", "size", start)
+        self.starts = materialize(stretches.select("uri", "before"))
 
-    The numbers follow on from those that `earlier_files` were given.
-    """
-    rank = F.row_number().over(Window.orderBy("path")).cast("long") - 1 + earlier_files
-    files = list_files(rows.sparkSession, paths)
-    starts = materialize(files.select(F.col("uri").alias("_uri"), (rank * _FILE_SPAN).alias("_start")))
-    return (
-        rows.withColumns({"_uri": F.col("_metadata.file_path"), "_place": place})
-        .join(starts, "_uri", "left")
-        .selectExpr(f"_start + _place AS {ARRIVAL}", *(f"`{c}`" for c in rows.columns))
-    )
+    def number(self, rows: DataFrame, place: Column) -> DataFrame:
+        """Add `ingest_seq` to rows just read from these files, given each one's rising `place` in its file."""
+        placed = rows.select(F.struct(*map(quoted, rows.columns)), "_metadata.file_path", place).toDF("row", "uri", "place")
+        return placed.join(self.starts, "uri", "left").selectExpr(f"before + place AS {ARRIVAL}", "row.*")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -17,6 +18,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    storage, location = _resolve(spark, path)
+    return storage.isDirectory(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    storage, location = _resolve(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
+def below(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A full path under `folder` without that folder, however its scheme is spelled."""
+    storage, location = _resolve(spark, folder)
+    return F.regexp_replace(path, f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{storage.makeQualified(location).depth()}}}/", "")
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """The path holds data, and is not what an interrupted Spark write left behind."""
     storage, location = _resolve(spark, path)
@@ -32,6 +50,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    storage, location = _resolve(spark, pattern)
+    return len(storage.globStatus(location) or ())
+
+
 def escape_pattern(path: str) -> str:
     """A pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -79,6 +102,10 @@ class OwnFolder:
         self._storage.mkdirs(self._location)
         self._storage.deleteOnExit(self._location)
 
+    def keep(self) -> None:
+        """Let the folder outlast the process."""
+        self._storage.cancelDeleteOnExit(self._location)
+
     def remove(self) -> None:
         self._storage.delete(self._location, True)
         self._storage.cancelDeleteOnExit(self._location)

@@ -2,79 +2,80 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plantspark.operators.tables import empty_table
 from plantspark.sources import files
-from plantspark.sources.store import TableStore
+from plantspark.sources.store import Table, TableStore
 
-# Marks a table as out of service. Writing the table again removes it with the old files.
-_RETIRED = "_RETIRED"
+# What the commits of batch jobs record as their source.
+_BATCH = "batch"
 
 
 @dataclass(frozen=True)
 class Layer:
     """One folder of tables.
 
-    Batch jobs save a table as plain Parquet in `<name>.parquet`. Incremental and streaming jobs
-    keep theirs in the store `<name>`, and the scheduled job keeps all in one store, the folder
-    itself. `read` serves any of these, and a name cannot be used in two ways.
+    Batch jobs and the scheduled job keep all their tables in one store, the folder itself, and cannot
+    share it. A merge or a stream keeps its table in the store `<name>`. `read` serves any of these,
+    and also plain Parquet that is exported or copied to `<name>.parquet`.
     """
 
     spark: SparkSession
     folder: str
+    _in_progress: TableStore | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def store(self, name: str) -> TableStore:
-        if files.exists(self.spark, self.path(name)):
-            raise FileExistsError(f"{name} in {self.folder} is rebuilt by a batch job")
-        if name in TableStore(self.spark, self.folder):
-            raise FileExistsError(f"{name} in {self.folder} is kept by the scheduled job")
+        if files.exists(self.spark, self.path(name)) or name in TableStore(self.spark, self.folder):
+            raise FileExistsError(f"{name} in {self.folder} belongs to another kind of job")
         return TableStore(self.spark, f"{self.folder}/{name}")
 
     def shared_store(self) -> TableStore:
-        """One store for all the layer's tables, which then change together."""
-        if taken := files.matching(self.spark, f"{self.folder}/{{*.parquet,*/_commits}}"):
-            raise FileExistsError(f"{taken[0]} belongs to another kind of job")
-        return TableStore(self.spark, self.folder)
+        """One store for merges into all the layer's tables, which then change together."""
+        store = TableStore(self.spark, self.folder)
+        if store.has_applied(_BATCH) or files.matching(self.spark, f"{self.folder}/{{*.parquet,*/_commits}}"):
+            raise FileExistsError(f"{self.folder} belongs to another kind of job")
+        return store
+
+    @contextmanager
+    def publishing(self) -> Iterator[Layer]:
+        """The layer, such that readers see its writes only once the whole block has succeeded, and then all at once."""
+        if self._in_progress is not None:
+            yield self
+            return
+        store = TableStore(self.spark, self.folder)
+        if store.commits and not store.has_applied(_BATCH):
+            raise FileExistsError(f"{self.folder} is kept by the scheduled job")
+        with store.commit(_BATCH):
+            yield replace(self, _in_progress=store)
 
     def write(self, name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
-        """Replace a table, and return it as saved.
+        """Replace a table, laid out by the column `partition`, and return it as saved.
 
-        Rows are rebalanced by the `partition` column first, so that each of its values gets few,
-        full files while a large one is still written by many tasks.
+        The earlier table is served until the new one is complete, and may be among its inputs.
         """
-        if files.exists(self.spark, f"{self.folder}/{name}"):
+        if files.exists(self.spark, f"{self.folder}/{name}/_commits"):
             raise FileExistsError(f"{name} in {self.folder} is kept up to date by merges")
-        path, reader = self.path(name), self.spark.read.schema(df.schema)
-        if partition is None:
-            df.write.mode("overwrite").parquet(path)
-            return reader.parquet(path)
-
-        writer = df.hint("rebalance", partition).write.partitionBy(partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-        saved = reader.parquet(path).select(*(f"`{column}`" for column in df.columns))
-        # A partitioned write of no rows leaves no file to tell readers the columns.
-        return self.write(name, empty_table(self.spark, df.schema)) if saved.isEmpty() else saved
+        with self.publishing() as layer:
+            return layer._in_progress.overwrite(Table(name, partition=partition), df)
 
     def retire(self, name: str) -> None:
         """Stop serving a batch table that the latest run did not rebuild. Its files stay."""
-        if files.exists(self.spark, self.path(name)):
-            files.write_text(self.spark, f"{self.path(name)}/{_RETIRED}", "The latest run had no input for this table.")
+        with self.publishing() as layer:
+            layer._in_progress.drop(name)
 
     def read(self, name: str) -> DataFrame | None:
         """A saved table, or None if it is absent or retired, or its write never finished."""
-        path = self.path(name)
-        if files.is_complete(self.spark, path):
-            return None if files.exists(self.spark, f"{path}/{_RETIRED}") else self.spark.read.parquet(path)
-        for folder in (f"{self.folder}/{name}", self.folder):
+        for folder in (self.folder, f"{self.folder}/{name}"):
             if name in (store := TableStore(self.spark, folder)):
                 return store.read(name)
-        return None
+        return self.spark.read.parquet(self.path(name)) if files.is_complete(self.spark, self.path(name)) else None
 
     def require(self, name: str) -> DataFrame:
         """A saved table that has to be there."""

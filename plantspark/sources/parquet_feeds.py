@@ -2,25 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantspark.sources import files
+from plantspark.sources.deliveries import list_files, only_finished
 from plantspark.sources.feeds import ARRIVAL, TIME_TYPES, Feed
-from plantspark.sources.file_order import number_in_file_order
+from plantspark.sources.file_order import FileOrder
+from plantspark.sources.python_tasks import locate, ship_library
+
+
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def columns_of(path: str) -> list[str] | None:
+        try:
+            storage, location = locate(path)
+            return pq.read_schema(location, filesystem=storage).names
+        except (OSError, pa.ArrowException):
+            return None
+
+    for batch in batches:
+        yield batch.append_column("columns", pa.array(map(columns_of, batch["path"].to_pylist()), pa.list_(pa.string())))
+
+
+def _layouts(spark: SparkSession, folder: str) -> Iterator[tuple[str, list[str], list[str]]]:
+    """One file for each layout in the folder: its path, its columns, and those that its subfolders give.
+
+    Tasks read the footers and nothing else. A file that Arrow cannot open is left to Spark's own reader.
+    """
+    ship_library(spark)
+    subfolders = F.regexp_extract_all(files.below(spark, folder, F.col("path")), F.lit("(?:([^/=]*)=)?[^/]*/"))
+    listed = list_files(spark, folder).select("path", subfolders.alias("levels"))
+    described = listed.mapInArrow(_footers, "path string, levels array<string>, columns array<string>")
+    kinds = described.groupBy("columns", "levels", F.when(F.isnull("columns"), F.col("path")))
+    for columns, levels, _, path in kinds.agg(F.min("path")).toLocalIterator():
+        yield path, columns or spark.read.parquet(files.escape_pattern(path)).columns, levels
+
+
+def _read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """Spark takes the columns from one file and reads them as null where another lacks them, so all are checked."""
+    layouts = sorted(_layouts(spark, folder))
+    # Subfolders give columns only if they are all named like `line_id=A`, in the same way for all files.
+    partitioned = all(levels == layouts[0][2] and all(levels) for _, _, levels in layouts)
+    feed.check_files({path: columns + levels * partitioned for path, columns, levels in layouts})
+    if not layouts:
+        raise FileNotFoundError(f"{folder} has no finished file")
+    schema = spark.read.parquet(*(files.escape_pattern(path) for path, _, _ in layouts), mergeSchema=True).schema
+    return only_finished(spark.read.schema(schema).parquet(folder, recursiveFileLookup=not partitioned))
 
 
 def read_parquet(spark: SparkSession, path: str, feed: Feed, derive_arrival: bool = True) -> DataFrame:
     """Every record of a Parquet feed, with the documented types for all but its times.
 
-    A missing column is an error, and unknown ones pass through. A feed whose order matters, but
-    that has no `ingest_seq`, gets one from the order of its files and rows if `derive_arrival`.
+    A file that lacks a documented column is an error. Unknown columns pass through, and are null
+    for the files without them. A feed whose order matters, but that has no `ingest_seq`, gets one
+    from the order of its files and rows if `derive_arrival`.
     """
-    records = spark.read.parquet(path)
+    records = _read_folder(spark, path, feed) if files.is_folder(spark, path) else spark.read.parquet(path)
     feed.check_columns(records.columns, path)
     if feed.sequenced and ARRIVAL not in records.columns:
         if not derive_arrival:
             raise ValueError(f"{path} lacks {ARRIVAL}, a unique number in order of arrival")
-        records = number_in_file_order(records, path, F.col("_metadata.row_index"))
+        sizes = records.groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.count("*").alias("size"))
+        records = FileOrder(sizes).number(records, F.col("_metadata.row_index"))
     retyped = {
         name: F.col(name).cast(declared)
         for name, actual in records.dtypes

@@ -1,305 +1,296 @@
-"""Parquet tables that can be merged into safely, for clusters without a table format.
+"""Parquet tables that change all at once, for clusters without a table format.
 
-A merge never touches saved files. It writes its rows to a new folder, and then publishes a small
-manifest that lists the folders in force. Stopping at any point therefore leaves every table as it
-was, all tables of one merge change together, and a merge costs what it changes rather than what
-is stored. A store has one writer at a time.
+Saved files are never touched. A write goes to a new folder, and a merge also copies what remains
+of the partitions that it concerns. A small marker file then names the folders in force. Readers
+thus scan plain Parquet, and a stop at any point leaves every table as it was. A store has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
-from typing import Literal, TypedDict
+from dataclasses import asdict, dataclass
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from plantspark.operators.tables import empty_table, same_keys, stack
+from plantspark.operators.tables import empty_table, quoted, stack, with_keys, without_keys
+from plantspark.session import BUCKET_BYTES
 from plantspark.sources import files
-from plantspark.sources.scratch import scratch_scope
+from plantspark.sources.scratch import materialize, scratch_scope
 
-# Values of a table's partition column, as text.
-Partitions = Sequence[str | None]
-
-_COMMIT = "commit_no"
+# The names of the folder levels that a store adds.
+VERSION, BUCKET = "_version", "_bucket"
 
 # The name that Spark gives to the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition that appends have spread over this many folders gets the smaller half of them joined.
+_MAX_FOLDERS = 32
+
+# Per partition, such as `date=2026-01-05/_bucket=3`: the versions that hold its rows, with their bytes.
+Folders = dict[str, dict[str, int]]
+
 
 @dataclass(frozen=True)
 class Table:
     """A table in a store. All rows that are equal in `keys` are replaced together.
 
-    `partition` names a column to lay the files out by. It must be among the keys, if there are any.
+    Its files are laid out by the column `partition`, and by a hash of the columns `bucket_by`. Both
+    must be among the keys, if there are any. An `open_ended` table takes new columns, and rows that
+    lack some; their values are then null.
     """
 
     name: str
-    keys: tuple[str, ...] = ()
+    keys: Sequence[str] = ()
     partition: str | None = None
+    bucket_by: Sequence[str] = ()
+    open_ended: bool = False
 
+    @property
+    def layout(self) -> list[str]:
+        return [name for name in (self.partition, self.bucket_by and BUCKET) if name]
 
-class _Part(TypedDict):
-    """What one commit wrote to a table, and how often its rows have been folded.
-
-    An upsert replaces the keys of its own rows, and a replace those in a folder of keys.
-    """
-
-    commit: int
-    kind: Literal["append", "upsert", "replace"]
-    folds: int
-
-
-class _Entry(TypedDict):
-    """A table in the manifest. Its parts are listed oldest first."""
 
-    schema: dict
-    keys: list[str]
-    partition: str | None
-    parts: list[_Part]
+def _values(partition: str) -> tuple[str | None, ...]:
+    texts = (level.partition("=")[2] for level in partition.split("/"))
+    return tuple(None if text == _NULL_PARTITION else unquote(text) for text in texts)
 
 
-def dates_of(df: DataFrame) -> Partitions:
-    """The partitions of a table laid out by `date` that the rows of `df` fall into."""
-    dates = df.select("date").distinct().selectExpr("string(date)")
-    return [row[0] for row in dates.collect()]
+def _bucket(table: Table, count: int) -> Column:
+    return F.pmod(F.xxhash64(*table.bucket_by), F.lit(count))
 
 
 class TableStore:
-    """The tables under one folder, as of the latest commit when it was opened or last written.
-
-    Every `fold_after` merges of a table are folded into one, and so are that many folded ones in
-    turn. A reader thus opens a number of folders that grows with the logarithm of the history.
-    """
+    """The tables under one folder, as of the latest commit when it was opened or last written."""
 
-    def __init__(self, spark: SparkSession, folder: str, fold_after: int = 16) -> None:
-        self.spark = spark
-        self.folder = folder
-        self._fold_after = fold_after
-        self._next_commit = self._count_commits()
-        self._manifest = {"applied": {}, "tables": {}}
-        if self._next_commit:
-            latest = self._manifest_path(self._next_commit - 1)
-            self._manifest = json.loads(files.read_text(spark, latest))
-        self._draft: dict | None = None
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        self.commits = self._count_commits()
+        self._state = {"applied": {}, "tables": {}}
+        if self.commits:
+            self._state = json.loads(files.read_text(spark, self._marker(self.commits - 1)))
+        self._unpublished: list[files.OwnFolder] | None = None
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
     def position(self, source: str) -> int:
         """The latest position that a commit has recorded for a source, or -1."""
-        return self._manifest["applied"].get(source, -1)
+        return self._state["applied"].get(source, -1)
 
     def has_applied(self, source: str, position: int = 0) -> bool:
         """Whether a commit has recorded this load, or this position in a stream."""
         return self.position(source) >= position
 
-    def read(
-        self, name: str, like: DataFrame | None = None, partitions: Partitions | None = None
-    ) -> DataFrame:
+    def read(self, name: str, like: DataFrame | None = None, partitions: Sequence[str | None] | None = None) -> DataFrame:
         """A table's rows. Inside a commit, this includes what the commit has written so far.
 
-        A table that was never written is empty with the columns of `like`. If only some
-        `partitions` are wanted, the files of the others are not even listed.
+        A table that was never written is empty with the columns of `like`. If only some values of
+        its partition column are wanted, as text, the files of the others are not even listed.
         """
-        if name in self:
-            return self._current_rows(name, self._tables[name]["parts"], partitions)
-        if like is None:
-            raise KeyError(f"{self.folder} has no table {name}")
-        return empty_table(self.spark, like.schema)
+        if name not in self:
+            if like is None:
+                raise KeyError(f"{self.folder} has no table {name}")
+            return empty_table(self.spark, like.schema)
+        saved = self._tables[name]["folders"]
+        return self._scan(name, {p: saved[p] for p in saved if partitions is None or _values(p)[0] in partitions})
+
+    def near(self, table: Table, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """All saved rows of the partitions that `rows` fall into. Without a table, none, like `like` or `rows`."""
+        if table.name not in self:
+            return self.read(table.name, rows if like is None else like)
+        return self._scan(table.name, self._folders_of(table, rows))
+
+    def look_up(self, table: Table, rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
+        """The saved rows that equal one of `rows` in `keys`, by default the table's. Only their partitions are read."""
+        return with_keys(self.near(table, rows, like), rows, keys or table.keys)
 
     @contextmanager
     def commit(self, source: str | None = None, position: int = 0) -> Iterator[None]:
-        """Publish the writes made inside the block together, and record their source."""
-        with self._publishing() as draft:
-            yield
+        """Publish the writes made inside the block together, and record their source.
+
+        If the block fails, the folders that it has written are removed again.
+        """
+        published, self._state, self._unpublished = self._state, deepcopy(self._state), []
+        try:
+            with scratch_scope(self.spark):
+                yield
             if source is not None:
-                draft["applied"][source] = position
-        for name in list(self._tables):
-            while self._is_due_for_folding(name):
-                self._fold(name, self._fold_after)
+                self.record(source, position)
+            while self._unpublished:
+                self._unpublished.pop().keep()
+            files.publish_text(self.spark, self._marker(self.commits), json.dumps(self._state))
+            published, self.commits = self._state, self.commits + 1
+        finally:
+            abandoned, self._state, self._unpublished = self._unpublished, published, None
+            for folder in abandoned:
+                folder.remove()
+
+    def record(self, source: str, position: int) -> None:
+        """Note how far a source has been read."""
+        self._check_writable()
+        self._state["applied"][source] = position
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Like the other writes, this returns them as read from their new files."""
-        return self._write(table, rows, "append")
+        return self._add(table, self._write(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, many_per_key: bool = False) -> DataFrame:
         """Put rows in place of all saved rows with their keys."""
-        return self._write(table, rows, "upsert")
-
-    def upsert_groups(self, table: Table, rows: DataFrame) -> DataFrame:
-        """`upsert` for many rows per key. The keys are also saved apart, where they are few."""
-        if table.name not in self:
-            return self.append(table, rows)
-        written = self._write(table, rows, "replace")
-        self._save(table, "keys", written.select(*table.keys).distinct())
-        return written
+        new, saved = self._write(table, rows), self._tables[table.name]["folders"]
+        if touched := {partition: saved[partition] for partition in new if partition in saved}:
+            keys = self._scan(table.name, new).select(*table.keys)
+            self._rewrite(table, touched, materialize(keys.distinct()) if many_per_key else keys)
+        return self._add(table, new)
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove all saved rows that have one of `keys`, and add `rows`."""
-        if table.name not in self:
-            return self.append(table, rows)
-        written = self._write(table, rows, "replace")
-        self._save(table, "keys", keys.select(*table.keys))
-        return written
+        new = self._write(table, rows)
+        self._rewrite(table, self._folders_of(table, keys), keys)
+        return self._add(table, new)
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put rows in place of the whole table."""
-        self._check_writable(table)
-        self._tables.pop(table.name, None)
+        self.drop(table.name)
         return self.append(table, rows)
 
+    def drop(self, name: str) -> None:
+        """Stop serving a table, if there is one. Its files stay."""
+        self._check_writable()
+        self._tables.pop(name, None)
+
     def compact(self) -> None:
-        """Rewrite each table as one plain folder, which is read without a join."""
-        for name, entry in list(self._tables.items()):
-            if len(entry["parts"]) > 1:
-                self._fold(name, len(entry["parts"]))
+        """Rewrite each table as one folder, which other tools can then read by its path."""
+        with self.commit():
+            for entry in self._tables.values():
+                self._rewrite(Table(**entry["table"]), entry["folders"])
 
     def folders_in_use(self) -> list[str]:
-        """The data folders that readers need. A retention policy may expire the others."""
-        return [
-            self._part_path(name, content, part["commit"])
-            for name, entry in self._tables.items()
-            for part in entry["parts"]
-            for content in (("rows", "keys") if part["kind"] == "replace" else ("rows",))
-        ]
+        """The versions that readers need."""
+        used = ((name, v) for name, entry in self._tables.items() for own in entry["folders"].values() for v in own)
+        return [self._path(name, version) for name, version in dict.fromkeys(used)]
+
+    def expired_folders(self) -> list[str]:
+        """What earlier commits have superseded, for a retention policy to remove. The store removes none."""
+        expired = []
+        for path in files.matching(self.spark, f"{files.escape_pattern(self.folder)}/*/{VERSION}=*"):
+            name, (version,) = path.split("/")[-2], _values(path.split("/")[-1])
+            entry = self._tables.get(name, {"folders": {}})
+            if live := {partition for partition, versions in entry["folders"].items() if version in versions}:
+                expired += [f"{path}/{p}" for p in self._partitions_in(Table(**entry["table"]), path) if p not in live]
+            elif int(version.partition("_")[0]) < self.commits:
+                expired.append(path)
+        return expired
 
     @property
-    def _tables(self) -> dict[str, _Entry]:
-        return (self._draft or self._manifest)["tables"]
+    def _tables(self) -> dict[str, dict]:
+        return self._state["tables"]
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"])
-
-    def _manifest_path(self, commit: int) -> str:
+    def _marker(self, commit: int) -> str:
         return f"{self.folder}/_commits/{commit:012d}.json"
 
-    def _part_path(self, name: str, content: str, commit: int) -> str:
-        return f"{self.folder}/{name}/{content}/{_COMMIT}={commit}"
+    def _path(self, name: str, version: str) -> str:
+        return f"{self.folder}/{name}/{VERSION}={version}"
 
     def _count_commits(self) -> int:
         """Commits are numbered without gaps, so the last is found without listing them all."""
 
         def is_free(commit: int) -> bool:
-            return not files.exists(self.spark, self._manifest_path(commit))
+            return not files.exists(self.spark, self._marker(commit))
 
         beyond = 0
         while not is_free(beyond):
             beyond = 2 * beyond + 1
         return bisect_left(range(beyond), True, key=is_free)
 
-    @contextmanager
-    def _publishing(self) -> Iterator[dict]:
-        self._draft = deepcopy(self._manifest)
-        try:
-            with scratch_scope(self.spark):
-                yield self._draft
-            path = self._manifest_path(self._next_commit)
-            files.publish_text(self.spark, path, json.dumps(self._draft))
-            self._manifest = self._draft
-            self._next_commit += 1
-        finally:
-            self._draft = None
-
-    def _check_writable(self, table: Table) -> None:
-        if self._draft is None:
+    def _check_writable(self) -> None:
+        if self._unpublished is None:
             raise RuntimeError("tables can only be written inside TableStore.commit()")
-        if files.exists(self.spark, self._manifest_path(self._next_commit)):
+        if files.exists(self.spark, self._marker(self.commits)):
             raise RuntimeError(f"another writer has changed {self.folder}; open it again")
-        if table.name in self and self._tables[table.name]["parts"][-1]["commit"] == self._next_commit:
-            raise RuntimeError(f"{table.name} has already been written in this commit")
-
-    def _check_columns(self, table: Table, rows: DataFrame) -> None:
-        if table.name in self:
-            saved = {field.name: field.dataType.simpleString() for field in self._schema(table.name)}
-            if differing := saved.items() ^ dict(rows.dtypes).items():
-                raise ValueError(f"the new rows and the table {table.name} differ in {sorted(differing)}")
-
-    def _save(self, table: Table, content: str, df: DataFrame) -> None:
-        layout = [table.partition] if table.partition and content == "rows" else []
-        path = self._part_path(table.name, content, self._next_commit)
-        writer = (df.hint("rebalance", *layout) if layout else df).write.partitionBy(*layout)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
-    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
-        self._check_writable(table)
-        self._check_columns(table, rows)
-        self._save(table, "rows", rows)
-        earlier = self._tables.get(table.name, {}).get("parts", [])
-        self._tables[table.name] = {
-            "schema": rows.schema.jsonValue(),
-            "keys": list(table.keys),
-            "partition": table.partition,
-            "parts": [*earlier, {"commit": self._next_commit, "kind": kind, "folds": 0}],
-        }
-        return self._scan(table.name, "rows", [self._next_commit], rows.columns).drop(_COMMIT)
-
-    def _scan(
-        self,
-        name: str,
-        content: str,
-        commits: list[int],
-        columns: list[str],
-        partitions: Partitions | None = None,
-    ) -> DataFrame:
-        """Columns of the rows or keys that these commits wrote, and the number of the commit."""
-        entry = self._tables[name]
-        saved = self._schema(name)
-        schema = StructType([*(saved[c] for c in columns), StructField(_COMMIT, LongType())])
-        paths = [self._part_path(name, content, commit) for commit in commits]
-        if partitions is not None and content == "rows":
-            wanted = ",".join(value or _NULL_PARTITION for value in partitions)
-            patterns = (f"{path}/{entry['partition']}={{{wanted}}}" for path in paths)
-            paths = [found for pattern in patterns for found in files.matching(self.spark, pattern)]
+
+    def _scan(self, name: str, folders: Folders) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        paths = [f"{self._path(name, version)}/{partition}" for partition in folders for version in folders[partition]]
         if not paths:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}/{content}")
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _replaced_keys(
-        self, name: str, parts: list[_Part], partitions: Partitions | None = None
-    ) -> DataFrame | None:
-        """The keys whose earlier rows these parts replace, each with the last commit to do so."""
-        keys, found = self._tables[name]["keys"], []
-        for kind, content in (("upsert", "rows"), ("replace", "keys")):
-            if commits := [part["commit"] for part in parts if part["kind"] == kind]:
-                found.append(self._scan(name, content, commits, keys, partitions))
-        return stack(found).groupBy(*keys).agg(F.max(_COMMIT).alias(_COMMIT)) if found else None
-
-    def _current_rows(
-        self, name: str, parts: list[_Part], partitions: Partitions | None = None
-    ) -> DataFrame:
-        entry = self._tables[name]
-        columns = self._schema(name).names
-        rows = self._scan(name, "rows", [part["commit"] for part in parts], columns, partitions)
-        replaced = self._replaced_keys(name, parts[1:], partitions)
-        if replaced is not None:
-            is_older = F.expr(f"saved.{_COMMIT} < later.{_COMMIT}")
-            superseded = same_keys("saved", "later", entry["keys"]) & is_older
-            rows = rows.alias("saved").join(replaced.alias("later"), superseded, "left_anti")
-        return rows.select(*columns)
-
-    def _is_due_for_folding(self, name: str) -> bool:
-        newest = self._tables[name]["parts"][-self._fold_after :]
-        return len(newest) == self._fold_after and newest[0]["folds"] == newest[-1]["folds"]
-
-    def _fold(self, name: str, count: int) -> None:
-        """Rewrite a table's newest `count` parts as one that has the same effect."""
-        entry = self._tables[name]
-        table = Table(name, tuple(entry["keys"]), entry["partition"])
-        older, newest = entry["parts"][:-count], entry["parts"][-count:]
-        rows = self._current_rows(name, newest)
-        replaced = self._replaced_keys(name, newest) if older else None
-        with self._publishing():
-            if replaced is None:
-                self.append(table, rows)
-            else:
-                self.replace(table, replaced, rows)
-            folded = self._tables[name]["parts"][-1] | {"folds": newest[0]["folds"] + 1}
-            self._tables[name]["parts"] = [*older, folded]
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
+        return reader.parquet(*map(files.escape_pattern, paths)).select(*map(quoted, schema.names))
+
+    def _folders_of(self, table: Table, rows: DataFrame) -> Folders:
+        entry = self._tables[table.name]
+        if len(saved := entry["folders"]) == 0 or (entry["buckets"] == 1 and not table.partition):
+            return saved
+        levels = (_bucket(table, entry["buckets"]) if name == BUCKET else F.col(name) for name in table.layout)
+        wanted = set(map(tuple, rows.select(*(level.cast("string") for level in levels)).distinct().collect()))
+        return {partition: saved[partition] for partition in saved if _values(partition) in wanted}
+
+    def _partitions_in(self, table: Table, path: str) -> Iterable[str]:
+        found = files.matching(self.spark, "/".join([files.escape_pattern(path), *(f"{name}=*" for name in table.layout)]))
+        return ("/".join(folder.rsplit("/", len(table.layout))[1:]) for folder in found)
+
+    def _in_saved_columns(self, table: Table, rows: DataFrame) -> DataFrame:
+        saved = self._scan(table.name, {})
+        old, new = dict(saved.dtypes), dict(rows.dtypes)
+        compared = old.keys() & new if table.open_ended else old.keys() | new
+        if differing := sorted(name for name in compared if old.get(name) != new.get(name)):
+            raise ValueError(f"the new rows and the table {table.name} differ in {differing}")
+        return stack([saved, rows])
+
+    def _write(self, table: Table, rows: DataFrame) -> Folders:
+        """Save rows as a new version, which is not yet part of the table."""
+        self._check_writable()
+        entry = self._tables.get(table.name, {"table": asdict(table), "buckets": 1, "folders": {}})
+        if table.name in self and StructType.fromJson(entry["schema"]).simpleString() != rows.schema.simpleString():
+            rows = self._in_saved_columns(table, rows)
+        self._tables[table.name] = entry
+        entry["schema"], version = rows.schema.jsonValue(), f"{self.commits}_{uuid4().hex[:8]}"
+        self._unpublished.append(folder := files.OwnFolder(self.spark, self._path(table.name, version)))
+
+        if table.bucket_by:
+            rows = rows.withColumn(BUCKET, _bucket(table, entry["buckets"]))
+        if table.layout:
+            # Each partition gets few, full files, while a large one is still written by many tasks.
+            rows = rows.hint("rebalance", *table.layout).sortWithinPartitions(*table.layout, *table.bucket_by)
+        rows.write.parquet(folder.path, "append", table.layout)
+        return {p: {version: files.size_of(self.spark, f"{folder.path}/{p}")} for p in self._partitions_in(table, folder.path)}
+
+    def _swap(self, name: str, old: Folders, new: Folders) -> None:
+        saved = self._tables[name]["folders"]
+        kept = {p: {v: size for v, size in saved[p].items() if v not in old.get(p, ())} for p in saved}
+        merged = {partition: kept.get(partition, {}) | new.get(partition, {}) for partition in kept | new}
+        self._tables[name]["folders"] = {partition: versions for partition, versions in merged.items() if versions}
+
+    def _rewrite(self, table: Table, folders: Folders, removed_keys: DataFrame | None = None) -> None:
+        if folders:
+            rows = self._scan(table.name, folders)
+            remaining = rows if removed_keys is None else without_keys(rows, removed_keys, table.keys)
+            self._swap(table.name, folders, self._write(table, remaining))
+
+    def _add(self, table: Table, new: Folders) -> DataFrame:
+        self._swap(table.name, {}, new)
+        entry = self._tables[table.name]
+        if (buckets := self._fitting_buckets(table, entry["folders"])) >= 2 * entry["buckets"]:
+            entry["buckets"], untidy = buckets, entry["folders"]
+        else:
+            crowded = ((p, versions) for p, versions in entry["folders"].items() if len(versions) >= _MAX_FOLDERS)
+            untidy = {p: dict(sorted(own.items(), key=lambda item: item[1])[: len(own) // 2]) for p, own in crowded}
+        self._rewrite(table, untidy)
+        return self._scan(table.name, new)
+
+    def _fitting_buckets(self, table: Table, folders: Folders) -> int:
+        """Buckets and their size both grow with the square root of the data. Dates need far fewer."""
+        if not (table.bucket_by and folders):
+            return 1
+        divisions = 256 * len({_values(partition)[0] for partition in folders}) if table.partition else 1
+        size = sum(sum(versions.values()) for versions in folders.values())
+        return math.isqrt(size // (divisions * BUCKET_BYTES.of(self.spark)))

@@ -14,7 +14,7 @@ from plantspark.operators.timeline import Highest, Timeline
 from plantspark.plans.silver import flag_readings
 from plantspark.sources.feeds import ARRIVAL, MESSAGES, SENSOR, conform
 from plantspark.sources.scratch import materialize
-from plantspark.sources.store import Table, dates_of
+from plantspark.sources.store import Table
 from plantspark.streaming.job import StreamJob
 
 
@@ -30,11 +30,7 @@ class MessageIngest(StreamJob):
         return messages.withColumn("date", F.to_date("received_at"))
 
     def merge(self, batch: DataFrame) -> None:
-        same_dates = dates_of(batch)
-        seen = stack(
-            self.store.read(table.name, like=batch, partitions=same_dates).select(*MESSAGES.key)
-            for table in (self.table, self.quarantine)
-        )
+        seen = stack(self.store.near(table, batch).select(*MESSAGES.key) for table in (self.table, self.quarantine))
         readable, quarantined = read_messages_once(without_keys(batch, seen, MESSAGES.key))
         self.store.append(self.table, readable)
         self.store.append(self.quarantine, quarantined)
@@ -46,7 +42,7 @@ class MessageIngest(StreamJob):
 class SensorDedup(StreamJob):
     """Keeps the first reading to arrive for each time and line, flagged as valid or not."""
 
-    table = Table("first_readings", partition="date")
+    table = Table("first_readings", partition="date", bucket_by=("line_id",))
     feeds = (SENSOR,)
 
     def transform(self, readings: DataFrame) -> DataFrame:
@@ -56,7 +52,7 @@ class SensorDedup(StreamJob):
     def merge(self, batch: DataFrame) -> None:
         hour = period_index("timestamp", HOUR).alias("hour")
         touched = materialize(batch.select("line_id", "date", hour).distinct())
-        same_dates = self.store.read(self.table.name, like=batch, partitions=dates_of(touched))
+        same_dates = self.store.near(self.table, touched, like=batch)
         seen = with_keys(same_dates.select(*SENSOR.key, hour), touched, ["line_id", "hour"])
         # Saved keys have no arrival number, so they sort first and displace their repeats.
         firsts = keep_first(stack([batch, seen.select(*SENSOR.key)]), SENSOR.key, ARRIVAL)
@@ -74,7 +70,7 @@ class ForwardFill(StreamJob):
     """
 
     table = Table("filled_readings")
-    donors = Table("donors", ("line_id",))
+    donors = Table("donors", ("line_id",), bucket_by=("line_id",))
     feeds = (SENSOR,)
 
     def transform(self, readings: DataFrame) -> DataFrame:
@@ -86,7 +82,7 @@ class ForwardFill(StreamJob):
         readings = batch.where(placed)
         best = {f"saved_{m}": F.max(self._offer(m)) for m in self.config.measurements}
         newest = readings.groupBy("line_id").agg(*(offer.alias(name) for name, offer in best.items()))
-        saved = self.store.read(self.donors.name, like=newest)
+        saved = self.store.near(self.donors, newest)
 
         unplaced = batch.where(~placed).withColumn("filled_count", F.lit(0))
         self.store.append(self.table, stack([unplaced, self._filled(readings, saved)]))

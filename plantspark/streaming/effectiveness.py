@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantspark.config import THROUGHPUT
 from plantspark.incremental import gold
 from plantspark.incremental.readings import merge_readings
-from plantspark.incremental.states import STATE_DAYS, merge_states
+from plantspark.incremental.states import merge_states
 from plantspark.jobs.parallel import run_together
 from plantspark.operators.tables import stack
 from plantspark.sources.feeds import ARRIVAL, MACHINE_STATE, SENSOR
@@ -27,7 +27,7 @@ class Reliability(StreamJob):
 
     def merge(self, batch: DataFrame) -> None:
         revised = merge_states(self.store, batch, self.config)
-        gold.refresh_reliability(self.store, revised, self.store.read(STATE_DAYS.name))
+        gold.refresh_reliability(self.store, revised, self.store)
 
 
 class OeeDaily(StreamJob):
@@ -60,7 +60,7 @@ class OeeDaily(StreamJob):
                 "states": lambda: merge_states(store, materialize(states), config),
             },
         )
-        gold.refresh_oee(store, revised.values(), store.read(STATE_DAYS.name), config)
+        gold.refresh_oee(store, revised.values(), store, config)
 
     def _merge_performance(self, readings: DataFrame) -> DataFrame:
         revised = merge_readings(self.store, readings, self.config.only(THROUGHPUT))

@@ -18,7 +18,7 @@ from plantspark.plans.data_quality import required_columns, score_column
 from plantspark.plans.silver import clean_quality
 from plantspark.sources.feeds import QUALITY, SENSOR, conform
 from plantspark.sources.scratch import materialize
-from plantspark.sources.store import Table, dates_of
+from plantspark.sources.store import Table
 from plantspark.streaming.job import StreamJob
 
 
@@ -37,8 +37,7 @@ class Tally(StreamJob):
         rows = self.aggregate(batch)
         if self.table.name in self.store:
             new = materialize(rows)
-            saved = self.store.read(self.table.name, partitions=dates_of(new))
-            rows = self.combine(new, saved.join(new, list(self.table.keys), "left_semi"))
+            rows = self.combine(new, self.store.look_up(self.table, new))
         self.store.upsert(self.table, rows)
 
     def summed(self, new: DataFrame, saved: DataFrame, *columns: str) -> DataFrame:
@@ -65,7 +64,7 @@ class QualityKpis(Tally):
 class QualityMonitor(Tally):
     """Scores each line's raw readings per clock hour, and flags hours that are below a threshold."""
 
-    table = Table("sensor_quality_hourly", ("line_id", "hour_start", "date"), partition="date")
+    table = Table("sensor_quality_hourly", ("line_id", "hour_start", "date"), bucket_by=("date",))
     feeds = (SENSOR,)
 
     # The count behind each score.
@@ -108,7 +107,7 @@ class QualityMonitor(Tally):
 class VibrationWindows(Tally):
     """Keeps statistics of in-range vibration over one-hour windows that start every quarter hour."""
 
-    table = Table("vibration_windows", ("line_id", "window_start", "date"), partition="date")
+    table = Table("vibration_windows", ("line_id", "window_start", "date"), bucket_by=("date",))
     feeds = (SENSOR,)
 
     def transform(self, readings: DataFrame) -> DataFrame:

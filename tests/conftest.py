@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from plantspark import build_session
 from plantspark.queries.plant import Plant
-from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, MAX_LISTED_KEYS
+from plantspark.session import BUCKET_BYTES, MAX_BLOCK_ROWS, MAX_KEY_ROWS, MAX_LISTED_KEYS
 from plantspark.sources.layers import Layer
 from tests.odd_plant import write_odd_plant
 
@@ -40,7 +40,7 @@ def sessions(spark: SparkSession) -> dict[str, SparkSession]:
     settings = {
         "whole": {},
         "blocks": {MAX_KEY_ROWS.key: 40, "spark.sql.session.timeZone": "America/New_York"},
-        "ranges": {MAX_KEY_ROWS.key: 1, MAX_BLOCK_ROWS.key: 60, "spark.sql.ansi.enabled": False},
+        "ranges": {MAX_KEY_ROWS.key: 1, MAX_BLOCK_ROWS.key: 60, BUCKET_BYTES.key: 100, "spark.sql.ansi.enabled": False},
         "one large": {MAX_KEY_ROWS.key: 300, MAX_BLOCK_ROWS.key: 500},
         "too many to list": {MAX_KEY_ROWS.key: 300, MAX_BLOCK_ROWS.key: 500, MAX_LISTED_KEYS.key: 0},
     }

@@ -1,5 +1,6 @@
 """Reading and writing raw CSV. The corrupted records here are made up for the tests."""
 
+import gzip
 import math
 from datetime import date, datetime
 
@@ -59,6 +60,38 @@ def test_columns_are_matched_by_header_and_unknown_ones_pass_through(load):
     assert (row.level, row.site, row["count"], row.at) == (1.5, "north", 12, "2026-01-05 08:00:00")
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    contents = {
+        "a.csv": b"\n\nat,name,count,level\n,a,1,\n",
+        "b+c/b.csv": b'level,count,name,at,,Name\n,2,"b\nb",,x,y\n',
+        "c.csv.gz": gzip.compress(b"site,at,name,count,level\n" + b"north,,c,3,\n" * 5000),
+        "d.csv": b"at,name,count,level\n,at name count level,4,\n",
+        "e.csv.tmp": b"at,na",
+    }
+    (tmp_path / "b+c").mkdir()
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    loaded = read_csv(spark, str(tmp_path), GAUGE)
+    assert column(loaded, "count") == [1, 2, *[3] * 5000, 4]
+    assert rows(loaded.select("name", "column_5", "Name_6", "site", UNPARSED).distinct()) == [
+        ("a", None, None, None, None),
+        ("at name count level", None, None, None, None),
+        ("b\nb", "x", "y", None, None),
+        ("c", None, None, "north", None),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("header", "complaint"),
+    [("at,name,count", "lacks the columns level"), ("at,name,count,level", "lacks ingest_seq")],
+)
+def test_one_file_among_many_that_lacks_a_column_is_named(spark, tmp_path, header, complaint):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(header if name == "b" else ",".join(GAUGE.all_columns))
+    with pytest.raises(ValueError, match=rf"/b\.csv {complaint}"):
+        read_csv(spark, str(tmp_path), GAUGE)
+
+
 def test_a_missing_column_fails_the_load(load):
     with pytest.raises(ValueError, match="lacks the columns count, level"):
         load("at,name\n")

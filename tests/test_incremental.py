@@ -1,15 +1,21 @@
 """Merged tables equal a full rebuild, however their loads are cut, ordered, repeated or stopped."""
 
+import math
+import random
+import statistics
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG
-from plantspark.incremental import orders, readings, work_orders
+from plantspark.incremental import medians, orders, readings, scores, work_orders
+from plantspark.session import BUCKET_BYTES
 from plantspark.sources import feeds
 from plantspark.sources.loads import split_into_loads
+from plantspark.sources.store import TableStore
 from tests.comparison import assert_same_rows, defined_result
-from tests.tables import column, feed_table, reading
+from tests.tables import column, feed_table, reading, rows, table
 
 DAY = 1440
 
@@ -42,7 +48,7 @@ def test_a_late_reading_revises_only_the_days_that_it_affects(spark, layer):
 
     saved = readings.saved_readings(store, config)
     assert column(saved, "power_kw", "timestamp") == [25, 10, 20, 30, 30, 30, 40]
-    rewritten = Path(store.folder).glob("sensor/rows/commit_no=1/date=*")
+    rewritten = Path(store.folder).glob("sensor/_version=1_*/date=*")
     assert sorted(int(folder.name[-2:]) - 5 for folder in rewritten) == [0, 2, 3, 4]
 
 
@@ -53,7 +59,7 @@ def test_a_median_is_kept_exact_without_reading_other_days_or_lines(spark, layer
     readings.apply_load(store, feed_table(spark, feeds.SENSOR, own + others), "history", config)
 
     # While these files are overwritten with made-up bytes, reading any of them fails.
-    unread = [file for day in (6, 7, 14) for file in Path(store.folder).glob(f"sensor/**/*-{day:02}/*.parquet")]
+    unread = [file for day in (6, 7, 14) for file in Path(store.folder).glob(f"sensor/**/*-{day:02}/*/*.parquet")]
     contents = {file: file.read_bytes() for file in unread}
     for file in unread:
         file.write_bytes(b"unreadable")
@@ -67,6 +73,65 @@ def test_a_median_is_kept_exact_without_reading_other_days_or_lines(spark, layer
     assert column(saved, "power_kw", "timestamp") == [14, 10, 20, 14]
 
 
+@pytest.fixture
+def watched(spark, tmp_path, monkeypatch):
+    """A store with small buckets, and by table name the number of rows that its last lookup had to open."""
+    session, opened = spark.newSession(), {}
+    session.conf.set(BUCKET_BYTES.key, 500)
+    store = TableStore(session, str(tmp_path))
+
+    def counting(target, *arguments, near=store.near):
+        opened[target.name] = (found := near(target, *arguments)).count()
+        return found
+
+    monkeypatch.setattr(store, "near", counting)
+    return store, opened
+
+
+def merged_medians(store, changes):
+    lines = changes.select("line_id").distinct()
+    with store.commit():
+        cells = medians.count_values(store, changes, lines, ["kw"])
+        return dict(medians.current_medians(store, cells, lines.withColumn("column_name", F.lit("kw")), ["kw"]).collect())
+
+
+@pytest.mark.parametrize("layout", ["whole", "ranges"])
+def test_medians_from_two_histograms_stay_exact_as_values_come_and_go(sessions, tmp_path, layout):
+    store, pick = TableStore(sessions[layout], str(tmp_path)), random.Random(3)
+    draws = {
+        "one cell": lambda: 100 + pick.random() / 1000,
+        "both signs": lambda: pick.choice([0.0, pick.gauss(0, 1), pick.gauss(0, 1e9)]),
+        "repeats": lambda: float(pick.randrange(3)),
+        "infinite": lambda: pick.choice([math.inf, math.inf, math.inf, -math.inf, 1.0]),
+    }
+    held = [("two cells", 1.0), ("two cells", 1e6)]
+    new, gone = held.copy(), []
+    for size in (101, 1, 40):
+        held += (drawn := [(line, draw()) for line, draw in draws.items() for _ in range(size)])
+        changes = [(*row, 1) for row in new + drawn] + [(*row, -1) for row in gone]
+        found = merged_medians(store, table(store.spark, "line_id string, kw double, _sign bigint", changes))
+        assert found == {line: statistics.median(kw for own, kw in held if own == line) for line, *_ in changes}
+        new, gone = [], [held.pop(pick.randrange(2, len(held))) for _ in range(50)]
+
+
+def test_a_load_opens_only_the_bucket_with_the_cell_of_its_median(watched):
+    store, opened = watched
+    history = store.spark.range(1, 60_000).selectExpr("'A' AS line_id", "double(id) AS kw", "1 AS _sign")
+    assert merged_medians(store, history) == {"A": 30_000}
+    assert merged_medians(store, history.where("kw = 5")) == {"A": 29_999.5}
+    assert opened[medians.VALUE_COUNTS.name] < 60_000 / 10 and opened[medians.CELL_COUNTS.name] < 600
+
+
+def test_a_small_load_opens_only_its_buckets_of_the_key_index(watched):
+    store, opened = watched
+    for ids in ([None, *range(1, 20_000)], [None, 7, 7], [None, 20_000]):
+        load = feed_table(store.spark, feeds.ERP, ({"order_id": n and f"O{n}"} for n in ids))
+        with store.commit():
+            scores.refresh_scores(store, None, {feeds.ERP.domain: load}, DEFAULT_CONFIG)
+    assert rows(store.read(scores.TOTALS.name).selectExpr("row_count", "uniqueness * row_count / points")) == [(20_005, 20_001)]
+    assert opened[scores.key_index(feeds.ERP).name] < 20_000 / 5
+
+
 def test_work_order_updates_may_come_in_any_order_and_twice(plant, layer):
     store, updates = layer.store("maintenance"), plant.raw(feeds.MAINTENANCE_UPDATES)
     work_orders.save_work_orders(store, plant.raw(feeds.MAINTENANCE))

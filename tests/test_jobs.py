@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from plantspark.cli import main
 from plantspark.config import DEFAULT_CONFIG
 from plantspark.functions.clock import utc_now
+from plantspark.jobs import full_run
 from plantspark.jobs.assessment import assess_quality
 from plantspark.jobs.bundle import FAMILIES, KpiBundle
 from plantspark.jobs.export import export_feeds
@@ -115,7 +116,7 @@ def test_absent_feeds_are_skipped_and_a_rerun_replaces_an_interrupted_one(plant,
     assert "skipping the feed sensor" in caplog.text
     assert "skipping the gold table oee_daily" in caplog.text
 
-    (output / "silver" / "maintenance.parquet" / "_temporary").mkdir()
+    (output / "silver" / "maintenance" / "_version=1_killed" / "_temporary").mkdir(parents=True)
     assert_same_rows(run_everything(spark, raw, str(output)), first)
 
 
@@ -135,6 +136,44 @@ def test_malformed_time_text_lands_in_bronze_and_fails_in_silver(spark, tmp_path
     assert Lake(spark, str(tmp_path / "output")).bronze.read("erp").first().order_date == "next week"
 
 
+def test_a_failed_rerun_leaves_the_last_good_silver_and_gold_in_service(spark, tmp_path, monkeypatch, capsys):
+    lake = Lake(spark, str(tmp_path / "output"))
+
+    def deliver_and_run(actual, day):
+        # The order and the work order are made up for the test.
+        records = {ERP.name: f"O1,A,{day},Spool,B1,10,{actual},90,Day", MAINTENANCE.name: f"W1,A,Corrective,,,,{actual},,,,"}
+        for feed in (ERP, MAINTENANCE):
+            (tmp_path / f"{feed.name}.csv").write_text(f"{','.join(feed.columns)}\n{records[feed.name]}")
+        run_everything(spark, str(tmp_path), lake.folder)
+
+    def served():
+        bundle = KpiBundle(spark, lake.gold.folder, lake.silver.folder)
+        silver = [lake.silver.require("erp").first().actual_units, lake.silver.require("maintenance").first().duration_hr]
+        return {*silver, bundle.production.first().actual_units, bundle.maintenance.first().total_duration_hr}
+
+    deliver_and_run(9, "2026-02-28")
+    folders = sorted(tmp_path.glob("output/[sg]*/*/_version=*"))
+    with pytest.raises(PySparkException, match="malformed"):
+        deliver_and_run(7, "2026-02-30")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(full_run, "line_summary", None)
+        deliver_and_run(7, "2026-02-28")
+    assert served() == {9} and sorted(tmp_path.glob("output/[sg]*/*/_version=*")) == folders
+
+    deliver_and_run(7, "2026-02-28")
+    assert served() == {7}
+    main(["expired", lake.silver.folder])
+    assert sorted(Path(line).parent.name for line in capsys.readouterr().out.split()) == ["erp", "maintenance"]
+    main(["status", lake.folder])
+    assert "production_attainment" in capsys.readouterr().out
+
+
+def test_a_feed_with_only_unfinished_files_does_not_pass_for_absent(spark, tmp_path):
+    (tmp_path / "sensor_readings.csv" / "_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="sensor_readings.csv has no finished file"):
+        run_medallion(spark, str(tmp_path), str(tmp_path / "output"))
+
+
 def test_a_folder_without_feeds_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_medallion(spark, str(tmp_path), str(tmp_path / "output"))

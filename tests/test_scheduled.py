@@ -24,9 +24,9 @@ def run(spark, lake, tmp_path):
 
 @pytest.fixture
 def deliver(tmp_path):
-    def write(feed, name, *lines):
-        (tmp_path / f"{feed.name}.csv").mkdir(exist_ok=True)
-        (tmp_path / f"{feed.name}.csv" / name).write_text("\n".join([",".join(feed.columns), *lines]))
+    def write(feed, name, *lines, header=None):
+        (path := tmp_path / f"{feed.name}.csv" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join([",".join(header or feed.columns), *lines]))
 
     return write
 
@@ -81,9 +81,77 @@ def test_a_stop_before_any_commit_loses_and_doubles_nothing(lake, run, deliver,
 
 def test_a_file_with_a_malformed_time_can_be_corrected_in_place(lake, run, deliver, tmp_path, capsys):
     deliver(ERP, "1.csv", order("O1", 80, "2026-01"))
-    with pytest.raises(PySparkException, match="malformed"):
+    with pytest.raises(PySparkException, match="malformed .* in erp_production_orders.csv/1.csv"):
         run()
     deliver(ERP, "1.csv", order("O1", 80))
     main(["update", str(tmp_path), lake.folder])
     assert "erp_production_orders.csv/1.csv" in capsys.readouterr().out
     assert lake.silver.read("erp").count() == 1
+
+
+def test_each_finished_file_is_loaded_wherever_it_lies_and_the_others_are_reported(lake, run, deliver, caplog):
+    skipped = ["_temporary/0/part-1.csv", "2.csv.part", "site b/.3.csv.xyz"]
+    for name in ["1.csv", "site b/1.csv", *skipped]:
+        deliver(ERP, name, order(name, 80))
+    assert run() == [0]
+    assert rows(lake.silver.read("erp").select("order_id")) == [("1.csv",), ("site b/1.csv",)]
+    assert all(f"{name}, which is hidden or unfinished" in caplog.text for name in ["_temporary", *skipped[1:]])
+
+    deliver(ERP, "site b/1.csv", order("O1", 80), order("O2", 80))
+    assert run() == []
+    assert "site b/1.csv has changed since it was loaded" in caplog.text
+
+
+def test_a_backlog_is_loaded_in_bounded_runs_in_the_order_of_its_names(spark, lake, deliver, tmp_path):
+    for name in "cab":
+        deliver(MACHINE_STATE, f"{name}.csv", f"{name},A,Running,2026-01-06 01:00:00,2026-01-06 02:00:00,60")
+    assert ScheduledJob(spark, str(tmp_path), lake.folder, max_files=2).run() == [0, 1]
+    states = lake.silver.read("machine_state").orderBy("ingest_seq").select("event_id", "_run_no", "_overlap")
+    assert states.collect() == [("a", 0, False), ("b", 0, True), ("c", 1, True)]
+
+
+def test_reordered_and_added_columns_reach_silver_whatever_their_names(lake, run, deliver):
+    added = ["gate.way", "odd `name`", "Date", "touched", "run_no", "_run_no", "_row_hash", "_bucket"]
+    values = ",".join("stuvwxyz")
+    records = {
+        SENSOR.domain: "2026-01-06 01:0{}:00,A,Running,1,1,1,1,95,false",
+        MACHINE_STATE.domain: "E,A,Running,2026-01-06 01:0{}:00,,1",
+        ERP.domain: order("O{}", 80),
+    }
+    changed = (SENSOR, MACHINE_STATE, ERP)
+    for feed in changed:
+        deliver(feed, "1.csv", records[feed.domain].format(1))
+    run()
+    for feed in changed:
+        record = records[feed.domain]
+        deliver(feed, "2.csv", ",".join(record.format(2).split(",")[::-1]), header=list(feed.columns)[::-1])
+        deliver(feed, "3.csv", f"{values},{record.format(3)}", header=[*added, *feed.columns])
+    run()
+    for feed in changed:
+        deliver(feed, "4.csv", records[feed.domain].format(4))
+    run()
+
+    for feed in changed:
+        date = "Date" if feed is ERP else "source_Date"
+        names = [*added[:2], date, "touched", "run_no", "source__run_no", "source__row_hash", "source__bucket"]
+        saved = sorted(lake.silver.read(feed.domain).collect(), key=lambda row: row["_source_file"])
+        assert ["".join(row[name] or "-" for name in names) for row in saved] == ["-" * 8] * 2 + ["stuvwxyz", "-" * 8]
+        assert all(row.line_id == "A" and row["_is_valid"] for row in saved)
+        assert set(added[:5]) < set(lake.bronze.read(feed.domain).columns)
+    assert rows(lake.gold.read("oee_daily").select("oee")) == [(0.948,)]
+
+
+def test_a_file_that_lacks_a_column_is_named_and_nothing_is_loaded(lake, run, deliver):
+    deliver(ERP, "1.csv", order("O1", 80))
+    deliver(ERP, "2.csv", "O2,A", header=["order_id", "line_id"])
+    with pytest.raises(ValueError, match=r"/2\.csv lacks the columns order_date"):
+        run()
+    assert lake.bronze.read("erp") is None
+
+
+def test_a_feed_cannot_start_to_number_its_rows_midway(run, deliver):
+    deliver(MACHINE_STATE, "1.csv", "E1,A,Running,,,1")
+    run()
+    deliver(MACHINE_STATE, "2.csv", "0,E2,A,Running,,,1", header=MACHINE_STATE.all_columns)
+    with pytest.raises(ValueError, match=r"/2\.csv and the earlier files"):
+        run()

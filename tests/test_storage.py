@@ -1,13 +1,20 @@
 import gc
+import re
 import time
+from collections import Counter
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
+from plantspark.session import BUCKET_BYTES
+from plantspark.sources import store as store_module
 from plantspark.sources.scratch import materialize, scratch_scope, shared_root
-from plantspark.sources.store import Table, TableStore, dates_of
+from plantspark.sources.store import Table, TableStore
 from tests.tables import at, rows, table
 
 NOTES = Table("notes", ("key",))
@@ -19,27 +26,69 @@ def notes(spark):
     return lambda *records: table(spark, "key string, n bigint", records).coalesce(1)
 
 
-def test_any_sequence_of_merges_matches_a_list_while_folders_stay_few(spark, tmp_path, notes):
-    random, expected = Random(6), []
-    store = TableStore(spark, str(tmp_path), fold_after=3)
+@pytest.mark.parametrize("layout", [{}, {"partition": "key"}, {"bucket_by": ("key",)}], ids=str)
+def test_any_sequence_of_merges_matches_a_list_and_is_read_without_a_join(sessions, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr(store_module, "_MAX_FOLDERS", 4)
+    spark, random, expected = sessions["ranges"], Random(6), []
+    store, target = TableStore(spark, str(tmp_path)), replace(NOTES, **layout)
     for step in range(14):
         keys = random.sample(["a", "b", "c", "d", None], 2)
         new = [(key, step) for key in random.choices(keys, k=random.randrange(4))]
-        write = random.choice([store.append, store.upsert, store.upsert_groups, store.replace])
+        write = random.choice([store.append, store.upsert, partial(store.upsert, many_per_key=True), store.replace])
+        added = table(spark, "key string, n bigint", new)
         with store.commit():
             if write == store.replace:
-                write(NOTES, notes(*((key, 0) for key in keys)), notes(*new))
+                written = write(target, table(spark, "key string", zip(keys)), added)
             else:
                 keys = [] if write == store.append else [key for key, _ in new]
-                write(NOTES, notes(*new))
+                written = write(target, added)
         expected = [row for row in expected if row[0] not in keys] + new
-        assert rows(store.read("notes")) == sorted(expected, key=repr)
-    assert len([folder for folder in store.folders_in_use() if "/rows/" in folder]) == 4
+        assert (rows(store.read("notes")), rows(written)) == (sorted(expected, key=repr), sorted(new, key=repr))
+    assert "Join" not in store.read("notes")._jdf.queryExecution().toString()
+    assert max(Counter(file.split("/")[-2] for file in store.read("notes").inputFiles()).values()) < 4
 
     store.compact()
     reopened = TableStore(spark, str(tmp_path))
     (folder,) = reopened.folders_in_use()
-    assert rows(reopened.read("notes")) == rows(spark.read.parquet(folder)) == sorted(expected, key=repr)
+    assert rows(reopened.read("notes")) == rows(spark.read.parquet(folder).select("key", "n")) == sorted(expected, key=repr)
+
+
+def test_a_merge_rewrites_only_the_partitions_of_its_rows_and_the_old_ones_expire(spark, tmp_path):
+    days, store = Table("days", ("n", "date"), partition="date"), TableStore(spark, str(tmp_path))
+    history = table(spark, "n bigint, date date, note string", [(n, at(n % 3 * 1440).date(), "old") for n in range(9)])
+    with store.commit():
+        before = set(store.upsert(days, history).inputFiles())
+    with store.commit():
+        store.upsert(days, history.where("n = 4").replace("old", "new"))
+
+    assert rows(store.read("days").groupBy("note").count()) == [("new", 1), ("old", 8)]
+    assert {file.split("/")[-2] for file in before ^ set(store.read("days").inputFiles())} == {"date=2026-01-06"}
+    (expired,) = store.expired_folders()
+    assert re.search("/_version=0_.*/date=2026-01-06$", expired)
+
+
+def test_buckets_multiply_with_the_table_so_that_a_lookup_reads_a_shrinking_share(spark, tmp_path):
+    session, numbers, shares = spark.newSession(), Table("numbers", ("id",), bucket_by=("id",)), []
+    session.conf.set(BUCKET_BYTES.key, 1000)
+    store = TableStore(session, str(tmp_path))
+    for start, stop in ((0, 10), (10, 5_000), (5_000, 200_000)):
+        with store.commit():
+            store.append(numbers, session.range(start, stop))
+        shares.append(store.near(numbers, session.range(7, 8)).count() / stop)
+        assert rows(store.look_up(numbers, session.range(stop - 2, stop + 2))) == [(stop - 2,), (stop - 1,)]
+    assert shares[0] == 1 and shares[1] < 0.3 and shares[2] < 0.05
+    assert store.read("numbers").distinct().count() == store.read("numbers").count() == 200_000
+
+
+def test_an_open_ended_table_takes_new_columns_but_no_other_types(spark, tmp_path, notes):
+    store, log = TableStore(spark, str(tmp_path)), replace(LOG, open_ended=True)
+    with store.commit():
+        store.append(log, notes(("a", 1)))
+        store.append(log, notes(("b", 2)).selectExpr("'x' AS `by.whom`", "n", "key"))
+        store.append(log, notes(("c", 3)).selectExpr("key", "'y' AS `By.Whom`"))
+    assert rows(store.read("log")) == [("a", 1, None), ("b", 2, "x"), ("c", None, "y")]
+    with pytest.raises(ValueError, match=r"differ in \['n'\]"), store.commit():
+        store.append(log, notes(("d", 4)).selectExpr("key", "string(n)"))
 
 
 def test_a_stopped_commit_changes_no_table_and_can_be_repeated(spark, tmp_path, notes):
@@ -50,6 +99,7 @@ def test_a_stopped_commit_changes_no_table_and_can_be_repeated(spark, tmp_path,
         store.upsert(NOTES, notes(("a", 2), ("b", 2)))
         store.append(LOG, notes(("lost", 2)))
         raise InterruptedError
+    assert len(list(tmp_path.glob("*/_version=*"))) == 1 and "log" not in store
 
     store = TableStore(spark, str(tmp_path))
     assert rows(store.read("notes")) == [("a", 1)]
@@ -75,11 +125,10 @@ def test_writes_that_would_lose_rows_or_columns_are_refused(spark, tmp_path, not
         store.append(LOG, row)
     with store.commit():
         store.append(LOG, row)
-        with pytest.raises(RuntimeError, match="already been written"):
-            store.append(LOG, row)
+        store.append(LOG, row)
     with pytest.raises(ValueError, match="differ in"), store.commit():
         store.append(LOG, row.drop("n"))
-    assert rows(store.read("log")) == [("a", 1)]
+    assert rows(store.read("log")) == [("a", 1)] * 2
 
 
 def test_reading_some_dates_lists_no_file_of_the_others(spark, tmp_path):
@@ -88,7 +137,7 @@ def test_reading_some_dates_lists_no_file_of_the_others(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with store.commit():
         store.append(Table("days", partition="date"), days)
-    wanted = store.read("days", partitions=dates_of(days.where("n != 2")))
+    wanted = store.near(Table("days", partition="date"), days.where("n != 2"))
     assert rows(wanted) == [(1, monday), (3, None)]
     assert len(wanted.inputFiles()) == 2
     assert store.read("days", partitions=["1999-01-01"]).isEmpty()
@@ -104,12 +153,23 @@ def test_a_layer_replaces_tables_whole_and_keeps_the_columns_of_empty_ones(layer
 
 def test_a_layer_does_not_serve_an_unfinished_table(layer, notes):
     assert layer.read("notes") is None
-    layer.write("notes", notes(("a", 1)))
+    notes(("a", 1)).write.parquet(layer.path("notes"))
     (Path(layer.path("notes")) / "_temporary").mkdir()
     with pytest.raises(FileNotFoundError):
         layer.require("notes")
 
 
+def test_a_layer_serves_its_earlier_tables_until_all_new_ones_are_complete(layer, notes):
+    earlier = layer.write("notes", notes(("a", 1)))
+    with pytest.raises(PySparkException, match="on purpose"), layer.publishing() as both:
+        both.write("log", earlier)
+        both.write("notes", earlier.selectExpr("key", "string(raise_error('on purpose')) AS n"))
+    with layer.publishing() as both:
+        both.write("notes", earlier.replace(1, 2))
+        assert rows(layer.read("notes")) == [("a", 1)] and layer.read("log") is None
+    assert rows(layer.read("notes")) == [("a", 2)] and rows(earlier) == [("a", 1)]
+
+
 def test_a_table_is_either_rebuilt_or_merged_into_but_never_both(layer, notes):
     store = layer.store("notes")
     with store.commit():
