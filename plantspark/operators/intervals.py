@@ -17,7 +17,8 @@ def slice_by_clock(
 ) -> DataFrame:
     """Cut periods at midnight and between the named stretches of hours that make up a day.
 
-    Each piece has its `date`, the name of its `stretch` and its exact length in `seconds`.
+    Each piece has its `date`, the name of its `stretch`, its bounds `_from` and `_to`, and its exact
+    length in `seconds`.
     """
     hours = F.array(
         *(
@@ -40,10 +41,20 @@ def slice_by_clock(
         )
         .where("_to > _from")
         .withColumn("seconds", exact_seconds("_from", "_to"))
-        .drop("_from", "_to")
     )
 
 
+def peak_load(periods: DataFrame, keys: Sequence[str], start: str, end: str, weight: str) -> DataFrame:
+    """Per key, the `peak` total `weight` of the periods that cover one instant, and the earliest, `peak_at`.
+
+    No key or time is null. Starts and ends are netted per instant, so touching periods do not overlap.
+    """
+    steps = periods.selectExpr(*keys, f"stack(2, `{start}`, `{weight}`, `{end}`, -`{weight}`) AS (at, step)")
+    netted = steps.groupBy(*keys, "at").agg(F.sum("step").alias("step"))
+    loads = Timeline.by_time(netted, keys, ["at"]).scan({"load": Total("step")}).result()
+    return loads.groupBy(*keys).agg(F.max("load").alias("peak"), F.expr("min_by(at, struct(-load, at)) AS peak_at"))
+
+
 def coverage(periods: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Per key, how well its periods of positive length tile the time from first start to last end.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantspark.config import THROUGHPUT
 from plantspark.plans import gold, kpis
+from plantspark.plans.crews import crew_load
 from plantspark.queries.plant import Plant
 from plantspark.sources.feeds import MACHINE_STATE, conform
 
@@ -78,3 +79,8 @@ def production_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def attainment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned and actual units and plan attainment per line and day."""
     return kpis.attainment_daily(Plant(spark, data_dir).orders())
+
+
+def maintenance_crew_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technician hours and the most technicians at work at once, per day and shift, for allocating crews."""
+    return crew_load(Plant(spark, data_dir).work_orders())
