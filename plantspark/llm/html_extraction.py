@@ -2,131 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import partial
-from importlib import resources
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.llm import tree_model
-from plantspark.llm.dom import TEXT, Node, parse
+from plantspark.llm.arrays import offsets_of
+from plantspark.llm.dom import parse
 from plantspark.llm.frames import annotate, bounded_sample
-from plantspark.llm.page_features import ARTICLE, GENERAL_KINDS, SIDE, Page
-from plantspark.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Forest, TreeModel
+from plantspark.llm.page_features import Part, measures, outline, tokens
+from plantspark.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Evidence, Forest, TreeModel
 
-# The elements whose tag alone gives their role away.
-_TELLING_TAGS = frozenset("article aside footer form header main nav section".split())
-
-# Details are penalised more, so that a layout with unfamiliar ones is still judged soundly.
-_GENERAL_RIDGE, _DETAIL_RIDGE = 0.03, 3.0
+# How many pages make up one step of training, and on how many a token must occur to be learned.
+_BATCH_PAGES, _MIN_TOKEN_PAGES = 24, 5
 
 
 @dataclass(frozen=True)
 class Extractor:
-    """A tree model and the numbers of its features. Number 0, which has no weight, is any other."""
+    """A tree model and the numbers of the tokens that it knows."""
 
-    feature_numbers: dict[tuple, int]
+    token_numbers: dict[str, int]
     model: TreeModel
 
+    def blocks(self, htmls: Iterable[str | None]) -> list[list[tuple[str, float]]]:
+        """Per page, each block of text with its marginal probability of being content."""
+        pages = [outline(parse(html)) for html in htmls]
+        marginals = self.model.marginals(_evidence(pages, map(tokens, pages), self.token_numbers))
+        chances = iter(marginals[:, CONTENT].clip(max=1).tolist())
+        return [[(part.text, chance) for part, chance in zip(parts, chances) if part.text] for parts in pages]
+
 
-def _forest(trees: Iterable[list[Node]], number: Callable[[tuple], int]) -> Forest:
-    parents, depths, features = [], [], []
-    for nodes in trees:
-        page, base = Page(nodes), len(parents)
-        parents += [base + node.parent for node in nodes]
-        depths += [node.depth for node in nodes]
-        features += [number(feature) for index in range(len(nodes)) for feature in page.features(index)]
-    return Forest(np.array(parents), np.array(depths), np.reshape(features, (len(parents), -1)))
+def _evidence(pages: Sequence[list[Part]], described: Iterable[Iterable[set]], numbers: Mapping[str, int]) -> Evidence:
+    starts = offsets_of(np.array(list(map(len, pages))))
+    links = np.array([(start + part.parent, part.depth) for start, page in zip(starts.tolist(), pages) for part in page])
+    known = [sorted(numbers[token] for token in own if token in numbers) for page in described for own in page]
+    listed = np.array([number for own in known for number in own], int)
+    return Evidence(Forest(*links.T), *measures(pages), listed, offsets_of(np.array(list(map(len, known)))))
 
 
-def _true_states(nodes: list[Node], main_text: str) -> list[int]:
+def _true_states(parts: list[Part], main_text: str) -> list[int]:
     """The states that follow from aligning a page's blocks with the lines of its main text."""
-    blocks = [index for index, node in enumerate(nodes) if node.tag == TEXT]
-    aligned = SequenceMatcher(None, [nodes[index].text for index in blocks], main_text.split("\n"), autojunk=False)
-    held = [0] * len(nodes)
+    blocks = [index for index, part in enumerate(parts) if part.text]
+    aligned = SequenceMatcher(None, [parts[index].text for index in blocks], main_text.split("\n"), autojunk=False)
+    held = [0] * len(parts)
     for start, _, size in aligned.get_matching_blocks():
         for index in blocks[start : start + size]:
             held[index] = 1
-    for index in range(len(nodes) - 1, 0, -1):
-        held[nodes[index].parent] += held[index]
+    for index in range(len(parts) - 1, 0, -1):
+        held[parts[index].parent] += held[index]
     states = [CONTENT if count else BOILERPLATE for count in held]
-    for index, node in enumerate(nodes[1:], 1):
+    for index, part in enumerate(parts[1:], 1):
         if held[index] == held[0] > 0:
-            states[node.parent] = FRAME
+            states[part.parent] = FRAME
     return states
 
 
-def _unmarked(nodes: list[Node]) -> list[Node]:
-    return [replace(node, tag="div" if node.tag in _TELLING_TAGS else node.tag, names="") for node in nodes]
-
-
-def example_pages(spark: SparkSession) -> DataFrame:
-    """`html` and `main_text` of a few made-up pages in common layouts, labelled by hand."""
-    folder = resources.files(__package__) / "labelled_pages"
-    names = sorted(file.name.removesuffix(".html") for file in folder.iterdir() if file.name.endswith(".html"))
-    columns = {"html": "html", "main_text": "txt"}
-    texts = {
-        column: [(folder / f"{name}.{suffix}").read_text("utf-8").strip() for name in names]
-        for column, suffix in columns.items()
-    }
-    return spark.createDataFrame(pa.table(texts))
-
-
-def _marked_text(html: str | None) -> str:
-    """The title, and what the markup calls the article but for lists of links. Empty if it names none."""
-    page = Page(parse(html))
-    if ARTICLE not in page.zones:
-        return ""
-    return "\n".join(
-        node.text
-        for node, zone in zip(page.nodes, page.zones)
-        if zone == ARTICLE or (zone != SIDE and page.nodes[node.parent].tag == "h1")
-        if 2 * node.linked < len(node.text)
-    )
-
-
-def _sample(pages: DataFrame, max_pages: int, max_page_bytes: int) -> DataFrame:
-    return bounded_sample(pages.dropna().where(F.octet_length("html") <= max_page_bytes), max_pages, *pages.columns)
-
-
-def self_labelled_pages(pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 200_000) -> DataFrame:
-    """`html` and `main_text` of those of up to `max_pages` sampled pages whose markup names their article."""
-    sample = _sample(pages.select("html"), max_pages, max_page_bytes)
-    labelled = annotate(sample, lambda html: [list(map(_marked_text, html.to_pylist()))], "main_text string", ["html"])
-    return labelled.where(F.col("main_text") != "")
+def _train(examples: Sequence[tuple[str, str]], steps: int) -> Extractor:
+    pages = [outline(parse(html)) for html, _ in examples]
+    described = [list(tokens(page)) for page in pages]
+    seen = Counter(token for page in described for token in set().union(*page))
+    common = sorted(token for token, count in seen.items() if count >= min(_MIN_TOKEN_PAGES, len(pages) / 20))
+    numbers = {token: number for number, token in enumerate(common)}
+    states = [_true_states(page, main_text) for page, (_, main_text) in zip(pages, examples)]
+    cuts = (slice(start, start + _BATCH_PAGES) for start in range(0, len(pages), _BATCH_PAGES))
+    batches = [(_evidence(pages[cut], described[cut], numbers), np.concatenate(states[cut])) for cut in cuts]
+    return Extractor(numbers, tree_model.fit(batches, len(numbers), steps))
 
 
-def fit(labelled: DataFrame, max_pages: int = 500, max_page_bytes: int = 200_000, max_depth: int = 100) -> Extractor:
+def fit(labelled: DataFrame, max_pages: int = 4000, max_page_bytes: int = 100_000, steps: int = 1500) -> Extractor:
     """Train on at most `max_pages` rows of `html` and `main_text`, which has one line per block.
 
-    Each page is also shown without its class names and sectioning tags, so that the model learns
-    to do without them. Rows with a null, and pages that are larger or deeper than the limits, are
-    not learned from. Having no other page is an error.
+    A repeated row counts once. Rows with a null, and pages over `max_page_bytes`, are not learned
+    from. Having no other page is an error; `page_examples.example_pages` offers made-up ones.
     """
-    sample = _sample(labelled.select("html", "main_text"), max_pages, max_page_bytes).collect()
-    examples = [(parse(html), main_text) for html, main_text in sample]
-    examples = [example for example in examples if max(node.depth for node in example[0]) <= max_depth]
-    if not examples:
-        raise ValueError("there are no labelled pages; example_pages offers some")
-    trees = [nodes for nodes, _ in examples]
-    states = [state for example in examples for state in _true_states(*example)]
-    numbers: dict[tuple, int] = {}
-    forest = _forest([*trees, *map(_unmarked, trees)], lambda feature: numbers.setdefault(feature, len(numbers) + 1))
-    ridges = [_GENERAL_RIDGE if kind in GENERAL_KINDS else _DETAIL_RIDGE for kind, *_ in [(None,), *numbers]]
-    return Extractor(numbers, tree_model.fit(forest, np.array(states * 2), np.array(ridges)))
+    usable = labelled.select("html", "main_text").dropna().where(F.octet_length("html") <= max_page_bytes)
+    if not (examples := bounded_sample(usable.distinct(), max_pages, *usable.columns).collect()):
+        raise ValueError("there are no labelled pages")
+    return _train(examples, steps)
 
 
 def _main_texts(htmls: pa.Array, extractor: Extractor, threshold: float) -> Sequence:
-    trees = list(map(parse, htmls.to_pylist()))
-    marginals, _ = extractor.model.infer(_forest(trees, lambda feature: extractor.feature_numbers.get(feature, 0)))
-    # A block of text cannot be a frame, so only the other two states compete.
-    chances = iter((marginals[:, CONTENT] / (1 - marginals[:, FRAME]).clip(1e-12)).clip(max=1).tolist())
-    blocks = [[(node.text, chance) for node, chance in zip(nodes, chances) if node.text] for nodes in trees]
+    blocks = extractor.blocks(htmls.to_pylist())
     return (
         ["\n".join(text for text, chance in page if chance >= threshold) for page in blocks],
         [min((max(chance, 1 - chance) for _, chance in page), default=1.0) for page in blocks],

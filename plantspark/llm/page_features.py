@@ -1,136 +1,168 @@
-"""Describes each node of a page by its markup, its share of the text and its surroundings."""
+"""What each part of a page shows by itself: its text, links, markup and likeness to its siblings.
+
+Nothing here decides what is content. Tags, class names and the words of headings are passed on as
+they stand, and only training gives them a meaning.
+"""
 
 from __future__ import annotations
 
 import re
-from bisect import bisect
-from collections import Counter
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import lru_cache
 
-from plantspark.llm.dom import TEXT, Node
-
-# Words in tags, classes, ids and roles that sites commonly give to what surrounds an article.
-_SIDE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus feedback foot footer form gdpr legal login masthead menu meta modal nav navbar navigation "
-    "newsletter notice notification overlay pager pagination paywall popular popup promo promotion rail "
-    "recommended related replies reply respond responses search share sharing side sidebar signup skip social "
-    "sponsor sponsored subscribe subscription tags teaser toolbar topbar trending widget".split()
-)
-# Such words for the article itself, and for a header, which may belong to either.
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-_HEADER_WORDS = frozenset(("head", "header"))
-
-# What follows such a word in a name says what the element holds, not what it is, as in `has-sidebar`.
-_HOLDINGS = re.compile(r"(?<![a-z])(?:has|no|with|without)(?=[-_A-Z])\S*")
-# Names that give an article's topic or terms, as in `post tag-social`.
-_ARTICLE_TRAITS = re.compile(r"(?<!\S)(?:(?:category|tag|topic)-\S+|paywall(?!\S))")
-
-# Text in these elements counts as held by the element around them.
-_PARTS_OF_PROSE = frozenset("blockquote dd dl figure li ol p pre ul".split())
-
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+import numpy as np
+import pyarrow as pa
 
-# The zones that a node can lie in.
-SIDE = "side"  # in a part marked as a menu, sidebar or the like
-ARTICLE = "article"  # in the marked part that holds the most prose
-NEAR = "near"  # in another part marked as content
-OUTSIDE = "outside"  # in none of the page's marked parts
-CORE = "core"  # in the element with the most prose, on a page that marks no content
-UNMARKED = "unmarked"  # elsewhere on such a page
-ABOVE = "above"  # on the way from the root to the article or core
+from plantspark.llm.arrays import offsets_of, segment_sums
+from plantspark.llm.dom import Node
+from plantspark.llm.words import byte_class, utf8
 
-# The kinds of feature that carry over from site to site. The others describe details of a layout.
-GENERAL_KINDS = ("zone", "title", "links")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WORD, _NUMBER = re.compile(r"\w+"), re.compile(r"\d+")
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+_PUNCTUATION, _DIGITS, _FULL_STOPS = byte_class(b".,;:!?"), byte_class(b"0123456789"), (".", "!", "?", "。")
+
+# Only a heading this short can be a stock phrase.
+_STOCK_HEADING_CHARS = 24
+
+
+@dataclass(slots=True)
+class Part:
+    """An element with text, merged with the wrappers that hold nothing else. A leaf is one block of `text`.
+
+    `tags` and `names` are those of all merged elements. `previous` is its sibling, or -1.
+    """
+
+    parent: int
+    depth: int
+    previous: int
+    tags: set[str] = field(default_factory=set)
+    names: set[str] = field(default_factory=set)
+    text: str = ""
+    linked: int = 0
+    level: int = 0
+    size: int = 1
+
+
+def outline(nodes: list[Node]) -> list[Part]:
+    """The parts of a parsed page in page order. Each is followed by the `size` - 1 parts inside it."""
+    branches = [0] * len(nodes)
+    for index in range(len(nodes) - 1, 0, -1):
+        branches[nodes[index].parent] += bool(branches[index] or nodes[index].text)
+    parts, homes, last_children = [Part(-1, 0, -1)], {0: 0}, {}
+    for index, node in enumerate(nodes):
+        if index and (branches[index] or node.text):
+            home = homes[index] = homes[node.parent]
+            if branches[node.parent] > 1:
+                parts.append(Part(home, parts[home].depth + 1, last_children.get(home, -1)))
+                homes[index] = last_children[home] = len(parts) - 1
+            part = parts[homes[index]]
+            part.tags.add(node.tag)
+            part.names.update(node.names.split())
+            part.text, part.linked, part.level = node.text, node.linked, _HEADING_LEVELS.get(node.tag, part.level)
+    for part in parts[:0:-1]:
+        parts[part.parent].size += part.size
+    return parts
 
 
 @lru_cache(maxsize=4096)
-def _cues(tag: str, names: str) -> tuple[bool, bool, bool]:
-    def words_in(names: str) -> set[str]:
-        return {tag, *map(str.lower, _NAME_PART.findall(_HOLDINGS.sub("", names)))}
-
-    words = words_in(_ARTICLE_TRAITS.sub("", names))
-    if words.isdisjoint(_ARTICLE_WORDS):
-        words = words_in(names)
-    return tuple(not words.isdisjoint(group) for group in (_SIDE_WORDS, _ARTICLE_WORDS, _HEADER_WORDS))
-
-
-class Page:
-    """A parsed page, with totals over each node's subtree and the zone that it lies in."""
-
-    def __init__(self, nodes: list[Node]) -> None:
-        self.nodes = nodes
-        self.linked = [node.linked for node in nodes]
-        self.prose = [len(node.text) - node.linked for node in nodes]
-        self.titled = [node.tag == "h1" for node in nodes]
-        for index in range(len(nodes) - 1, 0, -1):
-            parent = nodes[index].parent
-            self.linked[parent] += self.linked[index]
-            self.prose[parent] += self.prose[index]
-            self.titled[parent] |= self.titled[index]
-        self.zones = self._zones()
-
-    def _marks(self) -> list[str]:
-        marks = [OUTSIDE]
-        for index, node in enumerate(self.nodes[1:], 1):
-            side, article, header = _cues(node.tag, node.names)
-            around = marks[node.parent]
-            # A wrapper of the title and most of the text may well be named after its sidebar.
-            wraps = self.titled[index] and (node.tag in ("article", "main") or 2 * self.prose[index] > self.prose[0])
-            heads_page = header and not article and around == OUTSIDE
-            is_side = around == SIDE or ((side or heads_page) and (node.tag == "header" or not wraps))
-            marks.append(SIDE if is_side else NEAR if article else around)
-        return marks
-
-    def _core(self, marks: list[str]) -> int | None:
-        """The element that holds the most prose directly, with a bonus for the title and for marks."""
-        held: Counter[int] = Counter()
-        holders: list[int] = []
-        for index, node in enumerate(self.nodes):
-            holders.append(holders[node.parent] if node.tag in _PARTS_OF_PROSE else index)
-            if node.tag == TEXT and marks[index] != SIDE and self.prose[index]:
-                alone = self.prose[node.parent] == self.prose[index] and not self._names_content(node.parent)
-                held[holders[max(self.nodes[node.parent].parent, 0) if alone else node.parent]] += self.prose[index]
-        return max(held, key=lambda at: (marks[at] == NEAR, held[at] * (1 + 3 * self.titled[at])), default=None)
-
-    def _names_content(self, index: int) -> bool:
-        return _cues(self.nodes[index].tag, self.nodes[index].names)[1]
-
-    def _zones(self) -> list[str]:
-        zones = self._marks()
-        if NEAR not in zones:
-            zones = [UNMARKED if zone == OUTSIDE else zone for zone in zones]
-        if (core := self._core(zones)) is None or zones[core] == OUTSIDE:
-            return zones
-        path = [core]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
-        # One section of an unmarked article stands for the element that holds them all with their title.
-        if not self.titled[core] and len(path) > 2 and any(n.tag == "h1" and n.parent == path[1] for n in self.nodes):
-            core = path[1]
-        marked = filter(self._names_content, path)
-        root = max(marked, key=lambda at: self.nodes[at].tag == "article" or self.titled[at], default=core)
-        for index in path[path.index(root) + 1 :]:
-            zones[index] = ABOVE
-        inner = zones[root] = ARTICLE if zones[root] == NEAR else CORE
-        for index, node in enumerate(self.nodes):
-            # An article that is interrupted goes on in a sibling of the same name.
-            continues = inner == ARTICLE and node.tag != "article" and node == self.nodes[root]
-            if index and zones[index] != SIDE and (continues or zones[node.parent] == inner):
-                zones[index] = inner
-        return zones
-
-    def features(self, index: int) -> tuple[tuple, ...]:
-        """The same number of discrete features for every node. Each begins with its kind."""
-        node, zone, prose = self.nodes[index], self.zones[index], self.prose[index]
-        is_text = node.tag == TEXT
-        tag = self.nodes[node.parent].tag if is_text else node.tag
-        return (
-            ("zone", zone, is_text),
-            ("title", zone == SIDE) if self.titled[index] or tag == "h1" else ("untitled",),
-            ("links", self.linked[index] > 2 * prose),
-            ("tag", zone, tag),
-            ("length", zone, bisect((1, 30, 100), prose)),
-            ("share", zone, bisect((0.1, 0.5), prose / max(self.prose[0], 1))),
-        )
+def _name_tokens(name: str) -> tuple[str, ...]:
+    words = [word.lower() for word in _NAME_PART.findall(name)]
+    return (*(f"name {word[:6]}" for word in words), *(f"ending {word[:6]}" for word in words[-1:]))
+
+
+def _heading_tokens(text: str) -> list[str]:
+    words = _WORD.findall(_NUMBER.sub("0", text.lower())) if len(text) <= _STOCK_HEADING_CHARS else ()
+    return [f"heading {word}" for word in words]
+
+
+def tokens(parts: list[Part]) -> Iterator[set[str]]:
+    """Per part: its tags and those beside it, the words of its names and heading, and a sign that opens it."""
+    headings: list[list[str]] = []
+    for index, part in enumerate(parts):
+        above = headings[part.previous] if part.previous >= 0 else []
+        headings.append(_heading_tokens(part.text) if part.level > 1 else [] if part.level else above)
+        own = {*headings[-1], *(f"tag {tag}" for tag in part.tags)}
+        own.update(*map(_name_tokens, part.names))
+        if part.size > 1 and parts[index + 1].level > 1:
+            own.update(_heading_tokens(parts[index + 1].text))
+        for role, other in (("parent", part.parent), ("previous", part.previous)):
+            own.update(f"{role} {tag}" for tag in parts[other].tags if other >= 0)
+        if part.text and not part.text[0].isalnum():
+            own.add(f"sign {part.text[0]}")
+        yield own
+
+
+def measures(pages: Sequence[list[Part]]) -> tuple[np.ndarray, np.ndarray]:
+    """For the parts of all pages in a row: numbers between about 0 and 1, and each one's share of its page's text."""
+    parts, sizes = [part for page in pages for part in page], np.array(list(map(len, pages)))
+    own, root = np.arange(len(parts)), np.repeat(offsets_of(sizes)[:-1], sizes)
+    kinds: dict[tuple, int] = {}
+    facts = [
+        (p.parent, p.previous, p.size, len(p.text), p.linked, p.level, len(p.names), p.text.endswith(_FULL_STOPS))
+        + ("article" in p.tags, "main" in p.tags, kinds.setdefault((*sorted(p.tags), *sorted(p.names)), len(kinds)))
+        for p in parts
+    ]
+    parent, previous, size, chars, linked, level, names, is_sentence, is_article, is_main, kind = np.array(facts).T
+    is_child, has_previous = parent >= 0, previous >= 0
+    parent, previous, following = root + parent.clip(0), np.where(has_previous, root + previous, own), own.copy()
+    following[previous[has_previous]] = own[has_previous]
+
+    def between(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        sums = offsets_of(values.astype(np.int64))
+        return sums[stops] - sums[starts]
+
+    def inside(values: np.ndarray) -> np.ndarray:
+        return between(values, own, own + size)
+
+    def around(values: np.ndarray, scope: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The sums before, inside and after each part, within its parent or its page."""
+        return between(values, scope, own), inside(values), between(values, own + size, scope + size[scope])
+
+    def of_children(values: np.ndarray | int) -> np.ndarray:
+        return np.bincount(parent, values * is_child, len(parts))
+
+    def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        return part / np.maximum(whole, 1)
+
+    def scaled(counts: np.ndarray, most: int) -> np.ndarray:
+        return np.log1p(np.minimum(counts, most)) / np.log1p(most)
+
+    data, offsets = utf8(pa.array([part.text for part in parts], pa.string()))
+    marks, digits = (segment_sums(np.frombuffer(data.translate(t), bool), offsets) for t in (_PUNCTUATION, _DIGITS))
+    unlinked, text, blocks, children = chars - linked, inside(chars), inside(chars > 0), of_children(1)
+    prose, link_share, held = inside(unlinked), ratio(inside(linked), text), of_children(unlinked)
+    _, groups, members = np.unique(parent * len(kinds) + kind, return_inverse=True, return_counts=True)
+    is_fullest = held == np.maximum.reduceat(held, offsets_of(sizes)[:-1]).repeat(sizes)
+    is_heading = (level > 0) & (link_share < 0.5)
+    leaves = np.flatnonzero(size == 1)
+    first, last = leaves[np.searchsorted(leaves, own)], own + size - 1
+
+    columns = [
+        scaled(prose, 5000),
+        link_share,
+        scaled(blocks, 100),
+        scaled(ratio(inside(unlinked.clip(max=10_000) ** 2), prose), 1000),
+        ratio(10 * inside(marks), text).clip(max=1),
+        ratio(inside(digits), text),
+        ratio(inside(is_sentence), blocks),
+        ratio(inside(2 * linked > chars), blocks),
+        ratio(inside(is_heading), blocks),
+        scaled(inside(is_heading), 4),
+        ratio(held, prose),
+        ratio(of_children((members[groups] > 1) & (size > 1) & ~is_heading[first]), children),
+        scaled(children, 50),
+        scaled(names, 4),
+        scaled(members[groups] - 1, 20),
+        ratio(np.bincount(groups, prose * is_child)[groups], prose[parent]),
+        scaled(prose[root], 5000),
+        is_child,
+        is_heading[first],
+        *(values[end] for values in (scaled(prose, 1000), link_share) for end in (first, last, previous, following, parent)),
+        *((other != own) * flag for other in (previous, following) for flag in (1, kind[other] == kind)),
+        *(ratio(part, prose[scope]) for scope in (parent, root) for part in around(unlinked, scope)),
+        *(found > 0 for scope in (parent, root) for found in around(is_heading & (level == 1), scope)),
+        *(found > 0 for flags in (is_heading, is_article, is_main, is_fullest) for found in around(flags, root)),
+    ]
+    return np.column_stack(columns).astype(np.float32), ratio(text, text[root])

@@ -24,7 +24,8 @@ from plantspark.llm import (
     toxicity,
     whitening,
 )
-from plantspark.sources.scratch import checkpoint, scratch_path
+from plantspark.llm.page_examples import example_pages
+from plantspark.sources.scratch import scratch_path
 
 # What `repeated_passages` returns, in DuckDB's SQL and with no regard for scale.
 REPEATED_PASSAGES_SQL = r"""
@@ -166,10 +167,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per page, its article. The model learns from the example pages and those that mark their own."""
-    pages = read_table(spark, data_dir, "pages")
-    labelled = html_extraction.example_pages(spark).union(html_extraction.self_labelled_pages(pages))
-    extracted = html_extraction.extract(pages, html_extraction.fit(checkpoint(labelled)))
+    """Per page, its article. No page of the table is labelled, so the model learns from made-up ones."""
+    extracted = html_extraction.extract(read_table(spark, data_dir, "pages"), html_extraction.fit(example_pages(spark)))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

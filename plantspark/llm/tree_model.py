@@ -1,16 +1,22 @@
 """A conditional random field over trees, with exact marginals by sum-product message passing.
 
-A node is boilerplate, a frame around the article, or part of the article. Parent-child potentials
-tie these together, so a short line among paragraphs is kept and a long one in a sidebar is not.
+A node is boilerplate, a frame around the article, or part of the article. Each edge has a potential
+for the states of parent and child, which a small network derives from the child's own evidence. So a
+short line among paragraphs is kept, a long one in a sidebar is not, and a wrapper with a misleading
+name is still a frame if an article lies inside it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 
-from plantspark.llm.arrays import runs
+from plantspark.llm.arrays import offsets_of, runs, segment_sums
 from plantspark.llm.optimize import minimize
 
 BOILERPLATE, FRAME, CONTENT = range(3)
@@ -20,65 +26,118 @@ _STATES = 3
 # only boilerplate within boilerplate, and no frame within the article.
 _POSSIBLE = np.array([[0, -np.inf, -np.inf], [0, 0, 0], [0, -np.inf, 0]])
 
-# A boilerplate child says nothing about its parent, so no number of adverts can outvote an article.
-_LEARNED = np.arange(_STATES) != BOILERPLATE
+_HIDDEN_UNITS = 48
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The nodes of many trees: each one's parent, depth, and row of feature numbers."""
+    """The nodes of many trees. Each has a parent, which is arbitrary at depth 0."""
 
     parents: np.ndarray
     depths: np.ndarray
-    features: np.ndarray
+
+    @cached_property
+    def levels(self) -> list[np.ndarray]:
+        order = np.argsort(self.depths, kind="stable")
+        return np.split(order, runs(self.depths[order])[0][1:])
+
+
+class Evidence(NamedTuple):
+    """Per node: a row of `measures`, its `share` of its tree, and the numbers of its `tokens` between `offsets`."""
+
+    forest: Forest
+    measures: np.ndarray
+    shares: np.ndarray
+    tokens: np.ndarray
+    offsets: np.ndarray
+
+
+def _normalised(logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Along the last axis: the probabilities that have these logarithms up to a constant, and that constant."""
+    top = np.maximum(np.maximum(logs[..., 0], logs[..., 1]), logs[..., 2])
+    weights = np.exp(logs - top[..., None])
+    totals = weights[..., 0] + weights[..., 1] + weights[..., 2]
+    return weights / totals[..., None], top + np.log(totals)
 
 
 def sum_product(forest: Forest, unary: np.ndarray, pairwise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's marginals, and the expected number of edges per pair of states.
+    """Each node's marginals, and those of its parent's state (a row) together with its own.
 
-    Both potentials are logarithms. All the nodes of one depth pass their messages at once.
+    Both potentials are logarithms, given per node. All the nodes of one depth pass their messages at once.
     """
-    order = np.argsort(forest.depths, kind="stable")
-    roots, *levels = np.split(order, runs(forest.depths[order])[0][1:])
-    below, upward = unary.copy(), np.zeros_like(unary)
+    roots, *levels = forest.levels
+    below, joint = unary.copy(), np.zeros_like(pairwise)
     for nodes in reversed(levels):
-        upward[nodes] = np.logaddexp.reduce(pairwise + below[nodes, None, :], axis=2)
-        np.add.at(below, forest.parents[nodes], upward[nodes])
+        joint[nodes], upward = _normalised(pairwise[nodes] + below[nodes, None, :])
+        np.add.at(below, forest.parents[nodes], upward)
 
-    marginals, edges = np.zeros_like(unary), np.zeros_like(pairwise)
-    marginals[roots] = np.exp(below[roots] - np.logaddexp.reduce(below[roots], axis=1, keepdims=True))
+    marginals = np.zeros_like(unary)
+    marginals[roots], _ = _normalised(below[roots])
     for nodes in levels:
-        given_parent = np.exp(pairwise + below[nodes, None, :] - upward[nodes, :, None])
-        joint = marginals[forest.parents[nodes], :, None] * given_parent
-        marginals[nodes] = joint.sum(axis=1)
-        edges += joint.sum(axis=0)
-    return marginals, edges
-
+        joint[nodes] *= marginals[forest.parents[nodes], :, None]
+        marginals[nodes] = joint[nodes].sum(axis=1)
+    return marginals, joint
 
-@dataclass(frozen=True)
-class TreeModel:
-    """Log-potentials: `weights` per feature and state, and `pairwise` per parent and child state."""
 
-    weights: np.ndarray
-    pairwise: np.ndarray
-
-    def infer(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
-        return sum_product(forest, self.weights[forest.features].sum(axis=1), self.pairwise)
+class TreeModel(NamedTuple):
+    """A network with one hidden layer, from a node's measures and tokens to the potentials of its edge.
 
+    For each state of the parent, the outputs score the child's states and say how well the child
+    suits that parent. The latter is weighed by the child's share, so that no number of small nodes
+    can outvote a large one. A root counts as the child of a frame.
+    """
 
-def fit(forest: Forest, states: np.ndarray, ridges: np.ndarray, steps: int = 200) -> TreeModel:
-    """Maximise the likelihood of the nodes' true `states`, less each feature's ridge penalty."""
-    feature_count, ridge = len(ridges), np.append(np.ones(_STATES), ridges)[:, None]
-    truth, children = np.eye(_STATES)[states], np.flatnonzero(forest.depths)
-    true_edges = truth[forest.parents[children]].T @ truth[children]
+    of_measures: np.ndarray
+    of_tokens: np.ndarray
+    bias: np.ndarray
+    outputs: np.ndarray
+
+    def marginals(self, evidence: Evidence) -> np.ndarray:
+        return self._infer(evidence)[0]
+
+    def gradient(self, evidence: Evidence, states: np.ndarray) -> TreeModel:
+        """That of the negative log-likelihood of the true `states`."""
+        _, excess, choices, hidden = self._infer(evidence)
+        forest = evidence.forest
+        excess[np.arange(len(states)), np.where(forest.depths, states[forest.parents], FRAME), states] -= 1
+        by_parent = excess.sum(axis=2, keepdims=True)
+        slopes = np.dstack([excess - choices * by_parent, by_parent * evidence.shares[:, None, None]])
+        slopes = slopes.reshape(len(states), -1).astype(hidden.dtype)
+        inner = slopes @ self.outputs.T * (hidden > 0)
+        uses = np.zeros((len(self.of_tokens), len(states)), hidden.dtype)
+        uses[evidence.tokens, np.repeat(np.arange(len(states)), np.diff(evidence.offsets))] = 1
+        return TreeModel(evidence.measures.T @ inner, uses @ inner, inner.sum(axis=0), hidden.T @ slopes)
+
+    def _infer(self, evidence: Evidence) -> tuple[np.ndarray, ...]:
+        of_tokens = segment_sums(self.of_tokens[evidence.tokens], evidence.offsets, self.of_tokens.dtype)
+        hidden = np.maximum(evidence.measures @ self.of_measures + of_tokens + self.bias, 0)
+        outputs = (hidden @ self.outputs).reshape(-1, _STATES, _STATES + 1)
+        scores, suits = outputs[..., :-1] + _POSSIBLE, outputs[..., -1] * evidence.shares[:, None]
+        forest, roots = evidence.forest, evidence.forest.levels[0]
+        is_leaf = np.bincount(forest.parents[forest.depths > 0], minlength=len(scores)) == 0
+        scores[is_leaf, :, FRAME] = -np.inf
+        choices, totals = _normalised(scores)
+        pairwise = scores + (suits - totals)[..., None]
+        unary = np.zeros((len(scores), _STATES))
+        unary[roots] = pairwise[roots, FRAME]
+        marginals, joint = sum_product(forest, unary, pairwise)
+        joint[roots, FRAME] = marginals[roots]
+        return marginals, joint, choices, hidden
+
+
+def fit(batches: Sequence[tuple[Evidence, np.ndarray]], token_count: int, steps: int, ridge: float = 0.05) -> TreeModel:
+    """Maximise the likelihood of the nodes' true states, with one batch per step, less a ridge penalty."""
+    rows = (batches[0][0].measures.shape[1], token_count, 1, _STATES * (_STATES + 1))
+    spreads = np.repeat([0.3, 0.0, 0.0, 0.2], rows)[:, None]
+    turns = cycle(batches)
 
     def model(point: np.ndarray) -> TreeModel:
-        return TreeModel(point[_STATES:], point[:_STATES] + _POSSIBLE)
+        *inputs, outputs = np.split(point.astype(np.float32), offsets_of(rows)[1:-1])
+        return TreeModel(*inputs, outputs.T)
 
     def gradient(point: np.ndarray) -> np.ndarray:
-        marginals, edges = model(point).infer(forest)
-        excess = np.repeat(marginals - truth, forest.features.shape[1], axis=0)
-        by_weight = [np.bincount(forest.features.ravel(), column, feature_count) for column in excess.T]
-        return np.vstack([(edges - true_edges) * _LEARNED, np.column_stack(by_weight)]) + ridge * point
+        *inputs, outputs = model(point).gradient(*next(turns))
+        return np.vstack([*inputs, outputs.T]) + ridge * point
 
-    return model(minimize(gradient, np.zeros((_STATES + feature_count, _STATES)), steps, rate=0.1))
+    start = spreads * np.random.default_rng(0).normal(size=(sum(rows), _HIDDEN_UNITS))
+    return model(minimize(gradient, start, steps, rate=0.02))

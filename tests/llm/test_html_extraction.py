@@ -5,16 +5,20 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantspark.llm import html_extraction, queries
 from plantspark.llm.dom import parse
-from plantspark.llm.tree_model import Forest, sum_product
+from plantspark.llm.page_examples import example_pages
+from plantspark.llm.tree_model import BOILERPLATE, Evidence, Forest, TreeModel, sum_product
+from tests.llm import unseen_pages
 from tests.llm.corpus import by_id, prose
 from tests.tables import table
 
 BLOCKS = ["Ka lo mi", prose(1, 60), "Ne.", prose(2, 45), prose(3, 25)]
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+LAST_TWO = "".join(f"<p>{block}</p>" for block in BLOCKS[3:])
 LINKS = "<ul>" + "<li><a href='/'>Sa ti vo</a></li>" * 6 + "</ul>"
 OTHER = f"<p>{prose(4, 24)}</p>"
 THREAD = "".join(f"<div><b>Ru</b><p>{prose(n, 70)}</p></div>" for n in range(40))
@@ -45,26 +49,78 @@ LAYOUTS = [
     f"<article>{TITLE}<div class='article-body paywall'>{BODY}</div><div class='paywall'>{OTHER}</div></article>",
     f"<article>{TITLE}{BODY.replace('<p>Ne.</p>', '<h2 id=binary-search>Ne.</h2>')}</article>",
     f"<article>{TITLE}{BODY}</article>".replace("<p>Ne.</p>", "<h2><a href='#ne'>Ne.</a></h2>"),
+    *(
+        f"<nav>{LINKS}</nav><article>{TITLE}<p>{BLOCKS[1]}</p><section id='{name}'><h2>Ne.</h2>{LAST_TWO}</section></article>"
+        for name in "related-work discussion side-effects market-share social-life binary-search legal-history".split()
+    ),
+    f"<article>{TITLE}<p>{BLOCKS[1]}</p><p>Ne.</p><section id='related-work'>{LAST_TWO}</section></article>",
+    f"<nav>{LINKS}</nav><div class='page sidebar-left'><article><h2>{BLOCKS[0]}</h2>{BODY}</article></div>",
+    f"<div class='page sidebar-left'><article><h2>{BLOCKS[0]}</h2>{BODY}</article><div>{LINKS}</div></div>",
+    f"<form id='aspnetForm'><div id='content'><h2>{BLOCKS[0]}</h2>{BODY}</div></form>",
+    f"<nav>{LINKS}</nav><form id='aspnetForm'><div id='content'><h2>{BLOCKS[0]}</h2>{BODY}</div></form><footer>{OTHER}</footer>",
+    f"<h1>Site</h1><article class='post comments-open'><h2>{BLOCKS[0]}</h2>{BODY}</article>",
+    f"<article>{TITLE}{BODY}<h2>3 Comments</h2>{OTHER * 3}</article>",
+    f"<article>{TITLE}{BODY}<section><h2>3 Comments</h2><div><b>Ru</b>{OTHER}</div></section></article>",
+    f"<article>{TITLE}{BODY}<div class='kommentare'>{OTHER}</div></article>",
 ]
 
 
 @pytest.fixture(scope="module")
-def extract(spark):
-    extractor = html_extraction.fit(html_extraction.example_pages(spark))
-    return lambda pages: by_id(
-        html_extraction.extract(table(spark, "doc_id bigint, html string", enumerate(pages)), extractor), "text"
+def extractor(spark):
+    return html_extraction.fit(example_pages(spark))
+
+
+@pytest.fixture(scope="module")
+def extract(spark, extractor):
+    return lambda pages, **settings: by_id(
+        html_extraction.extract(table(spark, "doc_id bigint, html string", enumerate(pages)), extractor, **settings), "text"
     )
 
 
 def test_messages_give_the_marginals_of_full_enumeration():
     parents, depths = np.array([-1, 0, 1, 1, 0, -1, 5]), np.array([0, 1, 2, 2, 1, 0, 1])
-    random = np.random.default_rng(3)
-    unary, pairwise = random.normal(size=(7, 3)), random.normal(size=(3, 3))
+    random, children = np.random.default_rng(3), np.flatnonzero(depths)
+    unary, pairwise = random.normal(size=(7, 3)), random.normal(size=(7, 3, 3))
     states = np.array(list(product(range(3), repeat=7)))
-    edges = pairwise[states[:, parents[depths > 0]], states[:, depths > 0]]
+    edges = pairwise[children, states[:, parents[children]], states[:, children]]
     weights = np.exp(unary[np.arange(7), states].sum(axis=1) + edges.sum(axis=1))
-    marginals, _ = sum_product(Forest(parents, depths, np.empty((7, 0))), unary, pairwise)
+    marginals, joint = sum_product(Forest(parents, depths), unary, pairwise)
     assert marginals == pytest.approx(np.tensordot(weights / weights.sum(), np.eye(3)[states], 1))
+    assert joint[3].ravel() == pytest.approx(np.bincount(3 * states[:, 1] + states[:, 3], weights / weights.sum()))
+
+
+def test_the_gradient_is_that_of_the_likelihood():
+    random, forest = np.random.default_rng(4), Forest(np.array([-1, 0, 1]), np.arange(3))
+    evidence = Evidence(forest, random.normal(size=(3, 2)), random.random(3), np.array([0, 1, 1]), np.array([0, 2, 2, 3]))
+    model = TreeModel(*(random.normal(size=shape) / 2 for shape in ((2, 5), (2, 5), (5,), (5, 12))))
+    direction = [random.normal(size=weights.shape) for weights in model]
+
+    def loss(step):
+        # A root that is boilerplate settles the whole tree, so its marginal is the likelihood.
+        moved = TreeModel(*(weights + step * change for weights, change in zip(model, direction)))
+        return -np.log(moved.marginals(evidence)[0, BOILERPLATE])
+
+    slope = sum(map(np.vdot, model.gradient(evidence, np.full(3, BOILERPLATE)), direction))
+    assert slope == pytest.approx((loss(1e-6) - loss(-1e-6)) / 2e-6)
+
+
+def test_the_labels_alone_decide_what_markup_means_and_repeated_rows_count_once(spark):
+    def page(n):
+        parts = [f"<article>{prose(-n, 20)}</article>", f"<aside class='ad'>{prose(n, 20)}</aside>"]
+        return "".join(parts[:: 1 if n % 2 else -1]), prose(n, 20)
+
+    rows = [*map(page, range(1, 30)), (None, "x"), ("x", None)]
+    once, twice = (html_extraction.fit(table(spark, "html string, main_text string", rows * n), steps=60) for n in (1, 2))
+    assert [text for text, chance in once.blocks([page(99)[0]])[0] if chance > 0.5] == [page(99)[1]]
+    assert all(map(np.array_equal, once.model, twice.model))
+    with pytest.raises(ValueError, match="no labelled pages"):
+        html_extraction.fit(table(spark, "html string, main_text string", rows[-2:]))
+
+
+def test_a_block_exactly_at_the_threshold_is_kept(extractor):
+    ((_, chance),), htmls = extractor.blocks([OTHER])[0], pa.array([OTHER])
+    kept = [html_extraction._main_texts(htmls, extractor, bar)[0] for bar in (chance, np.nextafter(chance, 2))]
+    assert kept == [[prose(4, 24)], [""]]
 
 
 @pytest.mark.parametrize(
@@ -81,11 +137,18 @@ def test_broken_markup_gives_visible_blocks(markup, blocks):
     assert [node.text for node in parse(markup) if node.text] == blocks
 
 
-def test_layouts_that_the_model_has_not_seen(extract):
+def test_articles_are_found_whole_and_alone_in_tricky_layouts(extract):
     found = extract(LAYOUTS)
     assert [number for number, text in enumerate(found) if text != "\n".join(BLOCKS)] == []
 
 
+def test_most_blocks_of_unseen_layouts_are_judged_rightly(extract):
+    pages, truths = zip(*map(unseen_pages.labelled, unseen_pages.LAYOUTS.values()))
+    found = [text.splitlines() for text in extract(pages)]
+    right = sum(len(set(blocks) & set(truth)) for blocks, truth in zip(found, truths))
+    assert right / sum(map(len, found)) > 0.85 and right / sum(map(len, truths)) > 0.95
+
+
 def test_empty_deep_and_very_long_pages(extract):
     pages = [None, "", f"<nav>{LINKS}</nav>", f"{'<div>' * 3000}<article>{BODY}", f"<article>{BODY * 3000}</article>"]
     assert extract(pages) == ["", "", "", "\n".join(BLOCKS[1:]), "\n".join(BLOCKS[1:] * 3000)]

@@ -19,6 +19,7 @@ from plantspark.llm import (
     substring_dedup,
     toxicity,
 )
+from plantspark.llm.page_examples import example_pages
 from plantspark.llm.queries import default_tokenizer
 from tests.llm.corpus import ODD_TEXTS, prose
 from tests.side_by_side import run_selected_cases
@@ -43,9 +44,8 @@ def labels_of(docs):
 
 
 def extract(docs):
-    pages = docs.withColumn("html", F.col("text"))
-    labelled = html_extraction.example_pages(docs.sparkSession).union(html_extraction.self_labelled_pages(pages))
-    return html_extraction.extract(pages, html_extraction.fit(labelled))
+    labelled = example_pages(docs.sparkSession, 20).union(docs.select("text", "text"))
+    return html_extraction.extract(docs.withColumn("html", F.col("text")), html_extraction.fit(labelled, steps=20))
 
 
 ROW_BY_ROW = {
