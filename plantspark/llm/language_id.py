@@ -87,7 +87,8 @@ def fit(
 
     About `samples_per_language` whole texts per language are chosen by hash. A dictionary lists the
     `dictionary_words` that most of them use, the commonest last, where they cost least to refer to.
-    More than `max_languages` is an error, which bounds both the sample and the model.
+    A repeated row counts each time, and words that are used equally often go by their spelling. More
+    than `max_languages` is an error, which bounds both the sample and the model.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rank = F.xxhash64("doc_id", "text")

@@ -14,7 +14,7 @@ from plantspark.llm import additive_model
 from plantspark.llm import text_statistics as statistics
 from plantspark.llm.additive_model import AdditiveModel, Boosting
 from plantspark.llm.arrays import offsets_of, segment_sums
-from plantspark.llm.frames import annotate, labelled_texts
+from plantspark.llm.frames import annotate, distinct_labelled_texts
 from plantspark.llm.words import NON_ASCII, Words, byte_class
 
 _LETTERS = byte_class(string.ascii_letters.encode() + NON_ASCII)
@@ -66,17 +66,17 @@ def fit(
     max_examples: int = 50_000,
     boosting: Boosting = Boosting(),
 ) -> AdditiveModel:
-    """Learn from at most `max_examples` documents that have a `label` in `labels`, chosen by hash.
+    """Learn from at most `max_examples` different texts that have a `label` in `labels`, chosen by hash.
 
-    Spark measures their whole texts, and only those numbers are collected. Without any example,
-    every text scores 0.5.
+    Spark measures their whole texts, and only those numbers are collected. Copies and repeated rows
+    count once, and are good if any of their labels says so. Without any example, every text scores 0.5.
     """
     examples = annotate(
-        labelled_texts(docs, labels, label, max_examples),
+        distinct_labelled_texts(docs, labels, label, max_examples),
         lambda texts: list(_features(texts).values()),
         ", ".join(f"{name} double" for name in FEATURES),
     )
-    table = examples.drop("text").toArrow().sort_by("doc_id")
+    table = examples.drop("text").toArrow().sort_by("version")
     values = np.column_stack([table[name].to_numpy() for name in FEATURES])
     return additive_model.fit(values, table["label"].to_numpy(), boosting)
 

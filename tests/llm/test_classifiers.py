@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from plantspark.llm import additive_model, language_id, quality_classifier, queries, toxicity
-from plantspark.llm.frames import labelled_texts
+from plantspark.llm.frames import distinct_labelled_texts
 from tests.llm.corpus import by_id, documents, numbered, prose
 from tests.tables import rows, table
 
@@ -21,8 +21,8 @@ def held_out_with_truth(spark, folder, query, truth):
 def test_examples_are_bounded_and_settle_odd_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = table(spark, "doc_id bigint, toxic bigint", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])
-    assert rows(labelled_texts(docs, labels, "toxic", 10)) == [(1, True, "a"), (2, False, None)]
-    assert labelled_texts(docs, labels, "toxic", 1).count() == 1
+    assert rows(distinct_labelled_texts(docs, labels, "toxic", 10).drop("version")) == [(False, None), (True, "a"), (True, "b")]
+    assert distinct_labelled_texts(docs, labels, "toxic", 1).count() == 1
 
 
 def test_languages_are_told_apart_and_close_calls_rejected(spark):
