@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from plantspark.llm import zip_directory
 from plantspark.llm.frames import map_partitions
-from plantspark.llm.storage import locate
 from plantspark.llm.zip_directory import STORED, Member
 from plantspark.session import parallelism
 from plantspark.sources import files
+from plantspark.sources.python_tasks import locate
 from plantspark.sources.scratch import materialize
 
 _MEMBERS = "package string, name string, method int, crc long, stored_size long, header_offset long, data_offset long"

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from plantspark.functions.clock import time_literal, utc_now
 from plantspark.llm.frames import map_partitions
-from plantspark.llm.storage import locate
 from plantspark.sources import files
+from plantspark.sources.python_tasks import locate
 from plantspark.sources.scratch import materialize
 
 _ARCHIVE = "data.warc.gz"

@@ -2,27 +2,35 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, followed by one end token.
 Every count is exact and covers all training text. The vocabulary grows with the corpus, so it
-stays a distributed table; only its most frequent words, and the number of each word's class, are collected.
+stays a distributed table. Only a bounded number of its most frequent words are ever collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import mix, offsets_of, runs, segment_sums
-from plantspark.llm.distributed_exchange import exchange_all, neighbour_table
+from plantspark.llm.arrays import segment_sums
+from plantspark.llm.distributed_exchange import exchange_all
 from plantspark.llm.exchange_clustering import exchange
-from plantspark.llm.frames import annotate, document_key, look_up, map_partitions, text_slices
-from plantspark.llm.words import Words
+from plantspark.llm.frames import annotate, document_key, look_up
+from plantspark.llm.vocabulary import (
+    Units,
+    count_neighbours,
+    count_words,
+    dense_sums,
+    lower_words,
+    most_frequent,
+    unit_bigrams,
+    with_boundaries,
+)
 from plantspark.sources.scratch import materialize
 
 # Added to the count of every token, and of one unknown word.
@@ -31,45 +39,23 @@ SMOOTHING = 0.1
 # Subtracted from every class bigram count, and shared out by class frequency.
 _DISCOUNT = 0.75
 
-_ENDING_BYTES = 3
-_SLICE_BYTES = 1 << 22
-
-# How many partial word counts a task holds before it sends them on.
-_HELD_COUNTS = 1 << 19
-
-
-@dataclass(frozen=True)
-class Units:
-    """What the clustering starts from: 0 is the text boundary, then come single words, then groups.
-
-    The words of a group end alike. They start in its class, which is also that of unseen words.
-    """
-
-    words: pa.Array
-    ending_groups: int
-
-    def __len__(self) -> int:
-        return 1 + len(self.words) + self.ending_groups
-
-    def of(self, words: Words, ranks: np.ndarray | None = None) -> np.ndarray:
-        """Each word's unit. `ranks` may give its place in any list that begins with `self.words`."""
-        ranks = _ranks(words.strings(), self.words) if ranks is None else ranks
-        sizes = np.minimum(words.lengths, _ENDING_BYTES)
-        groups = (mix(words.packed(words.ends - sizes, sizes)) % self.ending_groups).astype(np.int64)
-        return 1 + np.where(ranks < len(self.words), ranks, len(self.words) + groups)
+# A use of a word that is not looked up in place. `home` is its class if the vocabulary lacks it, and
+# `after` likewise for a `next_word` of the same kind. `before` is null after a word of that kind.
+_RARE_USE = {"word": "string", "home": "int", "before": "int", "after": "int", "next_word": "string"}
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has each `word`, its `count` and its `class`; `frequent` is its top, most frequent first.
+    """`vocabulary` has each `word`, its `count` and its `class`.
 
-    `classes` gives each unit's class and `transitions` the probability of each class (a column)
-    after each class (a row). A word's probability in its class is its smoothed count over that
-    class's entry in `masses`. `tokens` and `distinct` count all and different training tokens.
+    `units` lists its most frequent words, whose counts are `frequent`, and `classes` has each unit's
+    class. `transitions` gives the probability of each class (a column) after each class (a row). A
+    word's probability in its class is its smoothed count over that class's entry in `masses`.
+    `texts`, `tokens` and `distinct` count the training texts, and all and different tokens.
     """
 
     vocabulary: DataFrame
-    frequent: pa.RecordBatch
+    frequent: np.ndarray
     units: Units
     classes: np.ndarray
     transitions: np.ndarray
@@ -79,117 +65,6 @@ class ClassModel:
     distinct: int
 
 
-def _ranks(words: pa.Array, listed: pa.Array) -> np.ndarray:
-    return pc.index_in(words, value_set=listed).fill_null(len(listed)).to_numpy()
-
-
-def _steps(words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per token, ends included, the previous token's value and its own. Boundaries have 0."""
-    current = np.insert(values, words.offsets[1:], 0)
-    return np.roll(current, 1), current
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    def summed(parts: list[pa.StructArray]) -> Sequence:
-        counted = pa.concat_arrays(parts)
-        coded = counted.field("values").dictionary_encode()
-        return coded.dictionary, np.bincount(coded.indices, counted.field("counts")).astype(np.int64)
-
-    held = []
-    for rows in text_slices(batches, _SLICE_BYTES):
-        held.append(Words(pc.ascii_lower(rows["text"])).strings().value_counts())
-        if sum(map(len, held)) >= _HELD_COUNTS:
-            yield summed(held)
-            held = []
-    if held:
-        yield summed(held)
-
-
-def _unit_bigrams(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[Sequence]:
-    counts = np.zeros(len(units) ** 2, np.int64)
-    for rows in text_slices(batches):
-        words = Words(pc.ascii_lower(rows["text"]))
-        previous, current = _steps(words, units.of(words))
-        np.add.at(counts, previous * len(units) + current, 1)
-    seen = np.flatnonzero(counts)
-    yield seen, counts[seen]
-
-
-def _dense(counts: DataFrame, size: int) -> np.ndarray:
-    """The sums of `count` per `cell`, for cells below `size`."""
-    table = counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(table["cell"].to_numpy(), table["count"].to_numpy(), size).astype(float, copy=False)
-
-
-def _most_frequent(vocabulary: DataFrame, size: int) -> pa.RecordBatch:
-    """At most `size` words from the top. A histogram finds the cut, so nothing else is moved."""
-    level = F.floor(64 * F.log2("count"))
-    histogram = sorted(vocabulary.groupBy(level).count().collect(), reverse=True)
-    fitting = np.cumsum([words for _, words in histogram]) <= size
-    cut = -1 if fitting.all() else histogram[fitting.sum()][0]
-    top = vocabulary.where(level > cut).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return pa.record_batch({name: top[name].combine_chunks() for name in top.column_names})
-
-
-def _numbered(counts: DataFrame, frequent: pa.Array) -> DataFrame:
-    """Add ids from 1 without gaps: first for the `frequent` words in their order, then for the others."""
-    shipped = counts.sparkSession.sparkContext.broadcast(frequent)
-    ranked = annotate(counts, lambda words: [_ranks(words, shipped.value)], "rank int", ["word"])
-    rest = materialize(ranked.where(F.col("rank") == len(frequent)).withColumn("row", F.monotonically_increasing_id()))
-    # Such a row number has its partition above bit 33, and below that its place in the partition.
-    part, place = F.shiftright("row", 33).cast("int"), F.col("row").bitwiseAND((1 << 33) - 1)
-    sizes = _dense(rest.select(part.alias("cell"), F.lit(1).alias("count")), 1).astype(np.int64)
-    rest = rest.withColumn("rank", len(frequent) + F.lit(offsets_of(sizes).tolist())[part] + place).drop("row")
-    ranked = ranked.where(F.col("rank") < len(frequent)).unionByName(rest)
-    return ranked.select("word", "count", (F.col("rank") + 1).cast("int").alias("id"))
-
-
-def _frequent_ids(texts: pa.Array, frequent: Broadcast) -> Sequence:
-    """The ids of each text's words, with 0 for the rare ones, which are listed."""
-    words = Words(pc.ascii_lower(texts))
-    spelled = words.strings()
-    ids = (_ranks(spelled, frequent.value) + 1) % (len(frequent.value) + 1)
-    rare = np.flatnonzero(ids == 0)
-    listed = pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), spelled.take(rare))
-    return pa.ListArray.from_arrays(words.offsets, ids), listed
-
-
-def _with_rare(parts: DataFrame, vocabulary: DataFrame, value: str, *sums: Column) -> DataFrame:
-    """Replace each `row`'s list of `rare` words by the `value` that is `found` for each, and by `sums` over them."""
-    found = F.sort_array(F.collect_list(F.struct("place", value)))[value].alias("found")
-    words = parts.select("row", F.posexplode("rare").alias("place", "word")).join(vocabulary, "word", "left")
-    return parts.drop("rare").join(words.groupBy("row").agg(found, *sums).hint("merge"), "row", "left")
-
-
-def _all_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    for batch in batches:
-        ids = batch["ids"].flatten().to_numpy().copy()
-        ids[ids == 0] = batch["found"].flatten().to_numpy()
-        yield [pa.ListArray.from_arrays(offsets_of(pc.list_value_length(batch["ids"]).to_numpy()), ids)]
-
-
-def _as_ids(texts: DataFrame, vocabulary: DataFrame, frequent: pa.Array) -> DataFrame:
-    """The `ids` of each text's words. Frequent words are looked up in place, so no hot word is joined."""
-    shipped = texts.sparkSession.sparkContext.broadcast(frequent)
-    schema = "ids array<int>, rare array<string>"
-    parts = annotate(texts, partial(_frequent_ids, frequent=shipped), schema, max_bytes=_SLICE_BYTES)
-    parts = materialize(parts.select("ids", "rare", F.monotonically_increasing_id().alias("row")))
-    return map_partitions(_with_rare(parts, vocabulary, "id"), _all_ids, "ids array<int>")
-
-
-def _starting_classes(vocabulary: DataFrame, of_units: np.ndarray) -> np.ndarray:
-    """The class of each id's unit."""
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for batch in batches:
-            yield [batch["id"].to_numpy().tobytes()], [of_units[batch["unit"].to_numpy()].tobytes()]
-
-    start = np.zeros(1 + vocabulary.count(), of_units.dtype)
-    for ids, homes in map_partitions(vocabulary.select("id", "unit"), packed, "ids binary, homes binary").collect():
-        start[np.frombuffer(ids, np.int32)] = np.frombuffer(homes, of_units.dtype)
-    return start
-
-
 def _transitions(pairs: np.ndarray) -> np.ndarray:
     """Absolute discounting, interpolated with the add-one frequencies of the classes."""
     background = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
@@ -197,84 +72,118 @@ def _transitions(pairs: np.ndarray) -> np.ndarray:
     return direct + (1 - direct.sum(axis=1, keepdims=True)) * background
 
 
+def _classed(counts: DataFrame, units: Units, classes: np.ndarray, moved: DataFrame) -> DataFrame:
+    """Each word with its count and class: the one it has `moved` to, or else that of its unit."""
+
+    def of_units(words: pa.Array) -> Sequence:
+        return [classes[units.of(lower_words(words))]]
+
+    placed = annotate(counts.join(moved, "id", "left"), of_units, "unit_class int", ["word"])
+    return materialize(placed.select("word", "count", F.coalesce("home", "unit_class").alias("class"), "id"))
+
+
 def fit(
     docs: DataFrame,
     classes: int = 64,
     single_words: int = 1024,
     ending_groups: int = 1024,
     sweeps: int = 8,
-    broadcast_words: int = 250_000,
+    swept_first: int = 250_000,
+    broadcast_words: int = 1_000_000,
 ) -> ClassModel:
     """Count all the texts of `docs`, and cluster all their words into `classes`.
 
     For a start, up to `single_words` of the most frequent words and `ending_groups` groups of the
-    others are clustered in a table of fixed size. Spark then exchanges every word by its own
-    neighbours, in up to `sweeps` sweeps. `broadcast_words` bounds the words that are looked up in
-    place; the rest are joined. A null text counts as empty, and a repeated row twice.
+    others are clustered in a table of fixed size. The groups' classes later serve unseen words. Then
+    every word is exchanged by all its own neighbours, in up to `sweeps` sweeps: first up to
+    `swept_first` of those seen three times or more, and then all others. A word stays where no class
+    is better, and takes the lowest of equally good ones.
+
+    `broadcast_words` bounds the words that scoring looks up in place, and changes no result. A null
+    text counts as empty, and a repeated row twice.
     """
-    if classes < 2 or ending_groups < 1:
-        raise ValueError("a model needs at least two classes and one ending group")
+    if classes < 2 or min(ending_groups, sweeps) < 1:
+        raise ValueError("a model needs at least two classes, one ending group and one sweep")
     texts = docs.select("text")
-    counted = map_partitions(texts, _word_counts, "word string, count long")
-    counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    if counts.count() >= np.iinfo(np.int32).max:
-        raise ValueError("the vocabulary is too large for 32-bit word ids")
-    top = _most_frequent(counts, max(broadcast_words, single_words))
-
-    units = Units(_most_frequent(counts, single_words)["word"], ending_groups)
-    seen = map_partitions(texts, partial(_unit_bigrams, units=units), "cell int, count long")
-    bigrams = _dense(seen, len(units) ** 2).reshape(len(units), -1)
-    assigned = exchange(bigrams, classes, sweeps).astype(np.min_scalar_type(classes - 1))
-    ends, tokens = int(bigrams[:, 0].sum()), int(bigrams.sum())
-
-    numbered = annotate(_numbered(counts, top["word"]), lambda words: [units.of(Words(words))], "unit int", ["word"])
-    numbered = materialize(numbered)
-    top_counts = np.append(ends, top["count"].to_numpy())
-    neighbours = neighbour_table(_as_ids(texts, numbered, top["word"]), tokens, top_counts)
-    homes, pairs = exchange_all(neighbours, _starting_classes(numbered, assigned), classes, sweeps)
-
-    shipped = docs.sparkSession.sparkContext.broadcast(homes)
-    placed = annotate(numbered, lambda _, ids: [shipped.value[ids.to_numpy()]], "class int", ["word", "id"])
-    vocabulary = materialize(placed.select("word", "count", "class"))
-    frequent = top.append_column("class", pa.array(homes[1 : 1 + len(top)]))
-    # Each class has room for one unknown word. In the boundary's class that is the end token.
-    masses = pairs.sum(axis=0) + SMOOTHING * (np.bincount(homes[1:], minlength=classes) + 1)
-    distinct = len(homes) - 1 + (ends > 0)
-    return ClassModel(vocabulary, frequent, units, assigned, _transitions(pairs), masses, ends, tokens, distinct)
-
-
-def _known_part(texts: pa.Array, shipped: Broadcast) -> Sequence:
-    """A text's counts and classes as if its rare words were unseen, and a list of those words."""
-    frequent, units, classes, ends = shipped.value
-    words = Words(pc.ascii_lower(texts))
-    spelled = words.strings()
-    ranks = _ranks(spelled, frequent["word"])
-    rare = np.flatnonzero(ranks == len(frequent))
-    rare_offsets = np.searchsorted(rare, words.offsets)
-    log_counts = np.append(np.log10(frequent["count"].to_numpy() + SMOOTHING), 0)
-    # A minus sign marks the classes that hold only if the vocabulary lacks the word.
-    homes = np.append(frequent["class"].to_numpy(), 0).astype(np.int32)[ranks]
-    homes[rare] -= classes[units.of(words, ranks)[rare]]
+    counts = count_words(texts, ending_groups)
+    listed = most_frequent(counts.where("count >= 3"), swept_first, "ending")
+    units = Units(listed["id"].to_numpy(), ending_groups)
+
+    coarse = Units(units.ids[:single_words], ending_groups)
+    bigrams, single = unit_bigrams(texts, coarse), coarse.first_group
+    of_singles, of_groups = np.split(exchange(bigrams, classes, sweeps), [single])
+    start = np.concatenate([of_singles, of_groups[listed["ending"].to_numpy()[single_words:]], of_groups])
+    neighbours = count_neighbours(texts, units, skipped=len(coarse.ids))
+    homes, moved, pairs = exchange_all(neighbours, start, bigrams[:single, :single], units.first_group, classes, sweeps)
+
+    vocabulary = _classed(counts, units, homes, moved)
+    top = most_frequent(vocabulary, broadcast_words, "class")
+    members = dense_sums(vocabulary.selectExpr("class AS cell", "1 AS count"), classes)
+    ends = int(pairs[:, 0].sum())
+    return ClassModel(
+        vocabulary.drop("id"),
+        top["count"].to_numpy(),
+        Units(top["id"].to_numpy(), ending_groups),
+        np.concatenate([[0], top["class"].to_numpy(), of_groups]).astype(np.min_scalar_type(classes)),
+        _transitions(pairs),
+        # Each class has room for one unknown word. In the boundary's class that is the end token.
+        masses=pairs.sum(axis=0) + SMOOTHING * (members + 1),
+        texts=ends,
+        tokens=int(pairs.sum()),
+        distinct=int(members.sum()) + (ends > 0),
+    )
+
+
+def _known_part(texts: pa.Array, shipped: Broadcast, log_steps: np.ndarray, ends: int) -> Sequence:
+    """The sums over a text's end, its frequent words and the steps between those, and the uses of other words."""
+    units, frequent, classes = shipped.value
+    words = lower_words(texts)
+    tokens, offsets = with_boundaries(words, units.of(words)), words.offsets + np.arange(len(texts) + 1)
+    homes, is_rare = classes[tokens], tokens >= units.first_group
+    steps = np.where(is_rare | np.roll(is_rare, 1), 0, log_steps[np.roll(homes, 1), homes])
+    log_counts, is_frequent = np.zeros(len(tokens)), (tokens > 0) & ~is_rare
+    log_counts[is_frequent] = np.log10(frequent[tokens[is_frequent] - 1] + SMOOTHING)
+
+    rare, spelled = np.flatnonzero(is_rare), words.strings()
+    rare_offsets, numbers = np.searchsorted(rare, offsets), rare + 1 - np.searchsorted(offsets, rare, "right")
+    uses = (
+        spelled.take(numbers),
+        homes[rare],
+        pa.array(homes[rare - 1], mask=is_rare[rare - 1]),
+        homes[rare + 1],
+        spelled.take(pa.array(numbers + 1, mask=~is_rare[rare + 1])),
+    )
     return (
         words.counts + 1,
         words.counts - np.diff(rare_offsets) + (ends > 0),
-        segment_sums(log_counts[ranks], words.offsets, float) + np.log10(ends + SMOOTHING),
-        pa.ListArray.from_arrays(words.offsets, homes),
-        pa.ListArray.from_arrays(rare_offsets, spelled.take(rare)),
+        segment_sums(log_counts, offsets, float) + np.log10(ends + SMOOTHING),
+        segment_sums(steps, offsets, float),
+        pa.ListArray.from_arrays(rare_offsets, pa.StructArray.from_arrays(uses, list(_RARE_USE))),
     )
 
 
-def _summed_steps(batches: Iterator[pa.RecordBatch], log_steps: np.ndarray) -> Iterator[Sequence]:
-    """Replace each text's `homes`, and those `found` for its rare words, by the sum of its class steps."""
-    for batch in batches:
-        sizes = pc.list_value_length(batch["homes"]).to_numpy()
-        for start, count in zip(*runs(offsets_of(sizes)[:-1] // _HELD_COUNTS)):
-            rows, offsets = batch.slice(start, count), offsets_of(sizes[start : start + count])
-            homes, found = rows["homes"].flatten().to_numpy().copy(), rows["found"].flatten().fill_null(0).to_numpy()
-            homes[homes < 0] = np.where(found, found, -homes[homes < 0])
-            current = np.insert(homes, offsets[1:], 0)
-            steps = segment_sums(log_steps[np.roll(current, 1), current], offsets + np.arange(len(offsets)), float)
-            yield *rows.drop_columns(["homes", "found"]).columns, steps
+def _rare_part(uses: DataFrame, model: ClassModel, log_steps: np.ndarray) -> DataFrame:
+    """Per `row`, the same sums over the uses of words that only the vocabulary table can tell about."""
+    unlisted = model.vocabulary.where(F.col("count") < int(model.frequent.min(initial=model.tokens)))
+    table = F.split(F.lit(",".join(map(repr, log_steps.ravel().tolist()))), ",").cast("array<double>")
+
+    def step(previous: Column, current: Column) -> Column:
+        return F.zeroifnull(table[previous * len(log_steps) + current])
+
+    linked = uses.where(F.isnotnull("next_word")).join(unlisted.withColumnRenamed("word", "next_word"), "next_word", "left")
+    resolved = linked.withColumn("after", F.coalesce("class", "after")).select(uses.columns)
+    own = F.coalesce("class", "home")
+    return (
+        uses.where(F.isnull("next_word"))
+        .union(resolved)
+        .join(unlisted, "word", "left")
+        .groupBy("row")
+        .agg(
+            F.count("count").alias("rare_n_known"),
+            F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("rare_log_counts"),
+            F.sum(step(F.col("before"), own) + step(own, F.col("after"))).alias("rare_log_steps"),
+        )
+    )
 
 
 def score(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -282,38 +191,29 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     `score` is the log10 probability of the text under the class model, and `base_score` that under
     word frequencies alone. Null and empty texts consist of the end token. Ids may be null or
-    repeated. Frequent words are looked up in place, so no hot word reaches the vocabulary join.
+    repeated. Frequent words are looked up in place by their 64-bit hashes, so none of them is joined.
     """
     key, log_steps = document_key(), np.log10(model.transitions / model.masses)
-    shipped = docs.sparkSession.sparkContext.broadcast((model.frequent, model.units, model.classes, model.texts))
+    shipped = docs.sparkSession.sparkContext.broadcast((model.units, model.frequent, model.classes))
+    use = ", ".join(f"`{name}`: {kind}" for name, kind in _RARE_USE.items())
     parts = annotate(
         docs.select("text", *(column.alias(name) for name, column in key.items())),
-        partial(_known_part, shipped=shipped),
-        "n_tokens long, n_known long, log_counts double, homes array<int>, rare array<string>",
-        max_bytes=_SLICE_BYTES,
-    )
-    joined = _with_rare(
-        materialize(parts.drop("text").withColumn("row", F.monotonically_increasing_id())),
-        model.vocabulary,
-        "class",
-        F.count("count").alias("rare_n_known"),
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("rare_log_counts"),
-    )
-    totals = ((F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in ("n_known", "log_counts"))
-    whole = map_partitions(
-        joined.select(*key, "n_tokens", *totals, "homes", "found"),
-        partial(_summed_steps, log_steps=log_steps),
-        "doc_id long, version long, n_tokens long, n_known long, log_counts double, log_steps double",
+        partial(_known_part, shipped=shipped, log_steps=log_steps, ends=model.texts),
+        f"n_tokens long, n_known long, log_counts double, log_steps double, rare array<struct<{use}>>",
     )
+    parts = materialize(parts.drop("text").withColumn("row", F.monotonically_increasing_id()))
+    whole = parts.drop("rare").join(_rare_part(parts.select("row", F.inline("rare")), model, log_steps), "row", "left")
+
     # Repeated rows share a key, and have the same parts.
-    mean = {name: F.avg(name) for name in ("n_tokens", "n_known", "log_counts", "log_steps")}
-    log_probability = mean["log_counts"] + mean["log_steps"]
-    log_total = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
+    n_known, log_counts, steps = (
+        F.max(F.col(name) + F.zeroifnull(f"rare_{name}")) for name in ("n_known", "log_counts", "log_steps")
+    )
+    n_tokens, log_total = F.max("n_tokens"), float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
     scores = whole.groupBy(*key).agg(
-        mean["n_tokens"].cast("long").alias("n_tokens"),
-        mean["n_known"].cast("long").alias("n_known"),
-        log_probability.alias("score"),
-        F.pow(10, -log_probability / mean["n_tokens"]).alias("perplexity"),
-        (mean["log_counts"] - mean["n_tokens"] * log_total).alias("base_score"),
+        n_tokens.alias("n_tokens"),
+        n_known.alias("n_known"),
+        (log_counts + steps).alias("score"),
+        F.pow(10, -(log_counts + steps) / n_tokens).alias("perplexity"),
+        (log_counts - n_tokens * log_total).alias("base_score"),
     )
     return look_up(docs, scores, key)

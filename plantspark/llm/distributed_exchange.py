@@ -1,154 +1,255 @@
-"""Exchange clustering of a whole vocabulary, with the neighbours of its words in a distributed table.
+"""Exchange clustering of a whole vocabulary, with the bigram counts of its words in a distributed table.
 
 See Uszkoreit and Brants, "Distributed Word Clustering for Large Scale Class-Based Language Modeling
-in Machine Translation", 2008. Tasks share the class bigram table and the classes, one byte per word.
+in Machine Translation", 2008. Every word is tried in every class, by the exact change in likelihood.
+How the moves are made depends on how much a word can disturb the others:
+
+- *Leading* words, the most frequent, move one at a time, from a table of fixed size that Spark sums.
+- The other *listed* words are judged in parallel, sweep after sweep. Tasks share their classes.
+- *Rare* words, however many, wait in their starting classes until those have settled. They are then
+  judged in parallel too, and those that want to leave are swept again. Their classes stay in a table.
+
+Words that move at once can undo each other's gain. Moves are therefore kept only if the class bigram
+counts that they lead to are better, and otherwise half of them are tried.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import combine, mix, offsets_of, runs
-from plantspark.llm.exchange_clustering import log_likelihood, move_gains
+from plantspark.llm.arrays import combine, mix
+from plantspark.llm.exchange_clustering import best_classes, class_bigrams, log_likelihood, move_each, move_gains
 from plantspark.llm.frames import map_partitions
+from plantspark.llm.vocabulary import Neighbours, dense_sums, unpacked
 from plantspark.sources.scratch import materialize
 
-# About how many occurrences one row, one sorted batch and one task's share of the neighbour table hold.
-_ROW_TOKENS = 1 << 15
-_BATCH_TOKENS = 1 << 20
-_TASK_TOKENS = 1 << 20
+log = logging.getLogger(__name__)
 
 # How many words have their class counts laid out in full at a time.
-_BLOCK_WORDS = 1024
+_BLOCK_WORDS = 512
+
+# A sweep that gains fewer nats per token than this is the last.
+_LEAST_GAIN = 1e-3
+
+_MOVED = "home != unit_class"
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, _BLOCK_WORDS) for start in range(0, len(batch), _BLOCK_WORDS))
+
+
+def _compact(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _entries(rows: pa.RecordBatch, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of entries per row, and each entry's count and cell: twice its neighbour's kind, plus its side."""
+    (around, sizes), (counts, _) = unpacked(rows["around"], np.int32), unpacked(rows["counts"], np.int64)
+    return sizes, counts, 2 * kinds.take(around >> 1).astype(np.int64) + (around & 1)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch], shards: np.ndarray) -> Iterator[Sequence]:
-    for batch in batches:
-        sizes = pc.list_value_length(batch["ids"]).to_numpy()
-        for start, rows in zip(*runs(offsets_of(sizes + 1)[:-1] // _BATCH_TOKENS)):
-            texts = slice(start, start + rows)
-            tokens = np.insert(batch["ids"][texts].flatten().to_numpy(), offsets_of(sizes[texts])[1:], 0)
-            order = np.sort(tokens.astype(np.int64) << 32 | np.arange(len(tokens))).astype(np.int32)
-            first, _ = runs(tokens[order])
-            ids = tokens[order[first]]
-            around = np.stack([np.roll(tokens, 1)[order], np.roll(tokens, -1)[order]], axis=1).ravel()
-            lists = pa.ListArray.from_arrays(np.append(2 * first, len(around)), around)
-            yield ids, shards.take(ids, mode="clip"), lists
+def _tally(words: DataFrame, homes: np.ndarray, kinds: np.ndarray, count: int) -> np.ndarray:
+    """The bigrams of `words` by the neighbour's kind, its side and the word's class. Both arrays go by unit."""
+    shape, homes, kinds = (int(kinds[-1]) + 1, 2, count), _compact(homes), _compact(kinds)
 
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        total = np.zeros(shape, np.int64).ravel()
+        for rows in chain.from_iterable(map(_blocks, batches)):
+            sizes, counts, cells = _entries(rows, kinds)
+            np.add.at(total, cells * count + np.repeat(homes[rows["unit"].to_numpy()], sizes), counts)
+        seen = np.flatnonzero(total)
+        yield seen, total[seen]
 
-def neighbour_table(texts: DataFrame, tokens: int, top_counts: np.ndarray) -> DataFrame:
-    """Each word's `id` and, in `around`, the ids before and after each of its occurrences.
+    shares = map_partitions(words.select("unit", "around", "counts"), share, "cell int, count long")
+    return dense_sums(shares, np.prod(shape)).reshape(shape)
 
-    `texts` has the `ids` of each text's words, and 0 stands for the text boundary. `top_counts`
-    counts the first ids, which should be the most frequent; those are `split` over several rows.
+
+def _leaving_cost(count: int) -> float:
+    """A priori a word is as likely to be in its starting class as in all others, so chance neighbours do not decide."""
+    return np.log(max(count - 2, 1))
+
+
+def _best_classes(rows: pa.RecordBatch, kinds: np.ndarray, start: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    places, units, width = np.arange(len(rows)), rows["unit"].to_numpy(), 2 * len(pairs) + 2
+    sizes, counts, cells = _entries(rows, kinds)
+    profiles = np.bincount(np.repeat(places * width, sizes) + cells, counts, len(rows) * width).astype(np.int64)
+    cells, counts = (field.to_numpy() for field in rows["amendments"].flatten().flatten())
+    profiles[pc.list_parent_indices(rows["amendments"]).to_numpy() * width + cells] += counts
+    before, after = profiles.reshape(len(rows), -1, 2).transpose(2, 0, 1)
+
+    homes = rows["home"].to_numpy().astype(np.int64)
+    gains = move_gains(pairs, homes, after[:, :-1], before[:, :-1], after[:, -1])
+    gains[places, start[units]] += _leaving_cost(len(pairs))
+    return best_classes(gains, homes)
+
+
+def _no_amendments() -> Column:
+    """Empty and not null, as Spark takes quadratic time to hand a run of null lists to Python."""
+    return F.array().cast("array<struct<cell: int, count: long>>")
+
+
+def _judged(words: DataFrame, classes: np.ndarray, start: np.ndarray, pairs: np.ndarray, *kept: str) -> DataFrame:
+    """The `kept` columns, `home` and best class `target` of the words for which either is not that of their unit.
+
+    A word's home is that of its unit, unless it has a `home` of its own. It may also have `amendments`
+    to the counts of its neighbours by class.
     """
-    shards = np.append(top_counts // _ROW_TOKENS + 1, 1)
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, tokens // _TASK_TOKENS)
-    return materialize(
-        map_partitions(texts, partial(_neighbours, shards=shards), "id int, shards int, around array<int>")
-        .withColumns({"split": F.col("shards") > 1, "shard": F.spark_partition_id() % F.col("shards")})
-        .repartition(tasks, "id", "shard")
-        .groupBy("id", "shard", "split")
-        .agg(F.flatten(F.collect_list("around")).alias("around"))
-        .drop("shard")
-    )
+    kinds, start = _compact(np.append(classes, len(pairs))), _compact(start)
 
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for batch in batches:
+            of_units = kinds[batch["unit"].to_numpy()]
+            homes = pc.coalesce(batch["home"], pa.array(of_units, pa.int32())).to_numpy()
+            placed = batch.drop_columns("home").append_column("home", pa.array(homes))
+            targets = np.concatenate([_best_classes(rows, kinds, start, pairs) for rows in _blocks(placed)])
+            astir = (targets != of_units) | (homes != of_units)
+            yield *batch.select(kept).filter(astir).columns, of_units[astir], homes[astir], targets[astir]
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, _BLOCK_WORDS) for batch in batches for start in range(0, len(batch), _BLOCK_WORDS))
-
-
-def _profiles(rows: pa.RecordBatch, classes: np.ndarray, count: int) -> np.ndarray:
-    """Per row, how often other words of each class precede and follow its word, and how often it follows itself."""
-    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["around"]).to_numpy() // 2)
-    around, ids, width = rows["around"].flatten().to_numpy(), rows["id"].to_numpy(), 2 * count + 1
-    cells = np.append(owners * width + classes[around[::2]], owners * width + count + classes[around[1::2]])
-    profiles = np.bincount(cells, minlength=len(rows) * width).reshape(-1, width)
-    profiles[:, -1] = np.bincount(owners[around[::2] == ids[owners]], minlength=len(rows))
-    for side in (profiles[:, :count], profiles[:, count:]):
-        side[np.arange(len(rows)), classes[ids]] -= profiles[:, -1]
-    return profiles
-
-
-def _tallies(batches: Iterator[pa.RecordBatch], classes: Broadcast, count: int) -> Iterator[Sequence]:
-    """A task's share of the profiles of split words and, under the id -1, of the class bigram table."""
-    pairs = np.zeros(count**2, np.int64)
-    for rows in _blocks(batches):
-        own = np.repeat(classes.value[rows["id"].to_numpy()], pc.list_value_length(rows["around"]).to_numpy() // 2)
-        before = classes.value[rows["around"].flatten().to_numpy()[::2]].astype(np.int64)
-        pairs += np.bincount(before * count + own, minlength=count**2)
-        if len(split := rows.filter(rows["split"])):
-            profiles = _profiles(split, classes.value, count)
-            owners, cells = np.nonzero(profiles)
-            yield split["id"].take(owners), cells, profiles[owners, cells]
-    seen = np.flatnonzero(pairs)
-    yield np.full(len(seen), -1), seen, pairs[seen]
-
-
-def _recount(neighbours: DataFrame, classes: Broadcast, count: int) -> tuple[np.ndarray, DataFrame]:
-    """The class bigram table, and a table of the whole profiles of the split words."""
-    parts = map_partitions(neighbours, partial(_tallies, classes=classes, count=count), "id int, cell int, n long")
-    summed = parts.groupBy("id", "cell").agg(F.sum("n").alias("n"))
-    tallies = materialize(summed.groupBy("id").agg(F.collect_list(F.struct("cell", "n")).alias("profile")))
-    cells = tallies.where("id < 0").select(F.inline("profile")).toArrow()
-    pairs = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), count**2).astype(float)
-    return pairs.reshape(count, count), tallies.where("id > 0")
-
-
-def _moves(
-    batches: Iterator[pa.RecordBatch], classes: Broadcast, start: Broadcast, pairs: np.ndarray, cost: float
-) -> Iterator[Sequence]:
-    """The words that have a better class than their present one, and that class."""
-    count = len(pairs)
-    for rows in _blocks(batches):
-        ids, profiles, summed = rows["id"].to_numpy(), _profiles(rows, classes.value, count), rows["profile"].flatten()
-        places = np.arange(len(rows))
-        owners = np.repeat(places, pc.list_value_length(rows["profile"]).fill_null(0).to_numpy())
-        profiles[owners, summed.field("cell").to_numpy()] = summed.field("n").to_numpy()
-        homes = classes.value[ids].astype(np.int64)
-        gains = move_gains(pairs, homes, profiles[:, count:-1], profiles[:, :count], profiles[:, -1])
-        gains[places, start.value[ids]] += cost
-        best = 1 + gains[:, 1:].argmax(axis=1)
-        moving = gains[places, best] > gains[places, homes] + 1e-6
-        if moving.any():
-            yield ids[moving], best[moving]
-
-
-def exchange_all(neighbours: DataFrame, start: np.ndarray, count: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-    """A class below `count` for each id of a `neighbour_table`, and the bigram counts of these classes.
-
-    Each sweep tries every word in every class. A priori a word is as likely to be in its class of
-    `start` as in all others together, so that chance neighbours do not decide. Words that move at
-    once can undo each other's gain; then ever fewer of them move, and the others wait for the next sweep.
+    optional = {"home": F.lit(None).cast("int"), "amendments": _no_amendments()}
+    absent = {name: value for name, value in optional.items() if name not in words.columns}
+    columns = ", ".join(f"{name} {kind}" for name, kind in words.select(*kept).dtypes)
+    return map_partitions(words.withColumns(absent), judge, f"{columns}, unit_class int, home int, target int")
+
+
+@dataclass(frozen=True)
+class _Clustering:
+    """The `classes` of all units, and the bigram counts that follow from them.
+
+    `leading` has the bigrams among the boundary and the leading words, `beside` their other
+    neighbours by side and class, and `others` the remaining bigrams by class.
     """
-    ship, cost = neighbours.sparkSession.sparkContext.broadcast, np.log(max(count - 2, 1))
-    first = classes = ship(start)
-    pairs, profiles = _recount(neighbours, classes, count)
-    merit = log_likelihood(pairs)
+
+    classes: np.ndarray
+    start: np.ndarray
+    leading: np.ndarray
+    beside: np.ndarray
+    others: np.ndarray
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        homes, count = self.classes[: len(self.leading)], len(self.others)
+        first, second = np.einsum("wc,wsk->sck", np.eye(count)[homes], self.beside)
+        return class_bigrams(self.leading, homes, count) + first + second.T + self.others
+
+    @property
+    def merit(self) -> float:
+        moved = np.count_nonzero((self.classes != self.start)[len(self.leading) :])
+        return log_likelihood(self.pairs) - _leaving_cost(len(self.pairs)) * moved
+
+    def with_leading_words_moved(self) -> _Clustering:
+        classes = self.classes.copy()
+        move_each(self.leading, classes[: len(self.leading)], self.pairs.copy(), self.beside)
+        return replace(self, classes=classes)
+
+
+def _exchange_listed(
+    neighbours: Neighbours, start: np.ndarray, leading: np.ndarray, first_group: int, count: int, sweeps: int
+) -> _Clustering:
+    size = len(leading)
+
+    def bigrams(words: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those with leading words; those after a rare word or the word itself; and the rest, if it is listed."""
+        kinds = np.concatenate([np.arange(size), size + classes[size:], [size + 2 * count]])
+        kinds[first_group:-1] += count
+        beside, listed, rare, itself = np.split(_tally(words, classes, kinds, count), [size, size + count, -1])
+        return beside, rare[:, 0] + np.diag(itself[0, 0]), listed[:, 0] + rare[:, 1].T
+
+    def recount(classes: np.ndarray) -> _Clustering:
+        beside, *others = bigrams(neighbours.listed, classes)
+        return _Clustering(classes, start, leading, beside + beside_rare, sum(others) + among_rare)
+
+    beside_rare, among_rare, _ = bigrams(neighbours.rare, start)
+    best = recount(start)
     for sweep in range(sweeps):
-        summed = profiles.withColumn("around", F.array().cast("array<int>"))
-        words = neighbours.where(~F.col("split") & (F.col("id") > 0)).unionByName(summed, allowMissingColumns=True)
-        judge = partial(_moves, classes=classes, start=first, pairs=pairs, cost=cost)
-        moves = map_partitions(words, judge, "id int, target int").toArrow()
-        ids, targets = moves["id"].to_numpy(), moves["target"].to_numpy()
-        order = np.argsort(combine(mix(ids.astype(np.uint64)), sweep))
+        earlier_merit, best = best.merit, best.with_leading_words_moved()
+        moves = _judged(neighbours.listed, best.classes, start, best.pairs, "unit").toArrow()
+        units, targets = moves["unit"].to_numpy(), moves["target"].to_numpy()
+        order = np.argsort(combine(mix(units.astype(np.uint64)), sweep))
         while len(order):
-            moved = classes.value.copy()
-            moved[ids[order]] = targets[order]
-            tried = ship(moved)
-            counted = _recount(neighbours, tried, count)
-            if (reached := log_likelihood(counted[0]) - cost * np.count_nonzero(moved != start)) > merit:
-                classes, (pairs, profiles), merit = tried, counted, reached
+            classes = best.classes.copy()
+            classes[units[order]] = targets[order]
+            if (tried := recount(classes)).merit > best.merit:
+                best = tried
                 break
             order = order[: len(order) // 2]
-        else:
+        log.info("a sweep moved %d listed words and gained %.0f nats", len(order), best.merit - earlier_merit)
+        if best.merit - earlier_merit <= _LEAST_GAIN * best.pairs.sum():
+            break
+    return best
+
+
+def _change_in_pairs(moved: DataFrame, links: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
+    """How the class bigram counts change if these rare words leave their units' classes for their homes.
+
+    Only the bigrams of those words are read.
+    """
+    in_both = moved.withColumn("unit", F.explode(F.array("home", F.col("unit_class") + count)))
+    new, old = np.split(_tally(in_both, np.arange(2 * count), np.append(classes, count), 2 * count), 2, axis=2)
+    before, after = (new - old).transpose(1, 0, 2)
+
+    # Where both words of a bigram move, each has just been counted beside the other's old class.
+    following = moved.selectExpr("id AS next_id", "unit_class AS next_unit_class", "home AS next_home")
+    corners = ", ".join(
+        f"{own} * {count} + next_{other}, {1 if own == other else -1}"
+        for own, other in product(("unit_class", "home"), repeat=2)
+    )
+    both = links.join(moved, "id").join(following, "next_id").selectExpr(f"stack(4, {corners}) AS (cell, count)")
+    return before[:-1] + after[:-1].T + np.diag(before[-1]) + dense_sums(both, count**2).reshape(count, count)
+
+
+def _with_amendments(words: DataFrame, links: DataFrame) -> DataFrame:
+    """Tell rare words which of their rare neighbours are no longer in the class of their unit."""
+    shifts = words.where(_MOVED).selectExpr("id AS other_id", "stack(2, unit_class, -1, home, 1) AS (class, count)")
+    sides = links.selectExpr("stack(2, next_id, id, 0, id, next_id, 1) AS (id, other_id, side)")
+    amendments = (
+        sides.join(shifts, "other_id")
+        .groupBy("id", F.expr("2 * class + side AS cell"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("cell", "count")).alias("amendments"))
+    )
+    return words.join(amendments, "id", "left").withColumn("amendments", F.coalesce("amendments", _no_amendments()))
+
+
+def _exchange_rare(neighbours: Neighbours, settled: _Clustering, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+    classes, pairs, words = settled.classes, settled.pairs, neighbours.rare
+    merit, kept = log_likelihood(pairs), neighbours.rare.columns
+    for sweep in range(sweeps):
+        earlier_merit, astir = merit, materialize(_judged(words, classes, settled.start, pairs, *kept))
+        for halvings in range(63):
+            chosen = (F.col("target") != F.col("home")) & (F.xxhash64("id", F.lit(sweep)) % (1 << halvings) == 0)
+            tried = astir.withColumns({"chosen": chosen, "home": F.when(chosen, F.col("target")).otherwise(F.col("home"))})
+            moving, away = tried.agg(F.count_if("chosen"), F.count_if(F.expr(_MOVED))).first()
+            if not moving:
+                break
+            changed = settled.pairs + _change_in_pairs(tried.where(_MOVED), neighbours.links, classes, len(pairs))
+            if (reached := log_likelihood(changed) - _leaving_cost(len(pairs)) * away) > merit:
+                astir, pairs, merit = tried, changed, reached
+                break
+        log.info("a sweep moved %d rare words and gained %.0f nats", moving, merit - earlier_merit)
+        if merit - earlier_merit <= _LEAST_GAIN * pairs.sum():
             break
-    return classes.value, pairs
+        words = _with_amendments(astir, neighbours.links)
+    return astir.where(_MOVED).select("id", "home"), pairs
+
+
+def exchange_all(
+    neighbours: Neighbours, start: np.ndarray, leading: np.ndarray, first_group: int, count: int, sweeps: int
+) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The class of each unit, the `id` and `home` of each rare word that left it, and the class bigram counts.
+
+    `start` gives each unit a class below `count`, and the units from `first_group` on stand for rare words.
+    `leading` has the bigram counts among the first units, which have no rows in `neighbours`.
+    """
+    settled = _exchange_listed(neighbours, start, leading, first_group, count, sweeps)
+    return settled.classes, *_exchange_rare(neighbours, settled, sweeps)

@@ -41,17 +41,29 @@ def _growth(counts: np.ndarray, more: np.ndarray) -> np.ndarray:
     return _n_log_n(counts + more) - _n_log_n(counts)
 
 
+def _line_growths(pairs: np.ndarray, lines: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct pair of a row number and a count: that number, and the growth of each cell of the row.
+
+    Also returns which of these each given pair is. Most words have the same small counts, so there are few.
+    """
+    kinds, codes = np.unique(more * len(pairs) + lines, return_inverse=True)
+    counts, numbers = np.divmod(kinds, len(pairs))
+    return numbers, _n_log_n(pairs[numbers] + counts[:, None]) - _n_log_n(pairs)[numbers], codes
+
+
 def _row_gains(pairs: np.ndarray, homes: np.ndarray, after: np.ndarray) -> np.ndarray:
     """What moving each word to each class gains in the rows of both classes, outside their columns."""
     words, others = np.nonzero(after)
     words, others = (index[others != homes[words]] for index in (words, others))
     seen = after[words, others]
-    # Most words have the same small counts, so each distinct one is worked out once.
-    kinds, codes = np.unique(seen * len(pairs) + others, return_inverse=True)
-    gains = _growth(pairs.T[kinds % len(pairs)], kinds[:, None] // len(pairs))[codes]
-    gains += _growth(pairs[homes[words], others], -seen)[:, None]
-    gains[np.arange(len(words)), others] = 0
-    return segment_sums(gains, offsets_of(np.bincount(words, minlength=len(homes))), float)
+    columns, growths, codes = _line_growths(pairs.T, others, seen)
+    growths[np.arange(len(columns)), columns] = 0
+    uses = np.zeros((len(homes), len(growths)))
+    uses[words, codes] = 1
+    at_home = _growth(pairs[homes[words], others], -seen)
+    gains = uses @ growths + np.bincount(words, at_home, len(homes))[:, None]
+    gains[words, others] -= at_home
+    return gains
 
 
 def move_gains(
@@ -67,44 +79,60 @@ def move_gains(
     gains -= 2 * (_growth(totals, sizes[:, None])[codes] + _growth(totals[homes], -sizes[codes])[:, None])
 
     # The four cells in which the rows and columns of the two classes meet.
-    to_home, from_home, both = after[places, homes], before[places, homes], after + before
-    at_home = to_home + from_home + itself
-    gains += _growth(pairs[homes, homes], -at_home)[:, None]
-    words, new = np.nonzero(both + at_home[:, None])
-    gains[words, new] += (
-        _growth(pairs[new, new], both[words, new] + itself[words])
-        + _growth(pairs[homes[words], new], from_home[words] - after[words, new])
-        + _growth(pairs[new, homes[words]], to_home[words] - before[words, new])
-    )
+    to_home, from_home, both = after[places, homes], before[places, homes], after + before + itself[:, None]
+    gains += _growth(pairs[homes, homes], -both[places, homes])[:, None]
+    words, new = np.nonzero(both)
+    gains[words, new] += _growth(pairs[new, new], both[words, new])
+    for table, arriving, leaving in ((pairs, from_home, after), (pairs.T, to_home, before)):
+        _, growths, codes = _line_growths(table, homes, arriving)
+        corners = growths[codes]
+        corners[words, new] = _growth(table[homes[words], new], arriving[words] - leaving[words, new])
+        gains += corners
     gains[places, homes] = 0
     return gains
 
 
+def best_classes(gains: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """Per row, the class after the boundary's that gains most. Its home wins a tie, and else the lowest."""
+    places, best = np.arange(len(homes)), 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[places, best] > gains[places, homes] + 1e-6, best, homes)
+
+
+def _by_frequency(frequencies: np.ndarray) -> np.ndarray:
+    return 1 + np.argsort(-frequencies[1:], kind="stable")
+
+
+def move_each(bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray, beside: np.ndarray) -> None:
+    """Move each word but the boundary to its best class, most frequent first, updating `classes` and `pairs`.
+
+    `beside` counts, by class, the words outside `bigrams` that come after and before each word.
+    """
+    frequencies = bigrams.sum(axis=1) + beside[:, 0].sum(axis=1)
+    for word in _by_frequency(frequencies)[: np.count_nonzero(frequencies[1:])]:
+        home, itself = classes[word], bigrams[word, word]
+        after, before = beside[word] + [np.bincount(classes, side, len(pairs)) for side in (bigrams[word], bigrams[:, word])]
+        after[home] -= itself
+        before[home] -= itself
+        pairs[home] -= after
+        pairs[:, home] -= before
+        pairs[home, home] -= itself
+        home = classes[word] = best_classes(_gains(pairs, after, before, itself)[None], classes[[word]])[0]
+        pairs[home] += after
+        pairs[:, home] += before
+        pairs[home, home] += itself
+
+
 def exchange(bigrams: np.ndarray, count: int, sweeps: int) -> np.ndarray:
     """A class below `count` for each word, given how often each word (a row) precedes each other.
 
-    Word 0 stands for the text boundary and has class 0 to itself. Each sweep moves every other
-    word, most frequent first, to its best class. It stops early once no word moves.
+    Word 0 stands for the text boundary and has class 0 to itself. The sweeps stop early once no word moves.
     """
-    frequencies = bigrams.sum(axis=0)
-    order = 1 + np.argsort(-frequencies[1:], kind="stable")
     classes = np.zeros(len(bigrams), np.int64)
-    classes[order] = 1 + np.arange(len(order)) % (count - 1)
+    classes[_by_frequency(bigrams.sum(axis=0))] = 1 + np.arange(len(bigrams) - 1) % (count - 1)
     pairs = class_bigrams(bigrams, classes, count)
     for _ in range(sweeps):
         earlier = classes.copy()
-        for word in order[frequencies[order] > 0]:
-            home, itself = classes[word], bigrams[word, word]
-            after, before = (np.bincount(classes, side, count) for side in (bigrams[word], bigrams[:, word]))
-            after[home] -= itself
-            before[home] -= itself
-            pairs[home] -= after
-            pairs[:, home] -= before
-            pairs[home, home] -= itself
-            home = classes[word] = 1 + _gains(pairs, after, before, itself)[1:].argmax()
-            pairs[home] += after
-            pairs[:, home] += before
-            pairs[home, home] += itself
+        move_each(bigrams, classes, pairs, np.zeros((len(bigrams), 2, count)))
         if np.array_equal(classes, earlier):
             break
     return classes

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
-from importlib import resources
-from importlib.resources.abc import Traversable
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,30 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plantspark.llm.words import SLICE_BYTES, slices
-from plantspark.sources.files import write_bytes
-from plantspark.sources.scratch import checkpoint, lasting_path
+from plantspark.sources.python_tasks import ship_library
+from plantspark.sources.scratch import checkpoint
 
-_LIBRARY = __name__.partition(".")[0]
 
-
-def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()
-
-
-@cache
-def _ship_library(spark: SparkSession) -> None:
-    """Make this library importable on every executor, also on those that join later."""
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as target:
-        for name, source in _modules(resources.files(_LIBRARY), _LIBRARY):
-            target.writestr(name, source)
-    path = f"{lasting_path(spark, _LIBRARY)}.zip"
-    write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+def _release_memory() -> None:
+    """Workers outlive their tasks, and the idle ones would otherwise each keep what they needed at most."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _typed(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
@@ -60,9 +39,14 @@ def map_partitions(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Like `mapInArrow`, but `compute` yields plain columns in the order of `schema`."""
-    _ship_library(df.sparkSession)
+    ship_library(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return df.mapInArrow(lambda batches: (_typed(part, arrow_schema) for part in compute(batches)), schema)
+
+    def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_typed(part, arrow_schema) for part in compute(batches))
+        _release_memory()
+
+    return df.mapInArrow(typed, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -83,13 +67,15 @@ def annotate(
 
     The first input is a text or a vector, and `compute` gets about `max_bytes` of it at a time.
     """
-    _ship_library(df.sparkSession)
+    ship_library(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
         parts = (compute(*(array[rows] for array in arrays)) for rows in slices(arrays[0], max_bytes))
-        return pa.concat_arrays([_typed(part, arrow_schema).to_struct_array() for part in parts])
+        whole = pa.concat_arrays([_typed(part, arrow_schema).to_struct_array() for part in parts])
+        _release_memory()
+        return whole
 
     # Unless told not to move the call, the optimiser repeats it in every filter on its result.
     once = F.arrow_udf(in_slices, fields).asNondeterministic()
@@ -133,18 +119,6 @@ def _labels_by_id(labels: DataFrame, label: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """`doc_id`, `text` and a boolean `label` for at most `max_examples` of the labelled documents.
-
-    Null ids and labels are ignored. An id with several labels is positive if any of them is, and
-    an id with several texts is represented by the smallest.
-    """
-    present = _labels_by_id(labels, label).join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = F.broadcast(bounded_sample(present, max_examples, "doc_id"))
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id")
-    return examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-
-
 def distinct_labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """`text`, its hash `version` and a boolean `label` for at most `max_examples` different labelled texts.
 

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plantspark.llm import class_language_model, distributed_exchange, queries
-from plantspark.llm.exchange_clustering import class_bigrams, exchange, log_likelihood, move_gains
+from plantspark.llm import class_language_model, queries, vocabulary
+from plantspark.llm.exchange_clustering import best_classes, class_bigrams, exchange, log_likelihood, move_gains
 from plantspark.llm.words import Words
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, numbered, prose
 
 TRAINING = [*(prose(n, 80) for n in range(30)), "Ka KA kA Äb", "Ka KA kA Äb", *ODD_TEXTS[:-1]]
 TEXTS = [*TRAINING[28:], prose("new", 5000), "never seen äb"]
@@ -49,20 +49,39 @@ def test_the_gains_of_many_words_equal_recounting_after_each_move():
     assert gains.ravel() == pytest.approx(expected)
 
 
-def test_words_that_end_alike_are_classed_by_their_own_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(distributed_exchange, "_ROW_TOKENS", 50)
+def test_a_word_stays_on_a_tie_and_else_takes_the_lowest_best_class():
+    gains = np.array([[9.0, 1, 1, 1], [9, 2, 2, 1]])
+    assert best_classes(gains, np.array([2, 3])).tolist() == [2, 1]
+
+
+def recounted_transitions(texts, fitted):
+    own, pairs = dict(fitted.vocabulary.select("word", "class").collect()), np.zeros_like(fitted.transitions)
+    for text in texts:
+        for step in pairwise([0, *map(own.get, brute_force.words_of(text, lower=True)), 0]):
+            pairs[step] += 1
+    return class_language_model._transitions(pairs)
+
+
+@pytest.mark.parametrize("swept_first", [4, 100], ids=["rare", "listed"])
+def test_words_that_end_alike_are_classed_by_their_own_neighbours(spark, swept_first):
     texts = [f"the n{n}ing is" for n in range(6)] * 20 + [f"we v{n}ing it" for n in range(3)] * 10
     # The neighbours need habits of their own, or they would share classes and tell nothing.
     texts += ["the is", "it we"] * 30
-    fitted = class_language_model.fit(numbered(spark, texts), 8, single_words=4, ending_groups=1, broadcast_words=4)
+    fitted = class_language_model.fit(numbered(spark, texts), 8, single_words=4, ending_groups=1, swept_first=swept_first)
     own = dict(fitted.vocabulary.select("word", "class").collect())
     assert {own[f"n{n}ing"] for n in range(6)}.isdisjoint(own[f"v{n}ing"] for n in range(3))
-
-    pairs = np.zeros((8, 8))
-    for text in texts:
-        for step in pairwise([0, *map(own.get, text.split()), 0]):
-            pairs[step] += 1
-    assert fitted.transitions == pytest.approx(class_language_model._transitions(pairs))
+    assert fitted.transitions == pytest.approx(recounted_transitions(texts, fitted))
+
+
+def test_class_counts_stay_exact_when_words_span_batches_and_rare_neighbours_both_move(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_HELD_OCCURRENCES", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    texts = [prose(n, 150, SYLLABLES[n % 3 :: 3]) + f" echo{n} echo{n} ka ka" for n in range(90)]
+    fitted = class_language_model.fit(numbered(session, texts), 5, 12, 1, sweeps=2, swept_first=80, broadcast_words=30)
+    assert fitted.transitions == pytest.approx(recounted_transitions(texts, fitted))
+    assert fitted.vocabulary.where("count < 3").select("class").distinct().count() >= 3
+    assert len(fitted.units.ids) <= 30 and fitted.distinct > 1000
 
 
 def test_base_scores_are_exact_although_most_words_are_joined(spark, model):
