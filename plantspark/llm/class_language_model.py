@@ -40,13 +40,13 @@ SMOOTHING = 0.1
 _DISCOUNT = 0.75
 
 # A use of a word that is not looked up in place. `home` is its class if the vocabulary lacks it, and
-# `after` likewise for a `next_word` of the same kind. `before` is null after a word of that kind.
-_RARE_USE = {"word": "string", "home": "int", "before": "int", "after": "int", "next_word": "string"}
+# `after` likewise for a `next_id` of the same kind. `before` is null after a word of that kind.
+_RARE_USE = {"id": "long", "home": "int", "before": "int", "after": "int", "next_id": "long"}
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` has each `word`, its `count` and its `class`.
+    """`vocabulary` has each `word`, its `count`, its `class`, and as `id` the 64-bit hash by which texts refer to it.
 
     `units` lists its most frequent words, whose counts are `frequent`, and `classes` has each unit's
     class. `transitions` gives the probability of each class (a column) after each class (a row). A
@@ -121,7 +121,7 @@ def fit(
     members = dense_sums(vocabulary.selectExpr("class AS cell", "1 AS count"), classes)
     ends = int(pairs[:, 0].sum())
     return ClassModel(
-        vocabulary.drop("id"),
+        vocabulary,
         top["count"].to_numpy(),
         Units(top["id"].to_numpy(), ending_groups),
         np.concatenate([[0], top["class"].to_numpy(), of_groups]).astype(np.min_scalar_type(classes)),
@@ -136,47 +136,41 @@ def fit(
 
 def _known_part(texts: pa.Array, shipped: Broadcast, log_steps: np.ndarray, ends: int) -> Sequence:
     """The sums over a text's end, its frequent words and the steps between those, and the uses of other words."""
-    units, frequent, classes = shipped.value
+    units, log_counts, classes = shipped.value
     words = lower_words(texts)
     tokens, offsets = with_boundaries(words, units.of(words)), words.offsets + np.arange(len(texts) + 1)
-    homes, is_rare = classes[tokens], tokens >= units.first_group
-    steps = np.where(is_rare | np.roll(is_rare, 1), 0, log_steps[np.roll(homes, 1), homes])
-    log_counts, is_frequent = np.zeros(len(tokens)), (tokens > 0) & ~is_rare
-    log_counts[is_frequent] = np.log10(frequent[tokens[is_frequent] - 1] + SMOOTHING)
-
-    rare, spelled = np.flatnonzero(is_rare), words.strings()
-    rare_offsets, numbers = np.searchsorted(rare, offsets), rare + 1 - np.searchsorted(offsets, rare, "right")
-    uses = (
-        spelled.take(numbers),
-        homes[rare],
-        pa.array(homes[rare - 1], mask=is_rare[rare - 1]),
-        homes[rare + 1],
-        spelled.take(pa.array(numbers + 1, mask=~is_rare[rare + 1])),
-    )
+    homes, rare = classes[tokens], np.flatnonzero(tokens >= units.first_group)
+    steps = log_steps[np.roll(homes, 1), homes]
+    steps[rare] = steps[rare + 1] = 0
+
+    rare_offsets, linked = np.searchsorted(rare, offsets), tokens[rare + 1] >= units.first_group
+    ids = words.hashes.view(np.int64)[rare + 1 - np.searchsorted(offsets, rare, "right")]
+    before, next_ids = pa.array(homes[rare - 1], mask=np.roll(linked, 1)), pa.array(np.roll(ids, -1), mask=~linked)
+    uses = pa.StructArray.from_arrays([ids, homes[rare], before, homes[rare + 1], next_ids], list(_RARE_USE))
     return (
         words.counts + 1,
         words.counts - np.diff(rare_offsets) + (ends > 0),
-        segment_sums(log_counts, offsets, float) + np.log10(ends + SMOOTHING),
+        segment_sums(log_counts[tokens], offsets, float),
         segment_sums(steps, offsets, float),
-        pa.ListArray.from_arrays(rare_offsets, pa.StructArray.from_arrays(uses, list(_RARE_USE))),
+        pa.ListArray.from_arrays(rare_offsets, uses),
     )
 
 
 def _rare_part(uses: DataFrame, model: ClassModel, log_steps: np.ndarray) -> DataFrame:
     """Per `row`, the same sums over the uses of words that only the vocabulary table can tell about."""
-    unlisted = model.vocabulary.where(F.col("count") < int(model.frequent.min(initial=model.tokens)))
+    unlisted = model.vocabulary.where(F.col("count") < 2 * int(model.frequent.min(initial=model.tokens)))
     table = F.split(F.lit(",".join(map(repr, log_steps.ravel().tolist()))), ",").cast("array<double>")
 
     def step(previous: Column, current: Column) -> Column:
         return F.zeroifnull(table[previous * len(log_steps) + current])
 
-    linked = uses.where(F.isnotnull("next_word")).join(unlisted.withColumnRenamed("word", "next_word"), "next_word", "left")
+    linked = uses.where(F.isnotnull("next_id")).join(unlisted.withColumnRenamed("id", "next_id"), "next_id", "left")
     resolved = linked.withColumn("after", F.coalesce("class", "after")).select(uses.columns)
     own = F.coalesce("class", "home")
     return (
-        uses.where(F.isnull("next_word"))
+        uses.where(F.isnull("next_id"))
         .union(resolved)
-        .join(unlisted, "word", "left")
+        .join(unlisted, "id", "left")
         .groupBy("row")
         .agg(
             F.count("count").alias("rare_n_known"),
@@ -191,10 +185,11 @@ def score(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     `score` is the log10 probability of the text under the class model, and `base_score` that under
     word frequencies alone. Null and empty texts consist of the end token. Ids may be null or
-    repeated. Frequent words are looked up in place by their 64-bit hashes, so none of them is joined.
+    repeated. Frequent words are looked up in place, so no hot word reaches the vocabulary join.
     """
     key, log_steps = document_key(), np.log10(model.transitions / model.masses)
-    shipped = docs.sparkSession.sparkContext.broadcast((model.units, model.frequent, model.classes))
+    in_place = np.pad(np.log10(np.append(model.texts, model.frequent) + SMOOTHING), (0, model.units.ending_groups))
+    shipped = docs.sparkSession.sparkContext.broadcast((model.units, in_place, model.classes))
     use = ", ".join(f"`{name}`: {kind}" for name, kind in _RARE_USE.items())
     parts = annotate(
         docs.select("text", *(column.alias(name) for name, column in key.items())),

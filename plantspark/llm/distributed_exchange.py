@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from plantspark.llm.arrays import combine, mix
 from plantspark.llm.exchange_clustering import best_classes, class_bigrams, log_likelihood, move_each, move_gains
 from plantspark.llm.frames import map_partitions
-from plantspark.llm.vocabulary import Neighbours, dense_sums, unpacked
+from plantspark.llm.vocabulary import Neighbours, dense_sums, entries
 from plantspark.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -52,10 +52,15 @@ def _compact(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max()))
 
 
-def _entries(rows: pa.RecordBatch, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The number of entries per row, and each entry's count and cell: twice its neighbour's kind, plus its side."""
-    (around, sizes), (counts, _) = unpacked(rows["around"], np.int32), unpacked(rows["counts"], np.int64)
-    return sizes, counts, 2 * kinds.take(around >> 1).astype(np.int64) + (around & 1)
+def _cells(kinds: np.ndarray) -> np.ndarray:
+    """For each code of a neighbour: twice the kind of its unit, plus its side."""
+    return _compact(np.add.outer(2 * kinds.astype(np.int64), [0, 1]).ravel())
+
+
+def _entries(rows: pa.RecordBatch, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of entries per row, and each entry's count and cell."""
+    codes, counts, sizes = entries(rows["around"])
+    return sizes, counts, cells.take(codes).astype(np.int64)
 
 
 def _tally(words: DataFrame, homes: np.ndarray, kinds: np.ndarray, count: int) -> np.ndarray:
@@ -63,14 +68,14 @@ def _tally(words: DataFrame, homes: np.ndarray, kinds: np.ndarray, count: int) -
     shape, homes, kinds = (int(kinds[-1]) + 1, 2, count), _compact(homes), _compact(kinds)
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        total = np.zeros(shape, np.int64).ravel()
+        total, of_codes = np.zeros(shape, np.int64).ravel(), _cells(kinds)
         for rows in chain.from_iterable(map(_blocks, batches)):
-            sizes, counts, cells = _entries(rows, kinds)
+            sizes, counts, cells = _entries(rows, of_codes)
             np.add.at(total, cells * count + np.repeat(homes[rows["unit"].to_numpy()], sizes), counts)
         seen = np.flatnonzero(total)
         yield seen, total[seen]
 
-    shares = map_partitions(words.select("unit", "around", "counts"), share, "cell int, count long")
+    shares = map_partitions(words.select("unit", "around"), share, "cell int, count long")
     return dense_sums(shares, np.prod(shape)).reshape(shape)
 
 
@@ -79,9 +84,9 @@ def _leaving_cost(count: int) -> float:
     return np.log(max(count - 2, 1))
 
 
-def _best_classes(rows: pa.RecordBatch, kinds: np.ndarray, start: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+def _best_classes(rows: pa.RecordBatch, of_codes: np.ndarray, start: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     places, units, width = np.arange(len(rows)), rows["unit"].to_numpy(), 2 * len(pairs) + 2
-    sizes, counts, cells = _entries(rows, kinds)
+    sizes, counts, cells = _entries(rows, of_codes)
     profiles = np.bincount(np.repeat(places * width, sizes) + cells, counts, len(rows) * width).astype(np.int64)
     cells, counts = (field.to_numpy() for field in rows["amendments"].flatten().flatten())
     profiles[pc.list_parent_indices(rows["amendments"]).to_numpy() * width + cells] += counts
@@ -107,11 +112,12 @@ def _judged(words: DataFrame, classes: np.ndarray, start: np.ndarray, pairs: np.
     kinds, start = _compact(np.append(classes, len(pairs))), _compact(start)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        of_codes = _cells(kinds)
         for batch in batches:
             of_units = kinds[batch["unit"].to_numpy()]
             homes = pc.coalesce(batch["home"], pa.array(of_units, pa.int32())).to_numpy()
             placed = batch.drop_columns("home").append_column("home", pa.array(homes))
-            targets = np.concatenate([_best_classes(rows, kinds, start, pairs) for rows in _blocks(placed)])
+            targets = np.concatenate([_best_classes(rows, of_codes, start, pairs) for rows in _blocks(placed)])
             astir = (targets != of_units) | (homes != of_units)
             yield *batch.select(kept).filter(astir).columns, of_units[astir], homes[astir], targets[astir]
 
@@ -222,24 +228,31 @@ def _with_amendments(words: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _exchange_rare(neighbours: Neighbours, settled: _Clustering, sweeps: int) -> tuple[DataFrame, np.ndarray]:
-    classes, pairs, words = settled.classes, settled.pairs, neighbours.rare
-    merit, kept = log_likelihood(pairs), neighbours.rare.columns
+    classes, pairs, merit = settled.classes, settled.pairs, log_likelihood(settled.pairs)
+
+    def judge(words: DataFrame) -> DataFrame:
+        return materialize(_judged(words, classes, settled.start, pairs, *neighbours.rare.columns))
+
+    astir = judge(neighbours.rare)
+    links = neighbours.links.join(astir, "id", "left_semi")
+    links = materialize(links.join(astir.select(F.col("id").alias("next_id")), "next_id", "left_semi"))
     for sweep in range(sweeps):
-        earlier_merit, astir = merit, materialize(_judged(words, classes, settled.start, pairs, *kept))
+        earlier_merit = merit
+        if sweep:
+            astir = judge(_with_amendments(astir, links))
         for halvings in range(63):
             chosen = (F.col("target") != F.col("home")) & (F.xxhash64("id", F.lit(sweep)) % (1 << halvings) == 0)
-            tried = astir.withColumns({"chosen": chosen, "home": F.when(chosen, F.col("target")).otherwise(F.col("home"))})
+            tried = astir.withColumn("chosen", chosen).withColumn("home", F.expr("if(chosen, target, home)"))
             moving, away = tried.agg(F.count_if("chosen"), F.count_if(F.expr(_MOVED))).first()
             if not moving:
                 break
-            changed = settled.pairs + _change_in_pairs(tried.where(_MOVED), neighbours.links, classes, len(pairs))
+            changed = settled.pairs + _change_in_pairs(tried.where(_MOVED), links, classes, len(pairs))
             if (reached := log_likelihood(changed) - _leaving_cost(len(pairs)) * away) > merit:
                 astir, pairs, merit = tried, changed, reached
                 break
         log.info("a sweep moved %d rare words and gained %.0f nats", moving, merit - earlier_merit)
         if merit - earlier_merit <= _LEAST_GAIN * pairs.sum():
             break
-        words = _with_amendments(astir, neighbours.links)
     return astir.where(_MOVED).select("id", "home"), pairs
 
 

@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from plantspark.llm.arrays import offsets_of, segment_sums
-
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -110,7 +108,8 @@ def move_each(bigrams: np.ndarray, classes: np.ndarray, pairs: np.ndarray, besid
     frequencies = bigrams.sum(axis=1) + beside[:, 0].sum(axis=1)
     for word in _by_frequency(frequencies)[: np.count_nonzero(frequencies[1:])]:
         home, itself = classes[word], bigrams[word, word]
-        after, before = beside[word] + [np.bincount(classes, side, len(pairs)) for side in (bigrams[word], bigrams[:, word])]
+        among = [np.bincount(classes, side, len(pairs)) for side in (bigrams[word], bigrams[:, word])]
+        after, before = beside[word] + among
         after[home] -= itself
         before[home] -= itself
         pairs[home] -= after

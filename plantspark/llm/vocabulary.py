@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import mix, offsets_of, runs, segment_sums
+from plantspark.llm.arrays import mix, offsets_of, runs
 from plantspark.llm.frames import annotate, map_partitions, text_slices
 from plantspark.llm.words import Words
 from plantspark.sources.scratch import materialize
@@ -28,8 +28,11 @@ _ENDING_BYTES = 3
 # How many words, and how many words with their neighbours, a task combines before it sends them on.
 _HELD_WORDS, _HELD_OCCURRENCES = 3 << 20, 1 << 20
 
-_OCCURRENCES = "id long, unit int, around binary, followers array<long>"
-_NEIGHBOURS = "id long, unit int, around binary, counts binary, followers array<long>"
+# A neighbour's code takes the low bits of its entry, and its count the others.
+_CODE_BITS = 24
+
+_OCCURRENCES = "id long, unit int, around binary, followers binary"
+_NEIGHBOURS = "id long, unit int, around binary, next_id long"
 
 
 def _endings(words: Words, chosen: np.ndarray | slice, groups: int) -> np.ndarray:
@@ -112,14 +115,18 @@ def count_words(texts: DataFrame, ending_groups: int) -> DataFrame:
 def most_frequent(counts: DataFrame, size: int, *columns: str) -> pa.Table:
     """`id`, `count` and `columns` of at most `size` words from the top, the most frequent first.
 
-    A histogram finds the cut, so nothing else is moved. Words of equal count stay on one side of it.
+    A histogram finds the cut, so little else is moved. Among words of about equal count, their ids decide.
     """
     level = F.floor(64 * F.log2("count"))
     histogram = sorted(counts.groupBy(level).count().collect(), reverse=True)
-    fitting = np.cumsum([words for _, words in histogram]) <= size
-    cut = -1 if fitting.all() else histogram[fitting.sum()][0]
-    top = counts.where(level > cut).select("id", "count", *columns).toArrow()
-    return top.sort_by([("count", "descending"), ("id", "ascending")])
+    room, chosen = size, F.lit(True)
+    for cut, words in histogram:
+        if words > room:
+            chosen = (level > cut) | ((level == cut) & (F.pmod("id", F.lit(words)) < room))
+            break
+        room -= words
+    top = counts.where(chosen).select("id", "count", *columns).toArrow()
+    return top.sort_by([("count", "descending"), ("id", "ascending")])[:size]
 
 
 def _unit_bigrams(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[Sequence]:
@@ -135,13 +142,13 @@ def _unit_bigrams(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[S
 def unit_bigrams(texts: DataFrame, units: Units) -> np.ndarray:
     """How often each of a few units (a row) is followed by each other."""
     seen = map_partitions(texts, partial(_unit_bigrams, units=units), "cell int, count long")
-    return dense_sums(seen, len(units) ** 2).reshape(len(units), -1)
+    return dense_sums(seen.repartition("cell"), len(units) ** 2).reshape(len(units), -1)
 
 
 class Neighbours(NamedTuple):
     """The bigram counts of words, as sparse rows: a word's `id` and `unit`, and what is `around` it.
 
-    `around` packs 32-bit codes, each once, and `counts` their 64-bit counts. A code is twice the
+    `around` packs each code once with its count, and `entries` reads them. A code is twice the
     neighbour's unit, plus 1 if it follows the word. The word itself is the unit after the last.
     `rare` has the words that are not `listed`. As neighbours they show only as their groups, so
     `links` has the `id` and `next_id` of each place where one of them follows another.
@@ -158,13 +165,19 @@ def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
-def unpacked(rows: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+def _unpacked(rows: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all packed rows, and how many each row has."""
     _, offsets, data = rows.cast(pa.binary()).buffers()
     offsets = np.frombuffer(offsets, np.int32)[rows.offset : rows.offset + len(rows) + 1]
     return np.frombuffer(data[offsets[0] : offsets[-1]], kind), np.diff(offsets) // np.dtype(kind).itemsize
 
 
+def entries(around: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes and counts of the neighbours of several words, and how many each word has."""
+    packed, sizes = _unpacked(around, np.int64)
+    return packed & (1 << _CODE_BITS) - 1, packed >> _CODE_BITS, sizes
+
+
 def _in_context(texts: pa.Array, units: Units, skipped: int) -> pa.RecordBatch:
     words = lower_words(texts)
     own = units.of(words)
@@ -183,7 +196,7 @@ def _by_word(lot: list[pa.RecordBatch], units: Units) -> Sequence:
     first, sizes = runs(ids := ids[order])
     own, before, after = (gathered(name)[order] for name in ("unit", "before", "after"))
     linked = np.flatnonzero((own >= units.first_group) & (after >= units.first_group) & (after < len(units)))
-    followers = pa.ListArray.from_arrays(np.searchsorted(linked, offsets_of(sizes)), gathered("next_id")[order[linked]])
+    followers = _packed(gathered("next_id")[order[linked]], np.diff(np.searchsorted(linked, offsets_of(sizes))))
     return ids[first], own[first], _packed(np.column_stack([2 * before, 2 * after + 1]), 2 * sizes), followers
 
 
@@ -197,20 +210,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     ids, units, sizes, around, counts = (np.empty(0, np.int64) for _ in range(5))
 
     def first_words(words: int) -> Sequence:
-        codes, own_sizes = around.astype(np.int32), sizes[:words]
-        return ids[:words], units[:words], _packed(codes, own_sizes), _packed(counts, own_sizes), pa.nulls(words)
+        return ids[:words], units[:words], _packed(counts << _CODE_BITS | around, sizes[:words]), pa.nulls(words)
 
     for batch in batches:
-        links = batch.filter(pc.greater(pc.list_value_length(batch["followers"]), 0))
-        yield links["id"], links["unit"], pa.nulls(len(links)), pa.nulls(len(links)), links["followers"]
+        next_ids, followers = _unpacked(batch["followers"], np.int64)
+        yield np.repeat(batch["id"], followers), pa.nulls(len(next_ids)), pa.nulls(len(next_ids)), next_ids
 
-        new, new_sizes = unpacked(batch["around"], np.int32)
+        new, new_sizes = _unpacked(batch["around"], np.int32)
         ids, units = np.append(ids, batch["id"]), np.append(units, batch["unit"])
         first, _ = runs(ids)
         owners = np.repeat(np.arange(len(first)), np.add.reduceat(np.append(sizes, new_sizes), first))
-        places, entries = pd.factorize(owners << 32 | np.append(around, new))
+        places, keys = pd.factorize(owners << 32 | np.append(around, new))
         counts = np.bincount(places, np.append(counts, np.ones(len(new)))).astype(np.int64)
-        ids, units, sizes, around = ids[first], units[first], np.bincount(entries >> 32), entries & 0xFFFFFFFF
+        ids, units, sizes, around = ids[first], units[first], np.bincount(keys >> 32), keys & 0xFFFFFFFF
         yield first_words(len(ids) - 1)
         ids, units, sizes, around, counts = ids[-1:], units[-1:], sizes[-1:], around[-sizes[-1] :], counts[-sizes[-1] :]
     yield first_words(len(ids))
@@ -221,6 +233,8 @@ def count_neighbours(texts: DataFrame, units: Units, skipped: int) -> Neighbours
 
     Those would be hot keys. Their bigrams with all other words can be read off the other words' rows.
     """
+    if 2 * len(units) + 1 >> _CODE_BITS:
+        raise ValueError("too many words are listed")
     shipped = texts.sparkSession.sparkContext.broadcast(units)
     gather = partial(_occurrences, units=shipped, skipped=skipped, size=_HELD_OCCURRENCES)
     by_word = map_partitions(texts, gather, _OCCURRENCES).repartition("id").sortWithinPartitions("id")
@@ -228,6 +242,4 @@ def count_neighbours(texts: DataFrame, units: Units, skipped: int) -> Neighbours
     table = materialize(map_partitions(by_word, _counted, _NEIGHBOURS).withColumn("kind", kind), "kind")
     shipped.destroy()
     listed, rare, links = (table.where(F.col("kind") == name).drop("kind") for name in Neighbours._fields)
-    return Neighbours(
-        listed.drop("followers"), rare.drop("followers"), links.select("id", F.explode("followers").alias("next_id"))
-    )
+    return Neighbours(listed.drop("next_id"), rare.drop("next_id"), links.select("id", "next_id"))
