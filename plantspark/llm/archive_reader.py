@@ -204,7 +204,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         if kind == "revisit":
             original = entry["original"] and original_at(**entry["original"])
             refers_to, payload = (original.page_id, original.payload) if original else (None, None)
-        rows.append((record.page_id, entry["url"], record.fields.get("warc-date"), kind, record.status, refers_to, payload))
+        date = record.fields.get("warc-date")
+        rows.append((record.page_id, entry["url"], date, kind, record.status, refers_to, payload))
         if (held := held + entry["length"] + len(payload or b"")) > _BATCH_BYTES:
             yield list(zip(*rows))
             rows, held = [], 0

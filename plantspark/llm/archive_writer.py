@@ -97,9 +97,10 @@ def _worded(captures: DataFrame, captured_at: Column) -> DataFrame:
     mime = F.when(is_revisit, "warc/revisit").otherwise("text/html")
     url, status = F.col("uri").alias("url"), F.lit("200").alias("status")
     details = F.to_json(F.struct(url, mime.alias("mime"), status, digest.alias("digest"), "page_id"))
+    entry = F.concat_ws(" ", key, F.date_format(captured_at, "yyyyMMddHHmmss"), F.rtrim(details, F.lit("}")))
     return captures.select(
         F.concat(head.cast("binary"), "payload", F.lit(b"\r\n\r\n")).alias("record"),
-        F.concat_ws(" ", key, F.date_format(captured_at, "yyyyMMddHHmmss"), F.rtrim(details, F.lit("}"))).alias("entry"),
+        entry.alias("entry"),
         F.to_json(F.struct(url, date.alias("ts"))).alias("page"),
     )
 

@@ -116,8 +116,11 @@ def _steps(batches: Iterator[pa.RecordBatch], names: Sequence[str], separator: s
     steps = np.tile(np.arange(size), math.factorial(size))
     applied = orders[np.arange(len(orders)), steps]
     order_names = pa.array([separator.join(names[index] for index in order) for order in orders])
-    # Per row and filter: 0 if the filter comes before the row's step, 1 if at it, and 2 if after it.
-    timing = 1 + np.sign(np.argsort(orders, axis=1) - steps[:, None])
+    timing = np.sign(np.argsort(orders, axis=1) - steps[:, None])
+
+    def selectors(before: tuple, here: tuple, after: tuple) -> np.ndarray:
+        """Per result row and filter, the selector for where the row's order has that filter."""
+        return np.array([before, here, after])[1 + timing]
 
     for batch in batches:
         for row, cells in enumerate(batch["cells"].to_pylist()):
@@ -125,10 +128,10 @@ def _steps(batches: Iterator[pa.RecordBatch], names: Sequence[str], separator: s
             for cell in cells:
                 counts[:, cell["cell"]] = cell["counts"]
             tensor = counts.reshape(-1, *[2] * size)
-            kept, removed, failing, only_failing = (
-                _contract(tensor, np.array(selection)[timing])
-                for selection in ((_PASS, _PASS, _ALL), (_PASS, _FAIL, _ALL), (_ALL, _FAIL, _ALL), (_PASS, _FAIL, _PASS))
-            )
+            kept = _contract(tensor, selectors(before=_PASS, here=_PASS, after=_ALL))
+            removed = _contract(tensor, selectors(before=_PASS, here=_FAIL, after=_ALL))
+            failing = _contract(tensor, selectors(before=_ALL, here=_FAIL, after=_ALL))
+            only_failing = _contract(tensor, selectors(before=_PASS, here=_FAIL, after=_PASS))
             shapley = removed[0] @ np.eye(size, dtype=np.int64)[applied]
             yield (
                 batch["part"].take(np.full(len(orders), row)),

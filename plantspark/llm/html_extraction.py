@@ -40,8 +40,8 @@ class Extractor:
 
 
 def _evidence(pages: Sequence[list[Part]], described: Iterable[Iterable[set]], numbers: Mapping[str, int]) -> Evidence:
-    starts = offsets_of(np.array(list(map(len, pages))))
-    links = np.array([(start + part.parent, part.depth) for start, page in zip(starts.tolist(), pages) for part in page])
+    starts = offsets_of(np.array(list(map(len, pages)))).tolist()
+    links = np.array([(start + part.parent, part.depth) for start, page in zip(starts, pages) for part in page])
     known = [sorted(numbers[token] for token in own if token in numbers) for page in described for own in page]
     listed = np.array([number for own in known for number in own], int)
     return Evidence(Forest(*links.T), *measures(pages), listed, offsets_of(np.array(list(map(len, known)))))

@@ -53,8 +53,11 @@ class _Composer:
 
 
 def hand_labelled() -> list[tuple[str, str]]:
+    def read(file: str) -> str:
+        return (_FOLDER / file).read_text("utf-8").strip()
+
     names = sorted(file.name.removesuffix(".html") for file in _FOLDER.iterdir() if file.name.endswith(".html"))
-    return [tuple((_FOLDER / f"{name}.{kind}").read_text("utf-8").strip() for kind in ("html", "txt")) for name in names]
+    return [(read(f"{name}.html"), read(f"{name}.txt")) for name in names]
 
 
 def composed(count: int, seed: int = 0) -> list[tuple[str, str]]:

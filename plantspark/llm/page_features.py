@@ -7,7 +7,7 @@ they stand, and only training gives them a meaning.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -94,75 +94,93 @@ def tokens(parts: list[Part]) -> Iterator[set[str]]:
         yield own
 
 
-def measures(pages: Sequence[list[Part]]) -> tuple[np.ndarray, np.ndarray]:
-    """For the parts of all pages in a row: numbers between about 0 and 1, and each one's share of its page's text."""
-    parts, sizes = [part for page in pages for part in page], np.array(list(map(len, pages)))
-    own, root = np.arange(len(parts)), np.repeat(offsets_of(sizes)[:-1], sizes)
-    kinds: dict[tuple, int] = {}
-    facts = [
-        (p.parent, p.previous, p.size, len(p.text), p.linked, p.level, len(p.names), p.text.endswith(_FULL_STOPS))
-        + ("article" in p.tags, "main" in p.tags, kinds.setdefault((*sorted(p.tags), *sorted(p.names)), len(kinds)))
-        for p in parts
-    ]
-    parent, previous, size, chars, linked, level, names, is_sentence, is_article, is_main, kind = np.array(facts).T
-    is_child, has_previous = parent >= 0, previous >= 0
-    parent, previous, following = root + parent.clip(0), np.where(has_previous, root + previous, own), own.copy()
-    following[previous[has_previous]] = own[has_previous]
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
+
+
+def _scaled(counts: np.ndarray, most: int) -> np.ndarray:
+    return np.log1p(np.minimum(counts, most)) / np.log1p(most)
+
+
+class _Trees:
+    """The parts of several pages in a row, and their relatives by number. One that lacks a relative has itself."""
 
-    def between(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        sums = offsets_of(values.astype(np.int64))
-        return sums[stops] - sums[starts]
+    def __init__(self, pages: Sequence[list[Part]]) -> None:
+        self.parts, sizes = [part for page in pages for part in page], np.array(list(map(len, pages)))
+        self.own, self.root = np.arange(len(self.parts)), np.repeat(offsets_of(sizes)[:-1], sizes)
+        parent, previous, self.size = self.values(lambda part: (part.parent, part.previous, part.size))
+        self.is_child, self.parent = parent >= 0, self.root + parent.clip(0)
+        self.previous, self.following = np.where(previous >= 0, self.root + previous, self.own), self.own.copy()
+        self.following[self.previous[previous >= 0]] = self.own[previous >= 0]
+        leaves = np.flatnonzero(self.size == 1)
+        self.first_block, self.last_block = leaves[np.searchsorted(leaves, self.own)], self.own + self.size - 1
 
-    def inside(values: np.ndarray) -> np.ndarray:
-        return between(values, own, own + size)
+    def values(self, describe: Callable[[Part], object]) -> np.ndarray:
+        return np.array(list(map(describe, self.parts))).T
 
-    def around(values: np.ndarray, scope: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sums before, inside and after each part, within its parent or its page."""
-        return between(values, scope, own), inside(values), between(values, own + size, scope + size[scope])
+    def inside(self, values: np.ndarray) -> np.ndarray:
+        return self.around(values, self.own)[1]
 
-    def of_children(values: np.ndarray | int) -> np.ndarray:
-        return np.bincount(parent, values * is_child, len(parts))
+    def around(self, values: np.ndarray, scope: np.ndarray) -> np.ndarray:
+        """The sums before, inside and after each part, within its `scope`: its parent or its page's root."""
+        edges = [scope, self.own, self.own + self.size, scope + self.size[scope]]
+        return np.diff(offsets_of(values.astype(np.int64))[edges], axis=0)
 
-    def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part / np.maximum(whole, 1)
+    def of_children(self, values: np.ndarray | int) -> np.ndarray:
+        return np.bincount(self.parent, values * self.is_child, len(self.parts))
 
-    def scaled(counts: np.ndarray, most: int) -> np.ndarray:
-        return np.log1p(np.minimum(counts, most)) / np.log1p(most)
+    def likeness(self) -> np.ndarray:
+        """A number that siblings share if they have the same tags and names."""
+        kinds: dict[tuple, int] = {}
+        kind = self.values(lambda part: kinds.setdefault((*sorted(part.tags), *sorted(part.names)), len(kinds)))
+        return np.unique(self.parent * len(kinds) + kind, return_inverse=True)[1]
 
-    data, offsets = utf8(pa.array([part.text for part in parts], pa.string()))
+
+def measures(pages: Sequence[list[Part]]) -> tuple[np.ndarray, np.ndarray]:
+    """For the parts of all pages in a row: numbers between about 0 and 1, and each one's share of its page's text."""
+    trees = _Trees(pages)
+    inside, around, parent, root = trees.inside, trees.around, trees.parent, trees.root
+    chars, linked, level, names = trees.values(lambda part: (len(part.text), part.linked, part.level, len(part.names)))
+    is_article, is_main = trees.values(lambda part: ("article" in part.tags, "main" in part.tags))
+    is_sentence = trees.values(lambda part: part.text.endswith(_FULL_STOPS))
+    data, offsets = utf8(pa.array([part.text for part in trees.parts], pa.string()))
     marks, digits = (segment_sums(np.frombuffer(data.translate(t), bool), offsets) for t in (_PUNCTUATION, _DIGITS))
-    unlinked, text, blocks, children = chars - linked, inside(chars), inside(chars > 0), of_children(1)
-    prose, link_share, held = inside(unlinked), ratio(inside(linked), text), of_children(unlinked)
-    _, groups, members = np.unique(parent * len(kinds) + kind, return_inverse=True, return_counts=True)
-    is_fullest = held == np.maximum.reduceat(held, offsets_of(sizes)[:-1]).repeat(sizes)
-    is_heading = (level > 0) & (link_share < 0.5)
-    leaves = np.flatnonzero(size == 1)
-    first, last = leaves[np.searchsorted(leaves, own)], own + size - 1
-
-    columns = [
-        scaled(prose, 5000),
+
+    unlinked, text, blocks, children = chars - linked, inside(chars), inside(chars > 0), trees.of_children(1)
+    prose, link_share, held = inside(unlinked), _ratio(inside(linked), text), trees.of_children(unlinked)
+    is_heading, kind = (level > 0) & (link_share < 0.5), trees.likeness()
+    alike, most_held = np.bincount(kind)[kind], np.zeros(len(held))
+    np.maximum.at(most_held, root, held)
+
+    of_itself = [
+        _scaled(prose, 5000),
         link_share,
-        scaled(blocks, 100),
-        scaled(ratio(inside(unlinked.clip(max=10_000) ** 2), prose), 1000),
-        ratio(10 * inside(marks), text).clip(max=1),
-        ratio(inside(digits), text),
-        ratio(inside(is_sentence), blocks),
-        ratio(inside(2 * linked > chars), blocks),
-        ratio(inside(is_heading), blocks),
-        scaled(inside(is_heading), 4),
-        ratio(held, prose),
-        ratio(of_children((members[groups] > 1) & (size > 1) & ~is_heading[first]), children),
-        scaled(children, 50),
-        scaled(names, 4),
-        scaled(members[groups] - 1, 20),
-        ratio(np.bincount(groups, prose * is_child)[groups], prose[parent]),
-        scaled(prose[root], 5000),
-        is_child,
-        is_heading[first],
-        *(values[end] for values in (scaled(prose, 1000), link_share) for end in (first, last, previous, following, parent)),
-        *((other != own) * flag for other in (previous, following) for flag in (1, kind[other] == kind)),
-        *(ratio(part, prose[scope]) for scope in (parent, root) for part in around(unlinked, scope)),
+        _scaled(blocks, 100),
+        _scaled(_ratio(inside(unlinked.clip(max=10_000) ** 2), prose), 1000),
+        _ratio(10 * inside(marks), text).clip(max=1),
+        _ratio(inside(digits), text),
+        *(_ratio(inside(flags), blocks) for flags in (is_sentence, 2 * linked > chars, is_heading)),
+        _scaled(inside(is_heading), 4),
+        _ratio(held, prose),
+        _ratio(trees.of_children((alike > 1) & (trees.size > 1) & ~is_heading[trees.first_block]), children),
+        _scaled(children, 50),
+        _scaled(names, 4),
+    ]
+    siblings = (trees.previous, trees.following)
+    relatives = (trees.first_block, trees.last_block, *siblings, parent)
+    of_relatives = [
+        _scaled(alike - 1, 20),
+        _ratio(np.bincount(kind, prose * trees.is_child)[kind], prose[parent]),
+        _scaled(prose[root], 5000),
+        trees.is_child,
+        is_heading[trees.first_block],
+        *(values[relative] for values in (_scaled(prose, 1000), link_share) for relative in relatives),
+        *((sibling != trees.own) * flag for sibling in siblings for flag in (1, kind[sibling] == kind)),
+    ]
+    landmarks = (is_heading, is_article, is_main, held == most_held[root])
+    of_its_place = [
+        *(_ratio(part, prose[scope]) for scope in (parent, root) for part in around(unlinked, scope)),
         *(found > 0 for scope in (parent, root) for found in around(is_heading & (level == 1), scope)),
-        *(found > 0 for flags in (is_heading, is_article, is_main, is_fullest) for found in around(flags, root)),
+        *(found > 0 for flags in landmarks for found in around(flags, root)),
     ]
-    return np.column_stack(columns).astype(np.float32), ratio(text, text[root])
+    return np.column_stack(of_itself + of_relatives + of_its_place).astype(np.float32), _ratio(text, text[root])

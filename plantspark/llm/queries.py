@@ -95,7 +95,9 @@ ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ),
-judged AS (SELECT *, if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY payload_digest), NULL) AS first FROM payloads)
+judged AS (
+    SELECT *, if(payload_bytes >= 100, min(page_id) OVER (PARTITION BY payload_digest), NULL) AS first FROM payloads
+)
 SELECT page_id, payload_bytes, payload_digest, if(first < page_id, 'revisit', 'response') AS record_type,
     if(first < page_id, first, NULL) AS refers_to
 FROM judged
@@ -235,5 +237,5 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "archives")
     archive_writer.write_packages(read_table(spark, data_dir, "pages"), folder)
     records = archive_reader.read_records(archive_reader.read_index(spark, folder))
-    size, digest = F.length("payload").cast("long"), F.sha2("payload", 256)
-    return records.select("page_id", size.alias("payload_bytes"), digest.alias("payload_digest"), "record_type", "refers_to")
+    size, digest = F.length("payload").cast("long"), F.sha2("payload", 256).alias("payload_digest")
+    return records.select("page_id", size.alias("payload_bytes"), digest, "record_type", "refers_to")

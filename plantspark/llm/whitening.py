@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantspark.llm.arrays import offsets_of, ranges, segment_sums
+from plantspark.llm.arrays import offsets_of, segment_sums
 from plantspark.llm.frames import annotate, map_partitions
 from plantspark.llm.jacobi_davidson import largest_eigenpairs, precision
 from plantspark.sources.scratch import materialize, scratch_scope
@@ -65,8 +65,9 @@ class _Vectors:
     def matrix(self, length: int) -> np.ndarray:
         """The sound vectors of one positive length, as rows."""
         starts = self.offsets[:-1][self.lengths == length]
-        whole = len(starts) * length == len(self.entries)
-        return (self.entries if whole else self.entries[ranges(starts, np.full(len(starts), length))]).reshape(-1, length)
+        if len(starts) * length == len(self.entries):
+            return self.entries.reshape(-1, length)
+        return self.entries[starts[:, None] + np.arange(length)]
 
 
 def _fixed_point(lists: pa.Array, scale: int, offset: int) -> Sequence:

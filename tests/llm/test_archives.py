@@ -121,7 +121,8 @@ def test_only_wanted_records_and_their_originals_are_read_and_damage_is_named(sp
 
 
 def test_missing_and_unsafe_urls_cannot_break_a_record(spark, tmp_path):
-    write_packages(pages_of(spark, [(1, None, "a"), (2, "a b\r\nWARC-Type: 😀", "b"), (None, "", None)]), f"{tmp_path}/out")
+    pages = pages_of(spark, [(1, None, "a"), (2, "a b\r\nWARC-Type: 😀", "b"), (None, "", None)])
+    write_packages(pages, f"{tmp_path}/out")
     found = read_records(read_index(spark, f"{tmp_path}/out")).select("url", "payload")
     assert rows(found) == [("a%20b%0D%0AWARC-Type:%20😀", b"b"), ("urn:page:", b""), ("urn:page:1", b"a")]
 

@@ -67,7 +67,8 @@ def test_words_that_end_alike_are_classed_by_their_own_neighbours(spark, swept_f
     texts = [f"the n{n}ing is" for n in range(6)] * 20 + [f"we v{n}ing it" for n in range(3)] * 10
     # The neighbours need habits of their own, or they would share classes and tell nothing.
     texts += ["the is", "it we"] * 30
-    fitted = class_language_model.fit(numbered(spark, texts), 8, single_words=4, ending_groups=1, swept_first=swept_first)
+    settings = {"classes": 8, "single_words": 4, "ending_groups": 1, "swept_first": swept_first}
+    fitted = class_language_model.fit(numbered(spark, texts), **settings)
     own = dict(fitted.vocabulary.select("word", "class").collect())
     assert {own[f"n{n}ing"] for n in range(6)}.isdisjoint(own[f"v{n}ing"] for n in range(3))
     assert fitted.transitions == pytest.approx(recounted_transitions(texts, fitted))

@@ -21,7 +21,8 @@ def held_out_with_truth(spark, folder, query, truth):
 def test_examples_are_bounded_and_settle_odd_labels(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d")])
     labels = table(spark, "doc_id bigint, toxic bigint", [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])
-    assert rows(distinct_labelled_texts(docs, labels, "toxic", 10).drop("version")) == [(False, None), (True, "a"), (True, "b")]
+    examples = distinct_labelled_texts(docs, labels, "toxic", 10)
+    assert rows(examples.drop("version")) == [(False, None), (True, "a"), (True, "b")]
     assert distinct_labelled_texts(docs, labels, "toxic", 1).count() == 1
 
 

@@ -29,7 +29,8 @@ def test_mutated_excerpts_are_judged_as_by_trying_every_shift(spark, monkeypatch
     for number in range(400):
         space, words = pick.choice(items)
         excerpt = space.join([word if pick.random() > 0.15 else "龍" for word in words][pick.choice([0, 0, 0, 1, 3]) :])
-        texts.append(space.join([prose(number, pick.choice([0, 9])), excerpt.upper(), prose(-number, pick.choice([0, 9]))]))
+        before, after = (prose(seed, pick.choice([0, 9])) for seed in (number, -number))
+        texts.append(space.join([before, excerpt.upper(), after]))
     items = [space.join(words) for space, words in items]
     expected = [(n, k) for n, text in enumerate(texts) for k, item in enumerate(items) if brute_force.leaks(text, item)]
     found = find_overlaps(numbered(spark, texts), benchmark(spark, enumerate(items)))
@@ -81,7 +82,7 @@ def test_a_stock_opening_does_not_pair_all_items_with_all_documents(spark, monke
     monkeypatch.setattr(decontamination, "_candidates", counted)
     opening, compared = "Which of the following statements is most likely", []
     items = [f"{opening} {prose(f'item {n}', 12)}" for n in range(2000)]
-    altered = " ".join("other" if place in (8, 10, 13, 16, 17, 18) else word for place, word in enumerate(items[7].split()))
+    altered = " ".join("other" if at in (8, 10, 13, 16, 17, 18) else word for at, word in enumerate(items[7].split()))
     docs = numbered(spark, [altered, *(f"{prose(n, 5)} {opening} {prose(-n, 12)}" for n in range(1, 2000))])
     found = find_overlaps(docs, benchmark(spark, enumerate(items)))
     assert found.select("doc_id", "item_id", "item_words", "matched_words").collect() == [(0, 7, 20, 13)]

@@ -50,14 +50,16 @@ LAYOUTS = [
     f"<article>{TITLE}{BODY.replace('<p>Ne.</p>', '<h2 id=binary-search>Ne.</h2>')}</article>",
     f"<article>{TITLE}{BODY}</article>".replace("<p>Ne.</p>", "<h2><a href='#ne'>Ne.</a></h2>"),
     *(
-        f"<nav>{LINKS}</nav><article>{TITLE}<p>{BLOCKS[1]}</p><section id='{name}'><h2>Ne.</h2>{LAST_TWO}</section></article>"
+        f"<nav>{LINKS}</nav><article>{TITLE}<p>{BLOCKS[1]}</p>"
+        f"<section id='{name}'><h2>Ne.</h2>{LAST_TWO}</section></article>"
         for name in "related-work discussion side-effects market-share social-life binary-search legal-history".split()
     ),
     f"<article>{TITLE}<p>{BLOCKS[1]}</p><p>Ne.</p><section id='related-work'>{LAST_TWO}</section></article>",
     f"<nav>{LINKS}</nav><div class='page sidebar-left'><article><h2>{BLOCKS[0]}</h2>{BODY}</article></div>",
     f"<div class='page sidebar-left'><article><h2>{BLOCKS[0]}</h2>{BODY}</article><div>{LINKS}</div></div>",
     f"<form id='aspnetForm'><div id='content'><h2>{BLOCKS[0]}</h2>{BODY}</div></form>",
-    f"<nav>{LINKS}</nav><form id='aspnetForm'><div id='content'><h2>{BLOCKS[0]}</h2>{BODY}</div></form><footer>{OTHER}</footer>",
+    f"<nav>{LINKS}</nav><form id='aspnetForm'><div id='content'><h2>{BLOCKS[0]}</h2>{BODY}</div></form>"
+    f"<footer>{OTHER}</footer>",
     f"<h1>Site</h1><article class='post comments-open'><h2>{BLOCKS[0]}</h2>{BODY}</article>",
     f"<article>{TITLE}{BODY}<h2>3 Comments</h2>{OTHER * 3}</article>",
     f"<article>{TITLE}{BODY}<section><h2>3 Comments</h2><div><b>Ru</b>{OTHER}</div></section></article>",
@@ -72,8 +74,8 @@ def extractor(spark):
 
 @pytest.fixture(scope="module")
 def extract(spark, extractor):
-    return lambda pages, **settings: by_id(
-        html_extraction.extract(table(spark, "doc_id bigint, html string", enumerate(pages)), extractor, **settings), "text"
+    return lambda pages: by_id(
+        html_extraction.extract(table(spark, "doc_id bigint, html string", enumerate(pages)), extractor), "text"
     )
 
 
@@ -91,7 +93,8 @@ def test_messages_give_the_marginals_of_full_enumeration():
 
 def test_the_gradient_is_that_of_the_likelihood():
     random, forest = np.random.default_rng(4), Forest(np.array([-1, 0, 1]), np.arange(3))
-    evidence = Evidence(forest, random.normal(size=(3, 2)), random.random(3), np.array([0, 1, 1]), np.array([0, 2, 2, 3]))
+    tokens, offsets = np.array([0, 1, 1]), np.array([0, 2, 2, 3])
+    evidence = Evidence(forest, random.normal(size=(3, 2)), random.random(3), tokens, offsets)
     model = TreeModel(*(random.normal(size=shape) / 2 for shape in ((2, 5), (2, 5), (5,), (5, 12))))
     direction = [random.normal(size=weights.shape) for weights in model]
 
@@ -110,11 +113,12 @@ def test_the_labels_alone_decide_what_markup_means_and_repeated_rows_count_once(
         return "".join(parts[:: 1 if n % 2 else -1]), prose(n, 20)
 
     rows = [*map(page, range(1, 30)), (None, "x"), ("x", None)]
-    once, twice = (html_extraction.fit(table(spark, "html string, main_text string", rows * n), steps=60) for n in (1, 2))
+    schema = "html string, main_text string"
+    once, twice = (html_extraction.fit(table(spark, schema, rows * times), steps=60) for times in (1, 2))
     assert [text for text, chance in once.blocks([page(99)[0]])[0] if chance > 0.5] == [page(99)[1]]
     assert all(map(np.array_equal, once.model, twice.model))
     with pytest.raises(ValueError, match="no labelled pages"):
-        html_extraction.fit(table(spark, "html string, main_text string", rows[-2:]))
+        html_extraction.fit(table(spark, schema, rows[-2:]))
 
 
 def test_a_block_exactly_at_the_threshold_is_kept(extractor):

@@ -25,7 +25,8 @@ SPECTRA = {
 
 
 def vectors_of(spark, lists, kind=pa.float64()):
-    return spark.createDataFrame(pa.table({"vec_id": pa.array(range(len(lists)), pa.int64()), "embedding": pa.array(lists, pa.list_(kind))}))
+    ids = pa.array(range(len(lists)), pa.int64())
+    return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": pa.array(lists, pa.list_(kind))}))
 
 
 def results(df, model, column="whitened"):
