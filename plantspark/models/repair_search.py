@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from plantspark.operators.tables import same_keys, stack
 from plantspark.session import parallelism
 from plantspark.sources.feeds import MAINTENANCE
 from plantspark.sources.layers import Layer
-from plantspark.sources.scratch import materialize, scratch_scope
+from plantspark.sources.scratch import materialize
 
 # The usual BM25 settings: how soon repeats of a word stop counting, and how much length matters.
 _SATURATION = 1.2
@@ -32,6 +31,9 @@ _PLAIN_LETTERS = {
     if re.fullmatch(f".{_ACCENTS}", parts := unicodedata.normalize("NFD", letter))
 }
 
+# What names a list of the orders that hold a word: a line or the fleet, and that word.
+_LIST = ["scope", "term"]
+
 _SHOWN = (
     "work_order_id",
     "start_timestamp",
@@ -56,10 +58,10 @@ def _description() -> Column:
 
 def build_index(work_orders: DataFrame, index: Layer) -> None:
     """Index the whole type, category and note of every different silver work order."""
-    with scratch_scope(index.spark):
-        documents = index.write("documents", _documents(work_orders))
+    with index.publishing() as both:
+        documents = both.write("documents", _documents(work_orders))
         # Sorted files let a search skip the pages that hold none of its words.
-        index.write("postings", _postings(documents).sortWithinPartitions("term"))
+        both.write("postings", _postings(documents).sortWithinPartitions("term"))
 
 
 def _documents(work_orders: DataFrame) -> DataFrame:
@@ -135,57 +137,85 @@ def answer(index: Layer, questions: DataFrame, top: int = 5, block_rows: int = 1
     a line searches the whole fleet, and one without a time the whole history. A question that shares
     no word with any such order, like a null or empty one, gets one row with a null `rank`.
 
-    The questions and the orders of a line, or of the fleet, are cut into blocks of about `block_rows`.
-    A task scores one block against another and passes on only the best, so a busy line is spread over
-    the cluster and no matches are shuffled. The size of the blocks does not change the result.
+    The result is that of scoring every order, but few are scored (Turtle and Flood, 1995). A handful
+    of orders per word first show what score a question's best must reach. An order is then scored
+    only if one of its words, with the most that all weaker words could add, can reach that. So a common
+    word fetches nothing. What remains is spread in blocks of `block_rows`, which change no result.
     """
-    asked = questions.select("question_id", "asked_at", F.col("line_id").alias("scope"), "question")
-    scopes = F.explode(F.array_distinct(F.array("line_id", F.lit(None)))).alias("scope")
-    sizes = materialize(
-        stack([index.require("documents").select("doc_id", scopes), asked.select("question_id", "scope")])
-        .groupBy("scope")
-        .agg(*(F.ceil(F.count(key) / block_rows).alias(f"{key}_blocks") for key in ("doc_id", "question_id")))
-        .where("doc_id_blocks > 0 AND question_id_blocks > 0")
-    )
-
-    def blocks(key: str) -> Column:
-        """An entry's own block among those of its side, or all blocks of the other side."""
-        count = F.col(f"{key}_blocks")
-        own = F.array(F.pmod(F.xxhash64(key), count))
-        return F.explode(F.when(F.col(key).isNotNull(), own).otherwise(F.sequence(F.lit(0), count - 1)))
-
+    scopes = F.explode(F.array_distinct(F.array(_scope(F.col("line_id")), _scope(F.lit(None))))).alias("scope")
     terms = F.explode(F.array_distinct(_words(F.col("question")))).alias("term")
-    postings = index.require("postings").select("term", "doc_id", "start_timestamp", "weight", scopes)
-    tile = ["scope", "order_block", "question_block"]
-    matches = (
-        stack([postings, asked.select("question_id", "asked_at", "scope", terms)])
-        .alias("entries")
-        .join(sizes.alias("sizes"), same_keys("entries", "sizes", ["scope"]))
-        .select("entries.*", blocks("doc_id").alias("order_block"), blocks("question_id").alias("question_block"))
-        .repartition(parallelism(index.spark), *tile)
-        .groupBy(*tile, "term")
-        .agg(
-            F.expr("collect_list(struct(doc_id, start_timestamp, weight)) FILTER (WHERE doc_id IS NOT NULL) AS orders"),
-            F.expr("collect_list(struct(question_id, asked_at)) FILTER (WHERE question_id IS NOT NULL) AS askers"),
-        )
-        .select(*tile, F.inline("orders"), F.inline("askers"))
-        .where("asked_at IS NULL OR start_timestamp < asked_at")
-    )
-    best = _best(index, matches, ["question_id"], top, tile)
-    found = best.select("question_id", "rank", "score", F.col("line_id").alias("order_line_id"), *_SHOWN)
+    asked = questions.select("question_id", "asked_at", _scope(F.col("line_id")).alias("scope"), terms)
+    postings = index.require("postings").join(asked.select("term").distinct(), "term", "left_semi")
+    weights = postings.groupBy("doc_id").agg(F.expr("map_from_entries(collect_list((term, weight))) AS weights"))
+    wanted = postings.select("*", scopes).join(materialize(asked.select(*_LIST).distinct()), _LIST, "left_semi")
+    entries = materialize(wanted.join(weights, "doc_id").drop("line_id"))
+
+    probes = _strongest_first(asked, entries)
+    # The heaviest orders set a high bar, and the earliest ones set one for early questions.
+    orders = (F.desc("weight"), F.asc_nulls_last("start_timestamp"))
+    ranks = (F.row_number().over(Window.partitionBy(*_LIST).orderBy(order, "doc_id")) for order in orders)
+    samples = stack(entries.withColumn("nth", rank).where(F.col("nth") <= 2 * top) for rank in ranks)
+    sampled = _scored(probes.join(materialize(samples), _LIST)).distinct()
+    bars = _ranked(sampled, ["question_id"], top).where(F.col("rank") == top).select("question_id", "score")
+
+    needed = probes.join(bars, "question_id", "left").withColumn("need", F.expr("coalesce(score, 0) - rest - 1e-5"))
+    best = _ranked(_scored(_candidates(needed.drop("score"), entries, block_rows)), ["question_id"], top)
+    found = best.join(index.require("documents"), "doc_id")
+    found = found.select("question_id", "rank", "score", F.col("line_id").alias("order_line_id"), *_SHOWN)
     return questions.select("question_id", "asked_at", "line_id").join(found, "question_id", "left")
 
 
-def _best(index: Layer, matches: DataFrame, question: list[str], top: int, tile: Sequence[str] = ()) -> DataFrame:
-    """Each question's highest-scoring documents. Among equal scores, recent ones come first.
+def _scope(line: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("line "), line), F.lit("fleet"))
 
-    If `matches` is partitioned by the columns `tile`, the scores are summed where they lie.
+
+def _strongest_first(asked: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each question's words that any order has, with their `place` among its `terms` by falling `bound`.
+
+    That is the most that the word weighs in any of its `orders`, and `rest` sums the bounds after it.
     """
+    lists = materialize(entries.groupBy(*_LIST).agg(F.max("weight").alias("bound"), F.count("*").alias("orders")))
+    in_order = Window.partitionBy("question_id").orderBy(F.desc("bound"), "term")
+    after, whole = (in_order.rowsBetween(first, Window.unboundedFollowing) for first in (1, Window.unboundedPreceding))
+    columns = {
+        "place": F.row_number().over(in_order),
+        "rest": F.zeroifnull(F.sum("bound").over(after)),
+        "terms": F.collect_list("term").over(whole),
+    }
+    return materialize(asked.join(lists, _LIST).withColumns(columns))
+
+
+def _candidates(probes: DataFrame, entries: DataFrame, block_rows: int) -> DataFrame:
+    """Once each, the pairs of a question and an order whose strongest shared word has the weight that it `need`s."""
+    probes = materialize(probes.where("bound >= need"))
+    blocks = (F.ceil(count / block_rows) for count in (F.max("orders"), F.count("*")))
+    lists = probes.groupBy(*_LIST).agg(F.min("need"), *blocks).toDF(*_LIST, "least_need", "doc_ids", "question_ids")
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block of its side, and in all blocks of the other."""
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(f"{other}_block")
+        placed = rows.select("*", F.pmod(F.xxhash64(own), f"{own}s").alias(f"{own}_block"), every)
+        return placed.drop(*lists.columns[len(_LIST) :]).repartition(parallelism(rows.sparkSession), *tile)
+
+    tile = [*_LIST, "doc_id_block", "question_id_block"]
+    orders = tiled(entries.join(lists, _LIST).where("weight >= least_need"), "doc_id", "question_id")
+    pairs = tiled(probes.join(lists, _LIST), "question_id", "doc_id").join(orders, tile)
+    return pairs.where("weight >= need AND NOT exists(slice(terms, 1, place - 1), t -> map_contains_key(weights, t))")
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    score = "round(aggregate(terms, 0D, (total, t) -> total + coalesce(weights[t], 0D)), 6) AS score"
+    earlier = pairs.where("asked_at IS NULL OR start_timestamp < asked_at")
+    return earlier.selectExpr("question_id", "doc_id", "start_timestamp AS started", score)
+
+
+def _ranked(scores: DataFrame, question: list[str], top: int) -> DataFrame:
+    """Each question's highest-scoring documents. Among equal scores, recent ones come first."""
     ranking = Window.partitionBy(*question).orderBy(F.desc("score"), F.desc("started"), "doc_id")
-    return (
-        matches.groupBy(*tile, *question, "doc_id", F.col("start_timestamp").alias("started"))
-        .agg(F.round(F.sum("weight"), 6).alias("score"))
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= top)
-        .join(index.require("documents"), "doc_id")
-    )
+    return scores.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top)
+
+
+def _best(index: Layer, matches: DataFrame, question: list[str], top: int) -> DataFrame:
+    by_order = matches.groupBy(*question, "doc_id", F.col("start_timestamp").alias("started"))
+    scores = by_order.agg(F.round(F.sum("weight"), 6).alias("score"))
+    return _ranked(scores, question, top).join(index.require("documents"), "doc_id")

@@ -1,6 +1,7 @@
 """The index of work orders, on notes and questions that are made up for the tests."""
 
 import math
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -117,6 +118,24 @@ def test_the_sample_questions_get_the_scores_of_trying_every_order(spark, data_r
         assert found[question_id] == pytest.approx(sorted(scores, reverse=True)[:5] or [None], abs=1e-5)
 
 
+def test_common_words_do_not_pair_every_question_with_every_order(spark, layer, monkeypatch):
+    def counted(*arguments, candidates=repair_search._candidates):
+        scored.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(repair_search, "_candidates", counted)
+    pick, scored = random.Random(2), []
+    notes = [f"the part{n % 100} was {'very ' * pick.randrange(9)}worn" for n in range(3000)]
+    records = [{"line_id": "A", "start_timestamp": at(n), "resolution_note": note} for n, note in enumerate(notes)]
+    repair_search.build_index(clean_maintenance(feed_table(spark, MAINTENANCE, records)), layer)
+    asked = [(n, at(3000), "A", f"was the part{n % 100} worn?") for n in range(1000)]
+    found = repair_search.answer(layer, table(spark, QUESTIONS.schema.replace("`", ""), asked))
+
+    shortest_and_newest = sorted(range(7, 3000, 100), key=lambda n: (len(notes[n]), -n))[:5]
+    assert column(found.where("question_id = 7"), "start_timestamp", "rank") == list(map(at, shortest_and_newest))
+    assert scored[0] < 3000 * 1000 / 200
+
+
 def test_precedents_are_earlier_orders_of_the_same_line(index):
     found = repair_search.precedents(index).orderBy("rank").collect()
     assert {(row.line_id, row.problem_order_id) for row in found} == {("A", "W5")}
