@@ -23,16 +23,17 @@ def crew_load(work_orders: DataFrame, config: PlantConfig = DEFAULT_CONFIG) -> D
     and emergency work. `peak_technicians` is the most at work at once, first reached at `peak_at`.
     """
     orders = materialize(valid_rows(work_orders).where("technicians > 0").select(*_ORDER).distinct())
-    pieces = slice_by_clock(orders, "start_timestamp", "end_timestamp", config.shifts).withColumnRenamed("stretch", "shift")
+    pieces = slice_by_clock(orders, "start_timestamp", "end_timestamp", config.shifts)
 
     def hours(technicians: Column) -> Column:
         return F.sum(technicians * F.col("seconds")).cast("double") / HOUR
 
-    crew, keys = F.col("technicians"), ["date", "shift"]
+    crew, keys = F.col("technicians"), ["date", "stretch"]
+    repair_crew = F.when(F.col("maintenance_type").isin(CORRECTIVE, EMERGENCY), crew).otherwise(0)
     totals = pieces.groupBy(*keys).agg(
         F.count_distinct(F.struct(*_ORDER)).alias("order_count"),
         hours(crew).alias("technician_hr"),
-        hours(F.when(F.col("maintenance_type").isin(CORRECTIVE, EMERGENCY), crew).otherwise(0)).alias("repair_technician_hr"),
+        hours(repair_crew).alias("repair_technician_hr"),
     )
     peaks = peak_load(pieces, keys, "_from", "_to", "technicians")
-    return totals.join(peaks.withColumnRenamed("peak", "peak_technicians"), keys)
+    return totals.join(peaks, keys).withColumnsRenamed({"stretch": "shift", "peak": "peak_technicians"})

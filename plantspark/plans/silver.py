@@ -162,7 +162,10 @@ def derived_columns(feed: Feed, config: PlantConfig) -> list[str]:
 
 
 def clean_feed(records: DataFrame, feed: Feed, config: PlantConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Clean any feed, whatever columns its source has added. One named like a derived column gets `source_` before it."""
+    """Clean any feed, whatever columns its source has added.
+
+    One that is named like a derived column is kept with `source_` before its name.
+    """
     records = make_room(parse_times(records, feed), derived_columns(feed, config))
     return show_added(CLEANERS[feed.domain](hide_added(records, [*feed.all_columns, *config.measurements]), config))
 

@@ -25,5 +25,6 @@ class FileOrder:
 
     def number(self, rows: DataFrame, place: Column) -> DataFrame:
         """Add `ingest_seq` to rows just read from these files, given each one's rising `place` in its file."""
-        placed = rows.select(F.struct(*map(quoted, rows.columns)), "_metadata.file_path", place).toDF("row", "uri", "place")
+        row = F.struct(*map(quoted, rows.columns))
+        placed = rows.select(row, "_metadata.file_path", place).toDF("row", "uri", "place")
         return placed.join(self.starts, "uri", "left").selectExpr(f"before + place AS {ARRIVAL}", "row.*")

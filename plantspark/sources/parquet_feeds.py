@@ -25,7 +25,8 @@ def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return None
 
     for batch in batches:
-        yield batch.append_column("columns", pa.array(map(columns_of, batch["path"].to_pylist()), pa.list_(pa.string())))
+        columns = pa.array(map(columns_of, batch["path"].to_pylist()), pa.list_(pa.string()))
+        yield batch.append_column("columns", columns)
 
 
 def _layouts(spark: SparkSession, folder: str) -> Iterator[tuple[str, list[str], list[str]]]:

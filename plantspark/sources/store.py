@@ -91,7 +91,9 @@ class TableStore:
         """Whether a commit has recorded this load, or this position in a stream."""
         return self.position(source) >= position
 
-    def read(self, name: str, like: DataFrame | None = None, partitions: Sequence[str | None] | None = None) -> DataFrame:
+    def read(
+        self, name: str, like: DataFrame | None = None, partitions: Sequence[str | None] | None = None
+    ) -> DataFrame:
         """A table's rows. Inside a commit, this includes what the commit has written so far.
 
         A table that was never written is empty with the columns of `like`. If only some values of
@@ -110,7 +112,9 @@ class TableStore:
             return self.read(table.name, rows if like is None else like)
         return self._scan(table.name, self._folders_of(table, rows))
 
-    def look_up(self, table: Table, rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
+    def look_up(
+        self, table: Table, rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = None
+    ) -> DataFrame:
         """The saved rows that equal one of `rows` in `keys`, by default the table's. Only their partitions are read."""
         return with_keys(self.near(table, rows, like), rows, keys or table.keys)
 
@@ -235,7 +239,7 @@ class TableStore:
         return {partition: saved[partition] for partition in saved if _values(partition) in wanted}
 
     def _partitions_in(self, table: Table, path: str) -> Iterable[str]:
-        found = files.matching(self.spark, "/".join([files.escape_pattern(path), *(f"{name}=*" for name in table.layout)]))
+        found = files.matching(self.spark, files.escape_pattern(path) + "".join(f"/{name}=*" for name in table.layout))
         return ("/".join(folder.rsplit("/", len(table.layout))[1:]) for folder in found)
 
     def _in_saved_columns(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -262,7 +266,8 @@ class TableStore:
             # Each partition gets few, full files, while a large one is still written by many tasks.
             rows = rows.hint("rebalance", *table.layout).sortWithinPartitions(*table.layout, *table.bucket_by)
         rows.write.parquet(folder.path, "append", table.layout)
-        return {p: {version: files.size_of(self.spark, f"{folder.path}/{p}")} for p in self._partitions_in(table, folder.path)}
+        written = self._partitions_in(table, folder.path)
+        return {partition: {version: files.size_of(self.spark, f"{folder.path}/{partition}")} for partition in written}
 
     def _swap(self, name: str, old: Folders, new: Folders) -> None:
         saved = self._tables[name]["folders"]
@@ -277,6 +282,7 @@ class TableStore:
             self._swap(table.name, folders, self._write(table, remaining))
 
     def _add(self, table: Table, new: Folders) -> DataFrame:
+        """Make a new version part of its table, and keep the table's buckets and folders in proportion."""
         self._swap(table.name, {}, new)
         entry = self._tables[table.name]
         if (buckets := self._fitting_buckets(table, entry["folders"])) >= 2 * entry["buckets"]:

@@ -92,7 +92,8 @@ def merged_medians(store, changes):
     lines = changes.select("line_id").distinct()
     with store.commit():
         cells = medians.count_values(store, changes, lines, ["kw"])
-        return dict(medians.current_medians(store, cells, lines.withColumn("column_name", F.lit("kw")), ["kw"]).collect())
+        wanted = lines.withColumn("column_name", F.lit("kw"))
+        return dict(medians.current_medians(store, cells, wanted, ["kw"]).collect())
 
 
 @pytest.mark.parametrize("layout", ["whole", "ranges"])
@@ -128,7 +129,8 @@ def test_a_small_load_opens_only_its_buckets_of_the_key_index(watched):
         load = feed_table(store.spark, feeds.ERP, ({"order_id": n and f"O{n}"} for n in ids))
         with store.commit():
             scores.refresh_scores(store, None, {feeds.ERP.domain: load}, DEFAULT_CONFIG)
-    assert rows(store.read(scores.TOTALS.name).selectExpr("row_count", "uniqueness * row_count / points")) == [(20_005, 20_001)]
+    rows_and_keys = store.read(scores.TOTALS.name).selectExpr("row_count", "uniqueness * row_count / points")
+    assert rows(rows_and_keys) == [(20_005, 20_001)]
     assert opened[scores.key_index(feeds.ERP).name] < 20_000 / 5
 
 

@@ -141,14 +141,15 @@ def test_a_failed_rerun_leaves_the_last_good_silver_and_gold_in_service(spark, t
 
     def deliver_and_run(actual, day):
         # The order and the work order are made up for the test.
-        records = {ERP.name: f"O1,A,{day},Spool,B1,10,{actual},90,Day", MAINTENANCE.name: f"W1,A,Corrective,,,,{actual},,,,"}
-        for feed in (ERP, MAINTENANCE):
-            (tmp_path / f"{feed.name}.csv").write_text(f"{','.join(feed.columns)}\n{records[feed.name]}")
+        records = (f"O1,A,{day},Spool,B1,10,{actual},90,Day", f"W1,A,Corrective,,,,{actual},,,,")
+        for feed, record in zip((ERP, MAINTENANCE), records):
+            (tmp_path / f"{feed.name}.csv").write_text(f"{','.join(feed.columns)}\n{record}")
         run_everything(spark, str(tmp_path), lake.folder)
 
     def served():
         bundle = KpiBundle(spark, lake.gold.folder, lake.silver.folder)
-        silver = [lake.silver.require("erp").first().actual_units, lake.silver.require("maintenance").first().duration_hr]
+        order, work_order = (lake.silver.require(name).first() for name in ("erp", "maintenance"))
+        silver = (order.actual_units, work_order.duration_hr)
         return {*silver, bundle.production.first().actual_units, bundle.maintenance.first().total_duration_hr}
 
     deliver_and_run(9, "2026-02-28")

@@ -50,7 +50,8 @@ def test_any_sequence_of_merges_matches_a_list_and_is_read_without_a_join(sessio
     store.compact()
     reopened = TableStore(spark, str(tmp_path))
     (folder,) = reopened.folders_in_use()
-    assert rows(reopened.read("notes")) == rows(spark.read.parquet(folder).select("key", "n")) == sorted(expected, key=repr)
+    plain = spark.read.parquet(folder).select("key", "n")
+    assert rows(reopened.read("notes")) == rows(plain) == sorted(expected, key=repr)
 
 
 def test_a_merge_rewrites_only_the_partitions_of_its_rows_and_the_old_ones_expire(spark, tmp_path):
