@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -39,7 +40,7 @@ class Extractor:
         return [[(part.text, chance) for part, chance in zip(parts, chances) if part.text] for parts in pages]
 
 
-def _evidence(pages: Sequence[list[Part]], described: Iterable[Iterable[set]], numbers: Mapping[str, int]) -> Evidence:
+def _evidence(pages: Sequence[list[Part]], described: Iterable[Iterable], numbers: Mapping[str, int]) -> Evidence:
     starts = offsets_of(np.array(list(map(len, pages)))).tolist()
     links = np.array([(start + part.parent, part.depth) for start, page in zip(starts, pages) for part in page])
     known = [sorted(numbers[token] for token in own if token in numbers) for page in described for own in page]
@@ -66,7 +67,7 @@ def _true_states(parts: list[Part], main_text: str) -> list[int]:
 
 def _train(examples: Sequence[tuple[str, str]], steps: int) -> Extractor:
     pages = [outline(parse(html)) for html, _ in examples]
-    described = [list(tokens(page)) for page in pages]
+    described = [[tuple(map(sys.intern, own)) for own in tokens(page)] for page in pages]
     seen = Counter(token for page in described for token in set().union(*page))
     common = sorted(token for token, count in seen.items() if count >= min(_MIN_TOKEN_PAGES, len(pages) / 20))
     numbers = {token: number for number, token in enumerate(common)}
@@ -83,7 +84,8 @@ def fit(labelled: DataFrame, max_pages: int = 4000, max_page_bytes: int = 100_00
     from. Having no other page is an error; `page_examples.example_pages` offers made-up ones.
     """
     usable = labelled.select("html", "main_text").dropna().where(F.octet_length("html") <= max_page_bytes)
-    if not (examples := bounded_sample(usable.distinct(), max_pages, *usable.columns).collect()):
+    distinct = usable.distinct().withColumn("version", F.xxhash64(*usable.columns))
+    if not (examples := bounded_sample(distinct, max_pages, "version").drop("version").collect()):
         raise ValueError("there are no labelled pages")
     return _train(examples, steps)
 
