@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
-from plantspark.incremental import orders, readings, work_orders
+from plantspark.incremental import keys, orders, readings, work_orders
 from plantspark.jobs import ingest
 from plantspark.jobs.assessment import assess_quality
 from plantspark.jobs.bundle import KpiBundle, export_tables
@@ -43,6 +43,7 @@ _PATHS = {
     "target": "the folder to export to",
     "lines": "a table of ingest_seq, file_name and raw_text",
     "messages": "a table of message_seq, received_at, topic and payload",
+    "delivery": "a table of raw records of one feed",
     "load": "a table of raw sensor readings",
     "updates": "a table of work orders, each with the ingest_seq of its version",
     "extract": "a table of all production orders",
@@ -131,6 +132,13 @@ def merge_readings(spark: SparkSession, args: Arguments) -> None:
     readings.apply_load(store, _read(spark, args.load, feeds.SENSOR), args.load, args.config)
 
 
+def screen_keys(spark: SparkSession, args: Arguments) -> None:
+    """Count the keys of a Parquet delivery that are new, known from earlier ones, or repeated within it."""
+    feed = feeds.BY_DOMAIN[args.domain]
+    store = Layer(spark, args.folder).store(keys.key_index(feed).name)
+    _show(keys.screen_load(store, _read(spark, args.delivery, feed), feed, args.delivery), args)
+
+
 def merge_work_orders(spark: SparkSession, args: Arguments) -> None:
     """Merge Parquet updates into the silver work orders."""
     store = Lake(spark, args.output).silver.store(work_orders.WORK_ORDERS.name)
@@ -210,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     for sub in (command(run, "raw", "output"), command(refine, "raw", "output"), command(update, "landing", "output")):
-        sub.add_argument("--single-line", action="store_true", help="skip the check for line breaks in texts")
+        sub.add_argument("--single-line", action="store_true", help="take each line for one record")
         sub.add_argument("--missing-text", nargs="+", default=(), help="texts that mean missing")
     command(status, "output")
     command(assess, "silver", "gold")
@@ -222,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     command(ingest_lines, "lines", "output")
     command(ingest_messages, "messages", "output")
     command(merge_readings, "load", "output")
+    command(screen_keys, "delivery", "folder").add_argument("--domain", choices=feeds.BY_DOMAIN, required=True)
     command(merge_work_orders, "updates", "output").add_argument(
         "--start-from", help="a full Parquet extract to start the table afresh from"
     )

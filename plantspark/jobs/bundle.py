@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
-from plantspark.jobs.parallel import run_together
 from plantspark.operators.tables import stack
+from plantspark.parallel import run_together
 from plantspark.plans import kpis, reports
 from plantspark.plans.data_quality import score_domains
 from plantspark.plans.gold import empty_gold, reliability_kpis

@@ -106,6 +106,7 @@ class OwnFolder:
         """Let the folder outlast the process."""
         self._storage.cancelDeleteOnExit(self._location)
 
-    def remove(self) -> None:
-        self._storage.delete(self._location, True)
-        self._storage.cancelDeleteOnExit(self._location)
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder or, given like `/name`, a part of it."""
+        self._storage.delete(location := self._location.suffix(subfolder), True)
+        self._storage.cancelDeleteOnExit(location)

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass
+from functools import partial
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -23,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantspark.operators.tables import empty_table, quoted, stack, with_keys, without_keys
-from plantspark.session import BUCKET_BYTES
+from plantspark.parallel import run_together
+from plantspark.session import BUCKET_BYTES, RETENTION_SECONDS
 from plantspark.sources import files
-from plantspark.sources.scratch import materialize, scratch_scope
+from plantspark.sources.scratch import scratch_scope
 
 # The names of the folder levels that a store adds.
 VERSION, BUCKET = "_version", "_bucket"
@@ -70,7 +74,11 @@ def _bucket(table: Table, count: int) -> Column:
 
 
 class TableStore:
-    """The tables under one folder, as of the latest commit when it was opened or last written."""
+    """The tables under one folder, as of the latest commit when it was opened or last written.
+
+    What this very object has written and then superseded, as a stream does with every batch, it removes
+    once readers have had time to finish. It removes nothing else; `expired_folders` lists the rest.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
@@ -79,6 +87,8 @@ class TableStore:
         if self.commits:
             self._state = json.loads(files.read_text(spark, self._marker(self.commits - 1)))
         self._unpublished: list[files.OwnFolder] | None = None
+        # The partition folders that this object has written, each with the time when it was last in use.
+        self._own: dict[str, tuple[files.OwnFolder, float]] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -125,6 +135,7 @@ class TableStore:
         If the block fails, the folders that it has written are removed again.
         """
         published, self._state, self._unpublished = self._state, deepcopy(self._state), []
+        served_before = self._served()
         try:
             with scratch_scope(self.spark):
                 yield
@@ -138,6 +149,7 @@ class TableStore:
             abandoned, self._state, self._unpublished = self._unpublished, published, None
             for folder in abandoned:
                 folder.remove()
+        self._remove_superseded(served_before)
 
     def record(self, source: str, position: int) -> None:
         """Note how far a source has been read."""
@@ -148,19 +160,18 @@ class TableStore:
         """Add rows. Like the other writes, this returns them as read from their new files."""
         return self._add(table, self._write(table, rows))
 
-    def upsert(self, table: Table, rows: DataFrame, many_per_key: bool = False) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put rows in place of all saved rows with their keys."""
         new, saved = self._write(table, rows), self._tables[table.name]["folders"]
         if touched := {partition: saved[partition] for partition in new if partition in saved}:
-            keys = self._scan(table.name, new).select(*table.keys)
-            self._rewrite(table, touched, materialize(keys.distinct()) if many_per_key else keys)
+            self._rewrite(table, touched, self._scan(table.name, new))
         return self._add(table, new)
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove all saved rows that have one of `keys`, and add `rows`."""
-        new = self._write(table, rows)
-        self._rewrite(table, self._folders_of(table, keys), keys)
-        return self._add(table, new)
+        rows = self._declare(table, rows)
+        steps = {"new": partial(self._write, table, rows), "kept": partial(self._remove_keys, table, keys)}
+        return self._add(table, run_together(self.spark, steps)["new"])
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put rows in place of the whole table."""
@@ -184,7 +195,7 @@ class TableStore:
         return [self._path(name, version) for name, version in dict.fromkeys(used)]
 
     def expired_folders(self) -> list[str]:
-        """What earlier commits have superseded, for a retention policy to remove. The store removes none."""
+        """What earlier commits have superseded, for a retention policy to remove."""
         expired = []
         for path in files.matching(self.spark, f"{files.escape_pattern(self.folder)}/*/{VERSION}=*"):
             name, (version,) = path.split("/")[-2], _values(path.split("/")[-1])
@@ -205,6 +216,23 @@ class TableStore:
     def _path(self, name: str, version: str) -> str:
         return f"{self.folder}/{name}/{VERSION}={version}"
 
+    def _paths(self, name: str, folders: Folders) -> list[str]:
+        return [f"{self._path(name, version)}/{partition}" for partition in folders for version in folders[partition]]
+
+    def _served(self) -> set[str]:
+        return {path for name, entry in self._tables.items() for path in self._paths(name, entry["folders"])}
+
+    def _remove_superseded(self, served_before: set[str]) -> None:
+        now, in_use, retention = time.monotonic(), served_before | self._served(), RETENTION_SECONDS.of(self.spark)
+        partitions_left = Counter(folder for folder, _ in self._own.values())
+        for path, (folder, last_used) in list(self._own.items()):
+            if path in in_use:
+                self._own[path] = folder, now
+            elif now - last_used >= retention:
+                del self._own[path]
+                partitions_left[folder] -= 1
+                folder.remove(path.removeprefix(folder.path) if partitions_left[folder] else "")
+
     def _count_commits(self) -> int:
         """Commits are numbered without gaps, so the last is found without listing them all."""
 
@@ -224,8 +252,7 @@ class TableStore:
 
     def _scan(self, name: str, folders: Folders) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        paths = [f"{self._path(name, version)}/{partition}" for partition in folders for version in folders[partition]]
-        if not paths:
+        if not (paths := self._paths(name, folders)):
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
         return reader.parquet(*map(files.escape_pattern, paths)).select(*map(quoted, schema.names))
@@ -242,32 +269,34 @@ class TableStore:
         found = files.matching(self.spark, files.escape_pattern(path) + "".join(f"/{name}=*" for name in table.layout))
         return ("/".join(folder.rsplit("/", len(table.layout))[1:]) for folder in found)
 
-    def _in_saved_columns(self, table: Table, rows: DataFrame) -> DataFrame:
-        saved = self._scan(table.name, {})
-        old, new = dict(saved.dtypes), dict(rows.dtypes)
+    def _declare(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Note the table and any new columns, and return the rows in the table's columns."""
+        self._check_writable()
+        first = {"table": asdict(table), "schema": rows.schema.jsonValue(), "buckets": 1, "folders": {}}
+        entry = self._tables.setdefault(table.name, first)
+        old = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
+        if old == (new := dict(rows.dtypes)):
+            return rows
         compared = old.keys() & new if table.open_ended else old.keys() | new
         if differing := sorted(name for name in compared if old.get(name) != new.get(name)):
             raise ValueError(f"the new rows and the table {table.name} differ in {differing}")
-        return stack([saved, rows])
+        rows = stack([self._scan(table.name, {}), rows])
+        entry["schema"] = rows.schema.jsonValue()
+        return rows
 
     def _write(self, table: Table, rows: DataFrame) -> Folders:
         """Save rows as a new version, which is not yet part of the table."""
-        self._check_writable()
-        entry = self._tables.get(table.name, {"table": asdict(table), "buckets": 1, "folders": {}})
-        if table.name in self and StructType.fromJson(entry["schema"]).simpleString() != rows.schema.simpleString():
-            rows = self._in_saved_columns(table, rows)
-        self._tables[table.name] = entry
-        entry["schema"], version = rows.schema.jsonValue(), f"{self.commits}_{uuid4().hex[:8]}"
+        rows, version = self._declare(table, rows), f"{self.commits}_{uuid4().hex[:8]}"
         self._unpublished.append(folder := files.OwnFolder(self.spark, self._path(table.name, version)))
-
         if table.bucket_by:
-            rows = rows.withColumn(BUCKET, _bucket(table, entry["buckets"]))
+            rows = rows.withColumn(BUCKET, _bucket(table, self._tables[table.name]["buckets"]))
         if table.layout:
             # Each partition gets few, full files, while a large one is still written by many tasks.
             rows = rows.hint("rebalance", *table.layout).sortWithinPartitions(*table.layout, *table.bucket_by)
         rows.write.parquet(folder.path, "append", table.layout)
-        written = self._partitions_in(table, folder.path)
-        return {partition: {version: files.size_of(self.spark, f"{folder.path}/{partition}")} for partition in written}
+        paths = {partition: f"{folder.path}/{partition}" for partition in self._partitions_in(table, folder.path)}
+        self._own.update(dict.fromkeys(paths.values() or [folder.path], (folder, time.monotonic())))
+        return {partition: {version: files.size_of(self.spark, path)} for partition, path in paths.items()}
 
     def _swap(self, name: str, old: Folders, new: Folders) -> None:
         saved = self._tables[name]["folders"]
@@ -281,6 +310,9 @@ class TableStore:
             remaining = rows if removed_keys is None else without_keys(rows, removed_keys, table.keys)
             self._swap(table.name, folders, self._write(table, remaining))
 
+    def _remove_keys(self, table: Table, keys: DataFrame) -> None:
+        self._rewrite(table, self._folders_of(table, keys), keys)
+
     def _add(self, table: Table, new: Folders) -> DataFrame:
         """Make a new version part of its table, and keep the table's buckets and folders in proportion."""
         self._swap(table.name, {}, new)

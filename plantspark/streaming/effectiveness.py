@@ -9,8 +9,8 @@ from plantspark.config import THROUGHPUT
 from plantspark.incremental import gold
 from plantspark.incremental.readings import merge_readings
 from plantspark.incremental.states import merge_states
-from plantspark.jobs.parallel import run_together
 from plantspark.operators.tables import stack
+from plantspark.parallel import run_together
 from plantspark.sources.feeds import ARRIVAL, MACHINE_STATE, SENSOR
 from plantspark.sources.scratch import materialize
 from plantspark.streaming.job import StreamJob

@@ -70,6 +70,11 @@ def test_merged_work_orders_can_be_compacted_and_searched(lake, path_of, odd_dir
     assert "belt slipped" in capsys.readouterr().out
 
 
+def test_a_delivery_can_be_screened_for_known_keys(lake, path_of, capsys):
+    main(["screen-keys", path_of(feeds.ERP), lake.folder, "--domain", "erp"])
+    assert "known_keys" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_with_its_inbox(lake, path_of, odd_dir, tmp_path):
     (tmp_path / feeds.QUALITY.name).mkdir()
     shutil.copy(path_of(feeds.QUALITY), tmp_path / feeds.QUALITY.name)

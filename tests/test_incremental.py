@@ -6,10 +6,9 @@ import statistics
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG
-from plantspark.incremental import medians, orders, readings, scores, work_orders
+from plantspark.incremental import keys, medians, orders, readings, scores, work_orders
 from plantspark.session import BUCKET_BYTES
 from plantspark.sources import feeds
 from plantspark.sources.loads import split_into_loads
@@ -92,8 +91,7 @@ def merged_medians(store, changes):
     lines = changes.select("line_id").distinct()
     with store.commit():
         cells = medians.count_values(store, changes, lines, ["kw"])
-        wanted = lines.withColumn("column_name", F.lit("kw"))
-        return dict(medians.current_medians(store, cells, wanted, ["kw"]).collect())
+        return dict(medians.current_medians(store, cells, ["kw"]).collect())
 
 
 @pytest.mark.parametrize("layout", ["whole", "ranges"])
@@ -131,7 +129,18 @@ def test_a_small_load_opens_only_its_buckets_of_the_key_index(watched):
             scores.refresh_scores(store, None, {feeds.ERP.domain: load}, DEFAULT_CONFIG)
     rows_and_keys = store.read(scores.TOTALS.name).selectExpr("row_count", "uniqueness * row_count / points")
     assert rows(rows_and_keys) == [(20_005, 20_001)]
-    assert opened[scores.key_index(feeds.ERP).name] < 20_000 / 5
+    assert opened[keys.key_index(feeds.ERP).name] < 20_000 / 5
+
+
+def test_screening_tells_a_double_load_from_repeats_within_one(spark, layer):
+    def screen(name, *ids):
+        load = feed_table(spark, feeds.ERP, ({"order_id": order_id} for order_id in ids))
+        return rows(keys.screen_load(layer.store("erp_keys"), load, feeds.ERP, name).drop("domain", "load"))
+
+    assert screen("monday", "a", "a", None) == screen("monday", "ignored") == [(3, 2, 0, 1)]
+    assert screen("tuesday", "a", None, "A") == [(3, 1, 2, 0)]
+    assert screen("wednesday") == [(0, 0, 0, 0)]
+    assert rows(keys.uniqueness_so_far(layer.store("erp_keys"))) == [("erp", 6, 3, 50)]
 
 
 def test_work_order_updates_may_come_in_any_order_and_twice(plant, layer):

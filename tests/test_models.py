@@ -13,9 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantspark.config import DEFAULT_CONFIG
-from plantspark.jobs.parallel import run_together
 from plantspark.models import anomalies, defects, failures, modes
 from plantspark.models.supervised import Predictor
+from plantspark.parallel import run_together
 from plantspark.plans import features, gold, silver
 from plantspark.queries import models
 from plantspark.sources.feeds import MACHINE_STATE, SENSOR

@@ -3,7 +3,6 @@ import re
 import time
 from collections import Counter
 from dataclasses import replace
-from functools import partial
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -11,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from plantspark.session import BUCKET_BYTES
+from plantspark.session import BUCKET_BYTES, RETENTION_SECONDS
 from plantspark.sources import store as store_module
 from plantspark.sources.scratch import materialize, scratch_scope, shared_root
 from plantspark.sources.store import Table, TableStore
@@ -34,7 +33,7 @@ def test_any_sequence_of_merges_matches_a_list_and_is_read_without_a_join(sessio
     for step in range(14):
         keys = random.sample(["a", "b", "c", "d", None], 2)
         new = [(key, step) for key in random.choices(keys, k=random.randrange(4))]
-        write = random.choice([store.append, store.upsert, partial(store.upsert, many_per_key=True), store.replace])
+        write = random.choice([store.append, store.upsert, store.replace])
         added = table(spark, "key string, n bigint", new)
         with store.commit():
             if write == store.replace:
@@ -45,7 +44,8 @@ def test_any_sequence_of_merges_matches_a_list_and_is_read_without_a_join(sessio
         expected = [row for row in expected if row[0] not in keys] + new
         assert (rows(store.read("notes")), rows(written)) == (sorted(expected, key=repr), sorted(new, key=repr))
     assert "Join" not in store.read("notes")._jdf.queryExecution().toString()
-    assert max(Counter(file.split("/")[-2] for file in store.read("notes").inputFiles()).values()) < 4
+    folders = {file.rpartition("/")[0] for file in store.read("notes").inputFiles()}
+    assert max(Counter(re.sub("_version=[^/]+", "", folder) for folder in folders).values()) < 4
 
     store.compact()
     reopened = TableStore(spark, str(tmp_path))
@@ -68,6 +68,19 @@ def test_a_merge_rewrites_only_the_partitions_of_its_rows_and_the_old_ones_expir
     assert re.search("/_version=0_.*/date=2026-01-06$", expired)
 
 
+def test_a_running_writer_removes_only_what_it_has_itself_written_and_superseded(spark, tmp_path):
+    session, by_key = spark.newSession(), replace(NOTES, partition="key")
+    session.conf.set(RETENTION_SECONDS.key, 0)
+    for step, keys in enumerate(["a", "ab", "a", "a", "a"]):
+        if step < 2:
+            store = TableStore(session, str(tmp_path))
+        with store.commit():
+            store.upsert(by_key, table(session, "key string, n bigint", ((key, step) for key in keys)))
+    assert rows(store.read("notes")) == [("a", 4), ("b", 1)]
+    on_disk = session.read.parquet(f"{tmp_path}/notes").select("key", "n")
+    assert rows(on_disk) == [("a", 0), ("a", 3), ("a", 4), ("b", 1)]
+
+
 def test_buckets_multiply_with_the_table_so_that_a_lookup_reads_a_shrinking_share(spark, tmp_path):
     session, numbers, shares = spark.newSession(), Table("numbers", ("id",), bucket_by=("id",)), []
     session.conf.set(BUCKET_BYTES.key, 1000)
