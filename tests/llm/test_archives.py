@@ -107,6 +107,14 @@ def test_other_tools_can_read_the_packages_and_a_repeated_payload_is_stored_once
     assert len(heads) == len(PAGES)
 
 
+def test_a_repeated_attempt_writes_the_same_packages_whatever_the_order_of_its_rows(spark, tmp_path):
+    def attempt(name, records):
+        write_packages(pages_of(spark, records).coalesce(1), f"{tmp_path}/{name}", datetime(2026, 1, 5), 100, 9000)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("*.wacz")}
+
+    assert attempt("first", PAGES[9:]) == attempt("second", PAGES[:8:-1]) != {}
+
+
 def test_only_wanted_records_and_their_originals_are_read_and_damage_is_named(spark, folder, tmp_path):
     for path in folder.glob("*.wacz"):
         (tmp_path / path.name).write_bytes(path.read_bytes())

@@ -82,6 +82,13 @@ def test_unusable_vectors_are_left_out_and_repeats_count(spark):
     assert set(results(df, model, "block")) == {"mine"} and set(results(df, model, "deviation")) == {None}
 
 
+def test_ties_in_length_and_in_variance_still_give_a_white_result(spark):
+    square = [[1.0, 0.0], [-1.0, 0.0], [0.0, 1.0], [0.0, -1.0]]
+    df = vectors_of(spark, square + [[5.0]] * 4)
+    found = results(df, whitening.fit(df))
+    assert np.cov(found[:4], rowvar=False, bias=True) == pytest.approx(np.eye(2)) and found[4:] == [None] * 4
+
+
 @pytest.mark.parametrize("lists", [[], [None], [[0.1, 0.7]], [[0.1, 0.7]] * 7], ids=["empty", "null", "one", "equal"])
 def test_without_variance_there_are_no_components(spark, lists):
     df = vectors_of(spark, lists)
