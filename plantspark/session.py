@@ -31,7 +31,7 @@ MAX_BLOCK_ROWS = Limit("spark.plantspark.maxBlockRows", 1_000_000)
 MAX_LISTED_KEYS = Limit("spark.plantspark.maxListedKeys", 1000)
 
 # A merged table has about as many hash buckets as the square root of its size in this unit.
-BUCKET_BYTES = Limit("spark.plantspark.bucketBytes", 1 << 18)
+BUCKET_BYTES = Limit("spark.plantspark.bucketBytes", 1 << 16)
 
 # How long a running job keeps the files that it has superseded, for the sake of readers.
 RETENTION_SECONDS = Limit("spark.plantspark.retentionSeconds", 6 * 3600)

@@ -1,47 +1,38 @@
-"""Parquet tables that change all at once, for clusters without a table format.
+"""Merges into saved Parquet tables, as Spark jobs over the partitions that they touch.
 
-Saved files are never touched. A write goes to a new folder, and a merge also copies what remains
-of the partitions that it concerns. A small marker file then names the folders in force. Readers
-thus scan plain Parquet, and a stop at any point leaves every table as it was. A store has one
-writer at a time.
+A merge writes its rows to a new folder, and with an anti-join copies what remains of their partitions.
+Its commit then puts both in place of those partitions. Saved files are never changed, and readers
+scan plain Parquet.
 """
 
 from __future__ import annotations
 
-import json
 import math
-import time
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from copy import deepcopy
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from urllib.parse import unquote
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantspark.operators.tables import empty_table, quoted, stack, with_keys, without_keys
 from plantspark.parallel import run_together
-from plantspark.session import BUCKET_BYTES, RETENTION_SECONDS
-from plantspark.sources import files
-from plantspark.sources.scratch import scratch_scope
+from plantspark.session import BUCKET_BYTES
+from plantspark.sources.commits import Commits, Folders
+from plantspark.sources.files import escape_pattern
 
-# The names of the folder levels that a store adds.
-VERSION, BUCKET = "_version", "_bucket"
+BUCKET = "_bucket"
 
 # The name that Spark gives to the partition of null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# A partition that appends have spread over this many folders gets the smaller half of them joined.
+# A partition that appends have spread over this many folders gets the smaller half of them rewritten as one.
 _MAX_FOLDERS = 32
 
-# Per partition, such as `date=2026-01-05/_bucket=3`: the versions that hold its rows, with their bytes.
-Folders = dict[str, dict[str, int]]
+# Where a column already divides a table, its buckets are reckoned in this many times the usual unit.
+_PARTITION_UNITS = 1024
 
 
 @dataclass(frozen=True)
@@ -50,7 +41,8 @@ class Table:
 
     Its files are laid out by the column `partition`, and by a hash of the columns `bucket_by`. Both
     must be among the keys, if there are any. An `open_ended` table takes new columns, and rows that
-    lack some; their values are then null.
+    lack some; their values are then null. Files are sorted by `bucket_by`, so a filter on the first
+    of those columns skips pages of `page_rows` rows.
     """
 
     name: str
@@ -58,10 +50,14 @@ class Table:
     partition: str | None = None
     bucket_by: Sequence[str] = ()
     open_ended: bool = False
+    page_rows: int = 20_000
 
-    @property
-    def layout(self) -> list[str]:
-        return [name for name in (self.partition, self.bucket_by and BUCKET) if name]
+    def layout(self, buckets: int) -> dict[str, Column]:
+        """The columns by which the files are partitioned."""
+        columns = {self.partition: F.col(self.partition)} if self.partition else {}
+        if self.bucket_by:
+            columns[BUCKET] = F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets))
+        return columns
 
 
 def _values(partition: str) -> tuple[str | None, ...]:
@@ -69,51 +65,21 @@ def _values(partition: str) -> tuple[str | None, ...]:
     return tuple(None if text == _NULL_PARTITION else unquote(text) for text in texts)
 
 
-def _bucket(table: Table, count: int) -> Column:
-    return F.pmod(F.xxhash64(*table.bucket_by), F.lit(count))
-
-
-class TableStore:
-    """The tables under one folder, as of the latest commit when it was opened or last written.
-
-    What this very object has written and then superseded, as a stream does with every batch, it removes
-    once readers have had time to finish. It removes nothing else; `expired_folders` lists the rest.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
-        self.commits = self._count_commits()
-        self._state = {"applied": {}, "tables": {}}
-        if self.commits:
-            self._state = json.loads(files.read_text(spark, self._marker(self.commits - 1)))
-        self._unpublished: list[files.OwnFolder] | None = None
-        # The partition folders that this object has written, each with the time when it was last in use.
-        self._own: dict[str, tuple[files.OwnFolder, float]] = {}
-
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def position(self, source: str) -> int:
-        """The latest position that a commit has recorded for a source, or -1."""
-        return self._state["applied"].get(source, -1)
-
-    def has_applied(self, source: str, position: int = 0) -> bool:
-        """Whether a commit has recorded this load, or this position in a stream."""
-        return self.position(source) >= position
+class TableStore(Commits):
+    """The tables under one folder. They are written inside `commit`, which also sees its own writes."""
 
     def read(
         self, name: str, like: DataFrame | None = None, partitions: Sequence[str | None] | None = None
     ) -> DataFrame:
-        """A table's rows. Inside a commit, this includes what the commit has written so far.
+        """A table's rows. One that was never written is empty with the columns of `like`.
 
-        A table that was never written is empty with the columns of `like`. If only some values of
-        its partition column are wanted, as text, the files of the others are not even listed.
+        If only some values of its partition column are wanted, as text, the other files are not even listed.
         """
         if name not in self:
             if like is None:
                 raise KeyError(f"{self.folder} has no table {name}")
             return empty_table(self.spark, like.schema)
-        saved = self._tables[name]["folders"]
+        saved = self.tables[name]["folders"]
         return self._scan(name, {p: saved[p] for p in saved if partitions is None or _values(p)[0] in partitions})
 
     def near(self, table: Table, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -128,49 +94,23 @@ class TableStore:
         """The saved rows that equal one of `rows` in `keys`, by default the table's. Only their partitions are read."""
         return with_keys(self.near(table, rows, like), rows, keys or table.keys)
 
-    @contextmanager
-    def commit(self, source: str | None = None, position: int = 0) -> Iterator[None]:
-        """Publish the writes made inside the block together, and record their source.
-
-        If the block fails, the folders that it has written are removed again.
-        """
-        published, self._state, self._unpublished = self._state, deepcopy(self._state), []
-        served_before = self._served()
-        try:
-            with scratch_scope(self.spark):
-                yield
-            if source is not None:
-                self.record(source, position)
-            while self._unpublished:
-                self._unpublished.pop().keep()
-            files.publish_text(self.spark, self._marker(self.commits), json.dumps(self._state))
-            published, self.commits = self._state, self.commits + 1
-        finally:
-            abandoned, self._state, self._unpublished = self._unpublished, published, None
-            for folder in abandoned:
-                folder.remove()
-        self._remove_superseded(served_before)
-
-    def record(self, source: str, position: int) -> None:
-        """Note how far a source has been read."""
-        self._check_writable()
-        self._state["applied"][source] = position
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows. Like the other writes, this returns them as read from their new files."""
         return self._add(table, self._write(table, rows))
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Put rows in place of all saved rows with their keys."""
-        new, saved = self._write(table, rows), self._tables[table.name]["folders"]
+        new, saved = self._write(table, rows), self.tables[table.name]["folders"]
         if touched := {partition: saved[partition] for partition in new if partition in saved}:
             self._rewrite(table, touched, self._scan(table.name, new))
         return self._add(table, new)
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Remove all saved rows that have one of `keys`, and add `rows`."""
-        rows = self._declare(table, rows)
-        steps = {"new": partial(self._write, table, rows), "kept": partial(self._remove_keys, table, keys)}
+        steps = {
+            "new": partial(self._write, table, self._declare(table, rows)),
+            "remaining": lambda: self._rewrite(table, self._folders_of(table, keys), keys),
+        }
         return self._add(table, run_together(self.spark, steps)["new"])
 
     def overwrite(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -178,102 +118,32 @@ class TableStore:
         self.drop(table.name)
         return self.append(table, rows)
 
-    def drop(self, name: str) -> None:
-        """Stop serving a table, if there is one. Its files stay."""
-        self._check_writable()
-        self._tables.pop(name, None)
-
     def compact(self) -> None:
         """Rewrite each table as one folder, which other tools can then read by its path."""
         with self.commit():
-            for entry in self._tables.values():
+            for entry in self.tables.values():
                 self._rewrite(Table(**entry["table"]), entry["folders"])
 
-    def folders_in_use(self) -> list[str]:
-        """The versions that readers need."""
-        used = ((name, v) for name, entry in self._tables.items() for own in entry["folders"].values() for v in own)
-        return [self._path(name, version) for name, version in dict.fromkeys(used)]
-
-    def expired_folders(self) -> list[str]:
-        """What earlier commits have superseded, for a retention policy to remove."""
-        expired = []
-        for path in files.matching(self.spark, f"{files.escape_pattern(self.folder)}/*/{VERSION}=*"):
-            name, (version,) = path.split("/")[-2], _values(path.split("/")[-1])
-            entry = self._tables.get(name, {"folders": {}})
-            if live := {partition for partition, versions in entry["folders"].items() if version in versions}:
-                expired += [f"{path}/{p}" for p in self._partitions_in(Table(**entry["table"]), path) if p not in live]
-            elif int(version.partition("_")[0]) < self.commits:
-                expired.append(path)
-        return expired
-
-    @property
-    def _tables(self) -> dict[str, dict]:
-        return self._state["tables"]
-
-    def _marker(self, commit: int) -> str:
-        return f"{self.folder}/_commits/{commit:012d}.json"
-
-    def _path(self, name: str, version: str) -> str:
-        return f"{self.folder}/{name}/{VERSION}={version}"
-
-    def _paths(self, name: str, folders: Folders) -> list[str]:
-        return [f"{self._path(name, version)}/{partition}" for partition in folders for version in folders[partition]]
-
-    def _served(self) -> set[str]:
-        return {path for name, entry in self._tables.items() for path in self._paths(name, entry["folders"])}
-
-    def _remove_superseded(self, served_before: set[str]) -> None:
-        now, in_use, retention = time.monotonic(), served_before | self._served(), RETENTION_SECONDS.of(self.spark)
-        partitions_left = Counter(folder for folder, _ in self._own.values())
-        for path, (folder, last_used) in list(self._own.items()):
-            if path in in_use:
-                self._own[path] = folder, now
-            elif now - last_used >= retention:
-                del self._own[path]
-                partitions_left[folder] -= 1
-                folder.remove(path.removeprefix(folder.path) if partitions_left[folder] else "")
-
-    def _count_commits(self) -> int:
-        """Commits are numbered without gaps, so the last is found without listing them all."""
-
-        def is_free(commit: int) -> bool:
-            return not files.exists(self.spark, self._marker(commit))
-
-        beyond = 0
-        while not is_free(beyond):
-            beyond = 2 * beyond + 1
-        return bisect_left(range(beyond), True, key=is_free)
-
-    def _check_writable(self) -> None:
-        if self._unpublished is None:
-            raise RuntimeError("tables can only be written inside TableStore.commit()")
-        if files.exists(self.spark, self._marker(self.commits)):
-            raise RuntimeError(f"another writer has changed {self.folder}; open it again")
-
     def _scan(self, name: str, folders: Folders) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
+        schema = StructType.fromJson(self.tables[name]["schema"])
         if not (paths := self._paths(name, folders)):
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
-        return reader.parquet(*map(files.escape_pattern, paths)).select(*map(quoted, schema.names))
+        return reader.parquet(*map(escape_pattern, paths)).select(*map(quoted, schema.names))
 
     def _folders_of(self, table: Table, rows: DataFrame) -> Folders:
-        entry = self._tables[table.name]
-        if len(saved := entry["folders"]) == 0 or (entry["buckets"] == 1 and not table.partition):
+        saved, buckets = (self.tables[table.name][field] for field in ("folders", "buckets"))
+        if not saved or (buckets == 1 and not table.partition):
             return saved
-        levels = (_bucket(table, entry["buckets"]) if name == BUCKET else F.col(name) for name in table.layout)
-        wanted = set(map(tuple, rows.select(*(level.cast("string") for level in levels)).distinct().collect()))
+        levels = (column.cast("string") for column in table.layout(buckets).values())
+        wanted = set(map(tuple, rows.select(*levels).distinct().collect()))
         return {partition: saved[partition] for partition in saved if _values(partition) in wanted}
 
-    def _partitions_in(self, table: Table, path: str) -> Iterable[str]:
-        found = files.matching(self.spark, files.escape_pattern(path) + "".join(f"/{name}=*" for name in table.layout))
-        return ("/".join(folder.rsplit("/", len(table.layout))[1:]) for folder in found)
-
     def _declare(self, table: Table, rows: DataFrame) -> DataFrame:
         """Note the table and any new columns, and return the rows in the table's columns."""
         self._check_writable()
         first = {"table": asdict(table), "schema": rows.schema.jsonValue(), "buckets": 1, "folders": {}}
-        entry = self._tables.setdefault(table.name, first)
+        entry = self.tables.setdefault(table.name, first)
         old = {field.name: field.dataType.simpleString() for field in StructType.fromJson(entry["schema"])}
         if old == (new := dict(rows.dtypes)):
             return rows
@@ -285,24 +155,18 @@ class TableStore:
         return rows
 
     def _write(self, table: Table, rows: DataFrame) -> Folders:
-        """Save rows as a new version, which is not yet part of the table."""
-        rows, version = self._declare(table, rows), f"{self.commits}_{uuid4().hex[:8]}"
-        self._unpublished.append(folder := files.OwnFolder(self.spark, self._path(table.name, version)))
-        if table.bucket_by:
-            rows = rows.withColumn(BUCKET, _bucket(table, self._tables[table.name]["buckets"]))
-        if table.layout:
+        rows = self._declare(table, rows)
+        if layout := table.layout(self.tables[table.name]["buckets"]):
             # Each partition gets few, full files, while a large one is still written by many tasks.
-            rows = rows.hint("rebalance", *table.layout).sortWithinPartitions(*table.layout, *table.bucket_by)
-        rows.write.parquet(folder.path, "append", table.layout)
-        paths = {partition: f"{folder.path}/{partition}" for partition in self._partitions_in(table, folder.path)}
-        self._own.update(dict.fromkeys(paths.values() or [folder.path], (folder, time.monotonic())))
-        return {partition: {version: files.size_of(self.spark, path)} for partition, path in paths.items()}
+            rows = rows.withColumns(layout).hint("rebalance", *layout).sortWithinPartitions(*layout, *table.bucket_by)
+        writer = rows.write.mode("append").partitionBy(*layout).option("parquet.page.row.count.limit", table.page_rows)
+        return self._new_version(table.name, list(layout), writer.parquet)
 
     def _swap(self, name: str, old: Folders, new: Folders) -> None:
-        saved = self._tables[name]["folders"]
+        saved = self.tables[name]["folders"]
         kept = {p: {v: size for v, size in saved[p].items() if v not in old.get(p, ())} for p in saved}
         merged = {partition: kept.get(partition, {}) | new.get(partition, {}) for partition in kept | new}
-        self._tables[name]["folders"] = {partition: versions for partition, versions in merged.items() if versions}
+        self.tables[name]["folders"] = {partition: versions for partition, versions in merged.items() if versions}
 
     def _rewrite(self, table: Table, folders: Folders, removed_keys: DataFrame | None = None) -> None:
         if folders:
@@ -310,13 +174,10 @@ class TableStore:
             remaining = rows if removed_keys is None else without_keys(rows, removed_keys, table.keys)
             self._swap(table.name, folders, self._write(table, remaining))
 
-    def _remove_keys(self, table: Table, keys: DataFrame) -> None:
-        self._rewrite(table, self._folders_of(table, keys), keys)
-
     def _add(self, table: Table, new: Folders) -> DataFrame:
         """Make a new version part of its table, and keep the table's buckets and folders in proportion."""
         self._swap(table.name, {}, new)
-        entry = self._tables[table.name]
+        entry = self.tables[table.name]
         if (buckets := self._fitting_buckets(table, entry["folders"])) >= 2 * entry["buckets"]:
             entry["buckets"], untidy = buckets, entry["folders"]
         else:
@@ -326,9 +187,9 @@ class TableStore:
         return self._scan(table.name, new)
 
     def _fitting_buckets(self, table: Table, folders: Folders) -> int:
-        """Buckets and their size both grow with the square root of the data. Dates need far fewer."""
+        """Buckets and their size both grow with the square root of the data."""
         if not (table.bucket_by and folders):
             return 1
-        divisions = 256 * len({_values(partition)[0] for partition in folders}) if table.partition else 1
+        divisions = _PARTITION_UNITS * len({_values(partition)[0] for partition in folders}) if table.partition else 1
         size = sum(sum(versions.values()) for versions in folders.values())
         return math.isqrt(size // (divisions * BUCKET_BYTES.of(self.spark)))
