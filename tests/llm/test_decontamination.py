@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from plantspark.llm import decontamination
+import corpus_pipeline
+from plantspark.llm import decontamination, queries
 from plantspark.llm.decontamination import Overlap, find_overlaps, flag_contamination
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered, prose
@@ -67,11 +68,14 @@ def test_whole_copies_of_items_with_few_words_are_found(spark):
     assert by_id(flag_contamination(docs, items, min_words=4), "contaminated") == [True] + [False] * 6
 
 
-def test_unspaced_items_are_found_whatever_their_clauses_and_with_a_changed_character(spark):
+def test_unspaced_items_are_found_whatever_their_clauses_and_with_a_changed_character(spark, tmp_path):
     seven, eight = ("，".join("".join(unspaced(count * 10 + n, 6)) for n in range(count)) for count in (7, 8))
     long = "".join(unspaced(0, 45))
-    docs = numbered(spark, [f"请问{seven}呢", f"请问{eight}呢", f"{long[:22]}龍{long[23:]}"])
-    assert by_id(flag_contamination(docs, benchmark(spark, enumerate([seven, eight, long]))), "item_id") == [0, 1, 2]
+    docs = numbered(spark, [f"请问{seven}呢", f"请问{eight}呢", f"{long[:22]}龍{long[23:]}", long[:12]])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark(spark, enumerate([seven, eight, long])).write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert by_id(queries.benchmark_leaks(spark, str(tmp_path)), "item_id") == [0, 1, 2, None]
+    assert by_id(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)), "text") == [long[:12]]
 
 
 def test_a_stock_opening_does_not_pair_all_items_with_all_documents(spark, monkeypatch):
