@@ -169,6 +169,19 @@ def test_a_failed_rerun_leaves_the_last_good_silver_and_gold_in_service(spark, t
     assert "production_attainment" in capsys.readouterr().out
 
 
+def test_a_batch_run_carries_added_columns_of_any_name_into_silver(spark, tmp_path):
+    (folder := tmp_path / "sensor_readings.parquet").mkdir()
+    added = {"gate.way": "north", "shift": "B crew", "uri": "x"}
+    pq.write_table(arrow_table(SENSOR.columns, [reading(0)]), folder / "a.parquet")
+    widened = SENSOR.columns | dict.fromkeys(added, "string")
+    pq.write_table(arrow_table(widened, [reading(1, **added)]), folder / "b.parquet")
+    silver = run_medallion(spark, str(tmp_path), str(tmp_path / "output")).silver["sensor"]
+    assert rows(silver.select("`gate.way`", "source_shift", "uri", "shift")) == [
+        (*added.values(), "Night"),
+        (None, None, None, "Night"),
+    ]
+
+
 def test_a_feed_with_only_unfinished_files_does_not_pass_for_absent(spark, tmp_path):
     (tmp_path / "sensor_readings.csv" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="sensor_readings.csv has no finished file"):
