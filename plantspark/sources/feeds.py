@@ -186,15 +186,15 @@ QUESTIONS = Feed(
 )
 
 
-def parse_times(df: DataFrame, feed: Feed, strict: bool = True) -> DataFrame:
-    """Give the feed's times their types, in UTC, where they are still text or have a zone.
+def parse_times(df: DataFrame, feed: Feed, strict: bool = True, only: Collection[str] | None = None) -> DataFrame:
+    """Give the feed's times, or `only` some, their types, in UTC, where they are still text or have a zone.
 
     Missing times stay missing. Malformed time text fails the job, or becomes null unless `strict`.
     """
     parsed = {}
     for name, actual in df.dtypes:
         declared = feed.columns.get(name)
-        if declared in TIME_TYPES and actual != declared:
+        if declared in TIME_TYPES and actual != declared and (only is None or name in only):
             value, convert = F.col(name), {"string": parse_time, "timestamp": to_utc}.get(actual, F.col)
             parsed[name] = convert(name).cast(declared)
             if strict and actual == "string":

@@ -2,76 +2,158 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from plantspark.operators.tables import quoted, stack
 from plantspark.sources import files
+from plantspark.sources.column_types import with_common_types, with_documented_types
 from plantspark.sources.deliveries import list_files, only_finished
-from plantspark.sources.feeds import ARRIVAL, TIME_TYPES, Feed
+from plantspark.sources.feeds import ARRIVAL, Feed
 from plantspark.sources.file_order import FileOrder
 from plantspark.sources.python_tasks import locate, ship_library
+from plantspark.sources.scratch import materialize
+
+# The setting without which Spark refuses a file with nanosecond times, as pandas writes them.
+_NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+class _Layout(NamedTuple):
+    """What files must share to be read in one scan.
+
+    `types` describes their columns, and `nanos` names those that count nanoseconds. `levels` are
+    the columns that subfolders like `line_id=A` give them.
+    """
+
+    first_file: str
+    types: str
+    nanos: Sequence[str]
+    levels: Sequence[str] = ()
+
+
+def _footer(path: str) -> tuple[str, list[str]]:
+    """A file's `types` and `nanos`. One that Arrow cannot open shares its types with none, and is left to Spark."""
+    try:
+        storage, location = locate(path)
+        columns = list(pq.read_metadata(location, filesystem=storage).schema)
+    except (OSError, pa.ArrowException):
+        return path, []
+    types = {column.path: f"{column.logical_type} {column.physical_type}" for column in columns}
+    nanos = [name for name, kind in types.items() if kind.startswith("Timestamp") and "nanoseconds" in kind]
+    return repr(sorted(types.items())), sorted(nanos)
 
 
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def columns_of(path: str) -> list[str] | None:
-        try:
-            storage, location = locate(path)
-            return pq.read_schema(location, filesystem=storage).names
-        except (OSError, pa.ArrowException):
-            return None
+    for batch in filter(len, batches):
+        types, nanos = zip(*map(_footer, batch["path"].to_pylist()))
+        described = batch.append_column("types", pa.array(types))
+        yield described.append_column("nanos", pa.array(nanos, pa.list_(pa.string())))
+
 
-    for batch in batches:
-        columns = pa.array(map(columns_of, batch["path"].to_pylist()), pa.list_(pa.string()))
-        yield batch.append_column("columns", columns)
+def _from_nanoseconds(name: str) -> Column:
+    """A UTC time, cut down to the microsecond."""
+    micros = f"({quoted(name)} - pmod({quoted(name)}, 1000)) DIV 1000"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * ({micros})")
 
 
-def _layouts(spark: SparkSession, folder: str) -> Iterator[tuple[str, list[str], list[str]]]:
-    """One file for each layout in the folder: its path, its columns, and those that its subfolders give.
+class ParquetFiles:
+    """The finished files of the feed at `root`, or only those among `paths`, grouped by their columns and types.
 
-    Tasks read the footers and nothing else. A file that Arrow cannot open is left to Spark's own reader.
+    Spark alone would take both from one file, read a column as null where another lacks it, and stop
+    at another type. Here tasks read every footer, and each group gets a scan of its own. A file that
+    lacks a documented column is an error that names it.
     """
-    ship_library(spark)
-    subfolders = F.regexp_extract_all(files.below(spark, folder, F.col("path")), F.lit("(?:([^/=]*)=)?[^/]*/"))
-    listed = list_files(spark, folder).select("path", subfolders.alias("levels"))
-    described = listed.mapInArrow(_footers, "path string, levels array<string>, columns array<string>")
-    kinds = described.groupBy("columns", "levels", F.when(F.isnull("columns"), F.col("path")))
-    for columns, levels, _, path in kinds.agg(F.min("path")).toLocalIterator():
-        yield path, columns or spark.read.parquet(files.escape_pattern(path)).columns, levels
-
-
-def _read_folder(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    """Spark takes the columns from one file and reads them as null where another lacks them, so all are checked."""
-    layouts = sorted(_layouts(spark, folder))
-    # Subfolders give columns only if they are all named like `line_id=A`, in the same way for all files.
-    partitioned = all(levels == layouts[0][2] and all(levels) for _, _, levels in layouts)
-    feed.check_files({path: columns + levels * partitioned for path, columns, levels in layouts})
-    if not layouts:
-        raise FileNotFoundError(f"{folder} has no finished file")
-    schema = spark.read.parquet(*(files.escape_pattern(path) for path, _, _ in layouts), mergeSchema=True).schema
-    return only_finished(spark.read.schema(schema).parquet(folder, recursiveFileLookup=not partitioned))
+
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, paths: Sequence[str] = ()) -> None:
+        self._spark, self._root, self._feed = spark, root, feed
+        if files.exists(spark, root) and not files.is_folder(spark, root):
+            (path,) = files.matching(spark, files.escape_pattern(root))
+            groups = [(_Layout(path, *_footer(path)), [files.escape_pattern(path)])]
+        elif not (groups := self._groups(paths or [root])):
+            raise FileNotFoundError(f"{root} has no finished file")
+        self._scans = {layout.first_file: self._scan(layout, own) for layout, own in groups}
+        feed.check_files({path: rows.columns for path, rows in self._scans.items()})
+        self.first_file = min(self._scans)
+        self.numbered = ARRIVAL in self._scans[self.first_file].columns
+
+    def order(self, start: int = 0) -> FileOrder | None:
+        """Arrival numbers from `start` on, if the feed needs them and its files have none."""
+        if self.numbered or not self._feed.sequenced:
+            return None
+        uris = stack(rows.select(F.col("_metadata.file_path").alias("uri")) for rows in self._scans.values())
+        return FileOrder(uris.groupBy("uri").agg(F.count("*").alias("size")), start)
+
+    def read(self, order: FileOrder | None = None, uri_column: str | None = None) -> DataFrame:
+        """Every record, with the documented types for all but its times.
+
+        Unknown columns pass through, and are null for the files without them. `uri_column` names a
+        column to add with each record's file.
+        """
+        tables = [with_documented_types(rows, self._feed) for rows in self._scans.values()]
+        if uri_column:
+            tables = [rows.withColumn(uri_column, F.col("_metadata.file_path")) for rows in tables]
+        if order:
+            tables = [order.number(rows, F.col("_metadata.row_index")) for rows in tables]
+        return stack(with_common_types(tables, self._feed))
+
+    def _groups(self, paths: Sequence[str]) -> list[tuple[_Layout, Sequence[str]]]:
+        """Each layout, with the patterns that match its files."""
+        ship_library(self._spark)
+        below = files.below(self._spark, self._root, F.col("path"))
+        names = F.regexp_extract_all(below, F.lit("(?:([^/=]*)=)?[^/]*/"))
+        # Subfolders give a file columns only if they are all named like `line_id=A`.
+        levels = F.filter(names, lambda _: ~F.array_contains(names, ""))
+        listed = list_files(self._spark, list(paths)).select("path", levels.alias("levels"))
+        schema = "path string, levels array<string>, types string, nanos array<string>"
+        described = materialize(listed.mapInArrow(_footers, schema))
+        kinds = described.groupBy("types", "nanos", "levels").agg(F.min("path").alias("first_file"))
+        layouts = sorted(map(_Layout._make, kinds.select(*_Layout._fields).collect()))
+        if len(layouts) <= 1:
+            return [(layout, paths) for layout in layouts]
+
+        # Layouts that Spark reads alike share a scan, among them those of the files that Arrow cannot open.
+        groups: dict[str, tuple[_Layout, list[str]]] = {}
+        patterns_of = {}
+        for layout in layouts:
+            as_read = repr((self._schema(layout), layout.nanos, layout.levels))
+            _, patterns_of[layout.first_file] = groups.setdefault(as_read, (layout, []))
+        # Spark's reader keeps the list of its files in one place in any case.
+        members = described.join(kinds, ["types", "levels"]).select("first_file", "path")
+        for first_file, path in members.toLocalIterator():
+            patterns_of[first_file].append(files.escape_pattern(path))
+        return list(groups.values())
+
+    def _schema(self, layout: _Layout) -> StructType:
+        session = self._spark
+        if layout.nanos:
+            (session := session.newSession()).conf.set(_NANOS_AS_LONG, True)
+        schema = session.read.parquet(files.escape_pattern(layout.first_file)).schema
+        # Left to guess the type of a subfolder's value, Spark would turn the line 007 into 7.
+        for name in layout.levels:
+            if name not in schema.names:
+                schema.add(name, "string")
+        return schema
+
+    def _scan(self, layout: _Layout, paths: Sequence[str]) -> DataFrame:
+        options = {"basePath": self._root} if layout.levels else {"recursiveFileLookup": True}
+        rows = only_finished(self._spark.read.schema(self._schema(layout)).options(**options).parquet(*paths))
+        times = {name: _from_nanoseconds(name) for name in layout.nanos if name in rows.columns}
+        return rows.withColumns(times) if times else rows
 
 
 def read_parquet(spark: SparkSession, path: str, feed: Feed, derive_arrival: bool = True) -> DataFrame:
-    """Every record of a Parquet feed, with the documented types for all but its times.
+    """Every record of a Parquet feed, as `ParquetFiles.read` gives it.
 
-    A file that lacks a documented column is an error. Unknown columns pass through, and are null
-    for the files without them. A feed whose order matters, but that has no `ingest_seq`, gets one
-    from the order of its files and rows if `derive_arrival`.
+    A feed whose order matters, but that has no `ingest_seq`, gets one from the order of its files and
+    rows if `derive_arrival`.
     """
-    records = _read_folder(spark, path, feed) if files.is_folder(spark, path) else spark.read.parquet(path)
-    feed.check_columns(records.columns, path)
-    if feed.sequenced and ARRIVAL not in records.columns:
-        if not derive_arrival:
-            raise ValueError(f"{path} lacks {ARRIVAL}, a unique number in order of arrival")
-        sizes = records.groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.count("*").alias("size"))
-        records = FileOrder(sizes).number(records, F.col("_metadata.row_index"))
-    retyped = {
-        name: F.col(name).cast(declared)
-        for name, actual in records.dtypes
-        if (declared := feed.all_columns.get(name, actual)) not in (actual, *TIME_TYPES)
-    }
-    return records.withColumns(retyped) if retyped else records
+    delivered = ParquetFiles(spark, path, feed)
+    if feed.sequenced and not (delivered.numbered or derive_arrival):
+        raise ValueError(f"{path} lacks {ARRIVAL}, a unique number in order of arrival")
+    return delivered.read(delivered.order())

@@ -41,6 +41,12 @@ def arrow_table(columns: Mapping[str, str], records: Iterable[Mapping]) -> pa.Ta
     return pa.Table.from_pylist(list(records), schema)
 
 
+def retyped(feed: Feed, record: Mapping, **arrays: Sequence) -> pa.Table:
+    """One record of a feed, with some columns replaced or added in whichever type their values have."""
+    usual = arrow_table(feed.columns, [record])
+    return pa.table(dict(zip(usual.column_names, usual.columns)) | arrays)
+
+
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     columns = dict(field.split() for field in schema.split(","))
     records = (dict(zip(columns, row, strict=True)) for row in rows)

@@ -1,15 +1,19 @@
 """Folders of Parquet files as feeds, and arrival numbers from the order of files."""
 
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from plantspark.operators.prefix import prefix_sums
-from plantspark.sources.feeds import SENSOR
+from plantspark.sources.feeds import ERP, SENSOR, parse_times
 from plantspark.sources.file_order import FileOrder
 from plantspark.sources.parquet_feeds import read_parquet
-from tests.tables import arrow_table, column, reading, rows, table
+from tests.tables import arrow_table, at, column, reading, retyped, rows, table
 
 
 @pytest.fixture
@@ -62,6 +66,62 @@ def test_a_column_may_come_from_the_names_of_subfolders(spark, tmp_path, deliver
     assert column(read_parquet(spark, str(tmp_path), SENSOR), "line_id") == ["B", "C"]
 
 
+def test_a_subfolder_gives_its_value_as_it_is_spelled_also_beside_other_files(spark, tmp_path, deliver):
+    deliver("a.parquet", 0)
+    deliver("line_id=007/a.parquet", 1, without=["line_id"])
+    assert column(read_parquet(spark, str(tmp_path), SENSOR), "line_id") == ["A", "007"]
+
+
+@pytest.mark.parametrize("layout", ["blocks", "ranges"])
+def test_files_of_different_exporters_give_the_same_readings(sessions, tmp_path, layout):
+    exporters = {
+        "a": {},
+        "b": {"timestamp": pa.array([at(1)], pa.timestamp("ns")), "line_id": pa.array(["A"]).dictionary_encode()},
+        "c": {"timestamp": pa.array([at(2)], pa.timestamp("ms", "UTC")), "power_kw": pa.array([120], pa.int16())},
+        "d": {"power_kw": ["120"], "is_anomaly_flag": [1], "pressure_bar": [Decimal("4.00")]},
+    }
+    for minute, (name, types) in enumerate(exporters.items()):
+        pq.write_table(retyped(SENSOR, reading(minute, is_anomaly_flag=True), **types), tmp_path / f"{name}.parquet")
+    records = read_parquet(sessions[layout], str(tmp_path), SENSOR)
+    assert dict(records.dtypes) == SENSOR.all_columns
+    expected = [reading(minute, is_anomaly_flag=True, ingest_seq=minute) for minute in range(4)]
+    assert [row.asDict() for row in records.orderBy("ingest_seq").collect()] == expected
+
+
+def test_nanoseconds_in_a_single_file_are_cut_down_to_microseconds(spark, tmp_path):
+    path = tmp_path / "day [1].parquet"
+    pq.write_table(retyped(SENSOR, reading(0), timestamp=pa.array([-1], pa.timestamp("ns"))), path)
+    assert column(read_parquet(spark, str(path), SENSOR), "timestamp") == [datetime(1969, 12, 31, 23, 59, 59, 999_999)]
+
+
+def test_a_column_without_values_may_have_any_type(spark, tmp_path):
+    blanks = {"order_date": pa.nulls(1), "batch_id": [float("nan")], "actual_units": [float("nan")]}
+    pq.write_table(retyped(ERP, {}, **blanks, attainment_pct=["NA"], planned_units=[1.2e7]), tmp_path / "a.parquet")
+    pq.write_table(retyped(ERP, {"order_date": date(2026, 1, 5)}), tmp_path / "b.parquet")
+    records = read_parquet(spark, str(tmp_path), ERP).select(*blanks, "attainment_pct", "planned_units")
+    assert rows(records) == [(None, None, None, None, 12_000_000), (date(2026, 1, 5), None, None, None, None)]
+
+
+@pytest.mark.parametrize(
+    ("name", "value"), [("actual_units", 12.5), ("actual_units", "many"), ("order_date", 20260105), ("line_id", ["A"])]
+)
+def test_a_value_that_its_type_cannot_hold_fails_with_its_file(spark, tmp_path, name, value):
+    pq.write_table(retyped(ERP, {}), tmp_path / "a.parquet")
+    pq.write_table(retyped(ERP, {}, **{name: [value]}), tmp_path / "b 1.parquet")
+    with pytest.raises(PySparkException, match=f"/b 1.parquet has .* in {name}, which is no"):
+        read_parquet(spark, str(tmp_path), ERP).collect()
+
+
+def test_times_and_added_columns_of_disputed_types_lose_nothing(sessions, tmp_path):
+    zoned = pa.array([at(0)], pa.timestamp("us", "UTC"))
+    pq.write_table(retyped(SENSOR, {}, timestamp=zoned, rack=[1], tags=[["x"]]), tmp_path / "a.parquet")
+    pq.write_table(retyped(SENSOR, {}, timestamp=["soon"], rack=[1.5], tags=[True]), tmp_path / "b.parquet")
+    records = read_parquet(sessions["blocks"], str(tmp_path), SENSOR)
+    expected = [("2026-01-05 00:00:00", 1, '["x"]'), ("soon", 1.5, "true")]
+    assert rows(records.select("timestamp", "rack", "tags")) == expected
+    assert column(parse_times(records, SENSOR, strict=False), "timestamp") == [at(0), None]
+
+
 @pytest.mark.parametrize("count", [0, 1, 500])
 def test_prefix_sums_equal_a_running_total(spark, count):
     sizes = [number * 7919 % 100 for number in range(count)]
