@@ -35,7 +35,7 @@ Arguments = argparse.Namespace
 
 _PATHS = {
     "raw": "the folder of the raw feeds",
-    "landing": "the folder in which CSV files land, with a subfolder <feed name>.csv per feed",
+    "landing": "the folder in which files land, with a subfolder <feed name>.csv or .parquet per feed",
     "feeds": "the folder of the Parquet feeds",
     "output": "the folder of the bronze, silver and gold layers",
     "silver": "the folder of the silver tables",
@@ -85,7 +85,7 @@ def status(spark: SparkSession, args: Arguments) -> None:
 
 
 def update(spark: SparkSession, args: Arguments) -> None:
-    """Load the newly delivered CSV files, and bring all layers and the quality scores up to date."""
+    """Load the newly delivered CSV and Parquet files, and bring all layers and the quality scores up to date."""
     job = ScheduledJob(spark, args.landing, args.output, args.config, _csv_options(args))
     if completed := job.run():
         loaded = job.bronze.read(LOADED_FILES.name)

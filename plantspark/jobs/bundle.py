@@ -17,7 +17,7 @@ from plantspark.plans.gold import empty_gold, reliability_kpis
 from plantspark.plans.silver import empty_silver
 from plantspark.sources.csv_feeds import write_csv
 from plantspark.sources.feeds import ERP, MACHINE_STATE, SENSOR
-from plantspark.sources.layers import Layer
+from plantspark.sources.layers import Layer, snapshot
 
 FAMILIES = (
     "reliability",
@@ -31,7 +31,10 @@ FAMILIES = (
 
 
 class KpiBundle:
-    """Each family as a whole table. One whose source is absent is empty, but has its columns."""
+    """Each family as a whole table. One whose source is absent is empty, but has its columns.
+
+    All are of the run that was being served when the bundle was opened.
+    """
 
     def __init__(
         self,
@@ -41,8 +44,7 @@ class KpiBundle:
         config: PlantConfig = DEFAULT_CONFIG,
     ) -> None:
         self._spark = spark
-        self._gold = Layer(spark, gold_folder)
-        self._silver = Layer(spark, silver_folder)
+        self._silver, self._gold = snapshot(Layer(spark, silver_folder), Layer(spark, gold_folder))
         self._config = config
 
     @cached_property

@@ -27,6 +27,7 @@ class Layer:
     spark: SparkSession
     folder: str
     _in_progress: TableStore | None = None
+    _snapshot: TableStore | None = None
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -43,15 +44,20 @@ class Layer:
             raise FileExistsError(f"{self.folder} belongs to another kind of job")
         return store
 
+    def batch_store(self) -> TableStore:
+        """The store in which batch jobs replace the layer's tables."""
+        store = TableStore(self.spark, self.folder)
+        if store.tables and not store.has_applied(_BATCH):
+            raise FileExistsError(f"{self.folder} is kept by the scheduled job")
+        return store
+
     @contextmanager
     def publishing(self) -> Iterator[Layer]:
         """The layer, such that readers see its writes only once the whole block has succeeded, and then all at once."""
         if self._in_progress is not None:
             yield self
             return
-        store = TableStore(self.spark, self.folder)
-        if store.commits and not store.has_applied(_BATCH):
-            raise FileExistsError(f"{self.folder} is kept by the scheduled job")
+        store = self.batch_store()
         with store.commit(_BATCH):
             yield replace(self, _in_progress=store)
 
@@ -72,9 +78,9 @@ class Layer:
 
     def read(self, name: str) -> DataFrame | None:
         """A saved table, or None if it is absent or retired, or its write never finished."""
-        for folder in (self.folder, f"{self.folder}/{name}"):
-            if name in (store := TableStore(self.spark, folder)):
-                return store.read(name)
+        store = self._snapshot or TableStore(self.spark, self.folder)
+        if name in store or name in (store := TableStore(self.spark, f"{self.folder}/{name}")):
+            return store.read(name)
         return self.spark.read.parquet(self.path(name)) if files.is_complete(self.spark, self.path(name)) else None
 
     def require(self, name: str) -> DataFrame:
@@ -84,6 +90,17 @@ class Layer:
         return table
 
 
+def snapshot(*layers: Layer) -> list[Layer]:
+    """The layers as they all stood at one instant, so that tables read from them one by one are of one run.
+
+    This covers what batch jobs and the scheduled job publish. Merges and streams each keep their own pace.
+    """
+    while True:
+        stores = [TableStore(layer.spark, layer.folder) for layer in layers]
+        if all(store.is_current() for store in stores):
+            return [replace(layer, _snapshot=store) for layer, store in zip(layers, stores)]
+
+
 @dataclass(frozen=True)
 class Lake:
     """The three layers under one output folder."""
@@ -102,3 +119,10 @@ class Lake:
     @property
     def gold(self) -> Layer:
         return Layer(self.spark, f"{self.folder}/gold")
+
+    @contextmanager
+    def publishing(self) -> Iterator[tuple[Layer, Layer]]:
+        """Silver and gold, such that readers see the writes to both at once, and only if the whole block succeeds."""
+        silver, gold = self.silver.batch_store(), self.gold.batch_store()
+        with silver.commit(_BATCH, along=[gold]):
+            yield replace(self.silver, _in_progress=silver), replace(self.gold, _in_progress=gold)

@@ -1,5 +1,7 @@
 """The recurring job, on deliveries that are made up for the tests."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -9,7 +11,7 @@ from plantspark.jobs.scheduled import ScheduledJob
 from plantspark.sources import files
 from plantspark.sources.feeds import ERP, MACHINE_STATE, SENSOR
 from plantspark.sources.layers import Lake
-from tests.tables import rows
+from tests.tables import at, column, reading, retyped, rows
 
 
 @pytest.fixture
@@ -67,6 +69,7 @@ def test_a_stop_before_any_commit_loses_and_doubles_nothing(lake, run, deliver,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "publish_text", publish_or_stop)
         run()
+    assert lake.silver.read("erp").count() == lake.gold.read("quality_scores").first().row_count == 1
     assert run() == [1]
 
     assert lake.bronze.read("erp").count() == lake.silver.read("erp").count() == 3
@@ -149,6 +152,27 @@ def test_a_file_that_lacks_a_column_is_named_and_nothing_is_loaded(lake, run, de
     assert lake.bronze.read("erp") is None
 
 
+def test_a_source_may_change_its_format_and_its_types_between_and_within_runs(lake, run, deliver, tmp_path):
+    def deliver_parquet(name, minute, **arrays):
+        (folder := tmp_path / f"{SENSOR.name}.parquet").mkdir(exist_ok=True)
+        pq.write_table(retyped(SENSOR, reading(minute), **arrays), folder / name)
+
+    deliver(SENSOR, "1.csv", "2026-01-05 00:00:00,A,Running,1,1,1,1,95,false")
+    deliver_parquet("1.parquet", 0)
+    deliver_parquet("2.parquet", 1, timestamp=pa.array([at(1)], pa.timestamp("ns")), power_kw=pa.nulls(1), rack=[7])
+    assert run() == [0, 1]
+    deliver_parquet("0.parquet", 2, power_kw=["high"])
+    with pytest.raises(PySparkException, match=r"/0\.parquet has high in power_kw"):
+        run()
+    deliver_parquet("0.parquet", 2, power_kw=[3], rack=["north"])
+    assert run() == [2] and run() == []
+
+    silver = lake.silver.read("sensor")
+    assert column(silver, "timestamp") == [at(0), at(1), at(2)]
+    assert (column(silver, "power_kw"), column(silver, "rack")) == ([1, 1, 3], [None, "7", "north"])
+    assert rows(lake.bronze.read("loaded_files").select("run_no", "row_count")) == [(0, 1), (1, 1), (1, 1), (2, 1)]
+
+
 def test_a_feed_cannot_start_to_number_its_rows_midway(run, deliver):
     deliver(MACHINE_STATE, "1.csv", "E1,A,Running,,,1")
     run()
