@@ -1,26 +1,26 @@
 """Reads the WARC records of ZIP packages by byte ranges, without extracting anything.
 
 Tasks parse each package's central directory and stream its CDXJ indexes, which gives a table of
-records with their places. Spark can filter that table and pair revisits with their originals before
-any record is read. The records are then spread by byte range, so a huge package gets many tasks.
+records with their places. An archive that no index covers is scanned once for the same facts. Spark can
+filter that table and pair revisits with their originals before any record is read. The records are then
+spread by byte range, so a huge package gets many tasks.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import lru_cache
-from itertools import groupby
-from typing import NamedTuple
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantspark.llm import zip_directory
+from plantspark.llm import warc_records, zip_directory
 from plantspark.llm.frames import map_partitions
+from plantspark.llm.warc_records import GZIP, REVISIT, Record
 from plantspark.llm.zip_directory import STORED, Member
 from plantspark.session import parallelism
 from plantspark.sources import files
@@ -28,25 +28,23 @@ from plantspark.sources.python_tasks import locate
 from plantspark.sources.scratch import materialize
 
 _MEMBERS = "package string, name string, method int, crc long, stored_size long, header_offset long, data_offset long"
-_RECORDS = "page_id long, url string, date string, record_type string, status int, refers_to long, payload binary"
+_INDEX = (
+    "url string, timestamp string, mime string, digest string, page_id long, package string, position long, length long"
+)
+_RECORDS = (
+    "page_id long, url string, date string, record_type string, status int, refers_to long, payload binary, "
+    "intact boolean"
+)
 
 # Indexes write numbers with or without quotes, so all their fields are read as text.
 _ENTRY = "url string, mime string, digest string, page_id string, filename string, offset string, length string"
-_ARCHIVE_NAME, _INDEX_NAME = r"^archive/(.+\.warc(?:\.gz)?)$", r"^indexes/.+\.cdxj?(?:\.gz)?$"
-_REVISIT = "warc/revisit"
-
-# The first bytes of a gzip member, and the window bits with which zlib reads one.
-_GZIP_MAGIC, _GZIP = b"\x1f\x8b", 16 + zlib.MAX_WBITS
+_ARCHIVE_NAME, _INDEX_NAME = r"(?:^|/)[^./][^/]*\.warc(?:\.gz)?$", r"^indexes/.+\.cdxj?(?:\.gz)?$"
 
 # Records that start in one stretch of a package go to one task. One read bridges gaps up to this size.
 _STRETCH_BYTES, _GAP_BYTES = 1 << 20, 1 << 14
 
-# About how many bytes of payload a task hands back at a time.
-_BATCH_BYTES = 1 << 22
-
-_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
-_CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
-_STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+# About how many bytes of payload, or how many index entries, a task hands back at a time.
+_BATCH_BYTES, _BATCH_ENTRIES = 1 << 22, 10_000
 
 
 @contextmanager
@@ -81,13 +79,13 @@ def list_members(spark: SparkSession, path: str) -> DataFrame:
 
 def _gunzipped(pieces: Iterable[bytes]) -> Iterator[bytes]:
     """The content of any number of gzip members in a row."""
-    inflater = zlib.decompressobj(_GZIP)
+    inflater = zlib.decompressobj(GZIP)
     for piece in pieces:
         while piece:
             yield inflater.decompress(piece)
             piece = inflater.unused_data
             if inflater.eof:
-                inflater = zlib.decompressobj(_GZIP)
+                inflater = zlib.decompressobj(GZIP)
 
 
 def _index_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
@@ -101,69 +99,54 @@ def _index_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         yield [package], [unfinished]
 
 
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """One row per indexed record: `url`, `timestamp`, `mime`, `digest` and `page_id` as the index gives them.
-
-    The record's `length` bytes lie at `position` in its `package`. It is an error if an archive is
-    compressed as a ZIP member or lacks an index, or if an entry points outside the archives.
-    """
-    members = list_members(spark, path)
-    is_index = F.col("name").rlike(_INDEX_NAME)
-    archives = members.withColumn("filename", F.regexp_extract("name", _ARCHIVE_NAME, 1)).where("filename != ''")
-    unindexed = archives.join(members.where(is_index), "package", "left_anti")
-    for archive in unindexed.unionByName(archives.where(F.col("method") != STORED)).take(1):
-        raise ValueError(f"cannot read {archive.package}: {archive['name']} must be stored and have an index")
-
-    indexes = members.where(is_index).repartition(parallelism(spark), "package", "name")
+def _listed_entries(indexes: DataFrame, archives: DataFrame) -> DataFrame:
+    """The entries of the packages' own indexes, each with the `name` of its archive."""
     _, timestamp, details = (F.get(F.split("line", " ", 3), field) for field in range(3))
     entries = (
         map_partitions(indexes, _index_lines, "package string, line string")
         .where(F.col("line").rlike(r"^[^!\s]"))
         .select("package", timestamp.alias("timestamp"), F.inline(F.array(F.from_json(details, _ENTRY))))
         .withColumns({name: F.col(name).try_cast("long") for name in ("page_id", "offset", "length")})
+        .withColumn("name", F.concat(F.lit("archive/"), "filename"))
     )
     astray = F.raise_error(F.format_string("cannot read %s: an index entry points outside its archives", "package"))
     inside = F.expr("offset >= 0 AND length > 0 AND offset + length <= stored_size")
     position = F.when(inside, F.col("data_offset") + F.col("offset")).otherwise(astray).alias("position")
-    placed = entries.join(archives, ["package", "filename"], "left")
-    return materialize(placed.select("url", "timestamp", "mime", "digest", "page_id", "package", position, "length"))
+    placed = entries.join(archives, ["package", "name"], "left")
+    return placed.select("url", "timestamp", "mime", "digest", "page_id", "package", position, "length", "name")
 
 
-class _Record(NamedTuple):
-    """A record's header `fields` by lower-case name, and its HTTP `status` and `payload`."""
+def _scanned_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        with _opened(row["package"]) as file:
+            entries = warc_records.scan(zip_directory.content(file, Member(*map(row.get, Member._fields))))
+            while some := list(islice(entries, _BATCH_ENTRIES)):
+                *facts, offsets, lengths = zip(*some)
+                yield *facts, [row["package"]] * len(some), [row["data_offset"] + own for own in offsets], lengths
 
-    fields: dict[str, str]
-    status: int | None
-    payload: bytes
 
-    @property
-    def page_id(self) -> int | None:
-        return int(self.fields["page-id"]) if "page-id" in self.fields else None
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """One row per capture: `url`, `timestamp`, `mime`, `digest` and `page_id` as the index gives them.
 
+    The record's `length` bytes lie at `position` in its `package`. Archives that no index mentions, in
+    whichever folder of a package, are each streamed by a task, and their responses, revisits and resources
+    are indexed. It is an error if an archive is compressed as a ZIP member or in one piece, or if an entry
+    points outside the archives.
+    """
 
-def _unchunked(body: bytes) -> bytes:
-    """Crawlers often keep the header after joining the chunks, so a body without chunks stays as it is."""
-    chunks, start = [], 0
-    while found := _CHUNK_SIZE.match(body, start):
-        if not (size := int(found[1], 16)):
-            return b"".join(chunks)
-        start = min(found.end() + size, len(body))
-        chunks.append(body[found.end() : start])
-    return body
+    def spread(chosen: DataFrame) -> DataFrame:
+        return chosen.repartition(parallelism(spark), "package", "name")
 
+    members = list_members(spark, path)
+    archives, indexes = (members.where(F.col("name").rlike(name)) for name in (_ARCHIVE_NAME, _INDEX_NAME))
+    for archive in archives.where(F.col("method") != STORED).take(1):
+        raise ValueError(f"cannot read {archive.package}: {archive['name']} must be stored, not compressed")
 
-def _parse(stored: bytes) -> _Record:
-    data = zlib.decompress(stored, _GZIP) if stored.startswith(_GZIP_MAGIC) else stored
-    head, _, rest = data.partition(b"\r\n\r\n")
-    version, *lines = head.decode(errors="replace").split("\r\n")
-    fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
-    if not version.startswith("WARC/") or not 0 <= (size := int(fields.get("content-length", -1))) <= len(rest):
-        raise ValueError("an index entry does not point at a whole record")
-    if not fields.get("content-type", "").startswith("application/http"):
-        return _Record(fields, None, rest[:size])
-    http_head, _, body = rest[:size].partition(b"\r\n\r\n")
-    status = _STATUS.match(http_head)
-    return _Record(fields, status and int(status[1]), _unchunked(body) if _CHUNKED.search(http_head) else body)
+    listed = materialize(_listed_entries(spread(indexes), archives))
+    unlisted = archives.join(listed.select("package", "name").distinct(), ["package", "name"], "left_anti")
+    if unlisted.isEmpty():
+        return listed.drop("name")
+    return listed.drop("name").unionByName(materialize(map_partitions(spread(unlisted), _scanned_entries, _INDEX)))
 
 
 def _ranges(entries: Iterable[dict]) -> Iterator[list[dict]]:
@@ -180,7 +163,7 @@ def _ranges(entries: Iterable[dict]) -> Iterator[list[dict]]:
     yield run
 
 
-def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Record]]:
+def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Record]]:
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for package, own in groupby(entries, lambda entry: entry["package"]):
         with _opened(package) as file:
@@ -189,23 +172,23 @@ def _fetched(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, _Record]
                 data = file.read_at(max(entry["position"] + entry["length"] for entry in run) - start, start)
                 for entry in run:
                     offset = entry["position"] - start
-                    yield entry, _parse(data[offset : offset + entry["length"]])
+                    yield entry, warc_records.parse(data[offset : offset + entry["length"]])
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     @lru_cache(maxsize=8)
-    def original_at(package: str, position: int, length: int) -> _Record:
+    def original_at(package: str, position: int, length: int) -> Record:
         with _opened(package) as file:
-            return _parse(file.read_at(length, position))
+            return warc_records.parse(file.read_at(length, position))
 
     rows, held = [], 0
     for entry, record in _fetched(batches):
-        kind, refers_to, payload = record.fields.get("warc-type"), None, record.payload
+        kind, date = record.fields.get("warc-type"), record.fields.get("warc-date")
+        refers_to, payload, intact = None, record.payload, record.intact
         if kind == "revisit":
-            original = entry["original"] and original_at(**entry["original"])
-            refers_to, payload = (original.page_id, original.payload) if original else (None, None)
-        date = record.fields.get("warc-date")
-        rows.append((record.page_id, entry["url"], date, kind, record.status, refers_to, payload))
+            first = entry["original"] and original_at(**entry["original"])
+            refers_to, payload, intact = (first.page_id, first.payload, first.intact) if first else (None, None, None)
+        rows.append((record.page_id, entry["url"], date, kind, record.status, refers_to, payload, intact))
         if (held := held + entry["length"] + len(payload or b"")) > _BATCH_BYTES:
             yield list(zip(*rows))
             rows, held = [], 0
@@ -219,13 +202,16 @@ def read_records(index: DataFrame, wanted: Column | str = "true") -> DataFrame:
     Each has its `page_id` (null in archives from elsewhere), `url`, `date`, `record_type`, HTTP `status`
     and full `payload`. A revisit takes that from the record with its digest and the smallest page id,
     or else the earliest, even if that is not wanted; `refers_to` is then that record's page id. Both
-    are null if no package has such a record. A damaged record fails the job with its package's name.
+    are null if no package has such a record. `intact` tells whether the payload has the digest that its
+    record states, and is null without one. A record that cannot be parsed fails the job with its package's name.
     """
-    is_revisit = F.col("mime").eqNullSafe(_REVISIT)
-    chosen, place = index.where(wanted), F.struct("package", "position", "length")
+    # Some indexes leave out the name of the algorithm.
+    is_revisit, bare_digest = F.col("mime").eqNullSafe(REVISIT), F.lower(F.substring_index("digest", ":", -1))
+    chosen, place = index.where(wanted).withColumn("digest", bare_digest), F.struct("package", "position", "length")
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "timestamp", place.alias("place")))
     originals = (
         index.where(~is_revisit)
+        .withColumn("digest", bare_digest)
         .join(chosen.where(is_revisit).select("digest").distinct(), "digest", "left_semi")
         .groupBy("digest")
         .agg(first["place"].alias("original"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from plantspark.functions.clock import time_literal, utc_now
 from plantspark.llm.frames import map_partitions
+from plantspark.llm.warc_records import GZIP
 from plantspark.sources import files
 from plantspark.sources.python_tasks import locate
 from plantspark.sources.scratch import materialize
@@ -31,9 +32,6 @@ _ARCHIVE = "data.warc.gz"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# The window bits with which zlib writes a gzip member.
-_GZIP = 16 + zlib.MAX_WBITS
-
 
 def _captures(pages: DataFrame) -> DataFrame:
     """Each page's `page_id`, `uri` and `payload`, and the payload's `size` and `digest`."""
@@ -124,7 +122,7 @@ def _fill(package: ZipFile, records: Iterator[tuple], max_bytes: int, level: int
     def compressed() -> Iterator[bytes]:
         offset = 0
         for record, entry, page in records:
-            yield (member := zlib.compress(record, level, _GZIP))
+            yield (member := zlib.compress(record, level, GZIP))
             entries.append(f'{entry},"filename":"{_ARCHIVE}","offset":{offset},"length":{len(member)}}}')
             pages.append(page)
             if (offset := offset + len(member)) >= max_bytes:

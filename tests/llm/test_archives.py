@@ -4,7 +4,9 @@ import gzip
 import hashlib
 import io
 import json
+import tracemalloc
 import zipfile
+from base64 import b32encode
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +15,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from plantspark.llm import queries, zip_directory
+from plantspark.llm import queries, warc_records, zip_directory
 from plantspark.llm.archive_reader import read_index, read_records
 from plantspark.llm.archive_writer import write_packages
 from tests.comparison import assert_same_rows
@@ -52,7 +54,7 @@ def record(kind, block, *fields):
     return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
-def foreign_package(path, archive_method=zipfile.ZIP_STORED, indexed=True, shift=0):
+def foreign_package(path, archive_method=zipfile.ZIP_STORED, shift=0):
     """A package as other tools write it: two archives, and an index in gzip blocks with quoted numbers."""
     http, chunked = "Content-Type: application/http", b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\n\r\n"
     captures = [
@@ -71,8 +73,7 @@ def foreign_package(path, archive_method=zipfile.ZIP_STORED, indexed=True, shift
     with zipfile.ZipFile(path, "w") as package:
         for name, data in archives.items():
             package.writestr(f"archive/{name}", data, archive_method)
-        if indexed:
-            package.writestr("indexes/index.cdx.gz", index)
+        package.writestr("indexes/index.cdx.gz", index)
     return str(path)
 
 
@@ -80,7 +81,7 @@ def test_a_round_trip_returns_every_page_whole(spark, folder):
     found = read_records(read_index(spark, str(folder)))
     kinds = ["response", "revisit"]
     expected = [
-        (n, url, "2026-01-05T08:00:00Z", kinds[n in ORIGINALS], 200, ORIGINALS.get(n), (html or "").encode())
+        (n, url, "2026-01-05T08:00:00Z", kinds[n in ORIGINALS], 200, ORIGINALS.get(n), (html or "").encode(), True)
         for n, url, html in PAGES
     ]
     assert rows(found) == sorted(expected, key=repr)
@@ -158,12 +159,72 @@ def test_a_zip64_package_of_another_tool_is_read(spark, tmp_path, monkeypatch):
     ]
 
 
-@pytest.mark.parametrize("fault", [{"archive_method": zipfile.ZIP_DEFLATED}, {"indexed": False}, {"shift": 50}])
+@pytest.mark.parametrize("fault", [{"archive_method": zipfile.ZIP_DEFLATED}, {"shift": 50}])
 def test_a_package_whose_records_cannot_be_found_is_named(spark, tmp_path, fault):
     with pytest.raises((ValueError, PySparkException), match=r"cannot read \S+other\.zip"):
         read_index(spark, foreign_package(tmp_path / "other.zip", **fault))
 
 
+def test_scanning_archives_gives_the_index_that_their_packages_would_have(spark, folder, tmp_path):
+    for path in folder.glob("*.wacz"):
+        (tmp_path / path.name).write_bytes(path.read_bytes().replace(b"indexes/index.cdx", b"indexes/index.old"))
+    listed, scanned = (
+        read_index(spark, str(own)).withColumn("package", F.substring_index("package", "/", -1))
+        for own in (folder, tmp_path)
+    )
+    assert rows(scanned) == rows(listed) and scanned.count() == len(PAGES)
+
+
+def test_an_archive_that_the_index_leaves_out_is_read_and_its_digests_are_checked(spark, tmp_path):
+    def capture(url, kind, block, digest):
+        return record(kind, block, f"WARC-Target-URI: <{url}>", f"WARC-Payload-Digest: {digest}")
+
+    digest = f"sha1:{b32encode(hashlib.sha1(b'ru').digest()).decode()}"
+    added = [
+        record("warcinfo", b"software: none"),
+        gzip.compress(capture("sound", "resource", b"ru", digest)),
+        capture("altered", "resource", b"su", f"sha-256:{hashlib.sha256(b'ru').hexdigest()}"),
+        capture("again", "revisit", b"", digest),
+        capture("of a listed one", "revisit", b"", "sha1:A"),
+    ]
+    with zipfile.ZipFile(path := foreign_package(tmp_path / "other.zip"), "a") as package:
+        package.writestr("later/a.warc", b"".join(added))
+        package.writestr("later/._a.warc", b"notes of a file manager", zipfile.ZIP_DEFLATED)
+    found = read_records(read_index(spark, path), "url NOT LIKE 'u_'").select("url", "payload", "intact")
+    assert rows(found) == [
+        ("again", b"ru", True),
+        ("altered", b"su", False),
+        ("of a listed one", b"ka lo", None),
+        ("sound", b"ru", True),
+    ]
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_scan_follows_lengths_and_holds_little_of_a_huge_record(pack):
+    stored = [pack(record("resource", block)) for block in (b"", record("resource", b"inner") * 1_000_000, b"ka")]
+    data = b"".join(stored)
+    tracemalloc.start()
+    entries = list(warc_records.scan(data[at : at + 99_999] for at in range(0, len(data), 99_999)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [data[entry.offset : entry.offset + entry.length] for entry in entries] == stored and peak < 30 << 20
+
+
+@pytest.mark.parametrize(
+    ("data", "complaint"),
+    [
+        (record("resource", b"ka lo")[:-6], "cut off"),
+        (gzip.compress(record("resource", b"ka lo"))[:-6], "cut off"),
+        (gzip.compress(record("resource", b"ka lo") * 2), "share one gzip member"),
+        (record("resource", b"ka lo") + b"mi", "does not begin"),
+    ],
+    ids=["plain", "gzip", "in one piece", "trailing bytes"],
+)
+def test_a_scan_loses_no_record_silently(data, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        list(warc_records.scan([data]))
+
+
 def test_the_directory_is_found_beyond_four_gigabytes_and_behind_a_misleading_comment(tmp_path):
     contents = {"näme.txt": b"ka" * 300_000, "empty": b""}
     with (tmp_path / "sparse.zip").open("wb") as file:
