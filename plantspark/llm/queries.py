@@ -219,6 +219,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     place = F.col("place")
     return (
         whitening.whiten(vectors, model)
+        .withColumn("deviation", F.col("deviation").try_cast("long"))
         .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id",

@@ -14,24 +14,42 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantspark.llm.arrays import offsets_of, segment_sums
-from plantspark.llm.frames import annotate, map_partitions
+from plantspark.llm.frames import annotate, map_partitions, unused_name
 from plantspark.llm.jacobi_davidson import largest_eigenpairs, precision
 from plantspark.sources.scratch import materialize, scratch_scope
 
 # About how many numbers a saved block holds. Spark reads a few thousand rows at a time.
 _BLOCK_ENTRIES = 1 << 12
 
-# The sum of squares from which a long may have overflowed.
+# The size of a sum of products from which a long may have overflowed.
 _LONG_LIMIT = 2.0**63 * (1 - 1e-9)
 
 
+@dataclass(frozen=True)
+class Mean:
+    """The mean of `count` vectors, as a `whole` number near it and what their sums have in `excess` of that.
+
+    The sums of very many integer vectors exceed what a double holds exactly, but these two parts do not.
+    """
+
+    count: int
+    whole: np.ndarray
+    excess: np.ndarray
+
+    def centred(self, rows: np.ndarray) -> np.ndarray:
+        """Taking the whole part off first keeps the digits that its size would round away."""
+        centred = rows - self.whole
+        centred -= self.excess / self.count
+        return centred
+
+
 @dataclass(frozen=True)
 class Whitening:
-    """What was learned from `count` vectors with the per-dimension `sums`.
+    """What was learned from vectors with this `mean`.
 
     `components` has the unit eigenvectors of their covariance as columns, by falling `variances`.
     `residuals` are those of the eigenpairs, and `total_variance` is the covariance's trace.
@@ -39,14 +57,17 @@ class Whitening:
     in a pass of its own, differs from the identity.
     """
 
-    count: int
-    sums: np.ndarray
+    mean: Mean
     components: np.ndarray
     variances: np.ndarray
     residuals: np.ndarray
     total_variance: float
     identity_error: float
 
+    @property
+    def count(self) -> int:
+        return self.mean.count
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -111,25 +132,18 @@ def _summed(blocks: DataFrame, length: int, term: Callable[[np.ndarray], np.ndar
     return np.bincount(cell, total, zero.size).reshape(zero.shape)
 
 
-def _centred(rows: np.ndarray, count: int, sums: np.ndarray) -> np.ndarray:
-    """Taking the whole part of the mean off first keeps the digits that its size would round away."""
-    whole = np.trunc(sums / count)
-    centred = rows - whole
-    centred -= (sums - count * whole) / count
-    return centred
-
-
 def _fit_blocks(blocks: DataFrame, length: int, count: int, components: int) -> Whitening:
-    sums = _summed(blocks, length, partial(np.sum, axis=0))
+    whole = np.round(_summed(blocks, length, partial(np.sum, axis=0)) / count)
+    mean = Mean(count, whole, _summed(blocks, length, lambda rows: np.sum(rows - whole, axis=0)))
 
     def mean_of(term: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return _summed(blocks, length, lambda rows: term(_centred(rows, count, sums))) / count
+        return _summed(blocks, length, lambda rows: term(mean.centred(rows))) / count
 
     def covariance_times(vectors: np.ndarray) -> np.ndarray:
         return mean_of(lambda rows: rows.T @ (rows @ vectors))
 
     pairs = largest_eigenpairs(covariance_times, length, components)
-    noise = 16 * precision(length) * pairs.values[0] + np.sum((precision(count) * sums / count) ** 2)
+    noise = 16 * precision(length) * pairs.values[0] + np.sum((precision(count) * mean.excess / count) ** 2)
     variances, vectors, residuals = (array[..., pairs.values > noise] for array in pairs)
     vectors = vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(len(variances))])
 
@@ -139,7 +153,7 @@ def _fit_blocks(blocks: DataFrame, length: int, count: int, components: int) ->
 
     measured = mean_of(second_moments)
     error = np.abs(measured[1:] - np.eye(len(variances)).ravel()).max(initial=0)
-    return Whitening(count, sums, vectors, variances, residuals, float(measured[0]), float(error))
+    return Whitening(mean, vectors, variances, residuals, float(measured[0]), float(error))
 
 
 def fit(df: DataFrame, components: int = 32, vector: str = "embedding") -> Whitening:
@@ -157,33 +171,52 @@ def fit(df: DataFrame, components: int = 32, vector: str = "embedding") -> White
         blocks = materialize(map_partitions(df.select(vector), _blocks, "length int, rows long, block binary"))
         sizes = blocks.groupBy("length").agg(F.sum("rows").alias("rows"))
         if (commonest := sizes.agg(F.max(F.struct("rows", "length"))).first()[0]) is None:
-            return Whitening(0, np.empty(0), np.empty((0, 0)), np.empty(0), np.empty(0), 0.0, 0.0)
+            nothing = np.empty(0)
+            return Whitening(Mean(0, nothing, nothing), np.empty((0, 0)), nothing, nothing, 0.0, 0.0)
         count, length = commonest
         return _fit_blocks(blocks.where(F.col("length") == length), length, count, components)
 
 
 def _whitened(lists: pa.Array, model: Whitening) -> Sequence:
-    vectors, length = _Vectors(lists), len(model.sums)
+    """Per vector: its whitened form and, for its difference d from the whole mean, d.d and d.excess as exact longs."""
+    vectors, mean, length = _Vectors(lists), model.mean, len(model.mean.whole)
     usable = (vectors.lengths == length) & (length > 0)
     if not usable.any():
-        return pa.nulls(len(lists)), pa.nulls(len(lists))
+        return [pa.nulls(len(lists))] * 3
     rows = vectors.matrix(length)
-    projected = _centred(rows, model.count, model.sums) @ model.components / np.sqrt(model.variances)
+    projected = mean.centred(rows) @ model.components / np.sqrt(model.variances)
     whitened = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * len(model.variances), projected.ravel())
 
-    scaled = model.count * rows - model.sums
-    exact = pa.types.is_integer(lists.type.value_type) & (np.sum(scaled**2, axis=1) < _LONG_LIMIT)
-    exact &= model.count * np.abs(rows).max(axis=1) < 2.0**53
-    deviations = np.sum(np.where(exact[:, None], scaled, 0).astype(np.int64) ** 2, axis=1)
+    differences = rows - mean.whole
+    largest = np.maximum(np.vecdot(differences, differences), np.abs(differences @ mean.excess))
+    exact = pa.types.is_integer(lists.type.value_type) & (largest < _LONG_LIMIT) & (np.abs(rows).max(axis=1) < 2.0**53)
+    with np.errstate(invalid="ignore"):
+        differences, excess = differences.astype(np.int64), mean.excess.astype(np.int64)
+    products = (pa.array(np.vecdot(differences, other), mask=~exact) for other in (differences, excess))
     places = pa.array(np.cumsum(usable) - 1, mask=~usable)
-    return whitened.take(places), pa.array(deviations, mask=~exact).take(places)
+    return [column.take(places) for column in (whitened, *products)]
+
+
+def _deviation(mean: Mean, square: str, cross: str) -> Column:
+    """As n * x - S = n * d - excess, only the three terms of its square need more digits than a long has."""
+
+    def wide(value: Column | int) -> Column:
+        return (F.lit(str(value)) if isinstance(value, int) else value).try_cast("decimal(38, 0)")
+
+    constant = sum(int(excess) ** 2 for excess in mean.excess)
+    inner = F.try_subtract(F.try_multiply(wide(mean.count), wide(F.col(square))), 2 * wide(F.col(cross)))
+    return F.try_add(F.try_multiply(wide(mean.count), inner), wide(constant))
 
 
 def whiten(df: DataFrame, model: Whitening, vector: str = "embedding") -> DataFrame:
     """Add `whitened`, with one entry per component, and `deviation`. Both are null for unusable vectors.
 
-    `deviation` ranks integer vectors by their distance from the mean without any rounding: it is the
-    sum of (n * x - S)^2 over the dimensions, for the model's count n and sums S. It is null for other
-    vectors, and where it does not fit a long. Each row is handled alone, so ids may be null or repeated.
+    `deviation` ranks integer vectors by their distance from the mean without any rounding: it is the sum
+    of (n * x - S)^2 over the dimensions, for the model's count n and sums S. As a decimal of 38 digits, it
+    has room for trillions of rows. It is null for other vectors, and for those so far out that it would
+    overflow. Each row is handled alone, so ids may be null or repeated.
     """
-    return annotate(df, partial(_whitened, model=model), "whitened array<double>, deviation long", [vector])
+    square, cross = unused_name(), unused_name()
+    schema = f"whitened array<double>, {square} long, {cross} long"
+    whitened = annotate(df, partial(_whitened, model=model), schema, [vector])
+    return whitened.withColumn("deviation", _deviation(model.mean, square, cross)).drop(square, cross)

@@ -1,6 +1,7 @@
 """Whitening and its eigensolver, against dense linear algebra."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,22 @@ def test_fixed_point_vectors_have_exact_deviations_while_they_fit(spark):
     assert results(vectors_of(spark, [[0, 2**40]], pa.int64()), model, "deviation") == [None]
 
 
+def test_sums_too_large_for_a_double_cost_no_digit(spark):
+    steps = np.random.default_rng(3).integers(-99, 99, (301, 4))
+    df = vectors_of(spark, (steps + 2**52 + 1).tolist(), pa.int64()).repartition(3)
+    model = whitening.fit(df)
+    assert results(df, model, "deviation") == np.sum((301 * steps - steps.sum(axis=0)) ** 2, axis=1).tolist()
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(steps.T, bias=True))[::-1], rel=1e-12)
+
+
+def test_deviations_stay_exact_for_a_model_of_a_trillion_vectors(spark):
+    lists, count = [[1_000_050, 999_901], [1_000_000, 1_000_003]], 10**12 + 1
+    df, sums = vectors_of(spark, lists, pa.int64()), [count * 10**6 + 123_456_789_012, count * 10**6 - 7]
+    mean = whitening.Mean(count, np.full(2, 1e6), np.array([123_456_789_012.0, -7.0]))
+    expected = [sum((count * entry - total) ** 2 for entry, total in zip(vector, sums)) for vector in lists]
+    assert results(df, replace(whitening.fit(df), mean=mean), "deviation") == expected and min(expected) > 2**63
+
+
 def test_the_query_equals_a_dense_decomposition(spark, data_root):
     folder = str(data_root / "sf0.1")
     given = sorted(queries.read_table(spark, folder, "embeddings").collect())
