@@ -86,7 +86,7 @@ def status(spark: SparkSession, args: Arguments) -> None:
 
 def update(spark: SparkSession, args: Arguments) -> None:
     """Load the newly delivered CSV and Parquet files, and bring all layers and the quality scores up to date."""
-    job = ScheduledJob(spark, args.landing, args.output, args.config, _csv_options(args))
+    job = ScheduledJob(spark, args.landing, args.output, args.config, _csv_options(args), settle_seconds=args.settle)
     if completed := job.run():
         loaded = job.bronze.read(LOADED_FILES.name)
         _show(loaded.where(loaded.run_no.isin(completed)).orderBy("run_no", "file"), args)
@@ -217,7 +217,10 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(argument, help=_PATHS[argument])
         return sub
 
-    for sub in (command(run, "raw", "output"), command(refine, "raw", "output"), command(update, "landing", "output")):
+    batch_commands = command(run, "raw", "output"), command(refine, "raw", "output")
+    updater = command(update, "landing", "output")
+    updater.add_argument("--settle", type=int, default=0, help="seconds for which a file must be unchanged to load")
+    for sub in (*batch_commands, updater):
         sub.add_argument("--single-line", action="store_true", help="take each line for one record")
         sub.add_argument("--missing-text", nargs="+", default=(), help="texts that mean missing")
     command(status, "output")

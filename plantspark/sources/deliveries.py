@@ -7,7 +7,7 @@ Spark, Hadoop, rsync and most transfer tools do so by themselves.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +39,16 @@ def only_finished(rows: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The `path` and `size` of each finished file under these paths that is not empty. None is read."""
+    """The `path`, `size` and time `modified` of each finished file under these paths, unless it is empty."""
     listed = only_finished(spark.read.load(paths, "binaryFile", recursiveFileLookup=True))
-    return listed.select(file_path().alias("path"), F.col("length").alias("size"))
+    return listed.select(file_path(), "length", "modificationTime").toDF("path", "size", "modified")
+
+
+def report_strays(spark: SparkSession, folder: str, expected: Collection[str]) -> None:
+    """Warn of what lies in a folder under none of the `expected` names, such as a misspelt feed."""
+    for path in files.matching(spark, f"{files.escape_pattern(folder)}/[^_.]*"):
+        if path.rpartition("/")[2] not in expected:
+            log.warning("skipping %s, which is named like no feed", path)
 
 
 def report_unfinished(spark: SparkSession, folder: str) -> list[str]:

@@ -1,5 +1,8 @@
 """The recurring job, on deliveries that are made up for the tests."""
 
+import os
+import time
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -105,6 +108,25 @@ def test_each_finished_file_is_loaded_wherever_it_lies_and_the_others_are_report
     assert "site b/1.csv has changed since it was loaded" in caplog.text
 
 
+def test_a_file_written_in_place_waits_until_it_has_settled(lake, deliver, tmp_path, caplog):
+    command = ["update", str(tmp_path), lake.folder, "--settle", "600"]
+    deliver(ERP, "1.csv", order("O1", 80)[:12])
+    main(command)
+    assert lake.bronze.read("erp") is None and "1.csv for a later run" in caplog.text
+
+    deliver(ERP, "1.csv", order("O1", 80), order("O2", 90))
+    os.utime(tmp_path / f"{ERP.name}.csv" / "1.csv", (time.time() - 601,) * 2)
+    deliver(ERP, "0.csv", order("O3", 70))
+    main(command)
+    assert rows(lake.silver.read("erp").select("actual_units")) == [(80,), (90,)]
+    assert rows(lake.bronze.read("loaded_files").select("file")) == [(f"{ERP.name}.csv/1.csv",)]
+
+
+def test_a_misspelt_feed_is_reported(run, tmp_path, caplog):
+    (tmp_path / "sensor_reading.csv").mkdir()
+    assert run() == [] and "sensor_reading.csv, which is named like no feed" in caplog.text
+
+
 def test_a_backlog_is_loaded_in_bounded_runs_in_the_order_of_its_names(spark, lake, deliver, tmp_path):
     for name in "cab":
         deliver(MACHINE_STATE, f"{name}.csv", f"{name},A,Running,2026-01-06 01:00:00,2026-01-06 02:00:00,60")
