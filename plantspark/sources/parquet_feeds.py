@@ -72,7 +72,8 @@ class ParquetFiles:
 
     def __init__(self, spark: SparkSession, root: str, feed: Feed, paths: Sequence[str] = ()) -> None:
         self._spark, self._root, self._feed = spark, root, feed
-        if files.exists(spark, root) and not files.is_folder(spark, root):
+        self._is_one_file = files.exists(spark, root) and not files.is_folder(spark, root)
+        if self._is_one_file:
             (path,) = files.matching(spark, files.escape_pattern(root))
             groups = [(_Layout(path, *_footer(path)), [files.escape_pattern(path)])]
         elif not (groups := self._groups(paths or [root])):
@@ -142,7 +143,8 @@ class ParquetFiles:
 
     def _scan(self, layout: _Layout, paths: Sequence[str]) -> DataFrame:
         options = {"basePath": self._root} if layout.levels else {"recursiveFileLookup": True}
-        rows = only_finished(self._spark.read.schema(self._schema(layout)).options(**options).parquet(*paths))
+        rows = self._spark.read.schema(self._schema(layout)).options(**options).parquet(*paths)
+        rows = rows if self._is_one_file else only_finished(rows)
         times = {name: _from_nanoseconds(name) for name in layout.nanos if name in rows.columns}
         return rows.withColumns(times) if times else rows
 

@@ -3,6 +3,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -182,6 +183,18 @@ def test_a_batch_run_carries_added_columns_of_any_name_into_silver(spark, tmp_pa
     ]
 
 
+def test_a_batch_run_takes_the_files_that_pandas_writes(spark, tmp_path):
+    (folder := tmp_path / f"{ERP.name}.parquet").mkdir()
+    for name, actual in (("complete", [80, 90]), ("with a gap", [70, None])):
+        known = {"line_id": "A", "order_date": at(0), "planned_units": 100, "attainment_pct": 80, "remark": None}
+        orders = pd.DataFrame(dict.fromkeys(ERP.columns) | known | {"actual_units": actual})
+        orders.astype({"order_date": "datetime64[ns]", "line_id": "category"}).to_parquet(folder / f"{name}.parquet")
+    built = run_medallion(spark, str(tmp_path), str(tmp_path / "output"))
+    assert dict(built.silver["erp"].dtypes).items() >= ERP.columns.items()
+    assert rows(built.silver["erp"].select("remark")) == [(None,)] * 4
+    assert rows(built.gold["production_attainment"]) == [("A", 2026, 2, 400, 240, 60)]
+
+
 def test_a_feed_with_only_unfinished_files_does_not_pass_for_absent(spark, tmp_path):
     (tmp_path / "sensor_readings.csv" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="sensor_readings.csv has no finished file"):
