@@ -49,3 +49,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(table(spark, "doc_id bigint, text string, group string", given))
     assert kept.columns == ["doc_id", "text", "group"]
     assert rows(kept.drop("group")) == [(2, one.upper()), (2, two), (7, four), (8, None), (None, three)]
+
+
+def test_a_large_family_of_near_copies_is_grouped_exactly_by_its_close_fingerprints(spark):
+    base, pick = prose("family", 300).split(), random.Random(9)
+    texts = [" ".join(f"edit{n}" if pick.random() < 0.01 else word for word in base) for n in range(400)]
+    prints = list(map(brute_force.fingerprint, texts))
+    groups = list(map(brute_force.hamming_components(set(prints)).get, prints))
+
+    found = by_id(simhash.near_duplicate_groups(numbered(spark, texts), max_bucket=40), "doc_id", "component_id")
+    assert [first for _, first in found] == list(map(groups.index, groups))
+    assert 1 < len(set(groups)) < len(set(prints)) - 40
