@@ -2,11 +2,30 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from plantspark.jobs import medallion
 from plantspark.queries import batch_jobs
 from plantspark.sources import files
 from plantspark.sources.csv_feeds import file_name, read_csv
-from plantspark.sources.feeds import MAINTENANCE, parse_times
+from plantspark.sources.feeds import MAINTENANCE, SENSOR, parse_times
+from plantspark.sources.layers import Layer
 from tests.comparison import assert_same_rows
+from tests.tables import feed_table, reading
+
+
+@pytest.fixture
+def is_shuffled_to_be_saved(monkeypatch):
+    """Tells whether the first write of a table had all its rows shuffled once they were complete."""
+    plans = {}
+
+    def recording(writer, path, write=DataFrameWriter.parquet, **options):
+        plans.setdefault(Path(path).parent, writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda table: "RebalancePartitions" in plans[table].partition("Union")[0]
 
 
 def test_staged_feeds_are_compressed_and_lose_nothing(plant, monkeypatch):
@@ -20,3 +39,13 @@ def test_staged_feeds_are_compressed_and_lose_nothing(plant, monkeypatch):
 def test_a_saved_row_hash_takes_little_more_than_its_sixteen_bytes(spark, layer):
     layer.write("hashes", spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS _row_hash"))
     assert files.size_of(spark, layer.folder) < 20_000 * 22
+
+
+def test_readings_of_large_lines_are_saved_by_date_without_a_second_shuffle(
+    sessions, tmp_path, is_shuffled_to_be_saved
+):
+    spark = sessions["blocks"]
+    three_days = feed_table(spark, SENSOR, (reading(minute) for minute in range(0, 4320, 10)))
+    saved = medallion.build_silver({SENSOR.domain: three_days}, Layer(spark, str(tmp_path)))[SENSOR.domain]
+    assert not is_shuffled_to_be_saved(tmp_path / "sensor")
+    assert saved.count() == 432 and len(saved.inputFiles()) <= 2 * 3
