@@ -1,18 +1,21 @@
 """The disk, shuffles and memory that jobs need, on readings and orders that are made up for the tests."""
 
+import time
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from plantspark.jobs import medallion
 from plantspark.queries import batch_jobs
+from plantspark.session import RELEASE_BYTES
 from plantspark.sources import files
 from plantspark.sources.csv_feeds import file_name, read_csv
-from plantspark.sources.feeds import MAINTENANCE, SENSOR, parse_times
+from plantspark.sources.feeds import ERP, MAINTENANCE, SENSOR, parse_times
 from plantspark.sources.layers import Layer
 from tests.comparison import assert_same_rows
-from tests.tables import feed_table, reading
+from tests.tables import feed_table, reading, table
 
 
 @pytest.fixture
@@ -49,3 +52,24 @@ def test_readings_of_large_lines_are_saved_by_date_without_a_second_shuffle(
     saved = medallion.build_silver({SENSOR.domain: three_days}, Layer(spark, str(tmp_path)))[SENSOR.domain]
     assert not is_shuffled_to_be_saved(tmp_path / "sensor")
     assert saved.count() == 432 and len(saved.inputFiles()) <= 2 * 3
+
+
+def test_a_malformed_order_fails_the_run_before_the_readings_are_cleaned(spark, layer, monkeypatch):
+    begun = []
+    monkeypatch.setattr(medallion, "clean_feed", lambda records, feed, config: begun.append(feed.domain))
+    raw = {"sensor": feed_table(spark, SENSOR, [reading(0)]), ERP.domain: table(spark, "order_date string", [["soon"]])}
+    with pytest.raises(PySparkException, match="malformed erp_production_orders.order_date"):
+        medallion.build_silver(raw, layer)
+    assert begun == []
+
+
+def test_large_writes_release_the_shuffles_of_earlier_ones(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext._jsc.sc()
+    session.conf.set(RELEASE_BYTES.key, 1)
+    shuffle_id = context.newShuffleId() + 1
+    for name in ("first", "second", "third"):
+        Layer(session, str(tmp_path)).write(name, session.range(100).repartition(2))
+    deadline = time.monotonic() + 30
+    while context.env().mapOutputTracker().containsShuffle(shuffle_id):
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
