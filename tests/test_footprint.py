@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from plantspark.jobs import medallion
+from plantspark.jobs.scheduled import ScheduledJob
 from plantspark.queries import batch_jobs
 from plantspark.session import RELEASE_BYTES
 from plantspark.sources import files
-from plantspark.sources.csv_feeds import file_name, read_csv
+from plantspark.sources.csv_feeds import file_name, read_csv, write_csv
 from plantspark.sources.feeds import ERP, MAINTENANCE, SENSOR, parse_times
 from plantspark.sources.layers import Layer
 from tests.comparison import assert_same_rows
@@ -73,3 +74,11 @@ def test_large_writes_release_the_shuffles_of_earlier_ones(spark, tmp_path):
     while context.env().mapOutputTracker().containsShuffle(shuffle_id):
         assert time.monotonic() < deadline
         time.sleep(0.1)
+
+
+def test_the_recurring_job_shuffles_readings_only_to_clean_them(spark, tmp_path, is_shuffled_to_be_saved):
+    delivery = feed_table(spark, SENSOR, [reading(0, power_kw=None), reading(1)])
+    write_csv(delivery, str(tmp_path / "landing" / file_name(SENSOR)))
+    ScheduledJob(spark, str(tmp_path / "landing"), str(tmp_path)).run()
+    assert not any(is_shuffled_to_be_saved(tmp_path / layer / "sensor") for layer in ("bronze", "silver"))
+    assert [row.power_kw for row in Layer(spark, str(tmp_path / "silver")).require("sensor").collect()] == [120, 120]
