@@ -23,16 +23,24 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataF
 
 
 def first_per_instant(
-    df: DataFrame, keys: Sequence[str], time: str, arrival: str, crowded: bool | None = None, in_order: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    arrival: str,
+    crowded: bool | None = None,
+    in_order: bool = False,
+    size: int = 0,
 ) -> Timeline:
     """`keep_first` per key and time, neither null, as a timeline in blocks of clock hours.
 
     Further ordered steps then share its one shuffle and sort. A caller who knows whether some hour
-    is `crowded` saves the count. If `in_order` and none is, each task gets one stretch of time.
+    is `crowded`, and the `size` in rows, saves the count. If `in_order` and no hour is crowded, each
+    task gets one stretch of time.
     """
     without_copies = partial(keep_first, keys=[time, *keys], order=arrival)
     hour = period_index(time, HOUR)
-    return without_ties(Timeline.in_blocks(df, keys, [time, arrival], hour, without_copies, crowded).gather(in_order))
+    timeline = Timeline.in_blocks(df, keys, [time, arrival], hour, without_copies, crowded, size)
+    return without_ties(timeline.gather(in_order))
 
 
 def without_ties(timeline: Timeline) -> Timeline:

@@ -46,9 +46,9 @@ def fill_gaps(
     def clustered(rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", cluster_by) if cluster_by else rows
 
-    def whole(rows: DataFrame) -> DataFrame:
+    def whole(rows: DataFrame, size: int) -> DataFrame:
         in_order = cluster_by in keys[:1]
-        timeline = Timeline(rows, keys, [time, arrival], split=False).gather(in_order)
+        timeline = Timeline(rows, keys, [time, arrival], split=False, size=size).gather(in_order)
         result = _fill_whole_keys(timeline, columns, median)
         return result if in_order else clustered(result)
 
@@ -59,24 +59,24 @@ def fill_gaps(
         .agg(F.sum("count").alias("_rows"), F.max("count").alias("_peak"))
     )
     limit = MAX_KEY_ROWS.of(df.sparkSession)
-    is_large = single_out(sizes.where(F.col("_rows") > limit), keys)
-    if is_large is False:
-        return whole(df)
-    mostly_large, largest, peak = sizes.selectExpr(
-        f"sum(if(_rows > {limit}, _rows, -_rows)) > 0", "max(_rows)", "max(_peak)"
+    total, in_large, largest, peak = sizes.selectExpr(
+        "zeroifnull(sum(_rows))", f"sum(_rows) FILTER (WHERE _rows > {limit})", "max(_rows)", "max(_peak)"
     ).first()
+    if not in_large:
+        return whole(df, total)
+    is_large = single_out(sizes.where(F.col("_rows") > limit), keys)
 
-    def in_blocks(rows: DataFrame) -> DataFrame:
+    def in_blocks(rows: DataFrame, size: int) -> DataFrame:
         crowded = peak > MAX_BLOCK_ROWS.of(df.sparkSession)
         in_order = bool(cluster_by) and not crowded
-        timeline = first_per_instant(rows, keys, time, arrival, crowded, in_order)
+        timeline = first_per_instant(rows, keys, time, arrival, crowded, in_order, size)
         inner, edges = _fill_blocks(timeline, columns, median, largest)
         return inner.unionByName(clustered(edges)) if in_order else clustered(inner.unionByName(edges))
 
     # A plan of their own costs the small keys one more scan, which pays only if they hold most rows.
-    if is_large is True or mostly_large:
-        return in_blocks(df)
-    return whole(df.where(~is_large)).unionByName(in_blocks(df.where(is_large)))
+    if is_large is True or 2 * in_large > total:
+        return in_blocks(df, total)
+    return whole(df.where(~is_large), total - in_large).unionByName(in_blocks(df.where(is_large), in_large))
 
 
 def medians(values: DataFrame, keys: Sequence[str], columns: Sequence[str], most_values: int) -> DataFrame:

@@ -19,11 +19,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantspark.functions.clock import HOUR, period_index
-from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, MAX_LISTED_KEYS, Limit, parallelism
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, MAX_LISTED_KEYS, parallelism
 from plantspark.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -108,7 +108,7 @@ class Latest(Scan):
 class Timeline:
     """Rows in `order` within each key. If `split`, they carry the number of their block.
 
-    If `gathered`, each block's rows are in one task already.
+    If `gathered`, each block's rows are in one task already. `size` is about the number of rows, if they were counted.
     """
 
     rows: DataFrame
@@ -117,6 +117,7 @@ class Timeline:
     split: bool
     descending: bool = False
     gathered: bool = False
+    size: int = 0
 
     @classmethod
     def of(
@@ -132,8 +133,9 @@ class Timeline:
         `block` numbers the natural blocks, and must not fall as `order` rises. `collapse` removes
         copies that the caller would drop anyway, and is used only if a block is crowded.
         """
-        if groups_over(rows, keys, MAX_KEY_ROWS).isEmpty():
-            return cls(rows, keys, order, split=False)
+        largest, size = _group_sizes(rows, keys)
+        if largest <= MAX_KEY_ROWS.of(rows.sparkSession):
+            return cls(rows, keys, order, split=False, size=size)
         return cls.in_blocks(rows, keys, order, block, collapse)
 
     @classmethod
@@ -145,21 +147,23 @@ class Timeline:
         block: Column | None = None,
         collapse: Step | None = None,
         crowded: bool | None = None,
+        size: int = 0,
     ) -> Timeline:
         """Like `of`, but never sorting whole keys. Without `block`, the keys are blocks already.
 
-        The blocks are counted unless the caller tells whether any is `crowded`.
+        The blocks are counted unless the caller tells whether any is `crowded`, and the `size` of all together.
         """
         if block is None:
             natural = cls(rows, keys, order, split=False)
         else:
             natural = cls(rows.withColumn(BLOCK, block), keys, order, split=True)
         if crowded is None:
-            crowded = not groups_over(natural.rows, natural.partition, MAX_BLOCK_ROWS).isEmpty()
+            largest, size = _group_sizes(natural.rows, natural.partition)
+            crowded = largest > MAX_BLOCK_ROWS.of(rows.sparkSession)
         if not crowded:
-            return natural
+            return replace(natural, size=size)
         ranges = _equal_ranges(collapse(rows) if collapse else rows, [*keys, *order])
-        return cls(ranges, keys, order, split=True)
+        return cls(ranges, keys, order, split=True, size=size)
 
     @classmethod
     def by_time(
@@ -211,7 +215,10 @@ class Timeline:
         if self.gathered or not self.partition:
             return self
         deal = self.rows.repartitionByRange if in_order else self.rows.repartition
-        return replace(self, rows=deal(*self.partition), gathered=True)
+        spark = self.rows.sparkSession
+        # Adaptive execution merges the partitions of a small table, but never adds any for a large one.
+        tasks = [sorting_tasks(spark, self.size)] if self.size > MAX_BLOCK_ROWS.of(spark) else []
+        return replace(self, rows=deal(*tasks, *self.partition), gathered=True)
 
     def scan(self, scans: Mapping[str, Scan], sources: Column | None = None) -> Timeline:
         """Add one column per scan.
@@ -252,9 +259,14 @@ class Timeline:
         return F.desc(name) if self.descending else F.asc(name)
 
 
-def groups_over(rows: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame:
-    """The keys that have more rows than the limit allows."""
-    return rows.groupBy(*keys).count().where(f"count > {limit.of(rows.sparkSession)}")
+def sorting_tasks(spark: SparkSession, rows: int) -> int:
+    """A number of tasks that keeps the cluster busy, and gives each about half a full block of these rows at most."""
+    return max(math.ceil(2 * rows / MAX_BLOCK_ROWS.of(spark)), parallelism(spark))
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The number of rows of the largest key, and of all keys."""
+    return rows.groupBy(*keys).count().select(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
 
 
 def single_out(chosen: DataFrame, keys: Sequence[str]) -> Column | bool:

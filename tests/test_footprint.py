@@ -6,17 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from plantspark.jobs import medallion
 from plantspark.jobs.scheduled import ScheduledJob
+from plantspark.plans import features, silver
 from plantspark.queries import batch_jobs
-from plantspark.session import RELEASE_BYTES
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, RELEASE_BYTES
 from plantspark.sources import files
 from plantspark.sources.csv_feeds import file_name, read_csv, write_csv
-from plantspark.sources.feeds import ERP, MAINTENANCE, SENSOR, parse_times
+from plantspark.sources.feeds import ERP, MACHINE_STATE, MAINTENANCE, SENSOR, parse_times
 from plantspark.sources.layers import Layer
 from tests.comparison import assert_same_rows
-from tests.tables import feed_table, reading, table
+from tests.tables import feed_table, period, reading, table
 
 
 @pytest.fixture
@@ -32,6 +34,21 @@ def is_shuffled_to_be_saved(monkeypatch):
     return lambda table: "RebalancePartitions" in plans[table].partition("Union")[0]
 
 
+@pytest.fixture(params=[100, 100_000], ids=["large lines", "small lines"])
+def many_readings(request, spark):
+    """Ten times as many readings as a task may sort, in a session with only two shuffle partitions."""
+    session = spark.newSession()
+    settings = {MAX_BLOCK_ROWS.key: 3000, MAX_KEY_ROWS.key: request.param, "spark.sql.shuffle.partitions": 2}
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return feed_table(session, SENSOR, (reading(minute, line_id=f"L{n}") for n in range(200) for minute in range(150)))
+
+
+def assert_no_task_is_overfull(result):
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) <= MAX_BLOCK_ROWS.of(result.sparkSession)
+
+
 def test_staged_feeds_are_compressed_and_lose_nothing(plant, monkeypatch):
     monkeypatch.setattr(batch_jobs, "run_everything", lambda spark, raw_folder, output_folder: raw_folder)
     raw_folder = batch_jobs.full_run(plant.spark, plant.data_dir)
@@ -82,3 +99,8 @@ def test_the_recurring_job_shuffles_readings_only_to_clean_them(spark, tmp_path,
     ScheduledJob(spark, str(tmp_path / "landing"), str(tmp_path)).run()
     assert not any(is_shuffled_to_be_saved(tmp_path / layer / "sensor") for layer in ("bronze", "silver"))
     assert [row.power_kw for row in Layer(spark, str(tmp_path / "silver")).require("sensor").collect()] == [120, 120]
+
+
+def test_time_since_failure_takes_more_tasks_for_more_readings(many_readings):
+    stops = feed_table(many_readings.sparkSession, MACHINE_STATE, [period("Unplanned Downtime", 5, 9, line_id="L1")])
+    assert_no_task_is_overfull(features.time_since_failure(many_readings, silver.clean_machine_state(stops)))
