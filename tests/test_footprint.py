@@ -18,7 +18,7 @@ from plantspark.sources.csv_feeds import file_name, read_csv, write_csv
 from plantspark.sources.feeds import ERP, MACHINE_STATE, MAINTENANCE, SENSOR, parse_times
 from plantspark.sources.layers import Layer
 from tests.comparison import assert_same_rows
-from tests.tables import feed_table, period, reading, table
+from tests.tables import at, feed_table, period, reading, table
 
 
 @pytest.fixture
@@ -104,3 +104,9 @@ def test_the_recurring_job_shuffles_readings_only_to_clean_them(spark, tmp_path,
 def test_time_since_failure_takes_more_tasks_for_more_readings(many_readings):
     stops = feed_table(many_readings.sparkSession, MACHINE_STATE, [period("Unplanned Downtime", 5, 9, line_id="L1")])
     assert_no_task_is_overfull(features.time_since_failure(many_readings, silver.clean_machine_state(stops)))
+
+
+def test_maintenance_interval_takes_more_tasks_for_more_readings(many_readings):
+    repair = {"line_id": "L1", "maintenance_type": "Corrective", "start_timestamp": at(5), "duration_hr": 1.0}
+    orders = silver.clean_maintenance(feed_table(many_readings.sparkSession, MAINTENANCE, [repair]))
+    assert_no_task_is_overfull(features.maintenance_interval(many_readings, orders))
