@@ -7,9 +7,14 @@ of squares, this loses no digits on steady signals and gives exactly 0 for equal
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Mapping, Sequence
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+_FIELDS = ("n", "mean", "m2")
+
 
 def summarise(value: Column | str, frame: WindowSpec | None = None) -> Column:
     """Aggregate: the summary of a group's values, or of those in a window frame."""
@@ -31,6 +36,30 @@ def merge(first: str, second: str) -> Column:
         END""")
 
 
+def merge_columns(df: DataFrame, kept: Sequence[str], additions: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The `kept` columns, and each summary in `additions` after a `merge` with those listed for it, in turn.
+
+    Several merges of structs in one stage generate a method that is too long for the JVM to compile,
+    so the summaries are taken apart into plain numbers first.
+    """
+
+    def numbers(summary: str) -> list[str]:
+        return [f"_{field}_{summary}" for field in _FIELDS]
+
+    summaries = chain(additions, *additions.values())
+    fields = {name: F.col(summary)[field] for summary in summaries for name, field in zip(numbers(summary), _FIELDS)}
+    flat = df.select(*kept, *(F.coalesce(field, F.lit(0.0)).alias(name) for name, field in fields.items()))
+    for summary, others in additions.items():
+        for other in others:
+            (a_n, a_mean, a_m2), (b_n, b_mean, b_m2) = (map(F.col, numbers(name)) for name in (summary, other))
+            count, apart = a_n + b_n, a_mean - b_mean
+            weighted = (a_mean * a_n + b_mean * b_n) / count
+            centre = F.when(a_n == 0, b_mean).when((b_n == 0) | (apart == 0), a_mean).otherwise(weighted)
+            m2 = a_m2 + b_m2 + F.when(a_n * b_n == 0, 0.0).otherwise(apart * apart * a_n * b_n / count)
+            flat = flat.withColumns(dict(zip(numbers(summary), (count, centre, m2))))
+    return flat.select(*kept, *(_summary(*map(F.col, numbers(summary))).alias(summary) for summary in additions))
+
+
 def merge_over(summary: str, frame: WindowSpec) -> Column:
     """The summary of the disjoint sets in a window frame of modest length together."""
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from plantspark.functions import moments
 from plantspark.functions.clock import HOUR, period_index, period_start
 from plantspark.operators.tables import stack
-from plantspark.operators.timeline import Latest, Scan, Timeline, single_out
-from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, parallelism
+from plantspark.operators.timeline import Latest, Scan, Timeline, single_out, sorting_tasks
+from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS
 from plantspark.sources.scratch import materialize
 
 # A task takes a stretch of a key's time that is this many times the longest span.
@@ -80,7 +80,8 @@ def rolling_moments(
             }
         )
 
-    if hourly.where(F.col("_marks") > limit).isEmpty():
+    fullest, all_marks = hourly.select(F.zeroifnull(F.max("_marks")), F.zeroifnull(F.sum("_marks"))).first()
+    if fullest <= limit:
         length = _SPANS_PER_STRETCH * ages[-1]
         stretches = hourly.groupBy(*keys, F.expr(f"_hour DIV {length}")).agg(F.sum("_marks").alias("_marks"))
         too_full = stretches.where(F.col("_marks") > MAX_KEY_ROWS.of(df.sparkSession))
@@ -90,7 +91,7 @@ def rolling_moments(
             return F.when(F.lit(is_busy), hour).otherwise(F.floor(hour / length))
 
         targets = F.array_distinct(F.array(*(stretch_of(F.col("_hour") + age) for age in ages)))
-        tasks = parallelism(df.sparkSession)
+        tasks = sorting_tasks(df.sparkSession, all_marks)
         dealt = rows.withColumn("_stretch", F.explode(targets)).repartition(tasks, "_stretch", *keys)
         local = marks(dealt).where(stretch_of(F.col("_hour")) == F.col("_stretch"))
         timeline = Timeline(local, [*block, "_stretch"], [time, "_is_row"], split=False, gathered=True)
@@ -98,7 +99,7 @@ def rolling_moments(
         timeline = Timeline.in_blocks(marks(rows), block, [time, "_is_row"], crowded=True)
 
     tails = {name: Moments(F.expr(f"if(_age = {hours}, `{value}`, NULL)")) for name, hours in spans.items()}
-    return (
+    pieces = (
         timeline.reversed()
         .scan(tails)
         .transform(lambda scanned: scanned.where("_age = 0"))
@@ -106,6 +107,6 @@ def rolling_moments(
         .scan({"_head": Moments(value), **{name: Latest(name) for name in whole}})
         .result()
         .where("_is_row")
-        .withColumns({name: moments.merge(name, f"_whole_{name}") for name in spans if f"_whole_{name}" in whole})
-        .select(*keys, time, *(moments.merge(name, "_head").alias(name) for name in spans))
     )
+    later = {name: [f"_whole_{name}", "_head"] if hours > 1 else ["_head"] for name, hours in spans.items()}
+    return moments.merge_columns(pieces, [*keys, time], later)

@@ -110,3 +110,7 @@ def test_maintenance_interval_takes_more_tasks_for_more_readings(many_readings):
     repair = {"line_id": "L1", "maintenance_type": "Corrective", "start_timestamp": at(5), "duration_hr": 1.0}
     orders = silver.clean_maintenance(feed_table(many_readings.sparkSession, MAINTENANCE, [repair]))
     assert_no_task_is_overfull(features.maintenance_interval(many_readings, orders))
+
+
+def test_rolling_vibration_takes_more_tasks_for_more_readings(many_readings):
+    assert_no_task_is_overfull(features.rolling_vibration(many_readings))
