@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from plantspark.incremental import medians
 from plantspark.jobs import medallion
 from plantspark.jobs.scheduled import ScheduledJob
 from plantspark.plans import features, silver
@@ -17,6 +18,7 @@ from plantspark.sources import files
 from plantspark.sources.csv_feeds import file_name, read_csv, write_csv
 from plantspark.sources.feeds import ERP, MACHINE_STATE, MAINTENANCE, SENSOR, parse_times
 from plantspark.sources.layers import Layer
+from plantspark.sources.store import TableStore
 from tests.comparison import assert_same_rows
 from tests.tables import at, feed_table, period, reading, table
 
@@ -114,3 +116,12 @@ def test_maintenance_interval_takes_more_tasks_for_more_readings(many_readings):
 
 def test_rolling_vibration_takes_more_tasks_for_more_readings(many_readings):
     assert_no_task_is_overfull(features.rolling_vibration(many_readings))
+
+
+def test_counted_values_are_not_shuffled_again_into_a_single_bucket(spark, tmp_path, is_shuffled_to_be_saved):
+    store = TableStore(spark, str(tmp_path))
+    values = table(spark, "line_id string, kw double, _sign bigint", [("A", 1.0, 1), ("A", 3.0, 1)])
+    with store.commit():
+        cells = medians.count_values(store, values, values.select("line_id").distinct(), ["kw"])
+        assert dict(medians.current_medians(store, cells, ["kw"]).collect()) == {"A": 2}
+    assert not is_shuffled_to_be_saved(tmp_path / medians.VALUE_COUNTS.name)
