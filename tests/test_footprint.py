@@ -1,5 +1,6 @@
 """The disk, shuffles and memory that jobs need, on readings and orders that are made up for the tests."""
 
+import re
 import time
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from plantspark.incremental import medians
 from plantspark.jobs import medallion
 from plantspark.jobs.scheduled import ScheduledJob
-from plantspark.plans import features, silver
+from plantspark.plans import bronze, features, silver
 from plantspark.queries import batch_jobs
 from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, RELEASE_BYTES
 from plantspark.sources import files
@@ -125,3 +126,11 @@ def test_counted_values_are_not_shuffled_again_into_a_single_bucket(spark, tmp_p
         cells = medians.count_values(store, values, values.select("line_id").distinct(), ["kw"])
         assert dict(medians.current_medians(store, cells, ["kw"]).collect()) == {"A": 2}
     assert not is_shuffled_to_be_saved(tmp_path / medians.VALUE_COUNTS.name)
+
+
+def test_the_audit_shuffles_row_hashes_as_bytes(spark, layer, capsys):
+    raw = feed_table(spark, SENSOR, [reading(0), reading(0), reading(1)])
+    audit = bronze.audit_load(layer.write("sensor", bronze.with_load_metadata(raw, SENSOR, "feed", at(2))), SENSOR)
+    audit.explain("formatted")
+    assert re.search(r"unhex\(_row_hash", plan := capsys.readouterr().out) and "hashpartitioning(_row_hash" not in plan
+    assert audit.first().distinct_hashes == 2
