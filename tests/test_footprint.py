@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from plantspark.incremental import medians
 from plantspark.jobs import medallion
 from plantspark.jobs.scheduled import ScheduledJob
+from plantspark.operators.fill import fill_gaps
 from plantspark.plans import bronze, features, silver
 from plantspark.queries import batch_jobs
 from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS, RELEASE_BYTES
 from plantspark.sources import files
 from plantspark.sources.csv_feeds import file_name, read_csv, write_csv
-from plantspark.sources.feeds import ERP, MACHINE_STATE, MAINTENANCE, SENSOR, parse_times
+from plantspark.sources.feeds import ARRIVAL, ERP, MACHINE_STATE, MAINTENANCE, SENSOR, parse_times
 from plantspark.sources.layers import Layer
 from plantspark.sources.store import TableStore
 from tests.comparison import assert_same_rows
@@ -134,3 +135,9 @@ def test_the_audit_shuffles_row_hashes_as_bytes(spark, layer, capsys):
     audit.explain("formatted")
     assert re.search(r"unhex\(_row_hash", plan := capsys.readouterr().out) and "hashpartitioning(_row_hash" not in plan
     assert audit.first().distinct_hashes == 2
+
+
+@pytest.mark.parametrize("many_readings", [100_000], indirect=True)
+def test_filling_the_days_of_a_load_takes_more_tasks_for_more_readings(many_readings):
+    days = (many_readings.withColumn("date", F.to_date("timestamp")), ["date", "line_id"], "timestamp", ARRIVAL)
+    assert_no_task_is_overfull(fill_gaps(*days, ["power_kw"], median=False, cluster_by="date"))
