@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from plantspark import streaming
 from plantspark.incremental import medians
 from plantspark.jobs import medallion
 from plantspark.jobs.scheduled import ScheduledJob
@@ -141,3 +142,10 @@ def test_the_audit_shuffles_row_hashes_as_bytes(spark, layer, capsys):
 def test_filling_the_days_of_a_load_takes_more_tasks_for_more_readings(many_readings):
     days = (many_readings.withColumn("date", F.to_date("timestamp")), ["date", "line_id"], "timestamp", ARRIVAL)
     assert_no_task_is_overfull(fill_gaps(*days, ["power_kw"], median=False, cluster_by="date"))
+
+
+def test_the_oee_stream_shuffles_readings_only_to_clean_them(spark, layer, tmp_path, is_shuffled_to_be_saved):
+    readings = feed_table(spark, SENSOR, [reading(0)])
+    states = feed_table(spark, MACHINE_STATE, [period("Running", 0, 60)])
+    assert streaming.OeeDaily(layer).replay(str(tmp_path / "inbox"), [readings], [states]).count() == 1
+    assert not is_shuffled_to_be_saved(Path(layer.folder, "oee_daily", "sensor"))
