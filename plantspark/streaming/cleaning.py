@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantspark.functions.clock import HOUR, period_index
 from plantspark.functions.flags import present
 from plantspark.jobs.ingest import read_messages_once
-from plantspark.operators.dedup import keep_first
+from plantspark.operators.dedup import first_per_instant, keep_first
 from plantspark.operators.tables import stack, with_keys, without_keys
 from plantspark.operators.timeline import Highest, Timeline
 from plantspark.plans.silver import flag_readings
@@ -55,8 +55,10 @@ class SensorDedup(StreamJob):
         same_dates = self.store.near(self.table, touched, like=batch)
         seen = with_keys(same_dates.select(*SENSOR.key, hour), touched, ["line_id", "hour"])
         # Saved keys have no arrival number, so they sort first and displace their repeats.
-        firsts = keep_first(stack([batch, seen.select(*SENSOR.key)]), SENSOR.key, ARRIVAL)
-        self.store.append(self.table, firsts.where(present(ARRIVAL)))
+        both, placed = stack([batch, materialize(seen.select(*SENSOR.key))]), present(*SENSOR.key)
+        unplaced = keep_first(both.where(~placed), SENSOR.key, ARRIVAL).hint("rebalance", "date")
+        firsts = first_per_instant(both.where(placed), ["line_id"], "timestamp", ARRIVAL, in_order=True).result()
+        self.store.append(self.table, stack([unplaced, firsts]).where(present(ARRIVAL)), clustered=True)
 
     def result(self) -> DataFrame:
         return super().result().drop("date")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantspark.config import DEFAULT_CONFIG, PlantConfig
 from plantspark.sources.feeds import Feed, require_arrival
 from plantspark.sources.layers import Layer
+from plantspark.sources.scratch import PARQUET_CODEC
 from plantspark.sources.store import Table
 
 _SOURCE = "stream"
@@ -79,7 +80,7 @@ class StreamJob(ABC):
             for feed, delivery in zip(self.feeds, step, strict=True):
                 if delivery is not None:
                     writer = delivery.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-                    writer.mode("append").parquet(f"{inbox}/{feed.name}")
+                    writer.mode("append").parquet(f"{inbox}/{feed.name}", compression=PARQUET_CODEC)
             self.follow(inbox).awaitTermination()
         return self.result()
 

@@ -149,3 +149,10 @@ def test_the_oee_stream_shuffles_readings_only_to_clean_them(spark, layer, tmp_p
     states = feed_table(spark, MACHINE_STATE, [period("Running", 0, 60)])
     assert streaming.OeeDaily(layer).replay(str(tmp_path / "inbox"), [readings], [states]).count() == 1
     assert not is_shuffled_to_be_saved(Path(layer.folder, "oee_daily", "sensor"))
+
+
+def test_first_readings_are_saved_without_a_second_shuffle(spark, layer, tmp_path, is_shuffled_to_be_saved):
+    delivery = feed_table(spark, SENSOR, [reading(0), reading(0), reading(1, line_id=None), reading(1, line_id=None)])
+    kept = streaming.SensorDedup(layer).replay(str(tmp_path / "inbox"), [delivery])
+    assert sorted(row[ARRIVAL] for row in kept.collect()) == [0, 2]
+    assert not is_shuffled_to_be_saved(Path(layer.folder, "first_readings", "first_readings"))
