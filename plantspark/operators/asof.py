@@ -51,15 +51,17 @@ def asof_join(
         [time, "_is_point"],
         collapse=(lambda rows: rows.distinct()) if distinct else None,
     )
-    scanned = (timeline.reversed() if ahead else timeline).scan(
-        {"_match": Latest("_event")}, sources=F.isnotnull("_event")
-    )
+    timeline = timeline.reversed() if ahead else timeline
+    # Points that are only a key and a time are sorted next to their repeats, so no task has to remember them all.
+    adjacent = distinct and set(points.columns) == {*keys, time}
+    repeats = F.lag(F.when(F.col("_is_point"), F.col(time))).over(timeline.window).eqNullSafe(F.col(time))
+    wanted = F.col("_is_point") & ~repeats if adjacent else F.col("_is_point")
+    scanned = timeline.scan({"_match": Latest("_event")}, sources=F.isnotnull("_event"), keep=wanted)
 
-    matched = scanned.rows.where("_is_point").select("*", "_match.*").drop("_event", "_match")
-    parts = [points.where(~placed), matched]
+    unplaced, matched = points.where(~placed), scanned.rows.select("*", "_match.*").drop("_event", "_match")
     if distinct:
-        parts = [part.distinct() for part in parts]
-    return stack(parts).select(*points.columns, *take)
+        unplaced, matched = unplaced.distinct(), matched if adjacent else matched.distinct()
+    return stack([unplaced, matched]).select(*points.columns, *take)
 
 
 def regular_series(

@@ -229,15 +229,20 @@ class Timeline:
             return replace(self, rows=saved, gathered=True, is_saved=True)
         return replace(self, rows=deal(*tasks, *self.partition), gathered=True)
 
-    def scan(self, scans: Mapping[str, Scan], sources: Column | None = None) -> Timeline:
+    def scan(self, scans: Mapping[str, Scan], sources: Column | None = None, keep: Column | None = None) -> Timeline:
         """Add one column per scan.
 
         If few rows hold a value, `sources` may pick them out so that only they are summarised.
+        All rows are scanned, but only those to `keep` are returned. That test may look along `window`.
         """
         inputs = {name: scan.column for name, scan in scans.items()}
         results = {name: scan.within_block(name, self.so_far(scan.exclusive)) for name, scan in scans.items()}
         # Shuffling first keeps the derived inputs out of the shuffle.
-        local = self.gather().with_columns(inputs).with_columns(results)
+        local = self.gather().with_columns(inputs)
+        if keep is None:
+            local = local.with_columns(results)
+        else:
+            local = local.with_columns({**results, "_keep": keep}).transform(lambda df: df.where("_keep").drop("_keep"))
         if not self.split:
             return local
 
