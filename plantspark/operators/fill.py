@@ -12,9 +12,8 @@ from plantspark.functions.flags import present
 from plantspark.operators.dedup import first_per_instant, without_ties
 from plantspark.operators.quantiles import exact_quantiles, melt
 from plantspark.operators.tables import aggregate_joined, empty_table
-from plantspark.operators.timeline import BLOCK, Timeline, single_out
+from plantspark.operators.timeline import BLOCK, GATHER_COLUMNS, Timeline, single_out
 from plantspark.session import MAX_BLOCK_ROWS, MAX_KEY_ROWS
-from plantspark.sources.buckets import LABEL
 from plantspark.sources.scratch import materialize
 
 
@@ -51,7 +50,8 @@ def fill_gaps(
 
     def whole(rows: DataFrame, size: int) -> DataFrame:
         in_order = cluster_by in keys[:1]
-        timeline = Timeline(rows, keys, [time, arrival], split=False, size=size).gather(in_order, bulky)
+        small = sizes.where(F.col("_rows") <= limit)
+        timeline = Timeline(rows, keys, [time, arrival], split=False, size=size).gather(in_order, bulky, small)
         result = _fill_whole_keys(timeline, columns, median)
         return result if in_order else clustered(result)
 
@@ -113,7 +113,7 @@ def _fill_whole_keys(timeline: Timeline, columns: Sequence[str], median: bool) -
     for c, latest in _latest_values(timeline, columns).items():
         fallback = F.expr(f"percentile(if(`_opening_{c}` IS NULL, `{c}`, NULL), 0.5)").over(whole)
         fills[filled(c)] = F.coalesce(latest, fallback) if median else latest
-    return without_ties(timeline.with_columns(openings)).rows.withColumns(fills).drop(*openings, LABEL)
+    return without_ties(timeline.with_columns(openings)).rows.withColumns(fills).drop(*openings, *GATHER_COLUMNS)
 
 
 def _fill_blocks(
@@ -127,7 +127,7 @@ def _fill_blocks(
     at_edge = ~present(*map(filled, columns)) | F.isnull(F.lead(time).over(timeline.window))
     # Saving a filled value only where it differs from the original halves the working table.
     patches = {filled(c): F.when(F.isnull(c), F.col(filled(c))) for c in columns}
-    marked = local.withColumns({"_at_edge": at_edge, **patches}).drop(LABEL)
+    marked = local.withColumns({"_at_edge": at_edge, **patches}).drop(*GATHER_COLUMNS)
     if timeline.is_saved:
         edges = materialize(marked.where("_at_edge"), bulky=True)
     else:

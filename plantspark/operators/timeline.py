@@ -29,6 +29,12 @@ from plantspark.sources.scratch import materialize
 
 BLOCK = "_block"
 
+# Where a task holds few periods, it sorts by this first, which tells its blocks apart quickly.
+_BLOCK_HASH = "_block_hash"
+
+# The columns that gathering may add.
+GATHER_COLUMNS = (LABEL, _BLOCK_HASH)
+
 # Blocks reach tasks by hash, so there must be several per task for the work to even out.
 _BLOCKS_PER_TASK = 8
 
@@ -191,7 +197,7 @@ class Timeline:
     @cached_property
     def window(self) -> WindowSpec:
         """The rows of one block, in order."""
-        partition = [*self.partition, LABEL] if LABEL in self.rows.columns else self.partition
+        partition = [_BLOCK_HASH, *self.partition, LABEL] if LABEL in self.rows.columns else self.partition
         return Window.partitionBy(*partition).orderBy(*map(self._direction, self.order))
 
     def so_far(self, exclusive: bool = False) -> WindowSpec:
@@ -214,10 +220,11 @@ class Timeline:
     def with_columns(self, columns: dict[str, Column]) -> Timeline:
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def gather(self, in_order: bool = False, bulky: bool = False) -> Timeline:
+    def gather(self, in_order: bool = False, bulky: bool = False, sizes: DataFrame | None = None) -> Timeline:
         """Bring each block's rows into one task. If `in_order`, every task gets neighbouring blocks.
 
         Many `bulky` rows are then gathered in a bucketed table, if their blocks go by a period or date first.
+        If `sizes` tells the `_rows` of all blocks, no rows are read to decide which task gets which.
         """
         if self.gathered or not self.partition:
             return self
@@ -225,8 +232,9 @@ class Timeline:
         spark = self.rows.sparkSession
         # Adaptive execution merges the partitions of a small table, but never adds any for a large one.
         tasks = [sorting_tasks(spark, self.size)] if self.size > MAX_BLOCK_ROWS.of(spark) else []
-        if tasks and in_order and bulky and (saved := self._save_by_period(*tasks)) is not None:
-            return replace(self, rows=saved, gathered=True, is_saved=True)
+        by_period = in_order and dict(self.rows.dtypes).get(self.partition[0]) in ("date", "bigint")
+        if tasks and by_period and (bulky or sizes is not None):
+            return self._gather_by_period(*tasks, bulky, sizes)
         return replace(self, rows=deal(*tasks, *self.partition), gathered=True)
 
     def scan(self, scans: Mapping[str, Scan], sources: Column | None = None, keep: Column | None = None) -> Timeline:
@@ -254,17 +262,24 @@ class Timeline:
 
     def result(self) -> DataFrame:
         """The rows, with their columns in no particular order."""
-        return self.rows.drop(BLOCK, LABEL)
+        return self.rows.drop(BLOCK, *GATHER_COLUMNS)
 
-    def _save_by_period(self, tasks: int) -> DataFrame | None:
-        """Buckets of successive periods or, where one period is too much for a task, of a share of its keys."""
+    def _gather_by_period(self, tasks: int, bulky: bool, sizes: DataFrame | None) -> Timeline:
+        """Give each task successive periods or, where one period is too much for it, a share of its keys."""
         first = self.partition[0]
         period = (F.unix_date(first) if dict(self.rows.dtypes)[first] == "date" else F.col(first)).cast("long")
-        fullest, periods = self.rows.groupBy(period).count().select(F.max("count"), F.count("*")).first()
+        counted = self.rows.withColumn("_rows", F.lit(1)) if sizes is None else sizes
+        per_period = counted.groupBy(first).agg(F.sum("_rows").alias("_rows"))
+        fullest, periods = per_period.select(F.max("_rows"), F.count("*")).first()
         task_rows = math.ceil(self.size / tasks)
         span, shares = max(task_rows // fullest, 1), math.ceil(fullest / task_rows)
         number = F.floor(period / span) * shares + F.pmod(F.xxhash64(*self.keys), shares)
-        return bucketed(self.rows, number, (math.ceil(periods / span) + 1) * shares, self.size)
+        count = _prime_above(math.ceil(periods / span)) * shares
+        rows = saved = bucketed(self.rows, number, count, self.size) if bulky else None
+        if saved is None:
+            rows = self.rows.withColumn(LABEL, F.pmod(number, count).cast("int")).repartitionById(count, LABEL)
+        rows = rows.withColumn(_BLOCK_HASH, F.xxhash64(*self.partition))
+        return replace(self, rows=rows, gathered=True, is_saved=saved is not None)
 
     def _carry(self, scans: Mapping[str, Scan], sources: Column | None) -> DataFrame:
         """Per block, each scan's result over all earlier blocks of its key."""
@@ -288,6 +303,12 @@ def sorting_tasks(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(2 * rows / MAX_BLOCK_ROWS.of(spark)), parallelism(spark))
 
 
+def _prime_above(number: int) -> int:
+    """Dealt in turn to a prime number of tasks, periods spread evenly even if only every seventh has rows."""
+    candidates = range(number + 1, 2 * number + 2)
+    return next(n for n in candidates if all(n % factor for factor in range(2, math.isqrt(n) + 1)))
+
+
 def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     """The number of rows of the largest key, and of all keys."""
     return rows.groupBy(*keys).count().select(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
